@@ -9,23 +9,39 @@ from wickline.schemas import PRICE_TYPE
 WHITE_SPACE = "\t\n\v\f\r " + "".join(
     map(chr, (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000))
 )
-_POSITIVE_PRICE = r"\A(?=[0.]*+[1-9])[0-9]{1,14}(?:\.[0-9]{1,4})?\z"
-_COUNT = r"\A[0-9]{1,18}\z"
+_POSITIVE_PRICE = r"(?=[0.]*+[1-9])\d{1,14}+(?:\.\d{1,4}+)?+"
+_COUNT = r"\d{1,18}+"
+_VISIBLE_ASCII = "[!-~]++"
 
 
 def cell_value(cell: Column | str) -> Column:
     """The text without white space at either end, or null if nothing else is in it."""
-    return F.nullif(F.btrim(cell, F.lit(WHITE_SPACE)), F.lit(""))
+    return F.coalesce(whole_match(F.trim(cell), _VISIBLE_ASCII), F.nullif(_trim_fully(cell), F.lit("")))
 
 
-def parse_price(value: Column) -> Column:
+def shaped_value(cell: Column | str, shape: str) -> Column:
+    """The cell's value if it matches a regular expression that allows no white space, or else null."""
+    return F.coalesce(whole_match(F.trim(cell), shape), whole_match(_trim_fully(cell), shape))
+
+
+def whole_match(text: Column, shape: str) -> Column:
+    """The text if all of it matches a regular expression, or else null."""
+    return F.when(F.regexp_like(text, F.lit(rf"\A{shape}\z")), text)
+
+
+def _trim_fully(cell: Column | str) -> Column:
+    """Several times slower than trimming plain spaces, so it is tried only where that was not enough."""
+    return F.btrim(cell, F.lit(WHITE_SPACE))
+
+
+def parse_price(cell: Column | str) -> Column:
     """A number above zero, written with up to 14 digits and up to 4 more after a point."""
-    return F.when(value.rlike(_POSITIVE_PRICE), value).try_cast(PRICE_TYPE)
+    return shaped_value(cell, _POSITIVE_PRICE).try_cast(PRICE_TYPE)
 
 
-def parse_count(value: Column) -> Column:
+def parse_count(cell: Column | str) -> Column:
     """A whole number written with up to 18 digits and no sign."""
-    return F.when(value.rlike(_COUNT), value).try_cast("bigint")
+    return shaped_value(cell, _COUNT).try_cast("bigint")
 
 
 def price_text(price: Column) -> Column:

@@ -24,12 +24,20 @@ def _unquote(cell: Column) -> Column:
     return F.when(cell.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(cell)
 
 
-def quote_cell(text: Column) -> Column:
-    """Free text as one cell. No cell spans lines, so a line feed becomes a space."""
-    inside = F.translate(F.replace(text, F.lit('"'), F.lit('""')), "\n", " ")
-    return F.when(text.rlike('[",\r\n]'), F.concat(F.lit('"'), inside, F.lit('"'))).otherwise(text)
+def join_cells(*texts: Column | str) -> Column:
+    """A whole line with its line feed, quoted where needed. A null is an empty cell.
 
+    No cell spans lines, so a line feed inside a text becomes a space.
+    """
+    cells = F.array(*texts)
+    safe = F.when(_needs_quotes(F.concat_ws("", *texts)), F.transform(cells, _quote)).otherwise(cells)
+    return F.concat(F.array_join(safe, ",", ""), F.lit("\n"))
 
-def join_cells(*cells: Column) -> Column:
-    """A whole line with its line feed. A null is an empty cell."""
-    return F.concat(F.array_join(F.array(*cells), ",", ""), F.lit("\n"))
+
+def _needs_quotes(text: Column) -> Column:
+    return ~text.rlike(r'\A[^",\r\n]*+\z')
+
+
+def _quote(text: Column) -> Column:
+    inside = F.replace(F.replace(text, F.lit('"'), F.lit('""')), F.lit("\n"), F.lit(" "))
+    return F.when(_needs_quotes(text), F.concat(F.lit('"'), inside, F.lit('"'))).otherwise(text)

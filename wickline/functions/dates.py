@@ -5,6 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wickline.functions.cells import shaped_value, whole_match
+
 FIRST_YEAR, LAST_YEAR = 1900, 2199
 _YEAR = "(?:19|20|21)[0-9]{2}"
 _NUMBER = "[0-9]{1,2}"
@@ -24,7 +26,11 @@ class DateForm:
 
     def parse(self, text: Column) -> Column:
         """The date, or null unless the whole text is a real day of the years 1900 to 2199."""
-        return F.try_to_date(F.when(text.rlike(rf"\A{self.shape}\z"), text), self.read_pattern)
+        return F.try_to_date(whole_match(text, self.shape), self.read_pattern)
+
+    def parse_cell(self, cell: Column | str) -> Column:
+        """As ``parse``, but white space around the date is allowed."""
+        return F.try_to_date(shaped_value(cell, self.shape), self.read_pattern)
 
     def format(self, date: Column | str) -> Column:
         """The date as text, with leading zeros."""

@@ -31,3 +31,8 @@ def safe_file_name(name: Column) -> Column:
     """
     cleaned = F.substring(F.regexp_replace(name, _UNSAFE, "-"), 1, _LONGEST_PLAIN_NAME)
     return F.when((cleaned == name) & (name != ""), name).otherwise(F.concat(cleaned, F.lit("~"), F.md5(name)))
+
+
+def history_file_name(suffix: Column | str = "") -> Column:
+    """The CSV file for the row's ``symbol``. Symbols that differ only in case share one."""
+    return F.concat(safe_file_name(F.lower("symbol")), F.lit(suffix), F.lit(".csv"))

@@ -7,6 +7,7 @@ themselves do not widen it. Traits are ratios within a symbol, which makes all s
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wickline.operators.bars import INCONSISTENT
 from wickline.operators.rows import aggregate, derive
 from wickline.operators.timeline import BY_SYMBOL
 from wickline.schemas import BAR_KEY, BAR_VALUES
@@ -20,7 +21,7 @@ TRAITS = {
     "range_size": "ln(double(high_price) / double(low_price))",
     "volume_surge": "log_volume - usual_log_volume",
 }
-_IMPOSSIBLE = "high_price < greatest(open_price, close_price) OR low_price > least(open_price, close_price) OR volume < 0"
+_IMPOSSIBLE = f"{INCONSISTENT} OR volume < 0"
 _NARROWEST_BAND = 0.01
 
 
@@ -53,7 +54,8 @@ def score_bars(traits: DataFrame, bands: DataFrame, limit: float = 6.0) -> DataF
     """
     by_trait = bands.select(F.expr("map_from_entries(collect_list(struct(trait, struct(centre, width))))")).scalar()
     distances = ", ".join(
-        f"struct(coalesce(abs(traits.{name} - bands.{name}.centre) / bands.{name}.width, 0) AS score, '{name}' AS trait)"
+        f"struct(coalesce(abs(traits.{name} - bands.{name}.centre) / bands.{name}.width, 0) AS score,"
+        f" '{name}' AS trait)"
         for name in TRAITS
     )
     worst = derive(traits.withColumn("bands", by_trait), worst=f"greatest({distances})")

@@ -6,7 +6,14 @@ from pyspark.ml.classification import LogisticRegression, LogisticRegressionMode
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
-from wickline.learning.common import WARM_UP_BARS, clipped_ratio, save_model, split_in_time, with_features, with_next_bar
+from wickline.learning.common import (
+    WARM_UP_BARS,
+    clipped_ratio,
+    save_model,
+    split_in_time,
+    with_features,
+    with_next_bar,
+)
 from wickline.operators.detectors import BUILT_IN
 from wickline.operators.patterns import with_signals
 from wickline.operators.rows import derive
@@ -15,7 +22,7 @@ from wickline.workspace import checkpoint
 
 FEATURES = (
     "IF(is_up, 1, -1)",
-    clipped_ratio("close_price - open_price", "bar_range"),
+    clipped_ratio("close - open", "bar_range"),
     clipped_ratio("upper_shadow", "bar_range"),
     clipped_ratio("lower_shadow", "bar_range"),
     "bar_range = 0",
@@ -38,7 +45,8 @@ def fit_direction(examples: DataFrame) -> LogisticRegressionModel:
 
 def score_direction(examples: DataFrame, model: LogisticRegressionModel) -> DataFrame:
     """Add ``rise_probability``."""
-    return model.transform(examples).select(*examples.columns, vector_to_array("probability")[1].alias("rise_probability"))
+    chance = vector_to_array("probability")[1]
+    return model.transform(examples).select(*examples.columns, chance.alias("rise_probability"))
 
 
 def learn_direction(bars: DataFrame, cutoff: date, output: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """A model of how people mark the featured patterns, learned from stored labels.
 
-People judge by rough proportions, such as a shadow about twice the body, which is what the splits of a
+People go by rough proportions, such as a shadow about twice the body, which is what the splits of a
 tree express. One regression tree serves all patterns: each bar is an example for each name, the name is a
 categorical feature, and a leaf's mean is the share of such bars that were marked.
 """
@@ -23,10 +23,10 @@ PROPORTIONS = {
     "upper_share": clipped_ratio("upper_shadow", "bar_range"),
     "lower_share": clipped_ratio("lower_shadow", "bar_range"),
     "relative_range": clipped_ratio("bar_range", "10 * negligible", 5),
-    "turn": "sign(close_price - open_price) - sign(prior_close - prior_open)",
-    "overshoot": clipped_ratio("open_price - prior_close", "prior_close - prior_open", 5),
-    "retracement": clipped_ratio("close_price - prior_close", "prior_open - prior_close", 5),
-    "step": clipped_ratio("close_price - prior_close", "bar_range", 5),
+    "turn": "sign(close - open) - sign(prior_close - prior_open)",
+    "overshoot": clipped_ratio("open - prior_close", "prior_close - prior_open", 5),
+    "retracement": clipped_ratio("close - prior_close", "prior_open - prior_close", 5),
+    "step": clipped_ratio("close - prior_close", "bar_range", 5),
     "trend": clipped_ratio("prior_close - older_close", "older_close"),
 }
 _FEATURE_KINDS = {
@@ -44,9 +44,9 @@ def bar_proportions(bars: DataFrame) -> DataFrame:
     """Each bar's key, its ``patterns`` and its proportions, from its own and earlier prices."""
     compared = derive(
         with_measures(bars),
-        prior_open=f"lag(open_price) {BY_SYMBOL.over}",
-        prior_close=f"lag(close_price) {BY_SYMBOL.over}",
-        older_close=f"lag(close_price, 4) {BY_SYMBOL.over}",
+        prior_open=f"lag(open) {BY_SYMBOL.over}",
+        prior_close=f"lag(close) {BY_SYMBOL.over}",
+        older_close=f"lag(close, 4) {BY_SYMBOL.over}",
     )
     return derive(compared, **PROPORTIONS).select(*BAR_KEY, "patterns", *PROPORTIONS)
 

@@ -27,5 +27,6 @@ def learn_paths(bars: DataFrame, output: str, clusters: int = 8, seed: int = 0)
         assigned = model.transform(points)
 
     centre = ", ".join(f"avg(shape[{place}])" for place in range(SHAPE_LENGTH))
-    replace_table(aggregate(assigned, ["shape_cluster"], size="count(*)", centre=f"array({centre})"), f"{output}/centres")
+    centres = aggregate(assigned, ["shape_cluster"], size="count(*)", centre=f"array({centre})")
+    replace_table(centres, f"{output}/centres")
     return assigned.select("symbol", "event_date", "shape_cluster")

@@ -7,12 +7,20 @@ from wickline.functions.labels import names_from_json
 from wickline.operators.cleaning import REASONS
 from wickline.operators.rows import derive, first_per_key
 from wickline.operators.timeline import BY_LISTING, Timeline
-from wickline.schemas import BAR_KEY, BAR_VALUES, PRICES
+from wickline.schemas import BAR_KEY, BAR_VALUES, PRICES, require_schema
 
 BY_WEEK = Timeline(("symbol",), "week_start")
 
 _REQUIREMENTS = {name: f"{name} > 0" if name in PRICES else f"{name} IS NOT NULL" for name in REASONS}
 USABLE = " AND ".join(_REQUIREMENTS.values())
+INCONSISTENT = "high_price < greatest(open_price, close_price) OR low_price > least(open_price, close_price)"
+
+
+def as_history(rows: DataFrame) -> DataFrame:
+    """Check that a table is a bar history. One without ``row_id`` gets a repeatable stand-in for it."""
+    if "row_id" not in rows.columns:
+        rows = derive(rows, row_id="xxhash64(*)")
+    return require_schema(rows, "bar_history")
 
 
 def stored_bars(rows: DataFrame) -> DataFrame:

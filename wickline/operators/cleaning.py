@@ -68,16 +68,14 @@ def rename_columns(rows: DataFrame) -> DataFrame:
 
 
 def parse_prices(rows: DataFrame) -> DataFrame:
-    """Turn the four trimmed price cells into numbers, null where a cell holds no price."""
-    return rows.withColumns({name: parse_price(F.col(name)) for name in PRICES})
+    """Turn the four price cells into numbers, null where a cell holds no price."""
+    return rows.withColumns({name: parse_price(name) for name in PRICES})
 
 
 def parse_bar_cells(rows: DataFrame, date_form: dates.DateForm) -> DataFrame:
     """Trim and type the eight text columns of a bar."""
-    trimmed = trim_strings(rows, ["symbol", "series", "trade_date", *PRICES, "volume"])
-    return parse_prices(trimmed).withColumns(
-        {"trade_date": date_form.parse(F.col("trade_date")), "volume": parse_count(F.col("volume"))}
-    )
+    priced = parse_prices(trim_strings(rows, ["symbol", "series"]))
+    return priced.withColumns({"trade_date": date_form.parse_cell("trade_date"), "volume": parse_count("volume")})
 
 
 def rejection_cases(needs_symbol: bool = True) -> str:
@@ -89,13 +87,14 @@ def rejection_cases(needs_symbol: bool = True) -> str:
 def judge_quotes(quotes: DataFrame) -> DataFrame:
     """Type raw exchange rows, in a batch or a stream, without dropping any.
 
-    Each row gets the bar columns, its untouched cells as ``raw``, and a ``reason`` that is null if it is
-    valid. Columns that are not the exchange's, such as ``quote_id``, pass through.
+    Each row gets the bar columns. An invalid one also gets a ``reason``, and keeps its untouched cells as
+    ``raw``. Columns that are not the exchange's, such as ``quote_id``, pass through.
     """
     named = quotes.transform(strip_headers).transform(normalize_header_case)
     with_raw = named.withColumn("raw", F.expr(f"struct({', '.join(EXCHANGE_CELLS)})"))
     typed = parse_bar_cells(with_raw.transform(drop_unused_columns).transform(rename_columns), dates.EXCHANGE)
-    return with_computed_once(typed, "reason", F.expr(f"CASE {rejection_cases()} END"))
+    judged = with_computed_once(typed, "reason", F.expr(f"CASE {rejection_cases()} END"))
+    return judged.withColumn("raw", F.expr("IF(reason IS NULL, NULL, raw)"))
 
 
 def accepted_quotes(judged: DataFrame) -> DataFrame:

@@ -3,11 +3,13 @@
 A rule is a Spark SQL condition. It may use any column of the bars and these measures:
 
 ===============================  ==================================================================
+``open``, ``close``              the first and the last price
+``high``, ``low``                the extreme prices
 ``body``, ``bar_range``          the distance between open and close, and from low to high
 ``body_top``, ``body_bottom``    the higher and the lower of open and close
 ``upper_shadow``                 from the top of the body to the high
 ``lower_shadow``                 from the low to the bottom of the body
-``is_up``, ``is_down``           whether the close is at or above the open, or below it
+``is_up``                        whether the close is at or above the open
 ``mean_body``                    the mean body of the 10 bars before
 ``negligible``                   a tenth of the mean range of the 10 bars before
 ``near``, ``equal``              a fifth and a twentieth of the mean range of the 5 bars before
@@ -17,14 +19,15 @@ A rule is a Spark SQL condition. It may use any column of the bars and these mea
 ``shaved_bottom``                whether the lower shadow is below ``negligible``
 ===============================  ==================================================================
 
-A suffix counts bars back: ``close_price_1`` is the previous close, ``is_long_2`` is about the bar before
-that. The numbers above are the defaults of ``Thresholds``.
+A suffix counts bars back: ``close_1`` is the previous close, ``is_long_2`` is about the bar before that.
+The numbers above are the defaults of ``Thresholds``. Measures count in ticks, the last decimal place of a
+price, so compare them with each other; for an amount of money use a column such as ``close_price``.
 """
 
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from decimal import Decimal
+from fractions import Fraction
 
 BULLISH = "100"
 BEARISH = "-100"
@@ -33,13 +36,13 @@ BY_COLOUR = "IF(is_up, 100, -100)"
 
 @dataclass(frozen=True)
 class Thresholds:
-    """What counts as long, negligible, near and equal. Shares are decimals, so comparisons stay exact."""
+    """What counts as long, negligible, near and equal. Shares are fractions, so comparisons stay exact."""
 
     size_bars: int = 10
-    negligible_share: Decimal = Decimal("0.1")
+    negligible_share: Fraction = Fraction(1, 10)
     distance_bars: int = 5
-    near_share: Decimal = Decimal("0.2")
-    equal_share: Decimal = Decimal("0.05")
+    near_share: Fraction = Fraction(1, 5)
+    equal_share: Fraction = Fraction(1, 20)
 
 
 @dataclass(frozen=True)
@@ -65,16 +68,13 @@ ENGULFING = Detector(
     "Engulfing",
     "engulfing",
     lookback=2,
-    rule="""
-        is_up != is_up_1 AND IF(is_up, close_price > open_price_1 AND open_price < close_price_1,
-                                       open_price > close_price_1 AND close_price < open_price_1)
-    """,
+    rule="is_up != is_up_1 AND IF(is_up, close > open_1 AND open < close_1, open > close_1 AND close < open_1)",
 )
 HAMMER = Detector(
     "Hammer",
     "hammer",
     lookback=11,
-    rule="is_short AND shaved_top AND lower_shadow > body AND body_bottom - low_price_1 <= near_1",
+    rule="is_short AND shaved_top AND lower_shadow > body AND body_bottom - low_1 <= near_1",
     signal=BULLISH,
 )
 INVERTED_HAMMER = Detector(
@@ -111,8 +111,8 @@ PIERCING_LINE = Detector(
     "piercing_line",
     lookback=11,
     rule="""
-        is_long_1 AND is_down_1 AND is_long AND is_up
-        AND open_price < low_price_1 AND close_price < open_price_1 AND close_price > close_price_1 + 0.5 * body_1
+        is_long_1 AND is_long AND is_up AND NOT is_up_1
+        AND open < low_1 AND close < open_1 AND close - close_1 > body_1 / 2
     """,
     signal=BULLISH,
 )
@@ -120,10 +120,7 @@ DARK_CLOUD_COVER = Detector(
     "DarkCloudCover",
     "dark_cloud_cover",
     lookback=11,
-    rule="""
-        is_long_1 AND is_up_1 AND is_down
-        AND open_price > high_price_1 AND close_price > open_price_1 AND close_price < close_price_1 - 0.5 * body_1
-    """,
+    rule="is_long_1 AND is_up_1 AND NOT is_up AND open > high_1 AND close > open_1 AND close_1 - close > body_1 / 2",
     signal=BEARISH,
 )
 SPINNING_TOP = Detector(
@@ -140,8 +137,8 @@ ABANDONED_BABY = Detector(
     rule="""
         is_long_2 AND is_doji_1 AND is_long AND is_up != is_up_2 AND IF(
             is_up,
-            high_price_1 < low_price_2 AND low_price > high_price_1 AND close_price > close_price_2 + 0.3 * body_2,
-            low_price_1 > high_price_2 AND high_price < low_price_1 AND close_price < close_price_2 - 0.3 * body_2
+            high_1 < low_2 AND low > high_1 AND close - close_2 > 3 * body_2 / 10,
+            low_1 > high_2 AND high < low_1 AND close_2 - close > 3 * body_2 / 10
         )
     """,
 )
@@ -149,13 +146,13 @@ COUNTERATTACK = Detector(
     "CounterAttack",
     "counterattack",
     lookback=11,
-    rule="is_long_1 AND is_long AND is_up != is_up_1 AND abs(close_price - close_price_1) <= equal_1",
+    rule="is_long_1 AND is_long AND is_up != is_up_1 AND abs(close - close_1) <= equal_1",
 )
 HANGING_MAN = Detector(
     "HangingMan",
     "hanging_man",
     lookback=11,
-    rule="is_short AND shaved_top AND lower_shadow > body AND high_price_1 - body_bottom <= near_1",
+    rule="is_short AND shaved_top AND lower_shadow > body AND high_1 - body_bottom <= near_1",
     signal=BEARISH,
 )
 

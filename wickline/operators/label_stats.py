@@ -40,7 +40,7 @@ def audit_labels(bars: DataFrame, registry: Registry = BUILT_IN) -> DataFrame:
 
 def pattern_frequency(bars: DataFrame) -> DataFrame:
     """Each name's events, symbols and share of all bars, per month, per year and overall."""
-    named = bars.selectExpr("symbol", "trunc(trade_date, 'month') AS month", f"explode({_NAMES_AND_ANY}) AS pattern_name")
+    named = derive(bars, month="trunc(trade_date, 'month')", pattern_name=f"explode({_NAMES_AND_ANY})")
     monthly = aggregate(named, ["pattern_name", "month", "symbol"], events="count(*)")
     counts = checkpoint(
         aggregate(

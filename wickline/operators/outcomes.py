@@ -30,8 +30,8 @@ def forward_returns(bars: DataFrame, horizons: Sequence[int] = (1, 4, 20), regis
     ).selectExpr("explode(names) AS pattern_name", "direction", "horizon", "change")
 
     key = ["pattern_name", "direction", "horizon"]
-    hit = "IF(direction = 'bullish', change > 0, change < 0)"
-    summary = aggregate(after_signals, key, signal_count="count(*)", mean_return="avg(change)", hit_rate=f"avg(int({hit}))")
+    hit_rate = "avg(int(IF(direction = 'bullish', change > 0, change < 0)))"
+    summary = aggregate(after_signals, key, signal_count="count(*)", mean_return="avg(change)", hit_rate=hit_rate)
     baselines = aggregate(returns, ["horizon"], baseline_return="avg(change)")
     # These tables have at most one row per detector, direction and horizon.
     joined = exact_medians(after_signals, key, "change").join(F.broadcast(summary), key)
@@ -52,7 +52,7 @@ def target_or_stop(
         ahead=f"collect_list(struct(trade_date, high_price, low_price)) {BY_SYMBOL.over_rows(1, patience)}",
     )
     levels = derive(
-        watched.where("size(bullish) + size(bearish) > 0"),
+        watched.where("is_bullish OR is_bearish"),
         upper_level=f"close_price * {1 + move:f}",
         lower_level=f"close_price * {1 - move:f}",
     )
@@ -60,8 +60,8 @@ def target_or_stop(
     touched = derive(levels, first_touch=f"int(array_position({touches}, true))")
     exits = derive(touched, exit="get(ahead, first_touch - 1)", later_bars="size(ahead)")
     directions = """
-        stack(2, 'bullish', size(bullish) > 0, exit.low_price <= lower_level,
-                 'bearish', size(bearish) > 0, exit.high_price >= upper_level) AS (direction, signalled, stopped)
+        stack(2, 'bullish', is_bullish, exit.low_price <= lower_level,
+                 'bearish', is_bearish, exit.high_price >= upper_level) AS (direction, signalled, stopped)
     """
     outcome = f"""
         CASE WHEN stopped THEN 'stop' WHEN NOT stopped THEN 'target'
@@ -110,8 +110,8 @@ def average_crossovers(bars: DataFrame, fast: int = 5, slow: int = 20, registry:
         with_directions(bars, registry=registry),
         fast_total=f"sum(close_price) {BY_SYMBOL.over_rows(1 - fast, 0)}",
         slow_total=f"sum(close_price) {BY_SYMBOL.over_rows(1 - slow, 0)}",
-        last_bullish=f"max(IF(size(bullish) > 0, trade_date, NULL)) {BY_SYMBOL.over_past}",
-        last_bearish=f"max(IF(size(bearish) > 0, trade_date, NULL)) {BY_SYMBOL.over_past}",
+        last_bullish=f"max(IF(is_bullish, trade_date, NULL)) {BY_SYMBOL.over_past}",
+        last_bearish=f"max(IF(is_bearish, trade_date, NULL)) {BY_SYMBOL.over_past}",
     )
     decided = totalled.where(f"bar_ordinal >= {slow - 1} AND fast_total * {slow} != slow_total * {fast}")
     sided = derive(decided, above=f"fast_total * {slow} > slow_total * {fast}")

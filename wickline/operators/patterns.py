@@ -1,21 +1,35 @@
 """Pattern detection: a registry of detectors evaluated over every history at once.
 
 All detectors share one shuffle, one sort and two window passes. The first pass measures each bar against
-the bars before it; the second fetches what the rules need to know about earlier bars. On decimal prices
-every comparison is exact, so a bar that lies on a limit is always judged the same way.
+the bars before it; the second fetches what the rules need to know about earlier bars.
+
+Prices move in ticks, so bars often lie exactly on a limit. Decimal prices are therefore turned into whole
+numbers of ticks, and each limit is a single division of whole numbers. That is exact while the summed
+ranges stay below 2**53 ticks, or 900 billion at four decimals, and over twice as fast as decimal arithmetic.
 """
 
 import re
-from decimal import Decimal
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from wickline.operators.detectors import BUILT_IN, Detector, Registry, Thresholds
 from wickline.operators.rows import derive
 from wickline.operators.timeline import BY_SYMBOL, Timeline
+from wickline.schemas import PRICES
 
 DEFAULT_THRESHOLDS = Thresholds()
+_LONG_DIGITS = 18
+_FLAGS = {
+    "is_up": "close >= open",
+    "is_long": "body > mean_body",
+    "is_short": "body < mean_body",
+    "is_doji": "body <= negligible",
+    "shaved_top": "upper_shadow < negligible",
+    "shaved_bottom": "lower_shadow < negligible",
+}
 _EARLIER_VALUE = re.compile(r"\b(\w+)_([1-9][0-9]*)\b")
 
 
@@ -23,48 +37,40 @@ def with_measures(
     bars: DataFrame, timeline: Timeline = BY_SYMBOL, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
     """Add ``bar_ordinal`` and the measures that ``wickline.operators.detectors`` describes."""
-    # A difference of positive prices fits their type, and Spark sums narrow decimals much faster.
-    price_type = dict(bars.dtypes)["close_price"]
+    price_type = bars.schema["close_price"].dataType
+    in_ticks = isinstance(price_type, DecimalType) and price_type.precision <= _LONG_DIGITS
+    level = f"bigint({{}} * {10**price_type.scale})" if in_ticks else "{}"
+    total = "sum(double({}))" if in_ticks else "sum({})"
+
+    levels = derive(bars, **{price.removesuffix("_price"): level.format(price) for price in PRICES})
     shaped = derive(
-        bars,
-        body=f"CAST(abs(close_price - open_price) AS {price_type})",
-        bar_range=f"CAST(high_price - low_price AS {price_type})",
-        body_top="greatest(open_price, close_price)",
-        body_bottom="least(open_price, close_price)",
+        levels,
+        body="abs(close - open)",
+        bar_range="high - low",
+        body_top="greatest(open, close)",
+        body_bottom="least(open, close)",
     )
     recent = timeline.over_rows(-thresholds.size_bars, -1)
-    totalled = derive(
+    closest = timeline.over_rows(-thresholds.distance_bars, -1)
+    scaled = derive(
         shaped,
         bar_ordinal=f"row_number() {timeline.over} - 1",
-        body_total=f"sum(body) {recent}",
-        range_total=f"sum(bar_range) {recent}",
-        distance_total=f"sum(bar_range) {timeline.over_rows(-thresholds.distance_bars, -1)}",
-    )
-    scaled = derive(
-        totalled,
-        upper_shadow=f"CAST(high_price - body_top AS {price_type})",
-        lower_shadow=f"CAST(body_bottom - low_price AS {price_type})",
-        mean_body=_share_of_mean("body_total", Decimal(1), thresholds.size_bars),
-        negligible=_share_of_mean("range_total", thresholds.negligible_share, thresholds.size_bars),
-        near=_share_of_mean("distance_total", thresholds.near_share, thresholds.distance_bars),
-        equal=_share_of_mean("distance_total", thresholds.equal_share, thresholds.distance_bars),
+        upper_shadow="high - body_top",
+        lower_shadow="body_bottom - low",
+        mean_body=f"{total.format('body')} {recent} / {thresholds.size_bars}",
+        negligible=_times(f"{total.format('bar_range')} {recent}", thresholds.negligible_share / thresholds.size_bars),
+        distance_total=f"{total.format('bar_range')} {closest}",
     )
     return derive(
         scaled,
-        is_up="close_price >= open_price",
-        is_down="close_price < open_price",
-        is_long="body > mean_body",
-        is_short="body < mean_body",
-        is_doji="body <= negligible",
-        shaved_top="upper_shadow < negligible",
-        shaved_bottom="lower_shadow < negligible",
+        near=_times("distance_total", thresholds.near_share / thresholds.distance_bars),
+        equal=_times("distance_total", thresholds.equal_share / thresholds.distance_bars),
+        **{name: f"({test}) IS TRUE" for name, test in _FLAGS.items()},
     )
 
 
-def _share_of_mean(total: str, share: Decimal, count: int) -> str:
-    """``share * total / count``, as a single cheap multiplication where that factor is a short decimal."""
-    factor = share / count
-    return f"{total} * {factor:f}" if factor.as_tuple().exponent >= -4 else f"{total} * {share:f} / {count}"
+def _times(total: str, factor: Fraction) -> str:
+    return f"{total} * {factor.numerator} / {factor.denominator}"
 
 
 def with_signals(
@@ -75,20 +81,21 @@ def with_signals(
     keep_measures: bool = False,
 ) -> DataFrame:
     """Add ``bar_ordinal`` and one signal column per detector: positive, negative, or 0 without a match."""
-    if len({detector.column for detector in registry}) < len(registry):
-        raise ValueError("two detectors of the registry share a signal column")
+    if not registry or len({detector.column for detector in registry}) < len(registry):
+        raise ValueError("a registry needs at least one detector, each with a signal column of its own")
     measured = with_measures(bars, timeline, thresholds)
     earlier = {
-        f"{name}_{back}": f"lag({name}, {back}) {timeline.over}"
+        f"{name}_{back}": f"lag({name}, {back}, {'false' if name in _FLAGS else 'NULL'}) {timeline.over}"
         for detector in registry
         for name, back in _earlier_values(detector, measured.columns)
     }
-    signals = [
-        f"IF(bar_ordinal >= {detector.lookback} AND ({detector.rule}), {detector.signal}, 0) AS {detector.column}"
+    signals = ", ".join(
+        f"IF(bar_ordinal >= {detector.lookback}, IF({detector.rule}, {detector.signal}, 0), 0) AS {detector.column}"
         for detector in registry
-    ]
+    )
     kept = measured.columns if keep_measures else dict.fromkeys([*bars.columns, "bar_ordinal"])
-    return derive(measured, **earlier).selectExpr(*(f"`{name}`" for name in kept), *signals)
+    # Behind a generator, the rules are not copied into every later filter on their signals.
+    return derive(measured, **earlier).selectExpr(*(f"`{name}`" for name in kept), f"inline(array(struct({signals})))")
 
 
 def _earlier_values(detector: Detector, columns: list[str]) -> list[tuple[str, int]]:
@@ -102,8 +109,8 @@ def _earlier_values(detector: Detector, columns: list[str]) -> list[tuple[str, i
 
 def signal_names(registry: Registry = BUILT_IN, test: str = "!= 0") -> Column:
     """The names of the detectors whose signal passes a SQL ``test``, in registry order."""
-    names = (f"IF({detector.column} {test}, '{detector.name}', '')" for detector in registry)
-    return F.expr(f"array_remove(CAST(array({', '.join(names)}) AS array<string>), '')")
+    names = (f"IF({detector.column} {test}, '{detector.name}', NULL)" for detector in registry)
+    return F.expr(f"array_compact(array({', '.join(names)}))")
 
 
 def with_labels(
@@ -123,9 +130,15 @@ def with_directions(
     registry: Registry = BUILT_IN,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
 ) -> DataFrame:
-    """Add ``bar_ordinal`` and the ``bullish`` and ``bearish`` names. The three doji count as bullish."""
+    """Add ``bar_ordinal``, the ``bullish`` and ``bearish`` names, and ``is_bullish`` and ``is_bearish``.
+
+    A bar can be both. The three doji have positive signals, so they count as bullish.
+    """
     signals = with_signals(bars, timeline, registry, thresholds)
-    directions = {"bullish": signal_names(registry, "> 0"), "bearish": signal_names(registry, "< 0")}
+    directions = {}
+    for direction, test in (("bullish", "> 0"), ("bearish", "< 0")):
+        directions[direction] = signal_names(registry, test)
+        directions[f"is_{direction}"] = F.expr(" OR ".join(f"{each.column} {test}" for each in registry))
     return signals.withColumns(directions).drop(*(each.column for each in registry))
 
 

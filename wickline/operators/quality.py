@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickline.functions.cells import cell_value, parse_price
-from wickline.operators.bars import USABLE
+from wickline.functions.cells import parse_price
+from wickline.operators.bars import INCONSISTENT, USABLE
 from wickline.operators.cleaning import clean_quotes
 from wickline.operators.rows import aggregate, derive, first_per_key
 from wickline.operators.timeline import BY_LISTING, BY_SYMBOL
@@ -19,14 +19,13 @@ def bar_quality(rows: DataFrame, salts: int = 64) -> DataFrame:
     timely and late rows are joined back to their rows, spread over ``salts`` tasks each.
     """
     differs = " OR ".join(f"min({name}) != max({name})" for name in BAR_VALUES)
-    outside = "high_price < greatest(open_price, close_price) OR low_price > least(open_price, close_price)"
     days = aggregate(
         derive(rows, trade_date=f"IF({USABLE}, trade_date, NULL)"),
         BAR_KEY,
         copies="count(*)",
         first_id="min(row_id)",
         last_id="max(row_id)",
-        inconsistent=f"count_if({outside})",
+        inconsistent=f"count_if({INCONSISTENT})",
         no_volume="count_if(volume IS NULL OR volume <= 0)",
         conflicting=f"{differs} OR count(volume) NOT IN (0, count(*))",
     )
@@ -75,7 +74,7 @@ def history_gaps(bars: DataFrame) -> DataFrame:
 
 def prev_close_breaks(quotes: DataFrame) -> DataFrame:
     """The bars whose stated previous close is not the close of the listing's bar before."""
-    stated = quotes.withColumn("stated_close", parse_price(cell_value("prev_close")))
+    stated = quotes.withColumn("stated_close", parse_price("prev_close"))
     bars = first_per_key(clean_quotes(stated, series=None), BY_LISTING.bar_key, "quote_id")
     compared = bars.selectExpr(
         *BY_LISTING.bar_key,

@@ -27,7 +27,8 @@ def candle_quantiles(bars: DataFrame, percents: Sequence[int] = (10, 50, 90, 99)
         aggregate(monthly, ["month_start"], bar_count="count(*)", measures=f"map({estimates})")
         .selectExpr("*", "explode(measures) AS (measure, estimates)")
         .selectExpr("*", "posexplode(estimates) AS (place, estimate)")
-        .select("month_start", "measure", F.get(F.lit(list(percents)), "place").alias("percent"), "bar_count", "estimate")
+        .withColumn("percent", F.get(F.lit(list(percents)), "place"))
+        .select("month_start", "measure", "percent", "bar_count", "estimate")
     )
 
 

@@ -32,9 +32,9 @@ def flagged_histories(bars: DataFrame, timeline: Timeline = BY_SYMBOL, registry:
     """All bars of the histories that hold any signal, with their names and marker price per direction."""
     marked = derive(
         with_directions(bars, timeline, registry),
-        flagged=f"bool_or(size(bullish) + size(bearish) > 0) {timeline.over_all}",
-        bullish_marker=f"IF(size(bullish) > 0, {BULLISH_MARKER_PRICE}, NULL)",
-        bearish_marker=f"IF(size(bearish) > 0, {BEARISH_MARKER_PRICE}, NULL)",
+        flagged=f"bool_or(is_bullish OR is_bearish) {timeline.over_all}",
+        bullish_marker=f"IF(is_bullish, {BULLISH_MARKER_PRICE}, NULL)",
+        bearish_marker=f"IF(is_bearish, {BEARISH_MARKER_PRICE}, NULL)",
     )
     return marked.where("flagged").drop("flagged")
 
@@ -66,8 +66,8 @@ def market_breadth(bars: DataFrame, registry: Registry = BUILT_IN) -> DataFrame:
         symbol_count="count(*)",
         advancers="count_if(close_price > prior_close)",
         decliners="count_if(close_price < prior_close)",
-        bullish_symbols="count_if(size(bullish) > 0)",
-        bearish_symbols="count_if(size(bearish) > 0)",
+        bullish_symbols="count_if(is_bullish)",
+        bearish_symbols="count_if(is_bearish)",
     )
     # One row per calendar day is left, so the running total needs no partitioning.
     return derive(days, running_net="sum(bullish_symbols - bearish_symbols) OVER (ORDER BY trade_date)")
@@ -101,7 +101,7 @@ def doji_sweep(
     bars: DataFrame, lookbacks: Sequence[int] = (5, 10, 20), limit_percents: Sequence[int] = (5, 10, 20)
 ) -> DataFrame:
     """How many bars and symbols hold a doji under each look-back and body limit, all found in one pass."""
-    totals = {f"range_of_{count}": f"sum(bar_range) {BY_SYMBOL.over_rows(-count, -1)}" for count in lookbacks}
+    totals = {f"range_of_{count}": f"sum(double(bar_range)) {BY_SYMBOL.over_rows(-count, -1)}" for count in lookbacks}
     settings = list(product(lookbacks, limit_percents))
     per_symbol = aggregate(
         derive(with_measures(bars), **totals),
@@ -109,7 +109,7 @@ def doji_sweep(
         **{f"eligible_{count}": f"count_if(bar_ordinal >= {count})" for count in lookbacks},
         **{
             f"matches_{count}_{limit}": (
-                f"count_if(bar_ordinal >= {count} AND body * {100 * count} <= range_of_{count} * {limit})"
+                f"count_if(bar_ordinal >= {count} AND body <= range_of_{count} * {limit} / {100 * count})"
             )
             for count, limit in settings
         },

@@ -36,7 +36,8 @@ def similar_windows(bars: DataFrame, matches: int = 5, probes: int = 12, shard_s
     search is approximate: a near shape in a cell that was not probed is missed. More ``probes`` miss fewer.
     """
     dated = derive(bars, day="unix_date(trade_date)", is_latest=f"lead(trade_date) {BY_SYMBOL.over} IS NULL")
-    shapes = checkpoint(with_shape(dated).selectExpr("symbol", "day", "shape", "is_latest", "xxhash64(symbol, day) AS draw"))
+    drawn = derive(with_shape(dated), draw="xxhash64(symbol, day)")
+    shapes = checkpoint(drawn.select("symbol", "day", "shape", "is_latest", "draw"))
     shape_count, query_count = shapes.selectExpr("count(*)", "count_if(is_latest)").first()
     if query_count:
         index = _Index.build(shapes, shape_count, query_count, probes, shard_size)
@@ -102,7 +103,8 @@ class _Index:
         points, days = _matrix(batch["shape"]), batch["day"].to_numpy()
         first_shards = np.cumsum(self.shard_counts) - self.shard_counts
         cells = _nearest(points, self.pivots)
-        rows, shards = [np.arange(len(batch))], [first_shards[cells] + batch["draw"].to_numpy() % self.shard_counts[cells]]
+        rows = [np.arange(len(batch))]
+        shards = [first_shards[cells] + batch["draw"].to_numpy() % self.shard_counts[cells]]
         for query in np.flatnonzero(batch["is_latest"].to_numpy(zero_copy_only=False)):
             for cell in self._cells_to_probe(points[query], days[query]):
                 shards.append(first_shards[cell] + np.arange(self.shard_counts[cell]))

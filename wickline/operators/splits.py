@@ -5,20 +5,20 @@ from pyspark.sql import functions as F
 
 from wickline.operators.detectors import BUILT_IN, Registry, longest_lookback
 from wickline.operators.patterns import with_labels
-from wickline.operators.rows import aggregate, derive, last_per_key
-from wickline.operators.timeline import BY_SYMBOL, Timeline
+from wickline.operators.rows import derive, last_per_key
+from wickline.operators.timeline import Timeline
 from wickline.schemas import BAR_KEY, PRICES
 
-ADJUSTED = {"adj_open": "open_price", "adj_high": "high_price", "adj_low": "low_price", "adj_close": "close_price"}
-
-# The widest whole numbers on which the detectors' sums and products stay within Spark's 38 digits.
-_WHOLE = "decimal(34,0)"
-_LARGEST_WEIGHTED_PRICE = "1e29"
+# The widest whole numbers on which the detectors' sums and quotients stay within Spark's 38 digits.
+_WHOLE = "decimal(31,0)"
+_LARGEST_WEIGHTED_PRICE = "1e26"
 
 
 def valid_splits(actions: DataFrame) -> DataFrame:
     """The latest complete split notice per symbol and effective date."""
-    complete = actions.where("action_type = 'SPLIT' AND effective_date IS NOT NULL AND old_shares > 0 AND new_shares > 0")
+    complete = actions.where(
+        "action_type = 'SPLIT' AND effective_date IS NOT NULL AND old_shares > 0 AND new_shares > 0"
+    )
     key = ("symbol", "effective_date")
     return last_per_key(complete, key, "action_id").select(*key, "old_shares", "new_shares")
 
@@ -30,56 +30,60 @@ def label_across_splits(bars: DataFrame, splits: DataFrame, registry: Registry =
     last few can differ. Each of those is labelled again in a small history of its own, called its scope.
     Prices there are multiplied by whole numbers instead of divided, which keeps ties exact.
     """
-    lookback = longest_lookback(registry)
-    scope = "IF(size(recent_splits) > 0, struct(trade_date, recent_splits), NULL)"
-    placed = derive(
-        _with_splits(bars.select(*BAR_KEY, *PRICES), splits, lookback),
-        scopes=f"collect_list({scope}) {BY_SYMBOL.over_rows(0, lookback)}",
-        weight_limit=f"{_LARGEST_WEIGHTED_PRICE} / max(greatest({', '.join(PRICES)})) {BY_SYMBOL.over_all}",
-        **{name: f"double({price}) * factor" for name, price in ADJUSTED.items()},
-    )
-    # The null scope is the whole history at its raw prices.
-    copies = placed.selectExpr("*", "explode(concat(scopes, array(NULL))) AS scope")
-    weighted = derive(
-        derive(copies, scope_date="scope.trade_date", weight=f"IF(scope IS NULL, 10000, {_weight()} * 10000)"),
-        **{price: f"CAST({price} * weight AS {_WHOLE})" for price in PRICES},
-    )
-    labelled = with_labels(
-        weighted.select(*BAR_KEY, "scope_date", "factor", *ADJUSTED, *PRICES),
-        Timeline(("symbol", "scope_date")),
-        registry,
-    )
-    return aggregate(
-        labelled.where("scope_date IS NULL OR scope_date = trade_date"),
-        BAR_KEY,
-        **{name: f"max({name})" for name in ("factor", *ADJUSTED)},
-        raw_patterns="min_by(patterns, scope_date IS NOT NULL)",
-        adjusted_patterns="max_by(patterns, scope_date IS NOT NULL)",
+    merged = _merge_splits(bars.select(*BAR_KEY, *PRICES), splits)
+    raw = with_labels(merged.where("split IS NULL").drop("split", "age"), registry=registry)
+    relabelled = _relabel_near_splits(merged, registry).withColumnRenamed("patterns", "relabelled")
+    return raw.join(relabelled, list(BAR_KEY), "left").selectExpr(
+        *BAR_KEY,
+        "factor",
+        *(f"double({price}) * factor AS adj_{price.removesuffix('_price')}" for price in PRICES),
+        "patterns AS raw_patterns",
+        "coalesce(relabelled, patterns) AS adjusted_patterns",
     )
 
 
-def _with_splits(bars: DataFrame, splits: DataFrame, lookback: int) -> DataFrame:
-    """Add the ``factor`` of all later splits, and the ``recent_splits`` since the bar ``lookback`` back."""
+def _merge_splits(bars: DataFrame, splits: DataFrame) -> DataFrame:
+    """Bars and splits as rows of one history, with the ``factor`` of all later splits and their ``age`` in bars.
+
+    A split shares its age with the first bar on the new terms.
+    """
     notices = splits.selectExpr(
         "symbol", "effective_date AS trade_date", "struct(effective_date, old_shares, new_shares) AS split"
     )
-    merged = derive(bars.unionByName(notices, allowMissingColumns=True), is_split="split IS NOT NULL")
-    by_symbol = Window.partitionBy("symbol")
-    latest_first = by_symbol.orderBy(F.desc("trade_date"), "is_split").rowsBetween(Window.unboundedPreceding, 0)
+    latest_first = Window.partitionBy("symbol").orderBy(F.desc("trade_date"), F.isnotnull("split"))
+    so_far = latest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ratio = F.expr("coalesce(split.old_shares / split.new_shares, 1)")
-    # A split shares its age with the first bar on the new terms.
-    aged = merged.withColumns(
-        {"factor": F.product(ratio).over(latest_first), "age": F.count_if(F.expr("NOT is_split")).over(latest_first)}
+    return bars.unionByName(notices, allowMissingColumns=True).withColumns(
+        {"factor": F.product(ratio).over(so_far), "age": F.count("close_price").over(so_far)}
+    )
+
+
+def _relabel_near_splits(merged: DataFrame, registry: Registry) -> DataFrame:
+    """The ``patterns`` on adjusted prices of the bars that have a split among the bars their label depends on."""
+    lookback = longest_lookback(registry)
+
+    def over_ages(younger: int, older: int) -> str:
+        return f"OVER (PARTITION BY symbol ORDER BY age RANGE BETWEEN {younger} PRECEDING AND {older} FOLLOWING)"
+
+    nearby = derive(merged, splits_nearby=f"count(split) {over_ages(lookback, lookback)}").where("splits_nearby > 0")
+    gathered = derive(nearby, recent_splits=f"collect_list(split) {over_ages(0, max(lookback - 1, 0))}")
+    scope = "IF(size(recent_splits) > 0, struct(trade_date AS scope_date, recent_splits AS scope_splits), NULL)"
+    copies = derive(
+        gathered.where("split IS NULL"),
+        scopes=f"collect_list({scope}) {over_ages(lookback, 0)}",
+        weight_limit=f"{_LARGEST_WEIGHTED_PRICE} / max(greatest({', '.join(PRICES)})) OVER (PARTITION BY symbol)",
+    ).selectExpr("*", "inline(scopes)")
+    weighted = derive(copies, weight=_weight()).selectExpr(
+        *BAR_KEY, "scope_date", *(f"CAST({price} * weight * 10000 AS {_WHOLE}) AS {price}" for price in PRICES)
     )
-    recent = by_symbol.orderBy("age").rangeBetween(0, max(lookback - 1, 0))
-    gathered = aged.withColumn("recent_splits", F.collect_list("split").over(recent))
-    return gathered.where("NOT is_split").drop("split", "is_split", "age")
+    labelled = with_labels(weighted, Timeline(("symbol", "scope_date")), registry)
+    return labelled.where("scope_date = trade_date").select(*BAR_KEY, "patterns")
 
 
 def _weight() -> str:
     """The whole number that puts a bar's prices on common terms with the other bars of its scope.
 
-    It is exact unless the scope's share counts multiply beyond ``weight_limit``, about 10**26 for everyday
+    It is exact unless the scope's share counts multiply beyond ``weight_limit``, about 10**23 for everyday
     prices. Then it is scaled down and rounded, which can only affect a tie between bars across a split.
     """
     shares = "IF(split.effective_date > trade_date, split.old_shares, split.new_shares)"
@@ -87,7 +91,7 @@ def _weight() -> str:
 
     def product(term: str, data_type: str = "double") -> str:
         step = f"(total, split) -> CAST(total * {term} AS {data_type})"
-        return f"aggregate(scope.recent_splits, CAST(1 AS {data_type}), {step})"
+        return f"aggregate(scope_splits, CAST(1 AS {data_type}), {step})"
 
     rounded = f"CAST(greatest({product(f'{shares} / {most_shares}')} * weight_limit, 1) AS {_WHOLE})"
     return f"IF({product(most_shares)} < weight_limit, {product(shares, _WHOLE)}, {rounded})"

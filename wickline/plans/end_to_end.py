@@ -5,7 +5,7 @@ import uuid
 from pyspark.sql import DataFrame
 
 from wickline.functions.chart_text import chart_image_name
-from wickline.operators.bars import USABLE, unusable_rows
+from wickline.operators.bars import USABLE, as_history, unusable_rows
 from wickline.operators.cleaning import accepted_quotes, filter_series, judge_quotes, rejected_quotes
 from wickline.operators.context import TRAILING, pattern_events, with_window_extent
 from wickline.operators.detectors import BUILT_IN, Registry
@@ -14,7 +14,7 @@ from wickline.operators.rows import first_per_key
 from wickline.plans.reporting import quarantine
 from wickline.schemas import BAR_COLUMNS, BAR_KEY, require_schema
 from wickline.sources.outputs import Table
-from wickline.workspace import run_together
+from wickline.workspace import cached, run_together
 
 
 def run_all_stages(
@@ -28,7 +28,7 @@ def run_all_stages(
     """
     spark = quotes.sparkSession
     judged = judge_quotes(require_schema(quotes, "daily_quotes"))
-    history = require_schema(stored, "bar_history")
+    history = as_history(stored)
     token = f"run-{run_id or uuid.uuid4().hex}"
 
     def stage(name: str, rows: DataFrame) -> DataFrame:
@@ -40,12 +40,13 @@ def run_all_stages(
         labelled = stage("labelled", with_labels(bars, registry=registry))
         return stage("events", _work_list(labelled))
 
-    events, *_ = run_together(
-        spark,
-        stages,
-        lambda: quarantine(rejected_quotes(judged), f"{output}/rejected_quotes", token),
-        lambda: quarantine(unusable_rows(history), f"{output}/rejected_history", token),
-    )
+    with cached(judged):
+        events, *_ = run_together(
+            spark,
+            stages,
+            lambda: quarantine(rejected_quotes(judged), f"{output}/rejected_quotes", token),
+            lambda: quarantine(unusable_rows(history), f"{output}/rejected_history", token),
+        )
     return events
 
 

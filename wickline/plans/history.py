@@ -7,7 +7,9 @@ gives the same report. Without one, every call is a new load.
 """
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
@@ -21,37 +23,39 @@ from wickline.operators.rows import aggregate, derive, last_per_key
 from wickline.plans.reporting import add_to_quarantine
 from wickline.schemas import BAR_COLUMNS, BAR_KEY, BAR_VALUES
 from wickline.sources.outputs import Table
-from wickline.workspace import checkpoint, run_together
+from wickline.workspace import cached, checkpoint, run_together
 
 _VALUES = f"struct({', '.join(BAR_VALUES)})"
 
 
+@dataclass(frozen=True)
 class _Load:
-    """What all loads share: the target table, the token of their writes and the incoming equity rows."""
-
-    def __init__(self, quotes: DataFrame, output: str, load_id: str | None):
-        self.table = Table(quotes.sparkSession, f"{output}/history", BAR_KEY)
-        self.token = f"load-{load_id or uuid.uuid4().hex}"
-        self._judged = judge_quotes(quotes)
-        self._output = output
-
-    def prepare(self, initial: DataFrame, reduce: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """Create the table and quarantine bad rows; meanwhile ``reduce`` the incoming rows, and return them."""
-        incoming = filter_series(accepted_quotes(self._judged)).select(*BAR_COLUMNS, "quote_id")
-        reduced, *_ = run_together(
-            self.table.spark,
-            lambda: checkpoint(reduce(incoming)) if reduce else incoming,
-            lambda: self.table.exists() or self.table.replace(initial),
-            lambda: add_to_quarantine(rejected_quotes(self._judged), f"{self._output}/rejected", self.token),
+    """The target table, the token of a load's writes, and its valid equity rows."""
+
+    table: Table
+    token: str
+    rows: DataFrame
+
+
+@contextmanager
+def _loading(initial: DataFrame, quotes: DataFrame, output: str, load_id: str | None) -> Iterator[_Load]:
+    """What all loads start with: create the table if it is absent, parse the quotes once, quarantine bad ones."""
+    table = Table(quotes.sparkSession, f"{output}/history", BAR_KEY)
+    token = f"load-{load_id or uuid.uuid4().hex}"
+    with cached(judge_quotes(quotes)) as judged:
+        run_together(
+            quotes.sparkSession,
+            lambda: table.exists() or table.replace(initial),
+            lambda: add_to_quarantine(rejected_quotes(judged), f"{output}/rejected", token),
         )
-        return reduced
+        yield _Load(table, token, filter_series(accepted_quotes(judged)).select(*BAR_COLUMNS, "quote_id"))
 
 
 def append_quotes(stored: DataFrame, quotes: DataFrame, output: str, load_id: str | None = None) -> DataFrame:
     """Append the valid equity rows as they are, duplicates included, and return the table as read back."""
-    load = _Load(quotes, output, load_id)
-    incoming = load.prepare(stored.selectExpr("'history' AS origin", "row_id AS source_id", *BAR_COLUMNS))
-    load.table.append(incoming.selectExpr("'feed' AS origin", "quote_id AS source_id", *BAR_COLUMNS), load.token)
+    initial = stored.selectExpr("'history' AS origin", "row_id AS source_id", *BAR_COLUMNS)
+    with _loading(initial, quotes, output, load_id) as load:
+        load.table.append(load.rows.selectExpr("'feed' AS origin", "quote_id AS source_id", *BAR_COLUMNS), load.token)
     return load.table.read()
 
 
@@ -61,11 +65,8 @@ def merge_quotes(stored: DataFrame, quotes: DataFrame, output: str, load_id: str
     Returns the table with each bar's ``action``, kept or inserted, and its ``skipped_rows`` of this load.
     """
     firsts = {name: f"min_by({name}, quote_id)" for name in BAR_VALUES}
-    load = _Load(quotes, output, load_id)
-    incoming = load.prepare(
-        stored_bars(stored).select(*BAR_COLUMNS),
-        lambda rows: aggregate(rows, [*BAR_KEY, "series"], **firsts, offered="count(*)"),
-    )
+    with _loading(stored_bars(stored).select(*BAR_COLUMNS), quotes, output, load_id) as load:
+        incoming = checkpoint(aggregate(load.rows, [*BAR_KEY, "series"], **firsts, offered="count(*)"))
     absent = incoming.join(load.table.read(), list(BAR_KEY), "left_anti")
     version = load.table.append(absent.select(*BAR_COLUMNS), load.token)
 
@@ -81,13 +82,13 @@ def upsert_quotes(stored: DataFrame, quotes: DataFrame, output: str, load_id: st
 
     Returns the table with each bar's ``action``, inserted, updated or unchanged, and its ``old_close``.
     """
-    load = _Load(quotes, output, load_id)
-    incoming = load.prepare(stored_bars(stored).select(*BAR_COLUMNS), _latest_bars)
-    compared = incoming.join(load.table.read().selectExpr(*BAR_KEY, f"{_VALUES} AS old"), list(BAR_KEY), "left")
-    differing = compared.where(f"NOT old <=> {_VALUES}").selectExpr(
-        *BAR_COLUMNS, "IF(old IS NULL, 'inserted', 'updated') AS action", "old.close_price AS old_close"
-    )
-    version = load.table.upsert(differing, load.token)
+    with _loading(stored_bars(stored).select(*BAR_COLUMNS), quotes, output, load_id) as load:
+        current = load.table.read().selectExpr(*BAR_KEY, f"{_VALUES} AS old")
+        compared = _latest_bars(load.rows).join(current, list(BAR_KEY), "left")
+        differing = compared.where(f"NOT old <=> {_VALUES}").selectExpr(
+            *BAR_COLUMNS, "IF(old IS NULL, 'inserted', 'updated') AS action", "old.close_price AS old_close"
+        )
+        version = load.table.upsert(differing, load.token)
 
     changes = load.table.read_version(version)
     untouched = load.table.read(before=version).join(changes, list(BAR_KEY), "left_anti")
@@ -103,9 +104,9 @@ def relabel_quotes(
     Only the bars near an incoming one are read and labelled again, yet the table equals labelling
     everything anew. Returns the bars that were ``added`` or ``relabelled``, with both labels.
     """
-    load = _Load(quotes, output, load_id)
     labelled = with_labels(stored_bars(stored), registry=registry).select(*BAR_COLUMNS, "patterns")
-    incoming = derive(load.prepare(labelled, _latest_bars), changed="true")
+    with _loading(labelled, quotes, output, load_id) as load:
+        incoming = derive(checkpoint(_latest_bars(load.rows)), changed="true")
     versions = derive(load.table.read(), changed="false").unionByName(incoming, allowMissingColumns=True)
 
     span = Span(before=longest_lookback(registry), after=0)

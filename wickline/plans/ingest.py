@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.functions.dates import daily_file_date
-from wickline.functions.paths import base_name, safe_file_name
+from wickline.functions.paths import base_name, history_file_name
 from wickline.operators.audits import DOWNLOAD_KEY, day_statuses, download_statuses, scan_downloads
 from wickline.operators.calendar import DateRange
 from wickline.operators.cleaning import EQUITY_SERIES, accepted_quotes, filter_series, judge_quotes, rejected_quotes
@@ -81,11 +81,10 @@ def ingest_downloads(downloads: DataFrame, start: str, end: str, output: str) ->
 def ingest_trades(prints: DataFrame, output: str) -> DataFrame:
     """Build daily bars from single trades and write them to ``output/bars``, replacing an earlier run's.
 
-    The table has all columns of a stored history, so the labelling job can read it.
+    The table has all columns of a bar, so the labelling job can read it.
     """
     bars = daily_bars(clean_trades(prints.drop("received_at")))
-    as_history = derive(bars, row_id="xxhash64(symbol, trade_date)", series=repr(EQUITY_SERIES))
-    return replace_table(as_history, f"{output}/bars")
+    return replace_table(bars.withColumn("series", F.lit(EQUITY_SERIES)), f"{output}/bars")
 
 
 def separate_quotes(quotes: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
@@ -108,7 +107,7 @@ def export_histories(rows: DataFrame, output: str, row_id: str = "quote_id", row
     keyed = checkpoint(rows.selectExpr("lower(symbol) AS symbol_key", *BAR_COLUMNS, row_id))
     parts = _assign_parts(keyed, row_id, rows_per_file)
     suffix = F.expr("IF(part > 0, format_string('~%05d', part), '')")
-    lines = parts.withColumns({"file_path": _history_file(suffix), "content": bar_line(BAR_FILE)})
+    lines = parts.withColumns({"file_path": history_file_name(suffix), "content": bar_line(BAR_FILE)})
     with Output(rows.sparkSession, output).writing() as version:
         write_lines(lines, version.folder, BAR_FILE, ["trade_date", row_id])
     return version.folder
@@ -128,10 +127,6 @@ def _assign_parts(keyed: DataFrame, row_id: str, rows_per_file: int) -> DataFram
     return derive(keyed.join(placed, ["symbol_key", "trade_date"], "left"), part=f"({place}) DIV {rows_per_file}")
 
 
-def _history_file(suffix: Column | str = "") -> Column:
-    return F.concat(safe_file_name(F.lower("symbol")), F.lit(suffix), F.lit(".csv"))
-
-
 def _first_arrivals(scan: DataFrame) -> DataFrame:
     """One equity bar per symbol and date. Files without ``QUOTE_ID`` count as arriving in date order."""
     lines = filter_series(valid_lines(scan))
@@ -146,7 +141,7 @@ def _first_arrivals(scan: DataFrame) -> DataFrame:
 
 def _day_report(scan: DataFrame, days: DateRange) -> DataFrame:
     files = file_report(scan).withColumn("file_date", daily_file_date(base_name("file_path")))
-    counts = aggregate(files, ["file_date"], files="count(*)", row_count="sum(data_lines)", valid_rows="sum(valid_lines)")
+    counts = aggregate(files, ["file_date"], row_count="sum(data_lines)", valid_rows="sum(valid_lines)")
     return day_statuses(counts, days)
 
 
@@ -154,7 +149,7 @@ def _append_to_histories(bars: DataFrame, folder: str) -> None:
     spark = bars.sparkSession
 
     def as_lines(new_bars: DataFrame) -> DataFrame:
-        return new_bars.select(_history_file().alias("file_path"), bar_line(BAR_FILE).alias("content"), *BAR_KEY)
+        return new_bars.select(history_file_name().alias("file_path"), bar_line(BAR_FILE).alias("content"), *BAR_KEY)
 
     if not Storage(spark).exists(folder):
         write_lines(as_lines(bars), folder, BAR_FILE, ["trade_date", "symbol"])

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wickline.functions.paths import has_csv_extension
-from wickline.operators.bars import decode_patterns, stored_bars, unusable_rows
+from wickline.operators.bars import as_history, decode_patterns, stored_bars, unusable_rows
 from wickline.operators.detectors import BUILT_IN, Registry
 from wickline.operators.patterns import with_labels
 from wickline.operators.timeline import BY_FILE
 from wickline.plans.reporting import file_bars, quarantine, run_on_scan
-from wickline.schemas import BAR_COLUMNS, require_schema
+from wickline.schemas import BAR_COLUMNS
 from wickline.sources.csv_files import (
     BAR_FILE,
     LABELLED_FILE,
@@ -27,7 +27,7 @@ def label_table(rows: DataFrame, output: str, registry: Registry = BUILT_IN) ->
 
     Rows without a date or with a bad price go to ``output/rejected``. Returns the table as read back.
     """
-    checked = require_schema(rows, "bar_history")
+    checked = as_history(rows)
     labelled = with_labels(stored_bars(checked), registry=registry).select(*BAR_COLUMNS, "patterns")
     result, _ = run_together(
         rows.sparkSession,

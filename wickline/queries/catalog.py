@@ -11,7 +11,19 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wickline.queries import calendar, charts, cleaning, files, ingest, labels, models, patterns, series, signals, streams
+from wickline.queries import (
+    calendar,
+    charts,
+    cleaning,
+    files,
+    ingest,
+    labels,
+    models,
+    patterns,
+    series,
+    signals,
+    streams,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 

@@ -1,10 +1,8 @@
 """Queries that clean raw exchange rows: all at once, or step by step to see where a row is lost."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wickline.functions import dates
-from wickline.functions.cells import cell_value
 from wickline.operators import cleaning
 from wickline.plans.ingest import separate_quotes
 from wickline.queries.inputs import raw_quotes
@@ -46,15 +44,14 @@ def rename_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def project_ohlc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four prices of every row as numbers, null where a cell holds none."""
-    trimmed = cleaning.trim_strings(raw_quotes(spark, data_dir), PRICES)
-    return cleaning.parse_prices(trimmed).select("quote_id", *PRICES)
+    return cleaning.parse_prices(raw_quotes(spark, data_dir)).select("quote_id", *PRICES)
 
 
 def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date that each row quotes, beside the date that its file is named for."""
     return raw_quotes(spark, data_dir).select(
         "quote_id",
-        dates.EXCHANGE.parse(cell_value("date1")).alias("trade_date"),
+        dates.EXCHANGE.parse_cell("date1").alias("trade_date"),
         dates.daily_file_date("source_file").alias("file_date"),
     )
 

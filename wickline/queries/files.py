@@ -1,9 +1,8 @@
 """Queries on folders of per-symbol CSV files."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from wickline.functions.paths import has_csv_extension, safe_file_name
+from wickline.functions.paths import has_csv_extension, history_file_name
 from wickline.operators.audits import file_inventory
 from wickline.plans.labelling import import_labelled_folder, label_folder, write_labelled_files
 from wickline.queries.inputs import tagged_bars, unpacked_folder
@@ -28,7 +27,8 @@ def scan_recursive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_csv_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line counts of just the bar files whose names end in ``.csv``."""
-    report = file_report(scan_folder(spark, unpacked_folder(spark, data_dir, "symbol_files"), BAR_FILE, has_csv_extension))
+    folder = unpacked_folder(spark, data_dir, "symbol_files")
+    report = file_report(scan_folder(spark, folder, BAR_FILE, has_csv_extension))
     return report.selectExpr("file_path", "problem IS NULL AS readable", "data_lines", "malformed_lines", "valid_lines")
 
 
@@ -52,7 +52,7 @@ def label_bar_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sink_labelled_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the labelled history as one labelled file per symbol, and read those back."""
-    named = tagged_bars(spark, data_dir).withColumn("file_path", F.concat(safe_file_name(F.lower("symbol")), F.lit(".csv")))
+    named = tagged_bars(spark, data_dir).withColumn("file_path", history_file_name())
     return _read_labelled(spark, write_labelled_files(named, scratch_folder(spark, "export"))).drop("file_path")
 
 

@@ -20,15 +20,9 @@ from wickline.workspace import scratch_folder
 
 # A registry of one's own: two new rules around a built-in one.
 CUSTOM_REGISTRY = (
-    Detector("InsideBar", "inside_bar", lookback=1, rule="high_price < high_price_1 AND low_price > low_price_1"),
+    Detector("InsideBar", "inside_bar", lookback=1, rule="high < high_1 AND low > low_1"),
     detectors.DOJI,
-    Detector(
-        "Gap",
-        "gap",
-        lookback=1,
-        rule="low_price > high_price_1 OR high_price < low_price_1",
-        signal="IF(low_price > high_price_1, 100, -100)",
-    ),
+    Detector("Gap", "gap", lookback=1, rule="low > high_1 OR high < low_1", signal="IF(low > high_1, 100, -100)"),
 )
 
 

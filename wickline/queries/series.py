@@ -48,7 +48,7 @@ def heikin_ashi_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 def bars_from_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily bars built from single trades, for days without an exchange file."""
     bars = ingest_trades(read_table(spark, data_dir, "trade_prints"), scratch_folder(spark, "trade-bars"))
-    return bars.drop("row_id", "series")
+    return bars.drop("series")
 
 
 def stitch_renamed_symbols(spark: SparkSession, data_dir: str) -> DataFrame:

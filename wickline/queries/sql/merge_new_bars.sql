@@ -1,7 +1,8 @@
 WITH {{quotes}},
 {{bars}},
 offers AS (
-    SELECT symbol, trade_date, open_price, high_price, low_price, close_price, volume, 'kept' AS action, NULL AS quote_id
+    SELECT symbol, trade_date, open_price, high_price, low_price, close_price, volume,
+        'kept' AS action, NULL AS quote_id
     FROM bars
     UNION ALL
     SELECT symbol, trade_date, open_price, high_price, low_price, close_price, volume, 'inserted', quote_id

@@ -7,7 +7,8 @@ totals AS (
 crossings AS (
     SELECT symbol, trade_date, if(4 * fast > slow, 'bullish', 'bearish') AS direction,
         fast::DOUBLE / 5 AS sma5, slow::DOUBLE / 20 AS sma20
-    FROM totals WHERE 4 * fast != slow QUALIFY direction != lag(direction) OVER (PARTITION BY symbol ORDER BY trade_date)
+    FROM totals WHERE 4 * fast != slow
+    QUALIFY direction != lag(direction) OVER (PARTITION BY symbol ORDER BY trade_date)
 )
 SELECT *, (
     SELECT max(m.trade_date) FROM matches m

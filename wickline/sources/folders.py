@@ -2,8 +2,9 @@
 
 import re
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +16,8 @@ from wickline.sources.storage import Storage
 PathFilter = Callable[[Column], Column]
 
 WHOLE_FILE_LIMIT = 16 << 20
+_BYTES_PER_TASK = 32 << 20
+_BYTES_PER_OPENING = 32 << 10
 
 # Paths that Spark takes for hidden or unfinished, or that Hadoop cannot open.
 _PASSED_OVER = r"(^|/)[._]|\._COPYING_|:"
@@ -47,17 +50,18 @@ def read_folder(
     """
     location = Storage(spark).qualify(folder)
     wanted = select(F.col("file_path")) if select else F.lit(True)
-    passed_over, has_large_files = _inspect(location, whole_file_limit)
+    listing = _Listing.of(location, whole_file_limit)
 
     files = _scan(spark, location, "binaryFile", f"BETWEEN 1 AND {whole_file_limit}").where(wanted)
     files = files.select("file_path", "content")
-    if passed_over:
-        listed = spark.createDataFrame(passed_over, "file_path string, size bigint").where(wanted)
-        files = files.unionByName(listed.where("size = 0").selectExpr("file_path", "X'' AS content"))
-        if any(size for _, size in passed_over):
-            files = files.unionByName(read_files(listed.where("size > 0"), location))
+    if listing.empty:
+        files = files.unionByName(_paths(spark, listing.empty).where(wanted).selectExpr("*", "X'' AS content"))
+    # Spark weighs every file as 4 MB or more, which would make a task of every 32 small files.
+    files = files.coalesce(max(spark.sparkContext.defaultParallelism, listing.weight // _BYTES_PER_TASK))
+    if listing.hidden:
+        files = files.unionByName(read_files(_paths(spark, listing.hidden).where(wanted), location))
     lines = None
-    if has_large_files:
+    if listing.has_large_files:
         lines = _number_lines(_scan(spark, location, "text", f"> {whole_file_limit}").where(wanted))
     return TextFolder(files.selectExpr("file_path", "CAST(content AS string) AS file_text"), lines)
 
@@ -68,15 +72,35 @@ def unpack_files(files: DataFrame, folder: str) -> str:
     return folder
 
 
-def _inspect(location: str, whole_file_limit: int) -> tuple[list[tuple[str, int]], bool]:
-    """The files that Spark would skip, with their sizes, and whether any other file needs splitting."""
-    passed_over, has_large_files = [], False
-    for path, size in Folder(location).sizes():
-        if size and not re.search(_PASSED_OVER, path):
-            has_large_files |= size > whole_file_limit
-        elif not _HOUSEKEEPING.search(path):
-            passed_over.append((path, size))
-    return passed_over, has_large_files
+@dataclass
+class _Listing:
+    """The files of a folder that Spark would skip, and how much work the others are."""
+
+    empty: list[str] = field(default_factory=list)
+    hidden: list[str] = field(default_factory=list)
+    weight: int = 0
+    has_large_files: bool = False
+
+    @classmethod
+    def of(cls, location: str, whole_file_limit: int) -> "_Listing":
+        """Go through the names and sizes in a folder."""
+        listing = cls()
+        for path, size in Folder(location).sizes():
+            if _HOUSEKEEPING.search(path):
+                continue
+            if size == 0:
+                listing.empty.append(path)
+            elif re.search(_PASSED_OVER, path):
+                listing.hidden.append(path)
+            elif size > whole_file_limit:
+                listing.has_large_files = True
+            else:
+                listing.weight += size + _BYTES_PER_OPENING
+        return listing
+
+
+def _paths(spark: SparkSession, paths: list[str]) -> DataFrame:
+    return spark.createDataFrame(pa.table({"file_path": paths}))
 
 
 def _scan(spark: SparkSession, location: str, source: str, size_condition: str) -> DataFrame:

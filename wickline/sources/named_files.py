@@ -13,9 +13,8 @@ from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
+from pyarrow import compute, fs
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wickline.sources.storage import Storage
 from wickline.workspace import ship_with_tasks
@@ -75,13 +74,12 @@ def write_files(pieces: DataFrame, folder: str, header: str = "") -> None:
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         target = Folder(location)
-        rows = (row for batch in batches for row in zip(*map(_values, batch.columns)))
-        for path, run in groupby(rows, key=itemgetter(0)):
-            target.write(path, chain([header.encode()], (content for _, content in run if content)))
+        for path, runs in groupby(chain.from_iterable(map(_runs, batches)), key=itemgetter(0)):
+            target.write(path, chain([header.encode()], map(itemgetter(1), runs)))
         return iter(())
 
-    written = pieces.select("file_path", F.col("content").cast("binary")).mapInArrow(write_partition, "done int")
-    written.write.format("noop").mode("append").save()
+    encoded = pieces.selectExpr("file_path", "coalesce(binary(content), X'') AS content")
+    encoded.mapInArrow(write_partition, "done int").write.format("noop").mode("append").save()
 
 
 def read_files(paths: DataFrame, folder: str) -> DataFrame:
@@ -91,11 +89,15 @@ def read_files(paths: DataFrame, folder: str) -> DataFrame:
     def read_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         source = Folder(location)
         for batch in batches:
-            for path in _values(batch.column("file_path")):
+            for path in batch["file_path"].to_pylist():
                 yield pa.record_batch({"file_path": [path], "content": [source.read(path)]})
 
     return paths.mapInArrow(read_partition, "file_path string, content binary")
 
 
-def _values(column: pa.Array) -> Iterable:
-    return column.to_numpy(zero_copy_only=False)
+def _runs(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.Buffer]]:
+    """Each path of a batch with the content of its consecutive rows, joined."""
+    paths = compute.run_end_encode(batch["file_path"])
+    grouped = pa.ListArray.from_arrays([0, *paths.run_ends.to_pylist()], batch["content"])
+    contents = compute.binary_join(grouped, pa.scalar(b"", batch["content"].type))
+    return zip(paths.values.to_pylist(), (content.as_buffer() for content in contents))

@@ -68,6 +68,10 @@ class Output:
                 break
         return live[::-1]
 
+    def is_versioned(self) -> bool:
+        """Whether the path is an output at all, even if no write to it has completed."""
+        return bool(self._attempts())
+
     def exists(self) -> bool:
         """Whether any write has completed."""
         return any(map(self._is_complete, self._attempts()))

@@ -27,11 +27,11 @@ def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of raw text, which takes far longer to parse than to read.
 
-    One small compressed file would be parsed by a single core, so its rows are spread first. Larger
+    One small compressed file would leave most cores idle, so its rows are spread first. Larger
     tables already have enough splits and are not shuffled.
     """
     rows, path, storage = read_table(spark, data_dir, name), table_path(data_dir, name), Storage(spark)
     cores = spark.sparkContext.defaultParallelism
-    if storage.is_file(path) and storage.size(path) < cores * _SMALLEST_SPLIT // 2:
+    if storage.is_file(path) and storage.size(path) < cores * _SMALLEST_SPLIT // 4:
         return rows.repartition(cores, next(iter(TABLES[name])))
     return rows

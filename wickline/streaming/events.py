@@ -21,11 +21,13 @@ from wickline.sources.outputs import VERSION_COLUMN, Table
 from wickline.streaming.landing import COMPACT_BEYOND, Landing
 
 
-def start_labelling(spark: SparkSession, landing: Landing, output: str, registry: Registry = BUILT_IN) -> StreamingQuery:
+def start_labelling(
+    spark: SparkSession, landing: Landing, output: str, registry: Registry = BUILT_IN
+) -> StreamingQuery:
     """Keep one event per bar with a signal, with its ``bullish`` and ``bearish`` names."""
 
     def find_events(bars: DataFrame) -> DataFrame:
-        event = "IF(size(bullish) + size(bearish) > 0, struct(bullish, bearish), NULL)"
+        event = "IF(is_bullish OR is_bearish, struct(bullish, bearish), NULL)"
         return derive(with_directions(bars, registry=registry), event=event)
 
     rows = landing.read(spark, "bar_history").where(USABLE).select("row_id", *BAR_KEY, *PRICES)

@@ -19,7 +19,7 @@ from wickline.sources.tables import read_table, table_path
 
 # A table that a stream writes is compacted once it is made of this many versions.
 COMPACT_BEYOND = 30
-_BYTES_PER_REPLAY_FILE = 128 << 20
+_SMALLEST_REPLAY_FILE, _LARGEST_REPLAY_FILE = 256 << 10, 128 << 20
 
 
 @dataclass(frozen=True)
@@ -54,16 +54,17 @@ class Landing:
         )
 
 
-def replay_table(spark: SparkSession, data_dir: str, table: str, folder: str, order: list[str], batches: int) -> Landing:
+def replay_table(
+    spark: SparkSession, data_dir: str, table: str, folder: str, order: list[str], batches: int
+) -> Landing:
     """Land a stored table in a folder, so that a streaming job takes it in ``order`` and in several batches.
 
     This backfills a job's tables by the same code that keeps them current afterwards.
     """
     storage = Storage(spark)
-    wanted_files = max(
-        storage.size(table_path(data_dir, table)) / _BYTES_PER_REPLAY_FILE, spark.sparkContext.defaultParallelism
-    )
-    files_per_batch = math.ceil(wanted_files / batches)
+    batch_bytes = storage.size(table_path(data_dir, table)) / batches
+    busy_cores = min(batch_bytes / _SMALLEST_REPLAY_FILE, spark.sparkContext.defaultParallelism)
+    files_per_batch = math.ceil(max(batch_bytes / _LARGEST_REPLAY_FILE, busy_cores, 1))
     read_table(spark, data_dir, table).repartitionByRange(batches * files_per_batch, *order).write.parquet(folder)
 
     # The file source goes by modification time, while it is the names that follow the order.

@@ -23,11 +23,12 @@ def start_ingest(spark: SparkSession, landing: Landing, output: str) -> Streamin
 
     def apply(judged: DataFrame, token: str) -> None:
         bars = filter_series(accepted_quotes(judged)).select(*BAR_KEY, *BAR_VALUES, "quote_id", "source_file")
-        run_together(
-            spark,
-            lambda: history.append(bars, token),
-            lambda: add_to_quarantine(rejected_quotes(judged), f"{output}/rejected", token),
-        )
+        with cached(judged):
+            run_together(
+                spark,
+                lambda: history.append(bars, token),
+                lambda: add_to_quarantine(rejected_quotes(judged), f"{output}/rejected", token),
+            )
         if len(history.live_versions()) > COMPACT_BEYOND:
             history.replace(read_history(spark, output))
 
@@ -48,16 +49,15 @@ def start_snapshot(spark: SparkSession, landing: Landing, output: str) -> Stream
     fields = ("trade_date", "quote_id", *BAR_VALUES)
 
     def apply(rows: DataFrame, token: str) -> None:
-        with cached(rows):
-            candidates = rows
-            if snapshot.exists():
-                listings = rows.select(*BY_LISTING.keys).distinct()
-                known = snapshot.read().join(listings, list(BY_LISTING.keys), "left_semi")
-                candidates = known.selectExpr(*BY_LISTING.keys, "inline(recent)").unionByName(rows)
-            bars = last_per_key(candidates, BY_LISTING.bar_key, "quote_id")
-            latest = derive(bars, recency=f"row_number() {BY_LISTING.over_future}").where("recency <= 2")
-            recent = f"sort_array(collect_list(struct({', '.join(fields)})), false)"
-            snapshot.upsert(aggregate(latest, BY_LISTING.keys, recent=recent), token)
+        bars = last_per_key(rows, BY_LISTING.bar_key, "quote_id")
+        latest = derive(bars, recency=f"row_number() {BY_LISTING.over_future}").where("recency <= 2")
+        listings = aggregate(latest, BY_LISTING.keys, recent=f"collect_list(struct({', '.join(fields)}))")
+        if snapshot.exists():
+            known = listings.join(snapshot.read().withColumnRenamed("recent", "known"), list(BY_LISTING.keys), "left")
+            listings = derive(known, recent="concat(recent, coalesce(known, array()))").drop("known")
+        winners = "filter(recent, (bar, place) -> place = 0 OR bar.trade_date != recent[place - 1].trade_date)"
+        latest_first = derive(listings, recent="sort_array(recent, false)")
+        snapshot.upsert(derive(latest_first, recent=f"slice({winners}, 1, 2)"), token)
         snapshot.compact(COMPACT_BEYOND)
 
     valid = clean_quotes(landing.read(spark, "daily_quotes"), series=None)

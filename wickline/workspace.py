@@ -43,9 +43,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` for the actions in a ``with`` block. Lost partitions are recomputed."""
+    """Compute ``rows`` once for all the actions in a ``with`` block. Lost partitions are recomputed."""
     rows.persist()
     try:
+        rows.count()
         yield rows
     finally:
         rows.unpersist()
