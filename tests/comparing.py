@@ -4,7 +4,7 @@ import math
 from collections.abc import Iterable, Sequence
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
 
 from wickline.schemas import TABLES
 
@@ -25,13 +25,11 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, connection: duckdb.DuckDBPyConnection, sql: str) -> int:
-    """The result has the statement's columns and rows. Returns their number."""
+def assert_matches_sql(result: pa.Table, connection: duckdb.DuckDBPyConnection, sql: str) -> None:
+    """The result has the statement's columns and rows."""
     expected = connection.sql(sql)
-    assert result.columns == expected.columns, f"got columns {result.columns}, expected {expected.columns}"
-    table = result.toArrow()
-    assert_same_rows(zip(*(column.to_pylist() for column in table.columns)), expected.fetchall())
-    return table.num_rows
+    assert result.column_names == expected.columns, f"got columns {result.column_names}, expected {expected.columns}"
+    assert_same_rows(connection.cursor().from_arrow(result).fetchall(), expected.fetchall())
 
 
 def _plain(value):

@@ -16,9 +16,10 @@ def learn_paths(bars: DataFrame, output: str, clusters: int = 8, seed: int = 0)
     """Give each event that has a shape its ``shape_cluster``.
 
     The model is saved to ``output``, and each cluster's size and mean shape go to ``output/centres``.
+    Without two different shapes there is nothing to learn, and all events share cluster 0.
     """
     shapes = checkpoint(pattern_events(with_shape(bars)).selectExpr("symbol", "trade_date AS event_date", "shape"))
-    if shapes.isEmpty():
+    if shapes.selectExpr("min(shape) <=> max(shape)").first()[0]:
         assigned = derive(shapes, shape_cluster="0")
     else:
         points = shapes.withColumn("features", array_to_vector("shape"))

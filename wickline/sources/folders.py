@@ -104,7 +104,8 @@ def _paths(spark: SparkSession, paths: list[str]) -> DataFrame:
 
 
 def _scan(spark: SparkSession, location: str, source: str, size_condition: str) -> DataFrame:
-    rows = spark.read.format(source).options(recursiveFileLookup=True, lineSep="\n").load(location)
+    not_a_glob = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)
+    rows = spark.read.format(source).options(recursiveFileLookup=True, lineSep="\n").load(not_a_glob)
     full_path = F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))")
     rows = rows.where(f"_metadata.file_size {size_condition}").select(
         "*", "_metadata.file_block_start", F.substr(full_path, F.lit(len(location) + 2)).alias("file_path")

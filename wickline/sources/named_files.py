@@ -8,7 +8,7 @@ import posixpath
 import re
 import uuid
 from collections.abc import Iterable, Iterator
-from itertools import chain, groupby
+from itertools import chain, groupby, pairwise
 from operator import itemgetter
 from urllib.parse import quote
 
@@ -96,8 +96,9 @@ def read_files(paths: DataFrame, folder: str) -> DataFrame:
 
 
 def _runs(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.Buffer]]:
-    """Each path of a batch with the content of its consecutive rows, joined."""
-    paths = compute.run_end_encode(batch["file_path"])
-    grouped = pa.ListArray.from_arrays([0, *paths.run_ends.to_pylist()], batch["content"])
-    contents = compute.binary_join(grouped, pa.scalar(b"", batch["content"].type))
-    return zip(paths.values.to_pylist(), (content.as_buffer() for content in contents))
+    """Each path of a batch with the content of its consecutive rows, which Arrow already holds end to end."""
+    paths, content = compute.run_end_encode(batch["file_path"]), batch["content"].cast(pa.large_binary())
+    _, offset_bytes, data = content.buffers()
+    offsets = memoryview(offset_bytes).cast("q")[content.offset :]
+    for path, (first, last) in zip(paths.values.to_pylist(), pairwise([0, *paths.run_ends.to_pylist()])):
+        yield path, data[offsets[first] : offsets[last]]

@@ -18,7 +18,7 @@ from wickline.operators.revision import affected_bars, rows_near_changes
 from wickline.operators.rows import aggregate, derive, first_per_key
 from wickline.schemas import BAR_KEY, PRICES
 from wickline.sources.outputs import VERSION_COLUMN, Table
-from wickline.streaming.landing import COMPACT_BEYOND, Landing
+from wickline.streaming.landing import Landing
 
 
 def start_labelling(
@@ -32,7 +32,7 @@ def start_labelling(
 
     rows = landing.read(spark, "bar_history").where(USABLE).select("row_id", *BAR_KEY, *PRICES)
     span = Span(before=longest_lookback(registry), after=0)
-    return landing.start(rows, output, _reviser(spark, output, span, find_events))
+    return _keep_current(rows, landing, output, span, find_events)
 
 
 def start_chart_queue(spark: SparkSession, landing: Landing, output: str) -> StreamingQuery:
@@ -45,7 +45,7 @@ def start_chart_queue(spark: SparkSession, landing: Landing, output: str) -> Str
 
     labelled = keep_patterns(decode_patterns(landing.read(spark, "tagged_bars").where(USABLE)))
     rows = labelled.select("row_id", *BAR_KEY, "high_price", "low_price", "patterns")
-    return landing.start(rows, output, _reviser(spark, output, SURROUNDING, find_events))
+    return _keep_current(rows, landing, output, SURROUNDING, find_events)
 
 
 def read_events(spark: SparkSession, output: str) -> DataFrame:
@@ -62,10 +62,11 @@ def _event_table(spark: SparkSession, output: str) -> Table:
     return Table(spark, f"{output}/events", BAR_KEY)
 
 
-def _reviser(
-    spark: SparkSession, output: str, span: Span, find_events: Callable[[DataFrame], DataFrame]
-) -> Callable[[DataFrame, str], None]:
-    """The handler of a batch. ``find_events`` adds a struct ``event``, or null, from the bars within ``span``."""
+def _keep_current(
+    arriving: DataFrame, landing: Landing, output: str, span: Span, find_events: Callable[[DataFrame], DataFrame]
+) -> StreamingQuery:
+    """Start a job whose ``find_events`` gives each bar a struct ``event``, or null, from the bars within ``span``."""
+    spark = arriving.sparkSession
     stored, events = Table(spark, f"{output}/bars"), _event_table(spark, output)
 
     def revise(rows: DataFrame, token: str) -> None:
@@ -85,7 +86,7 @@ def _reviser(
                 revise(nearby, token)
         else:
             revise(rows, token)
-        stored.compact(COMPACT_BEYOND)
-        events.compact(COMPACT_BEYOND)
+        stored.compact(landing.compact_beyond)
+        events.compact(landing.compact_beyond)
 
-    return apply
+    return landing.start(arriving, output, apply)

@@ -17,8 +17,6 @@ from wickline.schemas import TABLES, to_ddl
 from wickline.sources.storage import Storage
 from wickline.sources.tables import read_table, table_path
 
-# A table that a stream writes is compacted once it is made of this many versions.
-COMPACT_BEYOND = 30
 _SMALLEST_REPLAY_FILE, _LARGEST_REPLAY_FILE = 256 << 10, 128 << 20
 
 
@@ -26,12 +24,14 @@ _SMALLEST_REPLAY_FILE, _LARGEST_REPLAY_FILE = 256 << 10, 128 << 20
 class Landing:
     """A folder of arriving files, and the pace at which to take them.
 
-    Without an ``interval`` such as ``"1 minute"``, a job consumes what has landed and then stops.
+    Without an ``interval`` such as ``"1 minute"``, a job consumes what has landed and then stops. Each
+    batch adds a version to the job's tables, which are compacted once they have more than ``compact_beyond``.
     """
 
     folder: str
     files_per_batch: int | None = None
     interval: str | None = None
+    compact_beyond: int = 30
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """The rows of the arriving files as a stream, under the declared schema of a table."""

@@ -9,7 +9,7 @@ from wickline.operators.timeline import BY_LISTING
 from wickline.plans.reporting import add_to_quarantine
 from wickline.schemas import BAR_KEY, BAR_VALUES
 from wickline.sources.outputs import Table
-from wickline.streaming.landing import COMPACT_BEYOND, Landing
+from wickline.streaming.landing import Landing
 from wickline.workspace import cached, run_together
 
 
@@ -29,7 +29,7 @@ def start_ingest(spark: SparkSession, landing: Landing, output: str) -> Streamin
                 lambda: history.append(bars, token),
                 lambda: add_to_quarantine(rejected_quotes(judged), f"{output}/rejected", token),
             )
-        if len(history.live_versions()) > COMPACT_BEYOND:
+        if len(history.live_versions()) > landing.compact_beyond:
             history.replace(read_history(spark, output))
 
     return landing.start(judge_quotes(landing.read(spark, "daily_quotes")), output, apply)
@@ -58,7 +58,7 @@ def start_snapshot(spark: SparkSession, landing: Landing, output: str) -> Stream
         winners = "filter(recent, (bar, place) -> place = 0 OR bar.trade_date != recent[place - 1].trade_date)"
         latest_first = derive(listings, recent="sort_array(recent, false)")
         snapshot.upsert(derive(latest_first, recent=f"slice({winners}, 1, 2)"), token)
-        snapshot.compact(COMPACT_BEYOND)
+        snapshot.compact(landing.compact_beyond)
 
     valid = clean_quotes(landing.read(spark, "daily_quotes"), series=None)
     return landing.start(valid.select(*BY_LISTING.keys, *fields), output, apply)

@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wickline.operators.trades import clean_trades, trade_candles, with_interval
 from wickline.sources.outputs import Table
-from wickline.streaming.landing import COMPACT_BEYOND, Landing
+from wickline.streaming.landing import Landing
 from wickline.workspace import cached, run_together
 
 CANDLE_KEY = ("symbol", "window_start")
@@ -39,7 +39,7 @@ def start_candles(
                 lambda: late.append(trades.where("is_late").drop("is_late").hint("rebalance"), token),
             )
         for table in (timely, late, candles):
-            table.compact(COMPACT_BEYOND)
+            table.compact(landing.compact_beyond)
 
     return landing.start(landing.read(spark, "trade_prints"), output, apply)
 
