@@ -60,6 +60,10 @@ PATHS = [
 def write_awkward_tables(folder: Path) -> str:
     """Write all nine tables."""
     draw = random.Random(7)
+
+    def labelled_text(seed: int) -> str:
+        return labelled_file_text("S/M", random_candles(seed, 30), dict(enumerate(draw.choices(LABELS, k=30))))
+
     tables = {
         "bar_history": _stored_rows(draw),
         "tagged_bars": _tagged_rows(draw),
@@ -67,10 +71,7 @@ def write_awkward_tables(folder: Path) -> str:
         "daily_downloads": _downloads(draw),
         "ingest_requests": _requests(),
         "symbol_files": _files(draw, lambda seed: bar_file_text("SYM", random_candles(seed, 40))),
-        "labelled_files": _files(
-            draw,
-            lambda seed: labelled_file_text("S/M", random_candles(seed, 30), dict(enumerate(draw.choices(LABELS, k=30)))),
-        ),
+        "labelled_files": _files(draw, labelled_text),
         "trade_prints": _trades(draw),
         "corporate_actions": _actions(draw),
     }

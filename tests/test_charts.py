@@ -22,7 +22,8 @@ def folder(tmp_path) -> str:
     candles = [QUIET_CANDLE] * 21 + [DOJI_CANDLE, (103, 104, 98, 99)]
     text = labelled_file_text("ALPHA", candles, {21: '["Doji", "SpinningTop"]'})
     quiet = labelled_file_text("QUIET", WARM_UP, {})
-    return write_folder(tmp_path / "in", {"alpha.csv": text, "old/alpha.txt": text, "quiet.csv": quiet, "note": "hello"})
+    texts = {"alpha.csv": text, "old/alpha.txt": text, "quiet.csv": quiet, "note": "hello"}
+    return write_folder(tmp_path / "in", texts)
 
 
 def decode_png(data: bytes) -> np.ndarray:
@@ -53,7 +54,8 @@ def test_windows_are_clipped_at_both_ends_and_averages_restart(spark):
     labelled = derive(history, patterns="IF(row_id IN (2, 20, 37, 39), array('Doji'), array())")
     trailing = event_windows(labelled, TRAILING).groupBy("event_date").count()
     assert_same_rows(trailing.collect(), [(day(2), 3), (day(20), 21), (day(37), 21), (day(39), 21)])
-    counts = aggregate(averaged_windows(labelled), ["event_date"], bars="count(*)", fast="count(sma5)", slow="count(sma20)")
+    surrounding = averaged_windows(labelled)
+    counts = aggregate(surrounding, ["event_date"], bars="count(*)", fast="count(sma5)", slow="count(sma20)")
     expected = [(day(2), 7, 3, 0), (day(20), 25, 21, 6), (day(37), 23, 19, 4), (day(39), 21, 17, 2)]
     assert_same_rows(counts.collect(), expected)
 

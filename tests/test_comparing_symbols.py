@@ -17,7 +17,8 @@ from wickline.queries.inputs import history_bars
 
 def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     chain = random.Random(0).sample(range(150), 150)
-    edges = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(500, 800)), (1000, 1001), (1001, 1002), (1002, 1000)]
+    star = [(999, leaf) for leaf in range(500, 800)]
+    edges = [*zip(chain, chain[1:]), *star, (1000, 1001), (1001, 1002), (1002, 1000)]
     table = pa.table(list(zip(*edges)), names=["node", "other"])
     roots = {0: range(1, 150), 500: [*range(501, 800), 999], 1000: [1001, 1002]}
     expected = [(node, root) for root, nodes in roots.items() for node in nodes]

@@ -44,7 +44,9 @@ def test_symbol_estimates_of_the_sample_tables(spark, data_dir):
 
 def test_merged_sketches_count_a_symbol_of_two_months_once(spark):
     rows = spark.range(150_000).selectExpr(
-        "string(id % 100000) AS symbol", "add_months(DATE '2024-01-01', id DIV 50000) AS trade_date", "array('Doji') patterns"
+        "string(id % 100000) AS symbol",
+        "add_months(DATE '2024-01-01', id DIV 50000) AS trade_date",
+        "array('Doji') AS patterns",
     )
     estimates = label_stats.estimate_symbols(label_stats.monthly_symbol_sketches(rows)).collect()
     expected = {"2024-01": 50_000, "2024-02": 50_000, "2024-03": 50_000, "2024": 100_000, "all": 100_000}

@@ -11,6 +11,7 @@ from tests.comparing import assert_same_rows
 from wickline.operators.calendar import DateRange
 from wickline.operators.cleaning import clean_quotes
 from wickline.plans import ingest
+from wickline.plans.download import download_daily_files
 from wickline.plans.labelling import label_table
 from wickline.schemas import EXCHANGE_CELLS, SchemaError
 from wickline.sources.outputs import Output, Table
@@ -24,7 +25,11 @@ def landing(tmp_path) -> str:
     """The files of the first nine days of January. Day 2 is missing, and day 5 is a Saturday."""
     rows = {
         0: [quote_row("ALPHA", day(0)), quote_row("B&C", day(0)), quote_row("ALPHA", day(0), series=" BE")],
-        1: [quote_row("Alpha", day(1)), quote_row("ALPHA", day(0), (1, 1, 1, 1)), quote_row("B&C", day(1), low_price="-")],
+        1: [
+            quote_row("Alpha", day(1)),
+            quote_row("ALPHA", day(0), (1, 1, 1, 1)),
+            quote_row("B&C", day(1), low_price="-"),
+        ],
         5: [quote_row("ALPHA", day(5))],
         7: [quote_row("ALPHA", day(7))],
         8: [quote_row("ALPHA", day(8))],
@@ -67,6 +72,14 @@ def test_a_history_in_another_layout_is_left_alone(spark, landing, output):
     assert read_folder_texts(f"{output}/histories") == foreign
 
 
+def test_downloading_skips_weekends_and_goes_on_after_a_missing_day(spark, landing, output):
+    attempts = download_daily_files(spark, "01012024", "09012024", Path(landing).as_uri(), output).collect()
+    assert {row.file_date for row in attempts if row.problem} == {day(2), day(4)}
+    archive = read_folder_texts(landing)
+    names = [f"sec_bhavdata_full_{day(number):%d%m%Y}.csv" for number in (0, 1, 3, 7)]
+    assert read_folder_texts(f"{output}/landing") == {name: archive[name] for name in names}
+
+
 def test_date_ranges(spark):
     assert DateRange.parse("28022024", "29022024", inclusive=True) == DateRange(date(2024, 2, 28), date(2024, 3, 1))
     assert DateRange.parse("08012024", "01012024").days(spark, "day").isEmpty()
@@ -121,6 +134,7 @@ def test_a_long_history_is_exported_in_parts_that_follow_each_other(spark, outpu
 
 def test_bars_built_from_trades_can_be_labelled(spark, output):
     times = [datetime(2024, 1, number, 10) for number in range(1, 13)]
-    prints = [{"symbol": "A", "traded_at": time, "received_at": time, "price": Decimal(5), "quantity": 1} for time in times]
+    trade = {"symbol": "A", "price": Decimal(5), "quantity": 1}
+    prints = [{**trade, "traded_at": time, "received_at": time} for time in times]
     bars = ingest.ingest_trades(frame(spark, "trade_prints", numbered(prints, "trade_id")), output)
     assert label_table(bars, output).where("patterns = array('Doji')").count() == 2

@@ -109,7 +109,12 @@ def test_planted_errors_are_flagged_and_a_split_is_not(spark, output):
     flagged = anomalies.learn_anomalies(frame(spark, "bar_history", rows), output).where("is_anomaly")
     reasons = {row.trade_date: row.reason for row in flagged.collect()}
     assert reasons.pop(day(100)) in ("price_spike", "body_size")
-    assert reasons == {day(200): "price_spike", day(300): "impossible_bar", day(400): "range_size", day(500): "volume_surge"}
+    assert reasons == {
+        day(200): "price_spike",
+        day(300): "impossible_bar",
+        day(400): "range_size",
+        day(500): "volume_surge",
+    }
 
 
 @pytest.mark.parametrize("candle", [QUIET_CANDLE, (5, 5, 5, 5)])

@@ -43,7 +43,13 @@ def test_filters_and_column_choices_reach_the_scan(plan_of):
 
 @pytest.mark.parametrize(
     "name",
-    ["context_surrounding", "exponential_averages", "signal_target_or_stop", "non_overlapping_events", "signal_presence"],
+    [
+        "context_surrounding",
+        "exponential_averages",
+        "signal_target_or_stop",
+        "non_overlapping_events",
+        "signal_presence",
+    ],
 )
 def test_work_within_a_history_needs_no_join_no_python_and_no_further_shuffle(plan_of, name):
     plan = plan_of(name)

@@ -71,7 +71,8 @@ def test_a_group_is_numbered_across_many_tasks(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     rows = session.range(9000).selectExpr("IF(id % 3 = 0, string(id % 7), '3 busy') AS k", "-id AS moment")
-    counted = derive(number_rows(rows, ["k"], ["moment"], "n"), plain="row_number() OVER (PARTITION BY k ORDER BY moment)")
+    spread = number_rows(rows, ["k"], ["moment"], "n")
+    counted = derive(spread, plain="row_number() OVER (PARTITION BY k ORDER BY moment)")
     assert counted.where("n = plain - 1").count() == 9000
 
 
@@ -94,7 +95,8 @@ def test_medians_are_exact_however_coarse_the_sketch(spark, accuracy):
 
 
 def test_long_rename_chains_may_return_to_an_earlier_name(spark):
-    notices = [{"symbol": f"N{n % 25}", "new_symbol": f"N{(n + 1) % 25}", "effective_date": day(n + 1)} for n in range(40)]
+    names = [f"N{number % 25}" for number in range(41)]
+    notices = [{"symbol": names[n - 1], "new_symbol": names[n], "effective_date": day(n)} for n in range(1, 41)]
     rows = [*bar_rows("N0", WARM_UP[:2]), *bar_rows("N0", WARM_UP[:1], 26), *bar_rows("N15", WARM_UP[:1], 40)]
     history = frame(spark, "bar_history", numbered(rows, "row_id"))
     stitched = stitch_histories(history, valid_renames(actions(spark, "RENAME", notices)))

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wickline.operators.bars import as_history, decode_patterns
 from wickline.operators.cleaning import clean_quotes
-from wickline.plans import chart_data, chart_images, end_to_end, history, ingest, labelling
+from wickline.plans import chart_data, chart_images, download, end_to_end, history, ingest, labelling
 from wickline.queries.catalog import all_queries
 from wickline.schemas import BAR_KEY, require_schema
 from wickline.session import build_session
@@ -56,6 +56,7 @@ _ALL_SERIES = _Option("quotes", _QUOTES.help, lambda spark, path: clean_quotes(_
 _RUN_ID = _Option("run-id", "name of this run; repeat it to resume after a stop", required=False)
 
 JOBS: dict[str, tuple[Callable, Sequence[_Option]]] = {
+    "download": (download.download_daily_files, (*_DATES, _Option("archive", "address of the archive"), _OUTPUT)),
     "ingest": (ingest.ingest_daily_files, (*_DATES, _FOLDER, _OUTPUT)),
     "ingest-downloads": (ingest.ingest_downloads, (_table("input", "daily_downloads", "downloads"), *_DATES, _OUTPUT)),
     "ingest-trades": (ingest.ingest_trades, (_table("input", "trade_prints", "single trades"), _OUTPUT)),

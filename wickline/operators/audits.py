@@ -7,7 +7,7 @@ from wickline.functions import dates
 from wickline.functions.paths import base_name, has_csv_extension
 from wickline.operators.calendar import DateRange
 from wickline.operators.cleaning import EQUITY_SERIES, judge_quotes
-from wickline.operators.rows import aggregate, derive, with_computed_once
+from wickline.operators.rows import aggregate, derive, look_up, with_computed_once
 from wickline.sources.csv_files import EXCHANGE_FILE, file_report, scan_texts
 from wickline.workspace import checkpoint
 
@@ -71,7 +71,7 @@ def download_audit(downloads: DataFrame) -> DataFrame:
     """``download_statuses`` with ``needs_retry``: no attempt at the same file of the same board loaded."""
     statuses = checkpoint(download_statuses(scan_downloads(downloads)))
     files = aggregate(statuses, ["board", "file_name"], needs_retry="bool_and(status != 'loaded')")
-    return statuses.join(files, ["board", "file_name"]).select(
+    return look_up(statuses, files, ["board", "file_name"], spread_by="download_id").select(
         *DOWNLOAD_KEY, "status", "data_lines", "malformed_lines", "valid_lines", "needs_retry"
     )
 
@@ -86,7 +86,8 @@ def file_inventory(scan: DataFrame) -> DataFrame:
         last_date=f"max({valid_date})",
     )
     files = checkpoint(report.withColumn("base_name", base_name("file_path")))
-    return files.join(aggregate(files, ["base_name"], same_name_files="count(*)"), "base_name").select(
+    namesakes = aggregate(files, ["base_name"], same_name_files="count(*)")
+    return look_up(files, namesakes, ["base_name"], spread_by="file_path").select(
         "file_path",
         "base_name",
         has_csv_extension(F.col("base_name")).alias("is_csv"),

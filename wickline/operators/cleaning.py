@@ -37,12 +37,16 @@ REASONS = {
 
 def strip_headers(rows: DataFrame) -> DataFrame:
     """Remove white space from both ends of every column name."""
-    return rows.toDF(*(name.strip(WHITE_SPACE) for name in rows.columns))
+    return _renamed(rows, [name.strip(WHITE_SPACE) for name in rows.columns])
 
 
 def normalize_header_case(rows: DataFrame) -> DataFrame:
     """Put every column name in lower case."""
-    return rows.toDF(*(name.lower() for name in rows.columns))
+    return _renamed(rows, [name.lower() for name in rows.columns])
+
+
+def _renamed(rows: DataFrame, names: list[str]) -> DataFrame:
+    return rows if names == rows.columns else rows.toDF(*names)
 
 
 def trim_strings(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from wickline.operators.components import connected_components
-from wickline.operators.rows import aggregate, derive
+from wickline.operators.rows import aggregate, derive, look_up
 from wickline.operators.timeline import BY_SYMBOL
 from wickline.workspace import checkpoint, ship_with_tasks
 
@@ -50,8 +50,8 @@ def comovement_clusters(
     link_counts = aggregate(linked, ["node"], links="sum(links)").withColumnRenamed("node", "symbol")
     followers = aggregate(roots, ["root"], followers="count(*)").withColumnRenamed("root", "cluster_symbol")
     placed = histories.select("symbol").join(roots, "symbol", "left").join(link_counts, "symbol", "left")
-    sized = derive(placed, cluster_symbol="coalesce(root, symbol)").join(followers, "cluster_symbol", "left")
-    return sized.selectExpr(
+    named = derive(placed, cluster_symbol="coalesce(root, symbol)")
+    return look_up(named, followers, ["cluster_symbol"], spread_by="symbol").selectExpr(
         "symbol", "cluster_symbol", "coalesce(followers, 0) + 1 AS cluster_size", "coalesce(links, 0) AS link_count"
     )
 

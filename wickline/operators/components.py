@@ -2,20 +2,20 @@
 
 from pyspark.sql import DataFrame
 
-from wickline.operators.rows import aggregate
+from wickline.operators.rows import aggregate, look_up
 from wickline.workspace import checkpoint
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """From undirected edges between ``node`` and ``other``, each node's ``root``: its component's smallest node.
 
-    Roots themselves get no row. Every step is an aggregation and a join, so no node's neighbours are
+    Roots themselves get no row. Every step is an aggregation and a salted join, so no node's neighbours are
     ever gathered in one task, and long chains shrink in a logarithmic number of passes.
     """
     downward = edges.selectExpr("greatest(node, other) AS node", "least(node, other) AS other")
     links = checkpoint(_distinct_links(downward))
     while not _are_stars(links):
-        links = checkpoint(_small_star(_large_star(links)))
+        links = checkpoint(_small_star(checkpoint(_large_star(links))))
     return links.withColumnRenamed("other", "root")
 
 
@@ -36,10 +36,11 @@ def _are_stars(links: DataFrame) -> bool:
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the smallest node that it knows."""
     smallest = aggregate(links, ["node"], smallest="min(other)").withColumnRenamed("node", "other")
-    return links.join(smallest, "other", "left").selectExpr("node", "coalesce(smallest, other) AS other")
+    joined = look_up(links, smallest, ["other"], spread_by="node")
+    return _distinct_links(joined.selectExpr("node", "coalesce(smallest, other) AS other"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
-    joined = links.join(aggregate(links, ["node"], smallest="min(other)"), "node")
+    joined = look_up(links, aggregate(links, ["node"], smallest="min(other)"), ["node"], spread_by="other")
     return _distinct_links(joined.selectExpr("IF(other = smallest, node, other) AS node", "smallest AS other"))

@@ -5,7 +5,7 @@ from typing import TypeVar
 
 from pyspark.sql import DataFrame
 
-from wickline.operators.rows import first_per_key
+from wickline.operators.rows import derive, first_per_key
 from wickline.operators.timeline import BY_FILE
 from wickline.sources.csv_files import file_report, rejected_lines, valid_lines
 from wickline.sources.outputs import Table
@@ -35,11 +35,11 @@ def run_on_scan(scan: DataFrame, output: str, work: Callable[[DataFrame], Result
     The files are read and parsed once for all of them.
     """
     spark = scan.sparkSession
-    with cached(scan):
+    with cached(derive(scan, line="IF(verdict = 'valid', NULL, line)")) as kept:
         result, *_ = run_together(
             spark,
-            lambda: work(scan),
-            lambda: Table(spark, f"{output}/files").replace(file_report(scan)),
-            lambda: quarantine(rejected_lines(scan), f"{output}/rejected_lines"),
+            lambda: work(kept),
+            lambda: Table(spark, f"{output}/files").replace(file_report(kept)),
+            lambda: quarantine(rejected_lines(kept), f"{output}/rejected_lines"),
         )
     return result

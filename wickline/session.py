@@ -10,6 +10,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The JVM does not compile longer methods, which a large registry of detectors could produce.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every column expression takes longer than building it.

@@ -58,9 +58,13 @@ class Folder:
         parent = posixpath.dirname(target)
         partial = f"{parent}/{PARTIAL_PREFIX}{uuid.uuid4().hex}"
         self._system.create_dir(parent)
-        with self._system.open_output_stream(partial, compression=None, buffer_size=1 << 16) as stream:
-            for piece in pieces:
-                stream.write(piece)
+        stream = self._system.open_output_stream(partial, compression=None)
+        try:
+            with stream:
+                stream.writelines(pieces)
+        except Exception:
+            self._system.delete_file(partial)
+            raise
         self._system.move(partial, target)
 
 
