@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from wickline.schemas import EXCHANGE_CELLS, PRICE_TYPE, PRICES, TABLES
+from wickline.schemas import EXCHANGE_CELLS, PRICES, PRICE_TYPE, TABLES
 
 FIRST_DAY = date(2024, 1, 1)
 QUIET_CANDLE = (100, 103, 99, 102)

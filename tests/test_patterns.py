@@ -111,6 +111,17 @@ def test_thresholds_can_be_tuned(spark):
     assert labels_by_symbol(with_labels(history, registry=[DOJI], thresholds=lenient))["A"][-1] == ["Doji"]
 
 
+def test_a_mean_over_more_bars_than_exist_matches_nothing(spark):
+    history = bars(spark, {"flat": [(5, 5, 5, 5)] * 21})
+    labels = labels_by_symbol(with_labels(history, thresholds=Thresholds(size_bars=20)))
+    assert labels["flat"] == [[]] * 20 + [["Doji"]]
+
+
+def test_a_column_named_like_a_measure_is_not_overwritten(spark):
+    with pytest.raises(ValueError, match="body"):
+        with_signals(bars(spark, {"A": WARM_UP}).withColumn("body", F.lit("text")))
+
+
 @pytest.mark.parametrize("registry", [[], [DOJI, DOJI], [Detector("Far", "far", lookback=1, rule="close > close_2")]])
 def test_unsound_registries_are_refused(spark, registry):
     with pytest.raises(ValueError):

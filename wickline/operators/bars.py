@@ -11,8 +11,8 @@ from wickline.schemas import BAR_KEY, BAR_VALUES, PRICES, require_schema
 
 BY_WEEK = Timeline(("symbol",), "week_start")
 
-_REQUIREMENTS = {name: f"{name} > 0" if name in PRICES else f"{name} IS NOT NULL" for name in REASONS}
-USABLE = " AND ".join(_REQUIREMENTS.values())
+_FAULTS = {name: f"{name} IS NULL OR {name} <= 0" if name in PRICES else f"{name} IS NULL" for name in REASONS}
+USABLE = " AND ".join(f"{name} > 0" if name in PRICES else f"{name} IS NOT NULL" for name in REASONS)
 INCONSISTENT = "high_price < greatest(open_price, close_price) OR low_price > least(open_price, close_price)"
 
 
@@ -30,8 +30,8 @@ def stored_bars(rows: DataFrame) -> DataFrame:
 
 def unusable_rows(rows: DataFrame) -> DataFrame:
     """The stored rows that cannot be a bar, each with the first ``reason`` that applies."""
-    cases = (f"WHEN ({test}) IS NOT TRUE THEN '{REASONS[name]}'" for name, test in _REQUIREMENTS.items())
-    return derive(rows.where(f"({USABLE}) IS NOT TRUE"), reason=f"CASE {' '.join(cases)} END")
+    cases = " ".join(f"WHEN {fault} THEN '{REASONS[name]}'" for name, fault in _FAULTS.items())
+    return derive(rows.where(" OR ".join(_FAULTS.values())), reason=f"CASE {cases} END")
 
 
 def decode_patterns(bars: DataFrame) -> DataFrame:

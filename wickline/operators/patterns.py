@@ -22,6 +22,13 @@ from wickline.schemas import PRICES
 
 DEFAULT_THRESHOLDS = Thresholds()
 _LONG_DIGITS = 18
+_SHAPE = {
+    "body": "abs(close - open)",
+    "bar_range": "high - low",
+    "body_top": "greatest(open, close)",
+    "body_bottom": "least(open, close)",
+}
+_SHADOWS = {"upper_shadow": "high - body_top", "lower_shadow": "body_bottom - low"}
 _FLAGS = {
     "is_up": "close >= open",
     "is_long": "body > mean_body",
@@ -39,38 +46,43 @@ def with_measures(
     """Add ``bar_ordinal`` and the measures that ``wickline.operators.detectors`` describes."""
     price_type = bars.schema["close_price"].dataType
     in_ticks = isinstance(price_type, DecimalType) and price_type.precision <= _LONG_DIGITS
-    level = f"bigint({{}} * {10**price_type.scale})" if in_ticks else "{}"
-    total = "sum(double({}))" if in_ticks else "sum({})"
-
-    levels = derive(bars, **{price.removesuffix("_price"): level.format(price) for price in PRICES})
-    shaped = derive(
-        levels,
-        body="abs(close - open)",
-        bar_range="high - low",
-        body_top="greatest(open, close)",
-        body_bottom="least(open, close)",
-    )
-    recent = timeline.over_rows(-thresholds.size_bars, -1)
-    closest = timeline.over_rows(-thresholds.distance_bars, -1)
-    scaled = derive(
-        shaped,
-        bar_ordinal=f"row_number() {timeline.over} - 1",
-        upper_shadow="high - body_top",
-        lower_shadow="body_bottom - low",
-        mean_body=f"{total.format('body')} {recent} / {thresholds.size_bars}",
-        negligible=_times(f"{total.format('bar_range')} {recent}", thresholds.negligible_share / thresholds.size_bars),
-        distance_total=f"{total.format('bar_range')} {closest}",
-    )
-    return derive(
-        scaled,
-        near=_times("distance_total", thresholds.near_share / thresholds.distance_bars),
-        equal=_times("distance_total", thresholds.equal_share / thresholds.distance_bars),
-        **{name: f"({test}) IS TRUE" for name, test in _FLAGS.items()},
-    )
-
 
-def _times(total: str, factor: Fraction) -> str:
-    return f"{total} * {factor.numerator} / {factor.denominator}"
+    def level(price: str) -> str:
+        return f"bigint({price} * {10**price_type.scale})" if in_ticks else price
+
+    def total(measure: str, count: int) -> str:
+        summed = f"double({measure})" if in_ticks else measure
+        return f"sum({summed}) {timeline.over_rows(-count, -1)}"
+
+    # Each step may use the measures of the steps before it.
+    steps = [
+        {price.removesuffix("_price"): level(price) for price in PRICES},
+        _SHAPE,
+        {
+            "bar_ordinal": f"row_number() {timeline.over} - 1",
+            "body_total": total("body", thresholds.size_bars),
+            "range_total": total("bar_range", thresholds.size_bars),
+            "distance_total": total("bar_range", thresholds.distance_bars),
+        },
+        {
+            **_SHADOWS,
+            "mean_body": _share_of_mean("body_total", thresholds.size_bars, Fraction(1)),
+            "negligible": _share_of_mean("range_total", thresholds.size_bars, thresholds.negligible_share),
+            "near": _share_of_mean("distance_total", thresholds.distance_bars, thresholds.near_share),
+            "equal": _share_of_mean("distance_total", thresholds.distance_bars, thresholds.equal_share),
+        },
+        {name: f"({test}) IS TRUE" for name, test in _FLAGS.items()},
+    ]
+    if taken := set().union(*steps).intersection(bars.columns) - {"bar_ordinal"}:
+        raise ValueError(f"these column names are needed for measures: {', '.join(sorted(taken))}")
+    for step in steps:
+        bars = derive(bars, **step)
+    return bars
+
+
+def _share_of_mean(total: str, count: int, share: Fraction) -> str:
+    """A share of the mean of the ``count`` bars before; null until there are that many."""
+    return f"IF(bar_ordinal >= {count}, {total} * {share.numerator} / {share.denominator * count}, NULL)"
 
 
 def with_signals(

@@ -6,17 +6,18 @@ from pyspark.sql import functions as F
 from wickline.functions.cells import parse_price
 from wickline.operators.bars import INCONSISTENT, USABLE
 from wickline.operators.cleaning import clean_quotes
-from wickline.operators.rows import aggregate, derive, first_per_key
+from wickline.operators.rows import aggregate, derive, first_per_key, look_up
 from wickline.operators.timeline import BY_LISTING, BY_SYMBOL
 from wickline.schemas import BAR_KEY, BAR_VALUES
+from wickline.workspace import checkpoint
 
 
-def bar_quality(rows: DataFrame, salts: int = 64) -> DataFrame:
+def bar_quality(rows: DataFrame, broadcast_limit: int = 100_000) -> DataFrame:
     """Per symbol, how many stored rows are unusable, inconsistent, without volume, repeated or late.
 
     Rows are reduced to one summary per symbol and date, so no window sees the repeats. A row is late if
     one of a later date was stored before it. The summary settles that for most days; only those with both
-    timely and late rows are joined back to their rows, spread over ``salts`` tasks each.
+    timely and late rows need a second look at their rows.
     """
     differs = " OR ".join(f"min({name}) != max({name})" for name in BAR_VALUES)
     days = aggregate(
@@ -29,27 +30,35 @@ def bar_quality(rows: DataFrame, salts: int = 64) -> DataFrame:
         no_volume="count_if(volume IS NULL OR volume <= 0)",
         conflicting=f"{differs} OR count(volume) NOT IN (0, count(*))",
     )
-    days = derive(days, usable="trade_date IS NOT NULL", overtaken_at=f"min(first_id) {BY_SYMBOL.over_later}")
-    counts = aggregate(
-        days,
-        ["symbol"],
-        row_count="sum(copies)",
-        unusable_rows="sum(IF(usable, 0, copies))",
-        inconsistent_rows="sum(IF(usable, inconsistent, 0))",
-        no_volume_rows="sum(IF(usable, no_volume, 0))",
-        repeated_rows="sum(IF(usable, copies - 1, 0))",
-        conflicting_dates="count_if(usable AND conflicting)",
-        late_rows="sum(IF(usable AND first_id > overtaken_at, copies, 0))",
+    is_mixed = "usable AND overtaken_at BETWEEN first_id AND last_id"
+    counts = checkpoint(
+        aggregate(
+            derive(days, usable="trade_date IS NOT NULL", overtaken_at=f"min(first_id) {BY_SYMBOL.over_later}"),
+            ["symbol"],
+            row_count="sum(copies)",
+            unusable_rows="sum(IF(usable, 0, copies))",
+            inconsistent_rows="sum(IF(usable, inconsistent, 0))",
+            no_volume_rows="sum(IF(usable, no_volume, 0))",
+            repeated_rows="sum(IF(usable, copies - 1, 0))",
+            conflicting_dates="count_if(usable AND conflicting)",
+            late_rows="sum(IF(usable AND first_id > overtaken_at, copies, 0))",
+            mixed_days=f"collect_list(IF({is_mixed}, struct(trade_date, overtaken_at), NULL))",
+        )
     )
-    mixed_days = days.where("usable AND overtaken_at BETWEEN first_id AND last_id").selectExpr(
-        *BAR_KEY, "overtaken_at", f"explode(sequence(0, {salts - 1})) AS salt"
-    )
-    mixed_rows = derive(rows.where(USABLE), salt=f"pmod(hash(row_id), {salts})").join(mixed_days, [*BAR_KEY, "salt"])
-    also_late = aggregate(mixed_rows, ["symbol"], also_late="count_if(row_id > overtaken_at)")
-    joined = counts.join(also_late, "symbol", "left")
+    also_late = _late_on_mixed_days(rows, counts.selectExpr("symbol", "inline(mixed_days)"), broadcast_limit)
+    joined = counts.drop("mixed_days").join(also_late, "symbol", "left")
     return derive(joined, late_rows="late_rows + coalesce(also_late, 0)").drop("also_late")
 
 
+def _late_on_mixed_days(rows: DataFrame, days: DataFrame, broadcast_limit: int) -> DataFrame:
+    usable = rows.where(USABLE).select(*BAR_KEY, "row_id")
+    if days.count() <= broadcast_limit:
+        joined = usable.join(F.broadcast(days), list(BAR_KEY))
+    else:
+        joined = look_up(usable, days, BAR_KEY, spread_by="row_id")
+    return aggregate(joined, ["symbol"], also_late="count_if(row_id > overtaken_at)")
+
+
 def history_gaps(bars: DataFrame) -> DataFrame:
     """Every pair of consecutive bars of a symbol between which some other symbol traded."""
     in_order = "OVER (ORDER BY trade_date)"

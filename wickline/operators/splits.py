@@ -30,9 +30,10 @@ def label_across_splits(bars: DataFrame, splits: DataFrame, registry: Registry =
     last few can differ. Each of those is labelled again in a small history of its own, called its scope.
     Prices there are multiplied by whole numbers instead of divided, which keeps ties exact.
     """
-    merged = _merge_splits(bars.select(*BAR_KEY, *PRICES), splits)
-    raw = with_labels(merged.where("split IS NULL").drop("split", "age"), registry=registry)
-    relabelled = _relabel_near_splits(merged, registry).withColumnRenamed("patterns", "relabelled")
+    prices = bars.select(*BAR_KEY, *PRICES)
+    raw = with_labels(_merge_splits(prices, splits).where("split IS NULL").drop("split", "age"), registry=registry)
+    ever_split = _merge_splits(prices.join(splits.select("symbol").distinct(), "symbol"), splits)
+    relabelled = _relabel_near_splits(ever_split, registry).withColumnRenamed("patterns", "relabelled")
     return raw.join(relabelled, list(BAR_KEY), "left").selectExpr(
         *BAR_KEY,
         "factor",

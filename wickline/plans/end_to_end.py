@@ -37,7 +37,7 @@ def run_all_stages(
 
     def stages() -> DataFrame:
         bars = stage("bars", _combine(history, filter_series(accepted_quotes(judged))))
-        labelled = stage("labelled", with_labels(bars, registry=registry))
+        labelled = stage("labelled", _label(bars, registry))
         return stage("events", _work_list(labelled))
 
     with cached(judged):
@@ -58,7 +58,13 @@ def _combine(history: DataFrame, feed: DataFrame) -> DataFrame:
     return bars.selectExpr(*BAR_COLUMNS, "IF(from_feed, 'feed', 'history') AS origin", "source_id")
 
 
+def _label(bars: DataFrame, registry: Registry) -> DataFrame:
+    """Windows are measured here, while the bars are in order, so the last stage is a plain filter."""
+    labelled = with_labels(bars, registry=registry)
+    return with_window_extent(labelled, TRAILING).select(*labelled.columns, "window_start", "window_bars")
+
+
 def _work_list(labelled: DataFrame) -> DataFrame:
-    events = pattern_events(with_window_extent(labelled, TRAILING))
+    events = pattern_events(labelled)
     image_name = chart_image_name("patterns").alias("image_name")
     return events.select(*BAR_KEY, "origin", "close_price", "patterns", "window_start", "window_bars", image_name)

@@ -8,21 +8,12 @@ from wickline.functions.paths import base_name, history_file_name
 from wickline.operators.audits import DOWNLOAD_KEY, day_statuses, download_statuses, scan_downloads
 from wickline.operators.calendar import DateRange
 from wickline.operators.cleaning import EQUITY_SERIES, accepted_quotes, filter_series, judge_quotes, rejected_quotes
+from wickline.operators.csv_scan import BAR_FILE, EXCHANGE_FILE, file_report, rejected_lines, scanned_files, valid_lines
 from wickline.operators.rows import aggregate, derive, first_per_key
 from wickline.operators.trades import clean_trades, daily_bars
 from wickline.plans.reporting import quarantine, run_on_scan
 from wickline.schemas import BAR_COLUMNS, BAR_KEY, SchemaError
-from wickline.sources.csv_files import (
-    BAR_FILE,
-    EXCHANGE_FILE,
-    bar_line,
-    file_report,
-    rejected_lines,
-    scan_folder,
-    scanned_files,
-    valid_lines,
-    write_lines,
-)
+from wickline.sources.csv_files import bar_line, scan_folder, write_lines
 from wickline.sources.outputs import Output, replace_table
 from wickline.sources.storage import Storage
 from wickline.workspace import cached, checkpoint, run_together

@@ -4,20 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wickline.functions.paths import has_csv_extension
 from wickline.operators.bars import as_history, decode_patterns, stored_bars, unusable_rows
+from wickline.operators.csv_scan import BAR_FILE, LABELLED_FILE, scanned_files, valid_lines
 from wickline.operators.detectors import BUILT_IN, Registry
 from wickline.operators.patterns import with_labels
 from wickline.operators.timeline import BY_FILE
 from wickline.plans.reporting import file_bars, quarantine, run_on_scan
 from wickline.schemas import BAR_COLUMNS
-from wickline.sources.csv_files import (
-    BAR_FILE,
-    LABELLED_FILE,
-    bar_line,
-    scan_folder,
-    scanned_files,
-    valid_lines,
-    write_lines,
-)
+from wickline.sources.csv_files import bar_line, scan_folder, write_lines
 from wickline.sources.outputs import Output, replace_table
 from wickline.workspace import run_together
 

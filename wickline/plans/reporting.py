@@ -5,9 +5,9 @@ from typing import TypeVar
 
 from pyspark.sql import DataFrame
 
+from wickline.operators.csv_scan import file_report, rejected_lines, valid_lines
 from wickline.operators.rows import derive, first_per_key
 from wickline.operators.timeline import BY_FILE
-from wickline.sources.csv_files import file_report, rejected_lines, valid_lines
 from wickline.sources.outputs import Table
 from wickline.workspace import cached, run_together
 

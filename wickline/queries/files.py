@@ -4,18 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wickline.functions.paths import has_csv_extension, history_file_name
 from wickline.operators.audits import file_inventory
+from wickline.operators.csv_scan import BAR_FILE, LABELLED_FILE, file_report, header_columns, scan_texts, valid_lines
 from wickline.plans.labelling import import_labelled_folder, label_folder, write_labelled_files
 from wickline.queries.inputs import tagged_bars, unpacked_folder
 from wickline.schemas import BAR_COLUMNS
-from wickline.sources.csv_files import (
-    BAR_FILE,
-    LABELLED_FILE,
-    file_report,
-    header_columns,
-    scan_folder,
-    scan_texts,
-    valid_lines,
-)
+from wickline.sources.csv_files import scan_folder
 from wickline.sources.tables import read_table, read_text_table
 from wickline.workspace import scratch_folder
 

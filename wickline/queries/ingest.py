@@ -8,12 +8,13 @@ from wickline.operators import audits
 from wickline.operators.bars import gather_histories
 from wickline.operators.calendar import DateRange
 from wickline.operators.cleaning import clean_quotes
+from wickline.operators.csv_scan import valid_lines
 from wickline.operators.rows import aggregate
 from wickline.plans import history, ingest
 from wickline.plans.end_to_end import run_all_stages
 from wickline.queries.inputs import INGEST_END, INGEST_START, raw_quotes
 from wickline.schemas import BAR_COLUMNS
-from wickline.sources.csv_files import unpack_daily_files, valid_lines
+from wickline.sources.csv_files import unpack_daily_files
 from wickline.sources.tables import read_as_stored, read_table, read_text_table
 from wickline.workspace import scratch_folder
 

@@ -11,6 +11,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Bars compress well and take long to label, so even a small shuffle is worth all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # The JVM does not compile longer methods, which a large registry of detectors could produce.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every column expression takes longer than building it.

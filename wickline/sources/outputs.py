@@ -84,7 +84,10 @@ class Output:
         return live[-1].folder
 
     def superseded_folders(self) -> list[str]:
-        """The folders that new readers no longer use, for a retention policy to remove."""
+        """The folders that new readers no longer use, for a retention policy to remove.
+
+        A folder's token goes with it, so keep the folders of runs that may still be repeated.
+        """
         live = self.live_versions()
         newest = live[-1].number if live else 0
         return [each.folder for each in self._attempts() if each.number < newest and each not in live]
