@@ -3,6 +3,7 @@
 from decimal import Decimal
 from fractions import Fraction
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -85,6 +86,17 @@ def test_labels_depend_only_on_the_shapes_and_order_of_earlier_bars(spark, seed,
         assert variant == labels["original"][: len(variant)]
 
 
+def test_signals_agree_with_ta_lib_where_it_is_installed(spark):
+    talib = pytest.importorskip("talib")
+    # Fine noise keeps the bars off the limits, where a library that works in doubles may differ.
+    noise = np.random.default_rng(0).uniform([-0.2, 0.2, -0.5, -0.2], [0.2, 0.5, -0.2, 0.2], (2000, 4))
+    prices = (np.array(random_candles(0, 2000)) + noise).round(4)
+    signals = with_signals(bars(spark, {"walk": prices.tolist()})).toPandas().sort_values("trade_date")
+    for detector in BUILT_IN:
+        function = getattr(talib, "CDL" + detector.name.upper().removesuffix("LINE"))
+        assert signals[detector.column].tolist() == function(*np.ascontiguousarray(prices.T)).tolist()
+
+
 def test_the_widest_possible_candles_do_not_overflow(spark):
     widest = ("0.0001", "99999999999999.9999", "0.0001", "99999999999999.9999")
     labels = labels_by_symbol(with_labels(bars(spark, {"wide": [widest] * 14 + [QUIET_CANDLE]})))

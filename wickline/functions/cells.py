@@ -1,5 +1,7 @@
 """Values of raw text cells. Text that is not in the expected form gives null, never an error."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,6 +36,12 @@ def _trim_fully(cell: Column | str) -> Column:
     return F.btrim(cell, F.lit(WHITE_SPACE))
 
 
+def lower_case(text: Column | str) -> Column:
+    """The text in lower case. ASCII text is spared the seconds that Spark takes to load its Unicode tables."""
+    is_ascii = F.length(text) == F.octet_length(text)
+    return F.when(is_ascii, F.translate(text, ascii_uppercase, ascii_lowercase)).otherwise(F.lower(text))
+
+
 def parse_price(cell: Column | str) -> Column:
     """A number above zero, written with up to 14 digits and up to 4 more after a point."""
     return shaped_value(cell, _POSITIVE_PRICE).try_cast(PRICE_TYPE)

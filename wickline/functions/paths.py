@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wickline.functions.cells import lower_case
+
 # Leaves room for a digest and an extension within the 255 bytes that file systems allow.
 _LONGEST_PLAIN_NAME = 200
 _UNSAFE = r"\A[._]|[^A-Za-z0-9 &+,.=@_()-]"
@@ -35,4 +37,4 @@ def safe_file_name(name: Column) -> Column:
 
 def history_file_name(suffix: Column | str = "") -> Column:
     """The CSV file for the row's ``symbol``. Symbols that differ only in case share one."""
-    return F.concat(safe_file_name(F.lower("symbol")), F.lit(suffix), F.lit(".csv"))
+    return F.concat(safe_file_name(lower_case("symbol")), F.lit(suffix), F.lit(".csv"))

@@ -7,13 +7,12 @@ pass thus yields the bars, the quarantine and the file report, and no bad input
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions import dates
-from wickline.functions.cells import cell_value
+from wickline.functions.cells import WHITE_SPACE, cell_value, lower_case
 from wickline.functions.csv_text import split_cells
 from wickline.operators.cleaning import parse_bar_cells, rejection_cases, trim_strings
 from wickline.operators.rows import aggregate, derive, with_computed_once
@@ -109,11 +108,11 @@ def header_columns(files: DataFrame) -> DataFrame:
     """Each header cell of a table of ``file_text``: as ``written``, ``stripped``, and as a ``column_name``."""
     cells = F.posexplode(split_cells(F.col("header"))).alias("column_pos", "written")
     written = _with_header(files).select(*files.drop("file_text").columns, cells)
-    return written.withColumns({"stripped": cell_value("written"), "column_name": _column_name(F.col("written"))})
+    return written.withColumn("stripped", cell_value("written")).withColumn("column_name", lower_case("stripped"))
 
 
 def _column_name(cell: Column) -> Column:
-    return F.translate(cell_value(cell), ascii_uppercase, ascii_lowercase)
+    return lower_case(F.btrim(cell, F.lit(WHITE_SPACE)))
 
 
 def _with_header(files: DataFrame) -> DataFrame:

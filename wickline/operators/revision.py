@@ -15,6 +15,7 @@ from wickline.operators.rows import aggregate, derive
 from wickline.operators.timeline import BY_SYMBOL, Timeline
 from wickline.workspace import cached
 
+_BACKFILL_SHARE = 0.25
 _DAYS_PER_PERIOD = 32
 _MOST_DATE_RANGES = 32
 _BY_PERIOD = Timeline(("symbol",), "period")
@@ -26,8 +27,12 @@ def rows_near_changes(rows: DataFrame, span: Span) -> Iterator[DataFrame]:
 
     A pass over the key columns alone counts each symbol's bars per period of about a month, which shows
     the periods within reach of a change. Only those are then read in full and shuffled. ``rows`` may
-    hold several versions of a bar.
+    hold several versions of a bar. A backfill that changes much of the history just gets all rows.
     """
+    changed, total = rows.selectExpr("count_if(changed)", "count(*)").first()
+    if changed >= _BACKFILL_SHARE * total:
+        yield rows
+        return
     placed = derive(rows, period=f"int(floor(unix_date(trade_date) / {_DAYS_PER_PERIOD}))")
     with cached(_periods_within_reach(placed, span.before + span.after)) as periods:
         # The distinct periods are bounded by the calendar. As date ranges they prune files and row groups.

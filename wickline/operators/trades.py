@@ -10,13 +10,14 @@ from wickline.operators.patterns import with_labels
 from wickline.operators.rows import aggregate, derive
 from wickline.operators.timeline import Timeline
 
+IS_TRADE = "price > 0 AND quantity > 0"
 TRADE_ORDER = ("traded_at", "trade_id")
 BY_TICK_BAR = Timeline(("symbol",), "bar_no")
 
 
 def clean_trades(prints: DataFrame) -> DataFrame:
     """Each trade with a positive price and quantity, once. Prints of one trade are equal in all columns."""
-    return prints.where("price > 0 AND quantity > 0").distinct()
+    return prints.where(IS_TRADE).distinct()
 
 
 def trade_candles(

@@ -68,13 +68,12 @@ def merge_quotes(stored: DataFrame, quotes: DataFrame, output: str, load_id: str
     with _loading(stored_bars(stored).select(*BAR_COLUMNS), quotes, output, load_id) as load:
         incoming = checkpoint(aggregate(load.rows, [*BAR_KEY, "series"], **firsts, offered="count(*)"))
     absent = incoming.join(load.table.read(), list(BAR_KEY), "left_anti")
-    version = load.table.append(absent.select(*BAR_COLUMNS), load.token)
+    version = load.table.append(absent.selectExpr(*BAR_COLUMNS, "offered - 1 AS skipped_rows"), load.token)
 
-    kept = derive(load.table.read(before=version), action="'kept'")
-    merged = kept.unionByName(derive(load.table.read_version(version), action="'inserted'"))
-    return merged.join(incoming.select(*BAR_KEY, "offered"), list(BAR_KEY), "left").selectExpr(
-        *BAR_KEY, *BAR_VALUES, "action", "coalesce(offered - int(action = 'inserted'), 0) AS skipped_rows"
-    )
+    offers = load.table.read(before=version).join(incoming.select(*BAR_KEY, "offered"), list(BAR_KEY), "left")
+    kept = derive(offers, action="'kept'", skipped_rows="coalesce(offered, 0)").drop("offered")
+    inserted = derive(load.table.read_version(version), action="'inserted'")
+    return kept.unionByName(inserted).select(*BAR_KEY, *BAR_VALUES, "action", "skipped_rows")
 
 
 def upsert_quotes(stored: DataFrame, quotes: DataFrame, output: str, load_id: str | None = None) -> DataFrame:

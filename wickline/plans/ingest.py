@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wickline.functions.cells import lower_case
 from wickline.functions.dates import daily_file_date
 from wickline.functions.paths import base_name, history_file_name
 from wickline.operators.audits import DOWNLOAD_KEY, day_statuses, download_statuses, scan_downloads
@@ -48,7 +49,8 @@ def scan_daily_files(spark: SparkSession, landing: str, days: DateRange) -> Data
 
 def read_histories(spark: SparkSession, folder: str) -> DataFrame:
     """The bars in a folder of per-symbol histories, with the ``symbol_key`` that names their history."""
-    return valid_lines(scan_folder(spark, folder, BAR_FILE)).selectExpr("lower(symbol) AS symbol_key", *BAR_COLUMNS)
+    lines = valid_lines(scan_folder(spark, folder, BAR_FILE))
+    return lines.select(lower_case("symbol").alias("symbol_key"), *BAR_COLUMNS)
 
 
 def ingest_downloads(downloads: DataFrame, start: str, end: str, output: str) -> DataFrame:
@@ -95,7 +97,7 @@ def export_histories(rows: DataFrame, output: str, row_id: str = "quote_id", row
     A history of more than about ``rows_per_file`` rows continues from ``name.csv`` in ``name~00001.csv``
     and so on, each written by its own task. A rerun replaces the export. Returns its folder.
     """
-    keyed = checkpoint(rows.selectExpr("lower(symbol) AS symbol_key", *BAR_COLUMNS, row_id))
+    keyed = checkpoint(rows.select(lower_case("symbol").alias("symbol_key"), *BAR_COLUMNS, row_id))
     parts = _assign_parts(keyed, row_id, rows_per_file)
     suffix = F.expr("IF(part > 0, format_string('~%05d', part), '')")
     lines = parts.withColumns({"file_path": history_file_name(suffix), "content": bar_line(BAR_FILE)})
@@ -149,7 +151,7 @@ def _append_to_histories(bars: DataFrame, folder: str) -> None:
     with cached(scan_folder(spark, folder, BAR_FILE)) as stored:
         added = checkpoint(as_lines(bars.join(valid_lines(stored), list(BAR_KEY), "left_anti")))
         touched = stored.join(added.select("file_path").distinct(), "file_path", "left_semi")
-        if foreign := scanned_files(touched).where(F.lower("header") != BAR_FILE.header_line.lower()).first():
+        if foreign := scanned_files(touched).where(lower_case("header") != BAR_FILE.header_line.lower()).first():
             raise SchemaError(f"cannot append to {foreign.file_path}, whose header is {foreign.header!r}")
         kept = touched.where("line_no IS NOT NULL").selectExpr("file_path", "line || '\\n' AS content", "line_no")
         # The files are about to change, so a retried task must not read them again.

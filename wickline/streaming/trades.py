@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from wickline.operators.trades import clean_trades, trade_candles, with_interval
+from wickline.operators.trades import IS_TRADE, trade_candles, with_interval
 from wickline.sources.outputs import Table
 from wickline.streaming.landing import Landing
-from wickline.workspace import cached, run_together
+from wickline.workspace import run_together
 
 CANDLE_KEY = ("symbol", "window_start")
 
@@ -31,17 +31,17 @@ def start_candles(
         rebuilt = trade_candles(timely.read().where(period).distinct(), CANDLE_KEY)
         candles.upsert(rebuilt, token)
 
-    def apply(prints: DataFrame, token: str) -> None:
-        with cached(with_interval(clean_trades(prints), minutes, grace_minutes)) as trades:
-            run_together(
-                spark,
-                lambda: update_candles(trades.where("NOT is_late").drop("is_late"), token),
-                lambda: late.append(trades.where("is_late").drop("is_late").hint("rebalance"), token),
-            )
+    def apply(trades: DataFrame, token: str) -> None:
+        run_together(
+            spark,
+            lambda: update_candles(trades.where("NOT is_late").drop("is_late"), token),
+            lambda: late.append(trades.where("is_late").drop("is_late").distinct(), token),
+        )
         for table in (timely, late, candles):
             table.compact(landing.compact_beyond)
 
-    return landing.start(landing.read(spark, "trade_prints"), output, apply)
+    prints = landing.read(spark, "trade_prints").where(IS_TRADE)
+    return landing.start(with_interval(prints, minutes, grace_minutes), output, apply)
 
 
 def read_candles(spark: SparkSession, output: str) -> DataFrame:
