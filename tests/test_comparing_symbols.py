@@ -80,7 +80,7 @@ def recall(history, found) -> float:
     return np.mean(hits)
 
 
-@pytest.mark.parametrize("options", [{}, {"probes": 6, "shard_size": 100}])
+@pytest.mark.parametrize("options", [{}, {"cell_size": 50}, {"cell_size": 500, "shard_size": 20}])
 def test_most_matches_are_among_the_true_nearest(spark, data_dir, options):
     history = history_bars(spark, data_dir)
     assert recall(history, similar_windows(history, **options).collect()) >= 0.9
@@ -90,4 +90,4 @@ def test_symbols_that_left_early_get_all_the_few_candidates_there_are(spark):
     lengths = {"FIRST": 21, "SECOND": 22, "THIRD": 24, "LONG": 3000, "TOO_SHORT": 20}
     rows = [row for symbol, length in lengths.items() for row in bar_rows(symbol, random_candles(length, length))]
     history = frame(spark, "bar_history", rows)
-    assert recall(history, similar_windows(history, probes=4).collect()) >= 0.8
+    assert recall(history, similar_windows(history, cell_size=50).collect()) >= 0.8

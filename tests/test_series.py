@@ -10,20 +10,18 @@ import pyarrow as pa
 import pytest
 
 from tests.builders import WARM_UP, bar_rows, bars, day, frame, numbered, random_candles
-from tests.comparing import assert_matches_sql, assert_same_rows, duckdb_over
+from tests.comparing import assert_same_rows
 from wickline.operators.averages import heikin_ashi, with_exponential_averages
 from wickline.operators.detectors import DOJI
+from wickline.operators.joins import look_up
 from wickline.operators.numbering import number_rows
 from wickline.operators.patterns import with_labels
-from wickline.operators.quality import bar_quality
 from wickline.operators.quantiles import exact_medians
 from wickline.operators.renames import stitch_histories, valid_renames
 from wickline.operators.rows import derive
 from wickline.operators.splits import label_across_splits, valid_splits
 from wickline.operators.trades import BY_TICK_BAR, label_long_histories
-from wickline.queries.catalog import stated_sql
 from wickline.schemas import BAR_KEY
-from wickline.sources.tables import read_table
 
 
 def actions(spark, action_type: str, notices):
@@ -97,9 +95,12 @@ def test_medians_are_exact_however_coarse_the_sketch(spark, accuracy):
     assert_same_rows(medians.collect(), [(key, statistics.median(values)) for key, values in groups.items()])
 
 
-def test_late_rows_are_counted_alike_without_a_broadcast(spark, data_dir):
-    report = bar_quality(read_table(spark, data_dir, "bar_history"), broadcast_limit=0)
-    assert_matches_sql(report.toArrow(), duckdb_over(data_dir), stated_sql()["bar_quality_report"])
+@pytest.mark.parametrize("broadcast_limit", [0, 1000])
+def test_a_lookup_equals_a_left_join_whether_salted_or_broadcast(spark, broadcast_limit):
+    rows = spark.range(3000).selectExpr("IF(id % 3 = 0, 0, nullif(id % 50, 7)) AS k", "id")
+    table = spark.range(0, 80, 2).selectExpr("id AS k", "-id AS v")
+    looked_up = look_up(rows, table, ["k"], "id", broadcast_limit)
+    assert_same_rows(looked_up.collect(), rows.join(table, "k", "left").collect())
 
 
 def test_long_rename_chains_may_return_to_an_earlier_name(spark):

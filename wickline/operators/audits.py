@@ -8,7 +8,8 @@ from wickline.functions.paths import base_name, has_csv_extension
 from wickline.operators.calendar import DateRange
 from wickline.operators.cleaning import EQUITY_SERIES, judge_quotes
 from wickline.operators.csv_scan import EXCHANGE_FILE, file_report, scan_texts
-from wickline.operators.rows import aggregate, derive, look_up, with_computed_once
+from wickline.operators.joins import look_up
+from wickline.operators.rows import aggregate, derive, with_computed_once
 from wickline.workspace import checkpoint
 
 DOWNLOAD_KEY = ("download_id", "board", "file_name")

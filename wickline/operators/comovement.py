@@ -12,7 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from wickline.operators.components import connected_components
-from wickline.operators.rows import aggregate, derive, look_up
+from wickline.operators.joins import look_up
+from wickline.operators.rows import aggregate, derive
 from wickline.operators.timeline import BY_SYMBOL
 from wickline.workspace import checkpoint, ship_with_tasks
 

@@ -2,14 +2,15 @@
 
 from pyspark.sql import DataFrame
 
-from wickline.operators.rows import aggregate, look_up
+from wickline.operators.joins import look_up
+from wickline.operators.rows import aggregate
 from wickline.workspace import checkpoint
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """From undirected edges between ``node`` and ``other``, each node's ``root``: its component's smallest node.
 
-    Roots themselves get no row. Every step is an aggregation and a salted join, so no node's neighbours are
+    Roots themselves get no row. Every step is an aggregation and a lookup, so no node's neighbours are
     ever gathered in one task, and long chains shrink in a logarithmic number of passes.
     """
     downward = edges.selectExpr("greatest(node, other) AS node", "least(node, other) AS other")

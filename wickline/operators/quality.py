@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from wickline.functions.cells import parse_price
 from wickline.operators.bars import INCONSISTENT, USABLE
 from wickline.operators.cleaning import clean_quotes
-from wickline.operators.rows import aggregate, derive, first_per_key, look_up
+from wickline.operators.joins import look_up
+from wickline.operators.rows import aggregate, derive, first_per_key
 from wickline.operators.timeline import BY_LISTING, BY_SYMBOL
 from wickline.schemas import BAR_KEY, BAR_VALUES
 from wickline.workspace import checkpoint
 
 
-def bar_quality(rows: DataFrame, broadcast_limit: int = 100_000) -> DataFrame:
+def bar_quality(rows: DataFrame) -> DataFrame:
     """Per symbol, how many stored rows are unusable, inconsistent, without volume, repeated or late.
 
     Rows are reduced to one summary per symbol and date, so no window sees the repeats. A row is late if
@@ -45,20 +46,13 @@ def bar_quality(rows: DataFrame, broadcast_limit: int = 100_000) -> DataFrame:
             mixed_days=f"collect_list(IF({is_mixed}, struct(trade_date, overtaken_at), NULL))",
         )
     )
-    also_late = _late_on_mixed_days(rows, counts.selectExpr("symbol", "inline(mixed_days)"), broadcast_limit)
+    mixed_days = counts.selectExpr("symbol", "inline(mixed_days)")
+    late = look_up(rows.where(USABLE), mixed_days, BAR_KEY, spread_by="row_id").where("row_id > overtaken_at")
+    also_late = aggregate(late, ["symbol"], also_late="count(*)")
     joined = counts.drop("mixed_days").join(also_late, "symbol", "left")
     return derive(joined, late_rows="late_rows + coalesce(also_late, 0)").drop("also_late")
 
 
-def _late_on_mixed_days(rows: DataFrame, days: DataFrame, broadcast_limit: int) -> DataFrame:
-    usable = rows.where(USABLE).select(*BAR_KEY, "row_id")
-    if days.count() <= broadcast_limit:
-        joined = usable.join(F.broadcast(days), list(BAR_KEY))
-    else:
-        joined = look_up(usable, days, BAR_KEY, spread_by="row_id")
-    return aggregate(joined, ["symbol"], also_late="count_if(row_id > overtaken_at)")
-
-
 def history_gaps(bars: DataFrame) -> DataFrame:
     """Every pair of consecutive bars of a symbol between which some other symbol traded."""
     in_order = "OVER (ORDER BY trade_date)"

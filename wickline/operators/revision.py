@@ -4,9 +4,8 @@ The rows carry a boolean ``changed``. Distances are in bars, so no fixed span of
 twelfth bar back may be years old.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
-from itertools import groupby
 
 from pyspark.sql import DataFrame
 
@@ -17,6 +16,7 @@ from wickline.workspace import cached
 
 _BACKFILL_SHARE = 0.25
 _DAYS_PER_PERIOD = 32
+_PERIOD = f"int(floor(unix_date(trade_date) / {_DAYS_PER_PERIOD}))"
 _MOST_DATE_RANGES = 32
 _BY_PERIOD = Timeline(("symbol",), "period")
 
@@ -33,14 +33,17 @@ def rows_near_changes(rows: DataFrame, span: Span) -> Iterator[DataFrame]:
     if changed >= _BACKFILL_SHARE * total:
         yield rows
         return
-    placed = derive(rows, period=f"int(floor(unix_date(trade_date) / {_DAYS_PER_PERIOD}))")
+    placed = derive(rows, period=_PERIOD)
     with cached(_periods_within_reach(placed, span.before + span.after)) as periods:
-        # The distinct periods are bounded by the calendar. As date ranges they prune files and row groups.
-        numbers = sorted(row.period for row in periods.select("period").distinct().collect())
-        nearby = placed.where(_date_ranges(numbers)).join(periods, list(_BY_PERIOD.bar_key), "left_semi")
+        nearby = placed.where(_date_ranges(periods)).join(periods, list(_BY_PERIOD.bar_key), "left_semi")
         yield nearby.drop("period")
 
 
+def covering_dates(rows: DataFrame) -> str:
+    """A SQL condition on ``trade_date`` that holds for all of ``rows``, and lets Parquet skip other months."""
+    return _date_ranges(derive(rows, period=_PERIOD))
+
+
 def affected_bars(bars: DataFrame, span: Span) -> DataFrame:
     """Of one row per bar, those with a changed bar within their ``span``."""
     reached = derive(bars, _affected=f"bool_or(changed) {BY_SYMBOL.over_rows(-span.before, span.after)}")
@@ -59,14 +62,16 @@ def _periods_within_reach(placed: DataFrame, reach: int) -> DataFrame:
     return distances.where(f"least(since_change, until_change) < {reach}").select(*_BY_PERIOD.bar_key)
 
 
-def _date_ranges(periods: Sequence[int]) -> str:
-    """A SQL condition that holds at least for all dates in the given sorted periods."""
-    runs = [[period for _, period in run] for _, run in groupby(enumerate(periods), lambda pair: pair[1] - pair[0])]
-    if len(runs) > _MOST_DATE_RANGES:
-        runs = [periods]
+def _date_ranges(rows: DataFrame) -> str:
+    """A condition for the dates of every ``period`` in the rows. The calendar bounds the number of periods."""
+    periods = {row.period for row in rows.select("period").distinct().collect()}
+    starts = sorted(period for period in periods if period - 1 not in periods)
+    ends = sorted(period + 1 for period in periods if period + 1 not in periods)
+    if len(starts) > _MOST_DATE_RANGES:
+        starts, ends = starts[:1], ends[-1:]
     ranges = (
-        f"trade_date >= date_from_unix_date({run[0] * _DAYS_PER_PERIOD})"
-        f" AND trade_date < date_from_unix_date({(run[-1] + 1) * _DAYS_PER_PERIOD})"
-        for run in runs
+        f"trade_date >= date_from_unix_date({start * _DAYS_PER_PERIOD})"
+        f" AND trade_date < date_from_unix_date({end * _DAYS_PER_PERIOD})"
+        for start, end in zip(starts, ends)
     )
-    return " OR ".join(ranges) or "false"
+    return f"({' OR '.join(ranges) or 'false'})"

@@ -46,14 +46,3 @@ def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     would parse every cell several times. It does not push a filter below the generator of its column.
     """
     return rows.withColumn(name, F.explode(F.array(value)))
-
-
-def look_up(rows: DataFrame, table: DataFrame, key: Sequence[str], spread_by: str, salts: int = 1024) -> DataFrame:
-    """Left join with a table of one row per key, where any one key may hold most of ``rows``.
-
-    The rows of a key are spread over up to ``salts`` tasks by their ``spread_by`` column. A row of the table
-    is copied only to the salts that its key really uses, so ordinary keys cost nothing extra.
-    """
-    salted = derive(rows, _salt=f"pmod(hash({spread_by}), {salts})")
-    copies = salted.select(*key, "_salt").distinct().join(table, list(key))
-    return salted.join(copies, [*key, "_salt"], "left").drop("_salt")

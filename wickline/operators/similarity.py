@@ -1,55 +1,45 @@
-"""Nearest-neighbour search among chart shapes, with an inverted file.
+"""Nearest-neighbour search among chart shapes.
 
-Every shape belongs to the cell of its nearest pivot, and a query is compared only with the shapes in the
-cells closest to it. With about the square root of the queries as cells, the work grows like
-``shapes * sqrt(queries)``. Crowded cells are split into shards, so no task holds more than it can search.
+Shapes and queries are shuffled to the cells of a ``ShapeIndex``, and each cell is searched by one matrix
+product. A query meets only the few cells nearest to it, however many shapes there are.
 """
 
-import math
-from collections.abc import Iterator
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
-from wickline.operators.rows import derive
+from wickline.operators.rows import aggregate, derive
+from wickline.operators.shape_index import COMMON_CELL, ShapeIndex, as_matrix, distance_scores
 from wickline.operators.shapes import with_shape
 from wickline.operators.timeline import BY_SYMBOL
 from wickline.workspace import checkpoint, ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# These two bound the sample that the index is built from, and the index that is broadcast, to a few MB.
-_MOST_CELLS = 16_384
-_SAMPLE_PER_CELL = 8
-
-_FEWEST_COMPARISONS = 1000
-_DISTANCES_AT_ONCE = 1 << 21
+_SAMPLED_PER_SHARD = 100
+_MOST_SHARDS = 500_000
 _MATCHES = "symbol string, match_symbol string, match_day int, distance double"
 
 
-def similar_windows(bars: DataFrame, matches: int = 5, probes: int = 12, shard_size: int = 100_000) -> DataFrame:
+def similar_windows(
+    bars: DataFrame, matches: int = 5, effort: float = 4, cell_size: int = 3000, shard_size: int = 50_000
+) -> DataFrame:
     """For each symbol's latest shape, the nearest shapes of other symbols from earlier dates.
 
     Distances are exact, and a symbol gets fewer than ``matches`` only if no more candidates exist. The
-    search is approximate: a near shape in a cell that was not probed is missed. More ``probes`` miss fewer.
+    search is approximate: a near shape in a cell that was not probed is missed. More ``effort`` misses fewer.
     """
     dated = derive(bars, day="unix_date(trade_date)", is_latest=f"lead(trade_date) {BY_SYMBOL.over} IS NULL")
-    drawn = derive(with_shape(dated), draw="xxhash64(symbol, day)")
-    shapes = checkpoint(drawn.select("symbol", "day", "shape", "is_latest", "draw"))
-    shape_count, query_count = shapes.selectExpr("count(*)", "count_if(is_latest)").first()
-    if query_count:
-        index = _Index.build(shapes, shape_count, query_count, probes, shard_size)
-        shared = bars.sparkSession.sparkContext.broadcast(vars(index))
-        routed = shapes.mapInArrow(
-            lambda batches: map(_Index(**shared.value).route, batches),
-            "symbol string, day int, shape array<double>, is_query boolean, shard bigint",
-        )
-        shards = routed.unionByName(_safety_net(shapes, matches, math.ceil(query_count / shard_size)))
-        found = shards.groupBy("shard").applyInArrow(lambda shard: _search_shard(shard, matches), _MATCHES)
-    else:
+    drawn = derive(with_shape(dated), draw="xxhash64(symbol, day)", shape_no=f"row_number() {BY_SYMBOL.over}")
+    shapes = checkpoint(drawn.select("symbol", "day", "shape", "draw", "is_latest", "shape_no"))
+    if shapes.isEmpty():
         found = bars.sparkSession.createDataFrame([], _MATCHES)
+    else:
+        index = ShapeIndex.build(shapes, cell_size, effort)
+        placed = index.place(shapes).unionByName(_oldest_shapes(shapes, matches))
+        shards = _split_cells(placed, _crowded_cells(shapes, index, shard_size))
+        found = shards.applyInArrow(lambda shard: _search_shard(shard, matches), _MATCHES)
 
     nearest_first = "OVER (PARTITION BY symbol ORDER BY distance, match_symbol, match_day)"
     best = derive(found, match_rank=f"dense_rank() {nearest_first}").where(f"match_rank <= {matches}")
@@ -58,79 +48,54 @@ def similar_windows(bars: DataFrame, matches: int = 5, probes: int = 12, shard_s
     ).distinct()
 
 
-def _safety_net(shapes: DataFrame, matches: int, shards: int) -> DataFrame:
-    """Extra shards that compare every query with the oldest shapes of all.
+def _oldest_shapes(shapes: DataFrame, matches: int) -> DataFrame:
+    """The candidates of the cell that all queries visit.
 
-    Among twice ``matches`` such shapes, at most half from one symbol, are any query's oldest candidates.
+    Among twice ``matches`` oldest shapes, at most half from one symbol, are any query's oldest candidates.
     So it finds its full number of matches even if its own cells hold nothing early enough.
     """
-    oldest = (
-        derive(shapes, age_rank="row_number() OVER (PARTITION BY symbol ORDER BY day)")
-        .where(f"age_rank <= {matches}")
-        .orderBy("day", "symbol")
-        .limit(2 * matches)
-        .selectExpr("symbol", "day", "shape", "false AS is_query", f"explode(sequence(-{shards}L, -1L)) AS shard")
-    )
-    queries = shapes.where("is_latest").selectExpr(
-        "symbol", "day", "shape", "true AS is_query", f"-1 - pmod(draw, {shards}) AS shard"
+    oldest = shapes.where(f"shape_no <= {matches}").orderBy("day", "symbol").limit(2 * matches)
+    return oldest.selectExpr("symbol", "day", "shape", "draw", f"{COMMON_CELL}L AS cell", "false AS is_query")
+
+
+def _crowded_cells(shapes: DataFrame, index: ShapeIndex, shard_size: int) -> DataFrame:
+    """Into how many parts the candidates and the queries of each overfull cell must be cut, going by a sample.
+
+    Shards grow with very large inputs, which keeps this table small enough to broadcast.
+    """
+    shard_size = max(shard_size, index.shape_count // _MOST_SHARDS)
+    step = max(shard_size // _SAMPLED_PER_SHARD, 1)
+    parts = aggregate(
+        index.place(shapes.sample(1 / step, seed=0)),
+        ["cell"],
+        candidate_parts=f"count_if(NOT is_query) * {step} DIV {shard_size} + 1",
+        query_parts=f"count_if(is_query) * {step} DIV {shard_size} + 1",
     )
-    return oldest.unionByName(queries)
-
-
-@dataclass(frozen=True)
-class _Index:
-    """The pivots, the number of shards in each one's cell, and sampled days that show how old shapes are."""
-
-    pivots: np.ndarray
-    shard_counts: np.ndarray
-    sampled_days: np.ndarray
-    shape_count: int
-    probes: int
-
-    @classmethod
-    def build(cls, shapes: DataFrame, shape_count: int, query_count: int, probes: int, shard_size: int) -> "_Index":
-        """Draw the pivots, and estimate the size of their cells, from a bounded random sample."""
-        cells = min(math.ceil(math.sqrt(query_count * probes)), _MOST_CELLS)
-        sample = shapes.orderBy("draw").limit(cells * _SAMPLE_PER_CELL).select("day", "shape").toArrow()
-        points = _matrix(sample["shape"].combine_chunks())
-        pivots = np.unique(points[:cells], axis=0)
-        shares = np.bincount(_nearest(points, pivots), minlength=len(pivots)) / len(points)
-        shard_counts = np.maximum(np.ceil(shares * shape_count / shard_size), 1).astype(np.int64)
-        return cls(pivots, shard_counts, np.sort(sample["day"].to_numpy()), shape_count, probes)
-
-    def route(self, batch: pa.RecordBatch) -> pa.RecordBatch:
-        """Send each shape to one shard of its cell, and each query to all shards of the cells it probes."""
-        points, days = _matrix(batch["shape"]), batch["day"].to_numpy()
-        first_shards = np.cumsum(self.shard_counts) - self.shard_counts
-        cells = _nearest(points, self.pivots)
-        rows = [np.arange(len(batch))]
-        shards = [first_shards[cells] + batch["draw"].to_numpy() % self.shard_counts[cells]]
-        for query in np.flatnonzero(batch["is_latest"].to_numpy(zero_copy_only=False)):
-            for cell in self._cells_to_probe(points[query], days[query]):
-                shards.append(first_shards[cell] + np.arange(self.shard_counts[cell]))
-                rows.append(np.full(self.shard_counts[cell], query))
-        routed = batch.select(["symbol", "day", "shape"]).take(np.concatenate(rows))
-        routed = routed.append_column("is_query", pa.array(np.arange(len(routed)) >= len(batch)))
-        return routed.append_column("shard", pa.array(np.concatenate(shards)))
-
-    def _cells_to_probe(self, point: np.ndarray, day: int) -> np.ndarray:
-        """The fewer shapes are older than a query, the farther its neighbours lie, and the more it probes."""
-        older_share = max(np.searchsorted(self.sampled_days, day) / len(self.sampled_days), 1 / self.shape_count)
-        older_per_cell = older_share * self.shape_count / len(self.pivots)
-        count = max(self.probes / math.sqrt(older_share), _FEWEST_COMPARISONS / older_per_cell)
-        return np.argsort(np.square(self.pivots - point).sum(axis=1))[: math.ceil(count)]
+    return parts.where("candidate_parts > 1 OR query_parts > 1")
+
+
+def _split_cells(placed: DataFrame, crowded: DataFrame) -> GroupedData:
+    """Group the rows into shards: a whole cell, or one part of its candidates with one part of its queries."""
+
+    def parts(count: str, is_own_side: str) -> str:
+        return f"explode(IF({is_own_side}, array(pmod(draw, {count})), sequence(0, {count} - 1)))"
+
+    sized = placed.join(F.broadcast(crowded), "cell", "left").fillna(1, ["candidate_parts", "query_parts"])
+    by_candidates = derive(sized, candidate_part=parts("candidate_parts", "NOT is_query"))
+    by_queries = derive(by_candidates, query_part=parts("query_parts", "is_query"))
+    return by_queries.groupBy("cell", "candidate_part", "query_part")
 
 
 def _search_shard(shard: pa.Table, matches: int) -> pa.Table:
     """Each query's nearest older shapes of other symbols within one shard."""
-    points, days = _matrix(shard["shape"].combine_chunks()), shard["day"].to_numpy()
+    points, days = as_matrix(shard["shape"].combine_chunks()), shard["day"].to_numpy()
     owners = shard["symbol"].combine_chunks().dictionary_encode().indices.to_numpy()
     is_query = shard["is_query"].to_numpy()
     all_queries, candidates = np.flatnonzero(is_query), np.flatnonzero(~is_query)
 
     pairs = [np.empty((2, 0), dtype=np.int64)]
     kept = min(matches, len(candidates))
-    for chunk, scores in _distance_scores(points[all_queries], points[candidates]):
+    for chunk, scores in distance_scores(points[all_queries], points[candidates]):
         queries = all_queries[chunk, None]
         scores[(days[candidates] >= days[queries]) | (owners[candidates] == owners[queries])] = np.inf
         best = np.argpartition(scores, kept - 1, axis=1)[:, :kept]
@@ -145,22 +110,3 @@ def _search_shard(shard: pa.Table, matches: int) -> pa.Table:
             "distance": np.linalg.norm(points[asked] - points[matched], axis=1),
         }
     )
-
-
-def _matrix(shapes: pa.ListArray) -> np.ndarray:
-    return shapes.flatten().to_numpy().reshape(len(shapes), -1)
-
-
-def _distance_scores(points: np.ndarray, targets: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
-    """In chunks of points that fit in memory, scores that order the targets as their distances would."""
-    if not len(targets):
-        return
-    half_norms = np.square(targets).sum(axis=1) / 2
-    step = max(_DISTANCES_AT_ONCE // len(targets), 1)
-    for start in range(0, len(points), step):
-        chunk = slice(start, start + step)
-        yield chunk, half_norms - points[chunk] @ targets.T
-
-
-def _nearest(points: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    return np.concatenate([scores.argmin(axis=1) for _, scores in _distance_scores(points, targets)])

@@ -1,9 +1,9 @@
 """Jobs that bring a stored bar table up to date with new exchange rows.
 
 Each job keeps its table in ``output/history`` and creates it from the ``stored`` rows if it is absent.
-A load writes only what it changes, as one atomic version, and adds its invalid rows to
-``output/rejected``. ``load_id`` names the load: running it again under the same id changes nothing and
-gives the same report. Without one, every call is a new load.
+A load compares its rows only with the stored bars of the same months, writes only what it changes, as one
+atomic version, and adds its invalid rows to ``output/rejected``. ``load_id`` names the load: running it
+again under the same id changes nothing and gives the same report. Without one, every call is a new load.
 """
 
 import uuid
@@ -18,7 +18,7 @@ from wickline.operators.cleaning import accepted_quotes, filter_series, judge_qu
 from wickline.operators.context import Span
 from wickline.operators.detectors import BUILT_IN, Registry, longest_lookback
 from wickline.operators.patterns import with_labels
-from wickline.operators.revision import affected_bars, rows_near_changes
+from wickline.operators.revision import affected_bars, covering_dates, rows_near_changes
 from wickline.operators.rows import aggregate, derive, last_per_key
 from wickline.plans.reporting import add_to_quarantine
 from wickline.schemas import BAR_COLUMNS, BAR_KEY, BAR_VALUES
@@ -67,10 +67,13 @@ def merge_quotes(stored: DataFrame, quotes: DataFrame, output: str, load_id: str
     firsts = {name: f"min_by({name}, quote_id)" for name in BAR_VALUES}
     with _loading(stored_bars(stored).select(*BAR_COLUMNS), quotes, output, load_id) as load:
         incoming = checkpoint(aggregate(load.rows, [*BAR_KEY, "series"], **firsts, offered="count(*)"))
-    absent = incoming.join(load.table.read(), list(BAR_KEY), "left_anti")
+    same_dates = covering_dates(incoming)
+    absent = incoming.join(load.table.read().where(same_dates), list(BAR_KEY), "left_anti")
     version = load.table.append(absent.selectExpr(*BAR_COLUMNS, "offered - 1 AS skipped_rows"), load.token)
 
-    offers = load.table.read(before=version).join(incoming.select(*BAR_KEY, "offered"), list(BAR_KEY), "left")
+    before = load.table.read(before=version)
+    contested = before.where(same_dates).join(incoming.select(*BAR_KEY, "offered"), list(BAR_KEY), "left")
+    offers = contested.unionByName(before.where(f"NOT {same_dates}"), allowMissingColumns=True)
     kept = derive(offers, action="'kept'", skipped_rows="coalesce(offered, 0)").drop("offered")
     inserted = derive(load.table.read_version(version), action="'inserted'")
     return kept.unionByName(inserted).select(*BAR_KEY, *BAR_VALUES, "action", "skipped_rows")
@@ -82,7 +85,7 @@ def upsert_quotes(stored: DataFrame, quotes: DataFrame, output: str, load_id: st
     Returns the table with each bar's ``action``, inserted, updated or unchanged, and its ``old_close``.
     """
     with _loading(stored_bars(stored).select(*BAR_COLUMNS), quotes, output, load_id) as load:
-        current = load.table.read().selectExpr(*BAR_KEY, f"{_VALUES} AS old")
+        current = load.table.read().where(covering_dates(load.rows)).selectExpr(*BAR_KEY, f"{_VALUES} AS old")
         compared = _latest_bars(load.rows).join(current, list(BAR_KEY), "left")
         differing = compared.where(f"NOT old <=> {_VALUES}").selectExpr(
             *BAR_COLUMNS, "IF(old IS NULL, 'inserted', 'updated') AS action", "old.close_price AS old_close"
@@ -90,7 +93,8 @@ def upsert_quotes(stored: DataFrame, quotes: DataFrame, output: str, load_id: st
         version = load.table.upsert(differing, load.token)
 
     changes = load.table.read_version(version)
-    untouched = load.table.read(before=version).join(changes, list(BAR_KEY), "left_anti")
+    updates = changes.where("action = 'updated'")
+    untouched = load.table.read(before=version).join(updates, list(BAR_KEY), "left_anti")
     report = changes.unionByName(derive(untouched, action="'unchanged'", old_close="close_price"))
     return report.select(*BAR_KEY, *BAR_VALUES, "action", "old_close")
 

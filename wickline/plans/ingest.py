@@ -10,6 +10,7 @@ from wickline.operators.audits import DOWNLOAD_KEY, day_statuses, download_statu
 from wickline.operators.calendar import DateRange
 from wickline.operators.cleaning import EQUITY_SERIES, accepted_quotes, filter_series, judge_quotes, rejected_quotes
 from wickline.operators.csv_scan import BAR_FILE, EXCHANGE_FILE, file_report, rejected_lines, scanned_files, valid_lines
+from wickline.operators.joins import look_up
 from wickline.operators.rows import aggregate, derive, first_per_key
 from wickline.operators.trades import clean_trades, daily_bars
 from wickline.plans.reporting import quarantine, run_on_scan
@@ -116,8 +117,8 @@ def _assign_parts(keyed: DataFrame, row_id: str, rows_per_file: int) -> DataFram
         days.join(long_histories, "symbol_key", "left_semi"),
         rows_before="sum(day_rows) OVER (PARTITION BY symbol_key ORDER BY trade_date) - day_rows",
     )
-    place = f"rows_before + pmod(xxhash64({row_id}), day_rows)"
-    return derive(keyed.join(placed, ["symbol_key", "trade_date"], "left"), part=f"({place}) DIV {rows_per_file}")
+    dated = look_up(keyed, checkpoint(placed), ["symbol_key", "trade_date"], spread_by=row_id)
+    return derive(dated, part=f"(rows_before + pmod(xxhash64({row_id}), day_rows)) DIV {rows_per_file}")
 
 
 def _first_arrivals(scan: DataFrame) -> DataFrame:
