@@ -85,7 +85,7 @@ def _weight() -> str:
     """The whole number that puts a bar's prices on common terms with the other bars of its scope.
 
     It is exact unless the scope's share counts multiply beyond ``weight_limit``, about 10**23 for everyday
-    prices. Then it is scaled down and rounded, which can only affect a tie between bars across a split.
+    prices. Then it is scaled down to fit, and comparisons across a split become approximate.
     """
     shares = "IF(split.effective_date > trade_date, split.old_shares, split.new_shares)"
     most_shares = "greatest(split.old_shares, split.new_shares)"

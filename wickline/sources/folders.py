@@ -15,7 +15,6 @@ from wickline.sources.storage import Storage
 
 PathFilter = Callable[[Column], Column]
 
-WHOLE_FILE_LIMIT = 16 << 20
 _BYTES_PER_TASK = 32 << 20
 _BYTES_PER_OPENING = 32 << 10
 
@@ -37,12 +36,7 @@ class TextFolder:
     lines: DataFrame | None
 
 
-def read_folder(
-    spark: SparkSession,
-    folder: str,
-    select: PathFilter | None = None,
-    whole_file_limit: int = WHOLE_FILE_LIMIT,
-) -> TextFolder:
+def read_folder(spark: SparkSession, folder: str, select: PathFilter | None, whole_file_limit: int) -> TextFolder:
     """Read every file whose relative path passes ``select``; the others are never opened.
 
     Spark's file sources silently skip empty files and some names. Those are read too, so that every
