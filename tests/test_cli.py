@@ -1,5 +1,6 @@
 """The command line, with each job reading what the one before it wrote."""
 
+import inspect
 from pathlib import Path
 
 import pytest
@@ -20,7 +21,8 @@ from wickline import cli
 
 
 @pytest.fixture
-def run(spark, monkeypatch):
+def run(spark, monkeypatch, caplog):
+    caplog.set_level("INFO", "wickline")
     monkeypatch.setattr(cli, "build_session", lambda _master: spark)
     return lambda command: cli.main(command.split())
 
@@ -60,6 +62,14 @@ def test_from_tables_to_the_catalog(spark, run, tmp_path):
     assert any(line.endswith('"[""Doji"", ""SpinningTop""]",pattern_images/ALPHA_20240113_Doji.png') for line in lines)
 
 
+@pytest.mark.parametrize("command", cli.JOBS)
+def test_every_command_supplies_the_arguments_of_its_job(command):
+    job, options = cli.JOBS[command]
+    signature = inspect.signature(job)
+    bound = signature.bind(*["session"] * ("spark" in signature.parameters), *(option.flag for option in options))
+    assert bound.arguments["output"] == "output"
+
+
 def test_queries_can_be_listed_and_run(spark, run, data_dir, output, capsys):
     run("queries")
     assert "label_bars" in capsys.readouterr().out

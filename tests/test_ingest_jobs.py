@@ -1,8 +1,12 @@
 """The jobs that load daily files. The error page and the bad cells are made up for the tests."""
 
+import io
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
+from urllib.error import HTTPError
+from urllib.response import addinfourl
 
 import pytest
 
@@ -11,9 +15,10 @@ from tests.comparing import assert_same_rows
 from wickline.operators.calendar import DateRange
 from wickline.operators.cleaning import clean_quotes
 from wickline.plans import ingest
-from wickline.plans.download import download_daily_files
+from wickline.plans.download import download_daily_files, fetch_file
 from wickline.plans.labelling import label_table
 from wickline.schemas import EXCHANGE_CELLS, SchemaError
+from wickline.sources.named_files import Folder
 from wickline.sources.outputs import Output, Table
 
 HEADER = "Symbol,Series,Date,Open,High,Low,Close,Volume\n"
@@ -40,8 +45,10 @@ def landing(tmp_path) -> str:
     return write_folder(tmp_path / "landing", named)
 
 
-def test_a_range_becomes_one_history_per_symbol_with_reports(spark, landing, output):
+def test_a_range_becomes_one_history_per_symbol_with_reports(spark, landing, output, caplog):
+    caplog.set_level("INFO", "wickline")
     ingest.ingest_daily_files(spark, "01012024", "09012024", landing, output)
+    assert all(finding in caplog.text for finding in ("days not loaded: 3", "unreadable files: 1", "rejected rows: 1"))
     assert read_folder_texts(f"{output}/histories") == {
         "alpha.csv": f"{HEADER}ALPHA,EQ,01-01-2024,{PRICES}Alpha,EQ,02-01-2024,{PRICES}ALPHA,EQ,08-01-2024,{PRICES}",
         "b&c.csv": f"{HEADER}B&C,EQ,01-01-2024,{PRICES}",
@@ -80,6 +87,16 @@ def test_downloading_skips_weekends_and_goes_on_after_a_missing_day(spark, landi
     assert read_folder_texts(f"{output}/landing") == {name: archive[name] for name in names}
 
 
+def test_a_refused_or_broken_download_leaves_the_earlier_copy(tmp_path, monkeypatch):
+    folder = Folder(write_folder(tmp_path, {"day.csv": "earlier"}))
+    refused = HTTPError("", 503, "busy", {}, None)
+    broken = addinfourl(io.BytesIO(b"half"), {"Content-Length": "8"}, "")
+    monkeypatch.setattr("wickline.plans.download.urlopen", mock.Mock(side_effect=[refused, broken]))
+    problems = [fetch_file("https://archive.example", "day.csv", folder) for _ in range(2)]
+    assert problems == ["status 503", "the response broke off after 4 bytes"]
+    assert read_folder_texts(str(tmp_path)) == {"day.csv": "earlier"}
+
+
 def test_date_ranges(spark):
     assert DateRange.parse("28022024", "29022024", inclusive=True) == DateRange(date(2024, 2, 28), date(2024, 3, 1))
     assert DateRange.parse("08012024", "01012024").days(spark, "day").isEmpty()

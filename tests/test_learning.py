@@ -16,6 +16,7 @@ from wickline.queries.inputs import history_bars, tagged_bars
 from wickline.queries.models import FORECAST_CUTOFF, MARKS_CUTOFF
 from wickline.schemas import BAR_KEY
 from wickline.sources.outputs import Table
+from wickline.workspace import checkpoint
 
 
 def assert_scored_alike(original: pd.DataFrame, again, column: str, key=BAR_KEY) -> None:
@@ -81,6 +82,14 @@ def test_suggested_marks_beat_each_names_share_and_ignore_newer_labels(spark, da
     assert_scored_alike(scored, again, "probability", [*BAR_KEY, "pattern_name"])
 
 
+def test_suggested_marks_do_not_depend_on_partitioning(spark, data_dir):
+    proportions = marks.bar_proportions(tagged_bars(spark, data_dir))
+    # Enough copies for Spark to sample the rows when it looks for splits.
+    copies = checkpoint(proportions.selectExpr("*", "explode(sequence(1, 4)) AS copy"))
+    first, second = (marks.fit_marks(copies.repartition(count)).toDebugString.splitlines()[1:] for count in (3, 8))
+    assert first == second
+
+
 def test_paths_form_tight_clusters_whose_centres_are_written(spark, data_dir, output):
     labelled = tagged_bars(spark, data_dir)
     assigned = paths.learn_paths(labelled, output).withColumnRenamed("event_date", "trade_date")

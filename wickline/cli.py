@@ -2,14 +2,17 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from wickline.operators.bars import as_history, decode_patterns
+from wickline.learning import anomalies, candle_size, direction, marks, paths
+from wickline.operators.bars import as_history, labelled_bars, stored_bars
 from wickline.operators.cleaning import clean_quotes
 from wickline.plans import chart_data, chart_images, download, end_to_end, history, ingest, labelling
 from wickline.queries.catalog import all_queries
@@ -50,7 +53,9 @@ _DATES = (_Option("start", "first day, as DDMMYYYY"), _Option("end", "day after
 _OUTPUT = _Option("output", "folder to write to")
 _FOLDER = _Option("input", "folder of CSV files", open_folder)
 _BARS = _Option("bars", "table of stored bars", lambda spark, path: as_history(open_table(spark, path)))
-_LABELLED = _Option("bars", "table of labelled bars", lambda spark, path: decode_patterns(open_table(spark, path)))
+_CLEAN_BARS = _Option("bars", _BARS.help, lambda spark, path: stored_bars(_BARS.load(spark, path)))
+_LABELLED = _Option("bars", "table of labelled bars", lambda spark, path: labelled_bars(open_table(spark, path)))
+_CUTOFF = _Option("cutoff", "first day to hold out, as YYYY-MM-DD", lambda _, text: date.fromisoformat(text))
 _QUOTES = _table("quotes", "daily_quotes", "raw exchange rows")
 _ALL_SERIES = _Option("quotes", _QUOTES.help, lambda spark, path: clean_quotes(_QUOTES.load(spark, path), series=None))
 _RUN_ID = _Option("run-id", "name of this run; repeat it to resume after a stop", required=False)
@@ -76,6 +81,11 @@ JOBS: dict[str, tuple[Callable, Sequence[_Option]]] = {
     "catalog": (chart_data.write_catalog, (_LABELLED, _OUTPUT)),
     "draw-events": (chart_images.draw_event_charts, (_FOLDER, _OUTPUT)),
     "draw-overviews": (chart_images.draw_overview_charts, (_FOLDER, _OUTPUT)),
+    "learn-direction": (direction.learn_direction, (_CLEAN_BARS, _CUTOFF, _OUTPUT)),
+    "learn-size": (candle_size.learn_size, (_CLEAN_BARS, _CUTOFF, _OUTPUT)),
+    "learn-marks": (marks.learn_marks, (_LABELLED, _CUTOFF, _OUTPUT)),
+    "learn-paths": (paths.learn_paths, (_LABELLED, _OUTPUT)),
+    "learn-anomalies": (anomalies.learn_anomalies, (_CLEAN_BARS, _OUTPUT)),
 }
 
 STREAMS: dict[str, Callable[[SparkSession, Landing, str], StreamingQuery]] = {
@@ -91,6 +101,8 @@ STREAMS: dict[str, Callable[[SparkSession, Landing, str], StreamingQuery]] = {
 def main(arguments: Sequence[str] | None = None) -> None:
     """Parse the command line and run its command."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("wickline").setLevel(logging.INFO)
     options.run(options)
 
 
@@ -137,7 +149,6 @@ def _run_job(options: argparse.Namespace) -> None:
     job, job_options = JOBS[options.command]
     session = [spark] if "spark" in inspect.signature(job).parameters else []
     job(*session, *(option.load(spark, getattr(options, option.flag)) for option in job_options))
-    print(f"{options.command} finished; see {options.output}")
 
 
 def _run_stream(options: argparse.Namespace) -> None:

@@ -18,16 +18,29 @@ from wickline.operators.timeline import BY_SYMBOL
 from wickline.schemas import BAR_KEY
 from wickline.workspace import checkpoint
 
+
+def _share_level(part: str) -> str:
+    """A part of the bar's range, in 40 steps."""
+    return f"ceil(40 * greatest({clipped_ratio(part, 'bar_range')}, 0))"
+
+
+def _ratio_level(size: str, yardstick: str) -> str:
+    """Any ratio in 18 steps on either side of zero, which are finest for small ratios."""
+    return f"sign({size}) * sign({yardstick}) * ceil(18 * try_divide(abs({size}), abs({size}) + abs({yardstick})))"
+
+
+# Spark takes a tree's candidate splits from a sample of the rows. With only a few levels per feature every
+# sample shows the same ones, so the model does not depend on how the rows are partitioned.
 PROPORTIONS = {
-    "body_share": clipped_ratio("body", "bar_range"),
-    "upper_share": clipped_ratio("upper_shadow", "bar_range"),
-    "lower_share": clipped_ratio("lower_shadow", "bar_range"),
-    "relative_range": clipped_ratio("bar_range", "10 * negligible", 5),
+    "body_share": _share_level("body"),
+    "upper_share": _share_level("upper_shadow"),
+    "lower_share": _share_level("lower_shadow"),
     "turn": "sign(close - open) - sign(prior_close - prior_open)",
-    "overshoot": clipped_ratio("open - prior_close", "prior_close - prior_open", 5),
-    "retracement": clipped_ratio("close - prior_close", "prior_open - prior_close", 5),
-    "step": clipped_ratio("close - prior_close", "bar_range", 5),
-    "trend": clipped_ratio("prior_close - older_close", "older_close"),
+    "overshoot": _ratio_level("open - prior_close", "prior_close - prior_open"),
+    "retracement": _ratio_level("close - prior_close", "prior_open - prior_close"),
+    "step": "sign(close - prior_close)",
+    "gap": "sign(open - prior_close)",
+    "trend": "sign(prior_close - older_close)",
 }
 _FEATURE_KINDS = {
     "ml_attr": {
@@ -53,7 +66,7 @@ def bar_proportions(bars: DataFrame) -> DataFrame:
 
 def fit_marks(proportions: DataFrame) -> DecisionTreeRegressionModel:
     """Fit the tree on the output of ``bar_proportions``."""
-    tree = DecisionTreeRegressor(maxDepth=10, minInstancesPerNode=25, seed=0)
+    tree = DecisionTreeRegressor(maxDepth=10, maxBins=256, minInstancesPerNode=25, seed=0)
     return tree.fit(_examples(proportions).selectExpr("features", "double(stored) AS label"))
 
 

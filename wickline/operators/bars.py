@@ -18,9 +18,11 @@ INCONSISTENT = "high_price < greatest(open_price, close_price) OR low_price > le
 
 def as_history(rows: DataFrame) -> DataFrame:
     """Check that a table is a bar history. One without ``row_id`` gets a repeatable stand-in for it."""
-    if "row_id" not in rows.columns:
-        rows = derive(rows, row_id="xxhash64(*)")
-    return require_schema(rows, "bar_history")
+    return require_schema(_with_row_id(rows), "bar_history")
+
+
+def _with_row_id(rows: DataFrame) -> DataFrame:
+    return rows if "row_id" in rows.columns else derive(rows, row_id="xxhash64(*)")
 
 
 def stored_bars(rows: DataFrame) -> DataFrame:
@@ -41,6 +43,11 @@ def decode_patterns(bars: DataFrame) -> DataFrame:
     return bars.withColumn("patterns", names_from_json(F.col("patterns")))
 
 
+def labelled_bars(rows: DataFrame) -> DataFrame:
+    """``stored_bars`` of a labelled history, with each bar's names as the list ``patterns``."""
+    return decode_patterns(stored_bars(_with_row_id(rows)))
+
+
 def weekly_candles(bars: DataFrame) -> DataFrame:
     """One candle per symbol and week from Monday to Sunday in which it has a bar."""
     return bars.groupBy("symbol", F.trunc("trade_date", "week").alias("week_start")).agg(

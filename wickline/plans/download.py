@@ -40,14 +40,14 @@ def download_daily_files(
     def fetch_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         target = Folder(landing)
         for batch in batches:
-            problems = [_fetch(archive_url, name, target) for name in batch["file_name"].to_pylist()]
+            problems = [fetch_file(archive_url, name, target) for name in batch["file_name"].to_pylist()]
             yield batch.append_column("problem", pa.array(problems, pa.string()))
 
     attempts = files.mapInArrow(fetch_partition, "file_date date, file_name string, problem string")
     return replace_table(attempts, f"{output}/attempts")
 
 
-def _fetch(archive_url: str, name: str, target: Folder) -> str | None:
+def fetch_file(archive_url: str, name: str, target: Folder) -> str | None:
     """Save one file, or tell why the archive did not deliver it."""
     request = Request(f"{archive_url.rstrip('/')}/{name}", headers=_REQUEST_HEADERS)
     try:

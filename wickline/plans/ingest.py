@@ -13,7 +13,7 @@ from wickline.operators.csv_scan import BAR_FILE, EXCHANGE_FILE, file_report, re
 from wickline.operators.joins import look_up
 from wickline.operators.rows import aggregate, derive, first_per_key
 from wickline.operators.trades import clean_trades, daily_bars
-from wickline.plans.reporting import quarantine, run_on_scan
+from wickline.plans.reporting import quarantine, run_on_scan, write_report
 from wickline.schemas import BAR_COLUMNS, BAR_KEY, SchemaError
 from wickline.sources.csv_files import bar_line, scan_folder, write_lines
 from wickline.sources.outputs import Output, replace_table
@@ -31,12 +31,13 @@ def ingest_daily_files(spark: SparkSession, start: str, end: str, landing: str,
     """
     days = DateRange.parse(start, end)
     histories = f"{output}/histories"
+    not_loaded = "status IN ('missing', 'unreadable')"
 
     def load(scan: DataFrame) -> None:
         run_together(
             spark,
             lambda: _append_to_histories(_first_arrivals(scan), histories),
-            lambda: replace_table(_day_report(scan, days), f"{output}/days"),
+            lambda: write_report(_day_report(scan, days), f"{output}/days", "days not loaded", not_loaded),
         )
 
     run_on_scan(scan_daily_files(spark, landing, days), output, load)
@@ -66,7 +67,7 @@ def ingest_downloads(downloads: DataFrame, start: str, end: str, output: str) ->
         bars, *_ = run_together(
             downloads.sparkSession,
             lambda: replace_table(firsts.select("board", *BAR_COLUMNS, "download_id"), f"{output}/bars"),
-            lambda: replace_table(download_statuses(scan), f"{output}/downloads"),
+            lambda: write_report(download_statuses(scan), f"{output}/downloads", "bad downloads", "status != 'loaded'"),
             lambda: quarantine(rejected_lines(scan, DOWNLOAD_KEY), f"{output}/rejected_lines"),
         )
     return bars

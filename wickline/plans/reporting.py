@@ -1,5 +1,6 @@
 """The side outputs that every job leaves, so that no input goes missing unnoticed."""
 
+import logging
 from collections.abc import Callable
 from typing import TypeVar
 
@@ -8,20 +9,35 @@ from pyspark.sql import DataFrame
 from wickline.operators.csv_scan import file_report, rejected_lines, valid_lines
 from wickline.operators.rows import derive, first_per_key
 from wickline.operators.timeline import BY_FILE
-from wickline.sources.outputs import Table
+from wickline.sources.outputs import Table, Version
 from wickline.workspace import cached, run_together
 
+_log = logging.getLogger(__name__)
+
 Result = TypeVar("Result")
 
 
 def quarantine(rejected: DataFrame, path: str, token: str | None = None) -> None:
     """Replace a table of rejected rows. They are rebalanced, or each input split would leave a tiny file."""
-    Table(rejected.sparkSession, path).replace(rejected.hint("rebalance"), token)
+    table = Table(rejected.sparkSession, path)
+    _log_count("rejected rows", table, table.replace(rejected.hint("rebalance"), token))
 
 
 def add_to_quarantine(rejected: DataFrame, path: str, token: str) -> None:
     """Append the rejected rows of one load or batch to those of the earlier ones."""
-    Table(rejected.sparkSession, path).append(rejected.hint("rebalance"), token)
+    table = Table(rejected.sparkSession, path)
+    _log_count("rejected rows", table, table.append(rejected.hint("rebalance"), token))
+
+
+def write_report(report: DataFrame, path: str, finding: str, condition: str = "true") -> None:
+    """Replace a report, and log how many of its rows meet the condition of a ``finding``."""
+    table = Table(report.sparkSession, path)
+    _log_count(finding, table, table.replace(report), condition)
+
+
+def _log_count(finding: str, table: Table, version: Version, condition: str = "true") -> None:
+    if _log.isEnabledFor(logging.INFO) and (count := table.read_version(version).where(condition).count()):
+        _log.info("%s: %d, listed in %s", finding, count, version.folder)
 
 
 def file_bars(scan: DataFrame) -> DataFrame:
@@ -34,12 +50,11 @@ def run_on_scan(scan: DataFrame, output: str, work: Callable[[DataFrame], Result
 
     The files are read and parsed once for all of them.
     """
-    spark = scan.sparkSession
     with cached(derive(scan, line="IF(verdict = 'valid', NULL, line)")) as kept:
         result, *_ = run_together(
-            spark,
+            scan.sparkSession,
             lambda: work(kept),
-            lambda: Table(spark, f"{output}/files").replace(file_report(kept)),
+            lambda: write_report(file_report(kept), f"{output}/files", "unreadable files", "problem IS NOT NULL"),
             lambda: quarantine(rejected_lines(kept), f"{output}/rejected_lines"),
         )
     return result

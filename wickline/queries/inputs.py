@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wickline.operators.bars import decode_patterns, stored_bars
+from wickline.operators.bars import labelled_bars, stored_bars
 from wickline.sources.folders import unpack_files
 from wickline.sources.tables import read_table, read_text_table
 from wickline.workspace import scratch_folder
@@ -23,7 +23,7 @@ def history_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tagged_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """One bar per symbol and date of the labelled history, with its stored names as ``patterns``."""
-    return decode_patterns(stored_bars(read_table(spark, data_dir, "tagged_bars")))
+    return labelled_bars(read_table(spark, data_dir, "tagged_bars"))
 
 
 def unpacked_folder(spark: SparkSession, data_dir: str, table: str) -> str:

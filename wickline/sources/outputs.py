@@ -6,6 +6,7 @@ as it was. A write may carry a token; repeating a token is a no-op, which makes
 One job at a time may write to an output.
 """
 
+import logging
 import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -18,6 +19,8 @@ from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 from wickline.operators.rows import last_per_key
 from wickline.sources.storage import Storage
 
+_log = logging.getLogger(__name__)
+
 FULL, APPEND, UPSERT = "full", "append", "upsert"
 VERSION_COLUMN = "_version"
 _DELETED_COLUMN = "_deleted"
@@ -102,6 +105,7 @@ class Output:
         version = Version(number, kind, token, f"{self.path}/{name}")
         yield version
         self._storage.touch(f"{version.folder}/{SUCCESS_MARKER}")
+        _log.info("wrote %s", version.folder)
 
 
 class Table(Output):
@@ -162,6 +166,7 @@ class Table(Output):
 
     def _write(self, rows: DataFrame, kind: str, token: str | None) -> Version:
         if token is not None and (done := self.find(token)):
+            _log.info("skipped %s, which an earlier attempt wrote", done.folder)
             return done
         with self.writing(kind, token) as version:
             stamped = rows if kind == FULL else rows.withColumn(VERSION_COLUMN, F.lit(version.number))

@@ -10,7 +10,7 @@ from wickline.plans.reporting import add_to_quarantine
 from wickline.schemas import BAR_KEY, BAR_VALUES
 from wickline.sources.outputs import Table
 from wickline.streaming.landing import Landing
-from wickline.workspace import cached, run_together
+from wickline.workspace import cached, run_together, session_setting
 
 
 def start_ingest(spark: SparkSession, landing: Landing, output: str) -> StreamingQuery:
@@ -79,7 +79,7 @@ def _snapshot_table(spark: SparkSession, output: str) -> Table:
     return Table(spark, f"{output}/snapshot", BY_LISTING.keys)
 
 
-def start_monitor(spark: SparkSession, landing: Landing, output: str) -> StreamingQuery:
+def start_monitor(spark: SparkSession, landing: Landing, output: str, state_partitions: int = 4) -> StreamingQuery:
     """Keep each arrival day's files, invalid rows and late rows counted in ``output/monitor``.
 
     Streams cannot count distinct values, so Spark's state holds one row per day and file, and each batch
@@ -113,7 +113,9 @@ def start_monitor(spark: SparkSession, landing: Landing, output: str) -> Streami
         # A repeated batch must run again to save its state. Writing the same totals twice does no harm.
         monitor.replace(days)
 
-    return landing.start(per_file, output, apply, mode="complete")
+    # Every partition of the state writes files in every batch, and this state is small.
+    with session_setting(spark, "spark.sql.shuffle.partitions", state_partitions):
+        return landing.start(per_file, output, apply, mode="complete")
 
 
 def read_monitor(spark: SparkSession, output: str) -> DataFrame:

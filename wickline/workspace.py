@@ -52,6 +52,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
+    """Change a setting for a ``with`` block. A stream that is started in the block keeps the changed value."""
+    original = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, original)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Run independent Spark actions side by side, and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:
