@@ -1,15 +1,18 @@
 """Loads into a stored history: reruns, restarts and later loads."""
 
 import random
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.builders import DOJI_CANDLE, WARM_UP, bar_rows, bars, day, frame, numbered, quote_row, quotes, random_candles
 from tests.comparing import assert_same_rows
 from tests.stopping import stopped_at
+from wickline.operators.cleaning import clean_quotes
 from wickline.operators.context import Span
 from wickline.operators.patterns import with_labels
-from wickline.operators.revision import rows_near_changes
+from wickline.operators.revision import covering_dates, rows_near_changes
 from wickline.operators.rows import derive
 from wickline.plans import history
 from wickline.plans.end_to_end import run_all_stages
@@ -76,6 +79,15 @@ def test_relabelling_load_after_load_equals_labelling_from_scratch(spark, output
     assert_same_rows(history_table(spark, output).read().collect(), expected.collect())
 
 
+def test_a_history_is_stored_so_that_a_load_can_skip_other_months(spark, output):
+    feed = quotes(spark, FEED)
+    history.merge_quotes(bars(spark, {"A": random_candles(0, 700), "B": random_candles(1, 700)}), feed, output)
+    for file in Path(output, "history").glob("*/*.parquet"):
+        dates = pq.read_table(file)["trade_date"].to_pylist()
+        assert dates == sorted(dates)
+    assert 0 < history_table(spark, output).read().where(covering_dates(clean_quotes(feed))).count() < 140
+
+
 def test_only_the_neighbourhood_of_a_change_is_read_again(spark):
     rows = bars(spark, {"A": random_candles(0, 2000), "B": random_candles(1, 2000)})
     marked = derive(rows, changed=f"symbol = 'A' AND trade_date = DATE '{day(1000)}'")

@@ -1,8 +1,9 @@
 WITH {{bars}},
-closed AS (SELECT *, list_avg([open_price, high_price, low_price, close_price]::DOUBLE[]) AS ha_close FROM bars),
+closed AS (SELECT *, list_sum([open_price, high_price, low_price, close_price])::DOUBLE / 4 AS ha_close FROM bars),
 opened AS (
     SELECT *, list_reduce(
-        [first((open_price::DOUBLE + close_price) / 2) OVER w] || (list(ha_close) OVER w)[:i], lambda a, b: (a + b) / 2
+        [first(list_sum([open_price, close_price])::DOUBLE / 2) OVER w] || (list(ha_close) OVER w)[:i],
+        lambda a, b: (a + b) / 2
     ) AS ha_open
     FROM closed WINDOW w AS (PARTITION BY symbol ORDER BY i)
 )

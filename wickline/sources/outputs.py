@@ -109,11 +109,15 @@ class Output:
 
 
 class Table(Output):
-    """A versioned Parquet table. With a ``key``, whose columns are never null, it accepts upserts."""
+    """A versioned Parquet table. With a ``key``, whose columns are never null, it accepts upserts.
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()):
+    With ``sorted_by``, every file is written in that column's order, so that a filter on it skips most pages.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), sorted_by: str | None = None):
         super().__init__(spark, path)
         self.key = list(key)
+        self.sorted_by = sorted_by
         self._schemas: dict[Version, StructType] = {}
 
     def replace(self, rows: DataFrame, token: str | None = None) -> Version:
@@ -168,6 +172,8 @@ class Table(Output):
         if token is not None and (done := self.find(token)):
             _log.info("skipped %s, which an earlier attempt wrote", done.folder)
             return done
+        if self.sorted_by:
+            rows = rows.sortWithinPartitions(self.sorted_by)
         with self.writing(kind, token) as version:
             stamped = rows if kind == FULL else rows.withColumn(VERSION_COLUMN, F.lit(version.number))
             stamped.write.parquet(version.folder)

@@ -67,7 +67,7 @@ def _keep_current(
 ) -> StreamingQuery:
     """Start a job whose ``find_events`` gives each bar a struct ``event``, or null, from the bars within ``span``."""
     spark = arriving.sparkSession
-    stored, events = Table(spark, f"{output}/bars"), _event_table(spark, output)
+    stored, events = Table(spark, f"{output}/bars", sorted_by="trade_date"), _event_table(spark, output)
 
     def revise(rows: DataFrame, token: str) -> None:
         values = {name: f"min_by({name}, row_id)" for name in rows.drop(*BAR_KEY, "changed").columns}

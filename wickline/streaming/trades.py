@@ -20,7 +20,7 @@ def start_candles(
     ``output/trades``, and a batch rebuilds the candles that it touches from there, so a trade that is
     repeated in another batch still counts once. Candles appear at once and grow until their grace is over.
     """
-    timely, late = Table(spark, f"{output}/trades"), Table(spark, f"{output}/late_trades")
+    timely, late = Table(spark, f"{output}/trades", sorted_by="window_start"), Table(spark, f"{output}/late_trades")
     candles = _candle_table(spark, output)
 
     def update_candles(arrived: DataFrame, token: str) -> None:
