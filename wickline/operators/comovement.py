@@ -86,8 +86,9 @@ def _link_tile(tile: pa.Table, min_correlation: float, min_days: int) -> pa.Tabl
     """Per linked symbol of a pair of blocks: its links there, and one symbol that stands for its group."""
     block, partner = tile["block"].to_numpy(), tile["partner"].to_numpy()
     left, right = np.flatnonzero(block <= partner), np.flatnonzero(block >= partner)
-    correlations = _correlations(_Returns(tile.take(left)), _Returns(tile.take(right)), min_days)
-    is_link = correlations >= min_correlation
+    days, symbols_per_day = np.unique(_Returns(tile).day, return_counts=True)
+    sides = (_Returns(tile.take(left)), _Returns(tile.take(right)))
+    is_link = _correlations(*sides, days[symbols_per_day > 1], min_days) >= min_correlation
     rows, columns = np.nonzero(np.triu(is_link, 1) if block[0] == partner[0] else is_link)
     ends, other_ends = left[rows], right[columns]
 
@@ -98,9 +99,8 @@ def _link_tile(tile: pa.Table, min_correlation: float, min_days: int) -> pa.Tabl
     return pa.table({"node": symbols.take(linked), "other": symbols.take(leaders[linked]), "links": links[linked]})
 
 
-def _correlations(left: _Returns, right: _Returns, min_days: int) -> np.ndarray:
+def _correlations(left: _Returns, right: _Returns, days: np.ndarray, min_days: int) -> np.ndarray:
     """Pearson's r of every pair over its common days; NaN with too few of them, or for constant returns."""
-    days = np.intersect1d(left.day, right.day)
     count, sum_x, sum_y, sum_xx, sum_yy, sum_xy = sums = np.zeros((6, left.symbols, right.symbols))
     for start in range(0, len(days), _DAYS_PER_PRODUCT):
         x, has_x = left.matrices(days[start : start + _DAYS_PER_PRODUCT])

@@ -34,7 +34,7 @@ def rows_near_changes(rows: DataFrame, span: Span) -> Iterator[DataFrame]:
         yield rows
         return
     placed = derive(rows, period=_PERIOD)
-    with cached(_periods_within_reach(placed, span.before + span.after)) as periods:
+    with cached(_periods_within_reach(placed, span.before + span.after), eager=False) as periods:
         nearby = placed.where(_date_ranges(periods)).join(periods, list(_BY_PERIOD.bar_key), "left_semi")
         yield nearby.drop("period")
 

@@ -42,7 +42,7 @@ def _loading(initial: DataFrame, quotes: DataFrame, output: str, load_id: str |
     """What all loads start with: create the table if it is absent, parse the quotes once, quarantine bad ones."""
     table = Table(quotes.sparkSession, f"{output}/history", BAR_KEY, sorted_by="trade_date")
     token = f"load-{load_id or uuid.uuid4().hex}"
-    with cached(judge_quotes(quotes)) as judged:
+    with cached(judge_quotes(quotes), eager=False) as judged:
         run_together(
             quotes.sparkSession,
             lambda: table.exists() or table.replace(initial),

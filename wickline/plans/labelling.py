@@ -62,6 +62,6 @@ def import_labelled_folder(spark: SparkSession, folder: str, output: str) -> Dat
 
     def load(scan: DataFrame) -> DataFrame:
         bars = decode_patterns(valid_lines(scan)).select("file_path", *BAR_COLUMNS, "patterns")
-        return replace_table(bars.hint("rebalance"), f"{output}/bars")
+        return replace_table(bars, f"{output}/bars")
 
     return run_on_scan(scan_folder(spark, folder, LABELLED_FILE, has_csv_extension), output, load)

@@ -42,11 +42,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute ``rows`` once for all the actions in a ``with`` block. Lost partitions are recomputed."""
+def cached(rows: DataFrame, eager: bool = True) -> Iterator[DataFrame]:
+    """Compute ``rows`` once for all the actions in a ``with`` block. Lost partitions are recomputed.
+
+    They are computed at once if ``eager``, or actions that run side by side would block each other's tasks.
+    """
     rows.persist()
     try:
-        rows.count()
+        if eager:
+            rows.count()
         yield rows
     finally:
         rows.unpersist()
