@@ -37,6 +37,14 @@ def test_a_token_is_written_once_even_after_compaction(spark, output):
     assert sorted(map(tuple, spark.read.parquet(table.current_folder()).collect())) == contents(table)
 
 
+def test_a_large_table_is_not_rewritten_for_a_small_change(spark, output):
+    table = Table(spark, output)
+    table.replace(spark.range(50_000).selectExpr("int(id) AS k", "md5(string(id)) AS v"))
+    table.append(pairs(spark, (-1, "new")))
+    table.compact()
+    assert [version.kind for version in table.live_versions()] == ["full", "append"]
+
+
 def test_upserts_insert_replace_and_delete(spark, output):
     table = Table(spark, output, ["k"])
     table.replace(pairs(spark, (1, "a"), (2, "b"), (3, "c")))

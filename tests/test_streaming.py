@@ -1,5 +1,6 @@
 """Streaming jobs give the batch result, whatever the order of their input and wherever they are stopped."""
 
+import os
 import random
 from pathlib import Path
 
@@ -7,7 +8,18 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.awkward_tables import write_awkward_tables
-from tests.builders import DOJI_CANDLE, QUIET_CANDLE, WARM_UP, bar_rows, day, numbered, write_parquet
+from tests.builders import (
+    DOJI_CANDLE,
+    QUIET_CANDLE,
+    WARM_UP,
+    bar_rows,
+    day,
+    exchange_text,
+    numbered,
+    quote_row,
+    write_folder,
+    write_parquet,
+)
 from tests.comparing import assert_matches_sql, assert_same_rows, duckdb_over
 from tests.stopping import stopped_at
 from wickline.queries.catalog import stated_sql
@@ -70,6 +82,22 @@ def test_shuffled_batches_with_a_stop_give_the_stated_result(spark, tables, outp
         assert 0 < trades.read_late_trades(spark, output).count() == total - in_candles
 
 
+def test_daily_csv_files_are_ingested_as_they_land(spark, tmp_path, output):
+    deliveries = {
+        "monday.csv": exchange_text([quote_row("B", day(0), low_price="-"), quote_row("A", day(0))]),
+        "resent/monday.csv": exchange_text([quote_row("A", day(0), (1, 1, 1, 1)), quote_row("B", day(0))]),
+        "from an old backup.csv": "a made-up error page",
+    }
+    for (path, text), modified in zip(deliveries.items(), (1_700_000_000, 1_700_000_001, 1_000_000_000)):
+        folder = write_folder(tmp_path / "landing", {path: text})
+        os.utime(Path(folder, path), (modified, modified))
+        quotes.start_file_ingest(spark, Landing(folder), output).awaitTermination()
+    history = quotes.read_history(spark, output).select("symbol", "close_price", "source_file")
+    assert_same_rows(history.collect(), [("A", 102, "monday.csv"), ("B", 102, "monday.csv")])
+    reasons = sorted(row.reason.partition(":")[0] for row in Table(spark, f"{output}/rejected").read().collect())
+    assert reasons == ["bad_low", "missing columns"]
+
+
 def test_a_late_bar_withdraws_an_event(spark, output):
     rows = numbered(bar_rows("A", [*WARM_UP, QUIET_CANDLE, (103, 104, 98, 99)], step=2), "row_id")
     feed = Feed(spark, events.start_labelling, "bar_history", output)

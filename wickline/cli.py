@@ -90,6 +90,7 @@ JOBS: dict[str, tuple[Callable, Sequence[_Option]]] = {
 
 STREAMS: dict[str, Callable[[SparkSession, Landing, str], StreamingQuery]] = {
     "stream-ingest": quotes.start_ingest,
+    "stream-ingest-files": quotes.start_file_ingest,
     "stream-snapshot": quotes.start_snapshot,
     "stream-monitor": quotes.start_monitor,
     "stream-labels": events.start_labelling,
@@ -122,7 +123,7 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(f"--{option.flag}", dest=option.flag, help=option.help, required=option.required)
     for name, start in STREAMS.items():
         command = add(name, _run_stream, start)
-        command.add_argument("--input", required=True, help="folder in which Parquet files land")
+        command.add_argument("--input", required=True, help="folder in which the files land")
         command.add_argument("--output", required=True, help=_OUTPUT.help)
         command.add_argument("--files-per-batch", type=int, help="most files to take at once")
         command.add_argument("--interval", help="keep running at this pace, such as '1 minute'")

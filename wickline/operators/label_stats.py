@@ -76,11 +76,12 @@ def pattern_cooccurrence(bars: DataFrame, max_lag: int = 4) -> DataFrame:
         totals = counts.where(" AND ".join(f"{name} IS NULL" for name in open_names))
         return totals.drop(*open_names).withColumnRenamed("pair_count", total)
 
+    one_row_per_lag = margin("per_lag", "first_name", "second_name")
     return (
         counts.where("bar_lag > 0 OR first_name != second_name")
         .join(margin("with_first", "second_name"), ["bar_lag", "first_name"])
         .join(margin("with_second", "first_name"), ["bar_lag", "second_name"])
-        .join(F.broadcast(margin("per_lag", "first_name", "second_name")), "bar_lag")
+        .join(F.broadcast(one_row_per_lag), "bar_lag")
         .selectExpr(*counts.columns, "double(pair_count) * per_lag / (double(with_first) * with_second) AS lift")
     )
 

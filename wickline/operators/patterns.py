@@ -122,6 +122,7 @@ def _earlier_values(detector: Detector, columns: list[str]) -> list[tuple[str, i
 def signal_names(registry: Registry = BUILT_IN, test: str = "!= 0") -> Column:
     """The names of the detectors whose signal passes a SQL ``test``, in registry order."""
     names = (f"IF({detector.column} {test}, '{detector.name}', NULL)" for detector in registry)
+    # Unlike array_remove, array_compact ends the generated method, which would grow too long to be compiled.
     return F.expr(f"array_compact(array({', '.join(names)}))")
 
 

@@ -44,6 +44,7 @@ class ShapeIndex:
     @classmethod
     def build(cls, shapes: DataFrame, cell_size: int, effort: float) -> "ShapeIndex":
         """From the number of shapes per ``day`` and a sample of them, chosen by the random ``draw``."""
+        # One count per calendar day.
         days, counts = np.array(sorted(shapes.groupBy("day").count().collect())).T
         shapes_through, total = np.cumsum(counts), int(counts.sum())
         pivot_count = min(math.ceil(math.sqrt(total / cell_size)), _MOST_PIVOTS)

@@ -8,9 +8,10 @@ One job at a time may write to an output.
 
 import logging
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,6 +48,7 @@ class Output:
         self.spark = spark
         self.path = path.rstrip("/")
         self._storage = Storage(spark)
+        self._known_complete: set[Version] = set()
 
     def _attempts(self) -> list[Version]:
         names = filter(None, map(_FOLDER_NAME.fullmatch, self._storage.children(self.path)))
@@ -54,7 +56,9 @@ class Output:
         return sorted(attempts, key=lambda attempt: attempt.number)
 
     def _is_complete(self, attempt: Version) -> bool:
-        return self._storage.exists(f"{attempt.folder}/{SUCCESS_MARKER}")
+        if attempt not in self._known_complete and self._storage.exists(f"{attempt.folder}/{SUCCESS_MARKER}"):
+            self._known_complete.add(attempt)
+        return attempt in self._known_complete
 
     def find(self, token: str) -> Version | None:
         """The complete write with this token, if there is one."""
@@ -119,6 +123,7 @@ class Table(Output):
         self.key = list(key)
         self.sorted_by = sorted_by
         self._schemas: dict[Version, StructType] = {}
+        self._size = cache(lambda version: self._storage.size(version.folder))
 
     def replace(self, rows: DataFrame, token: str | None = None) -> Version:
         """Make ``rows`` the whole table."""
@@ -134,10 +139,17 @@ class Table(Output):
             raise ValueError(f"the table at {self.path} needs a key for upserts")
         return self._write(rows.withColumnRenamed(deleted, _DELETED_COLUMN) if deleted else rows, UPSERT, token)
 
-    def compact(self, beyond: int = 1) -> None:
-        """Fold the table into one full version, plain Parquet, if it is made of more than ``beyond``."""
-        if len(self.live_versions()) > beyond:
-            self.replace(self.read())
+    def compact(self, beyond: int = 1, reduce: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Fold the table into one full version, plain Parquet, passing its rows through ``reduce`` if given.
+
+        This waits until there are more than ``beyond`` versions and the later ones weigh a tenth of the
+        first, so that the cost of rewriting stays in proportion to what was added.
+        """
+        live = self.live_versions()
+        if len(live) > beyond:
+            first, *later = map(self._size, live)
+            if 10 * sum(later) >= first:
+                self.replace(reduce(self.read()) if reduce else self.read())
 
     def read(self, before: Version | None = None, with_version: bool = False) -> DataFrame:
         """The current rows, or those just before a version was written.

@@ -1,4 +1,4 @@
-"""Folders in which Parquet files land, and how the streaming jobs consume them.
+"""Folders in which files land, and how the streaming jobs consume them.
 
 The jobs keep their state in their own tables rather than behind a watermark, so no row is ever too late
 to count. Every write carries the id of its batch. Spark repeats an interrupted batch under the same id,
@@ -11,7 +11,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from wickline.schemas import TABLES, to_ddl
 from wickline.sources.storage import Storage
@@ -34,11 +34,19 @@ class Landing:
     compact_beyond: int = 30
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
-        """The rows of the arriving files as a stream, under the declared schema of a table."""
-        reader = spark.readStream.schema(to_ddl(TABLES[table]))
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.parquet(self.folder)
+        """The rows of the arriving Parquet files as a stream, under the declared schema of a table."""
+        return self._reader(spark, to_ddl(TABLES[table])).parquet(self.folder)
+
+    def read_texts(self, spark: SparkSession) -> DataFrame:
+        """The arriving files at any depth as a stream of ``file_path``, ``modified_at`` and ``file_text``."""
+        reader = self._reader(spark, "path string, modificationTime timestamp, length bigint, content binary")
+        files = reader.load(self.folder, format="binaryFile", recursiveFileLookup=True)
+        return files.selectExpr("path AS file_path", "modificationTime AS modified_at", "string(content) AS file_text")
+
+    def _reader(self, spark: SparkSession, schema: str) -> DataStreamReader:
+        # By default, Spark would ignore a file whose time is a week before that of the newest.
+        reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+        return reader.option("maxFilesPerTrigger", self.files_per_batch) if self.files_per_batch else reader
 
     def start(
         self, rows: DataFrame, output: str, apply: Callable[[DataFrame, str], None], mode: str = "append"

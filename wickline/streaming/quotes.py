@@ -1,9 +1,13 @@
 """Streaming jobs over raw exchange rows."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from wickline.functions.paths import base_name
 from wickline.operators.cleaning import accepted_quotes, clean_quotes, filter_series, judge_quotes, rejected_quotes
+from wickline.operators.csv_scan import EXCHANGE_FILE, rejected_lines, scan_texts, scanned_files, valid_lines
 from wickline.operators.rows import aggregate, derive, first_per_key, last_per_key
 from wickline.operators.timeline import BY_LISTING
 from wickline.plans.reporting import add_to_quarantine
@@ -19,25 +23,55 @@ def start_ingest(spark: SparkSession, landing: Landing, output: str) -> Streamin
     A batch only appends, so its cost does not grow with the history. ``read_history`` settles the bars
     that arrived more than once.
     """
-    history = Table(spark, f"{output}/history")
 
-    def apply(judged: DataFrame, token: str) -> None:
-        bars = filter_series(accepted_quotes(judged)).select(*BAR_KEY, *BAR_VALUES, "quote_id", "source_file")
-        with cached(judged):
-            run_together(
-                spark,
-                lambda: history.append(bars, token),
-                lambda: add_to_quarantine(rejected_quotes(judged), f"{output}/rejected", token),
-            )
-        if len(history.live_versions()) > landing.compact_beyond:
-            history.replace(read_history(spark, output))
+    def separate(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return accepted_quotes(judged), rejected_quotes(judged)
+
+    return _ingest(judge_quotes(landing.read(spark, "daily_quotes")), separate, landing, output)
+
+
+def start_file_ingest(spark: SparkSession, landing: Landing, output: str) -> StreamingQuery:
+    """Clean the exchange's own CSV files into ``output/history`` as they land; see ``start_ingest``.
+
+    A line's ``quote_id`` is made from the time of its file and its place in it. Bad lines, and the headers
+    of unreadable files, go to ``output/rejected``. A file that is sent again needs a path of its own.
+    """
+
+    def separate(scan: DataFrame) -> tuple[DataFrame, DataFrame]:
+        lines = derive(valid_lines(scan), quote_id="shiftleft(unix_seconds(modified_at), 30) + line_no")
+        unreadable = scanned_files(scan).selectExpr("file_path", "problem AS reason", "header AS line")
+        rejected = rejected_lines(scan).unionByName(unreadable.dropna(subset="reason"), allowMissingColumns=True)
+        return lines.withColumn("source_file", base_name("file_path")), rejected
 
-    return landing.start(judge_quotes(landing.read(spark, "daily_quotes")), output, apply)
+    return _ingest(scan_texts(landing.read_texts(spark), EXCHANGE_FILE), separate, landing, output)
 
 
 def read_history(spark: SparkSession, output: str) -> DataFrame:
-    """The history of ``start_ingest``: one bar per symbol and date, from the row that was sent first."""
-    return first_per_key(Table(spark, f"{output}/history").read(), BAR_KEY, "quote_id")
+    """The history of either ingest: one bar per symbol and date, from the row that was sent first."""
+    return _first_sent(Table(spark, f"{output}/history").read())
+
+
+def _first_sent(bars: DataFrame) -> DataFrame:
+    return first_per_key(bars, BAR_KEY, "quote_id")
+
+
+def _ingest(
+    rows: DataFrame, separate: Callable[[DataFrame], tuple[DataFrame, DataFrame]], landing: Landing, output: str
+) -> StreamingQuery:
+    history = Table(rows.sparkSession, f"{output}/history")
+
+    def apply(batch: DataFrame, token: str) -> None:
+        accepted, rejected = separate(batch)
+        bars = filter_series(accepted).select(*BAR_KEY, *BAR_VALUES, "quote_id", "source_file")
+        with cached(batch):
+            run_together(
+                rows.sparkSession,
+                lambda: history.append(bars, token),
+                lambda: add_to_quarantine(rejected, f"{output}/rejected", token),
+            )
+        history.compact(landing.compact_beyond, _first_sent)
+
+    return landing.start(rows, output, apply)
 
 
 def start_snapshot(spark: SparkSession, landing: Landing, output: str) -> StreamingQuery:
