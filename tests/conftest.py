@@ -16,6 +16,7 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.ui.explainMode": "simple",
         "spark.driver.memory": "6g",
         # Without Hadoop's native library, the default manager starts several processes per checkpoint file.
         "spark.sql.streaming.checkpointFileManagerClass": (

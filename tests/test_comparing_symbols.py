@@ -43,6 +43,14 @@ def test_links_need_enough_common_days_and_returns_that_vary(spark):
     )
 
 
+def test_histories_that_just_overlap_meet_even_in_blocks_of_one(spark):
+    walk = random_candles(0, 200)
+    spans = {"A": (0, 60), "B": (29, 120), "C": (90, 200)}
+    rows = [row for symbol, (first, end) in spans.items() for row in bar_rows(symbol, walk[first:end], first)]
+    clusters = comovement_clusters(frame(spark, "bar_history", rows), min_days=30, block_size=1)
+    assert_same_rows(clusters.collect(), [("A", "A", 2, 1), ("B", "A", 2, 1), ("C", "C", 1, 0)])
+
+
 def true_distances(history) -> dict[str, dict[tuple, float]]:
     """For each symbol whose last bar has a shape, the distance to every candidate."""
     shapes, latest = {}, []

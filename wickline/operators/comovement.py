@@ -1,15 +1,14 @@
 """Clusters of symbols whose daily returns move together.
 
-An exact correlation threshold leaves no pair that can be ruled out unseen, but pairs need not be rows.
-Symbols are dealt into blocks, and each pair of blocks is one task that correlates them by matrix products.
-A task returns one row per linked symbol, however many links it found.
+Symbols are dealt into blocks by the day on which they start. A task correlates two blocks by matrix
+products, and receives only those symbols of the earlier block that traded long enough to overlap the later
+one. Pairs are never rows: a task returns one row per linked symbol, however many links it found.
 """
 
-import math
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wickline.operators.components import connected_components
 from wickline.operators.joins import look_up
@@ -33,14 +32,10 @@ def comovement_clusters(
     """
     prior = f"lag(close_price) {BY_SYMBOL.over}"
     returns = derive(bars, change=f"double(close_price - {prior}) / double({prior})")
-    entries = "collect_list(IF(change IS NULL, NULL, struct(unix_date(trade_date) AS day, change)))"
+    entries = "sort_array(collect_list(IF(change IS NULL, NULL, struct(unix_date(trade_date) AS day, change))))"
     histories = checkpoint(aggregate(returns, ["symbol"], returns=entries))
 
-    eligible = histories.where(f"size(returns) >= {min_days}")
-    blocks = max(math.ceil(eligible.count() / block_size), 1)
-    dealt = derive(eligible, block=f"pmod(hash(symbol), {blocks})")
-    paired = dealt.selectExpr("*", f"explode(sequence(0, {blocks - 1})) AS partner")
-    tiles = derive(paired, tile=f"bigint(least(block, partner)) * {blocks} + greatest(block, partner)")
+    tiles = _deal_into_tiles(histories, min_days, block_size)
     linked = checkpoint(
         tiles.groupBy("tile").applyInArrow(
             lambda tile: _link_tile(tile, min_correlation, min_days), "node string, other string, links bigint"
@@ -57,6 +52,26 @@ def comovement_clusters(
     )
 
 
+def _deal_into_tiles(histories: DataFrame, min_days: int, block_size: int) -> DataFrame:
+    """Copy each history to the ``tile`` of its ``block`` and every ``partner`` block that it could have a link with."""
+    spans = derive(
+        histories.where(f"size(returns) >= {min_days}"),
+        start="get(returns, 0).day",
+        last_useful_start=f"get(returns, size(returns) - {min_days}).day",
+    )
+    days = spans.selectExpr("stack(2, start, 1, last_useful_start, 0) AS (day, starting)")
+    # One row per calendar day, so one task can total it and all tasks get a copy.
+    totals = derive(aggregate(days, ["day"], starting="sum(starting)"), started="sum(starting) OVER (ORDER BY day)")
+    own_day = totals.selectExpr("day AS start", "starting", "started")
+    last_day = totals.selectExpr("day AS last_useful_start", f"(started - 1) DIV {block_size} AS last_partner")
+    paired = derive(
+        spans.join(F.broadcast(own_day), "start").join(F.broadcast(last_day), "last_useful_start"),
+        block=f"(started - 1 - pmod(xxhash64(symbol), starting)) DIV {block_size}",
+        partner="explode(sequence(0, last_partner))",
+    )
+    return paired.selectExpr("symbol", "returns", "block", "partner", "sort_array(array(block, partner)) AS tile")
+
+
 class _Returns:
     """The returns of one block of symbols, as flat arrays."""
 
@@ -101,6 +116,7 @@ def _link_tile(tile: pa.Table, min_correlation: float, min_days: int) -> pa.Tabl
 
 def _correlations(left: _Returns, right: _Returns, days: np.ndarray, min_days: int) -> np.ndarray:
     """Pearson's r of every pair over its common days; NaN with too few of them, or for constant returns."""
+    days = days[np.isin(days, left.day) & np.isin(days, right.day)]
     count, sum_x, sum_y, sum_xx, sum_yy, sum_xy = sums = np.zeros((6, left.symbols, right.symbols))
     for start in range(0, len(days), _DAYS_PER_PRODUCT):
         x, has_x = left.matrices(days[start : start + _DAYS_PER_PRODUCT])
