@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.awkward_tables import write_awkward_tables
 from wickline.session import build_session
 
 
@@ -37,6 +38,18 @@ def data_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    """Small tables of unusual rows, built for the tests."""
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(params=["data_dir", "awkward_dir"])
+def any_dir(request) -> str:
+    """The sample tables and the awkward ones in turn."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def output(tmp_path) -> str:
     """A folder for a job to write to."""

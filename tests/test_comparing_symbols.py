@@ -89,8 +89,8 @@ def recall(history, found) -> float:
 
 
 @pytest.mark.parametrize("options", [{}, {"cell_size": 50}, {"cell_size": 500, "shard_size": 20}])
-def test_most_matches_are_among_the_true_nearest(spark, data_dir, options):
-    history = history_bars(spark, data_dir)
+def test_most_matches_are_among_the_true_nearest(spark, any_dir, options):
+    history = history_bars(spark, any_dir)
     assert recall(history, similar_windows(history, **options).collect()) >= 0.9
 
 

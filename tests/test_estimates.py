@@ -11,8 +11,8 @@ from wickline.queries.labels import approx_symbols_per_pattern, patterns_from_js
 from wickline.sources.tables import read_table
 
 
-def test_candle_quantiles_are_within_a_percent_in_rank(spark, data_dir):
-    history = history_bars(spark, data_dir)
+def test_candle_quantiles_are_within_a_percent_in_rank(spark, any_dir):
+    history = history_bars(spark, any_dir)
     rows = history.toPandas()
     o, h, low, c = (rows[f"{name}_price"].to_numpy(float) for name in ("open", "high", "low", "close"))
     measures = {"body": abs(c - o), "range": h - low, "upper": h - np.maximum(o, c), "lower": np.minimum(o, c) - low}
@@ -27,14 +27,14 @@ def test_candle_quantiles_are_within_a_percent_in_rank(spark, data_dir):
         assert np.sum(values <= row.estimate + 1e-9) >= (share - 0.01) * len(values) - 1
 
 
-def test_symbol_estimates_of_the_sample_tables(spark, data_dir):
-    keys = read_table(spark, data_dir, "tagged_bars").select("row_id", "symbol", "trade_date").dropna()
-    named = keys.join(patterns_from_json(spark, data_dir), "row_id").toPandas().explode("patterns").drop_duplicates()
+def test_symbol_estimates_are_close_to_the_exact_counts(spark, any_dir):
+    keys = read_table(spark, any_dir, "tagged_bars").select("row_id", "symbol", "trade_date").dropna()
+    named = keys.join(patterns_from_json(spark, any_dir), "row_id").toPandas().explode("patterns").drop_duplicates()
     dates = pd.to_datetime(named.trade_date)
     periods = pd.concat(named.assign(period=dates.dt.strftime(form)) for form in ("%Y-%m", "%Y", "all"))
     exact = periods.groupby(["patterns", "period"]).symbol.agg(["size", "nunique"])
 
-    estimates = approx_symbols_per_pattern(spark, data_dir).collect()
+    estimates = approx_symbols_per_pattern(spark, any_dir).collect()
     assert len(estimates) == len(exact)
     for row in estimates:
         rows, symbols = exact.loc[row.pattern_name, row.period]
@@ -53,8 +53,8 @@ def test_merged_sketches_count_a_symbol_of_two_months_once(spark):
     assert {row.period: row.symbol_estimate for row in estimates} == pytest.approx(expected, rel=0.03)
 
 
-def test_samples_are_complete_and_spread_over_their_population(spark, data_dir):
-    labelled = tagged_bars(spark, data_dir)
+def test_samples_are_complete_and_spread_over_their_population(spark, any_dir):
+    labelled = tagged_bars(spark, any_dir)
     events = labelled.select("symbol", "trade_date", "patterns").toPandas().explode("patterns").drop_duplicates()
     samples = dict(list(label_stats.sample_events(labelled).toPandas().groupby("pattern_name")))
     for name, population in events.groupby("patterns"):
@@ -68,8 +68,8 @@ def test_samples_are_complete_and_spread_over_their_population(spark, data_dir):
     assert not samples
 
 
-def test_samples_depend_on_the_seed_and_not_on_row_order(spark, data_dir):
-    labelled = tagged_bars(spark, data_dir)
+def test_samples_depend_on_the_seed_and_not_on_row_order(spark, any_dir):
+    labelled = tagged_bars(spark, any_dir)
     sample = set(label_stats.sample_events(labelled).collect())
     assert set(label_stats.sample_events(labelled.repartition(5)).collect()) == sample
     assert set(label_stats.sample_events(labelled, seed=1).collect()) != sample

@@ -8,6 +8,7 @@ from pyspark.ml.regression import DecisionTreeRegressionModel, LinearRegressionM
 
 from tests.builders import QUIET_CANDLE, bar_rows, bars, day, frame, random_candles
 from tests.comparing import assert_same_rows
+from wickline.functions.labels import FEATURED
 from wickline.learning import anomalies, candle_size, direction, marks, paths
 from wickline.learning.common import load_model
 from wickline.operators.rows import derive
@@ -25,19 +26,42 @@ def assert_scored_alike(original: pd.DataFrame, again, column: str, key=BAR_KEY)
     np.testing.assert_allclose(both[f"{column}_x"], both[f"{column}_y"], rtol=1e-9)
 
 
+def examples_by_pandas(history) -> pd.DataFrame:
+    """The bars with 20 earlier ones and a next one, with what the forecasts are measured against."""
+    rows = history.toPandas().sort_values("trade_date")
+    symbols = rows.groupby("symbol")
+    sizes = (abs(rows.high_price - rows.low_price) / rows.close_price).astype(float).groupby(rows.symbol)
+    rows = rows.assign(
+        next_date=symbols.trade_date.shift(-1),
+        next_close=symbols.close_price.shift(-1),
+        next_size=sizes.shift(-1),
+        baseline=sizes.transform(lambda size: size.rolling(20).apply(np.mean, raw=True)),
+    )[symbols.cumcount() >= 20].dropna(subset="next_date")
+    return rows.assign(up=rows.close_price >= rows.open_price, rose=rows.next_close > rows.close_price)
+
+
+@pytest.mark.parametrize(
+    ("learn", "outcomes"), [(direction.learn_direction, ["rose"]), (candle_size.learn_size, ["next_size", "baseline"])]
+)
+def test_every_held_out_bar_is_scored_beside_its_true_outcome(spark, awkward_dir, output, learn, outcomes):
+    history, cutoff = history_bars(spark, awkward_dir), day(-15)
+    scored = learn(history, cutoff, output).collect()
+    examples = examples_by_pandas(history)
+    expected = examples[examples.trade_date >= cutoff][[*BAR_KEY, *outcomes]]
+    assert_same_rows([row[:-1] for row in scored], expected.itertuples(index=False))
+    assert scored and all(0 <= row[-1] <= 1 for row in scored)
+
+
 def test_direction_is_no_worse_than_going_by_colour_and_needs_no_later_bars(spark, data_dir, output):
     history = history_bars(spark, data_dir)
     scored = direction.learn_direction(history, FORECAST_CUTOFF, output).toPandas()
 
-    rows = history.toPandas().sort_values("trade_date")
-    following = rows.groupby("symbol").shift(-1).dropna(subset="trade_date")
-    rows = rows[rows.groupby("symbol").cumcount() >= 20].join(following, how="inner", rsuffix="_next")
-    rows = rows.assign(up=rows.close_price >= rows.open_price, truth=rows.close_price_next > rows.close_price)
-    shares = rows[rows.trade_date_next < FORECAST_CUTOFF].groupby("up").truth.mean()
+    rows = examples_by_pandas(history)
+    shares = rows[rows.next_date < FORECAST_CUTOFF].groupby("up").rose.mean()
     held_out = rows[rows.trade_date >= FORECAST_CUTOFF].merge(scored, how="outer")
-    assert held_out.rose.equals(held_out.truth)
-    baseline_error = np.mean((held_out.up.map(shares) - held_out.truth) ** 2)
-    assert np.mean((held_out.rise_probability - held_out.truth) ** 2) <= 1.01 * baseline_error
+    assert len(held_out) == len(scored)
+    baseline_error = np.mean((held_out.up.map(shares) - held_out.rose) ** 2)
+    assert np.mean((held_out.rise_probability - held_out.rose) ** 2) <= 1.01 * baseline_error
     assert scored[scored.rose].rise_probability.mean() > scored[~scored.rose].rise_probability.mean()
 
     examples = direction.direction_examples(history.where("trade_date <= DATE '2023-11-10'"))
@@ -51,10 +75,8 @@ def test_size_forecasts_beat_the_plain_average_and_need_no_later_bars(spark, dat
     assert np.isfinite(scored.forecast).all() and scored.forecast.min() >= 0
     assert np.mean(abs(scored.forecast - scored.next_size)) < np.mean(abs(scored.baseline - scored.next_size))
 
-    rows = history.toPandas().sort_values("trade_date")
-    sizes = (abs(rows.high_price - rows.low_price) / rows.close_price).astype(float).groupby(rows.symbol)
-    rows = rows.assign(next_size=sizes.shift(-1), baseline=sizes.transform(lambda size: size.rolling(20).mean()))
-    expected = rows[(sizes.cumcount() >= 20) & (rows.trade_date >= FORECAST_CUTOFF) & rows.next_size.notna()]
+    rows = examples_by_pandas(history)
+    expected = rows[rows.trade_date >= FORECAST_CUTOFF]
     columns = [*BAR_KEY, "next_size", "baseline"]
     assert_same_rows(scored[columns].itertuples(index=False), expected[columns].itertuples(index=False))
 
@@ -82,6 +104,15 @@ def test_suggested_marks_beat_each_names_share_and_ignore_newer_labels(spark, da
     assert_scored_alike(scored, again, "probability", [*BAR_KEY, "pattern_name"])
 
 
+def test_every_newer_bar_gets_a_suggestion_per_name_whatever_its_label_text(spark, awkward_dir, output):
+    labelled, cutoff = tagged_bars(spark, awkward_dir), day(-15)
+    scored = marks.learn_marks(labelled, cutoff, output).collect()
+    newer = [row for row in labelled.collect() if row.trade_date >= cutoff]
+    expected = [(row.symbol, row.trade_date, name, name in row.patterns) for row in newer for name in FEATURED]
+    assert_same_rows([row[:-1] for row in scored], expected)
+    assert scored and all(0 <= row.probability <= 1 for row in scored)
+
+
 def test_suggested_marks_do_not_depend_on_partitioning(spark, data_dir):
     proportions = marks.bar_proportions(tagged_bars(spark, data_dir))
     # Enough copies for Spark to sample the rows when it looks for splits.
@@ -90,8 +121,8 @@ def test_suggested_marks_do_not_depend_on_partitioning(spark, data_dir):
     assert first == second
 
 
-def test_paths_form_tight_clusters_whose_centres_are_written(spark, data_dir, output):
-    labelled = tagged_bars(spark, data_dir)
+def test_paths_form_tight_clusters_whose_centres_are_written(spark, any_dir, output):
+    labelled = tagged_bars(spark, any_dir)
     assigned = paths.learn_paths(labelled, output).withColumnRenamed("event_date", "trade_date")
     rows = with_shape(labelled).where("size(patterns) > 0").join(assigned, list(BAR_KEY), "full").toPandas()
     shapes, clusters = np.stack(rows["shape"]), rows.shape_cluster.to_numpy()

@@ -7,7 +7,6 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.awkward_tables import write_awkward_tables
 from tests.builders import (
     DOJI_CANDLE,
     QUIET_CANDLE,
@@ -38,11 +37,6 @@ JOBS = {
 }
 
 
-@pytest.fixture(scope="module")
-def tables(tmp_path_factory) -> str:
-    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
-
-
 class Feed:
     """Lands one file at a time, and starts a job anew for each."""
 
@@ -58,9 +52,9 @@ class Feed:
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_shuffled_batches_with_a_stop_give_the_stated_result(spark, tables, output, name):
+def test_shuffled_batches_with_a_stop_give_the_stated_result(spark, awkward_dir, output, name):
     start, read, table, last_write = JOBS[name]
-    rows = pq.read_table(f"{tables}/{table}.parquet").to_pylist()
+    rows = pq.read_table(f"{awkward_dir}/{table}.parquet").to_pylist()
     random.Random(1).shuffle(rows)
     feed = Feed(spark, start, table, output)
     feed.land(rows[160:])
@@ -71,7 +65,7 @@ def test_shuffled_batches_with_a_stop_give_the_stated_result(spark, tables, outp
         feed.land(rows[10:160])
     feed.land(rows[:10])
 
-    database = duckdb_over(tables)
+    database = duckdb_over(awkward_dir)
     assert_matches_sql(read(spark, output).toArrow(), database, stated_sql()[name])
     if name == "stream_ingest":
         rejected = Table(spark, f"{output}/rejected").read().select("quote_id", "source_file", "reason", "raw_value")
@@ -118,8 +112,8 @@ def test_an_event_waits_for_its_fourth_later_bar(spark, output):
     assert_same_rows(queued, [("A", day(0), ["Doji"], day(0), day(4), 5, 103, 99)])
 
 
-def test_a_table_is_replayed_in_order_and_in_several_batches(spark, tables, tmp_path, output):
-    landing = replay_table(spark, tables, "daily_quotes", str(tmp_path / "landing"), ["quote_id"], batches=4)
+def test_a_table_is_replayed_in_order_and_in_several_batches(spark, awkward_dir, tmp_path, output):
+    landing = replay_table(spark, awkward_dir, "daily_quotes", str(tmp_path / "landing"), ["quote_id"], batches=4)
     seen = []
 
     def note(batch, _token):
@@ -127,4 +121,4 @@ def test_a_table_is_replayed_in_order_and_in_several_batches(spark, tables, tmp_
 
     landing.start(landing.read(spark, "daily_quotes"), output, note).awaitTermination()
     assert len(seen) == 4
-    assert sum(seen, []) == sorted(pq.read_table(f"{tables}/daily_quotes.parquet")["quote_id"].to_pylist())
+    assert sum(seen, []) == sorted(pq.read_table(f"{awkward_dir}/daily_quotes.parquet")["quote_id"].to_pylist())

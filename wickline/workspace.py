@@ -11,6 +11,8 @@ from typing import Any
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from wickline.sources.storage import Storage
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -25,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="wickline-")
-    if not context.getCheckpointDir():
+    if not f"{context.getCheckpointDir()}/".startswith(f"{Storage(spark).qualify(folder)}/"):
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
