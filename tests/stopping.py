@@ -11,14 +11,14 @@ from wickline.sources.outputs import Output
 
 
 @contextmanager
-def stopped_at(table: str) -> Iterator[None]:
+def stopped_at(table: str, from_version: int = 1) -> Iterator[None]:
     """Within the block, a write to the named table leaves a broken file behind and stops the job."""
     writing = Output.writing
 
     @contextmanager
     def interrupted(output: Output, *arguments):
         with writing(output, *arguments) as version:
-            if output.path.endswith(f"/{table}") and version.token:
+            if output.path.endswith(f"/{table}") and version.number >= from_version:
                 Path(version.folder).mkdir(parents=True)
                 Path(version.folder, "part-00000.parquet").write_text("half a file, made up for the test")
                 raise InterruptedError("stopped on purpose")

@@ -43,7 +43,7 @@ def history_table(spark, output) -> Table:
 )
 def test_a_stopped_load_loses_nothing_and_applies_once(spark, output, load, last_closes):
     arguments = (bars(spark, {"A": WARM_UP}), quotes(spark, FEED), output, "monday")
-    with stopped_at("history"):
+    with stopped_at("history", from_version=2):
         load(*arguments)
     assert history_table(spark, output).read().count() == len(WARM_UP)
 

@@ -30,7 +30,7 @@ from wickline.streaming.landing import Landing, replay_table
 JOBS = {
     "stream_ingest": (quotes.start_ingest, quotes.read_history, "daily_quotes", "history"),
     "stream_latest_quotes": (quotes.start_snapshot, quotes.read_snapshot, "daily_quotes", "snapshot"),
-    "stream_feed_monitor": (quotes.start_monitor, quotes.read_monitor, "daily_quotes", None),
+    "stream_feed_monitor": (quotes.start_monitor, quotes.read_monitor, "daily_quotes", "monitor"),
     "stream_label_bars": (events.start_labelling, events.read_events, "bar_history", "events"),
     "stream_event_windows": (events.start_chart_queue, events.read_chart_queue, "tagged_bars", "events"),
     "stream_intraday_bars": (trades.start_candles, trades.read_candles, "trade_prints", "candles"),
@@ -58,10 +58,7 @@ def test_shuffled_batches_with_a_stop_give_the_stated_result(spark, awkward_dir,
     random.Random(1).shuffle(rows)
     feed = Feed(spark, start, table, output)
     feed.land(rows[160:])
-    if last_write:
-        with stopped_at(last_write):
-            feed.land(rows[10:160])
-    else:
+    with stopped_at(last_write):
         feed.land(rows[10:160])
     feed.land(rows[:10])
 
