@@ -70,6 +70,12 @@ def test_every_command_supplies_the_arguments_of_its_job(command):
     assert bound.arguments["output"] == "output"
 
 
+def test_learning_leaves_its_scores_beside_the_model(spark, run, data_dir, output):
+    run(f"learn-anomalies --bars {data_dir}/bar_history.parquet --output {output}")
+    assert not cli.open_table(spark, f"{output}/bands").isEmpty()
+    assert not cli.open_table(spark, f"{output}/scores").where("is_anomaly").isEmpty()
+
+
 def test_queries_can_be_listed_and_run(spark, run, data_dir, output, capsys):
     run("queries")
     assert "label_bars" in capsys.readouterr().out

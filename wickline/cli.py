@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import wraps
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,6 +50,16 @@ def _table(flag: str, name: str, description: str) -> _Option:
     return _Option(flag, f"table of {description}", lambda spark, path: require_schema(open_table(spark, path), name))
 
 
+def _keeping_scores(learn: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """A learning job that also writes what it returns to ``scores`` in its output, its last argument."""
+
+    @wraps(learn)
+    def job(*arguments) -> DataFrame:
+        return replace_table(learn(*arguments), f"{arguments[-1]}/scores")
+
+    return job
+
+
 _DATES = (_Option("start", "first day, as DDMMYYYY"), _Option("end", "day after the last, as DDMMYYYY"))
 _OUTPUT = _Option("output", "folder to write to")
 _FOLDER = _Option("input", "folder of CSV files", open_folder)
@@ -81,11 +92,11 @@ JOBS: dict[str, tuple[Callable, Sequence[_Option]]] = {
     "catalog": (chart_data.write_catalog, (_LABELLED, _OUTPUT)),
     "draw-events": (chart_images.draw_event_charts, (_FOLDER, _OUTPUT)),
     "draw-overviews": (chart_images.draw_overview_charts, (_FOLDER, _OUTPUT)),
-    "learn-direction": (direction.learn_direction, (_CLEAN_BARS, _CUTOFF, _OUTPUT)),
-    "learn-size": (candle_size.learn_size, (_CLEAN_BARS, _CUTOFF, _OUTPUT)),
-    "learn-marks": (marks.learn_marks, (_LABELLED, _CUTOFF, _OUTPUT)),
-    "learn-paths": (paths.learn_paths, (_LABELLED, _OUTPUT)),
-    "learn-anomalies": (anomalies.learn_anomalies, (_CLEAN_BARS, _OUTPUT)),
+    "learn-direction": (_keeping_scores(direction.learn_direction), (_CLEAN_BARS, _CUTOFF, _OUTPUT)),
+    "learn-size": (_keeping_scores(candle_size.learn_size), (_CLEAN_BARS, _CUTOFF, _OUTPUT)),
+    "learn-marks": (_keeping_scores(marks.learn_marks), (_LABELLED, _CUTOFF, _OUTPUT)),
+    "learn-paths": (_keeping_scores(paths.learn_paths), (_LABELLED, _OUTPUT)),
+    "learn-anomalies": (_keeping_scores(anomalies.learn_anomalies), (_CLEAN_BARS, _OUTPUT)),
 }
 
 STREAMS: dict[str, Callable[[SparkSession, Landing, str], StreamingQuery]] = {

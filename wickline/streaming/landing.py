@@ -25,7 +25,7 @@ class Landing:
     """A folder of arriving files, and the pace at which to take them.
 
     Without an ``interval`` such as ``"1 minute"``, a job consumes what has landed and then stops. Each
-    batch adds a version to the job's tables, which are compacted once they have more than ``compact_beyond``.
+    batch adds a version to the job's tables, which may be compacted once they have more than ``compact_beyond``.
     """
 
     folder: str

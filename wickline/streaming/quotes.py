@@ -34,7 +34,8 @@ def start_file_ingest(spark: SparkSession, landing: Landing, output: str) -> Str
     """Clean the exchange's own CSV files into ``output/history`` as they land; see ``start_ingest``.
 
     A line's ``quote_id`` is made from the time of its file and its place in it. Bad lines, and the headers
-    of unreadable files, go to ``output/rejected``. A file that is sent again needs a path of its own.
+    of unreadable files, go to ``output/rejected``. A file that is sent again needs a path of its own, and
+    Spark's file stream passes over empty and hidden files.
     """
 
     def separate(scan: DataFrame) -> tuple[DataFrame, DataFrame]:
