@@ -112,10 +112,10 @@ def _gains(pairs: np.ndarray, out: np.ndarray, into: np.ndarray, loops: float) -
     def growth(counts: np.ndarray, added: np.ndarray | float) -> np.ndarray:
         return (counts + added) * np.log(np.maximum(counts + added, 1)) - counts * np.log(np.maximum(counts, 1))
 
-    within = pairs.diagonal()
+    within, sizes = pairs.diagonal(), pairs.sum(axis=1) + into
     rows = growth(pairs, out).sum(axis=1) - growth(within, out)
     columns = growth(pairs.T, into).sum(axis=1) - growth(within, into)
-    return rows + columns + growth(within, out + into + loops) - 2 * growth(pairs.sum(axis=1), out.sum() + loops)
+    return rows + columns + growth(within, out + into + loops) - 2 * growth(sizes, out.sum() + loops)
 
 
 def _core_places(words: pa.Array, core: pa.Array) -> np.ndarray:
