@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.llm.batches import as_binary, as_lists, lengths, offsets, ranges, sliced_udf, slices
-from wickline.llm.columns import or_empty
+from wickline.llm.columns import or_empty, put_back, set_aside
 from wickline.workspace import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -63,8 +63,8 @@ def round_trip(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT
     """``encode`` and then ``decode`` in one pass. ``packed_ids`` has the ids as little-endian 32-bit integers."""
     outputs = {"token_ids": "array<int>", "packed_ids": "binary", "decoded": "binary"}
     both_ways = _codec_udf(docs, ranks, pattern, Codec.round_trip, ", ".join(map(" ".join, outputs.items())))
-    kept = F.struct(*(docs[f"`{name}`"] for name in docs.drop(*outputs).columns))
-    return docs.select(kept.alias("kept"), both_ways(or_empty("text")).alias("coded")).select("kept.*", "coded.*")
+    coded = set_aside(docs, both_ways(or_empty("text")).alias("coded"))
+    return put_back(coded, docs, **{name: F.col("coded")[name] for name in outputs})
 
 
 def codec_tables(ranks: Mapping[bytes, int]) -> tuple[pa.Table, pa.Table]:

@@ -36,16 +36,29 @@ def held_out(folds: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == 0, F.lit(True))
 
 
-def keyed(docs: DataFrame) -> DataFrame:
-    """Each row as the struct ``document``, beside a short ``key`` that it shares only with equal rows.
+def row_key() -> Column:
+    """A short key that a row shares only with equal rows, so that decisions can be made without moving texts.
 
-    Decisions are made on keys, so texts stay out of those shuffles, and no name in the struct can clash with
-    a working column. Keys sort by ``doc_id``, null last, and then by a hash of the text.
+    Keys sort by ``doc_id``, null last, and then by a hash of the text.
     """
-    key = F.struct(
+    return F.struct(
         F.isnull("doc_id").alias("lacks_id"),
         F.col("doc_id").cast("long").alias("doc_id"),
         F.xxhash64("text").alias("text_hash"),
         F.xxhash64(F.struct("*").cast("string")).alias("row_hash"),
-    )
-    return docs.select(key.alias("key"), F.struct("*").alias("document"))
+    ).alias("key")
+
+
+def set_aside(docs: DataFrame, *working: Column | str) -> DataFrame:
+    """Some working columns, beside all the documents' own under numbered names that cannot clash with them."""
+    return docs.select(*working, *(_quoted(name).alias(f"aside_{place}") for place, name in enumerate(docs.columns)))
+
+
+def put_back(rows: DataFrame, docs: DataFrame, **changed: Column) -> DataFrame:
+    """The columns of ``docs`` that were ``set_aside``, under their own names, with some replaced or added."""
+    columns = {name: F.col(f"aside_{place}") for place, name in enumerate(docs.columns)} | changed
+    return rows.select(*(column.alias(name) for name, column in columns.items()))
+
+
+def _quoted(name: str) -> Column:
+    return F.col(f"`{name.replace('`', '``')}`")

@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickline.llm.columns import WORD, keyed, or_empty
+from wickline.llm.columns import WORD, or_empty, put_back, row_key, set_aside
 from wickline.llm.splitting_tree import deal_blocks
 from wickline.operators.numbering import number_rows
 from wickline.operators.rows import aggregate, derive
@@ -33,9 +33,9 @@ _TOP_UP = """
     aggregate(
         following,
         named_struct('missing', missing, 'ranks', CAST(array() AS array<long>)),
-        (fill, doc) -> IF(doc.size BETWEEN 1 AND fill.missing,
+        (fill, doc) -> IF(doc.size BETWEEN 1 AND round(fill.missing),
             named_struct('missing', fill.missing - doc.size, 'ranks', concat(fill.ranks, array(doc.rank))), fill),
-        fill -> IF(following[0].size - missing < fill.missing, array(cut), fill.ranks))
+        fill -> IF(following[0].size - missing < abs(fill.missing), array(cut), fill.ranks))
 """
 
 
@@ -97,17 +97,15 @@ def words_taken(mix: Mix) -> DataFrame:
 def mixed_documents(docs: DataFrame, mix: Mix, shard_column: str | None = None) -> DataFrame:
     """The rows of the ``docs`` that were planned, once per copy, each shard in one partition and shuffled."""
     copies = aggregate(mix.draws, ["key", "shard"], places="collect_list(place)")
-    shards = keyed(docs).dropDuplicates(["key"]).join(copies, "key").drop("key").repartition("shard")
-    rows = shards.select("shard", F.explode("places").alias("place"), "document").sortWithinPartitions("shard", "place")
-    if shard_column:
-        rows = rows.withColumn("document", F.col("document").withField(shard_column, F.col("shard")))
-    return rows.select("document.*")
+    shards = set_aside(docs, row_key()).dropDuplicates(["key"]).join(copies, "key").drop("key").repartition("shard")
+    rows = shards.withColumn("place", F.explode("places")).drop("places").sortWithinPartitions("shard", "place")
+    return put_back(rows, docs, **({shard_column: F.col("shard")} if shard_column else {}))
 
 
 def _sized(docs: DataFrame, seed: int) -> DataFrame:
     """Each row's size and random ``lot``. Equal rows are counted and then numbered, so that their lots differ."""
-    size = F.regexp_count(or_empty("document.text"), F.lit(WORD)).cast("long")
-    rows = keyed(docs).select("key", F.struct("document.source").alias("origin"), size.alias("size"))
+    size = F.regexp_count(or_empty("text"), F.lit(WORD)).cast("long")
+    rows = docs.select(row_key(), F.struct("source").alias("origin"), size.alias("size"))
     counted = aggregate(rows, ["key", "origin", "size"], repeats="count(*)")
     runs = derive(counted, run=f"explode(sequence(1L, repeats, {_REPEATS_PER_TASK}L))").repartition("key", "run")
     rows = derive(runs, occurrence=f"explode(sequence(run, least(run + {_REPEATS_PER_TASK - 1}, repeats)))")

@@ -16,7 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickline.llm.columns import find_all, let, or_empty
+from wickline.llm.columns import find_all, let, or_empty, put_back, set_aside
 from wickline.llm.spans import code_points, covered_up_to, excerpt, located, rewrite
 from wickline.operators.joins import look_up
 from wickline.operators.rows import aggregate, derive, with_computed_once
@@ -102,15 +102,14 @@ def find_personal_data(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     those of different kinds may overlap. The kind of a revealing term is ``generalised`` or ``removed``.
     A document without a protected entity, such as a null or empty one, has no spans at all.
     """
-    return _with_spans(docs.select("doc_id", "text"), policy).select("document.doc_id", "spans")
+    return _with_spans(docs.select("doc_id", or_empty("text").alias("text")), policy).select("doc_id", "spans")
 
 
 def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """All rows, with every span of their ``text`` replaced. Texts without spans, null ones too, stay as they are."""
-    text = F.col("document.text")
-    cleaned = F.when(F.size("spans") > 0, rewrite(text, F.col("spans"))).otherwise(text)
-    rows = _with_spans(docs, policy).select(F.col("document").withField("text", cleaned).alias("document"))
-    return rows.select("document.*")
+    rows = _with_spans(set_aside(docs, or_empty("text").alias("text"), F.isnotnull("text").alias("has_text")), policy)
+    cleaned = F.when(F.size("spans") > 0, rewrite(F.col("text"), F.col("spans"))).when(F.col("has_text"), F.col("text"))
+    return put_back(rows, docs, text=cleaned)
 
 
 def disclosures(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
@@ -132,7 +131,8 @@ def _entities(text: Column, policy: Policy) -> Column:
 
 def _span(match: Column, order: int, kind: Column, replacement: Column) -> Column:
     fields = {"start": match.start, "order": F.lit(order), "end": match["end"], "value": match.value}
-    return F.struct(*(value.alias(name) for name, value in (fields | {"kind": kind, "replacement": replacement}).items()))
+    fields |= {"kind": kind, "replacement": replacement}
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
 def _terms(text: Column, policy: Policy) -> Column:
@@ -163,7 +163,8 @@ def _contexts(texts: DataFrame, policy: Policy) -> DataFrame:
     mentioned = F.posexplode(let(code_points(F.col("text")), mentions)).alias("number", "mention")
     rows = holders.select(_digest(F.col("text")).alias("digest"), mentioned)
     rows = aggregate(rows, ["digest", "number", "mention"], copies="count(*)")
-    return checkpoint(rows.selectExpr("digest", "mention.entity", "explode(mention.terms) AS term", "copies").distinct())
+    rows = rows.selectExpr("digest", "mention.entity", "explode(mention.terms) AS term", "copies")
+    return checkpoint(rows.distinct())
 
 
 def _digest(text: Column) -> Column:
@@ -184,9 +185,8 @@ def _disclosures(texts: DataFrame, contexts: DataFrame, policy: Policy) -> DataF
     return counted.selectExpr("entity", "term", "support", disclosure)
 
 
-def _with_spans(docs: DataFrame, policy: Policy) -> DataFrame:
-    """Each row as the struct ``document``, with its ``spans``. Only documents that hold an entity are shuffled."""
-    rows = docs.select(F.struct("*").alias("document"), or_empty("text").alias("text"))
+def _with_spans(rows: DataFrame, policy: Policy) -> DataFrame:
+    """Add the ``spans`` of each ``text``, which is not null. Only documents that hold an entity are shuffled."""
     contexts = _contexts(rows.select("text"), policy)
     risky = _disclosures(rows.select("text"), contexts, policy).where(F.col("disclosure") >= policy.max_disclosure)
     revealed = look_up(contexts, checkpoint(risky), ["entity", "term"], spread_by="digest").dropna(subset="disclosure")
@@ -194,10 +194,9 @@ def _with_spans(docs: DataFrame, policy: Policy) -> DataFrame:
 
     rows = with_computed_once(rows, "entities", _entities(F.col("text"), policy))
     holders = rows.where("size(entities) > 0").withColumn("digest", _digest(F.col("text")))
-    holders = holders.join(revealing, "digest", "left").select("document", _all_spans(policy).alias("entities"))
+    holders = holders.join(revealing, "digest", "left").withColumn("entities", _all_spans(policy))
     spans = F.transform("entities", lambda span: span.dropFields("order", "value"))
-    clean = rows.where("size(entities) = 0").select("document", "entities")
-    return holders.unionByName(clean).select("document", spans.alias("spans"))
+    return holders.select(*rows.columns).union(rows.where("size(entities) = 0")).withColumn("spans", spans)
 
 
 def _all_spans(policy: Policy) -> Column:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline.llm.batches import as_lists, hash_strings, lengths, offsets, scramble, sliced_udf, split_words
-from wickline.llm.columns import or_empty
+from wickline.llm.columns import or_empty, put_back, set_aside
 from wickline.operators.rows import aggregate, derive
 from wickline.workspace import checkpoint, ship_with_tasks
 
@@ -115,8 +115,7 @@ def with_quality(docs: DataFrame, model: QualityModel, threshold: float = THRESH
 
 def keep_good(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows whose text scores ``threshold`` or more, with their columns as they were."""
-    scored = with_quality(docs.select(F.struct("*").alias("document"), "text"), model, threshold)
-    return scored.where("predicted = 1").select("document.*")
+    return put_back(with_quality(set_aside(docs, "text"), model, threshold).where("predicted = 1"), docs)
 
 
 def _features(texts: pa.Array, settings: Settings) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

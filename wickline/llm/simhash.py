@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from wickline.llm.batches import lengths, sliced_udf, slices
 from wickline.llm.bk_trees import build_edges, search
-from wickline.llm.columns import WORD, ascii_lower, find_all, keyed, let, or_empty
+from wickline.llm.columns import WORD, ascii_lower, find_all, let, or_empty, put_back, row_key, set_aside
 from wickline.operators.components import connected_components
 from wickline.operators.joins import look_up
 from wickline.operators.rows import aggregate, derive, with_computed_once
@@ -36,7 +36,7 @@ _NODES_AT_ONCE = 1 << 16
 _HASHES_AT_ONCE = 1 << 18
 
 
-def with_fingerprints(rows: DataFrame, text: str = "text", shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+def with_fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """Add a ``fingerprint``, a long with the bits that are set in the XXH64 of over half of the word shingles.
 
     A to Z are lower-cased. A text with too few words is one shingle, and one without words, or null, gives 0.
@@ -49,7 +49,7 @@ def with_fingerprints(rows: DataFrame, text: str = "text", shingle_words: int =
         starts = F.sequence(F.lit(0), F.greatest(F.size(words) - shingle_words, F.lit(0)))
         return F.when(F.size(words) > 0, F.transform(starts, lambda start: F.xxhash64(shingle(start))))
 
-    hashed = with_computed_once(rows, "fingerprint", let(find_all(ascii_lower(or_empty(text)), WORD), hashes))
+    hashed = with_computed_once(docs, "fingerprint", let(find_all(ascii_lower(or_empty("text")), WORD), hashes))
     vote = sliced_udf(lambda: _majority_bits, "long", _HASHES_AT_ONCE)
     return hashed.withColumn("fingerprint", vote("fingerprint"))
 
@@ -75,7 +75,7 @@ def drop_near_duplicates(
     A repeated row stays once, and different rows that tie on that id are chosen between by their hashes.
     """
     leaders = _with_leaders(docs, shingle_words, max_distance).where("key = leader").select("key").distinct()
-    return keyed(docs).dropDuplicates(["key"]).join(leaders, "key", "left_semi").select("document.*")
+    return put_back(set_aside(docs, row_key()).dropDuplicates(["key"]).join(leaders, "key", "left_semi"), docs)
 
 
 def spanning_links(
@@ -121,7 +121,7 @@ def bucket_masks(count: int, max_distance: int) -> list[int]:
 
 def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """Each row's ``key`` and ``fingerprint``, and its component's smallest key as ``leader``."""
-    members = checkpoint(with_fingerprints(keyed(docs), "document.text", shingle_words).drop("document"))
+    members = checkpoint(with_fingerprints(docs.select(row_key(), "text"), shingle_words).drop("text"))
     distinct = checkpoint(aggregate(members, ["fingerprint"], leader="min(key)"))
     roots = connected_components(spanning_links(distinct, max_distance)).withColumnRenamed("node", "fingerprint")
     rooted = checkpoint(derive(distinct.join(roots, "fingerprint", "left"), root="coalesce(root, fingerprint)"))
