@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.llm import bpe, mixing, personal_data, quality, recipe, simhash
+from wickline.llm.columns import put_back, set_aside
 from wickline.sources.tables import read_as_stored
 from wickline.workspace import scratch_folder
 
@@ -24,10 +25,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask personal data and the terms that give it away. No row goes, and ``n_chars`` follows a changed text."""
-    cleaned = personal_data.sanitise(docs.select(F.struct("*").alias("original"), "text"))
-    n_chars = F.when(F.col("text") != F.col("original.text"), F.length("text")).otherwise(F.col("original.n_chars"))
-    document = F.col("original").withField("text", F.col("text")).withField("n_chars", n_chars)
-    return cleaned.select(document.alias("document")).select("document.*")
+    cleaned = personal_data.sanitise(set_aside(docs, "text", "n_chars", F.length("text").alias("old_length")))
+    n_chars = F.when(F.length("text") != F.col("old_length"), F.length("text")).otherwise(F.col("n_chars"))
+    return put_back(cleaned, docs, text=F.col("text"), n_chars=n_chars)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
