@@ -1,5 +1,6 @@
 """The detectors: hand-built cases, the laws that labels obey, and registries of one's own."""
 
+import random
 from decimal import Decimal
 from fractions import Fraction
 
@@ -11,7 +12,9 @@ from pyspark.sql import functions as F
 
 from tests.builders import DOJI_CANDLE, QUIET_CANDLE, WARM_UP, bar_rows, bars, frame, random_candles
 from wickline.operators.detectors import BUILT_IN, DOJI, Detector, Thresholds
+from wickline.operators.fraction_rules import matching_names
 from wickline.operators.patterns import with_labels, with_signals
+from wickline.operators.signals import doji_sweep
 from wickline.schemas import PRICES
 
 # The candles that follow the warm-up, and all signals of the last one.
@@ -103,6 +106,25 @@ def test_the_widest_possible_candles_do_not_overflow(spark):
     assert "Doji" in labels["wide"][-1]
 
 
+def test_one_tick_decides_even_at_the_largest_prices(spark):
+    wide, body = 10**12, (1, 10**12, 1, 1 + 10**11)
+    ranges = {"on the limit": wide, "a tick short": wide - Decimal("0.0001")}
+    histories = {name: [*[(1, 1 + wide, 1, 1)] * 9, (1, 1 + last, 1, 1), body] for name, last in ranges.items()}
+    labels = labels_by_symbol(with_labels(bars(spark, histories), registry=[DOJI]))
+    assert (labels["on the limit"][-1], labels["a tick short"][-1]) == (["Doji"], [])
+    assert doji_sweep(bars(spark, histories), [10], [10]).first().match_count == 1
+
+
+@pytest.mark.parametrize("scale", [Decimal("0.0001"), Decimal("99999999999.9999")])
+def test_labels_equal_those_on_fractions(spark, scale):
+    draw = random.Random(0)
+    walk = [draw.sample(candle, 4) if draw.random() < 0.1 else candle for candle in random_candles(2, 600)]
+    candles = [[price * scale + Decimal(draw.choice([0, 0, 1])) / 10_000 for price in candle] for candle in walk]
+    exact = [list(map(Fraction, candle)) for candle in candles]
+    expected = [matching_names(exact[max(end - 12, 0) : end + 1]) for end in range(len(exact))]
+    assert list(map(set, labels_by_symbol(with_labels(bars(spark, {"A": candles})))["A"])) == expected
+
+
 def test_prices_may_be_doubles(spark):
     exact = bars(spark, {"walk": random_candles(1, 300)})
     doubles = exact.withColumns({name: F.col(name).cast("double") for name in PRICES})

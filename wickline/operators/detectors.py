@@ -22,6 +22,8 @@ A rule is a Spark SQL condition. It may use any column of the bars and these mea
 A suffix counts bars back: ``close_1`` is the previous close, ``is_long_2`` is about the bar before that.
 The numbers above are the defaults of ``Thresholds``. Measures count in ticks, the last decimal place of a
 price, so compare them with each other; for an amount of money use a column such as ``close_price``.
+The four limits are rounded down to ticks, which keeps ``<=`` and ``>`` exact. For ``<`` and ``>=``, use them
+rounded up: ``mean_body_up``, ``negligible_up``, ``near_up`` and ``equal_up``.
 """
 
 import re
@@ -112,7 +114,7 @@ PIERCING_LINE = Detector(
     lookback=11,
     rule="""
         is_long_1 AND is_long AND is_up AND NOT is_up_1
-        AND open < low_1 AND close < open_1 AND close - close_1 > body_1 / 2
+        AND open < low_1 AND close < open_1 AND 2 * (close - close_1) > body_1
     """,
     signal=BULLISH,
 )
@@ -120,7 +122,10 @@ DARK_CLOUD_COVER = Detector(
     "DarkCloudCover",
     "dark_cloud_cover",
     lookback=11,
-    rule="is_long_1 AND is_up_1 AND NOT is_up AND open > high_1 AND close > open_1 AND close_1 - close > body_1 / 2",
+    rule="""
+        is_long_1 AND is_up_1 AND NOT is_up
+        AND open > high_1 AND close > open_1 AND 2 * (close_1 - close) > body_1
+    """,
     signal=BEARISH,
 )
 SPINNING_TOP = Detector(
@@ -130,6 +135,8 @@ SPINNING_TOP = Detector(
     rule="is_short AND upper_shadow > body AND lower_shadow > body",
 )
 MARUBOZU = Detector("Marubozu", "marubozu", lookback=10, rule="is_long AND shaved_top AND shaved_bottom")
+# The close must reach over three tenths into the first body. Ten times that reach could overflow, so half of it
+# stands on either side.
 ABANDONED_BABY = Detector(
     "AbandonedBaby",
     "abandoned_baby",
@@ -137,8 +144,8 @@ ABANDONED_BABY = Detector(
     rule="""
         is_long_2 AND is_doji_1 AND is_long AND is_up != is_up_2 AND IF(
             is_up,
-            high_1 < low_2 AND low > high_1 AND close - close_2 > 3 * body_2 / 10,
-            low_1 > high_2 AND high < low_1 AND close_2 - close > 3 * body_2 / 10
+            high_1 < low_2 AND low > high_1 AND 5 * (close - close_2) > 3 * body_2 - 5 * (close - close_2),
+            low_1 > high_2 AND high < low_1 AND 5 * (close_2 - close) > 3 * body_2 - 5 * (close_2 - close)
         )
     """,
 )

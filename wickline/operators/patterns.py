@@ -4,11 +4,12 @@ All detectors share one shuffle, one sort and two window passes. The first pass
 the bars before it; the second fetches what the rules need to know about earlier bars.
 
 Prices move in ticks, so bars often lie exactly on a limit. Decimal prices are therefore turned into whole
-numbers of ticks, and each limit is a single division of whole numbers. That is exact while the summed
-ranges stay below 2**53 ticks, or 900 billion at four decimals, and over twice as fast as decimal arithmetic.
+numbers of ticks, and each limit into the whole numbers just below and above it. That is exact for every price
+of up to 18 digits, and much faster than decimal arithmetic.
 """
 
 import re
+from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -32,45 +33,78 @@ _SHADOWS = {"upper_shadow": "high - body_top", "lower_shadow": "body_bottom - lo
 _FLAGS = {
     "is_up": "close >= open",
     "is_long": "body > mean_body",
-    "is_short": "body < mean_body",
+    "is_short": "body < mean_body_up",
     "is_doji": "body <= negligible",
-    "shaved_top": "upper_shadow < negligible",
-    "shaved_bottom": "lower_shadow < negligible",
+    "shaved_top": "upper_shadow < negligible_up",
+    "shaved_bottom": "lower_shadow < negligible_up",
 }
 _EARLIER_VALUE = re.compile(r"\b(\w+)_([1-9][0-9]*)\b")
 
 
+@dataclass(frozen=True)
+class RecentMean:
+    """The SQL for the mean of a ``measure`` over the ``count`` bars before.
+
+    A sum of ticks could overflow a long, so the quotients and the remainders by ``count`` are summed apart.
+    """
+
+    measure: str
+    count: int
+    in_ticks: bool
+
+    def sums(self, timeline: Timeline) -> dict[str, str]:
+        """The window columns that ``share`` reads."""
+        parts = {"quotients": f" DIV {self.count}", "remainders": f" % {self.count}"} if self.in_ticks else {"sum": ""}
+        frame = timeline.over_rows(-self.count, -1)
+        return {self._column(part): f"sum({self.measure}{operation}) {frame}" for part, operation in parts.items()}
+
+    def share(self, share: Fraction, rounding: str) -> str:
+        """A share of the mean, rounded to ticks by ``floor`` or ``ceil``; null until there are enough bars."""
+        times, per = share.as_integer_ratio()
+        value = f"{self._column('sum')} * {times} / {per * self.count}"
+        if self.in_ticks:
+            rest = f"({self._column('quotients')} % {per} * {self.count} + {self._column('remainders')})"
+            whole = f"{self._column('quotients')} DIV {per} * {times}"
+            value = f"{whole} + {rounding}({rest} * {times} / {per * self.count})"
+        return f"IF(bar_ordinal >= {self.count}, {value}, NULL)"
+
+    def _column(self, part: str) -> str:
+        return f"{self.measure}{self.count}_{part}"
+
+
+def counts_in_ticks(bars: DataFrame) -> bool:
+    """Whether the prices are decimals that fit a long. Other prices are compared in their own type."""
+    price_type = bars.schema["close_price"].dataType
+    return isinstance(price_type, DecimalType) and price_type.precision <= _LONG_DIGITS
+
+
 def with_measures(
     bars: DataFrame, timeline: Timeline = BY_SYMBOL, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
     """Add ``bar_ordinal`` and the measures that ``wickline.operators.detectors`` describes."""
-    price_type = bars.schema["close_price"].dataType
-    in_ticks = isinstance(price_type, DecimalType) and price_type.precision <= _LONG_DIGITS
+    in_ticks = counts_in_ticks(bars)
 
     def level(price: str) -> str:
-        return f"bigint({price} * {10**price_type.scale})" if in_ticks else price
-
-    def total(measure: str, count: int) -> str:
-        summed = f"double({measure})" if in_ticks else measure
-        return f"sum({summed}) {timeline.over_rows(-count, -1)}"
-
+        return f"bigint({price} * {10 ** bars.schema['close_price'].dataType.scale})" if in_ticks else price
+
+    bodies = RecentMean("body", thresholds.size_bars, in_ticks)
+    ranges = RecentMean("bar_range", thresholds.size_bars, in_ticks)
+    distances = RecentMean("bar_range", thresholds.distance_bars, in_ticks)
+    limits = {
+        "mean_body": (bodies, Fraction(1)),
+        "negligible": (ranges, thresholds.negligible_share),
+        "near": (distances, thresholds.near_share),
+        "equal": (distances, thresholds.equal_share),
+    }
     # Each step may use the measures of the steps before it.
     steps = [
         {price.removesuffix("_price"): level(price) for price in PRICES},
         _SHAPE,
-        {
-            "bar_ordinal": f"row_number() {timeline.over} - 1",
-            "body_total": total("body", thresholds.size_bars),
-            "range_total": total("bar_range", thresholds.size_bars),
-            "distance_total": total("bar_range", thresholds.distance_bars),
-        },
-        {
-            **_SHADOWS,
-            "mean_body": _share_of_mean("body_total", thresholds.size_bars, Fraction(1)),
-            "negligible": _share_of_mean("range_total", thresholds.size_bars, thresholds.negligible_share),
-            "near": _share_of_mean("distance_total", thresholds.distance_bars, thresholds.near_share),
-            "equal": _share_of_mean("distance_total", thresholds.distance_bars, thresholds.equal_share),
-        },
+        {"bar_ordinal": f"row_number() {timeline.over} - 1"}
+        | {name: total for mean in (bodies, ranges, distances) for name, total in mean.sums(timeline).items()},
+        _SHADOWS
+        | {name: mean.share(share, "floor") for name, (mean, share) in limits.items()}
+        | {f"{name}_up": mean.share(share, "ceil") for name, (mean, share) in limits.items()},
         {name: f"({test}) IS TRUE" for name, test in _FLAGS.items()},
     ]
     if taken := set().union(*steps).intersection(bars.columns) - {"bar_ordinal"}:
@@ -80,11 +114,6 @@ def with_measures(
     return bars
 
 
-def _share_of_mean(total: str, count: int, share: Fraction) -> str:
-    """A share of the mean of the ``count`` bars before; null until there are that many."""
-    return f"IF(bar_ordinal >= {count}, {total} * {share.numerator} / {share.denominator * count}, NULL)"
-
-
 def with_signals(
     bars: DataFrame,
     timeline: Timeline = BY_SYMBOL,

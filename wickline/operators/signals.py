@@ -1,13 +1,21 @@
 """Markers and summaries of detected signals. Every operator takes one bar per symbol and date."""
 
 from collections.abc import Sequence
+from fractions import Fraction
 from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline.operators.detectors import BUILT_IN, Registry, longest_lookback
-from wickline.operators.patterns import unpivot_signals, with_directions, with_measures, with_signals
+from wickline.operators.patterns import (
+    RecentMean,
+    counts_in_ticks,
+    unpivot_signals,
+    with_directions,
+    with_measures,
+    with_signals,
+)
 from wickline.operators.rows import aggregate, derive, first_per_key
 from wickline.operators.timeline import BY_SYMBOL, Timeline
 
@@ -101,16 +109,15 @@ def doji_sweep(
     bars: DataFrame, lookbacks: Sequence[int] = (5, 10, 20), limit_percents: Sequence[int] = (5, 10, 20)
 ) -> DataFrame:
     """How many bars and symbols hold a doji under each look-back and body limit, all found in one pass."""
-    totals = {f"range_of_{count}": f"sum(double(bar_range)) {BY_SYMBOL.over_rows(-count, -1)}" for count in lookbacks}
+    means = {count: RecentMean("bar_range", count, counts_in_ticks(bars)) for count in lookbacks}
+    totals = {name: total for mean in means.values() for name, total in mean.sums(BY_SYMBOL).items()}
     settings = list(product(lookbacks, limit_percents))
     per_symbol = aggregate(
         derive(with_measures(bars), **totals),
         ["symbol"],
         **{f"eligible_{count}": f"count_if(bar_ordinal >= {count})" for count in lookbacks},
         **{
-            f"matches_{count}_{limit}": (
-                f"count_if(bar_ordinal >= {count} AND body <= range_of_{count} * {limit} / {100 * count})"
-            )
+            f"matches_{count}_{limit}": f"count_if(body <= {means[count].share(Fraction(limit, 100), 'floor')})"
             for count, limit in settings
         },
     )

@@ -1,17 +1,29 @@
 """Prices adjusted for share splits, and the labels that the adjusted prices give."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+from fractions import Fraction
+from math import prod
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickline.operators.detectors import BUILT_IN, Registry, longest_lookback
+from wickline.operators.fraction_rules import matching_names
 from wickline.operators.patterns import with_labels
-from wickline.operators.rows import derive, last_per_key
+from wickline.operators.rows import aggregate, derive, last_per_key
 from wickline.operators.timeline import Timeline
-from wickline.schemas import BAR_KEY, PRICES
+from wickline.schemas import BAR_KEY, PRICE_TYPE, PRICES
+from wickline.workspace import ship_with_tasks
+
+ship_with_tasks(__name__)
 
-# The widest whole numbers on which the detectors' sums and quotients stay within Spark's 38 digits.
-_WHOLE = "decimal(31,0)"
-_LARGEST_WEIGHTED_PRICE = "1e26"
+_BY_SCOPE = Timeline(("symbol", "scope_date"))
+# Euclid's algorithm, which takes at most 46 steps on 32-bit numbers.
+_COMMON_DIVISOR = """
+    aggregate(sequence(1, 46), array(old_shares, new_shares),
+        (pair, step) -> IF(pair[1] = 0, pair, array(pair[1], pair[0] % pair[1])), pair -> pair[0])
+"""
 
 
 def valid_splits(actions: DataFrame) -> DataFrame:
@@ -28,18 +40,27 @@ def label_across_splits(bars: DataFrame, splits: DataFrame, registry: Registry =
 
     Scaling all the prices that a label depends on changes nothing, so only bars with a split among their
     last few can differ. Each of those is labelled again in a small history of its own, called its scope.
-    Prices there are multiplied by whole numbers instead of divided, which keeps ties exact.
+    Prices there are multiplied by whole numbers instead of divided, which keeps ties exact. The rare scope
+    whose products outgrow a price is labelled on Python's fractions; only built-in detectors can be, and
+    others then raise an error. Nothing is rounded, and all of it happens in one partitioning by symbol.
     """
-    prices = bars.select(*BAR_KEY, *PRICES)
-    raw = with_labels(_merge_splits(prices, splits).where("split IS NULL").drop("split", "age"), registry=registry)
-    ever_split = _merge_splits(prices.join(splits.select("symbol").distinct(), "symbol"), splits)
-    relabelled = _relabel_near_splits(ever_split, registry).withColumnRenamed("patterns", "relabelled")
-    return raw.join(relabelled, list(BAR_KEY), "left").selectExpr(
+    copies = _copy_into_scopes(_merge_splits(bars.select(*BAR_KEY, *PRICES), splits), longest_lookback(registry))
+    labelled = with_labels(_on_common_terms(copies), _BY_SCOPE, registry)
+    of_bar = aggregate(
+        labelled.where("scope_date IS NULL OR scope_date = trade_date"),
+        BAR_KEY,
+        factor="first(factor)",
+        traded="first(traded)",
+        raw_patterns="first(patterns) FILTER (WHERE scope_date IS NULL)",
+        relabelled="first(patterns) FILTER (WHERE scope_date IS NOT NULL)",
+        oversized="first(struct(oversized_bars AS bars, scope_splits AS splits)) FILTER (WHERE is_oversized)",
+    )
+    return of_bar.select(
         *BAR_KEY,
         "factor",
-        *(f"double({price}) * factor AS adj_{price.removesuffix('_price')}" for price in PRICES),
-        "patterns AS raw_patterns",
-        "coalesce(relabelled, patterns) AS adjusted_patterns",
+        *(F.expr(f"double(traded.{price}) * factor AS adj_{price.removesuffix('_price')}") for price in PRICES),
+        "raw_patterns",
+        F.coalesce(_fraction_labeller(registry)("oversized"), "relabelled", "raw_patterns").alias("adjusted_patterns"),
     )
 
 
@@ -48,8 +69,9 @@ def _merge_splits(bars: DataFrame, splits: DataFrame) -> DataFrame:
 
     A split shares its age with the first bar on the new terms.
     """
-    notices = splits.selectExpr(
-        "symbol", "effective_date AS trade_date", "struct(effective_date, old_shares, new_shares) AS split"
+    in_lowest_terms = "old_shares DIV divisor AS old_shares, new_shares DIV divisor AS new_shares"
+    notices = derive(splits, divisor=_COMMON_DIVISOR).selectExpr(
+        "symbol", "effective_date AS trade_date", f"struct(effective_date, {in_lowest_terms}) AS split"
     )
     latest_first = Window.partitionBy("symbol").orderBy(F.desc("trade_date"), F.isnotnull("split"))
     so_far = latest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -59,40 +81,53 @@ def _merge_splits(bars: DataFrame, splits: DataFrame) -> DataFrame:
     )
 
 
-def _relabel_near_splits(merged: DataFrame, registry: Registry) -> DataFrame:
-    """The ``patterns`` on adjusted prices of the bars that have a split among the bars their label depends on."""
-    lookback = longest_lookback(registry)
+def _copy_into_scopes(merged: DataFrame, lookback: int) -> DataFrame:
+    """Each bar once without a ``scope_date``, and once more for every scope that it is part of."""
 
     def over_ages(younger: int, older: int) -> str:
         return f"OVER (PARTITION BY symbol ORDER BY age RANGE BETWEEN {younger} PRECEDING AND {older} FOLLOWING)"
 
-    nearby = derive(merged, splits_nearby=f"count(split) {over_ages(lookback, lookback)}").where("splits_nearby > 0")
-    gathered = derive(nearby, recent_splits=f"collect_list(split) {over_ages(0, max(lookback - 1, 0))}")
-    scope = "IF(size(recent_splits) > 0, struct(trade_date AS scope_date, recent_splits AS scope_splits), NULL)"
-    copies = derive(
-        gathered.where("split IS NULL"),
-        scopes=f"collect_list({scope}) {over_ages(lookback, 0)}",
-        weight_limit=f"{_LARGEST_WEIGHTED_PRICE} / max(greatest({', '.join(PRICES)})) OVER (PARTITION BY symbol)",
-    ).selectExpr("*", "inline(scopes)")
-    weighted = derive(copies, weight=_weight()).selectExpr(
-        *BAR_KEY, "scope_date", *(f"CAST({price} * weight * 10000 AS {_WHOLE}) AS {price}" for price in PRICES)
+    gathered = derive(merged, recent_splits=f"collect_list(split) {over_ages(0, max(lookback - 1, 0))}")
+    has_scope = "split IS NULL AND size(recent_splits) > 0"
+    scope = f"IF({has_scope}, struct(trade_date AS scope_date, recent_splits AS scope_splits), NULL)"
+    placed = derive(gathered, scopes=f"collect_list({scope}) {over_ages(lookback, 0)}").where("split IS NULL")
+    traded = f"struct(trade_date, {', '.join(PRICES)}) AS traded"
+    return placed.selectExpr(*BAR_KEY, "factor", traded, "inline(array_append(scopes, NULL))")
+
+
+def _on_common_terms(copies: DataFrame) -> DataFrame:
+    """Weight each bar's prices to match the others of its scope. Where they do not fit, gather the scope's bars."""
+    shares = "IF(split.effective_date > trade_date, split.old_shares, split.new_shares)"
+    weight = f"aggregate(coalesce(scope_splits, array()), 1L, (total, split) -> try_multiply(total, {shares}))"
+    weighted = derive(
+        derive(copies, weight=f"CAST({weight} AS decimal(19, 0))"),
+        **{price: f"try_cast(traded.{price} * weight AS {PRICE_TYPE})" for price in PRICES},
     )
-    labelled = with_labels(weighted, Timeline(("symbol", "scope_date")), registry)
-    return labelled.where("scope_date = trade_date").select(*BAR_KEY, "patterns")
+    overflows = " OR ".join(f"{price} IS NULL" for price in PRICES)
+    flagged = derive(weighted, is_oversized=f"bool_or({overflows}) {_BY_SCOPE.over_all} AND scope_date IS NOT NULL")
+    return derive(flagged, oversized_bars=f"collect_list(IF(is_oversized, traded, NULL)) {_BY_SCOPE.over_all}")
 
 
-def _weight() -> str:
-    """The whole number that puts a bar's prices on common terms with the other bars of its scope.
+def _fraction_labeller(registry: Registry) -> Callable[[Column | str], Column]:
+    names = [detector.name for detector in registry]
+    unknown = [detector.name for detector in registry if detector not in BUILT_IN]
 
-    It is exact unless the scope's share counts multiply beyond ``weight_limit``, about 10**23 for everyday
-    prices. Then it is scaled down to fit, and comparisons across a split become approximate.
-    """
-    shares = "IF(split.effective_date > trade_date, split.old_shares, split.new_shares)"
-    most_shares = "greatest(split.old_shares, split.new_shares)"
+    def label(bars: list[dict], splits: list[dict]) -> list[str]:
+        if unknown:
+            raise ValueError(f"share counts multiply too far for {', '.join(unknown)} to be evaluated exactly")
+
+        def adjusted(bar: dict) -> list[Fraction]:
+            later = (split for split in splits if split["effective_date"] > bar["trade_date"])
+            factor = prod(Fraction(split["old_shares"], split["new_shares"]) for split in later)
+            return [Fraction(bar[price]) * factor for price in PRICES]
+
+        matching = matching_names(list(map(adjusted, bars)))
+        return [name for name in names if name in matching]
 
-    def product(term: str, data_type: str = "double") -> str:
-        step = f"(total, split) -> CAST(total * {term} AS {data_type})"
-        return f"aggregate(scope_splits, CAST(1 AS {data_type}), {step})"
+    @F.arrow_udf("array<string>")
+    def label_scopes(scopes: pa.Array) -> pa.Array:
+        if scopes.null_count == len(scopes):
+            return pa.nulls(len(scopes), pa.list_(pa.string()))
+        return pa.array([scope and label(**scope) for scope in scopes.to_pylist()], pa.list_(pa.string()))
 
-    rounded = f"CAST(greatest({product(f'{shares} / {most_shares}')} * weight_limit, 1) AS {_WHOLE})"
-    return f"IF({product(most_shares)} < weight_limit, {product(shares, _WHOLE)}, {rounded})"
+    return label_scopes
