@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 _CELL = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
 _WELL_FORMED_LINE = rf"\A{_CELL}(?:,{_CELL})*+\z"
+# Unicode's line separator. At the start of a quoted cell it says that line feeds and percent signs are escaped.
+# To any other reader it is padding.
+_ESCAPED = "\u2028"
 
 
 def split_cells(line: Column) -> Column:
@@ -20,14 +23,15 @@ def split_cells(line: Column) -> Column:
 
 
 def _unquote(cell: Column) -> Column:
-    inside = F.substring(cell, 2, F.length(cell) - 2)
-    return F.when(cell.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(cell)
+    inside = _replace(F.substring(cell, 2, F.length(cell) - 2), '""', '"')
+    unescaped = _replace(_replace(F.substr(inside, F.lit(2)), "%0A", "\n"), "%25", "%")
+    return F.when(~cell.startswith('"'), cell).when(cell.startswith(f'"{_ESCAPED}'), unescaped).otherwise(inside)
 
 
 def join_cells(*texts: Column | str) -> Column:
     """A whole line with its line feed, quoted where needed. A null is an empty cell.
 
-    No cell spans lines, so a line feed inside a text becomes a space.
+    No cell spans lines, so a line feed inside a text is escaped in a way that ``split_cells`` undoes.
     """
     cells = F.array(*texts)
     safe = F.when(_needs_quotes(F.concat_ws("", *texts)), F.transform(cells, _quote)).otherwise(cells)
@@ -35,9 +39,14 @@ def join_cells(*texts: Column | str) -> Column:
 
 
 def _needs_quotes(text: Column) -> Column:
-    return ~text.rlike(r'\A[^",\r\n]*+\z')
+    return ~text.rlike(rf'\A[^",\r\n{_ESCAPED}]*+\z')
 
 
 def _quote(text: Column) -> Column:
-    inside = F.replace(F.replace(text, F.lit('"'), F.lit('""')), F.lit("\n"), F.lit(" "))
-    return F.when(_needs_quotes(text), F.concat(F.lit('"'), inside, F.lit('"'))).otherwise(text)
+    escaped = F.concat(F.lit(_ESCAPED), _replace(_replace(text, "%", "%25"), "\n", "%0A"))
+    one_line = F.when(text.contains("\n") | text.startswith(_ESCAPED), escaped).otherwise(text)
+    return F.when(_needs_quotes(text), F.concat(F.lit('"'), _replace(one_line, '"', '""'), F.lit('"'))).otherwise(text)
+
+
+def _replace(text: Column, old: str, new: str) -> Column:
+    return F.replace(text, F.lit(old), F.lit(new))
