@@ -4,9 +4,11 @@ import re
 
 import pytest
 
+from wickline.operators import audits
 from wickline.operators.calendar import DateRange
 from wickline.plans.ingest import scan_daily_files
 from wickline.queries.catalog import all_queries
+from wickline.workspace import checkpoint
 
 
 @pytest.fixture
@@ -66,6 +68,12 @@ def test_cells_are_not_parsed_again_by_the_filter_on_validity(plan_of):
     assert not any("decimal" in condition for condition in re.findall("Condition : .*", plan_of("clean_daily")))
 
 
+@pytest.mark.parametrize("name", ["scan_recursive", "download_audit"])
+def test_stored_file_texts_are_scanned_once(plan_of, name, monkeypatch):
+    monkeypatch.setattr(audits, "checkpoint", lambda rows: rows.explain("formatted") or checkpoint(rows))
+    assert len(re.findall("ReadSchema: .*file_text", plan_of(name))) == 1
+
+
 def test_files_outside_a_date_range_are_never_opened(spark, tmp_path):
     unwanted = tmp_path / "sec_bhavdata_full_01022024.csv"
     for path in (unwanted, tmp_path / "sec_bhavdata_full_02012024.csv"):

@@ -6,7 +6,7 @@ pass thus yields the bars, the quarantine and the file report, and no bad input
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,8 +18,6 @@ from wickline.operators.cleaning import parse_bar_cells, rejection_cases, trim_s
 from wickline.operators.rows import aggregate, derive, with_computed_once
 from wickline.schemas import BAR_COLUMNS, EXCHANGE_CELLS, PRICES
 
-# A file above this size is not left to a single task.
-LARGE_TEXT_BYTES = 4 << 20
 _LINES_PER_STRETCH = 1_000_000
 
 
@@ -59,18 +57,13 @@ LABELLED_FILE = CsvLayout(
     required=("Date", "Open", "High", "Low", "Close", "Volume", "Patterns"),
     date_form=dates.ISO,
 )
+# A labelled file that may also name each event's image.
+CATALOG_FILE = replace(LABELLED_FILE, headers={**LABELLED_FILE.headers, "pattern_image": "Pattern_Image"})
 
 
-def scan_texts(files: DataFrame, layout: CsvLayout, spread_above: int | None = LARGE_TEXT_BYTES) -> DataFrame:
-    """Scan a table that holds each file as ``file_text``. Other columns pass through.
-
-    Only the lines of texts longer than ``spread_above`` bytes are shuffled, for many tasks to parse them.
-    """
-    if spread_above is None:
-        return _parse_lines(_lines_of_texts(files, layout), layout)
-    lines = _lines_of_texts(derive(files, is_large=f"(octet_length(file_text) > {spread_above}) IS TRUE"), layout)
-    spread = lines.where("NOT is_large").unionByName(lines.where("is_large").repartition("line_no"))
-    return _parse_lines(spread.drop("is_large"), layout)
+def scan_texts(files: DataFrame, layout: CsvLayout) -> DataFrame:
+    """Scan a table that holds each file as ``file_text``, in one pass and where it lies. Other columns pass through."""
+    return _parse_lines(_lines_of_texts(files, layout), layout)
 
 
 def scan_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:

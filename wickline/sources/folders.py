@@ -1,27 +1,35 @@
-"""Folders of text files, read at any depth."""
+"""Folders of text files, listed and read at any depth by the tasks.
 
+Spark's own file sources list in one process, skip empty files and some names without a word, and pick a codec by
+extension. Here every file can be accounted for, and is read as the bytes it holds whatever its name and size.
+"""
+
+import math
 import re
-from collections.abc import Callable
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import partial
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.operators.numbering import number_runs
-from wickline.sources.named_files import PARTIAL_PREFIX, Folder, read_files, write_files
+from wickline.sources.named_files import PARTIAL_PREFIX, Folder, write_files
 from wickline.sources.outputs import SUCCESS_MARKER
 from wickline.sources.storage import Storage
+from wickline.workspace import checkpoint, ship_with_tasks
+
+ship_with_tasks(__name__)
 
 PathFilter = Callable[[Column], Column]
 
 _BYTES_PER_TASK = 32 << 20
 _BYTES_PER_OPENING = 32 << 10
-
-# Paths that Spark takes for hidden or unfinished, or that Hadoop cannot open.
-_PASSED_OVER = r"(^|/)[._]|\._COPYING_|:"
-# Markers, checksums and half-written files, which are no data.
-_HOUSEKEEPING = re.compile(rf"(^|/)({SUCCESS_MARKER}|\.[^/]*\.crc|{re.escape(PARTIAL_PREFIX)}[^/]*)$")
+_BYTES_PER_BATCH = 4 << 20
+_ENTRIES_PER_BATCH = 10_000
+_ENTRIES = pa.schema({"file_path": pa.string(), "size": pa.int64()})
 
 
 @dataclass(frozen=True)
@@ -36,28 +44,45 @@ class TextFolder:
     lines: DataFrame | None
 
 
+def is_unfinished(path: Column) -> Column:
+    """Whether a file is what a task of this library left behind when it died in mid-write."""
+    return path.rlike(rf"(^|/){re.escape(PARTIAL_PREFIX)}[0-9a-f]{{32}}\z")
+
+
+def list_files(spark: SparkSession, location: str) -> DataFrame:
+    """The ``file_path`` and ``size`` of every file. One task lists the top folder, and many walk what is below."""
+    top = spark.range(1, numPartitions=1).selectExpr("'' AS file_path", "CAST(NULL AS long) AS size")
+    children = top.mapInArrow(partial(_list, location=location, recursive=False), top.schema)
+    spread = children.repartition(spark.sparkContext.defaultParallelism, "file_path")
+    return spread.mapInArrow(partial(_list, location=location, recursive=True), top.schema)
+
+
 def read_folder(spark: SparkSession, folder: str, select: PathFilter | None, whole_file_limit: int) -> TextFolder:
     """Read every file whose relative path passes ``select``; the others are never opened.
 
-    Spark's file sources silently skip empty files and some names. Those are read too, so that every
-    file can be accounted for.
+    The empty marker at the top of a job's output is no file here, and an unfinished file has no text.
     """
     location = Storage(spark).qualify(folder)
-    wanted = select(F.col("file_path")) if select else F.lit(True)
-    listing = _Listing.of(location, whole_file_limit)
-
-    files = _scan(spark, location, "binaryFile", f"BETWEEN 1 AND {whole_file_limit}").where(wanted)
-    files = files.select("file_path", "content")
-    if listing.empty:
-        files = files.unionByName(_paths(spark, listing.empty).where(wanted).selectExpr("*", "X'' AS content"))
-    # Spark weighs every file as 4 MB or more, which would make a task of every 32 small files.
-    files = files.coalesce(max(spark.sparkContext.defaultParallelism, listing.weight // _BYTES_PER_TASK))
-    if listing.hidden:
-        files = files.unionByName(read_files(_paths(spark, listing.hidden).where(wanted), location))
-    lines = None
-    if listing.has_large_files:
-        lines = _number_lines(_scan(spark, location, "text", f"> {whole_file_limit}").where(wanted))
-    return TextFolder(files.selectExpr("file_path", "CAST(content AS string) AS file_text"), lines)
+    path, size = F.col("file_path"), F.col("size")
+    wanted = (select(path) if select else F.lit(True)) & ((path != SUCCESS_MARKER) | (size > 0))
+    usable_size = F.when(is_unfinished(path), 0).otherwise(size)
+    listed = checkpoint(list_files(spark, location).where(wanted).withColumn("size", usable_size))
+    weight, largest = listed.agg(F.sum(size + _BYTES_PER_OPENING), F.max(size)).first()
+    tasks = math.ceil((weight or 0) / _BYTES_PER_TASK)
+
+    def read(files: DataFrame, spread: bool) -> DataFrame:
+        starts = F.sequence(F.lit(0), F.greatest(size - 1, F.lit(0)), F.lit(whole_file_limit))
+        ranges = files.withColumn("start", F.explode(starts))
+        ranges = ranges.select(path, "start", F.least(F.col("start") + whole_file_limit, size).alias("end"))
+        if spread:
+            ranges = ranges.repartition(max(tasks, spark.sparkContext.defaultParallelism), path, "start")
+        contents = ranges.mapInArrow(partial(_read, location=location), "file_path string, start long, content binary")
+        return contents.selectExpr("file_path", "start", "CAST(content AS string) AS file_text")
+
+    files = read(listed.where(size <= whole_file_limit), spread=tasks > spark.sparkContext.defaultParallelism)
+    has_large_files = (largest or 0) > whole_file_limit
+    lines = _number_lines(read(listed.where(size > whole_file_limit), spread=True)) if has_large_files else None
+    return TextFolder(files.drop("start"), lines)
 
 
 def unpack_files(files: DataFrame, folder: str) -> str:
@@ -66,51 +91,37 @@ def unpack_files(files: DataFrame, folder: str) -> str:
     return folder
 
 
-@dataclass
-class _Listing:
-    """The files of a folder that Spark would skip, and how much work the others are."""
-
-    empty: list[str] = field(default_factory=list)
-    hidden: list[str] = field(default_factory=list)
-    weight: int = 0
-    has_large_files: bool = False
-
-    @classmethod
-    def of(cls, location: str, whole_file_limit: int) -> "_Listing":
-        """Go through the names and sizes in a folder."""
-        listing = cls()
-        for path, size in Folder(location).sizes():
-            if _HOUSEKEEPING.search(path):
-                continue
-            if size == 0:
-                listing.empty.append(path)
-            elif re.search(_PASSED_OVER, path):
-                listing.hidden.append(path)
-            elif size > whole_file_limit:
-                listing.has_large_files = True
-            else:
-                listing.weight += size + _BYTES_PER_OPENING
-        return listing
-
-
-def _paths(spark: SparkSession, paths: list[str]) -> DataFrame:
-    return spark.createDataFrame(pa.table({"file_path": paths}))
-
-
-def _scan(spark: SparkSession, location: str, source: str, size_condition: str) -> DataFrame:
-    not_a_glob = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)
-    rows = spark.read.format(source).options(recursiveFileLookup=True, lineSep="\n").load(not_a_glob)
-    full_path = F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))")
-    rows = rows.where(f"_metadata.file_size {size_condition}").select(
-        "*", "_metadata.file_block_start", F.substr(full_path, F.lit(len(location) + 2)).alias("file_path")
-    )
-    return rows.where(~F.col("file_path").rlike(_PASSED_OVER))
-
-
-def _number_lines(rows: DataFrame) -> DataFrame:
-    numbered = number_runs(rows, ["file_path"], F.col("file_block_start"), "line_index")
-    return numbered.select(
-        "file_path",
-        (F.col("line_index") + 1).alias("line_no"),
-        F.regexp_replace("value", r"\r\z", "").alias("line"),
-    )
+def _list(batches: Iterator[pa.RecordBatch], location: str, recursive: bool) -> Iterator[pa.RecordBatch]:
+    """Pass files on, and replace each folder by what is in it."""
+    source = Folder(location)
+
+    def inside(subfolder: str) -> Iterator[tuple[str, int | None]]:
+        for path, size in source.entries(subfolder):
+            yield from inside(path) if recursive and size is None else [(path, size)]
+
+    for batch in batches:
+        yield batch.drop_null().cast(_ENTRIES)
+        subfolders = batch["file_path"].filter(batch["size"].is_null()).to_pylist()
+        entries = (entry for subfolder in subfolders for entry in inside(subfolder))
+        while some := list(islice(entries, _ENTRIES_PER_BATCH)):
+            yield pa.record_batch(list(map(list, zip(*some))), schema=_ENTRIES)
+
+
+def _read(batches: Iterator[pa.RecordBatch], location: str) -> Iterator[pa.RecordBatch]:
+    source = Folder(location)
+    for batch in batches:
+        contents, held = [], 0
+        for count, byte_range in enumerate(zip(*batch.to_pydict().values()), 1):
+            contents.append(source.read_lines(*byte_range))
+            held += len(contents[-1])
+            if held >= _BYTES_PER_BATCH or count == len(batch):
+                yield batch[count - len(contents) : count].set_column(2, "content", pa.array(contents))
+                contents, held = [], 0
+
+
+def _number_lines(pieces: DataFrame) -> DataFrame:
+    text = F.when(F.col("start") == 0, F.regexp_replace("file_text", r"\A\x{FEFF}", "")).otherwise(F.col("file_text"))
+    line = F.explode(F.split(F.regexp_replace(text, r"\r?\n\z", ""), r"\r?\n"))
+    lines = pieces.where("file_text != ''").select("file_path", "start", line.alias("line"))
+    numbered = number_runs(lines, ["file_path"], F.col("start"), "line_index")
+    return numbered.selectExpr("file_path", "line_index + 1 AS line_no", "line")

@@ -4,6 +4,7 @@ Tasks reach the folder through ``pyarrow.fs``. Each file is written under a temp
 into place, so readers never see half of one and a retried task does no harm.
 """
 
+import io
 import posixpath
 import re
 import uuid
@@ -41,16 +42,28 @@ class Folder:
         """Make the folder, unless it exists."""
         self._system.create_dir(self._root)
 
-    def sizes(self) -> Iterator[tuple[str, int]]:
-        """The path and size of every file, at any depth."""
-        for entry in self._system.get_file_info(fs.FileSelector(self._root, recursive=True)):
-            if entry.is_file:
+    def entries(self, subfolder: str) -> Iterator[tuple[str, int | None]]:
+        """The path and size of everything directly inside a subfolder, or inside the folder for ``""``.
+
+        Folders have no size.
+        """
+        for entry in self._system.get_file_info(fs.FileSelector(self._resolve(subfolder) if subfolder else self._root)):
+            if entry.type in (fs.FileType.File, fs.FileType.Directory):
                 yield entry.path[len(self._root) + 1 :], entry.size
 
-    def read(self, path: str) -> bytes:
-        """The content of one file."""
-        with self._system.open_input_stream(self._resolve(path), compression=None) as stream:
-            return stream.read()
+    def read_lines(self, path: str, start: int, end: int) -> bytes:
+        """The whole lines of a file that begin in a range of its bytes. No name makes a file count as compressed."""
+        if start >= end:
+            return b""
+        with self._system.open_input_file(self._resolve(path)) as file:
+            if start == 0 and end >= file.size():
+                return file.read()
+            stream = io.BufferedReader(file)
+            if start:
+                stream.seek(start - 1)
+                start += len(stream.readline(end - start + 1)) - 1
+            content = stream.read(end - start)
+            return content if content[-1:] in b"\n" else content + stream.readline()
 
     def write(self, path: str, pieces: Iterable[bytes]) -> None:
         """Write one file from consecutive pieces."""
@@ -62,10 +75,10 @@ class Folder:
         try:
             with stream:
                 stream.writelines(pieces)
+            self._system.move(partial, target)
         except Exception:
             self._system.delete_file(partial)
             raise
-        self._system.move(partial, target)
 
 
 def write_files(pieces: DataFrame, folder: str, header: str = "") -> None:
@@ -86,19 +99,6 @@ def write_files(pieces: DataFrame, folder: str, header: str = "") -> None:
     encoded.mapInArrow(write_partition, "done int").write.format("noop").mode("append").save()
 
 
-def read_files(paths: DataFrame, folder: str) -> DataFrame:
-    """The ``content`` of each ``file_path`` below a folder, for names that Spark's own readers pass over."""
-    location = Storage(paths.sparkSession).qualify(folder)
-
-    def read_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        source = Folder(location)
-        for batch in batches:
-            for path in batch["file_path"].to_pylist():
-                yield pa.record_batch({"file_path": [path], "content": [source.read(path)]})
-
-    return paths.mapInArrow(read_partition, "file_path string, content binary")
-
-
 def _runs(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.Buffer]]:
     """Each path of a batch with the content of its consecutive rows, which Arrow already holds end to end."""
     paths, content = compute.run_end_encode(batch["file_path"]), batch["content"].cast(pa.large_binary())

@@ -42,9 +42,9 @@ class Storage:
         return system.getContentSummary(location).getLength()
 
     def touch(self, path: str) -> None:
-        """Create an empty file, and the folders above it, unless it exists."""
+        """Create an empty file, and the folders above it, unless it exists. It gets no checksum file."""
         system, location = self._locate(path)
-        system.createNewFile(location)
+        (system.getRawFileSystem() if system.getUri().getScheme() == "file" else system).createNewFile(location)
 
     def set_modified(self, path: str, epoch_millis: int) -> None:
         """Set a file's modification time."""
