@@ -3,16 +3,14 @@
 import random
 from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 
 from tests.builders import DOJI_CANDLE, WARM_UP, bar_rows, bars, day, frame, numbered, quote_row, quotes, random_candles
 from tests.comparing import assert_same_rows
 from tests.stopping import stopped_at
-from wickline.operators.cleaning import clean_quotes
 from wickline.operators.context import Span
 from wickline.operators.patterns import with_labels
-from wickline.operators.revision import covering_dates, rows_near_changes
+from wickline.operators.revision import rows_near_changes
 from wickline.operators.rows import derive
 from wickline.plans import history
 from wickline.plans.end_to_end import run_all_stages
@@ -42,7 +40,7 @@ def history_table(spark, output) -> Table:
     ],
 )
 def test_a_stopped_load_loses_nothing_and_applies_once(spark, output, load, last_closes):
-    arguments = (bars(spark, {"A": WARM_UP}), quotes(spark, FEED), output, "monday")
+    arguments = (bars(spark, {"A": WARM_UP}), quotes(spark, FEED), output)
     with stopped_at("history", from_version=2):
         load(*arguments)
     assert history_table(spark, output).read().count() == len(WARM_UP)
@@ -58,7 +56,7 @@ def test_the_same_rows_in_a_new_load_change_nothing(spark, output, load, action)
     arguments = (bars(spark, {"A": WARM_UP}), quotes(spark, FEED), output)
     load(*arguments)
     before = history_table(spark, output).read().collect()
-    assert {row.action for row in load(*arguments).collect()} == {action}
+    assert {row.action for row in load(*arguments, "again").collect()} == {action}
     assert_same_rows(history_table(spark, output).read().collect(), before)
 
 
@@ -79,26 +77,31 @@ def test_relabelling_load_after_load_equals_labelling_from_scratch(spark, output
     assert_same_rows(history_table(spark, output).read().collect(), expected.collect())
 
 
-def test_a_history_is_stored_so_that_a_load_can_skip_other_months(spark, output):
-    feed = quotes(spark, FEED)
-    history.merge_quotes(bars(spark, {"A": random_candles(0, 700), "B": random_candles(1, 700)}), feed, output)
-    for file in Path(output, "history").glob("*/*.parquet"):
-        dates = pq.read_table(file)["trade_date"].to_pylist()
-        assert dates == sorted(dates)
-    assert 0 < history_table(spark, output).read().where(covering_dates(clean_quotes(feed))).count() < 140
+@pytest.mark.parametrize("load", [history.merge_quotes, history.upsert_quotes, history.relabel_quotes])
+def test_a_daily_load_does_not_open_distant_months(spark, output, load):
+    stored = bars(spark, {"A": random_candles(0, 200), "B": random_candles(1, 200)})
+    load(stored, quotes(spark, [quote_row("A", day(200))]), output)
+    distant = list(Path(output, "history").glob("*/month=2024-0[1-5]-01/*.parquet"))
+    for file in distant:
+        file.write_text("spoiled for the test")
+    load(stored, quotes(spark, [quote_row("A", day(201))]), output)
+    assert len(distant) == 5
+    assert history_table(spark, output).read(months=["2024-07-01"]).where(f"trade_date > '{day(199)}'").count() == 2
+
 
+def test_one_new_day_reads_as_much_of_ten_years_as_of_one(spark, tmp_path):
+    def read_for_a_new_day(years: int) -> tuple[int, set]:
+        rows = [row for name in "AB" for row in bar_rows(name, random_candles(0, 365 * years), -365 * years)]
+        table = Table(spark, f"{tmp_path}/{years}", by_month=True)
+        table.replace(frame(spark, "bar_history", rows))
+        nearby = rows_near_changes(table, bars(spark, {"A": WARM_UP[:1]}), Span(before=12, after=0))
+        return len(nearby.inputFiles()), {(row.symbol, row.trade_date) for row in nearby.collect()}
 
-def test_only_the_neighbourhood_of_a_change_is_read_again(spark):
-    rows = bars(spark, {"A": random_candles(0, 2000), "B": random_candles(1, 2000)})
-    marked = derive(rows, changed=f"symbol = 'A' AND trade_date = DATE '{day(1000)}'")
-    with rows_near_changes(marked, Span(before=12, after=0)) as nearby:
-        found = {(row.symbol, row.trade_date) for row in nearby.collect()}
-    assert found >= {("A", day(number)) for number in range(988, 1013)}
-    assert len(found) < 100
+    assert read_for_a_new_day(10) == read_for_a_new_day(1) == (1, {("A", day(number)) for number in range(-31, 0)})
 
 
 def test_the_whole_chain_resumes_at_the_first_unfinished_stage(spark, output):
-    arguments = (quotes(spark, FEED[2:]), bars(spark, {"A": WARM_UP}), output, "monday")
+    arguments = (quotes(spark, FEED[2:]), bars(spark, {"A": WARM_UP}), output)
     with stopped_at("labelled"):
         run_all_stages(*arguments)
     finished = Table(spark, f"{output}/bars").live_versions()
@@ -108,6 +111,7 @@ def test_the_whole_chain_resumes_at_the_first_unfinished_stage(spark, output):
     assert_same_rows(events.collect(), [("feed", 13, "A_2024-01-13_Doji_SpinningTop.png")])
     assert Table(spark, f"{output}/bars").live_versions() == finished
     assert Table(spark, f"{output}/rejected_quotes").read().count() == 1
+    assert run_all_stages(quotes(spark, FEED[3:]), *arguments[1:]).isEmpty()
 
 
 def test_jobs_refuse_tables_of_another_shape(spark, output):

@@ -1,77 +1,66 @@
 """Finding the little of a long history that new, late or corrected bars can affect.
 
-The rows carry a boolean ``changed``. Distances are in bars, so no fixed span of dates is enough: the
-twelfth bar back may be years old.
+Distances are in bars, so no fixed span of dates is enough: the twelfth bar back may be years old. A history
+therefore has a small table beside it, of the days on which each symbol has a bar in each month. That table shows
+the months within reach of a change, and only those are opened.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame
 
 from wickline.operators.context import Span
 from wickline.operators.rows import aggregate, derive
 from wickline.operators.timeline import BY_SYMBOL, Timeline
-from wickline.workspace import cached
+from wickline.sources.outputs import FULL, Table
+from wickline.workspace import checkpoint
 
-_BACKFILL_SHARE = 0.25
-_DAYS_PER_PERIOD = 32
-_PERIOD = f"int(floor(unix_date(trade_date) / {_DAYS_PER_PERIOD}))"
-_MOST_DATE_RANGES = 32
-_BY_PERIOD = Timeline(("symbol",), "period")
+MONTH = "string(trunc(trade_date, 'month'))"
+_BY_MONTH = Timeline(("symbol",), "month")
 
 
-@contextmanager
-def rows_near_changes(rows: DataFrame, span: Span) -> Iterator[DataFrame]:
-    """The rows needed to recompute every result whose ``span`` of bars holds a changed one.
+def months_of(rows: DataFrame, day: str = "trade_date") -> list[str]:
+    """The first day of each month that the rows have a date in. The calendar bounds their number."""
+    return [row[0] for row in rows.selectExpr(f"string(trunc({day}, 'month'))").distinct().collect()]
 
-    A pass over the key columns alone counts each symbol's bars per period of about a month, which shows
-    the periods within reach of a change. Only those are then read in full and shuffled. ``rows`` may
-    hold several versions of a bar. A backfill that changes much of the history just gets all rows.
-    """
-    changed, total = rows.selectExpr("count_if(changed)", "count(*)").first()
-    if changed >= _BACKFILL_SHARE * total:
-        yield rows
-        return
-    placed = derive(rows, period=_PERIOD)
-    with cached(_periods_within_reach(placed, span.before + span.after), eager=False) as periods:
-        nearby = placed.where(_date_ranges(periods)).join(periods, list(_BY_PERIOD.bar_key), "left_semi")
-        yield nearby.drop("period")
 
+def rows_near_changes(history: Table, changes: DataFrame, span: Span) -> DataFrame:
+    """The stored rows, with their versions, needed to recompute every result whose ``span`` holds a changed bar.
 
-def covering_dates(rows: DataFrame) -> str:
-    """A SQL condition on ``trade_date`` that holds for all of ``rows``, and lets Parquet skip other months."""
-    return _date_ranges(derive(rows, period=_PERIOD))
+    ``changes`` has the keys of those bars, which may or may not be stored yet.
+    """
+    days = derive(_stored_days(history), changed="false").unionByName(derive(_bar_days(changes), changed="true"))
+    reached = checkpoint(_months_within_reach(days, span.before + span.after))
+    rows = history.read(with_version=True, months=months_of(reached, "month"))
+    dated = derive(rows, month="trunc(trade_date, 'month')")
+    return dated.join(reached, list(_BY_MONTH.bar_key), "left_semi").drop("month")
 
 
 def affected_bars(bars: DataFrame, span: Span) -> DataFrame:
-    """Of one row per bar, those with a changed bar within their ``span``."""
+    """Of one row per bar, those with a ``changed`` bar within their ``span``."""
     reached = derive(bars, _affected=f"bool_or(changed) {BY_SYMBOL.over_rows(-span.before, span.after)}")
     return reached.where("_affected").drop("_affected")
 
 
-def _periods_within_reach(placed: DataFrame, reach: int) -> DataFrame:
-    day_bit = f"shiftleft(1L, pmod(unix_date(trade_date), {_DAYS_PER_PERIOD}))"
-    periods = aggregate(placed, _BY_PERIOD.bar_key, bars=f"bit_count(bit_or({day_bit}))", changed="bool_or(changed)")
-    counted = derive(periods, bars_through=f"sum(bars) {_BY_PERIOD.over_past}")
+def _bar_days(bars: DataFrame) -> DataFrame:
+    """Each bar's symbol and month, with its day as one bit of ``days``."""
+    return bars.selectExpr("symbol", "trunc(trade_date, 'month') AS month", "shiftleft(1L, day(trade_date)) AS days")
+
+
+def _stored_days(history: Table) -> DataFrame:
+    """The table of days, after adding the history's versions that it lacks. No stop can put the two out of step."""
+    table = Table(history.spark, f"{history.path}_days")
+    for version in history.live_versions():
+        if not table.find(token := f"of-{version.number}"):
+            days = aggregate(_bar_days(history.read_version(version)), _BY_MONTH.bar_key, days="bit_or(days)")
+            (table.replace if version.kind == FULL else table.append)(days, token)
+    return table.read()
+
+
+def _months_within_reach(days: DataFrame, reach: int) -> DataFrame:
+    months = aggregate(days, _BY_MONTH.bar_key, bars="bit_count(bit_or(days))", changed="bool_or(changed)")
+    counted = derive(months, bars_through=f"sum(bars) {_BY_MONTH.over_past}")
     distances = derive(
         derive(counted, bars_before="bars_through - bars"),
-        since_change=f"bars_before - max(IF(changed, bars_through, NULL)) {_BY_PERIOD.over_past}",
-        until_change=f"min(IF(changed, bars_before, NULL)) {_BY_PERIOD.over_future} - bars_through",
-    )
-    return distances.where(f"least(since_change, until_change) < {reach}").select(*_BY_PERIOD.bar_key)
-
-
-def _date_ranges(rows: DataFrame) -> str:
-    """A condition for the dates of every ``period`` in the rows. The calendar bounds the number of periods."""
-    periods = {row.period for row in rows.select("period").distinct().collect()}
-    starts = sorted(period for period in periods if period - 1 not in periods)
-    ends = sorted(period + 1 for period in periods if period + 1 not in periods)
-    if len(starts) > _MOST_DATE_RANGES:
-        starts, ends = starts[:1], ends[-1:]
-    ranges = (
-        f"trade_date >= date_from_unix_date({start * _DAYS_PER_PERIOD})"
-        f" AND trade_date < date_from_unix_date({end * _DAYS_PER_PERIOD})"
-        for start, end in zip(starts, ends)
+        since_change=f"bars_before - max(IF(changed, bars_through, NULL)) {_BY_MONTH.over_past}",
+        until_change=f"min(IF(changed, bars_before, NULL)) {_BY_MONTH.over_future} - bars_through",
     )
-    return f"({' OR '.join(ranges) or 'false'})"
+    return distances.where(f"least(since_change, until_change) < {reach}").select(*_BY_MONTH.bar_key)

@@ -46,3 +46,10 @@ def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     would parse every cell several times. It does not push a filter below the generator of its column.
     """
     return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def content_digest(rows: DataFrame) -> str:
+    """A short name for what a table holds, whatever the order and the partitioning of its rows."""
+    nulls = (F.isnull(rows[f"`{name}`"]) for name in rows.columns)
+    total = F.sum(F.xxhash64("*", *nulls).cast("decimal(19,0)"))
+    return rows.agg(F.md5(F.concat_ws("/", F.count("*"), total))).first()[0]

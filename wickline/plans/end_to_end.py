@@ -1,6 +1,6 @@
 """Ingest, labelling and event extraction as one restartable job."""
 
-import uuid
+import hashlib
 
 from pyspark.sql import DataFrame
 
@@ -10,7 +10,7 @@ from wickline.operators.cleaning import accepted_quotes, filter_series, judge_qu
 from wickline.operators.context import TRAILING, pattern_events, with_window_extent
 from wickline.operators.detectors import BUILT_IN, Registry
 from wickline.operators.patterns import with_labels
-from wickline.operators.rows import first_per_key
+from wickline.operators.rows import content_digest, first_per_key
 from wickline.plans.reporting import quarantine
 from wickline.schemas import BAR_COLUMNS, BAR_KEY, require_schema
 from wickline.sources.outputs import Table
@@ -23,31 +23,31 @@ def run_all_stages(
     """From raw quotes and the stored history, write ``bars``, ``labelled`` and ``events`` below ``output``.
 
     Each stage reads the finished table of the stage before. Started again with the same ``run_id``, the job
-    resumes at the first stage that did not finish; a new id computes all anew. Returns the events, which
-    are the work list for the charts.
+    resumes at the first stage that did not finish; a new id computes all anew. Without one, a run is named
+    after its inputs and detectors. Returns the events, which are the work list for the charts.
     """
     spark = quotes.sparkSession
     judged = judge_quotes(require_schema(quotes, "daily_quotes"))
     history = as_history(stored)
-    token = f"run-{run_id or uuid.uuid4().hex}"
+    token = f"run-{run_id or _name_run(quotes, history, registry)}"
 
     def stage(name: str, rows: DataFrame) -> DataFrame:
         table = Table(spark, f"{output}/{name}")
         return table.read_version(table.replace(rows, token))
 
-    def stages() -> DataFrame:
-        bars = stage("bars", _combine(history, filter_series(accepted_quotes(judged))))
-        labelled = stage("labelled", _label(bars, registry))
-        return stage("events", _work_list(labelled))
-
-    with cached(judged):
-        events, *_ = run_together(
+    with cached(judged, eager=not Table(spark, f"{output}/bars").find(token)):
+        bars, *_ = run_together(
             spark,
-            stages,
+            lambda: stage("bars", _combine(history, filter_series(accepted_quotes(judged)))),
             lambda: quarantine(rejected_quotes(judged), f"{output}/rejected_quotes", token),
             lambda: quarantine(unusable_rows(history), f"{output}/rejected_history", token),
         )
-    return events
+    return stage("events", _work_list(stage("labelled", _label(bars, registry))))
+
+
+def _name_run(quotes: DataFrame, history: DataFrame, registry: Registry) -> str:
+    digests = run_together(quotes.sparkSession, lambda: content_digest(quotes), lambda: content_digest(history))
+    return hashlib.sha256(repr([*digests, *registry]).encode()).hexdigest()[:32]
 
 
 def _combine(history: DataFrame, feed: DataFrame) -> DataFrame:

@@ -3,23 +3,24 @@
 Each job keeps its table in ``output/history`` and creates it from the ``stored`` rows if it is absent.
 A load compares its rows only with the stored bars of the same months, writes only what it changes, as one
 atomic version, and adds its invalid rows to ``output/rejected``. ``load_id`` names the load: running it
-again under the same id changes nothing and gives the same report. Without one, every call is a new load.
+again under the same id changes nothing and gives the same report. Without one, a load is named after its rows,
+so a rerun is safe by default; to apply the same rows a second time, give a new id.
 """
 
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wickline.operators.bars import stored_bars
 from wickline.operators.cleaning import accepted_quotes, filter_series, judge_quotes, rejected_quotes
 from wickline.operators.context import Span
 from wickline.operators.detectors import BUILT_IN, Registry, longest_lookback
 from wickline.operators.patterns import with_labels
-from wickline.operators.revision import affected_bars, covering_dates, rows_near_changes
-from wickline.operators.rows import aggregate, derive, last_per_key
+from wickline.operators.revision import MONTH, affected_bars, months_of, rows_near_changes
+from wickline.operators.rows import aggregate, content_digest, derive, last_per_key
 from wickline.plans.reporting import add_to_quarantine
 from wickline.schemas import BAR_COLUMNS, BAR_KEY, BAR_VALUES
 from wickline.sources.outputs import Table
@@ -40,14 +41,15 @@ class _Load:
 @contextmanager
 def _loading(initial: DataFrame, quotes: DataFrame, output: str, load_id: str | None) -> Iterator[_Load]:
     """What all loads start with: create the table if it is absent, parse the quotes once, quarantine bad ones."""
-    table = Table(quotes.sparkSession, f"{output}/history", BAR_KEY, sorted_by="trade_date")
-    token = f"load-{load_id or uuid.uuid4().hex}"
+    table = Table(quotes.sparkSession, f"{output}/history", BAR_KEY, by_month=True)
     with cached(judge_quotes(quotes), eager=False) as judged:
-        run_together(
-            quotes.sparkSession,
-            lambda: table.exists() or table.replace(initial),
-            lambda: add_to_quarantine(rejected_quotes(judged), f"{output}/rejected", token),
-        )
+
+        def name_and_quarantine() -> str:
+            token = f"load-{load_id or content_digest(quotes)}"
+            add_to_quarantine(rejected_quotes(judged), f"{output}/rejected", token)
+            return token
+
+        token, _ = run_together(table.spark, name_and_quarantine, lambda: table.exists() or table.replace(initial))
         yield _Load(table, token, filter_series(accepted_quotes(judged)).select(*BAR_COLUMNS, "quote_id"))
 
 
@@ -67,13 +69,14 @@ def merge_quotes(stored: DataFrame, quotes: DataFrame, output: str, load_id: str
     firsts = {name: f"min_by({name}, quote_id)" for name in BAR_VALUES}
     with _loading(stored_bars(stored).select(*BAR_COLUMNS), quotes, output, load_id) as load:
         incoming = checkpoint(aggregate(load.rows, [*BAR_KEY, "series"], **firsts, offered="count(*)"))
-    same_dates = covering_dates(incoming)
-    absent = incoming.join(load.table.read().where(same_dates), list(BAR_KEY), "left_anti")
+    months = months_of(incoming)
+    absent = incoming.join(load.table.read(months=months), list(BAR_KEY), "left_anti")
     version = load.table.append(absent.selectExpr(*BAR_COLUMNS, "offered - 1 AS skipped_rows"), load.token)
 
-    before = load.table.read(before=version)
-    contested = before.where(same_dates).join(incoming.select(*BAR_KEY, "offered"), list(BAR_KEY), "left")
-    offers = contested.unionByName(before.where(f"NOT {same_dates}"), allowMissingColumns=True)
+    in_months = F.expr(MONTH).isin(months)
+    contested = load.table.read(before=version, months=months).where(in_months)
+    offers = contested.join(incoming.select(*BAR_KEY, "offered"), list(BAR_KEY), "left")
+    offers = offers.unionByName(load.table.read(before=version).where(~in_months), allowMissingColumns=True)
     kept = derive(offers, action="'kept'", skipped_rows="coalesce(offered, 0)").drop("offered")
     inserted = derive(load.table.read_version(version), action="'inserted'")
     return kept.unionByName(inserted).select(*BAR_KEY, *BAR_VALUES, "action", "skipped_rows")
@@ -85,7 +88,7 @@ def upsert_quotes(stored: DataFrame, quotes: DataFrame, output: str, load_id: st
     Returns the table with each bar's ``action``, inserted, updated or unchanged, and its ``old_close``.
     """
     with _loading(stored_bars(stored).select(*BAR_COLUMNS), quotes, output, load_id) as load:
-        current = load.table.read().where(covering_dates(load.rows)).selectExpr(*BAR_KEY, f"{_VALUES} AS old")
+        current = load.table.read(months=months_of(load.rows)).selectExpr(*BAR_KEY, f"{_VALUES} AS old")
         compared = _latest_bars(load.rows).join(current, list(BAR_KEY), "left")
         differing = compared.where(f"NOT old <=> {_VALUES}").selectExpr(
             *BAR_COLUMNS, "IF(old IS NULL, 'inserted', 'updated') AS action", "old.close_price AS old_close"
@@ -110,22 +113,21 @@ def relabel_quotes(
     labelled = with_labels(stored_bars(stored), registry=registry).select(*BAR_COLUMNS, "patterns")
     with _loading(labelled, quotes, output, load_id) as load:
         incoming = derive(checkpoint(_latest_bars(load.rows)), changed="true")
-    versions = derive(load.table.read(), changed="false").unionByName(incoming, allowMissingColumns=True)
 
     span = Span(before=longest_lookback(registry), after=0)
-    with rows_near_changes(versions, span) as nearby:
-        bars = aggregate(
-            nearby,
-            BAR_KEY,
-            **{name: f"max_by({name}, changed)" for name in ("series", *BAR_VALUES)},
-            old=f"any_value(IF(changed, NULL, {_VALUES}), true)",
-            old_patterns="any_value(patterns, true)",
-            changed="bool_or(changed)",
-        )
-        change = "CASE WHEN old IS NULL THEN 'added' WHEN old_patterns != patterns THEN 'relabelled' END"
-        revised = derive(affected_bars(with_labels(bars, registry=registry), span), change=change)
-        differing = revised.where(f"change IS NOT NULL OR old != {_VALUES}")
-        version = load.table.upsert(differing.select(*BAR_COLUMNS, "patterns", "change", "old_patterns"), load.token)
+    nearby = derive(rows_near_changes(load.table, incoming, span), changed="false")
+    bars = aggregate(
+        nearby.unionByName(incoming, allowMissingColumns=True),
+        BAR_KEY,
+        **{name: f"max_by({name}, changed)" for name in ("series", *BAR_VALUES)},
+        old=f"any_value(IF(changed, NULL, {_VALUES}), true)",
+        old_patterns="any_value(patterns, true)",
+        changed="bool_or(changed)",
+    )
+    change = "CASE WHEN old IS NULL THEN 'added' WHEN old_patterns != patterns THEN 'relabelled' END"
+    revised = derive(affected_bars(with_labels(bars, registry=registry), span), change=change)
+    differing = revised.where(f"change IS NOT NULL OR old != {_VALUES}")
+    version = load.table.upsert(differing.select(*BAR_COLUMNS, "patterns", "change", "old_patterns"), load.token)
 
     report = load.table.read_version(version).where("change IS NOT NULL")
     return report.selectExpr(*BAR_KEY, "change", "old_patterns", "patterns AS new_patterns")

@@ -8,7 +8,7 @@ One job at a time may write to an output.
 
 import logging
 import re
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cache
@@ -29,6 +29,7 @@ _BOOKKEEPING = (StructField(VERSION_COLUMN, IntegerType()), StructField(_DELETED
 _TOKEN = r"[A-Za-z0-9_.-]+"
 _FOLDER_NAME = re.compile(rf"v([0-9]+)-({FULL}|{APPEND}|{UPSERT})(?:-({_TOKEN}))?")
 SUCCESS_MARKER = "_SUCCESS"
+_MARK_WHEN_DONE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 @dataclass(frozen=True)
@@ -115,13 +116,13 @@ class Output:
 class Table(Output):
     """A versioned Parquet table. With a ``key``, whose columns are never null, it accepts upserts.
 
-    With ``sorted_by``, every file is written in that column's order, so that a filter on it skips most pages.
+    A table ``by_month`` has a subfolder for each month of ``trade_date``, so a job can open just those it needs.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), sorted_by: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), by_month: bool = False):
         super().__init__(spark, path)
         self.key = list(key)
-        self.sorted_by = sorted_by
+        self.by_month = by_month
         self._schemas: dict[Version, StructType] = {}
         self._size = cache(lambda version: self._storage.size(version.folder))
 
@@ -151,28 +152,36 @@ class Table(Output):
             if 10 * sum(later) >= first:
                 self.replace(reduce(self.read()) if reduce else self.read())
 
-    def read(self, before: Version | None = None, with_version: bool = False) -> DataFrame:
-        """The current rows, or those just before a version was written.
+    def read(
+        self, before: Version | None = None, with_version: bool = False, months: Collection[str] | None = None
+    ) -> DataFrame:
+        """The current rows, or those just before a version was written; optionally only those of some ``months``.
 
         ``with_version`` adds the number of the change that wrote each row, null for a full version.
         """
         live = self.live_versions(before)
         if not live:
             raise FileNotFoundError(f"no complete table at {self.path}")
-        columns = self._schema(live[0])
-        reader = self.spark.read.schema(StructType([*columns, *_BOOKKEEPING]))
-        first, *later = (version.folder for version in live)
+        schema = StructType([*self._schema(live[0]), *_BOOKKEEPING])
         if any(version.kind == UPSERT for version in live[1:]):
-            rows = self._apply_changes(reader.parquet(first), reader.parquet(*later))
+            rows = self._apply_changes(self._scan(live[:1], schema, months), self._scan(live[1:], schema, months))
         else:
-            rows = reader.parquet(first, *later)
+            rows = self._scan(live, schema, months)
         if any(version.kind == UPSERT for version in live):
             rows = rows.where(f"{_DELETED_COLUMN} IS NOT TRUE")
         return rows.drop(_DELETED_COLUMN) if with_version else rows.drop(_DELETED_COLUMN, VERSION_COLUMN)
 
     def read_version(self, version: Version) -> DataFrame:
         """The rows of one write, with any columns that it carried beyond the table's own."""
-        return self.spark.read.schema(self._schema(version)).parquet(version.folder)
+        return self._scan([version], self._schema(version))
+
+    def _scan(self, versions: list[Version], schema: StructType, months: Collection[str] | None = None) -> DataFrame:
+        paths = [version.folder for version in versions]
+        if months is not None:
+            wanted = ("part-", *(f"month={month}" for month in months))
+            listed = ((folder, name) for folder in paths for name in self._storage.children(folder))
+            paths = [f"{folder}/{name}" for folder, name in listed if name.startswith(wanted)]
+        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
     def _apply_changes(self, base: DataFrame, changes: DataFrame) -> DataFrame:
         if not self.key:
@@ -184,17 +193,21 @@ class Table(Output):
         if token is not None and (done := self.find(token)):
             _log.info("skipped %s, which an earlier attempt wrote", done.folder)
             return done
-        if self.sorted_by:
-            rows = rows.sortWithinPartitions(self.sorted_by)
         with self.writing(kind, token) as version:
             stamped = rows if kind == FULL else rows.withColumn(VERSION_COLUMN, F.lit(version.number))
-            stamped.write.parquet(version.folder)
+            if self.by_month:
+                dated = stamped.withColumn("month", F.trunc("trade_date", "month")).hint("rebalance", "month")
+                dated.write.option(_MARK_WHEN_DONE, False).partitionBy("month").parquet(version.folder)
+            # Without rows there is no month, and only a plain write leaves a file that tells the columns.
+            if not any(name.startswith("month=") for name in self._storage.children(version.folder)):
+                stamped.write.parquet(version.folder, mode="append")
         self._schemas[version] = rows.schema
         return version
 
     def _schema(self, version: Version) -> StructType:
         if version not in self._schemas:
-            self._schemas[version] = self.spark.read.parquet(version.folder).schema
+            months = (name for name in self._storage.children(version.folder) if name.startswith("month="))
+            self._schemas[version] = self.spark.read.parquet(f"{version.folder}/{max(months, default='')}").schema
         hidden = (VERSION_COLUMN, _DELETED_COLUMN)
         return StructType([field for field in self._schemas[version] if field.name not in hidden])
 

@@ -1,7 +1,7 @@
 """Streaming jobs that keep event tables right while bars arrive in any order.
 
-A batch is appended to ``output/bars``. The events near its bars are then worked out again from that table,
-by the batch operators, and upserted into ``output/events``. Events that no longer hold are deleted.
+A batch is appended to ``output/bars``. The events near its bars are then worked out again from the months
+around them, by the batch operators, and upserted into ``output/events``. Events that no longer hold are deleted.
 """
 
 from collections.abc import Callable
@@ -67,7 +67,7 @@ def _keep_current(
 ) -> StreamingQuery:
     """Start a job whose ``find_events`` gives each bar a struct ``event``, or null, from the bars within ``span``."""
     spark = arriving.sparkSession
-    stored, events = Table(spark, f"{output}/bars", sorted_by="trade_date"), _event_table(spark, output)
+    stored, events = Table(spark, f"{output}/bars", by_month=True), _event_table(spark, output)
 
     def revise(rows: DataFrame, token: str) -> None:
         values = {name: f"min_by({name}, row_id)" for name in rows.drop(*BAR_KEY, "changed").columns}
@@ -80,9 +80,8 @@ def _keep_current(
             return
         version = stored.append(first_per_key(batch, BAR_KEY, "row_id"), token)
         changed = F.col(VERSION_COLUMN).eqNullSafe(version.number)
-        rows = stored.read(with_version=True).withColumn("changed", changed).drop(VERSION_COLUMN)
-        with rows_near_changes(rows, span) as nearby:
-            revise(nearby, token)
+        nearby = rows_near_changes(stored, batch, span)
+        revise(nearby.withColumn("changed", changed).drop(VERSION_COLUMN), token)
         stored.compact(landing.compact_beyond)
         events.compact(landing.compact_beyond)
 

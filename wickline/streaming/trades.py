@@ -20,11 +20,14 @@ def start_candles(
     ``output/trades``, and a batch rebuilds the candles that it touches from there, so a trade that is
     repeated in another batch still counts once. Candles appear at once and grow until their grace is over.
     """
-    timely, late = Table(spark, f"{output}/trades", sorted_by="window_start"), Table(spark, f"{output}/late_trades")
+    timely, late = Table(spark, f"{output}/trades"), Table(spark, f"{output}/late_trades")
     candles = _candle_table(spark, output)
 
+    def in_time_order(trades: DataFrame) -> DataFrame:
+        return trades.sortWithinPartitions("window_start")
+
     def update_candles(arrived: DataFrame, token: str) -> None:
-        added = timely.read_version(timely.append(arrived, token))
+        added = timely.read_version(timely.append(in_time_order(arrived), token))
         first, last = added.selectExpr("string(min(window_start))", "string(max(window_start))").first()
         # The time range lets Parquet skip all older trades.
         period = f"window_start BETWEEN TIMESTAMP_NTZ '{first}' AND TIMESTAMP_NTZ '{last}'" if first else "false"
@@ -37,7 +40,8 @@ def start_candles(
             lambda: update_candles(trades.where("NOT is_late").drop("is_late"), token),
             lambda: late.append(trades.where("is_late").drop("is_late").distinct(), token),
         )
-        for table in (timely, late, candles):
+        timely.compact(landing.compact_beyond, in_time_order)
+        for table in (late, candles):
             table.compact(landing.compact_beyond)
 
     prints = landing.read(spark, "trade_prints").where(IS_TRADE)
