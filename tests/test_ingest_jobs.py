@@ -12,12 +12,14 @@ import pytest
 
 from tests.builders import day, exchange_text, frame, numbered, quote_row, quotes, read_folder_texts, write_folder
 from tests.comparing import assert_same_rows
+from tests.stopping import stopped_at
 from wickline.operators.calendar import DateRange
 from wickline.operators.cleaning import clean_quotes
 from wickline.plans import ingest
 from wickline.plans.download import download_daily_files, fetch_file
 from wickline.plans.labelling import label_table
-from wickline.schemas import EXCHANGE_CELLS, SchemaError
+from wickline.schemas import EXCHANGE_CELLS
+from wickline.sources.csv_files import unpack_daily_files
 from wickline.sources.named_files import Folder
 from wickline.sources.outputs import Output, Table
 
@@ -50,8 +52,10 @@ def test_a_range_becomes_one_history_per_symbol_with_reports(spark, landing, out
     ingest.ingest_daily_files(spark, "01012024", "09012024", landing, output)
     assert all(finding in caplog.text for finding in ("days not loaded: 3", "unreadable files: 1", "rejected rows: 1"))
     assert read_folder_texts(f"{output}/histories") == {
-        "alpha.csv": f"{HEADER}ALPHA,EQ,01-01-2024,{PRICES}Alpha,EQ,02-01-2024,{PRICES}ALPHA,EQ,08-01-2024,{PRICES}",
-        "b&c.csv": f"{HEADER}B&C,EQ,01-01-2024,{PRICES}",
+        "alpha/part-000001.csv": (
+            f"{HEADER}ALPHA,EQ,01-01-2024,{PRICES}Alpha,EQ,02-01-2024,{PRICES}ALPHA,EQ,08-01-2024,{PRICES}"
+        ),
+        "b&c/part-000001.csv": f"{HEADER}B&C,EQ,01-01-2024,{PRICES}",
     }
     statuses = [row.status for row in sorted(Table(spark, f"{output}/days").read().collect())]
     assert statuses == ["loaded", "loaded", "missing", "unreadable", "missing", "weekend", "weekend", "loaded"]
@@ -60,23 +64,47 @@ def test_a_range_becomes_one_history_per_symbol_with_reports(spark, landing, out
 
 
 def test_a_stopped_or_repeated_ingest_adds_no_row_twice(spark, landing, output):
-    first_line = f"ALPHA,EQ,01-01-2024,{PRICES}"
-    write_folder(Path(output, "histories"), {"alpha.csv": f"{HEADER}{first_line}a note by hand\n"})
+    arguments = (spark, "01012024", "03012024", landing, output)
+    with stopped_at("bars"):
+        ingest.ingest_daily_files(*arguments)
+    write_parts = ingest._write_parts
+
+    def write_one_history(bars, *more):
+        write_parts(bars.where("symbol = 'B&C'"), *more)
+        raise InterruptedError
+
+    with mock.patch.object(ingest, "_write_parts", write_one_history), pytest.raises(InterruptedError):
+        ingest.ingest_daily_files(*arguments)
     expected = {
-        "alpha.csv": f"{HEADER}{first_line}a note by hand\nAlpha,EQ,02-01-2024,{PRICES}",
-        "b&c.csv": f"{HEADER}B&C,EQ,01-01-2024,{PRICES}",
+        "alpha/part-000002.csv": f"{HEADER}ALPHA,EQ,01-01-2024,{PRICES}Alpha,EQ,02-01-2024,{PRICES}",
+        "b&c/part-000002.csv": f"{HEADER}B&C,EQ,01-01-2024,{PRICES}",
     }
     for _ in range(2):
-        assert ingest.ingest_daily_files(spark, "01012024", "03012024", landing, output).count() == 3
+        assert ingest.ingest_daily_files(*arguments).count() == 3
         assert read_folder_texts(f"{output}/histories") == expected
 
 
-def test_a_history_in_another_layout_is_left_alone(spark, landing, output):
-    foreign = {"alpha.csv": "Date,Symbol,Series,Open,High,Low,Close,Volume\n"}
-    write_folder(Path(output, "histories"), foreign)
-    with pytest.raises(SchemaError, match="alpha.csv"):
-        ingest.ingest_daily_files(spark, "01012024", "03012024", landing, output)
-    assert read_folder_texts(f"{output}/histories") == foreign
+def test_a_daily_load_touches_neither_old_lines_nor_other_months(spark, tmp_path, output):
+    rows = {0: [0], 31: [31], 32: [31, 32]}
+    texts = {
+        f"sec_bhavdata_full_{day(file):%d%m%Y}.csv": exchange_text(quote_row("A", day(number)) for number in numbers)
+        for file, numbers in rows.items()
+    }
+    landing = write_folder(tmp_path / "landing", texts)
+    ingest.load_daily_files(spark, "01012024", "02022024", landing, output)
+    for old in [*Path(output).glob("bars/*/month=2024-01-01/*.parquet"), *Path(output).glob("histories/a/*")]:
+        old.write_text("spoiled for the test")
+    assert read_folder_texts(ingest.load_daily_files(spark, "02022024", "03022024", landing, output)) == {
+        "a/part-000001.csv": "spoiled for the test",
+        "a/part-000002.csv": f"{HEADER}A,EQ,02-02-2024,{PRICES}",
+    }
+
+
+def test_a_line_feed_in_a_symbol_is_not_a_space(spark, tmp_path, output):
+    symbols = ["A\nB", "A B", "A%0AB"]
+    landing = unpack_daily_files(quotes(spark, [quote_row(name, day(0)) for name in symbols]), f"{tmp_path}/landing")
+    loaded = ingest.ingest_daily_files(spark, "01012024", "02012024", landing, output)
+    assert sorted(row.symbol for row in loaded.collect()) == symbols
 
 
 def test_downloading_skips_weekends_and_goes_on_after_a_missing_day(spark, landing, output):
@@ -140,13 +168,14 @@ def test_a_long_history_is_exported_in_parts_that_follow_each_other(spark, outpu
     busy = [quote_row("BUSY", day(number)) for number in [*range(60, 0, -1), *[30] * 240]]
     rows = clean_quotes(quotes(spark, [*busy, quote_row("CALM", day(0))]))
     files = read_folder_texts(ingest.export_histories(rows, output, rows_per_file=50))
-    parts = [files[name].splitlines()[1:] for name in sorted(files) if name.startswith("busy")]
+    parts = [files[name].splitlines()[1:] for name in sorted(files) if name.startswith("busy/part-")]
     dates = [datetime.strptime(line.split(",")[2], "%d-%m-%Y") for part in parts for line in part]
     assert len(parts) == 6 and max(map(len, parts)) < 80
     assert len(dates) == 300 and dates == sorted(dates)
 
     ingest.export_histories(rows.where("symbol = 'CALM'"), output)
-    assert read_folder_texts(Output(spark, output).current_folder()) == {"calm.csv": files["calm.csv"]}
+    calm = "calm/part-000000.csv"
+    assert read_folder_texts(Output(spark, output).current_folder()) == {calm: files[calm]}
 
 
 def test_bars_built_from_trades_can_be_labelled(spark, output):

@@ -35,6 +35,11 @@ def safe_file_name(name: Column) -> Column:
     return F.when((cleaned == name) & (name != ""), name).otherwise(F.concat(cleaned, F.lit("~"), F.md5(name)))
 
 
-def history_file_name(suffix: Column | str = "") -> Column:
+def history_file_name() -> Column:
     """The CSV file for the row's ``symbol``. Symbols that differ only in case share one."""
-    return F.concat(safe_file_name(lower_case("symbol")), F.lit(suffix), F.lit(".csv"))
+    return F.concat(safe_file_name(lower_case("symbol")), F.lit(".csv"))
+
+
+def history_part_path(part: Column | str) -> Column:
+    """A numbered CSV file in the folder for the row's ``symbol``. Symbols that differ only in case share one."""
+    return F.concat(safe_file_name(lower_case("symbol")), F.lit("/part-"), F.lpad(part, 6, "0"), F.lit(".csv"))

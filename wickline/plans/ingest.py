@@ -5,29 +5,39 @@ from pyspark.sql import functions as F
 
 from wickline.functions.cells import lower_case
 from wickline.functions.dates import daily_file_date
-from wickline.functions.paths import base_name, history_file_name
+from wickline.functions.paths import base_name, history_part_path
 from wickline.operators.audits import DOWNLOAD_KEY, day_statuses, download_statuses, scan_downloads
 from wickline.operators.calendar import DateRange
 from wickline.operators.cleaning import EQUITY_SERIES, accepted_quotes, filter_series, judge_quotes, rejected_quotes
-from wickline.operators.csv_scan import BAR_FILE, EXCHANGE_FILE, file_report, rejected_lines, scanned_files, valid_lines
+from wickline.operators.csv_scan import BAR_FILE, EXCHANGE_FILE, file_report, rejected_lines, valid_lines
 from wickline.operators.joins import look_up
+from wickline.operators.revision import months_of
 from wickline.operators.rows import aggregate, derive, first_per_key
 from wickline.operators.trades import clean_trades, daily_bars
 from wickline.plans.reporting import quarantine, run_on_scan, write_report
-from wickline.schemas import BAR_COLUMNS, BAR_KEY, SchemaError
+from wickline.schemas import BAR_COLUMNS, BAR_KEY
 from wickline.sources.csv_files import bar_line, scan_folder, write_lines
-from wickline.sources.outputs import Output, replace_table
+from wickline.sources.outputs import Output, Table, replace_table
 from wickline.sources.storage import Storage
 from wickline.workspace import cached, checkpoint, run_together
 
+# Marks a load whose bars have all reached the CSV histories.
+_EXPORTED_MARKER = "_EXPORTED"
+
 
 def ingest_daily_files(spark: SparkSession, start: str, end: str, landing: str, output: str) -> DataFrame:
-    """Append the equity bars of a range's daily files to one CSV file per symbol in ``output/histories``.
+    """``load_daily_files``, and then all histories as read back."""
+    return read_histories(spark, load_daily_files(spark, start, end, landing, output))
+
+
+def load_daily_files(spark: SparkSession, start: str, end: str, landing: str, output: str) -> str:
+    """Append the equity bars of a range's daily files to one CSV history per symbol in ``output/histories``.
 
     ``start`` and ``end`` are DDMMYYYY; the end and weekends are left out. Of several rows for a bar the
-    first to arrive counts. Bars that a history holds already are skipped and each file is replaced in one
-    step, so a rerun or a restart adds no row twice. ``output/days`` shows the days whose file was missing
-    or unreadable. Returns all histories as read back.
+    first to arrive counts. A history is a folder, to which each load adds one part. Bars that were loaded
+    before are recognised in the same months of the table ``output/bars`` and skipped, so a load never reads
+    old lines, and a rerun or a restart adds no row twice. ``output/days`` shows the days whose file was
+    missing or unreadable. Returns the folder of the histories.
     """
     days = DateRange.parse(start, end)
     histories = f"{output}/histories"
@@ -36,12 +46,12 @@ def ingest_daily_files(spark: SparkSession, start: str, end: str, landing: str,
     def load(scan: DataFrame) -> None:
         run_together(
             spark,
-            lambda: _append_to_histories(_first_arrivals(scan), histories),
+            lambda: _append_to_histories(_first_arrivals(scan), f"{output}/bars", histories),
             lambda: write_report(_day_report(scan, days), f"{output}/days", "days not loaded", not_loaded),
         )
 
     run_on_scan(scan_daily_files(spark, landing, days), output, load)
-    return read_histories(spark, histories)
+    return histories
 
 
 def scan_daily_files(spark: SparkSession, landing: str, days: DateRange) -> DataFrame:
@@ -96,15 +106,13 @@ def separate_quotes(quotes: DataFrame, output: str) -> tuple[DataFrame, DataFram
 def export_histories(rows: DataFrame, output: str, row_id: str = "quote_id", rows_per_file: int = 250_000) -> str:
     """Export bars, repeats included, as one date-ordered CSV history per lower-cased symbol.
 
-    A history of more than about ``rows_per_file`` rows continues from ``name.csv`` in ``name~00001.csv``
-    and so on, each written by its own task. A rerun replaces the export. Returns its folder.
+    Whatever its size, a history is a folder of parts that follow each other, from ``name/part-000000.csv`` on.
+    Each has about ``rows_per_file`` rows at most. A rerun replaces the export. Returns its folder.
     """
     keyed = checkpoint(rows.select(lower_case("symbol").alias("symbol_key"), *BAR_COLUMNS, row_id))
     parts = _assign_parts(keyed, row_id, rows_per_file)
-    suffix = F.expr("IF(part > 0, format_string('~%05d', part), '')")
-    lines = parts.withColumns({"file_path": history_file_name(suffix), "content": bar_line(BAR_FILE)})
     with Output(rows.sparkSession, output).writing() as version:
-        write_lines(lines, version.folder, BAR_FILE, ["trade_date", row_id])
+        _write_parts(parts, version.folder, row_id)
     return version.folder
 
 
@@ -119,7 +127,7 @@ def _assign_parts(keyed: DataFrame, row_id: str, rows_per_file: int) -> DataFram
         rows_before="sum(day_rows) OVER (PARTITION BY symbol_key ORDER BY trade_date) - day_rows",
     )
     dated = look_up(keyed, checkpoint(placed), ["symbol_key", "trade_date"], spread_by=row_id)
-    return derive(dated, part=f"(rows_before + pmod(xxhash64({row_id}), day_rows)) DIV {rows_per_file}")
+    return derive(dated, part=f"coalesce(rows_before + pmod(xxhash64({row_id}), day_rows), 0) DIV {rows_per_file}")
 
 
 def _first_arrivals(scan: DataFrame) -> DataFrame:
@@ -140,22 +148,21 @@ def _day_report(scan: DataFrame, days: DateRange) -> DataFrame:
     return day_statuses(counts, days)
 
 
-def _append_to_histories(bars: DataFrame, folder: str) -> None:
-    spark = bars.sparkSession
+def _append_to_histories(bars: DataFrame, table_path: str, folder: str) -> None:
+    """The new bars become one atomic version of the table, whose number names their parts.
 
-    def as_lines(new_bars: DataFrame) -> DataFrame:
-        return new_bars.select(history_file_name().alias("file_path"), bar_line(BAR_FILE).alias("content"), *BAR_KEY)
-
-    if not Storage(spark).exists(folder):
-        write_lines(as_lines(bars), folder, BAR_FILE, ["trade_date", "symbol"])
-        return
-
-    with cached(scan_folder(spark, folder, BAR_FILE)) as stored:
-        added = checkpoint(as_lines(bars.join(valid_lines(stored), list(BAR_KEY), "left_anti")))
-        touched = stored.join(added.select("file_path").distinct(), "file_path", "left_semi")
-        if foreign := scanned_files(touched).where(lower_case("header") != BAR_FILE.header_line.lower()).first():
-            raise SchemaError(f"cannot append to {foreign.file_path}, whose header is {foreign.header!r}")
-        kept = touched.where("line_no IS NOT NULL").selectExpr("file_path", "line || '\\n' AS content", "line_no")
-        # The files are about to change, so a retried task must not read them again.
-        lines = checkpoint(derive(kept.unionByName(added, allowMissingColumns=True), is_new="line_no IS NULL"))
-    write_lines(lines, folder, BAR_FILE, ["is_new", "line_no", "trade_date", "symbol"])
+    A restart therefore writes the parts of a stopped load again under the same names.
+    """
+    table, storage = Table(bars.sparkSession, table_path, by_month=True), Storage(bars.sparkSession)
+    if table.exists():
+        bars = bars.join(table.read(months=months_of(bars)), list(BAR_KEY), "left_anti")
+    table.append(bars.select(*BAR_COLUMNS))
+    for version in table.live_versions():
+        if not storage.exists(marker := f"{version.folder}/{_EXPORTED_MARKER}"):
+            _write_parts(derive(table.read_version(version), part=str(version.number)), folder, "symbol")
+            storage.touch(marker)
+
+
+def _write_parts(bars: DataFrame, folder: str, tie_breaker: str) -> None:
+    lines = bars.withColumns({"file_path": history_part_path("part"), "content": bar_line(BAR_FILE)})
+    write_lines(lines, folder, BAR_FILE, ["trade_date", tie_breaker])

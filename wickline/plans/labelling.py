@@ -1,6 +1,7 @@
 """Jobs that label bars with their candlestick patterns, in a table or in a folder of files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wickline.functions.paths import has_csv_extension
 from wickline.operators.bars import as_history, decode_patterns, stored_bars, unusable_rows
@@ -35,10 +36,22 @@ def label_folder(spark: SparkSession, folder: str, output: str, registry: Regist
 
     Each file is a history of its own. A rerun replaces ``output/labelled``. Returns the new files' folder.
     """
+    return _label_series(spark, folder, output, registry, F.col("file_path"))
 
+
+def label_histories(spark: SparkSession, folder: str, output: str, registry: Registry = BUILT_IN) -> str:
+    """Write a labelled CSV file for every history that an ingest or an export wrote.
+
+    All parts of ``name/`` are one series, and become ``name.csv``. See ``label_folder``.
+    """
+    return _label_series(spark, folder, output, registry, F.regexp_replace("file_path", r"/[^/]*\z", ".csv"))
+
+
+def _label_series(spark: SparkSession, folder: str, output: str, registry: Registry, series_path: Column) -> str:
     def label(scan: DataFrame) -> str:
-        labelled = with_labels(file_bars(scan), BY_FILE, registry)
-        readable = scanned_files(scan).where("problem IS NULL")
+        series = scan.withColumn("file_path", series_path)
+        labelled = with_labels(file_bars(series), BY_FILE, registry)
+        readable = scanned_files(series).where("problem IS NULL")
         return write_labelled_files(labelled, f"{output}/labelled", also=readable)
 
     return run_on_scan(scan_folder(spark, folder, BAR_FILE), output, label)
