@@ -34,8 +34,9 @@ def test_from_daily_files_to_chart_images(spark, run, tmp_path):
         for date, candle in zip(weekdays, [*WARM_UP, DOJI_CANDLE], strict=True)
     }
     landing = write_folder(tmp_path / "landing", files)
-    run(f"ingest --start 01012024 --end 01022024 --input {landing} --output {tmp_path}/bars")
-    run(f"label-files --input {tmp_path}/bars/histories --output {tmp_path}/labels")
+    for end in ("10012024", "01022024"):
+        run(f"ingest --start 01012024 --end {end} --input {landing} --output {tmp_path}/bars")
+    run(f"label-histories --input {tmp_path}/bars/histories --output {tmp_path}/labels")
     run(f"draw-events --input {tmp_path}/labels/labelled --output {tmp_path}/charts")
 
     lines = read_folder_texts(cli.open_folder(spark, f"{tmp_path}/labels/labelled"))["alpha.csv"].splitlines()

@@ -157,6 +157,18 @@ def test_planted_errors_are_flagged_and_a_split_is_not(spark, output):
     }
 
 
+def test_errors_at_either_end_and_in_a_row_are_flagged_by_saved_bands(spark, output):
+    clean = random_candles(6, 300, level=1000)
+    anomalies.learn_anomalies(bars(spark, {"CLEAN": clean}), output)
+    wrong = {0: "unconfirmed_jump", 20: "price_spike", 21: "price_spike", 39: "unconfirmed_jump"}
+    batch = {
+        "WRONG": [[price * (10 if n in wrong else 1) for price in candle] for n, candle in enumerate(clean[:40])],
+        "SPLIT": [[price * (10 if n < 36 else 1) for price in candle] for n, candle in enumerate(clean[:40])],
+    }
+    flagged = anomalies.score_with_saved_bands(bars(spark, batch), output).where("is_anomaly")
+    assert_same_rows(flagged.select(*BAR_KEY, "reason").collect(), [("WRONG", day(n), wrong[n]) for n in wrong])
+
+
 @pytest.mark.parametrize("candle", [QUIET_CANDLE, (5, 5, 5, 5)])
 @pytest.mark.parametrize("learn", [direction.learn_direction, candle_size.learn_size, marks.learn_marks])
 def test_a_history_without_any_variety_can_be_learned_from(spark, output, learn, candle):

@@ -73,7 +73,7 @@ _RUN_ID = _Option("run-id", "name of this run; repeat it to resume after a stop"
 
 JOBS: dict[str, tuple[Callable, Sequence[_Option]]] = {
     "download": (download.download_daily_files, (*_DATES, _Option("archive", "address of the archive"), _OUTPUT)),
-    "ingest": (ingest.ingest_daily_files, (*_DATES, _FOLDER, _OUTPUT)),
+    "ingest": (ingest.load_daily_files, (*_DATES, _FOLDER, _OUTPUT)),
     "ingest-downloads": (ingest.ingest_downloads, (_table("input", "daily_downloads", "downloads"), *_DATES, _OUTPUT)),
     "ingest-trades": (ingest.ingest_trades, (_table("input", "trade_prints", "single trades"), _OUTPUT)),
     "quarantine": (ingest.separate_quotes, (_QUOTES, _OUTPUT)),
@@ -84,6 +84,7 @@ JOBS: dict[str, tuple[Callable, Sequence[_Option]]] = {
     "relabel": (history.relabel_quotes, (_BARS, _QUOTES, _OUTPUT, _RUN_ID)),
     "label": (labelling.label_table, (_BARS, _OUTPUT)),
     "label-files": (labelling.label_folder, (_FOLDER, _OUTPUT)),
+    "label-histories": (labelling.label_histories, (_FOLDER, _OUTPUT)),
     "import-labelled": (labelling.import_labelled_folder, (_FOLDER, _OUTPUT)),
     "all-stages": (end_to_end.run_all_stages, (_QUOTES, _BARS, _OUTPUT, _RUN_ID)),
     "trailing-charts": (chart_data.write_trailing_charts, (_FOLDER, _OUTPUT)),
@@ -97,6 +98,7 @@ JOBS: dict[str, tuple[Callable, Sequence[_Option]]] = {
     "learn-marks": (_keeping_scores(marks.learn_marks), (_LABELLED, _CUTOFF, _OUTPUT)),
     "learn-paths": (_keeping_scores(paths.learn_paths), (_LABELLED, _OUTPUT)),
     "learn-anomalies": (_keeping_scores(anomalies.learn_anomalies), (_CLEAN_BARS, _OUTPUT)),
+    "score-anomalies": (_keeping_scores(anomalies.score_with_saved_bands), (_CLEAN_BARS, _OUTPUT)),
 }
 
 STREAMS: dict[str, Callable[[SparkSession, Landing, str], StreamingQuery]] = {

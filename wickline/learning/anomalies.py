@@ -11,12 +11,15 @@ from wickline.operators.bars import INCONSISTENT
 from wickline.operators.rows import aggregate, derive
 from wickline.operators.timeline import BY_SYMBOL
 from wickline.schemas import BAR_KEY, BAR_VALUES
-from wickline.sources.outputs import replace_table
+from wickline.sources.outputs import Table, replace_table
 from wickline.workspace import checkpoint
 
+_NEIGHBOURS, _WITNESSES = 5, 3
+
 TRAITS = {
-    # A jump that the next bar takes back. A split or real news moves the price for good, and scores 0.
-    "price_spike": "IF(step_in * step_out < 0, sign(step_in) * least(abs(step_in), abs(step_out)), 0)",
+    # How far the close is from a level that enough nearby bars share. A split or real news moves the price
+    # for good, and stops counting once that many bars have confirmed it.
+    "price_spike": f"get(sort_array(filter(steps, step -> step.size IS NOT NULL)), {_WITNESSES - 1}).signed",
     "body_size": "ln(double(close_price) / double(open_price))",
     "range_size": "ln(double(high_price) / double(low_price))",
     "volume_surge": "log_volume - usual_log_volume",
@@ -28,14 +31,17 @@ _NARROWEST_BAND = 0.01
 def bar_traits(bars: DataFrame) -> DataFrame:
     """Each bar with its ``traits`` by name. A trait that cannot be measured is null."""
     logged = derive(bars, log_close="ln(double(close_price))", log_volume="IF(volume > 0, ln(volume), NULL)")
-    compared = derive(
+    offsets = [offset for offset in range(-_NEIGHBOURS, _NEIGHBOURS + 1) if offset]
+    surrounded = derive(
         logged,
-        step_in=f"log_close - lag(log_close) {BY_SYMBOL.over}",
-        step_out=f"lead(log_close) {BY_SYMBOL.over} - log_close",
+        levels=f"array({', '.join(f'lead(log_close, {offset}) {BY_SYMBOL.over}' for offset in offsets)})",
+        is_at_edge=f"count(*) {BY_SYMBOL.over_rows(-_WITNESSES, _WITNESSES)} <= {2 * _WITNESSES}",
         usual_log_volume=f"avg(log_volume) {BY_SYMBOL.over_rows(-20, -1)}",
     )
+    step = "struct(abs(log_close - level) AS size, log_close - level AS signed)"
+    compared = derive(surrounded, steps=f"transform(levels, level -> {step})")
     traits = ", ".join(f"'{name}', {trait}" for name, trait in TRAITS.items())
-    return compared.selectExpr(*BAR_KEY, *BAR_VALUES, f"map({traits}) AS traits")
+    return compared.selectExpr(*BAR_KEY, *BAR_VALUES, "is_at_edge", f"map({traits}) AS traits")
 
 
 def fit_bands(traits: DataFrame) -> DataFrame:
@@ -51,6 +57,8 @@ def score_bars(traits: DataFrame, bands: DataFrame, limit: float = 6.0) -> DataF
     """Add each bar's ``anomaly_score``: how many band widths its most unusual trait lies from the centre.
 
     A bar ``is_anomaly`` if it scores above the limit or cannot exist at all, and then has a ``reason``.
+    Among a history's newest or first few bars, a spike cannot be told from a lasting move, so its reason is
+    ``unconfirmed_jump``.
     """
     by_trait = bands.select(F.expr("map_from_entries(collect_list(struct(trait, struct(centre, width))))")).scalar()
     distances = ", ".join(
@@ -59,7 +67,8 @@ def score_bars(traits: DataFrame, bands: DataFrame, limit: float = 6.0) -> DataF
         for name in TRAITS
     )
     worst = derive(traits.withColumn("bands", by_trait), worst=f"greatest({distances})")
-    reason = f"CASE WHEN worst.score > {limit} THEN worst.trait WHEN {_IMPOSSIBLE} THEN 'impossible_bar' END"
+    trait = "IF(worst.trait = 'price_spike' AND is_at_edge, 'unconfirmed_jump', worst.trait)"
+    reason = f"CASE WHEN worst.score > {limit} THEN {trait} WHEN {_IMPOSSIBLE} THEN 'impossible_bar' END"
     return derive(worst, reason=reason).selectExpr(
         *BAR_KEY, *BAR_VALUES, "worst.score AS anomaly_score", "reason IS NOT NULL AS is_anomaly", "reason"
     )
@@ -69,3 +78,8 @@ def learn_anomalies(bars: DataFrame, output: str) -> DataFrame:
     """Learn the bands from all bars, save them as the table ``output/bands``, and score every bar."""
     traits = checkpoint(bar_traits(bars))
     return score_bars(traits, replace_table(fit_bands(traits), f"{output}/bands"))
+
+
+def score_with_saved_bands(bars: DataFrame, output: str) -> DataFrame:
+    """Score new bars by the bands that an earlier run saved below ``output``. Pass their last month along with them."""
+    return score_bars(bar_traits(bars), Table(bars.sparkSession, f"{output}/bands").read())
