@@ -10,6 +10,7 @@ from tests.builders import bar_rows, bars, frame, random_candles
 from tests.comparing import assert_matches_sql, assert_same_rows, duckdb_over
 from wickline.operators.comovement import comovement_clusters
 from wickline.operators.components import connected_components
+from wickline.operators.shape_index import shape_covariance
 from wickline.operators.similarity import similar_windows
 from wickline.queries.catalog import stated_sql
 from wickline.queries.inputs import history_bars
@@ -51,6 +52,19 @@ def test_histories_that_just_overlap_meet_even_in_blocks_of_one(spark):
     assert_same_rows(clusters.collect(), [("A", "A", 2, 1), ("B", "A", 2, 1), ("C", "C", 1, 0)])
 
 
+def test_a_third_of_all_symbols_may_move_as_one(spark):
+    histories = {f"S{number:02d}": random_candles(number % 3 and number, 80) for number in range(60)}
+    clusters = comovement_clusters(bars(spark, histories), min_correlation=0.9, block_size=24).where("link_count > 0")
+    assert_same_rows(clusters.collect(), [(symbol, "S00", 20, 19) for symbol in list(histories)[::3]])
+
+
+def test_the_axes_of_the_index_come_from_all_shapes(spark):
+    points = np.random.default_rng(0).random((30_000, 5))
+    points[::3] = points[0]
+    shapes = spark.createDataFrame(pa.table({"shape": points.tolist()})).repartition(3)
+    np.testing.assert_allclose(shape_covariance(shapes), np.cov(points.T, bias=True), atol=1e-12)
+
+
 def true_distances(history) -> dict[str, dict[tuple, float]]:
     """For each symbol whose last bar has a shape, the distance to every candidate."""
     shapes, latest = {}, []

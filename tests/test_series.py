@@ -4,15 +4,19 @@ import random
 import statistics
 from decimal import Decimal
 from fractions import Fraction
+from functools import partial
 from math import prod
 
 import pyarrow as pa
 import pytest
+from pyspark.errors import PySparkException
 
 from tests.builders import WARM_UP, bar_rows, bars, day, frame, numbered, random_candles
 from tests.comparing import assert_same_rows
+from tests.test_patterns import CASES
 from wickline.operators.averages import heikin_ashi, with_exponential_averages
-from wickline.operators.detectors import DOJI
+from wickline.operators.bars import gather_histories
+from wickline.operators.detectors import BUILT_IN, DOJI, Detector
 from wickline.operators.joins import look_up
 from wickline.operators.numbering import number_rows
 from wickline.operators.patterns import with_labels
@@ -115,6 +119,27 @@ def test_long_rename_chains_may_return_to_an_earlier_name(spark):
     )
 
 
+def test_a_third_of_all_renames_may_lead_to_one_symbol(spark, monkeypatch):
+    monkeypatch.setattr("wickline.operators.renames.look_up", partial(look_up, broadcast_limit=0))
+    targets = {f"S{number}": f"T{number}" if number % 3 else "HUB" for number in range(90)}
+    steps = [*((*step, 1) for step in targets.items()), ("HUB", "NEXT", 2), ("NEXT", "LAST", 3)]
+    notices = [{"symbol": old, "new_symbol": new, "effective_date": day(number)} for old, new, number in steps]
+    history = bars(spark, dict.fromkeys(targets, WARM_UP[:1]))
+    stitched = stitch_histories(history, valid_renames(actions(spark, "RENAME", notices)))
+    expected = [(old, "LAST", 3) if new == "HUB" else (old, new, 1) for old, new in targets.items()]
+    assert_same_rows(stitched.select("symbol", "current_symbol", "rename_count").collect(), expected)
+
+
+def test_a_busy_history_is_gathered_in_order_from_its_months(spark):
+    draw = random.Random(0)
+    rows = [bar_rows(f"S{n}" if n % 3 else "BUSY", WARM_UP[:1], draw.randrange(100))[0] for n in range(900)]
+    rows = numbered(numbered(rows, "volume"), "row_id")
+    busy = gather_histories(frame(spark, "bar_history", rows).repartition(5), "row_id").where("symbol = 'BUSY'").first()
+    assert busy.bar_count == 300
+    expected = sorted((row["trade_date"], row["volume"]) for row in rows[::3])
+    assert [(bar.trade_date, bar.volume) for bar in busy.bars] == expected
+
+
 def test_a_split_into_thirds_keeps_a_doji_that_lies_on_its_limit(spark):
     before = [(300, 310, 299, 306)] * 5 + [(300, 310, 297, 306)] * 5
     history = bars(spark, {"A": [*before, (101, 103, 99, 101.4), (101, 103, 99, 101.9)]})
@@ -139,8 +164,24 @@ def test_adjusting_undoes_splits_that_follow_each_other_closely(spark):
     assert_same_rows(adjusted.collect(), expected.collect())
 
 
-def test_share_counts_too_large_to_multiply_out_do_not_stop_the_run(spark):
+def test_splits_that_change_nothing_keep_a_doji_whatever_comes_later(spark):
+    candles = [*[(300, 310, 299, 306)] * 5, *[(300, 310, 297, 306)] * 5, (301, 303, 299, 302.2), (1, 9**13, 1, 1)]
+    no_change = splits(spark, dict.fromkeys((3, 5, 7), (2**31 - 1, 2**31 - 1)))
+    labelled = label_across_splits(bars(spark, {"A": candles}), no_change, [DOJI])
+    assert labelled.where(f"trade_date = '{day(10)}'").first().adjusted_patterns == ["Doji"]
+
+
+def test_share_counts_too_large_to_multiply_out_are_still_exact(spark):
     huge = 2**31 - 1
-    no_change = splits(spark, dict.fromkeys(range(20, 26), (huge, huge)))
-    labelled = label_across_splits(bars(spark, {"A": random_candles(9, 60)}), no_change)
-    assert labelled.where("raw_patterns = adjusted_patterns").count() == 60
+    cases = [candle for candles, _ in CASES.values() for candle in (*WARM_UP, *candles)]
+    rows = bar_rows("A", [*random_candles(9, 400), *cases], step=3)
+    # Between any two bars, one split undoes another.
+    there, back = (range(first, 3 * len(rows), 3) for first in (1, 2))
+    undone = splits(spark, dict.fromkeys(there, (huge, huge - 1)) | dict.fromkeys(back, (huge - 1, huge)))
+    labelled = label_across_splits(frame(spark, "bar_history", rows), undone).collect()
+    assert [row.adjusted_patterns for row in labelled] == [row.raw_patterns for row in labelled]
+    assert len({name for row in labelled for name in row.adjusted_patterns}) == len(BUILT_IN)
+
+    own = Detector("Own", "own", lookback=5, rule="close > close_5")
+    with pytest.raises(PySparkException, match="Own to be evaluated exactly"):
+        label_across_splits(frame(spark, "bar_history", rows[:9]), undone, [own]).collect()

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wickline.functions.labels import names_from_json
 from wickline.operators.cleaning import REASONS
-from wickline.operators.rows import derive, first_per_key
+from wickline.operators.rows import aggregate, derive, first_per_key
 from wickline.operators.timeline import BY_LISTING, Timeline
 from wickline.schemas import BAR_KEY, BAR_VALUES, PRICES, require_schema
 
@@ -63,13 +63,16 @@ def weekly_candles(bars: DataFrame) -> DataFrame:
 def gather_histories(rows: DataFrame, arrival: str, timeline: Timeline = BY_LISTING) -> DataFrame:
     """One record per history with its ``bar_count`` and all its ``bars``, by date and then by ``arrival``.
 
-    A record is a single row and must fit in one task. Where repeats can make a history larger than that,
-    add a period such as the year to the timeline's keys, or export files instead.
+    Each month of a history is gathered and sorted by a task of its own, and the last step only joins those
+    pieces end to end. A record is still a single row and must fit in one task. Where repeats can make a history
+    larger than that, add a period such as the year to the timeline's keys, or export files instead.
     """
-    fields = (timeline.order, *BAR_VALUES)
-    gathered = rows.groupBy(*timeline.keys).agg(
-        F.count("*").alias("bar_count"),
-        F.sort_array(F.collect_list(F.struct(timeline.order, arrival, *BAR_VALUES))).alias("bars"),
+    element = ", ".join(f"bar.{name} AS {name}" for name in (timeline.order, *BAR_VALUES))
+    in_order = f"sort_array(collect_list(struct({', '.join((timeline.order, arrival, *BAR_VALUES))})))"
+    pieces = aggregate(
+        derive(rows, month=f"trunc({timeline.order}, 'month')"),
+        [*timeline.keys, "month"],
+        piece=f"transform({in_order}, bar -> struct({element}))",
     )
-    element = ", ".join(f"bar.{name} AS {name}" for name in fields)
-    return derive(gathered, bars=f"transform(bars, bar -> struct({element}))")
+    joined = "flatten(sort_array(collect_list(struct(month, piece))).piece)"
+    return aggregate(pieces, timeline.keys, bar_count="sum(size(piece))", bars=joined)

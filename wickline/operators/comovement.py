@@ -3,10 +3,18 @@
 Symbols are dealt into blocks by the day on which they start. A task correlates two blocks by matrix
 products, and receives only those symbols of the earlier block that traded long enough to overlap the later
 one. Pairs are never rows: a task returns one row per linked symbol, however many links it found.
+
+Every link must be found, and no bound but the dates rules a pair out, so a history is copied once per block
+that it overlaps. To keep that small, histories travel as two packed arrays, and blocks are large; a task works
+through them in chunks.
 """
 
+import math
+from itertools import combinations_with_replacement, product
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,12 +27,13 @@ from wickline.workspace import checkpoint, ship_with_tasks
 ship_with_tasks(__name__)
 
 _DAYS_PER_PRODUCT = 2048
+_CHUNKS_PER_BLOCK = 8
 # Below this share of the raw second moment, a variance has lost too many digits to cancellation.
 _UNRELIABLE_VARIANCE = 1e-4
 
 
 def comovement_clusters(
-    bars: DataFrame, min_correlation: float = 0.4, min_days: int = 60, block_size: int = 1000
+    bars: DataFrame, min_correlation: float = 0.4, min_days: int = 60, block_size: int = 8000
 ) -> DataFrame:
     """Each symbol's ``link_count``, and the smallest symbol and size of the cluster that links chain it to.
 
@@ -33,12 +42,15 @@ def comovement_clusters(
     prior = f"lag(close_price) {BY_SYMBOL.over}"
     returns = derive(bars, change=f"double(close_price - {prior}) / double({prior})")
     entries = "sort_array(collect_list(IF(change IS NULL, NULL, struct(unix_date(trade_date) AS day, change))))"
-    histories = checkpoint(aggregate(returns, ["symbol"], returns=entries))
+    gathered = aggregate(returns, ["symbol"], returns=entries)
+    histories = checkpoint(gathered.selectExpr("symbol", "returns.day AS days", "returns.change AS changes"))
+    chunk_size = math.ceil(block_size / _CHUNKS_PER_BLOCK)
 
     tiles = _deal_into_tiles(histories, min_days, block_size)
     linked = checkpoint(
         tiles.groupBy("tile").applyInArrow(
-            lambda tile: _link_tile(tile, min_correlation, min_days), "node string, other string, links bigint"
+            lambda tile: _link_tile(tile, min_correlation, min_days, chunk_size),
+            "node string, other string, links bigint",
         )
     )
 
@@ -55,9 +67,9 @@ def comovement_clusters(
 def _deal_into_tiles(histories: DataFrame, min_days: int, block_size: int) -> DataFrame:
     """Copy each history to the ``tile`` of its ``block`` and every ``partner`` block that it could have a link with."""
     spans = derive(
-        histories.where(f"size(returns) >= {min_days}"),
-        start="get(returns, 0).day",
-        last_useful_start=f"get(returns, size(returns) - {min_days}).day",
+        histories.where(f"size(days) >= {min_days}"),
+        start="get(days, 0)",
+        last_useful_start=f"get(days, size(days) - {min_days})",
     )
     days = spans.selectExpr("stack(2, start, 1, last_useful_start, 0) AS (day, starting)")
     # One row per calendar day, so one task can total it and all tasks get a copy.
@@ -69,19 +81,18 @@ def _deal_into_tiles(histories: DataFrame, min_days: int, block_size: int) -> Da
         block=f"(started - 1 - pmod(xxhash64(symbol), starting)) DIV {block_size}",
         partner="explode(sequence(0, last_partner))",
     )
-    return paired.selectExpr("symbol", "returns", "block", "partner", "sort_array(array(block, partner)) AS tile")
+    tile = "sort_array(array(block, partner)) AS tile"
+    return paired.selectExpr("symbol", "days", "changes", "block", "partner", tile)
 
 
 class _Returns:
-    """The returns of one block of symbols, as flat arrays."""
+    """The returns of one chunk of symbols, as flat arrays."""
 
-    def __init__(self, block: pa.Table):
-        lists = block["returns"].combine_chunks()
-        entries = lists.flatten()
-        self.symbols = len(lists)
-        self.owner = np.repeat(np.arange(self.symbols), lists.value_lengths().to_numpy())
-        self.day = entries.field("day").to_numpy()
-        self.change = entries.field("change").to_numpy()
+    def __init__(self, chunk: pa.Table):
+        self._chunk, self.symbols = chunk, len(chunk)
+        self.owner = pc.list_parent_indices(chunk["days"]).to_numpy()
+        self.day = pc.list_flatten(chunk["days"]).to_numpy()
+        self.change = pc.list_flatten(chunk["changes"]).to_numpy()
 
     def matrices(self, days: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """By symbol and sorted day: the return or 0, and 1 where there is a return."""
@@ -91,32 +102,35 @@ class _Returns:
         values[cells], present[cells] = self.change[wanted], 1
         return values, present
 
+    def only(self, symbols: np.ndarray) -> "_Returns":
+        """The returns of some of the symbols."""
+        return _Returns(self._chunk.take(symbols))
+
     def of_symbol(self, symbol: int) -> tuple[np.ndarray, np.ndarray]:
         """One symbol's days and returns."""
         start, end = np.searchsorted(self.owner, [symbol, symbol + 1])
         return self.day[start:end], self.change[start:end]
 
 
-def _link_tile(tile: pa.Table, min_correlation: float, min_days: int) -> pa.Table:
+def _link_tile(tile: pa.Table, min_correlation: float, min_days: int, chunk_size: int) -> pa.Table:
     """Per linked symbol of a pair of blocks: its links there, and one symbol that stands for its group."""
     block, partner = tile["block"].to_numpy(), tile["partner"].to_numpy()
-    left, right = np.flatnonzero(block <= partner), np.flatnonzero(block >= partner)
-    days, symbols_per_day = np.unique(_Returns(tile).day, return_counts=True)
-    sides = (_Returns(tile.take(left)), _Returns(tile.take(right)))
-    is_link = _correlations(*sides, days[symbols_per_day > 1], min_days) >= min_correlation
-    rows, columns = np.nonzero(np.triu(is_link, 1) if block[0] == partner[0] else is_link)
-    ends, other_ends = left[rows], right[columns]
-
-    links = np.bincount(np.concatenate([ends, other_ends]), minlength=len(tile))
-    linked = np.flatnonzero(links)
-    leaders = _group_leaders(len(tile), ends, other_ends)
-    symbols = tile["symbol"]
+    sides = (np.flatnonzero(block <= partner), np.flatnonzero(block >= partner))
+    lefts, rights = ([side[start : start + chunk_size] for start in range(0, len(side), chunk_size)] for side in sides)
+    links, leaders = np.zeros(len(tile), np.int64), np.arange(len(tile))
+    for left, right in combinations_with_replacement(lefts, 2) if block[0] == partner[0] else product(lefts, rights):
+        is_link = _correlations(_Returns(tile.take(left)), _Returns(tile.take(right)), min_days) >= min_correlation
+        rows, columns = np.nonzero(np.triu(is_link, 1) if left is right else is_link)
+        links += np.bincount(np.concatenate([left[rows], right[columns]]), minlength=len(tile))
+        leaders = _merge_groups(leaders, left[rows], right[columns])
+
+    linked, symbols = np.flatnonzero(links), tile["symbol"]
     return pa.table({"node": symbols.take(linked), "other": symbols.take(leaders[linked]), "links": links[linked]})
 
 
-def _correlations(left: _Returns, right: _Returns, days: np.ndarray, min_days: int) -> np.ndarray:
+def _correlations(left: _Returns, right: _Returns, min_days: int) -> np.ndarray:
     """Pearson's r of every pair over its common days; NaN with too few of them, or for constant returns."""
-    days = days[np.isin(days, left.day) & np.isin(days, right.day)]
+    days = np.intersect1d(pc.unique(left.day), pc.unique(right.day))
     count, sum_x, sum_y, sum_xx, sum_yy, sum_xy = sums = np.zeros((6, left.symbols, right.symbols))
     for start in range(0, len(days), _DAYS_PER_PRODUCT):
         x, has_x = left.matrices(days[start : start + _DAYS_PER_PRODUCT])
@@ -130,23 +144,24 @@ def _correlations(left: _Returns, right: _Returns, days: np.ndarray, min_days: i
         correlations = (sum_xy - sum_x * sum_y / count) / np.sqrt(spread_x * spread_y)
     comparable = (count >= min_days) & (sum_xx > 0) & (sum_yy > 0)
     unreliable = (spread_x < _UNRELIABLE_VARIANCE * sum_xx) | (spread_y < _UNRELIABLE_VARIANCE * sum_yy)
-    for row, column in np.argwhere(comparable & unreliable):
-        correlations[row, column] = _careful_correlation(*left.of_symbol(row), *right.of_symbol(column))
+    for row in np.flatnonzero((comparable & unreliable).any(axis=1)):
+        columns = np.flatnonzero(comparable[row] & unreliable[row])
+        own_days, own_returns = left.of_symbol(row)
+        correlations[row, columns] = _careful_correlations(own_returns, *right.only(columns).matrices(own_days))
     return np.where(comparable, correlations, np.nan)
 
 
-def _careful_correlation(x_days: np.ndarray, x: np.ndarray, y_days: np.ndarray, y: np.ndarray) -> float:
-    """One pair's r from centred values. Returns that differ only in their last bits are constant."""
-    _, in_x, in_y = np.intersect1d(x_days, y_days, return_indices=True)
-    common = np.stack([x[in_x], y[in_y]])
-    if np.any(np.ptp(common, axis=1) <= 4 * np.spacing(np.abs(common).max(axis=1))):
-        return np.nan
-    return np.corrcoef(common)[0, 1]
+def _careful_correlations(x: np.ndarray, ys: np.ndarray, present: np.ndarray) -> np.ndarray:
+    """One symbol's r with several others, from centred values. Returns that differ in their last bits are constant."""
+    common = np.where(present > 0, np.stack(np.broadcast_arrays(x, ys)), np.nan)
+    spread = np.nanmax(common, axis=2) - np.nanmin(common, axis=2)
+    varies = (spread > 4 * np.spacing(np.nanmax(np.abs(common), axis=2))).all(axis=0)
+    centred = np.nan_to_num(common - np.nanmean(common, axis=2, keepdims=True))
+    return centred.prod(axis=0).sum(axis=1) / np.where(varies, np.linalg.norm(centred, axis=2).prod(axis=0), np.nan)
 
 
-def _group_leaders(size: int, ends: np.ndarray, other_ends: np.ndarray) -> np.ndarray:
-    """For each of ``size`` nodes, the lowest node that the edges connect it with."""
-    leaders = np.arange(size)
+def _merge_groups(leaders: np.ndarray, ends: np.ndarray, other_ends: np.ndarray) -> np.ndarray:
+    """For each node, the lowest that it is connected with once these edges are added."""
     while np.any(leaders[ends] != leaders[other_ends]):
         one, other = leaders[ends], leaders[other_ends]
         np.minimum.at(leaders, np.maximum(one, other), np.minimum(one, other))

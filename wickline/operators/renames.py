@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from wickline.operators.joins import look_up
 from wickline.operators.numbering import number_rows
 from wickline.operators.rows import derive, last_per_key
 from wickline.workspace import checkpoint
@@ -21,10 +22,11 @@ def stitch_histories(bars: DataFrame, renames: DataFrame) -> DataFrame:
     """Add the ``current_symbol`` that later renames lead each bar to, and their number as ``rename_count``.
 
     ``stitched_ordinal`` is the bar's position among all bars that lead to the same symbol. Any number of
-    histories may merge into one, so it is not computed with a window per symbol.
+    histories may merge into one, so it is not computed with a window per symbol, and the lookups are salted.
     """
+    renames = checkpoint(renames)
     first_moves = renames.selectExpr("symbol", "effective_date", f"{_STATE_AFTER} AS state")
-    endings = first_moves.join(_follow_chains(renames), "state").selectExpr(
+    endings = look_up(first_moves, _follow_chains(renames), ["state"], spread_by="symbol").selectExpr(
         "symbol", "effective_date", "struct(reached.symbol, moves + 1 AS moves) AS ending"
     )
     named = derive(
@@ -53,7 +55,7 @@ def _follow_chains(renames: DataFrame) -> DataFrame:
     )
     while not (unfinished := chains.where("NOT ended")).isEmpty():
         onward = chains.selectExpr("state AS reached", "struct(reached, moves, ended) AS onward")
-        jumped = unfinished.join(onward, "reached").selectExpr(
+        jumped = look_up(unfinished, onward, ["reached"], spread_by="state").selectExpr(
             "state", "onward.reached", "moves + onward.moves AS moves", "onward.ended"
         )
         chains = checkpoint(chains.where("ended").unionByName(jumped).hint("rebalance"))

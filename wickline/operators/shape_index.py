@@ -24,10 +24,6 @@ ship_with_tasks(__name__)
 # The cell that every query is sent to besides those it probes.
 COMMON_CELL = -1
 
-# These bound the sample that an index is built from, and the index that tasks receive, to a few megabytes.
-_MOST_PIVOTS = 16_384
-_FEWEST_SAMPLED = 1000
-
 _DISTANCES_AT_ONCE = 1 << 21
 
 
@@ -43,21 +39,24 @@ class ShapeIndex:
 
     @classmethod
     def build(cls, shapes: DataFrame, cell_size: int, effort: float) -> "ShapeIndex":
-        """From the number of shapes per ``day`` and a sample of them, chosen by the random ``draw``."""
+        """From the number of shapes per ``day``, the covariance of them all, and pivots chosen by the random ``draw``.
+
+        There are sqrt(shapes / cell_size) pivots, which is a few megabytes for a trillion shapes.
+        """
         # One count per calendar day.
         days, counts = np.array(sorted(shapes.groupBy("day").count().collect())).T
         shapes_through, total = np.cumsum(counts), int(counts.sum())
-        pivot_count = min(math.ceil(math.sqrt(total / cell_size)), _MOST_PIVOTS)
+        pivot_count = math.ceil(math.sqrt(total / cell_size))
         tier_sizes = [total / 4**tier for tier in range(1, pivot_count.bit_length())]
         tier_ends = [math.inf, *days[np.searchsorted(shapes_through, tier_sizes)]]
 
-        sample = shapes.orderBy("draw").limit(max(pivot_count, _FEWEST_SAMPLED)).select("shape").toArrow()
-        points = as_matrix(sample["shape"].combine_chunks())
-        principal = np.linalg.eigh(np.cov(points.T, bias=True))[1][:, ::-1]
+        drawn = shapes.orderBy("draw").limit(pivot_count).select("shape").toArrow()
+        points = as_matrix(drawn["shape"].combine_chunks())
+        principal = np.linalg.eigh(shape_covariance(shapes))[1][:, ::-1]
         # Dealing the axes out as first, second, second, first gives both halves a similar spread.
         in_first = np.isin(np.arange(len(principal)) % 4, (0, 3))
         axes = [principal[:, in_first], principal[:, ~in_first]]
-        return cls(axes, [points[:pivot_count] @ half for half in axes], tier_ends, total, effort)
+        return cls(axes, [points @ half for half in axes], tier_ends, total, effort)
 
     def place(self, shapes: DataFrame) -> DataFrame:
         """Each shape with its ``cell`` in every tier, and each latest one as a query of the cells it probes."""
@@ -94,9 +93,23 @@ class ShapeIndex:
     def _pivots_of(self, tier: int) -> list[np.ndarray]:
         return [pivots[: len(pivots) >> tier] for pivots in self.pivots]
 
-    @staticmethod
-    def _cell(tier: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-        return (tier * _MOST_PIVOTS + first) * _MOST_PIVOTS + second
+    def _cell(self, tier: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        return (tier * len(self.pivots[0]) + first) * len(self.pivots[0]) + second
+
+
+def shape_covariance(shapes: DataFrame) -> np.ndarray:
+    """The covariance matrix of all shapes, from the sums of products that each task finds in its own."""
+
+    def sum_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            points = np.column_stack([np.ones(len(batch)), as_matrix(batch["shape"])])
+            products = (points.T @ points).ravel()
+            yield pa.record_batch({"entry": np.arange(len(products)), "total": products})
+
+    partial_sums = shapes.select("shape").mapInArrow(sum_products, "entry long, total double")
+    sums = np.array([total for _, total in sorted(partial_sums.groupBy("entry").sum("total").collect())])
+    moments = sums.reshape(math.isqrt(len(sums)), -1) / sums[0]
+    return moments[1:, 1:] - np.outer(moments[0, 1:], moments[0, 1:])
 
 
 def as_matrix(shapes: pa.ListArray) -> np.ndarray:
