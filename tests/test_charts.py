@@ -13,6 +13,7 @@ from wickline.operators.context import TRAILING, averaged_windows, event_windows
 from wickline.operators.rows import aggregate, derive
 from wickline.plans import chart_data, chart_images
 from wickline.rendering.canvas import NAMED_COLORS, Canvas
+from wickline.rendering.images import save_images
 from wickline.rendering.layout import DETAILED_STYLE, OVERVIEW_STYLE, TRAILING_STYLE
 from wickline.sources.outputs import Output, Table
 
@@ -93,12 +94,35 @@ def test_every_event_gets_its_images(spark, folder, output):
     assert trailing.shape == (TRAILING_STYLE.height, TRAILING_STYLE.width)
     assert separate_columns(trailing == NAMED_COLORS["green"]) == 21
     assert {NAMED_COLORS[name] for name in ("red", "blue", "wheat", "black")} <= set(trailing.flat)
+    assert NAMED_COLORS["wheat"] not in trailing[: TRAILING_STYLE.price_bottom + 1]
 
     prices, volumes = np.split(detailed, [DETAILED_STYLE.price_bottom + 1])
     assert [separate_columns(volumes == color) for color in (DETAILED_STYLE.up, DETAILED_STYLE.down)] == [21, 1]
     assert {"#3498db", "#f1c40f", DETAILED_STYLE.up, DETAILED_STYLE.down} <= set(prices.flat)
 
 
+def test_the_catalog_names_the_images_that_were_drawn_and_keeps_older_paths(spark, tmp_path, output):
+    lines = labelled_file_text("A", WARM_UP[:4], {1: '["Doji"]', 2: '["Marubozu"]'}).splitlines()
+    text = "".join(f"{line},{image}\n" for line, image in zip(lines, ["Pattern_Image", "kept.png", "old.png", "", ""]))
+    chart_images.draw_event_charts(spark, write_folder(tmp_path / "in", {"a.csv": text}), output)
+    catalog = Table(spark, f"{output}/catalog").read().orderBy("trade_date")
+    kept, detailed, trailing, missing = (row.pattern_image for row in catalog.collect())
+    assert (kept, missing) == ("kept.png", None)
+    assert "/detailed/" in detailed and Path(detailed).is_file()
+    assert "/trailing/" in trailing and Path(trailing).is_file()
+
+
+def test_an_image_that_fails_is_reported_and_the_others_are_saved(spark, output):
+    charts = spark.createDataFrame([("bad.png", "#nohex"), ("x" * 300, "red"), ("good.png", "red")]).selectExpr(
+        "_1 AS image_path",
+        "struct(9 AS width, 9 AS height, 'white' AS background) AS canvas",
+        "array(struct('box', 1, 1, 5, 5, _2, string(NULL))) AS marks",
+    )
+    manifest = save_images(charts.coalesce(1), output).collect()
+    assert [row.problem and row.problem.split(":")[0] for row in manifest] == ["ValueError", "OSError", None]
+    assert Path(output, "good.png").stat().st_size == manifest[-1].image_bytes
+
+
 def test_an_overview_marks_bullish_bars_above_and_bearish_bars_below(spark, folder, output):
     assert chart_images.draw_overview_charts(spark, folder, output).count() == 2
     image = saved_image(spark, output, "overview/alpha.csv/alpha.png")
@@ -112,8 +136,8 @@ def test_an_overview_marks_bullish_bars_above_and_bearish_bars_below(spark, fold
 @pytest.mark.parametrize("kind", ["box", "line", "oval", "*", "text", "note"])
 def test_marks_beyond_the_edge_are_cut_off(kind):
     canvas = Canvas(40, 30, "white")
-    for x, y in ((-500, -500), (500, 500), (10, -500), (500, 10)):
-        canvas.paint(kind, x, y, x + 9, y + 7, "red", "far away")
+    xs, ys = np.array([(-500, -500), (500, 500), (10, -500), (500, 10)]).T
+    canvas.paint(kind, np.array([xs, ys, xs + 9, ys + 7]), ["red"] * 4, ["far away"] * 4)
     assert set(decode_png(canvas.to_png()).flat) == {NAMED_COLORS["white"]}
-    canvas.paint(kind, -2, -1, 12, 9, "red", "\u00c9 \u2603")
+    canvas.paint(kind, np.array([[-2], [-1], [12], [9]]), ["red"], ["\u00c9 \u2603"])
     assert NAMED_COLORS["red"] in decode_png(canvas.to_png())
