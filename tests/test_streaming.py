@@ -89,6 +89,12 @@ def test_daily_csv_files_are_ingested_as_they_land(spark, tmp_path, output):
     assert reasons == ["bad_low", "missing columns"]
 
 
+def test_the_monitor_leaves_the_settings_of_the_shared_session_alone(spark, output, monkeypatch):
+    monkeypatch.setattr(spark.conf, "set", None)
+    Feed(spark, quotes.start_monitor, "daily_quotes", output).land([quote_row("A", day(0))])
+    assert len(list(Path(output).glob("checkpoint/state/0/[0-9]*"))) == 4
+
+
 def test_a_late_bar_withdraws_an_event(spark, output):
     rows = numbered(bar_rows("A", [*WARM_UP, QUIET_CANDLE, (103, 104, 98, 99)], step=2), "row_id")
     feed = Feed(spark, events.start_labelling, "bar_history", output)

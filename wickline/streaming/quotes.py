@@ -12,9 +12,9 @@ from wickline.operators.rows import aggregate, derive, first_per_key, last_per_k
 from wickline.operators.timeline import BY_LISTING
 from wickline.plans.reporting import add_to_quarantine
 from wickline.schemas import BAR_KEY, BAR_VALUES
-from wickline.sources.outputs import Table
+from wickline.sources.outputs import FULL, VERSION_COLUMN, Table
 from wickline.streaming.landing import Landing
-from wickline.workspace import cached, run_together, session_setting
+from wickline.workspace import cached, run_together, session_with
 
 
 def start_ingest(spark: SparkSession, landing: Landing, output: str) -> StreamingQuery:
@@ -48,8 +48,17 @@ def start_file_ingest(spark: SparkSession, landing: Landing, output: str) -> Str
 
 
 def read_history(spark: SparkSession, output: str) -> DataFrame:
-    """The history of either ingest: one bar per symbol and date, from the row that was sent first."""
-    return _first_sent(Table(spark, f"{output}/history").read())
+    """The history of either ingest: one bar per symbol and date, from the row that was sent first.
+
+    A compaction has settled its bars, so only those that arrived again since are compared once more.
+    """
+    history = Table(spark, f"{output}/history")
+    rows = history.read(with_version=True)
+    if history.live_versions()[0].kind != FULL:
+        return _first_sent(rows.drop(VERSION_COLUMN))
+    settled, recent = (rows.where(f"{VERSION_COLUMN} IS {test}").drop(VERSION_COLUMN) for test in ("NULL", "NOT NULL"))
+    contested = settled.join(recent, list(BAR_KEY), "left_semi").unionByName(recent)
+    return settled.join(recent, list(BAR_KEY), "left_anti").unionByName(_first_sent(contested))
 
 
 def _first_sent(bars: DataFrame) -> DataFrame:
@@ -120,6 +129,8 @@ def start_monitor(spark: SparkSession, landing: Landing, output: str, state_part
     Streams cannot count distinct values, so Spark's state holds one row per day and file, and each batch
     rolls those up into days.
     """
+    # Every partition of the state writes files in every batch, and this state is small.
+    spark = session_with(spark, "spark.sql.shuffle.partitions", state_partitions)
     monitor = Table(spark, f"{output}/monitor")
     delayed = derive(
         judge_quotes(landing.read(spark, "daily_quotes")),
@@ -148,9 +159,7 @@ def start_monitor(spark: SparkSession, landing: Landing, output: str, state_part
         # A repeated batch must run again to save its state. Writing the same totals twice does no harm.
         monitor.replace(days)
 
-    # Every partition of the state writes files in every batch, and this state is small.
-    with session_setting(spark, "spark.sql.shuffle.partitions", state_partitions):
-        return landing.start(per_file, output, apply, mode="complete")
+    return landing.start(per_file, output, apply, mode="complete")
 
 
 def read_monitor(spark: SparkSession, output: str) -> DataFrame:

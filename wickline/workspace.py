@@ -58,15 +58,13 @@ def cached(rows: DataFrame, eager: bool = True) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-@contextmanager
-def session_setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
-    """Change a setting for a ``with`` block. A stream that is started in the block keeps the changed value."""
-    original = spark.conf.get(name)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, original)
+def session_with(spark: SparkSession, name: str, value: str | int) -> SparkSession:
+    """A session of its own with one setting changed, which queries on other threads therefore never see."""
+    session = spark.newSession()
+    for key, setting in (spark.conf.getAll | {name: value}).items():
+        if spark.conf.isModifiable(key):
+            session.conf.set(key, setting)
+    return session
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
