@@ -40,10 +40,10 @@ class Settings:
 
     longest_ngram: int = 2
     bucket_bits: int = 18
-    alpha: float = 1.0
+    alpha: float = 4.0
     beta: float = 1.0
-    l1: float = 0.1
-    l2: float = 0.1
+    l1: float = 0.05
+    l2: float = 0.02
     epochs: int = 3
 
     @property
