@@ -77,10 +77,18 @@ def test_groups_equal_those_of_all_pairs(spark):
 def test_crowded_buckets_lose_no_link_however_their_trees_travel(spark, broadcast_nodes):
     values = clustered_fingerprints(900)
     table = spark.createDataFrame([(value,) for value in values], "fingerprint long")
-    links = simhash.spanning_links(table, 4, shard_size=16, broadcast_nodes=broadcast_nodes).collect()
+    links = simhash.link_fingerprints(table, 4, shard_size=16, broadcast_nodes=broadcast_nodes).collect()
     assert groups(values, links) == groups(values, near_pairs(values))
 
 
+def test_a_dense_cloud_is_connected_without_probing_shard_against_shard(spark, monkeypatch):
+    probes, find_outsiders = [], simhash._outsiders
+    monkeypatch.setattr(simhash, "_outsiders", lambda *given: probes.append(find_outsiders(*given)) or probes[0])
+    roots = simhash.link_fingerprints(spark.range(4096).toDF("fingerprint"), 4, shard_size=64)
+    assert_same_rows(roots.collect(), [(value, 0) for value in range(1, 4096)])
+    assert probes[0].isEmpty()
+
+
 def test_a_tree_is_keyed_by_distance_and_its_search_skips_most_nodes(monkeypatch):
     values = clustered_fingerprints(1500)
     nodes = pa.array([values])

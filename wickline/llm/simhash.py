@@ -2,8 +2,8 @@
 
 Equal fingerprints are merged first, so copies cost nothing in the search. The distinct ones are filed under
 several masks, chosen so that two within the radius agree under at least one (Manku and others, 2007). Every
-bucket is cut into shards of bounded size, each shard becomes a BK-tree, and the trees are sent to the tasks that
-hold the bucket's fingerprints. The search is exact, whatever the sizes.
+bucket is cut into shards of bounded size, and each shard becomes a BK-tree. A tree is searched where it grew, and
+then broadcast to the tasks that hold the rest of its bucket. The search is exact, whatever the sizes.
 """
 
 import math
@@ -28,7 +28,7 @@ ship_with_tasks(__name__)
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
-SHARD_SIZE = 2048
+SHARD_SIZE = 512
 # The most tree nodes, of 12 bytes each, that are ever broadcast.
 BROADCAST_NODES = 500_000
 _MEAN_BUCKET = 256
@@ -78,30 +78,25 @@ def drop_near_duplicates(
     return put_back(set_aside(docs, row_key()).dropDuplicates(["key"]).join(leaders, "key", "left_semi"), docs)
 
 
-def spanning_links(
+def link_fingerprints(
     fingerprints: DataFrame, max_distance: int, shard_size: int = SHARD_SIZE, broadcast_nodes: int = BROADCAST_NODES
 ) -> DataFrame:
-    """Edges (``node``, ``other``) that connect distinct ``fingerprint`` values just as all near pairs would.
+    """The components of distinct ``fingerprint`` values: each ``node`` with its ``root``, which has no row itself.
 
-    A task reduces its hits to one edge per fingerprint, so a dense group never turns into all its pairs. The
-    trees are broadcast if they have at most ``broadcast_nodes`` nodes, and otherwise shuffled to their probes.
+    A crowded bucket is usually one cloud of near copies, which the searches within its shards already connect.
+    Any link that is still missing has an end outside the bucket's largest component, so only those outsiders
+    probe the other shards' trees. These are broadcast if they have at most ``broadcast_nodes`` nodes in all, and
+    otherwise shuffled to their probes.
     """
-    masks = F.array(*(F.lit(mask).cast("long") for mask in bucket_masks(fingerprints.count(), max_distance)))
-    filed = fingerprints.select("fingerprint", F.posexplode(masks).alias("mask", "bits"))
-    filed = derive(filed, bits="bits & fingerprint")
-    crowded = aggregate(filed, ["mask", "bits"], shards=f"ceil(count(*) / {shard_size})").where("shards > 1")
-    sharded = look_up(filed, checkpoint(crowded), ["mask", "bits"], spread_by="fingerprint")
-    sharded = derive(sharded, shard="pmod(xxhash64(fingerprint), coalesce(shards, 1))")
-    shards = aggregate(sharded, ["mask", "bits", "shard", "shards"], nodes="sort_array(collect_list(fingerprint))")
-    shards = shards.where("size(nodes) > 1 OR shards > 1").drop("shards")
-    grow = sliced_udf(lambda: build_edges, "array<int>", _NODES_AT_ONCE)
-    trees = checkpoint(shards.withColumn("edges", grow("nodes")))
-
-    probes = trees.selectExpr("mask", "bits", "explode(sequence(0, shard)) AS shard", "nodes AS probes")
-    is_small = (trees.agg(F.sum(F.size("nodes"))).first()[0] or 0) <= broadcast_nodes
-    searches = probes.join(trees.hint("broadcast" if is_small else "merge"), ["mask", "bits", "shard"])
-    link = partial(_link_hits, radius=max_distance)
-    return searches.select("nodes", "edges", "probes").mapInArrow(link, "node long, other long")
+    trees = checkpoint(_shard_trees(fingerprints, max_distance, shard_size))
+    roots = connected_components(_links(derive(trees, probes="nodes"), max_distance))
+    crowded = trees.where("shards > 1")
+    n_nodes = crowded.agg(F.sum(F.size("nodes"))).first()[0]
+    if not n_nodes:
+        return roots
+    travelling = F.broadcast(crowded) if n_nodes <= broadcast_nodes else crowded.hint("merge")
+    searches = _outsiders(crowded, roots, shard_size).join(travelling, ["bucket", "shard"])
+    return connected_components(_links(searches, max_distance).union(roots))
 
 
 def bucket_masks(count: int, max_distance: int) -> list[int]:
@@ -123,13 +118,48 @@ def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int) -> Dat
     """Each row's ``key`` and ``fingerprint``, and its component's smallest key as ``leader``."""
     members = checkpoint(with_fingerprints(docs.select(row_key(), "text"), shingle_words).drop("text"))
     distinct = checkpoint(aggregate(members, ["fingerprint"], leader="min(key)"))
-    roots = connected_components(spanning_links(distinct, max_distance)).withColumnRenamed("node", "fingerprint")
+    roots = link_fingerprints(distinct, max_distance).withColumnRenamed("node", "fingerprint")
     rooted = checkpoint(derive(distinct.join(roots, "fingerprint", "left"), root="coalesce(root, fingerprint)"))
     leaders = checkpoint(aggregate(rooted, ["root"], leader="min(leader)"))
     led = checkpoint(look_up(rooted.drop("leader"), leaders, ["root"], spread_by="fingerprint"))
     return look_up(members, led, ["fingerprint"], spread_by="key")
 
 
+def _shard_trees(fingerprints: DataFrame, max_distance: int, shard_size: int) -> DataFrame:
+    """The ``nodes`` and ``edges`` of each ``shard`` of every ``bucket`` that holds more than one fingerprint."""
+    masks = F.array(*(F.lit(mask).cast("long") for mask in bucket_masks(fingerprints.count(), max_distance)))
+    masked = fingerprints.select("fingerprint", F.explode(masks).alias("mask"))
+    filed = masked.selectExpr("fingerprint", "xxhash64(mask, mask & fingerprint) AS bucket")
+    crowded = aggregate(filed, ["bucket"], shards=f"ceil(count(*) / {shard_size})").where("shards > 1")
+    sharded = look_up(filed, checkpoint(crowded), ["bucket"], spread_by="fingerprint")
+    sharded = derive(sharded, shard="pmod(xxhash64(bucket, fingerprint), coalesce(shards, 1))")
+    shards = aggregate(sharded, ["bucket", "shard", "shards"], nodes="sort_array(collect_set(fingerprint))")
+    grow = sliced_udf(lambda: build_edges, "array<int>", _NODES_AT_ONCE)
+    return shards.where("size(nodes) > 1 OR shards > 1").withColumn("edges", grow("nodes"))
+
+
+def _outsiders(trees: DataFrame, roots: DataFrame, shard_size: int) -> DataFrame:
+    """What lies outside each bucket's largest component, as bounded lists of ``probes`` for every ``shard``."""
+    members = trees.selectExpr("bucket", "shards", "explode(nodes) AS node").join(roots, "node", "left")
+    members = checkpoint(derive(members, root="coalesce(root, node)"))
+    buckets = aggregate(
+        aggregate(members, ["bucket", "root"], size="count(*)"),
+        ["bucket"],
+        largest="max_by(root, size)",
+        lists=f"(sum(size) - max(size)) DIV {shard_size} + 1",
+    )
+    outside = look_up(members, checkpoint(buckets), ["bucket"], spread_by="node").where("root != largest")
+    listed = derive(outside, list="pmod(xxhash64(node), lists)")
+    probes = aggregate(listed, ["bucket", "shards", "list"], probes="collect_list(node)")
+    return probes.selectExpr("bucket", "explode(sequence(0, shards - 1)) AS shard", "probes")
+
+
+def _links(searches: DataFrame, max_distance: int) -> DataFrame:
+    """Search each tree for its probes. A task reduces its hits to one edge per fingerprint, never all pairs."""
+    link = partial(_link_hits, radius=max_distance)
+    return searches.select("nodes", "edges", "probes").mapInArrow(link, "node long, other long")
+
+
 def _majority_bits(hashes: pa.ListArray) -> pa.Array:
     """Count the votes per byte value first, which takes 8 passes over the hashes and not 64."""
     sizes = lengths(hashes)
