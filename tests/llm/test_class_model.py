@@ -26,6 +26,7 @@ def sentences(seed: int, count: int) -> str:
 
 
 ROWS = [*((seed, sentences(seed, 20)) for seed in range(100)), (101, sentences(0, 20_000)), (110, "unseen"), *ODD_ROWS]
+ROWS += [(111, "x" * 500), (120, f"{'x' * 500} {'x' * 501}")]
 
 
 def is_learned(doc_id: int | None) -> bool:
@@ -45,7 +46,7 @@ def plain_scores(classes: dict[str, int]) -> list[tuple]:
     texts = [(doc_id, [*words(ascii_lower(text)), END]) for doc_id, text in ROWS]
     training = [tokens for doc_id, tokens in texts if is_learned(doc_id)]
     counts = Counter(token for tokens in training for token in tokens)
-    total, class_of = counts.total(), classes | {END: BOUNDARY}
+    total, class_of = counts.total(), dict.fromkeys(counts, RARE) | classes | {END: BOUNDARY}
     steps = Counter(step for tokens in training for step in pairwise([BOUNDARY, *map(class_of.get, tokens)]))
     in_class, masses = Counter(), Counter({RARE: 0.1})
     for word, count in counts.items():

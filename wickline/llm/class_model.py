@@ -27,7 +27,6 @@ ship_with_tasks(__name__)
 
 _SUMS = "doc_id long, learned boolean, classes binary, n_known long, log_counts double"
 _SCORES = "doc_id long, learned boolean, n_tokens long, n_known long, unigram_score double, score double"
-_LONGEST_BROADCAST_WORD = 64
 
 
 @dataclass(frozen=True)
@@ -71,10 +70,9 @@ def _classified(rows: DataFrame, lexicon: DataFrame, settings: Settings) -> Data
     """Each text as one byte per word for its class, with how many words are known and their summed log counts.
 
     A bounded number of frequent words are looked up where the text lies. All others are joined with the lexicon,
-    which is exact, and which cannot meet a hot key because the frequent words are gone.
+    which is exact, and is spared the hot keys that the frequent words would be.
     """
-    short = lexicon.where(F.octet_length("word") <= _LONGEST_BROADCAST_WORD)
-    frequent = short.where(F.col("n") > _count_at_rank(short, settings.broadcast_words)).toArrow()
+    frequent = lexicon.where(F.col("n") > _count_at_rank(lexicon, settings.broadcast_words)).toArrow()
     shared = rows.sparkSession.sparkContext.broadcast(frequent)
     look = partial(_look_up_frequent, frequent=shared, smoothing=settings.smoothing)
     partly = rows.mapInArrow(look, f"{_SUMS}, others string, places array<int>")

@@ -7,6 +7,7 @@ Every other word then makes its best move out of the class of rare words, all at
 
 from collections.abc import Iterator
 from functools import partial
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -23,14 +24,22 @@ ship_with_tasks(__name__)
 # Two classes are fixed: the one that starts and ends every text, and that of rare and unknown words.
 BOUNDARY, RARE, FIRST_LEARNED = 0, 1, 2
 _MOST_SWEEPS = 20
+_LONGEST_WORD = 64
 _SLICE_BYTES = 8 << 20
 
 
 def read_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Words]]:
-    """Slices of rows with the words of their ``text``, A to Z lower-cased."""
+    """Slices of rows with the words of their ``text``, A to Z lower-cased.
+
+    A very long word is spelled as a tab and its digest, so that a bounded number of words has a bounded size.
+    """
     for batch in batches:
         for part in slices(lengths(batch["text"]), _SLICE_BYTES):
-            yield batch[part], split_words(pc.ascii_lower(batch["text"][part]))
+            vocabulary, codes, rows = split_words(pc.ascii_lower(batch["text"][part]))
+            is_long = pa.array(lengths(vocabulary) > _LONGEST_WORD)
+            digests = [f"\t{sha256(word.encode()).hexdigest()}" for word in vocabulary.filter(is_long).to_pylist()]
+            spelled = pc.replace_with_mask(vocabulary, is_long, pa.array(digests, vocabulary.type))
+            yield batch[part], Words(spelled, codes, rows)
 
 
 def neighbours(values: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
