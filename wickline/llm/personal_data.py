@@ -27,6 +27,7 @@ MIN_SUPPORT = 2
 CONTEXT_CHARS = 200
 GENERALISED, REMOVED = "generalised", "removed"
 
+_SALTS = 1024
 _TERM_CHARACTER = r"[\p{L}\p{M}\p{N}]"
 _TERM = f"{_TERM_CHARACTER}+"
 
@@ -102,22 +103,27 @@ def find_personal_data(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     those of different kinds may overlap. The kind of a revealing term is ``generalised`` or ``removed``.
     A document without a protected entity, such as a null or empty one, has no spans at all.
     """
-    return _with_spans(docs.select("doc_id", or_empty("text").alias("text")), policy).select("doc_id", "spans")
+    return _with_spans(docs.select("doc_id", *_inputs()), policy).select("doc_id", "spans")
 
 
 def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """All rows, with every span of their ``text`` replaced. Texts without spans, null ones too, stay as they are."""
-    rows = _with_spans(set_aside(docs, or_empty("text").alias("text"), F.isnotnull("text").alias("has_text")), policy)
+    rows = _with_spans(set_aside(docs, *_inputs(), F.isnotnull("text").alias("has_text")), policy)
     cleaned = F.when(F.size("spans") > 0, rewrite(F.col("text"), F.col("spans"))).when(F.col("has_text"), F.col("text"))
     return put_back(rows, docs, text=cleaned)
 
 
 def disclosures(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Every supported pair of an ``entity`` (as a hash) and a ``term`` or generalisation, with its ``disclosure``."""
-    texts = docs.select(or_empty("text").alias("text"))
+    texts = docs.select(*_inputs())
     return _disclosures(texts, _contexts(texts, policy), policy)
 
 
+def _inputs() -> list[Column]:
+    """A ``text`` that is never null, and the ``salt`` that spreads its copies over many tasks."""
+    return [or_empty("text").alias("text"), F.pmod(F.hash("doc_id"), F.lit(_SALTS)).alias("salt")]
+
+
 def _entities(text: Column, policy: Policy) -> Column:
     """The protected entities of a text, each with the ``order`` of its kind."""
 
@@ -144,7 +150,7 @@ def _terms(text: Column, policy: Policy) -> Column:
 def _contexts(texts: DataFrame, policy: Policy) -> DataFrame:
     """For each distinct text, entity in it and ``term`` near that entity, the text's number of ``copies``.
 
-    The empty string, which is no term, stands for the entity itself.
+    The empty string, which is no term, stands for the entity itself. Its row also lists the copies' ``salts``.
     """
 
     def mentions(points: Column) -> Column:
@@ -161,10 +167,10 @@ def _contexts(texts: DataFrame, policy: Policy) -> DataFrame:
 
     holders = with_computed_once(texts, "entities", _entities(F.col("text"), policy)).where("size(entities) > 0")
     mentioned = F.posexplode(let(code_points(F.col("text")), mentions)).alias("number", "mention")
-    rows = holders.select(_digest(F.col("text")).alias("digest"), mentioned)
-    rows = aggregate(rows, ["digest", "number", "mention"], copies="count(*)")
-    rows = rows.selectExpr("digest", "mention.entity", "explode(mention.terms) AS term", "copies")
-    return checkpoint(rows.distinct())
+    rows = holders.select(_digest(F.col("text")).alias("digest"), "salt", mentioned)
+    rows = aggregate(rows, ["digest", "number", "mention"], copies="count(*)", salts="sort_array(collect_set(salt))")
+    rows = rows.selectExpr("digest", "mention.entity", "explode(mention.terms) AS term", "copies", "salts")
+    return checkpoint(derive(rows, salts="IF(term = '', salts, NULL)").distinct())
 
 
 def _digest(text: Column) -> Column:
@@ -186,15 +192,16 @@ def _disclosures(texts: DataFrame, contexts: DataFrame, policy: Policy) -> DataF
 
 
 def _with_spans(rows: DataFrame, policy: Policy) -> DataFrame:
-    """Add the ``spans`` of each ``text``, which is not null. Only documents that hold an entity are shuffled."""
-    contexts = _contexts(rows.select("text"), policy)
+    """Add the ``spans`` to rows with ``_inputs``. Only documents that hold an entity are shuffled."""
+    contexts = _contexts(rows.select("text", "salt"), policy)
     risky = _disclosures(rows.select("text"), contexts, policy).where(F.col("disclosure") >= policy.max_disclosure)
     revealed = look_up(contexts, checkpoint(risky), ["entity", "term"], spread_by="digest").dropna(subset="disclosure")
-    revealing = checkpoint(aggregate(revealed, ["digest"], revealing="collect_set(term)"))
+    salts = contexts.selectExpr("digest", "explode(salts) AS salt").distinct()
+    revealing = checkpoint(aggregate(revealed, ["digest"], revealing="collect_set(term)").join(salts, "digest"))
 
     rows = with_computed_once(rows, "entities", _entities(F.col("text"), policy))
     holders = rows.where("size(entities) > 0").withColumn("digest", _digest(F.col("text")))
-    holders = holders.join(revealing, "digest", "left").withColumn("entities", _all_spans(policy))
+    holders = holders.join(revealing, ["digest", "salt"], "left").withColumn("entities", _all_spans(policy))
     spans = F.transform("entities", lambda span: span.dropFields("order", "value"))
     return holders.select(*rows.columns).union(rows.where("size(entities) = 0")).withColumn("spans", spans)
 
