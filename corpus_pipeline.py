@@ -25,7 +25,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask personal data and the terms that give it away. No row goes, and ``n_chars`` follows a changed text."""
-    cleaned = personal_data.sanitise(set_aside(docs, "text", "n_chars", F.length("text").alias("old_length")))
+    cleaned = personal_data.sanitise(set_aside(docs, "doc_id", "text", "n_chars", F.length("text").alias("old_length")))
     n_chars = F.when(F.length("text") != F.col("old_length"), F.length("text")).otherwise(F.col("n_chars"))
     return put_back(cleaned, docs, text=F.col("text"), n_chars=n_chars)
 
