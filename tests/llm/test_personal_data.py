@@ -68,7 +68,7 @@ def test_disclosure_is_the_share_of_an_entitys_information(spark):
     assert found["zyxford"] == found["baker"] == found["zy*"] == pytest.approx(1)
     assert found["the"] == pytest.approx(0)
     assert found["ba*"] == pytest.approx(math.log((3 / 63) / (3 / len(rows))) / math.log(len(rows) / 3))
-    assert "unique" not in found
+    assert found["unique"] == pytest.approx(1)
 
 
 def test_revealing_terms_are_generalised_or_removed_and_all_else_stays(spark):
@@ -84,12 +84,19 @@ def test_revealing_terms_are_generalised_or_removed_and_all_else_stays(spark):
     changed["the unique bob@mail.example"] = "the unique [EMAIL]"
 
     docs = with_clashes(documents(spark, rows), "spans", "entities", "document", "digest")
-    cleaned = sanitise(docs, Policy(kinds=(*KINDS, listed("name", ["carla voss"]))))
+    cleaned = sanitise(docs, Policy(kinds=(*KINDS, listed("name", ["carla voss"])), min_support=2))
     assert cleaned.dtypes == docs.dtypes
     expected = [(doc_id, changed.get(text, text)) for doc_id, text in rows]
     assert_same_rows(cleaned.select("doc_id", "text").collect(), expected)
 
 
+def test_a_rare_word_is_masked_only_where_it_stands_near_an_entity(spark):
+    texts = [f"Banwell eve@mail.example {'the ' * 48}Banfield Faraway Banwell", *["the bank Elsewhere"] * 20]
+    cleaned = sanitise(documents(spark, enumerate(texts))).collect()
+    expected = [text.replace("Banwell", "ba*").replace("eve@mail.example", "[EMAIL]") for text in texts]
+    assert_same_rows(cleaned, enumerate(expected))
+
+
 @pytest.mark.parametrize("texts", [[], ["one a@b.example here", "two a@b.example here"]])
 def test_no_documents_or_an_entity_in_all_of_them_disclose_nothing(spark, texts):
     cleaned = sanitise(documents(spark, enumerate(texts))).collect()

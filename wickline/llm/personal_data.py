@@ -23,7 +23,7 @@ from wickline.operators.rows import aggregate, derive, with_computed_once
 from wickline.workspace import checkpoint
 
 MAX_DISCLOSURE = 0.9
-MIN_SUPPORT = 2
+MIN_SUPPORT = 1
 CONTEXT_CHARS = 200
 GENERALISED, REMOVED = "generalised", "removed"
 
@@ -85,8 +85,9 @@ def first_two_characters(term: Column) -> Column:
 class Policy(NamedTuple):
     """What is protected, and from which disclosure on a term gives it away.
 
-    A term co-occurs with an entity if it stands within ``context_chars`` of it. It is judged only if it does so in
-    ``min_support`` different texts, as any word seen once would otherwise seem to disclose everything.
+    A term co-occurs with an entity if it stands within ``context_chars`` of it. By default even one text
+    counts, since a word that occurs nowhere else, such as a surname beside an address, identifies as well as the
+    address does. A higher ``min_support`` asks for that many different texts, and so masks less.
     """
 
     kinds: Sequence[Kind] = KINDS
