@@ -122,6 +122,12 @@ def test_jobs_refuse_tables_of_another_shape(spark, output):
         run_all_stages(derive(feed, date1="1"), stored, output)
 
 
+def test_labelling_takes_the_first_row_of_a_bar_whatever_its_series(spark, output):
+    rows = [{**bar_rows("A", WARM_UP[:1])[0], "series": series} for series in ("ZZ", "EQ", None, "ZZ")]
+    labelled = label_table(frame(spark, "bar_history", numbered(numbered(rows, "volume"), "row_id")), output)
+    assert_same_rows(labelled.select("series", "volume").collect(), [("ZZ", 0)])
+
+
 def test_labelling_quarantines_bad_rows_and_replaces_its_output(spark, output):
     rows = bar_rows("A", [*WARM_UP[:2], (1, 0, 1, 1)])
     rows[0]["trade_date"] = None

@@ -30,6 +30,12 @@ def test_all_detectors_share_one_sort_and_two_windows(plan_of):
     assert [names.count(name) for name in ("Scan", "Exchange", "Sort", "Window")] == [1, 2, 1, 2]
 
 
+def test_the_labelling_job_hashes_repeats_away_and_sorts_once(plan_of, monkeypatch):
+    monkeypatch.setattr("wickline.plans.labelling.replace_table", lambda rows, _path: rows)
+    names = operators(plan_of("label_bars"))
+    assert [names.count(name) for name in ("Scan", "HashAggregate", "SortAggregate", "Sort")] == [1, 2, 0, 1]
+
+
 def test_repeats_are_dropped_before_the_first_shuffle(plan_of):
     plan = plan_of("pattern_matrix")
     assert "partial_min_by" in plan

@@ -30,6 +30,17 @@ def stored_bars(rows: DataFrame) -> DataFrame:
     return first_per_key(rows.where(USABLE), BAR_KEY, "row_id")
 
 
+def stored_bars_in_order(rows: DataFrame) -> DataFrame:
+    """``stored_bars`` for jobs that keep the ``series`` and go on to work along each history.
+
+    Spark sorts before it aggregates a string, on both sides of the shuffle. With the series in the key, repeats are
+    hashed away instead, and the few series of one bar are settled in the sort that the history needs anyway.
+    """
+    per_series = first_per_key(rows.where(USABLE), [*BAR_KEY, "series"], "row_id")
+    earlier = derive(per_series, _earlier="lag(trade_date) OVER (PARTITION BY symbol ORDER BY trade_date, row_id)")
+    return earlier.where("NOT _earlier <=> trade_date").drop("_earlier")
+
+
 def unusable_rows(rows: DataFrame) -> DataFrame:
     """The stored rows that cannot be a bar, each with the first ``reason`` that applies."""
     cases = " ".join(f"WHEN {fault} THEN '{REASONS[name]}'" for name, fault in _FAULTS.items())

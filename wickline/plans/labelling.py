@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.functions.paths import has_csv_extension
-from wickline.operators.bars import as_history, decode_patterns, stored_bars, unusable_rows
+from wickline.operators.bars import as_history, decode_patterns, stored_bars_in_order, unusable_rows
 from wickline.operators.csv_scan import BAR_FILE, LABELLED_FILE, scanned_files, valid_lines
 from wickline.operators.detectors import BUILT_IN, Registry
 from wickline.operators.patterns import with_labels
@@ -22,7 +22,7 @@ def label_table(rows: DataFrame, output: str, registry: Registry = BUILT_IN) ->
     Rows without a date or with a bad price go to ``output/rejected``. Returns the table as read back.
     """
     checked = as_history(rows)
-    labelled = with_labels(stored_bars(checked), registry=registry).select(*BAR_COLUMNS, "patterns")
+    labelled = with_labels(stored_bars_in_order(checked), registry=registry).select(*BAR_COLUMNS, "patterns")
     result, _ = run_together(
         rows.sparkSession,
         lambda: replace_table(labelled, f"{output}/labelled"),
