@@ -79,14 +79,17 @@ def test_daily_csv_files_are_ingested_as_they_land(spark, tmp_path, output):
         "resent/monday.csv": exchange_text([quote_row("A", day(0), (1, 1, 1, 1)), quote_row("B", day(0))]),
         "from an old backup.csv": "a made-up error page",
     }
+    write_folder(tmp_path / "landing place", {"_hidden.csv": deliveries["monday.csv"], "empty.csv": ""})
     for (path, text), modified in zip(deliveries.items(), (1_700_000_000, 1_700_000_001, 1_000_000_000)):
-        folder = write_folder(tmp_path / "landing", {path: text})
+        folder = write_folder(tmp_path / "landing place", {path: text})
         os.utime(Path(folder, path), (modified, modified))
         quotes.start_file_ingest(spark, Landing(folder), output).awaitTermination()
     history = quotes.read_history(spark, output).select("symbol", "close_price", "source_file")
     assert_same_rows(history.collect(), [("A", 102, "monday.csv"), ("B", 102, "monday.csv")])
     reasons = sorted(row.reason.partition(":")[0] for row in Table(spark, f"{output}/rejected").read().collect())
     assert reasons == ["bad_low", "missing columns"]
+    passed_over = Table(spark, f"{output}/passed_over").read()
+    assert sorted(row.file_path for row in passed_over.collect()) == ["_hidden.csv", "empty.csv"]
 
 
 def test_the_monitor_leaves_the_settings_of_the_shared_session_alone(spark, output, monkeypatch):

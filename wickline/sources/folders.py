@@ -6,7 +6,7 @@ extension. Here every file can be accounted for, and is read as the bytes it hol
 
 import math
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import islice
@@ -23,8 +23,6 @@ from wickline.workspace import checkpoint, ship_with_tasks
 
 ship_with_tasks(__name__)
 
-PathFilter = Callable[[Column], Column]
-
 _BYTES_PER_TASK = 32 << 20
 _BYTES_PER_OPENING = 32 << 10
 _BYTES_PER_BATCH = 4 << 20
@@ -49,40 +47,40 @@ def is_unfinished(path: Column) -> Column:
     return path.rlike(rf"(^|/){re.escape(PARTIAL_PREFIX)}[0-9a-f]{{32}}\z")
 
 
-def list_files(spark: SparkSession, location: str) -> DataFrame:
-    """The ``file_path`` and ``size`` of every file. One task lists the top folder, and many walk what is below."""
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_path`` and ``size`` of every file, but for the empty marker at the top of a job's output.
+
+    One task lists the top folder, and many walk what is below it.
+    """
+    walk = partial(_list, location=Storage(spark).qualify(folder))
     top = spark.range(1, numPartitions=1).selectExpr("'' AS file_path", "CAST(NULL AS long) AS size")
-    children = top.mapInArrow(partial(_list, location=location, recursive=False), top.schema)
+    children = top.mapInArrow(partial(walk, recursive=False), top.schema)
     spread = children.repartition(spark.sparkContext.defaultParallelism, "file_path")
-    return spread.mapInArrow(partial(_list, location=location, recursive=True), top.schema)
+    files = spread.mapInArrow(partial(walk, recursive=True), top.schema)
+    return files.where(f"file_path != '{SUCCESS_MARKER}' OR size > 0")
 
 
-def read_folder(spark: SparkSession, folder: str, select: PathFilter | None, whole_file_limit: int) -> TextFolder:
-    """Read every file whose relative path passes ``select``; the others are never opened.
-
-    The empty marker at the top of a job's output is no file here, and an unfinished file has no text.
-    """
+def read_files(files: DataFrame, folder: str, whole_file_limit: int) -> TextFolder:
+    """Read the files of a folder that are given by ``file_path`` and ``size``. An unfinished one has no text."""
+    spark, path, size = files.sparkSession, F.col("file_path"), F.col("size")
     location = Storage(spark).qualify(folder)
-    path, size = F.col("file_path"), F.col("size")
-    wanted = (select(path) if select else F.lit(True)) & ((path != SUCCESS_MARKER) | (size > 0))
-    usable_size = F.when(is_unfinished(path), 0).otherwise(size)
-    listed = checkpoint(list_files(spark, location).where(wanted).withColumn("size", usable_size))
+    listed = checkpoint(files.select(path, F.when(is_unfinished(path), 0).otherwise(size).alias("size")))
     weight, largest = listed.agg(F.sum(size + _BYTES_PER_OPENING), F.max(size)).first()
     tasks = math.ceil((weight or 0) / _BYTES_PER_TASK)
 
-    def read(files: DataFrame, spread: bool) -> DataFrame:
+    def read(chosen: DataFrame, spread: bool) -> DataFrame:
         starts = F.sequence(F.lit(0), F.greatest(size - 1, F.lit(0)), F.lit(whole_file_limit))
-        ranges = files.withColumn("start", F.explode(starts))
+        ranges = chosen.withColumn("start", F.explode(starts))
         ranges = ranges.select(path, "start", F.least(F.col("start") + whole_file_limit, size).alias("end"))
         if spread:
             ranges = ranges.repartition(max(tasks, spark.sparkContext.defaultParallelism), path, "start")
         contents = ranges.mapInArrow(partial(_read, location=location), "file_path string, start long, content binary")
         return contents.selectExpr("file_path", "start", "CAST(content AS string) AS file_text")
 
-    files = read(listed.where(size <= whole_file_limit), spread=tasks > spark.sparkContext.defaultParallelism)
+    whole = read(listed.where(size <= whole_file_limit), spread=tasks > spark.sparkContext.defaultParallelism)
     has_large_files = (largest or 0) > whole_file_limit
     lines = _number_lines(read(listed.where(size > whole_file_limit), spread=True)) if has_large_files else None
-    return TextFolder(files.drop("start"), lines)
+    return TextFolder(whole.drop("start"), lines)
 
 
 def unpack_files(files: DataFrame, folder: str) -> str:

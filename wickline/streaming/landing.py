@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from wickline.schemas import TABLES, to_ddl
+from wickline.sources.folders import list_files
 from wickline.sources.storage import Storage
 from wickline.sources.tables import read_table, table_path
 
@@ -37,11 +38,16 @@ class Landing:
         """The rows of the arriving Parquet files as a stream, under the declared schema of a table."""
         return self._reader(spark, to_ddl(TABLES[table])).parquet(self.folder)
 
-    def read_texts(self, spark: SparkSession) -> DataFrame:
-        """The arriving files at any depth as a stream of ``file_path``, ``modified_at`` and ``file_text``."""
+    def read_names(self, spark: SparkSession) -> DataFrame:
+        """The arriving files at any depth, unopened, as a stream of ``file_path``, ``size`` and ``modified_at``."""
         reader = self._reader(spark, "path string, modificationTime timestamp, length bigint, content binary")
         files = reader.load(self.folder, format="binaryFile", recursiveFileLookup=True)
-        return files.selectExpr("path AS file_path", "modificationTime AS modified_at", "string(content) AS file_text")
+        relative = f"substr(path, {len(Storage(spark).qualify(self.folder)) + 2}) AS file_path"
+        return files.selectExpr(relative, "length AS size", "modificationTime AS modified_at")
+
+    def passed_over(self, spark: SparkSession) -> DataFrame:
+        """The files that Spark's streams skip without a word: those that are empty, hidden or being copied."""
+        return list_files(spark, self.folder).where("size = 0 OR file_path RLIKE '(^|/)[._]|[.]_COPYING_$'")
 
     def _reader(self, spark: SparkSession, schema: str) -> DataStreamReader:
         # By default, Spark would ignore a file whose time is a week before that of the newest.

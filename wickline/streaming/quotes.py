@@ -7,11 +7,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wickline.functions.paths import base_name
 from wickline.operators.cleaning import accepted_quotes, clean_quotes, filter_series, judge_quotes, rejected_quotes
-from wickline.operators.csv_scan import EXCHANGE_FILE, rejected_lines, scan_texts, scanned_files, valid_lines
+from wickline.operators.csv_scan import EXCHANGE_FILE, rejected_lines, scanned_files, valid_lines
+from wickline.operators.joins import look_up
 from wickline.operators.rows import aggregate, derive, first_per_key, last_per_key
 from wickline.operators.timeline import BY_LISTING
-from wickline.plans.reporting import add_to_quarantine
+from wickline.plans.reporting import add_to_quarantine, write_report
 from wickline.schemas import BAR_KEY, BAR_VALUES
+from wickline.sources.csv_files import scan_files
 from wickline.sources.outputs import FULL, VERSION_COLUMN, Table
 from wickline.streaming.landing import Landing
 from wickline.workspace import cached, run_together, session_with
@@ -27,24 +29,29 @@ def start_ingest(spark: SparkSession, landing: Landing, output: str) -> Streamin
     def separate(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
         return accepted_quotes(judged), rejected_quotes(judged)
 
-    return _ingest(judge_quotes(landing.read(spark, "daily_quotes")), separate, landing, output)
+    return _ingest(landing.read(spark, "daily_quotes"), judge_quotes, separate, landing, output)
 
 
 def start_file_ingest(spark: SparkSession, landing: Landing, output: str) -> StreamingQuery:
     """Clean the exchange's own CSV files into ``output/history`` as they land; see ``start_ingest``.
 
     A line's ``quote_id`` is made from the time of its file and its place in it. Bad lines, and the headers
-    of unreadable files, go to ``output/rejected``. A file that is sent again needs a path of its own, and
-    Spark's file stream passes over empty and hidden files.
+    of unreadable files, go to ``output/rejected``. A file that is sent again needs a path of its own. Spark's
+    file stream passes over empty and hidden files; each start lists those in ``output/passed_over``.
     """
 
+    def parse(files: DataFrame) -> DataFrame:
+        times = files.select("file_path", "modified_at")
+        return look_up(scan_files(files, landing.folder, EXCHANGE_FILE), times, ["file_path"], spread_by="line_no")
+
     def separate(scan: DataFrame) -> tuple[DataFrame, DataFrame]:
         lines = derive(valid_lines(scan), quote_id="shiftleft(unix_seconds(modified_at), 30) + line_no")
         unreadable = scanned_files(scan).selectExpr("file_path", "problem AS reason", "header AS line")
         rejected = rejected_lines(scan).unionByName(unreadable.dropna(subset="reason"), allowMissingColumns=True)
         return lines.withColumn("source_file", base_name("file_path")), rejected
 
-    return _ingest(scan_texts(landing.read_texts(spark), EXCHANGE_FILE), separate, landing, output)
+    write_report(landing.passed_over(spark), f"{output}/passed_over", "files passed over")
+    return _ingest(landing.read_names(spark), parse, separate, landing, output)
 
 
 def read_history(spark: SparkSession, output: str) -> DataFrame:
@@ -66,14 +73,18 @@ def _first_sent(bars: DataFrame) -> DataFrame:
 
 
 def _ingest(
-    rows: DataFrame, separate: Callable[[DataFrame], tuple[DataFrame, DataFrame]], landing: Landing, output: str
+    rows: DataFrame,
+    parse: Callable[[DataFrame], DataFrame],
+    separate: Callable[[DataFrame], tuple[DataFrame, DataFrame]],
+    landing: Landing,
+    output: str,
 ) -> StreamingQuery:
     history = Table(rows.sparkSession, f"{output}/history")
 
     def apply(batch: DataFrame, token: str) -> None:
-        accepted, rejected = separate(batch)
-        bars = filter_series(accepted).select(*BAR_KEY, *BAR_VALUES, "quote_id", "source_file")
-        with cached(batch):
+        with cached(parse(batch)) as parsed:
+            accepted, rejected = separate(parsed)
+            bars = filter_series(accepted).select(*BAR_KEY, *BAR_VALUES, "quote_id", "source_file")
             run_together(
                 rows.sparkSession,
                 lambda: history.append(bars, token),
