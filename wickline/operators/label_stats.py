@@ -101,7 +101,7 @@ def sample_events(bars: DataFrame, per_name: int = 50, seed: int = 0) -> DataFra
     Bars are ranked by a seeded hash, so the sample depends on neither row order nor partitioning, and
     every task keeps only its own first few before the shuffle.
     """
-    named = bars.selectExpr("symbol", "trade_date", "explode(array_distinct(patterns)) AS pattern_name")
+    named = checkpoint(bars.selectExpr("symbol", "trade_date", "explode(array_distinct(patterns)) AS pattern_name"))
     draw = f"xxhash64({seed}, pattern_name, symbol, trade_date), symbol, trade_date"
     ranked = derive(named, sample_no=f"row_number() OVER (PARTITION BY pattern_name ORDER BY {draw})")
     populations = aggregate(named, ["pattern_name"], population="count(*)")
