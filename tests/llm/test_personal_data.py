@@ -97,6 +97,12 @@ def test_a_rare_word_is_masked_only_where_it_stands_near_an_entity(spark):
     assert_same_rows(cleaned, enumerate(expected))
 
 
+def test_a_long_list_of_names_and_addresses_is_masked_throughout(spark):
+    members = "".join(f"Name{number} u{number}@d.example\n" for number in range(10_000))
+    docs = documents(spark, [(0, members), *[(1, "a name")] * 9])
+    assert sanitise(docs, Policy(context_chars=20)).where("doc_id = 0").first().text == "na* [EMAIL]\n" * 10_000
+
+
 @pytest.mark.parametrize("texts", [[], ["one a@b.example here", "two a@b.example here"]])
 def test_no_documents_or_an_entity_in_all_of_them_disclose_nothing(spark, texts):
     cleaned = sanitise(documents(spark, enumerate(texts))).collect()

@@ -198,11 +198,11 @@ def _with_spans(rows: DataFrame, policy: Policy) -> DataFrame:
     risky = _disclosures(rows.select("text"), contexts, policy).where(F.col("disclosure") >= policy.max_disclosure)
     revealed = look_up(contexts, checkpoint(risky), ["entity", "term"], spread_by="digest").dropna(subset="disclosure")
     salts = contexts.selectExpr("digest", "explode(salts) AS salt").distinct()
-    revealing = checkpoint(aggregate(revealed, ["digest"], revealing="collect_set(term)").join(salts, "digest"))
+    revealing = aggregate(revealed, ["digest"], revealing="sort_array(collect_set(term))").join(salts, "digest")
 
     rows = with_computed_once(rows, "entities", _entities(F.col("text"), policy))
     holders = rows.where("size(entities) > 0").withColumn("digest", _digest(F.col("text")))
-    holders = holders.join(revealing, ["digest", "salt"], "left").withColumn("entities", _all_spans(policy))
+    holders = holders.join(checkpoint(revealing), ["digest", "salt"], "left").withColumn("entities", _all_spans(policy))
     spans = F.transform("entities", lambda span: span.dropFields("order", "value"))
     return holders.select(*rows.columns).union(rows.where("size(entities) = 0")).withColumn("spans", spans)
 
@@ -213,7 +213,7 @@ def _all_spans(policy: Policy) -> Column:
 
     def term_span(match: Column) -> Column:
         general = policy.generalise(F.lower(match.value))
-        is_safe = ~F.array_contains(revealing, general)
+        is_safe = ~_holds(revealing, general)
         kind = F.when(is_safe, GENERALISED).otherwise(REMOVED)
         return _span(match, last_order, kind, F.when(is_safe, general).otherwise(f"[{REMOVED.upper()}]"))
 
@@ -224,5 +224,19 @@ def _all_spans(policy: Policy) -> Column:
         return let(covered_up_to(spans), keep)
 
     searched = F.when(revealing.isNotNull(), F.col("text")).otherwise("")
-    terms = F.filter(located(searched, _TERM), lambda match: F.array_contains(revealing, F.lower(match.value)))
+    terms = F.filter(located(searched, _TERM), lambda match: _holds(revealing, F.lower(match.value)))
     return let(F.sort_array(F.concat("entities", F.transform(terms, term_span))), uncovered)
+
+
+def _holds(ordered: Column, value: Column) -> Column:
+    """``array_contains`` by binary search, as a list of addresses has both many terms and many revealing ones."""
+
+    def search(sought: Column) -> Column:
+        def advance(place: Column, power: Column) -> Column:
+            further = place + F.pow(2, power).cast("int")
+            return F.when(F.get(ordered, further) <= sought, further).otherwise(place)
+
+        powers = F.sequence(F.log2(F.size(ordered) + 0.5).cast("int"), F.lit(0))
+        return F.get(ordered, F.aggregate(powers, F.lit(0), advance)) == sought
+
+    return let(value, search)
