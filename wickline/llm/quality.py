@@ -13,11 +13,11 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickline.llm.batches import as_lists, hash_strings, lengths, offsets, scramble, sliced_udf, split_words
+from wickline.llm.batches import as_lists, hash_strings, scramble, sliced_udf, split_words
 from wickline.llm.columns import or_empty, put_back, set_aside
 from wickline.operators.rows import aggregate, derive
 from wickline.workspace import checkpoint, ship_with_tasks
@@ -32,6 +32,8 @@ EXAMPLES_PER_TASK = 4096
 _SHAPES = ((r"\p{Lu}+", "A"), (r"[\p{Ll}\p{Lo}\p{M}]+", "a"), (r"\p{N}+", "0"))
 _REPEATED_WORD = np.uint64(1)
 _SLICE_BYTES = 1 << 20
+_STATE_BLOCKS = 16
+_CHANGES = "block long, task long, changes array<float>"
 
 
 @dataclass(frozen=True)
@@ -81,10 +83,12 @@ def train_classifier(
     chosen = chosen.orderBy("draw", "doc_id").limit(max_examples)
     texts = docs.select("doc_id", or_empty("text").alias("text")).join(F.broadcast(chosen), "doc_id")
     texts = aggregate(texts, ["doc_id", "draw", "label"], text="min(text)")
-    tasks = max(math.ceil(texts.count() / examples_per_task), 1)
+    tasks = math.ceil(texts.count() / examples_per_task)
+    if not tasks:
+        return QualityModel(np.zeros(settings.buckets + 1), settings)
     dealt = texts.repartitionById(tasks, F.pmod("draw", F.lit(tasks)).cast("int"))
     vectorise = sliced_udf(
-        lambda: partial(_sparse_vectors, settings=settings), "array<struct<bucket int, value float>>", _SLICE_BYTES
+        lambda: partial(_sparse_vectors, settings=settings), "buckets array<int>, values array<float>", _SLICE_BYTES
     )
     examples = checkpoint(dealt.sortWithinPartitions("draw", "doc_id").select("label", vectorise("text").alias("x")))
 
@@ -92,11 +96,8 @@ def train_classifier(
     for _ in range(settings.epochs):
         shared = docs.sparkSession.sparkContext.broadcast(state)
         run = partial(_run_epoch, start=shared, settings=settings)
-        # Decimal sums are exact, so the order in which the tasks finish cannot change the model.
-        means = {name: f"double(sum(CAST({name} AS decimal(28, 12)))) / {tasks}" for name in ("z", "n")}
-        changes = aggregate(examples.mapInArrow(run, "bucket long, z double, n double"), ["bucket"], **means).toArrow()
-        state = state.copy()
-        state[:, changes["bucket"].to_numpy()] += [changes["z"].to_numpy(), changes["n"].to_numpy()]
+        means = examples.mapInArrow(run, _CHANGES).groupBy("block").applyInArrow(_mean_change, _CHANGES).toArrow()
+        state = state + pc.list_flatten(means.sort_by("block")["changes"]).to_numpy().reshape(state.shape)
         shared.destroy()
     return QualityModel(_leading_weights(*state, settings), settings)
 
@@ -144,10 +145,10 @@ def _features(texts: pa.Array, settings: Settings) -> tuple[np.ndarray, np.ndarr
     return rows, buckets, np.where(buckets == settings.buckets, 1.0, values)
 
 
-def _sparse_vectors(texts: pa.Array, settings: Settings) -> pa.ListArray:
+def _sparse_vectors(texts: pa.Array, settings: Settings) -> pa.StructArray:
     rows, buckets, values = _features(texts, settings)
-    entries = pa.StructArray.from_arrays([buckets.astype(np.int32), values.astype(np.float32)], ["bucket", "value"])
-    return as_lists(entries, np.bincount(rows))
+    lists = [as_lists(entries, np.bincount(rows)) for entries in (buckets.astype(np.int32), values.astype(np.float32))]
+    return pa.StructArray.from_arrays(lists, ["buckets", "values"])
 
 
 def _scores(texts: pa.Array, weights: np.ndarray, settings: Settings) -> pa.Array:
@@ -156,20 +157,25 @@ def _scores(texts: pa.Array, weights: np.ndarray, settings: Settings) -> pa.Arra
 
 
 def _run_epoch(batches: Iterator[pa.RecordBatch], start: Broadcast, settings: Settings) -> Iterator[pa.RecordBatch]:
-    """Update FTRL's sums example by example, and return by how much they changed."""
+    """Update FTRL's sums example by example, and return by how much they changed, in a few dense blocks."""
     z, n = start.value.copy()
     for batch in batches:
-        ends = offsets(lengths(batch["x"]))[1:-1]
-        buckets, values = (np.split(field.to_numpy(), ends) for field in batch["x"].flatten().flatten())
+        buckets, values = (field.to_numpy(zero_copy_only=False) for field in batch["x"].flatten())
         for label, active, x in zip(batch["label"].to_numpy(), buckets, values):
             squares = n[active]
             weights = _leading_weights(z[active], squares, settings)
             gradient = (_sigmoid(weights @ x) - label) * x
             z[active] += gradient - weights * (np.sqrt(squares + gradient**2) - np.sqrt(squares)) / settings.alpha
             n[active] = squares + gradient**2
-    z, n = z - start.value[0], n - start.value[1]
-    touched = np.flatnonzero(n)
-    yield pa.record_batch({"bucket": touched, "z": z[touched], "n": n[touched]})
+    changes = np.array_split((np.stack([z, n]) - start.value).astype(np.float32).ravel(), _STATE_BLOCKS)
+    task = np.full(_STATE_BLOCKS, TaskContext.get().partitionId())
+    yield pa.record_batch({"block": np.arange(_STATE_BLOCKS), "task": task, "changes": changes})
+
+
+def _mean_change(block: pa.Table) -> pa.Table:
+    """The tasks are summed in a fixed order, so the order in which they finish cannot change the model."""
+    changes = pc.list_flatten(block.sort_by("task")["changes"]).to_numpy().reshape(len(block), -1)
+    return block[:1].set_column(2, "changes", pa.array([changes.mean(axis=0)]))
 
 
 def _leading_weights(z: np.ndarray, n: np.ndarray, settings: Settings) -> np.ndarray:
