@@ -183,10 +183,10 @@ def _disclosures(texts: DataFrame, contexts: DataFrame, policy: Policy) -> DataF
     pairs = aggregate(contexts, ["entity", "term"], together="sum(copies)", support="count(*)")
     pairs = checkpoint(pairs.where(F.col("support") >= policy.min_support))
     entities = pairs.where("term = ''").selectExpr("entity", "together AS with_entity")
+    salted = derive(pairs.where("term != ''"), salt=f"pmod(entity, {_SALTS})")
     every_term = texts.select(F.explode_outer(_terms(F.col("text"), policy)).alias("term"))
-    terms = aggregate(every_term, ["term"], with_term="count(*)").join(pairs.select("term").distinct(), "term")
-    counted = look_up(pairs.where("term != ''"), entities, ["entity"], spread_by="term")
-    counted = look_up(counted, checkpoint(terms), ["term"], spread_by="entity")
+    terms = aggregate(every_term, ["term"], with_term="count(*)").join(salted.select("term", "salt").distinct(), "term")
+    counted = look_up(salted, entities, ["entity"], spread_by="term").join(terms, ["term", "salt"])
     counted = derive(counted, information=f"ln({texts.count()} / with_entity)")
     disclosure = "coalesce(try_divide(ln(together / with_term) + information, information), 0D) AS disclosure"
     return counted.selectExpr("entity", "term", "support", disclosure)
