@@ -3,13 +3,17 @@
 import math
 import random
 
+import duckdb
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.llm.corpus import with_clashes
-from wickline.llm.queries import nearest_embeddings
-from wickline.llm.top_k import SortedLists, top_inner_products
+from wickline.llm import top_k
+from wickline.llm.queries import NEAREST_EMBEDDINGS_SQL, nearest_embeddings
+from wickline.llm.top_k import Reading, best_rows, read_sorted_lists, top_inner_products
 
 
 def plain_top(queries, vectors, k: int) -> list[tuple]:
@@ -50,10 +54,48 @@ def test_with_fewer_candidates_than_asked_for_all_are_returned(spark, vectors):
     assert_same_rows(found.collect(), plain_top([(0, [1])], vectors, 10))
 
 
+def test_the_sample_equals_its_statement_in_sql(spark, data_dir):
+    connection = duckdb.connect()
+    connection.read_parquet(f"{data_dir}/embeddings.parquet").create_view("embeddings")
+    assert_matches_sql(nearest_embeddings(spark, data_dir).toArrow(), connection, NEAREST_EMBEDDINGS_SQL)
+
+
+def winners(readings, queries, query_ids, row_ids, k: int) -> list[tuple[int, int]]:
+    return sorted(pair for found in best_rows(readings, queries, query_ids, row_ids, k) for pair in zip(*found))
+
+
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.integers(0, 1 << 32), st.integers(1, 120), st.integers(1, 6), st.integers(1, 12), st.sampled_from([1, 3, 99]))
+def test_bounds_always_hold_and_lead_to_the_best_rows(seed, n_rows, width, k, largest):
+    draw = np.random.default_rng(seed)
+    queries, vectors = (draw.integers(-largest, largest + 1, (size, width)).astype(float) for size in (5, n_rows))
+    scores, row_ids = queries @ vectors.T, np.sort(draw.integers(0, n_rows, n_rows))
+    for reading in read_sorted_lists(vectors):
+        lower, upper = reading.bounds(queries, np.arange(n_rows))
+        assert (lower <= scores).all() and (scores <= upper).all()
+    ranked = enumerate(np.argsort(-scores, axis=1, kind="stable"))
+    expected = sorted((query, row) for query, rows in ranked for row in rows[row_ids[rows] != query][:k])
+    assert winners(read_sorted_lists(vectors), queries, np.arange(5), row_ids, k) == expected
+
+
 def test_reading_stops_as_soon_as_no_outsider_can_qualify():
     vectors = np.random.default_rng(0).integers(-10, 10, (2000, 4)).astype(float)
-    vectors[:3] = 1000
-    queries = np.array([[1.0, 2, 3, 4], [0, 0, 0, 0]])
-    winners, depths = SortedLists(vectors).best(queries, np.ones((2, 2000), bool), 3)
-    assert [np.flatnonzero(row).tolist() for row in winners] == [[0, 1, 2]] * 2
-    assert depths[0] < 50 and depths[1] == 2000
+    vectors[:3] = [1000, -1000, 1000, 1000]
+    readings = read_sorted_lists(vectors)
+    found = winners(readings, np.array([[1.0, -2, 3, 4]]), np.array([-1]), np.arange(2000), 3)
+    assert found == [(0, 0), (0, 1), (0, 2)]
+    assert len(list(readings)) == len(list(read_sorted_lists(vectors))) - 1
+
+
+def test_rows_that_cannot_qualify_are_not_looked_at_again(monkeypatch):
+    vectors = np.floor(100 * np.random.default_rng(0).normal(size=(8000, 32)))
+    compared, bounds = [], Reading.bounds
+    monkeypatch.setattr(Reading, "bounds", lambda *given: compared.append(len(given[-1])) or bounds(*given))
+    assert len(winners(read_sorted_lists(vectors), vectors[:8], np.arange(8), np.arange(8000), 10)) == 80
+    assert compared[0] == 8000 and compared[-1] < 200
+
+
+def test_wide_vectors_go_into_smaller_shards(spark, monkeypatch):
+    monkeypatch.setattr(top_k, "_COMPONENTS_PER_SIDE", 1000)
+    vectors = spark.range(5000).selectExpr("array_repeat(id, 100) AS vector")
+    assert top_k._count_tiles(vectors.limit(30), vectors, top_k.BLOCK_SIZE, top_k.SHARD_SIZE) == (3, 500)

@@ -1,5 +1,7 @@
 """Ready-made reports of ``(spark, data_dir)``: each applies one operator to a whole table of the data folder."""
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from wickline.llm.licence_templates import NAMES, NOTICES
 from wickline.llm.recipe import MODEL_FOLDS, QUALITY_FOLDS, quality_model, source_mix, token_digests
 from wickline.sources.tables import read_as_stored
 
+NEAREST_EMBEDDINGS_SQL = (Path(__file__).parent / "sql" / "nearest_embeddings.sql").read_text(encoding="utf-8")
+
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash in hex, and the smallest id among its near duplicates and theirs."""

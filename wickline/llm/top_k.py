@@ -5,6 +5,8 @@ every dimension and reads those lists for one block of queries. Spark then merge
 """
 
 import math
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +21,10 @@ ship_with_tasks(__name__)
 
 SHARD_SIZE = 16_384
 BLOCK_SIZE = 16_384
+# Wide vectors go into smaller shards and blocks, so that a task's memory does not grow with their width.
+_COMPONENTS_PER_SIDE = 1 << 22
 # The shares of the lists after which the bounds are compared. Sparse data stops early and dense data late.
-_DEPTHS = (1 / 64, 1 / 8, 1 / 2, 7 / 8, 63 / 64, 511 / 512, 1)
+_SHARES_READ = (1 / 16, 3 / 4, 15 / 16, 63 / 64, 1)
 _BOUNDS_AT_ONCE = 1 << 20
 _LONG = np.iinfo(np.int64)
 
@@ -42,9 +46,7 @@ def top_inner_products(
     beyond the range of a long counts as the end of that range.
     """
     queries, vectors = _numbered(queries), _numbered(vectors)
-    blocks = max(math.ceil(queries.count() / block_size), 1)
-    cores = vectors.sparkSession.sparkContext.defaultParallelism
-    shards = max(math.ceil(vectors.count() / shard_size), math.ceil(cores / blocks))
+    blocks, shards = _count_tiles(queries, vectors, block_size, shard_size)
     asked = derive(queries, shard=f"explode(sequence(0L, {shards - 1}))", block=f"pmod(xxhash64(row), {blocks})")
     stored = derive(vectors, shard=f"pmod(xxhash64(row), {shards})", block=f"explode(sequence(0L, {blocks - 1}))")
     tiles = asked.groupBy("shard", "block").cogroup(stored.groupBy("shard", "block"))
@@ -55,44 +57,73 @@ def top_inner_products(
     return winners.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-class SortedLists:
-    """For each dimension of some vectors, and for its negation, the rows in order of falling value.
+class Reading(NamedTuple):
+    """What the lists have shown so far: each row's value in each dimension is from ``least`` to ``least + gaps``."""
+
+    least: np.ndarray
+    gaps: np.ndarray
+
+    def bounds(self, queries: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The lowest and the highest score that each query can still give each of the rows."""
+        gaps = self.gaps[rows].T
+        lower = queries @ self.least[rows].T + np.minimum(queries, 0) @ gaps
+        return _capped(lower), _capped(lower + np.abs(queries) @ gaps)
 
-    A negative weight reads the negated list, which makes every score a sum with non-negative weights.
-    """
 
-    def __init__(self, vectors: np.ndarray):
-        falling = np.argsort(-vectors, axis=0, kind="stable")
-        values = np.take_along_axis(vectors, falling, axis=0)
-        self.rows, self.values = np.hstack([falling, falling[::-1]]), np.hstack([values, -values[::-1]])
-
-    def best(self, queries: np.ndarray, allowed: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Which of its ``allowed`` rows are each query's ``k`` best, and how deep the query had to read.
-
-        The lists are only ever read from the top down. Where a row has not come up yet, its value lies between
-        the list's last and the one just read. A query stops once no outsider's upper bound reaches the k-th
-        lower bound. Rows that tie to the end are taken in their order.
-        """
-        weights = np.maximum(np.hstack([queries, -queries]), 0)
-        least = np.tile(self.values[-1], (len(self.rows), 1))
-        seen = np.zeros(least.shape, bool)
-        winners, depths = np.zeros(allowed.shape, bool), np.zeros(len(queries), int)
-        active, read, k = np.arange(len(queries)), 0, min(k, len(self.rows))
-        for depth in sorted({math.ceil(share * len(self.rows)) for share in _DEPTHS}):
-            np.put_along_axis(least, self.rows[read:depth], self.values[read:depth], axis=0)
-            np.put_along_axis(seen, self.rows[read:depth], True, axis=0)
-            most = np.where(seen, least, self.values[depth - 1])
-            lower, upper = (np.where(allowed[active], _capped(weights[active] @ x.T), -np.inf) for x in (least, most))
-            threshold = np.partition(lower, -k, axis=1)[:, [-k]]
-            done = ((upper >= threshold).sum(axis=1) <= k) | (depth == len(self.rows))
-
-            above, tied = lower[done] > threshold[done], lower[done] == threshold[done]
-            winners[active[done]] = above | tied & (tied.cumsum(axis=1) <= k - above.sum(axis=1, keepdims=True))
-            depths[active[done]] = depth
-            active, read = active[~done], depth
-            if not len(active):
-                break
-        return winners & allowed, depths
+def read_sorted_lists(vectors: np.ndarray) -> Iterator[Reading]:
+    """Sort the rows along every dimension, and read those lists in sequence, further with each reading.
+
+    A positive weight needs the top of a list and a negative one its bottom, so both ends are read inwards.
+    A value that has not come up yet lies between the two that were read last. The last reading has no gaps.
+    """
+    rows = np.argsort(vectors, axis=0)
+    values, size = np.take_along_axis(vectors, rows, axis=0), len(rows)
+    known, seen, read = np.zeros_like(values), np.zeros(rows.shape, bool), 0
+    for depth in sorted({math.ceil(share * size / 2) for share in _SHARES_READ}):
+        for stretch in (slice(read, depth), slice(size - depth, size - read)):
+            np.put_along_axis(known, rows[stretch], values[stretch], axis=0)
+            np.put_along_axis(seen, rows[stretch], True, axis=0)
+        bottom, top, read = values[depth - 1], values[size - depth], depth
+        yield Reading(np.where(seen, known, bottom), np.where(seen, 0, top - bottom))
+
+
+def best_rows(
+    readings: Iterable[Reading], queries: np.ndarray, query_ids: np.ndarray, row_ids: np.ndarray, k: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each query's ``k`` best rows of another id, as pairs of places. Rows that tie are taken in their order.
+
+    A row contends while its upper bound reaches the query's k-th lower bound, and is not looked at again once it
+    contends for no query of a group. A query stops when no outsider contends, or all contenders' scores are known.
+    """
+    groups = slices(np.full(len(queries), len(row_ids)), _BOUNDS_AT_ONCE)
+    searches = [(np.arange(group.start, group.stop), np.arange(len(row_ids), dtype=np.int32)) for group in groups]
+    for reading in readings:
+        unfinished = []
+        for active, rows in searches:
+            allowed, places = query_ids[active, None] != row_ids[rows], min(k, len(rows))
+            lower, upper = reading.bounds(queries[active], rows)
+            threshold = np.partition(np.where(allowed, lower, -np.inf), -places, axis=1)[:, [-places]]
+            contends = allowed & (upper >= threshold)
+            done = (contends.sum(axis=1) <= k) | ~(contends & (upper > lower)).any(axis=1)
+
+            above = contends[done] & (lower[done] > threshold[done])
+            tied = contends[done] & ~above
+            query, row = np.nonzero(above | tied & (tied.cumsum(axis=1) <= k - above.sum(axis=1, keepdims=True)))
+            yield active[done][query], rows[row]
+            if not done.all():
+                unfinished.append((active[~done], rows[contends[~done].any(axis=0)]))
+        if not (searches := unfinished):
+            return
+
+
+def _count_tiles(queries: DataFrame, vectors: DataFrame, block_size: int, shard_size: int) -> tuple[int, int]:
+    """How many blocks and shards keep every task within its memory, and every core busy."""
+    measures = ("count(*) AS n", "max(size(vector)) AS width")
+    asked, stored = queries.selectExpr(*measures).first(), vectors.selectExpr(*measures).first()
+    fitting = math.ceil(_COMPONENTS_PER_SIDE / max(asked.width or 1, stored.width or 1))
+    blocks = max(math.ceil(asked.n / min(block_size, fitting)), 1)
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    return blocks, max(math.ceil(stored.n / min(shard_size, fitting)), math.ceil(cores / blocks))
 
 
 def _numbered(rows: DataFrame) -> DataFrame:
@@ -108,22 +139,20 @@ def _search_tile(block: pa.Table, shard: pa.Table, k: int) -> pa.Table:
         shard = shard.sort_by("vec_id")
         rows, query_ids, vec_ids = block["row"].to_numpy(), block["vec_id"].to_numpy(), shard["vec_id"].to_numpy()
         queries, vectors = _exact_matrices(block["vector"].combine_chunks(), shard["vector"].combine_chunks())
-        lists = SortedLists(vectors)
-        for part in slices(np.full(len(queries), len(vectors)), _BOUNDS_AT_ONCE):
-            query, vector = np.nonzero(lists.best(queries[part], query_ids[part, None] != vec_ids, k)[0])
-            scores = _capped((queries[part][query] * vectors[vector]).sum(axis=1)).astype(np.int64)
-            found.append(np.stack([rows[part][query], query_ids[part][query], vec_ids[vector], scores]))
+        for query, vector in best_rows(read_sorted_lists(vectors), queries, query_ids, vec_ids, k):
+            scores = _capped((queries[query] * vectors[vector]).sum(axis=1)).astype(np.int64)
+            found.append(np.stack([rows[query], query_ids[query], vec_ids[vector], scores]))
     return pa.table(list(np.hstack(found)), names=["row", "query_id", "vec_id", "score"])
 
 
 def _exact_matrices(*sides: pa.ListArray) -> list[np.ndarray]:
-    """Vectors as rows of one width: doubles while those hold every sum exactly, or else Python's integers."""
+    """Vectors as rows of one width: doubles while those hold every bound exactly, or else Python's integers."""
     width = max(1, *(int(lengths(side).max()) for side in sides))
     matrices = [np.zeros((len(side), width), np.int64) for side in sides]
     for matrix, side in zip(matrices, sides):
         matrix[np.arange(width) < lengths(side)[:, None]] = side.flatten().to_numpy()
     largest_sum = width * math.prod(max(int(matrix.max()), -int(matrix.min()), 1) for matrix in matrices)
-    return [matrix.astype(np.float64 if largest_sum <= 1 << 53 else object) for matrix in matrices]
+    return [matrix.astype(np.float64 if 3 * largest_sum <= 1 << 53 else object) for matrix in matrices]
 
 
 def _capped(scores: np.ndarray) -> np.ndarray:
