@@ -10,7 +10,7 @@ Escaping replaces a character by its numeric reference, such as ``&#91;`` for ``
 
 import re
 from collections.abc import Mapping, Sequence
-from itertools import permutations, zip_longest
+from itertools import permutations
 from typing import NamedTuple
 
 from wickline.workspace import ship_with_tasks
@@ -55,15 +55,19 @@ class ChatTemplate:
         self._escaped = [re.compile(level, re.DOTALL) for level in levels]
 
     def render(self, turns: Sequence[Turn]) -> Rendering:
-        """Write the turns, parse the result, and escape more of the first turn that differs until none does."""
+        """Write the turns, parse the result, and escape more of those that differ until none does.
+
+        No control string can reach across a whole closer, so the turns at fault also differ on their own. They are
+        all found at once, and a chat is written at most once per level of escaping.
+        """
         levels = [0] * len(turns)
-        while True:
+        for _ in self._escaped:
             rendering = self._write(turns, levels)
-            compared = enumerate(zip_longest(turns, self.parse(rendering.text)))
-            differing = next((index for index, (turn, recovered) in compared if turn != recovered), None)
-            if differing is None:
+            if self.parse(rendering.text) == list(turns):
                 return rendering
-            levels[differing] += 1
+            alone = (self.parse(self._write([turn], [level]).text) for turn, level in zip(turns, levels))
+            levels = [level + (recovered != [turn]) for turn, level, recovered in zip(turns, levels, alone)]
+        raise ValueError("the template's marks do not parse back, however the texts are escaped")
 
     def parse(self, text: str) -> list[Turn | None]:
         """The turns of a formatted chat. A last None stands for whatever does not follow the grammar."""
