@@ -61,25 +61,27 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_files(files: DataFrame, folder: str, whole_file_limit: int) -> TextFolder:
-    """Read the files of a folder that are given by ``file_path`` and ``size``. An unfinished one has no text."""
+    """Read the files of a folder that are given by ``file_path`` and ``size``. An unfinished one has no text.
+
+    The paths are dealt out before anything is opened, so a subfolder that holds most files is shared by all tasks.
+    """
     spark, path, size = files.sparkSession, F.col("file_path"), F.col("size")
     location = Storage(spark).qualify(folder)
     listed = checkpoint(files.select(path, F.when(is_unfinished(path), 0).otherwise(size).alias("size")))
     weight, largest = listed.agg(F.sum(size + _BYTES_PER_OPENING), F.max(size)).first()
-    tasks = math.ceil((weight or 0) / _BYTES_PER_TASK)
+    tasks = max(math.ceil((weight or 0) / _BYTES_PER_TASK), spark.sparkContext.defaultParallelism)
 
-    def read(chosen: DataFrame, spread: bool) -> DataFrame:
+    def read(chosen: DataFrame) -> DataFrame:
         starts = F.sequence(F.lit(0), F.greatest(size - 1, F.lit(0)), F.lit(whole_file_limit))
         ranges = chosen.withColumn("start", F.explode(starts))
         ranges = ranges.select(path, "start", F.least(F.col("start") + whole_file_limit, size).alias("end"))
-        if spread:
-            ranges = ranges.repartition(max(tasks, spark.sparkContext.defaultParallelism), path, "start")
+        ranges = ranges.repartition(tasks, path, "start")
         contents = ranges.mapInArrow(partial(_read, location=location), "file_path string, start long, content binary")
         return contents.selectExpr("file_path", "start", "CAST(content AS string) AS file_text")
 
-    whole = read(listed.where(size <= whole_file_limit), spread=tasks > spark.sparkContext.defaultParallelism)
+    whole = read(listed.where(size <= whole_file_limit))
     has_large_files = (largest or 0) > whole_file_limit
-    lines = _number_lines(read(listed.where(size > whole_file_limit), spread=True)) if has_large_files else None
+    lines = _number_lines(read(listed.where(size > whole_file_limit))) if has_large_files else None
     return TextFolder(whole.drop("start"), lines)
 
 
