@@ -15,7 +15,17 @@ from pyspark.sql.streaming import StreamingQuery
 from wickline.learning import anomalies, candle_size, direction, marks, paths
 from wickline.operators.bars import as_history, labelled_bars, stored_bars
 from wickline.operators.cleaning import clean_quotes
-from wickline.plans import chart_data, chart_images, download, end_to_end, history, ingest, labelling
+from wickline.plans import (
+    backtest,
+    chart_data,
+    chart_images,
+    chart_library,
+    download,
+    end_to_end,
+    history,
+    ingest,
+    labelling,
+)
 from wickline.queries.catalog import all_queries
 from wickline.schemas import BAR_KEY, require_schema
 from wickline.session import build_session
@@ -69,6 +79,7 @@ _LABELLED = _Option("bars", "table of labelled bars", lambda spark, path: labell
 _CUTOFF = _Option("cutoff", "first day to hold out, as YYYY-MM-DD", lambda _, text: date.fromisoformat(text))
 _QUOTES = _table("quotes", "daily_quotes", "raw exchange rows")
 _ALL_SERIES = _Option("quotes", _QUOTES.help, lambda spark, path: clean_quotes(_QUOTES.load(spark, path), series=None))
+_ACTIONS = _table("actions", "corporate_actions", "splits and other corporate actions")
 _RUN_ID = _Option("run-id", "name of this run; repeat it to resume after a stop", required=False)
 
 JOBS: dict[str, tuple[Callable, Sequence[_Option]]] = {
@@ -93,6 +104,9 @@ JOBS: dict[str, tuple[Callable, Sequence[_Option]]] = {
     "catalog": (chart_data.write_catalog, (_LABELLED, _OUTPUT)),
     "draw-events": (chart_images.draw_event_charts, (_FOLDER, _OUTPUT)),
     "draw-overviews": (chart_images.draw_overview_charts, (_FOLDER, _OUTPUT)),
+    "chart-library": (chart_library.build_library, (_LABELLED, _OUTPUT)),
+    "chart-library-files": (chart_library.build_library, (_FOLDER, _OUTPUT)),
+    "backtest": (backtest.write_equity_curves, (_BARS, _ACTIONS, _OUTPUT)),
     "learn-direction": (_keeping_scores(direction.learn_direction), (_CLEAN_BARS, _CUTOFF, _OUTPUT)),
     "learn-size": (_keeping_scores(candle_size.learn_size), (_CLEAN_BARS, _CUTOFF, _OUTPUT)),
     "learn-marks": (_keeping_scores(marks.learn_marks), (_LABELLED, _CUTOFF, _OUTPUT)),

@@ -35,6 +35,11 @@ def safe_file_name(name: Column) -> Column:
     return F.when((cleaned == name) & (name != ""), name).otherwise(F.concat(cleaned, F.lit("~"), F.md5(name)))
 
 
+def safe_image_name(name: Column | str) -> Column:
+    """``safe_file_name`` for the name of a PNG file, which keeps its extension."""
+    return F.concat(safe_file_name(F.regexp_replace(name, r"\.png\z", "")), F.lit(".png"))
+
+
 def history_file_name() -> Column:
     """The CSV file for the row's ``symbol``. Symbols that differ only in case share one."""
     return F.concat(safe_file_name(lower_case("symbol")), F.lit(".csv"))

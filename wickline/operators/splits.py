@@ -8,9 +8,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wickline.operators.detectors import BUILT_IN, Registry, longest_lookback
+from wickline.operators.detectors import BUILT_IN, BY_COLOUR, Registry, longest_lookback
 from wickline.operators.fraction_rules import matching_names
-from wickline.operators.patterns import with_labels
+from wickline.operators.patterns import with_signals
 from wickline.operators.rows import aggregate, derive, last_per_key
 from wickline.operators.timeline import Timeline
 from wickline.schemas import BAR_KEY, PRICE_TYPE, PRICES
@@ -19,6 +19,7 @@ from wickline.workspace import ship_with_tasks
 ship_with_tasks(__name__)
 
 _BY_SCOPE = Timeline(("symbol", "scope_date"))
+_OF_BAR = ("factor", "step", "traded")
 # Euclid's algorithm, which takes at most 46 steps on 32-bit numbers.
 _COMMON_DIVISOR = """
     aggregate(sequence(1, 46), array(old_shares, new_shares),
@@ -36,7 +37,25 @@ def valid_splits(actions: DataFrame) -> DataFrame:
 
 
 def label_across_splits(bars: DataFrame, splits: DataFrame, registry: Registry = BUILT_IN) -> DataFrame:
-    """Each bar's adjustment ``factor``, its adjusted prices, and its labels before and after adjusting.
+    """Each bar's adjustment ``factor``, its adjusted prices, and its labels before and after adjusting."""
+
+    def names(signals: str) -> str:
+        matches = (f"IF({signals}[{place}] != 0, '{each.name}', NULL)" for place, each in enumerate(registry))
+        return f"array_compact(array({', '.join(matches)}))"
+
+    return signals_across_splits(bars, splits, registry).selectExpr(
+        *BAR_KEY,
+        "factor",
+        *(f"double(traded.{price}) * factor AS adj_{price.removesuffix('_price')}" for price in PRICES),
+        f"{names('raw_signals')} AS raw_patterns",
+        f"{names('adjusted_signals')} AS adjusted_patterns",
+    )
+
+
+def signals_across_splits(bars: DataFrame, splits: DataFrame, registry: Registry = BUILT_IN) -> DataFrame:
+    """Each bar as ``traded``, with its ``raw_signals`` and ``adjusted_signals``, one per detector.
+
+    Its ``factor`` puts its prices on the latest terms, and its ``step`` puts those of the bar before on its own.
 
     Scaling all the prices that a label depends on changes nothing, so only bars with a split among their
     last few can differ. Each of those is labelled again in a small history of its own, called its scope.
@@ -45,29 +64,24 @@ def label_across_splits(bars: DataFrame, splits: DataFrame, registry: Registry =
     others then raise an error. Nothing is rounded, and all of it happens in one partitioning by symbol.
     """
     copies = _copy_into_scopes(_merge_splits(bars.select(*BAR_KEY, *PRICES), splits), longest_lookback(registry))
-    labelled = with_labels(_on_common_terms(copies), _BY_SCOPE, registry)
+    detected = with_signals(_on_common_terms(copies), _BY_SCOPE, registry)
+    signalled = detected.withColumn("signals", F.array(*(detector.column for detector in registry)))
     of_bar = aggregate(
-        labelled.where("scope_date IS NULL OR scope_date = trade_date"),
+        signalled.where("scope_date IS NULL OR scope_date = trade_date"),
         BAR_KEY,
-        factor="first(factor)",
-        traded="first(traded)",
-        raw_patterns="first(patterns) FILTER (WHERE scope_date IS NULL)",
-        relabelled="first(patterns) FILTER (WHERE scope_date IS NOT NULL)",
+        **{name: f"first({name})" for name in _OF_BAR},
+        raw_signals="first(signals) FILTER (WHERE scope_date IS NULL)",
+        rescaled="first(signals) FILTER (WHERE scope_date IS NOT NULL)",
         oversized="first(struct(oversized_bars AS bars, scope_splits AS splits)) FILTER (WHERE is_oversized)",
     )
-    return of_bar.select(
-        *BAR_KEY,
-        "factor",
-        *(F.expr(f"double(traded.{price}) * factor AS adj_{price.removesuffix('_price')}") for price in PRICES),
-        "raw_patterns",
-        F.coalesce(_fraction_labeller(registry)("oversized"), "relabelled", "raw_patterns").alias("adjusted_patterns"),
-    )
+    adjusted = F.coalesce(_fraction_signals(registry)("oversized"), "rescaled", "raw_signals")
+    return of_bar.select(*BAR_KEY, *_OF_BAR, "raw_signals", adjusted.alias("adjusted_signals"))
 
 
 def _merge_splits(bars: DataFrame, splits: DataFrame) -> DataFrame:
     """Bars and splits as rows of one history, with the ``factor`` of all later splits and their ``age`` in bars.
 
-    A split shares its age with the first bar on the new terms.
+    A split shares its age with the first bar on the new terms, and goes into that bar's ``step``.
     """
     in_lowest_terms = "old_shares DIV divisor AS old_shares, new_shares DIV divisor AS new_shares"
     notices = derive(splits, divisor=_COMMON_DIVISOR).selectExpr(
@@ -76,9 +90,11 @@ def _merge_splits(bars: DataFrame, splits: DataFrame) -> DataFrame:
     latest_first = Window.partitionBy("symbol").orderBy(F.desc("trade_date"), F.isnotnull("split"))
     so_far = latest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ratio = F.expr("coalesce(split.old_shares / split.new_shares, 1)")
-    return bars.unionByName(notices, allowMissingColumns=True).withColumns(
+    merged = bars.unionByName(notices, allowMissingColumns=True).withColumns(
         {"factor": F.product(ratio).over(so_far), "age": F.count("close_price").over(so_far)}
     )
+    same_age = Window.partitionBy("symbol").orderBy("age").rangeBetween(Window.currentRow, Window.currentRow)
+    return merged.withColumn("step", F.product(ratio).over(same_age))
 
 
 def _copy_into_scopes(merged: DataFrame, lookback: int) -> DataFrame:
@@ -92,7 +108,7 @@ def _copy_into_scopes(merged: DataFrame, lookback: int) -> DataFrame:
     scope = f"IF({has_scope}, struct(trade_date AS scope_date, recent_splits AS scope_splits), NULL)"
     placed = derive(gathered, scopes=f"collect_list({scope}) {over_ages(lookback, 0)}").where("split IS NULL")
     traded = f"struct(trade_date, {', '.join(PRICES)}) AS traded"
-    return placed.selectExpr(*BAR_KEY, "factor", traded, "inline(array_append(scopes, NULL))")
+    return placed.selectExpr(*BAR_KEY, "factor", "step", traded, "inline(array_append(scopes, NULL))")
 
 
 def _on_common_terms(copies: DataFrame) -> DataFrame:
@@ -108,11 +124,11 @@ def _on_common_terms(copies: DataFrame) -> DataFrame:
     return derive(flagged, oversized_bars=f"collect_list(IF(is_oversized, traded, NULL)) {_BY_SCOPE.over_all}")
 
 
-def _fraction_labeller(registry: Registry) -> Callable[[Column | str], Column]:
-    names = [detector.name for detector in registry]
+def _fraction_signals(registry: Registry) -> Callable[[Column | str], Column]:
+    signals = [(detector.name, detector.signal) for detector in registry]
     unknown = [detector.name for detector in registry if detector not in BUILT_IN]
 
-    def label(bars: list[dict], splits: list[dict]) -> list[str]:
+    def label(bars: list[dict], splits: list[dict]) -> list[int]:
         if unknown:
             raise ValueError(f"share counts multiply too far for {', '.join(unknown)} to be evaluated exactly")
 
@@ -122,12 +138,13 @@ def _fraction_labeller(registry: Registry) -> Callable[[Column | str], Column]:
             return [Fraction(bar[price]) * factor for price in PRICES]
 
         matching = matching_names(list(map(adjusted, bars)))
-        return [name for name in names if name in matching]
+        colour = 100 if bars[-1]["close_price"] >= bars[-1]["open_price"] else -100
+        return [(colour if signal == BY_COLOUR else int(signal)) if name in matching else 0 for name, signal in signals]
 
-    @F.arrow_udf("array<string>")
+    @F.arrow_udf("array<int>")
     def label_scopes(scopes: pa.Array) -> pa.Array:
         if scopes.null_count == len(scopes):
-            return pa.nulls(len(scopes), pa.list_(pa.string()))
-        return pa.array([scope and label(**scope) for scope in scopes.to_pylist()], pa.list_(pa.string()))
+            return pa.nulls(len(scopes), pa.list_(pa.int32()))
+        return pa.array([scope and label(**scope) for scope in scopes.to_pylist()], pa.list_(pa.int32()))
 
     return label_scopes

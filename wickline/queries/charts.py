@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wickline.operators import annotations, context
-from wickline.plans import chart_data, chart_images
+from wickline.plans import chart_data, chart_images, chart_library
 from wickline.queries.inputs import tagged_bars, unpacked_folder
 from wickline.schemas import BAR_KEY, BAR_VALUES
 from wickline.workspace import scratch_folder
@@ -90,5 +90,11 @@ def event_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return chart_data.write_catalog(tagged_bars(spark, data_dir), scratch_folder(spark, "catalog"))
 
 
+def build_chart_library(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw every stored featured event, and list all bars with the image that each now points at."""
+    catalog = chart_library.build_library(spark, tagged_bars(spark, data_dir), scratch_folder(spark, "library"))
+    return catalog.select(*BAR_KEY, "status", "image_name", "bar_count", "stored_image", "pattern_image")
+
+
 def _folders(spark: SparkSession, data_dir: str) -> tuple[str, str]:
     return unpacked_folder(spark, data_dir, "labelled_files"), scratch_folder(spark, "charts")

@@ -4,8 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wickline.operators import outcomes, signals
 from wickline.operators.patterns import unpivot_signals, with_signals
+from wickline.plans.backtest import write_equity_curves
 from wickline.queries.inputs import history_bars
 from wickline.schemas import BAR_COLUMNS, BAR_KEY
+from wickline.sources.tables import read_table
+from wickline.workspace import scratch_folder
 
 
 def signal_direction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,3 +65,9 @@ def confirmed_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
 def sma_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crossings of the 5-bar and 20-bar mean close, with the latest signal in the same direction."""
     return outcomes.average_crossovers(history_bars(spark, data_dir))
+
+
+def backtest_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily equity of following each pattern long and short, on prices adjusted for splits."""
+    rows, actions = (read_table(spark, data_dir, table) for table in ("bar_history", "corporate_actions"))
+    return write_equity_curves(rows, actions, scratch_folder(spark, "backtest"))
