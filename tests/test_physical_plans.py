@@ -36,6 +36,14 @@ def test_the_labelling_job_hashes_repeats_away_and_sorts_once(plan_of, monkeypat
     assert [names.count(name) for name in ("Scan", "HashAggregate", "SortAggregate", "Sort")] == [1, 2, 0, 1]
 
 
+def test_the_backtest_brings_each_history_together_once_and_needs_no_join(plan_of, monkeypatch):
+    monkeypatch.setattr("wickline.plans.backtest.replace_table", lambda rows, _path: rows)
+    plan = plan_of("backtest_patterns")
+    assert len(re.findall(r"hashpartitioning\(symbol#\d+, \d+\)", plan)) == 1
+    assert operators(plan).count("Scan") == 2
+    assert not re.search("Join|SinglePartition", plan)
+
+
 def test_repeats_are_dropped_before_the_first_shuffle(plan_of):
     plan = plan_of("pattern_matrix")
     assert "partial_min_by" in plan

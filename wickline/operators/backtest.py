@@ -24,23 +24,23 @@ def equity_curves(
     """
     if holding_bars < 1:
         raise ValueError("a position must be held for at least one bar")
-    signalled = signals_across_splits(bars.where(f"NOT ({INCONSISTENT})"), splits, registry)
-    return _compound(_daily_growth(_held_positions(signalled, holding_bars), registry))
+    bar = "struct(trade_date, double(traded.open_price) AS open, double(traded.close_price) AS close, step)"
+    ahead = f"collect_list({bar}) {BY_SYMBOL.over_rows(0, holding_bars)}"
+    signalled = signals_across_splits(bars.where(f"NOT ({INCONSISTENT})"), splits, registry, ahead=ahead)
+    return _compound(_daily_growth(_held_bars(signalled), registry))
 
 
-def _held_positions(signalled: DataFrame, holding_bars: int) -> DataFrame:
-    """One row per bar and position in it, with the detector's ``place`` and the ``growth``; nulls if there is none."""
-    matches = "transform(adjusted_signals, (signal, place) -> struct(place, signal, trade_date AS signal_date))"
-    earlier = BY_SYMBOL.over_rows(-holding_bars, -1)
-    holding = derive(
-        signalled,
-        positions=f"flatten(collect_list(filter({matches}, match -> match.signal != 0)) {earlier})",
-        previous=f"lag(traded) {BY_SYMBOL.over}",
-    ).selectExpr("*", "inline_outer(positions)")
-    start = "IF(signal_date = previous.trade_date, double(traded.open_price), double(previous.close_price) * step)"
-    moved = derive(holding, ratio=f"double(traded.close_price) / {start}")
-    growth = "CASE WHEN signal > 0 THEN ratio WHEN signal < 0 THEN greatest(2 - ratio, 0D) END"
-    return moved.selectExpr("trade_date", "place", f"{growth} AS growth")
+def _held_bars(signalled: DataFrame) -> DataFrame:
+    """One row per signal and bar that its position holds, with the detector's ``place`` and the bar's ``growth``.
+
+    ``ahead`` starts with the bar itself, which has no growth but makes its date a market day, signal or not.
+    """
+    matches = "filter(transform(adjusted_signals, (signal, place) -> struct(place, signal)), each -> each.signal != 0)"
+    opened = signalled.selectExpr("ahead", f"inline_outer({matches})")
+    held = derive(opened, n="explode(sequence(0, IF(signal IS NULL, 0, size(ahead) - 1)))")
+    moved = derive(held, ratio="ahead[n].close / IF(n <= 1, ahead[n].open, get(ahead, n - 1).close * ahead[n].step)")
+    growth = "CASE WHEN n = 0 THEN NULL WHEN signal > 0 THEN ratio ELSE greatest(2 - ratio, 0D) END"
+    return moved.selectExpr("ahead[n].trade_date AS trade_date", "place", f"{growth} AS growth")
 
 
 def _daily_growth(held: DataFrame, registry: Registry) -> DataFrame:

@@ -52,10 +52,13 @@ def label_across_splits(bars: DataFrame, splits: DataFrame, registry: Registry =
     )
 
 
-def signals_across_splits(bars: DataFrame, splits: DataFrame, registry: Registry = BUILT_IN) -> DataFrame:
+def signals_across_splits(
+    bars: DataFrame, splits: DataFrame, registry: Registry = BUILT_IN, **along_history: str
+) -> DataFrame:
     """Each bar as ``traded``, with its ``raw_signals`` and ``adjusted_signals``, one per detector.
 
     Its ``factor`` puts its prices on the latest terms, and its ``step`` puts those of the bar before on its own.
+    ``along_history`` adds SQL window columns over those. Added afterwards, they would cost another shuffle.
 
     Scaling all the prices that a label depends on changes nothing, so only bars with a split among their
     last few can differ. Each of those is labelled again in a small history of its own, called its scope.
@@ -75,7 +78,8 @@ def signals_across_splits(bars: DataFrame, splits: DataFrame, registry: Registry
         oversized="first(struct(oversized_bars AS bars, scope_splits AS splits)) FILTER (WHERE is_oversized)",
     )
     adjusted = F.coalesce(_fraction_signals(registry)("oversized"), "rescaled", "raw_signals")
-    return of_bar.select(*BAR_KEY, *_OF_BAR, "raw_signals", adjusted.alias("adjusted_signals"))
+    kept = (*BAR_KEY, *_OF_BAR, *along_history, "raw_signals")
+    return derive(of_bar, **along_history).select(*kept, adjusted.alias("adjusted_signals"))
 
 
 def _merge_splits(bars: DataFrame, splits: DataFrame) -> DataFrame:
