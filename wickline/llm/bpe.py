@@ -49,7 +49,8 @@ def encode(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PAT
     """The documents with the ``token_ids`` of their text. Null and empty texts have none.
 
     Each match of ``pattern`` is encoded on its own, and there are no special tokens. ``ranks`` must come from
-    BPE training, so that a token ranks after the two that it is merged from.
+    BPE training, so that a token ranks after the two that it is merged from. Letters and digits are those that
+    the installed ``regex`` knows, so a tokenizer with older Unicode tables may split around newer ones differently.
     """
     return docs.withColumn("token_ids", _codec_udf(docs, ranks, pattern, Codec.encode, "array<int>")(or_empty("text")))
 
