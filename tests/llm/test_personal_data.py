@@ -4,6 +4,7 @@ import hashlib
 import math
 import random
 import re
+from collections import Counter
 
 import pytest
 
@@ -90,17 +91,58 @@ def test_revealing_terms_are_generalised_or_removed_and_all_else_stays(spark):
     assert_same_rows(cleaned.select("doc_id", "text").collect(), expected)
 
 
-def test_a_rare_word_is_masked_only_where_it_stands_near_an_entity(spark):
-    texts = [f"Banwell eve@mail.example {'the ' * 48}Banfield Faraway Banwell", *["the bank Elsewhere"] * 20]
+def test_a_rare_word_is_masked_anywhere_in_a_document_with_an_entity_and_in_no_other(spark):
+    filler, others = "the " * 500, ["the bank Elsewhere"] * 20
+    texts = [f"Banwell eve@mail.example {filler}Banfield Faraway Banwell", *others]
     cleaned = sanitise(documents(spark, enumerate(texts))).collect()
-    expected = [text.replace("Banwell", "ba*").replace("eve@mail.example", "[EMAIL]") for text in texts]
-    assert_same_rows(cleaned, enumerate(expected))
+    assert_same_rows(cleaned, enumerate([f"ba* [EMAIL] {filler}ba* [REMOVED] ba*", *others]))
+
+
+def plain_sanitised(texts: list[str], policy: Policy) -> list[str]:
+    """Every pair of an address and a term is judged, in lower-case texts whose tokens are one or the other."""
+    terms = {text: {form for term in re.findall(r"\w+", text) for form in (term, f"{term[:2]}*")} for text in texts}
+    with_term = Counter(term for text in texts for term in terms[text])
+    risky = {}
+    for entity in {token for text in texts for token in text.split() if "@" in token}:
+        own = [text for text in texts if entity in text.split()]
+        risky[entity] = {
+            term
+            for term, together in Counter(term for text in own for term in terms[text]).items()
+            if 1 + math.log(together / with_term[term]) / math.log(len(texts) / len(own)) >= policy.max_disclosure
+            and sum(term in terms[text] for text in set(own)) >= policy.min_support
+        }
+
+    def masked(token: str, text: str) -> str:
+        revealing = set().union(*(risky[entity] for entity in risky.keys() & text.split()))
+        if token in revealing:
+            return "[REMOVED]" if f"{token[:2]}*" in revealing else f"{token[:2]}*"
+        return "[EMAIL]" if "@" in token else token
+
+    return [" ".join(masked(token, text) for token in text.split()) for text in texts]
+
+
+@pytest.mark.parametrize("policy", [Policy(), Policy(max_disclosure=0.7, min_support=2)])
+def test_the_verdicts_are_those_of_counting_every_pair_over_whole_documents(spark, policy):
+    draw, texts = random.Random(0), []
+    for _ in range(300):
+        people = [int(90 ** draw.random()) for _ in range(draw.randint(0, 3))]
+        names = [f"{'abc'[person % 3]}{person}" for person in [*people, draw.randrange(300)]]
+        addresses = [f"u{person}@{host}.example" for person in people for host in "de"[: 1 + person % 2]]
+        texts += [" ".join([*names, *["the"] * 60, *addresses])] * draw.choice([1, 1, 1, 3])
+    cleaned = sanitise(documents(spark, enumerate(texts)), policy).collect()
+    assert_same_rows(cleaned, enumerate(plain_sanitised(texts, policy)))
 
 
 def test_a_long_list_of_names_and_addresses_is_masked_throughout(spark):
     members = "".join(f"Name{number} u{number}@d.example\n" for number in range(10_000))
     docs = documents(spark, [(0, members), *[(1, "a name")] * 9])
-    assert sanitise(docs, Policy(context_chars=20)).where("doc_id = 0").first().text == "na* [EMAIL]\n" * 10_000
+    assert sanitise(docs).where("doc_id = 0").first().text == "na* [EMAIL]\n" * 10_000
+
+
+def test_two_editions_of_a_long_list_support_each_other(spark):
+    members = "".join(f"Name{number} u{number}@d.example\n" for number in range(10_000))
+    docs = documents(spark, [(0, members), (1, f"a {members}"), *[(2, "a name")] * 9])
+    assert sanitise(docs, Policy(min_support=2)).where("doc_id = 0").first().text == "na* [EMAIL]\n" * 10_000
 
 
 @pytest.mark.parametrize("texts", [[], ["one a@b.example here", "two a@b.example here"]])

@@ -5,7 +5,7 @@ words around can give them away. How much a term t discloses of an entity e is e
 
     disclosure = PMI(e, t) / IC(e) = log(p(e | t) / p(e)) / log(1 / p(e))
 
-It is 0 for a term that says nothing about the entity and 1 for a term that occurs only beside it. In a document
+It is 0 for a term that says nothing about the entity and 1 for a term that occurs only in its documents. In a document
 that holds the entity, a term over the threshold is replaced by its generalisation, or removed if even that is over.
 """
 
@@ -17,14 +17,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.llm.columns import find_all, let, or_empty, put_back, set_aside
-from wickline.llm.spans import code_points, covered_up_to, excerpt, located, rewrite
+from wickline.llm.spans import covered_up_to, located, rewrite
 from wickline.operators.joins import look_up
 from wickline.operators.rows import aggregate, derive, with_computed_once
 from wickline.workspace import checkpoint
 
 MAX_DISCLOSURE = 0.9
 MIN_SUPPORT = 1
-CONTEXT_CHARS = 200
 GENERALISED, REMOVED = "generalised", "removed"
 
 _SALTS = 1024
@@ -85,7 +84,7 @@ def first_two_characters(term: Column) -> Column:
 class Policy(NamedTuple):
     """What is protected, and from which disclosure on a term gives it away.
 
-    A term co-occurs with an entity if it stands within ``context_chars`` of it. By default even one text
+    A term co-occurs with an entity if it stands anywhere in the same document. By default even one text
     counts, since a word that occurs nowhere else, such as a surname beside an address, identifies as well as the
     address does. A higher ``min_support`` asks for that many different texts, and so masks less.
     """
@@ -93,7 +92,6 @@ class Policy(NamedTuple):
     kinds: Sequence[Kind] = KINDS
     max_disclosure: float = MAX_DISCLOSURE
     min_support: int = MIN_SUPPORT
-    context_chars: int = CONTEXT_CHARS
     generalise: Callable[[Column], Column] = first_two_characters
 
 
@@ -115,9 +113,15 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
 
 def disclosures(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """Every supported pair of an ``entity`` (as a hash) and a ``term`` or generalisation, with its ``disclosure``."""
+    """Every supported pair of an ``entity`` (as a hash) and a ``term`` or generalisation, with its ``disclosure``.
+
+    A text gives its entities times its terms. Sanitising reaches the same verdicts without listing them all.
+    """
     texts = docs.select(*_inputs())
-    return _disclosures(texts, _contexts(texts, policy), policy)
+    holders = _holders(texts, policy)
+    pairs = _count_pairs(_mentions(holders).join(_counted_terms(texts, holders, policy), "digest"))
+    supported = pairs.where(F.col("support") >= policy.min_support)
+    return supported.select("entity", "term", "support", _disclosure(texts.count()).alias("disclosure"))
 
 
 def _inputs() -> list[Column]:
@@ -148,56 +152,90 @@ def _terms(text: Column, policy: Policy) -> Column:
     return let(terms, lambda own: F.array_union(own, F.transform(own, lambda term: policy.generalise(term))))
 
 
-def _contexts(texts: DataFrame, policy: Policy) -> DataFrame:
-    """For each distinct text, entity in it and ``term`` near that entity, the text's number of ``copies``.
+def _digest(text: Column) -> Column:
+    return F.unhex(F.md5(text))
+
+
+def _holders(texts: DataFrame, policy: Policy) -> DataFrame:
+    """Each distinct text that has ``entities``, with their hashes, its number of ``copies`` and their ``salts``."""
+    rows = with_computed_once(texts, "entities", _entities(F.col("text"), policy)).where("size(entities) > 0")
+    hashes = F.array_distinct(F.transform("entities", lambda span: F.xxhash64(span.kind, F.lower(span.value))))
+    rows = rows.withColumns({"digest": _digest(F.col("text")), "entities": hashes})
+    shared = {"text": "first(text)", "entities": "first(entities)"}
+    return checkpoint(aggregate(rows, ["digest"], **shared, copies="count(*)", salts="collect_set(salt)"))
+
 
-    The empty string, which is no term, stands for the entity itself. Its row also lists the copies' ``salts``.
+def _mentions(holders: DataFrame) -> DataFrame:
+    """Each text's entities, with the number of documents ``with_entity`` and the digest of the ``longest`` of them.
+
+    Entities that occur in just the same texts have the same ``circle``.
     """
+    rows = holders.selectExpr("digest", "copies", "octet_length(text) AS size", "entities")
+    rows = checkpoint(rows.selectExpr("digest", "copies", "size", "explode(entities) AS entity"))
+    entities = aggregate(
+        rows,
+        ["entity"],
+        with_entity="sum(copies)",
+        longest="max(struct(size, digest)).digest",
+        circle="struct(bit_xor(xxhash64(digest)), bit_xor(xxhash64(1, digest)))",
+    )
+    return look_up(rows.select("digest", "entity"), checkpoint(entities), ["entity"], spread_by="digest")
 
-    def mentions(points: Column) -> Column:
-        def mention(span: Column) -> Column:
-            # Each side is read one character too far, and loses the term that this character is part of.
-            first, last = span.start - policy.context_chars - 1, span["end"] + policy.context_chars + 1
-            before = F.lpad(excerpt(points, F.greatest(first, F.lit(0)), span.start), policy.context_chars + 1, " ")
-            after = F.rpad(excerpt(points, span["end"], last), policy.context_chars + 1, " ")
-            around = F.regexp_replace(F.concat_ws(" ", before, after), rf"\A{_TERM}|{_TERM}+\z", "")
-            terms = F.array_append(_terms(around, policy), "")
-            return F.struct(F.xxhash64(span.kind, F.lower(span.value)).alias("entity"), terms.alias("terms"))
 
-        return F.transform("entities", mention)
+def _counted_terms(texts: DataFrame, holders: DataFrame, policy: Policy) -> DataFrame:
+    """A row of ``holders`` for each ``term`` of its whole text, with the number of all documents ``with_term``."""
+    term = F.explode_outer(_terms(F.col("text"), policy)).alias("term")
+    held = derive(holders, salt=f"pmod(hash(digest), {_SALTS})").select("*", term).drop("text", "entities", "salts")
+    counts = aggregate(texts.select(term), ["term"], with_term="count(*)")
+    return held.join(counts.join(held.select("term", "salt").distinct(), "term"), ["term", "salt"]).drop("salt")
 
-    holders = with_computed_once(texts, "entities", _entities(F.col("text"), policy)).where("size(entities) > 0")
-    mentioned = F.posexplode(let(code_points(F.col("text")), mentions)).alias("number", "mention")
-    rows = holders.select(_digest(F.col("text")).alias("digest"), "salt", mentioned)
-    rows = aggregate(rows, ["digest", "number", "mention"], copies="count(*)", salts="sort_array(collect_set(salt))")
-    rows = rows.selectExpr("digest", "mention.entity", "explode(mention.terms) AS term", "copies", "salts")
-    return checkpoint(derive(rows, salts="IF(term = '', salts, NULL)").distinct())
 
+def _count_pairs(rows: DataFrame) -> DataFrame:
+    key = ["entity", "with_entity", "longest", "term", "with_term"]
+    return aggregate(rows, key, together="sum(copies)", support="count(*)")
 
-def _digest(text: Column) -> Column:
-    return F.unhex(F.md5(text))
 
+def _disclosure(n_docs: int) -> Column:
+    """Probabilities are shares of all documents."""
+    information = f"ln({n_docs} / with_entity)"
+    return F.expr(f"coalesce(try_divide(ln(together / with_term) + {information}, {information}), 0D)")
 
-def _disclosures(texts: DataFrame, contexts: DataFrame, policy: Policy) -> DataFrame:
-    """Probabilities are shares of all documents. Every count is an aggregation, and every join a salted lookup."""
-    pairs = aggregate(contexts, ["entity", "term"], together="sum(copies)", support="count(*)")
-    pairs = checkpoint(pairs.where(F.col("support") >= policy.min_support))
-    entities = pairs.where("term = ''").selectExpr("entity", "together AS with_entity")
-    salted = derive(pairs.where("term != ''"), salt=f"pmod(entity, {_SALTS})")
-    every_term = texts.select(F.explode_outer(_terms(F.col("text"), policy)).alias("term"))
-    terms = aggregate(every_term, ["term"], with_term="count(*)").join(salted.select("term", "salt").distinct(), "term")
-    counted = look_up(salted, entities, ["entity"], spread_by="term").join(terms, ["term", "salt"])
-    counted = derive(counted, information=f"ln({texts.count()} / with_entity)")
-    disclosure = "coalesce(try_divide(ln(together / with_term) + information, information), 0D) AS disclosure"
-    return counted.selectExpr("entity", "term", "support", disclosure)
+
+def _revealing_terms(texts: DataFrame, holders: DataFrame, policy: Policy) -> DataFrame:
+    """Each text's ``digest`` with every ``term`` that gives one of its entities away.
+
+    Four exact shortcuts keep the pairs few. No term in more documents than an entity's ``reach`` can pass the
+    threshold. One entity stands for its circle. On the evidence of one text alone, a term tells most about that text's
+    rarest entity. And a pair of several texts turns up outside the entity's longest, where it is then only looked up.
+    """
+    n_docs = texts.count()
+    is_risky = (_disclosure(n_docs) >= policy.max_disclosure) & (F.col("support") >= policy.min_support)
+    reach = F.col("with_entity") * F.pow(n_docs / F.col("with_entity"), 1 - policy.max_disclosure) * (1 + 1e-9)
+    circles = aggregate(_mentions(holders), ["digest", "circle", "with_entity", "longest"], entity="min(entity)")
+    mentions = checkpoint(circles.drop("circle").withColumn("reach", reach))
+    limits = aggregate(mentions, ["digest"], with_entity="min(with_entity)", reach="max(reach)")
+    terms = _counted_terms(texts, holders.join(limits, "digest"), policy)
+    terms = checkpoint(terms.where("with_term <= reach").drop("reach"))
+    alone = derive(terms, together="copies", support="1").where(is_risky)
+
+    pairs = mentions.where("digest != longest").join(terms.drop("with_entity"), "digest").where("with_term <= reach")
+    in_longest = terms.selectExpr("digest AS longest", "term", "copies")
+    counted = _count_pairs(pairs).join(in_longest, ["longest", "term"], "left")
+    counted = derive(counted, together="together + coalesce(copies, 0)", support="support + int(copies IS NOT NULL)")
+    risky = checkpoint(counted.where(is_risky).select("entity", "term", "longest", "copies"))
+    shared = look_up(pairs.select("digest", "entity", "term"), risky, ["entity", "term"], spread_by="digest")
+    return (
+        alone.select("digest", "term")
+        .union(shared.where("longest IS NOT NULL").select("digest", "term"))
+        .union(risky.where("copies IS NOT NULL").select("longest", "term"))
+    )
 
 
 def _with_spans(rows: DataFrame, policy: Policy) -> DataFrame:
     """Add the ``spans`` to rows with ``_inputs``. Only documents that hold an entity are shuffled."""
-    contexts = _contexts(rows.select("text", "salt"), policy)
-    risky = _disclosures(rows.select("text"), contexts, policy).where(F.col("disclosure") >= policy.max_disclosure)
-    revealed = look_up(contexts, checkpoint(risky), ["entity", "term"], spread_by="digest").dropna(subset="disclosure")
-    salts = contexts.selectExpr("digest", "explode(salts) AS salt").distinct()
+    distinct = _holders(rows.select("text", "salt"), policy)
+    revealed = _revealing_terms(rows.select("text"), distinct, policy)
+    salts = distinct.selectExpr("digest", "explode(salts) AS salt")
     revealing = aggregate(revealed, ["digest"], revealing="sort_array(collect_set(term))").join(salts, "digest")
 
     rows = with_computed_once(rows, "entities", _entities(F.col("text"), policy))
