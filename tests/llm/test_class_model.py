@@ -77,6 +77,31 @@ def test_frequent_and_less_frequent_words_find_their_part_of_speech(classes):
     assert classes["twice"] == RARE
 
 
+def test_words_that_never_stand_beside_a_core_word_find_their_part_of_speech(spark):
+    def among(usual: str, odd: str, place: int) -> str:
+        return " ".join(f"{part}_{odd if at == place else usual}" for at, part in enumerate(PARTS_OF_SPEECH * 3))
+
+    texts = [among("core", "near", place) for place in (3, 4, 5)] * 100
+    texts += [among("near", "far", place) for place in (3, 4, 5)] * 6
+    found = {row.word: row.word_class for row in cluster_words(documents(spark, enumerate(texts)), 5, 3, 5).collect()}
+    by_part = [{found[f"{part.lower()}_{kind}"] for kind in ("core", "near", "far")} for part in PARTS_OF_SPEECH]
+    assert sorted(map(sorted, by_part)) == [[2], [3], [4]]
+
+
+def test_the_sweeps_leave_next_to_nothing_to_gain_for_any_word(spark):
+    tokens = np.random.default_rng(0).zipf(1.3, 1500) % 30
+    lexicon = cluster_words(documents(spark, [(0, " ".join(map(str, tokens)))]), 6, 4, 1).collect()
+    found = {int(row.word): row.word_class for row in lexicon}
+
+    def likelihood(assigned: dict[int, int]) -> float:
+        path = [BOUNDARY, *map(assigned.get, tokens), BOUNDARY]
+        steps, sizes = (sum(n * math.log(n) for n in Counter(seen).values()) for seen in (pairwise(path), path[1:]))
+        return steps - 2 * sizes
+
+    best = [max(likelihood(found | {word: other}) for other in range(FIRST_LEARNED, 6)) for word in found]
+    assert sum(max(moved - likelihood(found), 0) for moved in best) < 1e-3 * len(tokens)
+
+
 @pytest.mark.parametrize("broadcast_words", [10, 1000])
 def test_scores_follow_the_formulas_however_words_are_looked_up(spark, classes, broadcast_words):
     docs = with_clashes(documents(spark, ROWS), "learned", "score", "word", "row")

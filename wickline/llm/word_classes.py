@@ -1,21 +1,24 @@
 """Word classes by exchange clustering (Kneser and Ney, 1993), from the bigrams of a whole corpus.
 
-The objective is the likelihood of a class bigram model. The most frequent words decide what the classes are, so
-they are exchanged one by one until none moves, on a count matrix of bounded size that Spark sums over all texts.
-Every other word then makes its best move out of the class of rare words, all at once and on the executors.
+The objective is the likelihood of a class bigram model. To start with, the most frequent words are exchanged one by
+one, on a count matrix of bounded size. Then all words are exchanged on the executors, sweep after sweep, with their
+neighbours' classes and the class transitions counted anew each time. The bigrams stay on the executors; what is
+broadcast is a hash and a class for each word that may move.
 """
 
 from collections.abc import Iterator
 from functools import partial
 from hashlib import sha256
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickline.llm.batches import Words, as_binary, joined_bytes, lengths, slices, split_words
+from wickline.llm.batches import Words, hash_strings, lengths, slices, split_words
 from wickline.operators.rows import aggregate
 from wickline.workspace import checkpoint, ship_with_tasks
 
@@ -26,6 +29,14 @@ BOUNDARY, RARE, FIRST_LEARNED = 0, 1, 2
 _MOST_SWEEPS = 20
 _LONGEST_WORD = 64
 _SLICE_BYTES = 8 << 20
+# The moves have died down when all of them together promise less log likelihood per token: 0.1% of perplexity.
+_SETTLED_GAIN = 1e-3
+_BLOCK_TOKENS = 1 << 21
+_WORDS_AT_ONCE = 256
+# A bigram is filed under each of its words. Its key holds that word, a bit that is set if the other word comes
+# before it, and the other word.
+_WORD_SHIFT, _BEFORE = 32, 1 << 31
+_BLOCKS = "block long, size long, bigrams binary"
 
 
 def read_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Words]]:
@@ -65,22 +76,33 @@ def filled_cells(counts: np.ndarray) -> pa.RecordBatch:
 
 
 def cluster_words(texts: DataFrame, n_classes: int, core_words: int, min_count: int) -> DataFrame:
-    """Every ``word`` of the texts with its count ``n`` and its ``word_class``, checkpointed.
+    """Every ``word`` of the texts with its count ``n`` and its ``word_class``, read from checkpoints.
 
     Words seen fewer than ``min_count`` times stay rare, since a class would only memorise their neighbours.
     """
     if not FIRST_LEARNED < n_classes <= 256:
         raise ValueError("n_classes must be from 3 to 256")
-    counts = aggregate(texts.mapInArrow(_count_words, "word string, n long"), ["word"], n="sum(n)")
-    frequent = counts.where(F.col("n") >= min_count).orderBy(F.desc("n"), "word").limit(core_words)
-    core = pa.array([row.word for row in frequent.collect()], pa.string())
-    bigrams = texts.mapInArrow(partial(_count_core_bigrams, core=core), "cell long, n long")
-    classes, transitions = exchange(sum_matrices(bigrams, FIRST_LEARNED + len(core)), n_classes)
+    context = texts.sparkSession.sparkContext
+    counts = checkpoint(aggregate(texts.mapInArrow(_count_words, "word string, n long"), ["word"], n="sum(n)"))
+    movable = counts.where(F.col("n") >= min_count)
+    hashed = movable.mapInArrow(_hash_words, "hash long").toArrow()["hash"]
+    hashes = context.broadcast(np.unique(hashed.to_numpy().view(np.uint64)))
+    n_words = FIRST_LEARNED + len(hashes.value)
+    n_blocks = max((counts.agg(F.sum("n")).first()[0] or 0) // _BLOCK_TOKENS, context.defaultParallelism)
+    pieces = texts.mapInArrow(partial(_count_bigrams, hashes=hashes, block_words=n_words // n_blocks + 1), _BLOCKS)
+    by_block = pieces.repartitionById(n_blocks, F.col("block").cast("int")).sortWithinPartitions("block")
+    blocks = checkpoint(by_block.mapInArrow(_merge_bigrams, _BLOCKS)).coalesce(n_blocks)
+
+    core = pa.array([row.word for row in movable.orderBy(F.desc("n"), "word").limit(core_words).collect()], pa.string())
+    width = FIRST_LEARNED + len(core)
+    places = np.full(n_words, RARE, np.min_scalar_type(width))
+    places[BOUNDARY], places[_numbers(core, hashes.value)] = BOUNDARY, np.arange(FIRST_LEARNED, width)
+    start, _ = exchange(_transitions(blocks, places, width), n_classes)
 
-    contexts = texts.mapInArrow(partial(_list_contexts, core=core, classes=classes), "word string, contexts binary")
-    by_word = contexts.repartition("word").sortWithinPartitions("word")
-    move = partial(_move_words, core=core, classes=classes, transitions=transitions, min_count=min_count)
-    return checkpoint(by_word.mapInArrow(move, "word string, n long, word_class int"))
+    classes = context.broadcast(_exchange_all(blocks, start[places], n_classes))
+    label = partial(_label_words, hashes=hashes, classes=classes)
+    rare = counts.where(F.col("n") < min_count).withColumn("word_class", F.lit(RARE))
+    return checkpoint(movable.mapInArrow(label, "word string, n long, word_class int")).union(rare)
 
 
 def exchange(bigrams: np.ndarray, n_classes: int) -> tuple[np.ndarray, np.ndarray]:
@@ -115,21 +137,73 @@ def _add_word(pairs: np.ndarray, word_class: int, out: np.ndarray, into: np.ndar
     pairs[word_class, word_class] += loops
 
 
+def _x_log_x(counts: np.ndarray) -> np.ndarray:
+    return counts * np.log(np.maximum(counts, 1))
+
+
+def _growth(counts: np.ndarray, added: np.ndarray | float) -> np.ndarray:
+    return _x_log_x(counts + added) - _x_log_x(counts)
+
+
 def _gains(pairs: np.ndarray, out: np.ndarray, into: np.ndarray, loops: float) -> np.ndarray:
     """For each class, by how much the log likelihood grows if it takes a word with these bigrams."""
+    within, sizes = pairs.diagonal(), pairs.sum(axis=1) + into
+    rows = _growth(pairs, out).sum(axis=1) - _growth(within, out)
+    columns = _growth(pairs.T, into).sum(axis=1) - _growth(within, into)
+    return rows + columns + _growth(within, out + into + loops) - 2 * _growth(sizes, out.sum() + loops)
 
-    def growth(counts: np.ndarray, added: np.ndarray | float) -> np.ndarray:
-        return (counts + added) * np.log(np.maximum(counts + added, 1)) - counts * np.log(np.maximum(counts, 1))
 
-    within, sizes = pairs.diagonal(), pairs.sum(axis=1) + into
-    rows = growth(pairs, out).sum(axis=1) - growth(within, out)
-    columns = growth(pairs.T, into).sum(axis=1) - growth(within, into)
-    return rows + columns + growth(within, out + into + loops) - 2 * growth(sizes, out.sum() + loops)
+def _likelihood(pairs: np.ndarray) -> float:
+    return _x_log_x(pairs).sum() - 2 * _x_log_x(pairs.sum(axis=1)).sum()
 
 
-def _core_places(words: pa.Array, core: pa.Array) -> np.ndarray:
-    """Each word's row in the count matrix, where all but the core words share that of the rare class."""
-    return pc.add(pc.index_in(words, core), FIRST_LEARNED).fill_null(RARE).to_numpy()
+def _exchange_all(blocks: DataFrame, classes: np.ndarray, n_classes: int) -> np.ndarray:
+    """Let every word make its best move at once, again and again until the moves die down.
+
+    Moves that are each good can be bad together. Then only every second one is tried, so the likelihood always rises.
+    """
+    pairs = _transitions(blocks, classes, n_classes)
+    while True:
+        wanted, promised = _best_moves(blocks, classes, pairs)
+        moving = np.flatnonzero(wanted != classes)
+        while len(moving):
+            tried = classes.copy()
+            tried[moving] = wanted[moving]
+            recounted = _transitions(blocks, tried, n_classes)
+            if len(moving) == 1 or _likelihood(recounted) > _likelihood(pairs):
+                classes, pairs = tried, recounted
+                break
+            moving = moving[::2]
+        if promised <= _SETTLED_GAIN * pairs.sum():
+            return classes
+
+
+def _transitions(blocks: DataFrame, classes: np.ndarray, n_classes: int) -> np.ndarray:
+    """How often each class follows each other one, given the class of every word number."""
+    shared = blocks.sparkSession.sparkContext.broadcast(classes)
+    count = partial(_count_class_bigrams, classes=shared, n_classes=n_classes)
+    pairs = sum_matrices(blocks.mapInArrow(count, "cell long, n long"), n_classes)
+    shared.destroy()
+    return pairs
+
+
+def _best_moves(blocks: DataFrame, classes: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, float]:
+    """The class that each word would take if no other moved, and the sum of what they would gain."""
+    shared = blocks.sparkSession.sparkContext.broadcast(classes)
+    choose = partial(_choose_classes, classes=shared, pairs=pairs)
+    wanted, promised = classes.copy(), 0.0
+    for first, chosen, gain in sorted(blocks.mapInArrow(choose, "first long, chosen binary, gain double").collect()):
+        wanted[first : first + len(chosen)] = np.frombuffer(chosen, np.uint8)
+        promised += gain
+    shared.destroy()
+    return wanted, promised
+
+
+def _numbers(words: pa.Array, hashes: np.ndarray) -> np.ndarray:
+    """Each word's number, by the sorted hashes of those that may move. The others share that of the rare class."""
+    own = hash_strings(words)
+    places = np.searchsorted(hashes, own)
+    return np.where(np.searchsorted(hashes, own, "right") > places, FIRST_LEARNED + places, RARE)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,57 +211,116 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": words.vocabulary, "n": np.bincount(words.codes)})
 
 
-def _count_core_bigrams(batches: Iterator[pa.RecordBatch], core: pa.Array) -> Iterator[pa.RecordBatch]:
-    width = FIRST_LEARNED + len(core)
-    counts = np.zeros(width * width, np.int64)
-    for _, words in read_words(batches):
-        places = _core_places(words.vocabulary, core)[words.codes]
-        before, after = neighbours(places, words.rows)
-        cells = np.concatenate([before * width + places, places[after == BOUNDARY] * width + BOUNDARY])
-        counts += np.bincount(cells, minlength=len(counts))
-    yield filled_cells(counts)
+def _hash_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield pa.record_batch({"hash": hash_strings(batch["word"]).view(np.int64)})
 
 
-def _list_contexts(batches: Iterator[pa.RecordBatch], core: pa.Array, classes: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """One row per slice and word, with a side, a neighbouring class and a count (one byte each) per context."""
-    for _, words in read_words(batches):
-        sides = neighbours(classes[_core_places(words.vocabulary, core)][words.codes], words.rows)
-        keys = np.concatenate([words.codes.astype(np.int64) << 9 | side << 8 | near for side, near in enumerate(sides)])
-        keys, counts = np.unique(keys, return_counts=True)
-        # A count that is too large for its byte continues in further entries.
-        spread = (counts + 254) // 255
-        keys, parts = np.repeat(keys, spread), np.full(spread.sum(), 255, np.uint8)
-        parts[np.cumsum(spread) - 1] = counts - 255 * (spread - 1)
-        entries = np.column_stack([(keys >> 8 & 1).astype(np.uint8), keys.astype(np.uint8), parts])
-        contexts = as_binary(entries.ravel(), 3 * np.bincount(keys >> 9))
-        yield pa.record_batch({"word": words.vocabulary, "contexts": contexts})
-
-
-def _sum_contexts(batches: Iterator[pa.RecordBatch], n_classes: int) -> Iterator[tuple[pa.Array, np.ndarray]]:
-    """From rows sorted by word, each word's counts of the classes before it and then of those after it."""
-    words, profiles = pa.array([], pa.string()), np.zeros((0, 2 * n_classes))
+def _label_words(batches: Iterator[pa.RecordBatch], hashes: Broadcast, classes: Broadcast) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        encoded = pa.concat_arrays([words, batch["word"]]).dictionary_encode()
-        side, near, count = joined_bytes(batch["contexts"]).reshape(-1, 3).T.astype(np.int64)
-        owner = np.repeat(encoded.indices.to_numpy()[len(words) :], lengths(batch["contexts"]) // 3)
-        sums = np.bincount((owner * 2 + side) * n_classes + near, count, len(encoded.dictionary) * 2 * n_classes)
-        sums = sums.reshape(-1, 2 * n_classes)
-        sums[: len(words)] += profiles
-        # The last word may continue in the next batch.
-        yield encoded.dictionary[:-1], sums[:-1]
-        words, profiles = encoded.dictionary[-1:], sums[-1:]
-    yield words, profiles
-
-
-def _move_words(
-    batches: Iterator[pa.RecordBatch], core: pa.Array, classes: np.ndarray, transitions: np.ndarray, min_count: int
+        found = classes.value[_numbers(batch["word"], hashes.value)]
+        yield batch.append_column("word_class", pa.array(found.astype(np.int32)))
+
+
+def _packed(block: int, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    """Sorted keys and their counts as one row. Differences, laid out byte by byte, compress well."""
+    planes = np.concatenate([np.diff(keys, prepend=0), counts]).view(np.uint8).reshape(-1, 8).T
+    bigrams = pa.compress(np.ascontiguousarray(planes).ravel(), "zstd", asbytes=True)
+    return pa.record_batch({"block": [block], "size": [planes.size], "bigrams": [bigrams]})
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    for batch in batches:
+        for block, size, bigrams in zip(*batch.columns):
+            planes = np.frombuffer(pa.decompress(bigrams.as_buffer(), size.as_py(), "zstd"), np.uint8).reshape(8, -1)
+            steps, counts = np.stack(planes, axis=1).view(np.int64).reshape(2, -1)
+            yield block.as_py(), steps.cumsum(), counts
+
+
+def _run_starts(ordered: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.diff(ordered, prepend=-1))
+
+
+def _count_bigrams(batches: Iterator[pa.RecordBatch], hashes: Broadcast, block_words: int) -> Iterator[pa.RecordBatch]:
+    """One row per slice of texts and block of consecutive word numbers."""
+    for _, words in read_words(batches):
+        numbers = _numbers(words.vocabulary, hashes.value)[words.codes]
+        before, after = neighbours(numbers, words.rows)
+        own, openings = numbers << _WORD_SHIFT, BOUNDARY << _WORD_SHIFT | numbers[before == BOUNDARY]
+        keys, counts = np.unique(np.concatenate([openings, own | after, own | _BEFORE | before]), return_counts=True)
+        blocks = (keys >> _WORD_SHIFT) // block_words
+        for start, end in pairwise([*_run_starts(blocks), len(keys)]):
+            yield _packed(blocks[start], keys[start:end], counts[start:end])
+
+
+def _merge_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From rows sorted by block, one row per block. They are summed on the way, as a common word has many."""
+
+    def summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        keys, counts = map(np.concatenate, zip(*parts))
+        order = np.argsort(keys, kind="stable")
+        starts = _run_starts(keys[order])
+        return keys[order[starts]], np.add.reduceat(counts[order], starts)
+
+    for block, pieces in groupby(_unpacked(batches), key=lambda piece: piece[0]):
+        held, waiting = [], 0
+        for _, keys, counts in pieces:
+            held.append((keys, counts))
+            waiting += len(keys)
+            if waiting > max(_BLOCK_TOKENS, len(held[0][0])):
+                held, waiting = [summed(held)], 0
+        yield _packed(block, *summed(held))
+
+
+def _count_class_bigrams(
+    batches: Iterator[pa.RecordBatch], classes: Broadcast, n_classes: int
+) -> Iterator[pa.RecordBatch]:
+    totals = np.zeros(n_classes * n_classes)
+    for _, keys, counts in _unpacked(batches):
+        forward = keys & _BEFORE == 0
+        first, second = (classes.value[word] for word in (keys[forward] >> _WORD_SHIFT, keys[forward] & _BEFORE - 1))
+        totals += np.bincount(first.astype(np.int64) * n_classes + second, counts[forward], len(totals))
+    yield filled_cells(totals.astype(np.int64))
+
+
+def _choose_classes(
+    batches: Iterator[pa.RecordBatch], classes: Broadcast, pairs: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
-    """A word that is small beside the classes gains most where its neighbours' classes are likeliest."""
-    smoothed = transitions + 0.1
-    log_chances = np.log(np.vstack([smoothed / smoothed.sum(axis=0), smoothed.T / smoothed.sum(axis=1)]))
-    for words, profiles in _sum_contexts(batches, len(transitions)):
-        counts, places = profiles.sum(axis=1).astype(np.int64) // 2, _core_places(words, core)
-        chosen = classes[places].astype(np.int32)
-        moves = (places == RARE) & (counts >= min_count)
-        chosen[moves] = RARE + (profiles[moves] @ log_chances[:, RARE:]).round(6).argmax(axis=1)
-        yield pa.record_batch({"word": words, "n": counts, "word_class": chosen})
+    """For runs of words from a ``first`` number on, the best class of each and their summed ``gain``."""
+    n_classes, rounding = len(pairs), 1e-9 + 1e-13 * _x_log_x(pairs.sum())
+    for _, keys, counts in _unpacked(batches):
+        words = keys >> _WORD_SHIFT
+        firsts = range(max(words[0], FIRST_LEARNED), words[-1] + 1, _WORDS_AT_ONCE)
+        for first, end in pairwise([*firsts, firsts.stop]):
+            part, own = slice(*np.searchsorted(words, [first, end])), classes.value[first:end]
+            word, is_before, other = words[part] - first, keys[part] & _BEFORE > 0, keys[part] & _BEFORE - 1
+            # A word that follows itself takes both ends of that bigram along, so these are counted apart.
+            near = np.where(other == words[part], n_classes, classes.value[other].astype(np.int64))
+            cells = (2 * word + is_before) * (n_classes + 1) + near
+            sums = np.bincount(cells, counts[part], len(own) * 2 * (n_classes + 1)).reshape(len(own), 2, -1)
+            gains = _move_gains(pairs, own, sums[:, 0, :-1], sums[:, 1, :-1], sums[:, 0, -1])[:, FIRST_LEARNED:]
+            best = gains.max(axis=1)
+            chosen = np.where(best > rounding, FIRST_LEARNED + gains.argmax(axis=1), own).astype(np.uint8)
+            yield pa.record_batch({"first": [first], "chosen": [chosen.tobytes()], "gain": [best[chosen != own].sum()]})
+
+
+def _move_gains(pairs: np.ndarray, own: np.ndarray, out: np.ndarray, into: np.ndarray, loops: np.ndarray) -> np.ndarray:
+    """For each word and class, how the log likelihood changes if that word alone moves there from its ``own``."""
+    is_own = np.eye(len(pairs))[own]
+    within, sizes = out + into + loops[:, None], (out.sum(axis=1) + loops)[:, None]
+    gains = _growth(pairs.diagonal() - is_own * within, within) - 2 * _growth(pairs.sum(axis=1) - is_own * sizes, sizes)
+    everyone = np.arange(len(own))
+    for totals, side, opposite in ((pairs.T, out, into), (pairs, into, out)):
+        grown = _growth(totals[own] - opposite, side[everyone, own, None])
+        # Many words have the same count beside the same other class, and share what that adds to each cell.
+        word, near = (side * (1 - is_own)).nonzero()
+        added = side[word, near]
+        cases, case = np.unique(added.astype(np.int64) * len(pairs) + near, return_inverse=True)
+        shared = _growth(totals[cases % len(pairs)], cases[:, None] // len(pairs))
+        shared[np.arange(len(cases)), cases % len(pairs)] = 0
+        has_case = np.zeros((len(own), len(cases)))
+        has_case[word, case] = 1
+        grown += has_case @ shared
+        grown[everyone, own] = np.bincount(word, _growth(totals[near, own[word]] - added, added), len(own))
+        gains += grown
+    return gains - (gains * is_own).sum(axis=1, keepdims=True)
