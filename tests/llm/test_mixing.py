@@ -63,6 +63,23 @@ def test_every_source_comes_near_its_capped_target(mix):
         assert abs(sum(row.taken for row in own) - target) <= (4500 if source == "z" else 2)
 
 
+def test_the_gap_that_a_very_long_document_leaves_is_filled_from_all_later_ones(spark):
+    sizes = [20_000, *(1 + number % 5 for number in range(3000))]
+    rows = [(number, "w " * size, source) for source in "abcdef" for number, size in enumerate(sizes, ord(source))]
+    mix = planned(documents(spark, rows, "source string"), share=0.1)
+    ranked, draws, top_ups = mix.documents.orderBy("rank").collect(), mix.draws.orderBy("draw").collect(), []
+    for source in "abcdef":
+        own = [row for row in ranked if row.origin.source == source]
+        missing, expected = own[0].target, []
+        for row in own:
+            if row.size <= missing + 0.5:
+                missing -= row.size
+                expected.append(row.rank)
+        assert [(row.draw, row.rank) for row in draws if row.origin.source == source] == list(enumerate(expected))
+        top_ups.append(sum(draw != rank for draw, rank in enumerate(expected)))
+    assert max(top_ups) > 300
+
+
 def test_the_mix_holds_the_planned_copies_in_even_and_shuffled_shards(docs, mix):
     mixed = mixing.mixed_documents(docs, mix, shard_column="shard")
     rows = mixed.collect()

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from wickline.llm.columns import WORD, or_empty, put_back, row_key, set_aside
 from wickline.llm.splitting_tree import deal_blocks
+from wickline.operators.joins import look_up
 from wickline.operators.numbering import number_rows
-from wickline.operators.rows import aggregate, derive
+from wickline.operators.rows import aggregate, derive, last_per_key
 from wickline.workspace import checkpoint
 
 SHARE = 1.5
@@ -25,18 +26,6 @@ SHARD_WORDS = 1 << 22
 # A source's random order is cut into this many stripes, so that no task sorts a whole source.
 _STRIPES = 4096
 _REPEATS_PER_TASK = 1 << 16
-_TOP_UP_DOCS = 256
-
-# The documents that fit into what is still missing, tried in order. If the very first, which is known to be too
-# large, would come closer to the target than they do together, it is taken in their place.
-_TOP_UP = """
-    aggregate(
-        following,
-        named_struct('missing', missing, 'ranks', CAST(array() AS array<long>)),
-        (fill, doc) -> IF(doc.size BETWEEN 1 AND round(fill.missing),
-            named_struct('missing', fill.missing - doc.size, 'ranks', concat(fill.ranks, array(doc.rank))), fill),
-        fill -> IF(following[0].size - missing < abs(fill.missing), array(cut), fill.ranks))
-"""
 
 
 class Mix(NamedTuple):
@@ -131,13 +120,17 @@ def _water_level(sources: DataFrame, share: float, max_epochs: int) -> tuple[flo
         level, n_capped = max(level, (budget - capped_words) / open_weight), capped
 
 
+def _before_each(stripes: DataFrame) -> DataFrame:
+    """Replace each stripe's ``docs`` and ``words`` by those of all its source's earlier stripes."""
+    so_far = "OVER (PARTITION BY origin ORDER BY stripe)"
+    return derive(stripes, docs=f"sum(docs) {so_far} - docs", words=f"sum(words) {so_far} - words")
+
+
 def _in_random_order(sized: DataFrame, stripes: DataFrame) -> DataFrame:
     """Each document's ``rank`` in its source's order, and the words up to and including its own."""
-    so_far = "OVER (PARTITION BY origin ORDER BY stripe)"
-    stripes = derive(stripes, docs=f"sum(docs) {so_far} - docs", words=f"sum(words) {so_far} - words")
     in_stripe = "OVER (PARTITION BY origin, stripe ORDER BY lot, key ROWS UNBOUNDED PRECEDING)"
-    return sized.join(stripes, ["origin", "stripe"]).selectExpr(
-        *("key", "origin", "size", "source_docs", "source_size", "target"),
+    return sized.join(_before_each(stripes), ["origin", "stripe"]).selectExpr(
+        *("key", "origin", "stripe", "size", "source_docs", "source_size", "target"),
         f"docs + count(*) {in_stripe} - 1 AS rank",
         f"words + sum(size) {in_stripe} AS words_so_far",
     )
@@ -151,17 +144,40 @@ def _draws(documents: DataFrame) -> DataFrame:
     copies = copies.where("epoch < epochs OR rest > 0 AND words_so_far <= rest")
 
     first_too_large = rows.where("words_so_far > rest AND words_so_far - size < rest")
-    tried = first_too_large.selectExpr(
-        "origin",
-        "rank AS cut",
-        "rest - (words_so_far - size) AS missing",
-        f"explode(sequence(rank, least(rank + {_TOP_UP_DOCS}, source_docs) - 1)) AS rank",
-    ).join(rows.hint("merge"), ["origin", "rank"])
-    fills = aggregate(
-        tried,
-        ["origin", "cut", "missing", "epochs", "source_docs"],
-        following="sort_array(collect_list(struct(rank, size, key)))",
-    ).selectExpr("*", f"posexplode({_TOP_UP}) AS (extra, rank)")
-    return copies.selectExpr("origin", "rank", "key", "epoch * source_docs + rank AS draw").union(
-        fills.selectExpr("origin", "rank", "following[int(rank - cut)].key", "epochs * source_docs + cut + extra")
-    )
+    cuts = derive(first_too_large, missing="rest - (words_so_far - size)", draw="epochs * source_docs + rank")
+    front = copies.selectExpr("origin", "rank", "key", "epoch * source_docs + rank AS draw")
+    return front.union(_top_up(documents, checkpoint(cuts)))
+
+
+def _top_up(documents: DataFrame, cuts: DataFrame) -> DataFrame:
+    """The draws of all documents after each source's cut that fit into what is still ``missing``, tried in order.
+
+    Each pass leaves out those that are too large by now, and takes the front of the others. If the document at
+    the cut would come closer to the target than they all do together, it is taken in their place.
+    """
+    columns = ["origin", "rank", "key", "draw"]
+    gaps = cuts.selectExpr("origin", "rank AS last_rank", "missing", "draw AS next_draw")
+    unused, fills = documents, cuts.select(columns).limit(0)
+    while True:
+        unused = look_up(unused.select("origin", "stripe", "rank", "key", "size"), gaps, ["origin"], spread_by="rank")
+        unused = checkpoint(unused.where("rank > last_rank AND size BETWEEN 1 AND round(missing)"))
+        if unused.isEmpty():
+            break
+        taken = checkpoint(_fitting_front(unused))
+        fills = fills.union(taken.select(columns))
+        left = gaps.union(taken.selectExpr("origin", "rank", "missing - filled", "draw + 1"))
+        gaps = checkpoint(last_per_key(left, ["origin"], "last_rank"))
+
+    overshoots = cuts.selectExpr(*columns, "size - missing AS excess").join(gaps, "origin")
+    closer = checkpoint(overshoots.where("excess < abs(missing)"))
+    kept = look_up(fills, closer.select("origin", "excess"), ["origin"], spread_by="rank").where("excess IS NULL")
+    return kept.select(columns).union(closer.select(columns))
+
+
+def _fitting_front(unused: DataFrame) -> DataFrame:
+    """Each source's first documents that fit together, with their ``draw`` and the words ``filled`` by then."""
+    stripes = aggregate(unused, ["origin", "stripe"], docs="count(*)", words="sum(size)")
+    in_stripe = "OVER (PARTITION BY origin, stripe ORDER BY rank ROWS UNBOUNDED PRECEDING)"
+    rows = unused.join(_before_each(stripes), ["origin", "stripe"])
+    rows = derive(rows, draw=f"next_draw + docs + count(*) {in_stripe} - 1", filled=f"words + sum(size) {in_stripe}")
+    return rows.where("filled <= round(missing)")
