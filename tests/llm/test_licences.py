@@ -56,6 +56,21 @@ def test_a_notice_may_vary_but_not_in_its_key_phrases(spark):
     assert found[0].score == 1 and 0.7 < found[1].score < 1
 
 
+def test_edits_may_add_up_along_a_notice(spark):
+    shorter = GRANT.replace("and associated documentation files ", "")
+    longer = GRANT.replace("any person", "any natural or legal person").replace("a copy", "a full or partial copy")
+    apart = GRANT.replace("without", "blah " * 100 + "without")
+    found = sorted(scan_licences(documents(spark, enumerate([GRANT, shorter, longer, apart]))).collect())
+    assert [row.labels for row in found] == [["mit"], ["mit"], ["mit"], []]
+    assert 0.8 < found[1].score < 25 / 29 and found[2].score == 1
+
+
+def test_a_word_of_the_text_stands_for_only_one_of_the_template(spark):
+    docs = documents(spark, [(0, "key echo"), (1, "echo key echo echo")])
+    found = sorted(scan_licences(docs, [Template("own", "echo {key} echo echo")], min_score=0.1).collect())
+    assert [row.score for row in found] == pytest.approx([0.5, 1])
+
+
 def test_common_words_weigh_less_than_rare_ones(spark):
     rows = [(0, "key rare lost"), (1, "key lost common"), *((number, "common") for number in range(2, 60))]
     scanned = scan_licences(documents(spark, rows), [Template("own", "{key} rare common")])

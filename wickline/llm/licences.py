@@ -3,7 +3,7 @@
 One pass counts the documents that hold each licence word, which gives its IDF. The index files every template
 under its highest-IDF words, with their positions. In a second pass, each such word of a file proposes where a
 template would start; postings that agree on that start are one candidate. A candidate is a match if the key
-phrases stand there verbatim and enough of the template's IDF is in place.
+phrases stand there verbatim and enough of the template's IDF can be aligned with the text, word by word in order.
 """
 
 import json
@@ -23,7 +23,7 @@ SLACK = 3
 
 # After A to Z are lower-cased, a word is a run of digits, a to z and anything beyond ASCII.
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_ENTRIES = "array<struct<word string, place int, weight double>>"
+_PIECES = "array<struct<words array<string>, place int, drift int, weight double, is_key boolean>>"
 
 
 def scan_licences(
@@ -32,21 +32,21 @@ def scan_licences(
     """Per document: ``doc_id``, ``n_words``, all ``matches``, their distinct ``labels`` and their best ``score``.
 
     A match has the ``template`` (its index), the ``word`` at which its first key phrase starts (from 0), its
-    ``score`` and its ``label``. The score is the IDF-weighted share of the template's words that stand within
-    ``slack`` words of their place. No match from ``min_score`` on is missed, and matches may overlap.
+    ``score`` and its ``label``. The score is the IDF-weighted share of the template's words that are found in
+    their order. As edits add up, a word may be off its place by ``slack`` words, and by one more for each word
+    between it and the first key phrase. No match from ``min_score`` on is missed, and matches may overlap.
     A document without any, such as a null or empty one, has no labels and scores 0.
     """
     text = find_all(ascii_lower(or_empty("text")), _WORD)
     vocabulary = sorted({word for template in templates for word in _words(template.text)})
     idf = _inverse_document_frequencies(docs.select(text.alias("words")), vocabulary)
-    weighed = [_weighed(template, idf) for template in templates]
+    weighed = [_weighed(template, idf, slack) for template in templates]
     postings = rare_word_index([template["entries"] for template in weighed], min_score)
-    drifts = sorted(range(-slack, slack + 1), key=abs)
 
     words = F.col("words")
-    known = _constant(weighed, f"array<struct<label string, entries {_ENTRIES}, phrases array<{_ENTRIES}>>>")
-    candidates = _candidates(words, postings, drifts)
-    verified = F.transform(candidates, lambda candidate: _verified(candidate, known, words, F.lit(drifts)))
+    known = _constant(weighed, f"array<struct<label string, anchor int, pieces {_PIECES}>>")
+    candidates = _candidates(words, postings, weighed)
+    verified = F.transform(candidates, lambda candidate: _verified(candidate, known, words))
     matches = _last_of_each(F.filter(verified, lambda match: match.score >= min_score), "template", "word")
     scanned = docs.select("doc_id", text.alias("words"))
     return scanned.select("doc_id", F.size(words).cast("long").alias("n_words"), matches.alias("matches")).selectExpr(
@@ -77,27 +77,44 @@ def _inverse_document_frequencies(texts: DataFrame, vocabulary: Sequence[str]) -
     return {word: math.log(1 + (counts.get("", 0) + 1) / (counts.get(word, 0) + 1)) for word in vocabulary}
 
 
-def _weighed(template: Template, idf: Mapping[str, float]) -> dict:
-    """A template's words with their places and weights: all of them, and those of each key phrase."""
-    entries, phrases = [], []
+def _weighed(template: Template, idf: Mapping[str, float], slack: int) -> dict:
+    """A template's words as ``entries``, and as ``pieces`` that are found whole: key phrases and single other words.
+
+    Each has its place, its weight and how far it may drift. The ``anchor`` is the index of the first key phrase.
+    """
+    pieces, place = [], 0
     for index, part in enumerate(re.split("[{}]", template.text)):
-        run = [{"word": word, "place": at, "weight": idf[word]} for at, word in enumerate(_words(part), len(entries))]
-        entries += run
-        if index % 2 and run:
-            phrases.append(run)
-    if not phrases:
+        is_key = index % 2 == 1
+        for run in filter(None, [_words(part)] if is_key else [[word] for word in _words(part)]):
+            pieces.append({"words": run, "place": place, "weight": sum(idf[word] for word in run), "is_key": is_key})
+            place += len(run)
+    anchor = next((piece for piece in pieces if piece["is_key"]), None)
+    if anchor is None:
         raise ValueError(f"the template for {template.label} has no key phrase")
-    return {"label": template.label, "entries": entries, "phrases": phrases}
+    for piece in pieces:
+        first, second = sorted([piece, anchor], key=lambda one: one["place"])
+        piece["drift"] = 0 if piece is anchor else slack + second["place"] - first["place"] - len(first["words"])
+    entries = [
+        {"word": word, "place": at, "drift": piece["drift"], "weight": idf[word]}
+        for piece in pieces
+        for at, word in enumerate(piece["words"], piece["place"])
+    ]
+    return {"label": template.label, "entries": entries, "pieces": pieces, "anchor": pieces.index(anchor)}
 
 
 def _constant(value: list | dict, schema: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), schema)
 
 
-def _candidates(words: Column, postings: Mapping[str, list[dict]], drifts: Sequence[int]) -> Column:
+def _candidates(words: Column, postings: Mapping[str, list[dict]], templates: Sequence[dict]) -> Column:
     """The distinct templates and starts that a file's indexed words point to, each word allowed to drift."""
+
+    def places(posting: dict) -> range:
+        drift = templates[posting["template"]]["entries"][posting["place"]]["drift"]
+        return range(posting["place"] - drift, posting["place"] + drift + 1)
+
     drifted = {
-        word: [posting | {"place": posting["place"] + drift} for posting in listed for drift in drifts]
+        word: [posting | {"place": place} for posting in listed for place in places(posting)]
         for word, listed in postings.items()
     }
     index = _constant(drifted, "map<string, array<struct<template int, place int>>>")
@@ -111,28 +128,38 @@ def _candidates(words: Column, postings: Mapping[str, list[dict]], drifts: Seque
     return _last_of_each(F.flatten(F.array_compact(F.transform(words, proposed))), "template", "start")
 
 
-def _verified(candidate: Column, templates: Column, words: Column, drifts: Column) -> Column:
-    """A candidate as a scored match, or null if it lacks a key phrase. The first key phrase pins the start."""
+def _verified(candidate: Column, templates: Column, words: Column) -> Column:
+    """A candidate as a match, whose score is null if it lacks a key phrase. The first key phrase pins the start."""
     template = templates[candidate.template]
+    anchor = template.pieces[template.anchor]
+
+    def stands(piece: Column, at: Column) -> Column:
+        found = F.transform(piece.words, lambda _, index: F.get(words, at + index))
+        return found == piece.words
+
+    def alignment(end: Column, weight: Column) -> Column:
+        return F.struct(end.alias("end"), weight.alias("weight"))
 
-    def stands(entry: Column, drift: Column | int) -> Column:
-        return F.get(words, candidate.start + entry.place + drift).eqNullSafe(entry.word)
+    def extend(alignments: Column, piece: Column) -> Column:
+        """Wherever the piece stands, it continues the best alignment that ends before. Key phrases must."""
 
-    def is_verbatim(phrase: Column, drift: Column | int) -> Column:
-        return F.forall(phrase, lambda entry: stands(entry, drift))
+        def continued(at: Column) -> Column:
+            earlier = F.filter(alignments, lambda one: one["end"] <= at)
+            return alignment(at + F.size(piece.words), F.array_max(earlier.weight) + piece.weight)
 
-    def weight(entries: Column) -> Column:
-        return F.aggregate(entries, F.lit(0.0), lambda total, entry: total + entry.weight)
+        due = candidate.start + piece.place
+        places = F.filter(F.sequence(due - piece.drift, due + piece.drift), lambda at: stands(piece, at))
+        return F.concat(F.filter(alignments, lambda _: ~piece.is_key), F.transform(places, continued))
 
-    has_phrases = F.forall(template.phrases, lambda phrase: F.exists(drifts, lambda drift: is_verbatim(phrase, drift)))
-    in_place = F.filter(template.entries, lambda entry: F.exists(drifts, lambda drift: stands(entry, drift)))
+    aligned = F.aggregate(template.pieces, F.array(alignment(F.lit(0), F.lit(0.0))), extend)
+    total = F.aggregate(template.pieces, F.lit(0.0), lambda weight, piece: weight + piece.weight)
     match = F.struct(
         candidate.template.alias("template"),
-        (candidate.start + template.phrases[0][0].place).cast("long").alias("word"),
-        (weight(in_place) / weight(template.entries)).alias("score"),
+        (candidate.start + anchor.place).cast("long").alias("word"),
+        (F.array_max(aligned.weight) / total).alias("score"),
         template.label.alias("label"),
     )
-    return F.when(is_verbatim(template.phrases[0], 0) & has_phrases, match)
+    return F.when(stands(anchor, candidate.start + anchor.place), match)
 
 
 def _last_of_each(structs: Column, *key: str) -> Column:
