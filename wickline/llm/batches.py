@@ -57,6 +57,14 @@ def as_lists(values: np.ndarray | pa.Array, sizes: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets(sizes), pa.int32()), values)
 
 
+def as_matrix(lists: pa.ListArray, width: int) -> np.ndarray:
+    """Lists of numbers as the rows of a matrix, padded with zeros."""
+    values = lists.flatten().to_numpy()
+    matrix = np.zeros((len(lists), width), values.dtype)
+    matrix[np.arange(width) < lengths(lists)[:, None]] = values
+    return matrix
+
+
 def as_binary(values: np.ndarray, sizes: np.ndarray) -> pa.BinaryArray:
     """Consecutive runs of the values as the bytes that they have in memory."""
     ends = pa.array(offsets(sizes) * values.itemsize, pa.int32())

@@ -1,5 +1,6 @@
 """Column expressions on documents that several operators share."""
 
+import math
 import string
 from collections.abc import Callable
 
@@ -31,6 +32,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def is_finite(vector: Column | str) -> Column:
+    """True for a vector in which no entry is null, infinite or no number."""
+    return F.forall(vector, lambda entry: F.abs(entry.cast("double")) < math.inf)
+
+
 def held_out(folds: int) -> Column:
     """Whether a document belongs to the one fold in ``folds`` that is never learned from. Null ids do."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == 0, F.lit(True))

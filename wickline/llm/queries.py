@@ -5,7 +5,18 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickline.llm import bpe, class_model, licences, mixing, personal_data, quality, simhash, top_k
+from wickline.llm import (
+    bpe,
+    class_model,
+    licences,
+    mixing,
+    neighbours,
+    personal_data,
+    quality,
+    simhash,
+    top_k,
+    whitening,
+)
 from wickline.llm.columns import held_out
 from wickline.llm.licence_templates import NAMES, NOTICES
 from wickline.llm.recipe import MODEL_FOLDS, QUALITY_FOLDS, quality_model, source_mix, token_digests
@@ -92,5 +103,33 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", held_out(QUALITY_FOLDS).alias("held_out"), "score", "predicted")
 
 
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each embedding whose id is divisible by 50, the five nearest by cosine that a graph search finds."""
+    vectors = read_as_stored(spark, data_dir, "embeddings").selectExpr("vec_id", "embedding AS vector")
+    return neighbours.nearest_neighbours(vectors.where("vec_id % 50 = 0"), neighbours.build_index(vectors), k=5)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's first 16 whitened coordinates, one per row, with figures by which to check the fit.
+
+    Entries are first counted in steps of 1/64 from a distant origin, as unsigned codes are, and the fit takes each
+    distinct vector once. A row whose codes would not fit a long is left out, like one with a non-finite entry.
+    """
+    codes = F.transform(top_k.quantise("embedding", 64), lambda step: F.try_add(step, F.lit(1_000_000)))
+    vectors = read_as_stored(spark, data_dir, "embeddings").select("vec_id", codes.alias("vector"))
+    fitted = whitening.distinct_vectors(vectors)
+    model = whitening.fit_whitening(fitted, n_components=16)
+    rows = whitening.whiten(vectors.withColumn("deviation", model.moments.deviation("vector")), model)
+    return rows.select("vec_id", "deviation", F.posexplode("vector").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.moments.count).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(model.explained.tolist()).cast("array<double>"), "place").alias("explained"),
+        F.lit(whitening.identity_error(fitted, model)).alias("identity_error"),
+    )
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_as_stored(spark, data_dir, "documents").select("doc_id", "text")
