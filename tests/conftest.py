@@ -25,7 +25,11 @@ def spark(tmp_path_factory) -> SparkSession:
         ),
         "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
         # Tests run thousands of tiny plans once each, so optimising their code costs more than it saves.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            " -Djdk.lang.Process.launchMechanism=VFORK"
+        ),
+        "spark.sql.maxMetadataStringLength": "1000",
     }
     session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")

@@ -18,7 +18,7 @@ def stopped_at(table: str, from_version: int = 1) -> Iterator[None]:
     @contextmanager
     def interrupted(output: Output, *arguments):
         with writing(output, *arguments) as version:
-            if output.path.endswith(f"/{table}") and version.number >= from_version:
+            if table in Path(output.path).parts[-2:] and version.number >= from_version:
                 Path(version.folder).mkdir(parents=True)
                 Path(version.folder, "part-00000.parquet").write_text("half a file, made up for the test")
                 raise InterruptedError("stopped on purpose")

@@ -6,7 +6,7 @@ from tests.test_series import splits
 from wickline.operators.backtest import equity_curves
 from wickline.operators.detectors import BEARISH, DOJI, Detector
 from wickline.plans.backtest import write_equity_curves
-from wickline.sources.outputs import Table
+from wickline.sources.partitions import open_table
 
 SELL_AT_ONCE = Detector("SellAtOnce", "sell_at_once", lookback=0, rule="bar_ordinal = 0", signal=BEARISH)
 
@@ -55,4 +55,4 @@ def test_a_rerun_replaces_the_curves(spark, output):
     no_actions = frame(spark, "corporate_actions", [])
     for count in (30, 20):
         write_equity_curves(bars(spark, {"A": random_candles(1, count)}), no_actions, output)
-    assert Table(spark, f"{output}/equity").read().count() == 14 * 20
+    assert open_table(spark, f"{output}/equity").count() == 14 * 20

@@ -15,7 +15,8 @@ from wickline.plans import chart_data, chart_images
 from wickline.rendering.canvas import NAMED_COLORS, Canvas
 from wickline.rendering.images import save_images
 from wickline.rendering.layout import DETAILED_STYLE, OVERVIEW_STYLE, TRAILING_STYLE
-from wickline.sources.outputs import Output, Table
+from wickline.sources.outputs import Output
+from wickline.sources.partitions import open_table
 
 
 @pytest.fixture
@@ -68,7 +69,7 @@ def test_trailing_charts_come_with_their_ovals_and_caption(spark, folder, output
         ovals.select("pattern_name", "color", "x", "y", "height", "caption").collect(),
         [("Doji", "green", 20, 101.0, 2.0, caption), ("SpinningTop", "red", 20, 102.2, 2.0, caption)],
     )
-    assert [row.file_path for row in Table(spark, f"{output}/files").read().collect() if row.problem] == ["note"]
+    assert [row.file_path for row in open_table(spark, f"{output}/files").collect() if row.problem] == ["note"]
 
 
 def test_detailed_charts_describe_the_event_bar_of_csv_files(spark, folder, output):
@@ -80,7 +81,7 @@ def test_detailed_charts_describe_the_event_bar_of_csv_files(spark, folder, outp
 def test_overviews_report_the_files_without_a_signal(spark, folder, output):
     overview = chart_data.write_overview_charts(spark, folder, output)
     assert_same_rows(overview.groupBy("file_path").count().collect(), [("alpha.csv", 23), ("old/alpha.txt", 23)])
-    assert_same_rows(Table(spark, f"{output}/quiet_files").read().collect(), [("quiet.csv",)])
+    assert_same_rows(open_table(spark, f"{output}/quiet_files").collect(), [("quiet.csv",)])
 
 
 def test_every_event_gets_its_images(spark, folder, output):
@@ -105,7 +106,7 @@ def test_the_catalog_names_the_images_that_were_drawn_and_keeps_older_paths(spar
     lines = labelled_file_text("A", WARM_UP[:4], {1: '["Doji"]', 2: '["Marubozu"]'}).splitlines()
     text = "".join(f"{line},{image}\n" for line, image in zip(lines, ["Pattern_Image", "kept.png", "old.png", "", ""]))
     chart_images.draw_event_charts(spark, write_folder(tmp_path / "in", {"a.csv": text}), output)
-    catalog = Table(spark, f"{output}/catalog").read().orderBy("trade_date")
+    catalog = open_table(spark, f"{output}/catalog").orderBy("trade_date")
     kept, detailed, trailing, missing = (row.pattern_image for row in catalog.collect())
     assert (kept, missing) == ("kept.png", None)
     assert "/detailed/" in detailed and Path(detailed).is_file()

@@ -10,13 +10,14 @@ from tests.comparing import assert_same_rows
 from tests.stopping import stopped_at
 from wickline.operators.context import Span
 from wickline.operators.patterns import with_labels
-from wickline.operators.revision import rows_near_changes
+from wickline.operators.revision import keep_trading_days, rows_near_changes
 from wickline.operators.rows import derive
 from wickline.plans import history
 from wickline.plans.end_to_end import run_all_stages
 from wickline.plans.labelling import label_table
 from wickline.schemas import BAR_COLUMNS, BAR_KEY, SchemaError
-from wickline.sources.outputs import Table
+from wickline.sources.outputs import Output
+from wickline.sources.partitions import Partitioned, open_table
 
 FEED = [
     quote_row("A", day(11), (100, 103, 99, 101)),
@@ -26,8 +27,8 @@ FEED = [
 ]
 
 
-def history_table(spark, output) -> Table:
-    return Table(spark, f"{output}/history", BAR_KEY)
+def history_table(spark, output) -> Partitioned:
+    return Partitioned(spark, f"{output}/history")
 
 
 @pytest.mark.parametrize(
@@ -48,7 +49,7 @@ def test_a_stopped_load_loses_nothing_and_applies_once(spark, output, load, last
     assert_same_rows(load(*arguments).collect(), load(*arguments).collect())
     latest = history_table(spark, output).read().where(f"trade_date >= DATE '{day(11)}'")
     assert sorted(float(row.close_price) for row in latest.collect()) == last_closes
-    assert [row.reason for row in Table(spark, f"{output}/rejected").read().collect()] == ["bad_close"]
+    assert [row.reason for row in open_table(spark, f"{output}/rejected").collect()] == ["bad_close"]
 
 
 @pytest.mark.parametrize(("load", "action"), [(history.merge_quotes, "kept"), (history.upsert_quotes, "unchanged")])
@@ -74,7 +75,7 @@ def test_relabelling_load_after_load_equals_labelling_from_scratch(spark, output
             current[symbol, day(number)] = bar_rows(symbol, [candle], number)[0]
         assert not history.relabel_quotes(stored, quotes(spark, feed), output).where("change = 'relabelled'").isEmpty()
     expected = with_labels(frame(spark, "bar_history", current.values())).select(*BAR_COLUMNS, "patterns")
-    assert_same_rows(history_table(spark, output).read().collect(), expected.collect())
+    assert_same_rows(history_table(spark, output).read().drop("month").collect(), expected.collect())
 
 
 @pytest.mark.parametrize("load", [history.merge_quotes, history.upsert_quotes, history.relabel_quotes])
@@ -86,31 +87,34 @@ def test_a_daily_load_does_not_open_distant_months(spark, output, load):
         file.write_text("spoiled for the test")
     load(stored, quotes(spark, [quote_row("A", day(201))]), output)
     assert len(distant) == 5
-    assert history_table(spark, output).read(months=["2024-07-01"]).where(f"trade_date > '{day(199)}'").count() == 2
+    assert history_table(spark, output).read_periods(["2024-07-01"]).where(f"trade_date > '{day(199)}'").count() == 2
 
 
 def test_one_new_day_reads_as_much_of_ten_years_as_of_one(spark, tmp_path):
-    def read_for_a_new_day(years: int) -> tuple[int, set]:
+    def read_for_a_new_day(years: int) -> set:
         rows = [row for name in "AB" for row in bar_rows(name, random_candles(0, 365 * years), -365 * years)]
-        table = Table(spark, f"{tmp_path}/{years}", by_month=True)
-        table.replace(frame(spark, "bar_history", rows))
+        table = Partitioned(spark, f"{tmp_path}/{years}", finish=keep_trading_days)
+        version = table.create(frame(spark, "bar_history", rows))
+        for file in Path(version.folder).glob("month=*/*.parquet"):
+            if file.parent.name != "month=2023-12-01":
+                file.write_text("spoiled for the test")
         nearby = rows_near_changes(table, bars(spark, {"A": WARM_UP[:1]}), Span(before=12, after=0))
-        return len(nearby.inputFiles()), {(row.symbol, row.trade_date) for row in nearby.collect()}
+        return {(row.symbol, row.trade_date) for row in nearby.collect()}
 
-    assert read_for_a_new_day(10) == read_for_a_new_day(1) == (1, {("A", day(number)) for number in range(-31, 0)})
+    assert read_for_a_new_day(10) == read_for_a_new_day(1) == {("A", day(number)) for number in range(-31, 0)}
 
 
 def test_the_whole_chain_resumes_at_the_first_unfinished_stage(spark, output):
     arguments = (quotes(spark, FEED[2:]), bars(spark, {"A": WARM_UP}), output)
     with stopped_at("labelled"):
         run_all_stages(*arguments)
-    finished = Table(spark, f"{output}/bars").live_versions()
-    assert finished and not Table(spark, f"{output}/labelled").exists()
+    finished = Output(spark, f"{output}/bars").live_folders()
+    assert finished and not Output(spark, f"{output}/labelled").exists()
 
     events = run_all_stages(*arguments).select("origin", "window_bars", "image_name")
     assert_same_rows(events.collect(), [("feed", 13, "A_2024-01-13_Doji_SpinningTop.png")])
-    assert Table(spark, f"{output}/bars").live_versions() == finished
-    assert Table(spark, f"{output}/rejected_quotes").read().count() == 1
+    assert Output(spark, f"{output}/bars").live_folders() == finished
+    assert open_table(spark, f"{output}/rejected_quotes").count() == 1
     assert run_all_stages(quotes(spark, FEED[3:]), *arguments[1:]).isEmpty()
 
 
@@ -133,6 +137,6 @@ def test_labelling_quarantines_bad_rows_and_replaces_its_output(spark, output):
     rows[0]["trade_date"] = None
     label_table(bars(spark, {"EARLIER": WARM_UP}), output)
     label_table(frame(spark, "bar_history", numbered(rows, "row_id")), output)
-    assert_same_rows(Table(spark, f"{output}/labelled").read().select(*BAR_KEY).collect(), [("A", day(1))])
-    rejected = Table(spark, f"{output}/rejected").read().select("row_id", "reason")
+    assert_same_rows(open_table(spark, f"{output}/labelled").select(*BAR_KEY).collect(), [("A", day(1))])
+    rejected = open_table(spark, f"{output}/rejected").select("row_id", "reason")
     assert_same_rows(rejected.collect(), [(0, "bad_date"), (2, "bad_high")])

@@ -15,18 +15,23 @@ from tests.comparing import assert_same_rows
 from tests.stopping import stopped_at
 from wickline.operators.calendar import DateRange
 from wickline.operators.cleaning import clean_quotes
-from wickline.plans import ingest
+from wickline.plans import csv_histories, ingest
 from wickline.plans.download import download_daily_files, fetch_file
 from wickline.plans.labelling import label_table
 from wickline.schemas import EXCHANGE_CELLS
 from wickline.sources.csv_files import unpack_daily_files
 from wickline.sources.named_files import Folder
-from wickline.sources.outputs import Output, Table
+from wickline.sources.outputs import Output
+from wickline.sources.partitions import open_table
 
 HEADER = "Symbol,Series,Date,Open,High,Low,Close,Volume\n"
 PRICES = "100.0,103.0,99.0,102.0,1000\n"
 
 
+def history_texts(spark, output: str) -> dict[str, str]:
+    return read_folder_texts(Output(spark, f"{output}/histories").current_folder())
+
+
 @pytest.fixture
 def landing(tmp_path) -> str:
     """The files of the first nine days of January. Day 2 is missing, and day 5 is a Saturday."""
@@ -51,52 +56,54 @@ def test_a_range_becomes_one_history_per_symbol_with_reports(spark, landing, out
     caplog.set_level("INFO", "wickline")
     ingest.ingest_daily_files(spark, "01012024", "09012024", landing, output)
     assert all(finding in caplog.text for finding in ("days not loaded: 3", "unreadable files: 1", "rejected rows: 1"))
-    assert read_folder_texts(f"{output}/histories") == {
-        "alpha/part-000001.csv": (
+    assert history_texts(spark, output) == {
+        "symbol_key=alpha/2024-01.v1.csv": (
             f"{HEADER}ALPHA,EQ,01-01-2024,{PRICES}Alpha,EQ,02-01-2024,{PRICES}ALPHA,EQ,08-01-2024,{PRICES}"
         ),
-        "b&c/part-000001.csv": f"{HEADER}B&C,EQ,01-01-2024,{PRICES}",
+        "symbol_key=b&c/2024-01.v1.csv": f"{HEADER}B&C,EQ,01-01-2024,{PRICES}",
     }
-    statuses = [row.status for row in sorted(Table(spark, f"{output}/days").read().collect())]
+    statuses = [row.status for row in sorted(open_table(spark, f"{output}/days").collect())]
     assert statuses == ["loaded", "loaded", "missing", "unreadable", "missing", "weekend", "weekend", "loaded"]
-    rejected = Table(spark, f"{output}/rejected_lines").read().drop("line")
+    rejected = open_table(spark, f"{output}/rejected_lines").drop("line")
     assert_same_rows(rejected.collect(), [("sec_bhavdata_full_02012024.csv", 4, "bad_low")])
 
 
 def test_a_stopped_or_repeated_ingest_adds_no_row_twice(spark, landing, output):
     arguments = (spark, "01012024", "03012024", landing, output)
-    with stopped_at("bars"):
+    with stopped_at("histories_index"):
         ingest.ingest_daily_files(*arguments)
-    write_parts = ingest._write_parts
+    write_parts = csv_histories.write_named_parts
 
     def write_one_history(bars, *more):
         write_parts(bars.where("symbol = 'B&C'"), *more)
         raise InterruptedError
 
-    with mock.patch.object(ingest, "_write_parts", write_one_history), pytest.raises(InterruptedError):
+    with mock.patch.object(csv_histories, "write_named_parts", write_one_history), pytest.raises(InterruptedError):
         ingest.ingest_daily_files(*arguments)
     expected = {
-        "alpha/part-000002.csv": f"{HEADER}ALPHA,EQ,01-01-2024,{PRICES}Alpha,EQ,02-01-2024,{PRICES}",
-        "b&c/part-000002.csv": f"{HEADER}B&C,EQ,01-01-2024,{PRICES}",
+        "symbol_key=alpha/2024-01.v1.csv": f"{HEADER}ALPHA,EQ,01-01-2024,{PRICES}Alpha,EQ,02-01-2024,{PRICES}",
+        "symbol_key=b&c/2024-01.v1.csv": f"{HEADER}B&C,EQ,01-01-2024,{PRICES}",
     }
     for _ in range(2):
         assert ingest.ingest_daily_files(*arguments).count() == 3
-        assert read_folder_texts(f"{output}/histories") == expected
+        assert history_texts(spark, output) == expected
 
 
-def test_a_daily_load_touches_neither_old_lines_nor_other_months(spark, tmp_path, output):
-    rows = {0: [0], 31: [31], 32: [31, 32]}
+def test_a_daily_load_touches_neither_other_months_nor_other_histories(spark, tmp_path, output):
+    rows = {0: [("A", 0)], 31: [("A", 31), ("B", 31)], 32: [("A", 31), ("B", 31), ("A", 32)]}
     texts = {
-        f"sec_bhavdata_full_{day(file):%d%m%Y}.csv": exchange_text(quote_row("A", day(number)) for number in numbers)
-        for file, numbers in rows.items()
+        f"sec_bhavdata_full_{day(file):%d%m%Y}.csv": exchange_text(quote_row(name, day(n)) for name, n in bars)
+        for file, bars in rows.items()
     }
     landing = write_folder(tmp_path / "landing", texts)
-    ingest.load_daily_files(spark, "01012024", "02022024", landing, output)
-    for old in [*Path(output).glob("bars/*/month=2024-01-01/*.parquet"), *Path(output).glob("histories/a/*")]:
+    folder = ingest.load_daily_files(spark, "01012024", "02022024", landing, output)
+    (january,) = Path(output).glob("histories_index/*/*/month=2024-01-01/*.parquet")
+    for old in [january, *Path(folder).glob("*/*.csv")]:
         old.write_text("spoiled for the test")
     assert read_folder_texts(ingest.load_daily_files(spark, "02022024", "03022024", landing, output)) == {
-        "a/part-000001.csv": "spoiled for the test",
-        "a/part-000002.csv": f"{HEADER}A,EQ,02-02-2024,{PRICES}",
+        "symbol_key=a/2024-01.v1.csv": "spoiled for the test",
+        "symbol_key=a/2024-02.v1.csv": f"{HEADER}A,EQ,01-02-2024,{PRICES}A,EQ,02-02-2024,{PRICES}",
+        "symbol_key=b/2024-02.v1.csv": "spoiled for the test",
     }
 
 
@@ -143,7 +150,7 @@ def test_downloads_are_reported_and_a_rerun_replaces_the_bars(spark, output):
         ingest.ingest_downloads(downloads, "01012024", "02012024", output)
 
     def written(table: str, column: str):
-        return Table(spark, f"{output}/{table}").read().select("download_id", column).collect()
+        return open_table(spark, f"{output}/{table}").select("download_id", column).collect()
 
     assert_same_rows(written("bars", "symbol"), [(2, "ALPHA")])
     assert_same_rows(written("downloads", "status"), [(0, "failed"), (1, "unreadable"), (2, "loaded")])
@@ -164,20 +171,6 @@ def test_a_file_read_by_sparks_own_csv_reader_can_be_cleaned(spark, landing):
     assert_same_rows(clean_quotes(raw).select("symbol", "close_price").collect(), [("ALPHA", 102), ("B&C", 102)])
 
 
-def test_a_long_history_is_exported_in_parts_that_follow_each_other(spark, output):
-    busy = [quote_row("BUSY", day(number)) for number in [*range(60, 0, -1), *[30] * 240]]
-    rows = clean_quotes(quotes(spark, [*busy, quote_row("CALM", day(0))]))
-    files = read_folder_texts(ingest.export_histories(rows, output, rows_per_file=50))
-    parts = [files[name].splitlines()[1:] for name in sorted(files) if name.startswith("busy/part-")]
-    dates = [datetime.strptime(line.split(",")[2], "%d-%m-%Y") for part in parts for line in part]
-    assert len(parts) == 6 and max(map(len, parts)) < 80
-    assert len(dates) == 300 and dates == sorted(dates)
-
-    ingest.export_histories(rows.where("symbol = 'CALM'"), output)
-    calm = "calm/part-000000.csv"
-    assert read_folder_texts(Output(spark, output).current_folder()) == {calm: files[calm]}
-
-
 def test_bars_built_from_trades_can_be_labelled(spark, output):
     times = [datetime(2024, 1, number, 10) for number in range(1, 13)]
     trade = {"symbol": "A", "price": Decimal(5), "quantity": 1}

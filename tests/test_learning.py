@@ -16,7 +16,7 @@ from wickline.operators.shapes import with_shape
 from wickline.queries.inputs import history_bars, tagged_bars
 from wickline.queries.models import FORECAST_CUTOFF, MARKS_CUTOFF
 from wickline.schemas import BAR_KEY
-from wickline.sources.outputs import Table
+from wickline.sources.partitions import open_table
 from wickline.workspace import checkpoint
 
 
@@ -132,7 +132,7 @@ def test_paths_form_tight_clusters_whose_centres_are_written(spark, any_dir, out
     assert np.mean(squared.argmin(axis=1) == clusters) >= 0.95
     assert np.square(shapes - centres[clusters]).sum() <= 0.6 * np.square(shapes - shapes.mean(axis=0)).sum()
 
-    written = sorted(Table(spark, f"{output}/centres").read().collect())
+    written = sorted(open_table(spark, f"{output}/centres").collect())
     assert [row["size"] for row in written] == np.bincount(clusters).tolist()
     np.testing.assert_allclose([row.centre for row in written], centres)
 

@@ -1,12 +1,16 @@
-"""Versioned outputs and the shared folder."""
+"""Versioned outputs, partitioned ones among them, and the shared folder."""
 
+import re
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
 
-from wickline.sources.outputs import Output, Table
+from wickline.sources.outputs import Output, append_to_table, replace_table
+from wickline.sources.partitions import Partitioned, open_output, open_table, replaced_by
+from wickline.sources.storage import Storage
 from wickline.workspace import CHECKPOINT_SETTING, scratch_folder, shared_folder
 
 
@@ -14,54 +18,88 @@ def pairs(spark, *rows):
     return spark.sql(f"SELECT * FROM VALUES {', '.join(map(str, rows))} AS pairs(k, v)")
 
 
-def contents(table: Table, **options) -> list[tuple]:
-    return sorted(map(tuple, table.read(**options).collect()))
+def dated(spark, *rows):
+    """Pairs whose key's tens are their month. Those below 10 have no date."""
+    return pairs(spark, *rows).selectExpr("*", "make_date(2024, nullif(int(k DIV 10), 0), 15) AS trade_date")
 
 
-def test_replacing_hides_earlier_rows_but_deletes_nothing(spark, output):
-    table = Table(spark, output)
-    first = table.replace(pairs(spark, (1, "a")))
-    second = table.replace(pairs(spark, (2, "b")))
-    assert contents(Table(spark, output)) == [(2, "b")]
-    assert contents(table, before=second) == [(1, "a")]
-    assert table.superseded_folders() == [first.folder]
-
-
-def test_a_token_is_written_once_even_after_compaction(spark, output):
-    table = Table(spark, output)
-    for token in ("one", "two", "one"):
-        table.append(pairs(spark, (1, token)), token)
-    table.compact()
-    table.append(pairs(spark, (1, "again")), "two")
-    assert contents(table) == [(1, "one"), (1, "two")]
-    assert sorted(map(tuple, spark.read.parquet(table.current_folder()).collect())) == contents(table)
+def contents(rows) -> list[tuple]:
+    return sorted(map(tuple, rows.select("k", "v").collect()))
 
 
-def test_a_large_table_is_not_rewritten_for_a_small_change(spark, output):
-    table = Table(spark, output)
-    table.replace(spark.range(50_000).selectExpr("int(id) AS k", "md5(string(id)) AS v"))
-    table.append(pairs(spark, (-1, "new")))
-    table.compact()
-    assert [version.kind for version in table.live_versions()] == ["full", "append"]
+def test_replacing_hides_earlier_rows_but_deletes_nothing(spark, output):
+    first = replace_table(pairs(spark, (1, "a")), output)
+    replace_table(pairs(spark, (2, "b")), output)
+    assert contents(open_table(spark, output)) == [(2, "b")]
+    assert contents(spark.read.parquet(Output(spark, output).current_folder())) == [(2, "b")]
+    assert contents(first) == [(1, "a")]
+    assert Output(spark, output).superseded_folders() == [f"{output}/v000001-full"]
 
 
-def test_upserts_insert_replace_and_delete(spark, output):
-    table = Table(spark, output, ["k"])
-    table.replace(pairs(spark, (1, "a"), (2, "b"), (3, "c")))
-    table.upsert(pairs(spark, (2, "B"), (3, "gone"), (4, "gone")).selectExpr("*", "v = 'gone' AS gone"), deleted="gone")
-    table.upsert(pairs(spark, (4, "back"), (2, "BB")))
-    assert contents(Table(spark, output, ["k"])) == [(1, "a"), (2, "BB"), (4, "back")]
+def test_a_token_is_written_once(spark, output):
+    for token in ("one", "two", "one"):
+        append_to_table(pairs(spark, (1, token)), output, token)
+    assert contents(append_to_table(pairs(spark, (1, "again")), output, "two")) == [(1, "two")]
+    assert contents(open_table(spark, output)) == [(1, "one"), (1, "two")]
+
+
+def test_an_update_inserts_replaces_and_deletes_by_writing_just_its_months_anew(spark, output):
+    table = Partitioned(spark, output)
+    first = table.create(dated(spark, (1, "undated"), (11, "a"), (21, "b"), (22, "c"), (31, "d")))
+    second = table.update(dated(spark, (2, "undated"), (21, "B"), (41, "e")), replaced_by(["k"]))
+    third = table.update(dated(spark, (31, "")), lambda stored, gone: stored.join(gone, "k", "left_anti"))
+    table.update(dated(spark, (21, "BB"), (41, "E"), (2, "U")), replaced_by(["k"]), "once")
+    table.update(dated(spark, (11, "twice")), replaced_by(["k"]), "once")
+
+    current = open_table(spark, output)
+    assert contents(current) == [(1, "undated"), (2, "U"), (11, "a"), (21, "BB"), (22, "c"), (41, "E")]
+    assert contents(spark.read.parquet(*current.inputFiles())) == contents(current)
+    assert [Path(file).parent.name for file in current.inputFiles() if first.name in file] == ["month=2024-01-01"]
+    assert contents(table.read(first).where("k > 20")) == [(21, "b"), (22, "c"), (31, "d")]
+    assert open_output(spark, output).superseded_folders() == [second.folder, third.folder]
+
+
+def test_spark_discovers_and_prunes_the_months(spark, tmp_path, capsys):
+    table = Partitioned(spark, f"{tmp_path}/a table, named freely")
+    table.create(dated(spark, (11, "a"), (21, "b")))
+    table.update(dated(spark, (22, "c"), (31, "d")))
+    for file in tmp_path.glob("*/*/month=2024-0[13]-01/*.parquet"):
+        file.write_text("spoiled for the test")
+    february = open_table(spark, table.path).where("month = '2024-02-01'")
+    assert {(row.v, row.month) for row in february.collect()} == {("b", date(2024, 2, 1)), ("c", date(2024, 2, 1))}
+    february.explain("formatted")
+    plan = capsys.readouterr().out
+    assert re.search(r"PartitionFilters: .*month#\d+ = 2024-02-01", plan) and not re.search("Join|Aggregate", plan)
+
+
+def test_a_table_without_rows_keeps_its_columns(spark, output):
+    Partitioned(spark, output).update(dated(spark, (11, "a")).limit(0))
+    assert open_table(spark, output).isEmpty() and open_table(spark, output).columns[:2] == ["k", "v"]
+
+
+@pytest.mark.parametrize("is_partitioned", [False, True])
+def test_a_failed_write_leaves_the_table_as_it_was(spark, output, is_partitioned):
+    def write(rows, token=None) -> None:
+        if is_partitioned:
+            Partitioned(spark, output).update(rows, replaced_by(["k"]), token)
+        else:
+            replace_table(rows, output, token)
+
+    write(dated(spark, (11, "a")))
+    failing = spark.range(2).selectExpr("11 AS k", "IF(id = 1, raise_error('stopped'), 'x') AS v")
+    with pytest.raises(PySparkException, match="stopped"):
+        write(failing.selectExpr("*", "DATE '2024-01-15' AS trade_date"), "retry")
+    assert contents(open_table(spark, output)) == [(11, "a")]
+    write(dated(spark, (11, "b")), "retry")
+    assert contents(open_table(spark, output)) == [(11, "b")]
 
 
-def test_a_failed_write_leaves_the_table_as_it_was(spark, output):
-    table = Table(spark, output)
-    table.replace(pairs(spark, (1, "a")))
-    failing = spark.range(2).selectExpr("int(id) AS k", "IF(id = 1, raise_error('stopped'), 'x') AS v")
-    with pytest.raises(PySparkException, match="stopped"):
-        table.replace(failing, "retry")
-    assert contents(table) == [(1, "a")]
-    table.replace(pairs(spark, (2, "b")), "retry")
-    assert contents(table) == [(2, "b")]
+def test_any_name_is_listed_as_it_is(spark, tmp_path):
+    names = sorted(["a,b", ",", "{c}", "d e%20", "f,file:"])
+    for name in names:
+        (tmp_path / name).mkdir()
+    assert Storage(spark).children(f"{tmp_path}/") == names
+    assert Storage(spark).children(f"{tmp_path}/,") == []
 
 
 def test_files_without_a_marker_are_never_current(spark, output):
@@ -76,7 +114,7 @@ def test_files_without_a_marker_are_never_current(spark, output):
 
 def test_a_token_cannot_name_another_folder(spark, output):
     with pytest.raises(ValueError):
-        Table(spark, output).append(pairs(spark, (1, "a")), "../elsewhere")
+        append_to_table(pairs(spark, (1, "a")), output, "../elsewhere")
 
 
 def test_scratch_folders_lie_in_the_configured_shared_folder(spark):

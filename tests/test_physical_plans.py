@@ -8,6 +8,7 @@ from wickline.operators import audits
 from wickline.operators.calendar import DateRange
 from wickline.plans.ingest import scan_daily_files
 from wickline.queries.catalog import all_queries
+from wickline.sources.csv_files import scan_folder
 from wickline.workspace import checkpoint
 
 
@@ -88,10 +89,39 @@ def test_stored_file_texts_are_scanned_once(plan_of, name, monkeypatch):
     assert len(re.findall("ReadSchema: .*file_text", plan_of(name))) == 1
 
 
-def test_files_outside_a_date_range_are_never_opened(spark, tmp_path):
+@pytest.mark.parametrize(
+    "name",
+    [
+        "scan_csv_only",
+        "scan_bars_csv",
+        "scan_labelled_csv",
+        "sink_labelled_csv",
+        "label_bar_files",
+        "event_chart_data",
+        "event_detail_data",
+        "signal_overview",
+        "render_event_charts",
+        "render_signal_charts",
+    ],
+)
+def test_folders_are_read_by_spark_without_python_or_a_shuffle(plan_of, name, monkeypatch):
+    def stop_with_scan(*arguments):
+        raise InterruptedError(scan_folder(*arguments))
+
+    for module in ("queries.files", "plans.labelling", "plans.chart_data", "plans.chart_images"):
+        monkeypatch.setattr(f"wickline.{module}.scan_folder", stop_with_scan)
+    with pytest.raises(InterruptedError) as stop:
+        plan_of(name)
+    plan = plan_of(stop.value.args[0])
+    assert "Scan binaryFile" in plan and not re.search("Python|Arrow|Exchange", plan)
+
+
+def test_files_outside_a_date_range_are_pruned_by_the_scan_and_never_opened(spark, tmp_path, capsys):
     unwanted = tmp_path / "sec_bhavdata_full_01022024.csv"
     for path in (unwanted, tmp_path / "sec_bhavdata_full_02012024.csv"):
         path.write_text("SYMBOL\n")
     scan = scan_daily_files(spark, str(tmp_path), DateRange.parse("01012024", "01022024"))
     unwanted.unlink()
     assert [row.file_path for row in scan.collect()] == ["sec_bhavdata_full_02012024.csv"]
+    scan.explain()
+    assert re.search(r"FileScan binaryFile .*DataFilters: .*file_name#", capsys.readouterr().out)

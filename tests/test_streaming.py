@@ -2,7 +2,11 @@
 
 import os
 import random
+import re
+from datetime import datetime
+from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -21,14 +25,14 @@ from tests.builders import (
 )
 from tests.comparing import assert_matches_sql, assert_same_rows, duckdb_over
 from tests.stopping import stopped_at
+from wickline.operators.cleaning import judge_quotes
 from wickline.queries.catalog import stated_sql
-from wickline.sources.outputs import Table
+from wickline.sources.partitions import open_table
 from wickline.streaming import events, quotes, trades
 from wickline.streaming.landing import Landing, replay_table
 
-# For each job: how to start and read it, its input, and the table at whose write it is stopped.
+# For each job that revises a table: how to start and read it, its input, and the table at whose write it is stopped.
 JOBS = {
-    "stream_ingest": (quotes.start_ingest, quotes.read_history, "daily_quotes", "history"),
     "stream_latest_quotes": (quotes.start_snapshot, quotes.read_snapshot, "daily_quotes", "snapshot"),
     "stream_feed_monitor": (quotes.start_monitor, quotes.read_monitor, "daily_quotes", "monitor"),
     "stream_label_bars": (events.start_labelling, events.read_events, "bar_history", "events"),
@@ -48,7 +52,7 @@ class Feed:
     def land(self, rows) -> None:
         self.files += 1
         write_parquet(self.folder / f"{self.files}.parquet", self.table, rows)
-        self.start(self.spark, Landing(str(self.folder), compact_beyond=1), self.output).awaitTermination()
+        self.start(self.spark, Landing(str(self.folder)), self.output).awaitTermination()
 
 
 @pytest.mark.parametrize("name", JOBS)
@@ -64,15 +68,51 @@ def test_shuffled_batches_with_a_stop_give_the_stated_result(spark, awkward_dir,
 
     database = duckdb_over(awkward_dir)
     assert_matches_sql(read(spark, output).toArrow(), database, stated_sql()[name])
-    if name == "stream_ingest":
-        rejected = Table(spark, f"{output}/rejected").read().select("quote_id", "source_file", "reason", "raw_value")
-        assert_matches_sql(rejected.toArrow(), database, stated_sql()["scan_quarantine"])
     if name == "stream_intraday_bars":
         total = len({row["trade_id"] for row in rows if (row["price"] or 0) > 0 and (row["quantity"] or 0) > 0})
         in_candles = sum(row.trade_count for row in read(spark, output).collect())
         assert 0 < trades.read_late_trades(spark, output).count() == total - in_candles
 
 
+def test_sparks_own_sink_ingests_exactly_once_across_a_stop(spark, awkward_dir, output, capsys):
+    rows = pq.read_table(f"{awkward_dir}/daily_quotes.parquet").to_pylist()
+    random.Random(1).shuffle(rows)
+    feed = Feed(spark, quotes.start_ingest, "daily_quotes", output)
+    feed.land(rows[160:])
+    before = quotes.read_history(spark, output).collect()
+
+    def judge_and_fail(arriving):
+        return judge_quotes(arriving).where(f"assert_true(quote_id != {rows[159]['quote_id']}, 'stopped') IS NULL")
+
+    with mock.patch.object(quotes, "judge_quotes", judge_and_fail), pytest.raises(Exception, match="stopped"):
+        feed.land(rows[10:160])
+    Path(output, "rows/kept_in=history/part-00000.parquet").write_text("half a file, made up for the test")
+    assert_same_rows(quotes.read_history(spark, output).collect(), before)
+    feed.land(rows[:10])
+
+    database = duckdb_over(awkward_dir)
+    assert_matches_sql(quotes.read_history(spark, output).toArrow(), database, stated_sql()["stream_ingest"])
+    rejected = quotes.read_rejected(spark, output).select("quote_id", "source_file", "reason", "raw_value")
+    assert_matches_sql(rejected.toArrow(), database, stated_sql()["scan_quarantine"])
+    quotes.read_history(spark, output).explain("formatted")
+    assert re.search(r"MetadataLogFileIndex.*\nPartitionFilters: .*= history", capsys.readouterr().out)
+
+
+def test_old_trades_leave_the_state_and_still_count_once(spark, output):
+    def trade(number: int) -> dict:
+        time = datetime(2024, 1, 1 + 10 * number, 10)
+        return dict(trade_id=number, symbol="A", traded_at=time, received_at=time, price=Decimal(5), quantity=1)
+
+    folder = Path(output).with_name("landing")
+    for second, numbers in enumerate([(0, 1), (1, 2), (0, 1, 2)]):
+        write_parquet(folder / f"{second}.parquet", "trade_prints", map(trade, numbers))
+        os.utime(folder / f"{second}.parquet", (1_700_000_000 + second,) * 2)
+    query = trades.start_candles(spark, Landing(str(folder), files_per_batch=1), output)
+    query.awaitTermination()
+    assert [row.trade_count for row in trades.read_candles(spark, output).collect()] == [1, 1, 1]
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 1
+
+
 def test_daily_csv_files_are_ingested_as_they_land(spark, tmp_path, output):
     deliveries = {
         "monday.csv": exchange_text([quote_row("B", day(0), low_price="-"), quote_row("A", day(0))]),
@@ -86,9 +126,9 @@ def test_daily_csv_files_are_ingested_as_they_land(spark, tmp_path, output):
         quotes.start_file_ingest(spark, Landing(folder), output).awaitTermination()
     history = quotes.read_history(spark, output).select("symbol", "close_price", "source_file")
     assert_same_rows(history.collect(), [("A", 102, "monday.csv"), ("B", 102, "monday.csv")])
-    reasons = sorted(row.reason.partition(":")[0] for row in Table(spark, f"{output}/rejected").read().collect())
+    reasons = sorted(row.reason.partition(":")[0] for row in quotes.read_rejected(spark, output).collect())
     assert reasons == ["bad_low", "missing columns"]
-    passed_over = Table(spark, f"{output}/passed_over").read()
+    passed_over = open_table(spark, f"{output}/passed_over")
     assert sorted(row.file_path for row in passed_over.collect()) == ["_hidden.csv", "empty.csv"]
 
 

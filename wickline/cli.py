@@ -20,6 +20,7 @@ from wickline.plans import (
     chart_data,
     chart_images,
     chart_library,
+    csv_histories,
     download,
     end_to_end,
     history,
@@ -27,19 +28,14 @@ from wickline.plans import (
     labelling,
 )
 from wickline.queries.catalog import all_queries
-from wickline.schemas import BAR_KEY, require_schema
+from wickline.schemas import require_schema
 from wickline.session import build_session
-from wickline.sources.outputs import Output, Table, replace_table
+from wickline.sources.outputs import Output, replace_table
+from wickline.sources.partitions import open_output, open_table
 from wickline.streaming import events, quotes, trades
 from wickline.streaming.landing import Landing
 
 
-def open_table(spark: SparkSession, path: str) -> DataFrame:
-    """A table that a job wrote, or any other Parquet data."""
-    table = Table(spark, path, BAR_KEY)
-    return table.read() if table.is_versioned() else spark.read.parquet(path)
-
-
 def open_folder(spark: SparkSession, path: str) -> str:
     """The current files of a job's output, or any other folder."""
     output = Output(spark, path)
@@ -88,12 +84,14 @@ JOBS: dict[str, tuple[Callable, Sequence[_Option]]] = {
     "ingest-downloads": (ingest.ingest_downloads, (_table("input", "daily_downloads", "downloads"), *_DATES, _OUTPUT)),
     "ingest-trades": (ingest.ingest_trades, (_table("input", "trade_prints", "single trades"), _OUTPUT)),
     "quarantine": (ingest.separate_quotes, (_QUOTES, _OUTPUT)),
-    "export": (ingest.export_histories, (_ALL_SERIES, _OUTPUT)),
+    "export": (csv_histories.export_histories, (_ALL_SERIES, _OUTPUT)),
+    "roll-up": (csv_histories.roll_up_histories, (_Option("histories", "histories of an ingest or export"), _OUTPUT)),
     "append": (history.append_quotes, (_BARS, _QUOTES, _OUTPUT, _RUN_ID)),
     "merge": (history.merge_quotes, (_BARS, _QUOTES, _OUTPUT, _RUN_ID)),
     "upsert": (history.upsert_quotes, (_BARS, _QUOTES, _OUTPUT, _RUN_ID)),
     "relabel": (history.relabel_quotes, (_BARS, _QUOTES, _OUTPUT, _RUN_ID)),
     "label": (labelling.label_table, (_BARS, _OUTPUT)),
+    "label-as-known": (labelling.label_as_known, (_QUOTES, _OUTPUT)),
     "label-files": (labelling.label_folder, (_FOLDER, _OUTPUT)),
     "label-histories": (labelling.label_histories, (_FOLDER, _OUTPUT)),
     "import-labelled": (labelling.import_labelled_folder, (_FOLDER, _OUTPUT)),
@@ -201,5 +199,5 @@ def _run_query(options: argparse.Namespace) -> None:
 
 def _list_superseded(options: argparse.Namespace) -> None:
     """List the folders of an output that are no longer read, and can be removed."""
-    for folder in Output(build_session(options.master), options.path).superseded_folders():
+    for folder in open_output(build_session(options.master), options.path).superseded_folders():
         print(folder)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 _CELL = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
 _WELL_FORMED_LINE = rf"\A{_CELL}(?:,{_CELL})*+\z"
-# Unicode's line separator. At the start of a quoted cell it says that line feeds and percent signs are escaped.
+# Unicode's line separator. At the start of a cell it says that line feeds and percent signs are escaped.
 # To any other reader it is padding.
 _ESCAPED = "\u2028"
 
@@ -17,15 +17,25 @@ _ESCAPED = "\u2028"
 def split_cells(line: Column) -> Column:
     """The cells of a line, unquoted; null if a quoted cell does not end at its closing quote."""
     cells = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CELL}),"))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(_WELL_FORMED_LINE), F.transform(cells, _unquote)
+    return F.when(~line.contains('"') & ~line.contains(_ESCAPED), F.split(line, ",")).when(
+        line.rlike(_WELL_FORMED_LINE), F.transform(F.transform(cells, _unquote), restore_line_feeds)
     )
 
 
+def escape_line_feeds(text: Column) -> Column:
+    """A text that fits on one line, and from which ``restore_line_feeds`` gives this one back."""
+    escaped = F.concat(F.lit(_ESCAPED), _replace(_replace(text, "%", "%25"), "\n", "%0A"))
+    return F.when(text.contains("\n") | text.startswith(_ESCAPED), escaped).otherwise(text)
+
+
+def restore_line_feeds(text: Column) -> Column:
+    """The text that ``escape_line_feeds`` was given."""
+    restored = _replace(_replace(F.substr(text, F.lit(2)), "%0A", "\n"), "%25", "%")
+    return F.when(text.startswith(_ESCAPED), restored).otherwise(text)
+
+
 def _unquote(cell: Column) -> Column:
-    inside = _replace(F.substring(cell, 2, F.length(cell) - 2), '""', '"')
-    unescaped = _replace(_replace(F.substr(inside, F.lit(2)), "%0A", "\n"), "%25", "%")
-    return F.when(~cell.startswith('"'), cell).when(cell.startswith(f'"{_ESCAPED}'), unescaped).otherwise(inside)
+    return F.when(cell.startswith('"'), _replace(F.substring(cell, 2, F.length(cell) - 2), '""', '"')).otherwise(cell)
 
 
 def join_cells(*texts: Column | str) -> Column:
@@ -43,9 +53,8 @@ def _needs_quotes(text: Column) -> Column:
 
 
 def _quote(text: Column) -> Column:
-    escaped = F.concat(F.lit(_ESCAPED), _replace(_replace(text, "%", "%25"), "\n", "%0A"))
-    one_line = F.when(text.contains("\n") | text.startswith(_ESCAPED), escaped).otherwise(text)
-    return F.when(_needs_quotes(text), F.concat(F.lit('"'), _replace(one_line, '"', '""'), F.lit('"'))).otherwise(text)
+    quoted = F.concat(F.lit('"'), _replace(escape_line_feeds(text), '"', '""'), F.lit('"'))
+    return F.when(_needs_quotes(text), quoted).otherwise(text)
 
 
 def _replace(text: Column, old: str, new: str) -> Column:

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from wickline.functions.cells import lower_case
 
+CSV_ENDING = ".csv"
+
 # Leaves room for a digest and an extension within the 255 bytes that file systems allow.
 _LONGEST_PLAIN_NAME = 200
 _UNSAFE = r"\A[._]|[^A-Za-z0-9 &+,.=@_()-]"
@@ -22,7 +24,7 @@ def file_stem(path: Column | str) -> Column:
 
 def has_csv_extension(path: Column) -> Column:
     """True for names that end in ``.csv``, in lower case."""
-    return path.endswith(".csv")
+    return path.endswith(CSV_ENDING)
 
 
 def safe_file_name(name: Column) -> Column:
@@ -43,8 +45,3 @@ def safe_image_name(name: Column | str) -> Column:
 def history_file_name() -> Column:
     """The CSV file for the row's ``symbol``. Symbols that differ only in case share one."""
     return F.concat(safe_file_name(lower_case("symbol")), F.lit(".csv"))
-
-
-def history_part_path(part: Column | str) -> Column:
-    """A numbered CSV file in the folder for the row's ``symbol``. Symbols that differ only in case share one."""
-    return F.concat(safe_file_name(lower_case("symbol")), F.lit("/part-"), F.lpad(part, 6, "0"), F.lit(".csv"))

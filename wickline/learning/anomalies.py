@@ -11,7 +11,8 @@ from wickline.operators.bars import INCONSISTENT
 from wickline.operators.rows import aggregate, derive
 from wickline.operators.timeline import BY_SYMBOL
 from wickline.schemas import BAR_KEY, BAR_VALUES
-from wickline.sources.outputs import Table, replace_table
+from wickline.sources.outputs import replace_table
+from wickline.sources.partitions import open_table
 from wickline.workspace import checkpoint
 
 _NEIGHBOURS, _WITNESSES = 5, 3
@@ -82,4 +83,4 @@ def learn_anomalies(bars: DataFrame, output: str) -> DataFrame:
 
 def score_with_saved_bands(bars: DataFrame, output: str) -> DataFrame:
     """Score new bars by the bands that an earlier run saved below ``output``. Pass their last month along with them."""
-    return score_bars(bar_traits(bars), Table(bars.sparkSession, f"{output}/bands").read())
+    return score_bars(bar_traits(bars), open_table(bars.sparkSession, f"{output}/bands"))

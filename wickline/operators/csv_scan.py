@@ -15,10 +15,13 @@ from wickline.functions import dates
 from wickline.functions.cells import WHITE_SPACE, cell_value, lower_case
 from wickline.functions.csv_text import split_cells
 from wickline.operators.cleaning import parse_bar_cells, rejection_cases, trim_strings
+from wickline.operators.joins import look_up
 from wickline.operators.rows import aggregate, derive, with_computed_once
+from wickline.operators.timeline import Timeline
 from wickline.schemas import BAR_COLUMNS, EXCHANGE_CELLS, PRICES
+from wickline.workspace import checkpoint
 
-_LINES_PER_STRETCH = 1_000_000
+_BY_SPLIT = Timeline(("file_path",), "split")
 
 
 @dataclass(frozen=True)
@@ -67,15 +70,19 @@ def scan_texts(files: DataFrame, layout: CsvLayout) -> DataFrame:
 
 
 def scan_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
-    """Scan files that are given as ``file_path``, ``line_no`` from 1 and ``line``, and may be of any size."""
-    filled_no = "IF(line != '', line_no, NULL)"
-    headers = aggregate(
-        lines, ["file_path"], header=f"min_by(line, {filled_no})", header_no=f"min({filled_no})", last="max(line_no)"
+    """Scan files of any size that are given in splits, as ``wickline.sources.folders.TextFolder`` describes.
+
+    A first pass sums up each split. From that, each learns its first line's number and its file's header, so that
+    the second pass parses the lines where they are read. Both passes must see the same splits.
+    """
+    splits = _match_header(_describe_splits(lines), layout).drop("header")
+    line_no = "IF(place BETWEEN first AND last, place + shift, raise_error(file_path || ' changed while it was read'))"
+    numbered = derive(look_up(lines, checkpoint(splits), _BY_SPLIT.bar_key, spread_by="place"), line_no=line_no)
+    kept = derive(numbered, line=_line_text("line", "line_no")).where(
+        "line_no = header_no OR (problem IS NULL AND line_no > header_no AND line != '')"
     )
-    # Joining on stretches of lines keeps one huge file from landing in one task.
-    stretches = derive(_match_header(headers, layout), stretch=f"explode(sequence(0, last DIV {_LINES_PER_STRETCH}))")
-    joined = derive(lines, stretch=f"line_no DIV {_LINES_PER_STRETCH}").join(stretches, ["file_path", "stretch"])
-    return _parse_lines(_data_lines(joined.drop("stretch", "last")), layout)
+    marked = derive(kept, line="nullif(line, '')", line_no="nullif(line_no, header_no)")
+    return _parse_lines(marked.select("file_path", "cell_count", "positions", "problem", "line", "line_no"), layout)
 
 
 def valid_lines(scan: DataFrame) -> DataFrame:
@@ -141,6 +148,33 @@ def _match_header(files: DataFrame, layout: CsvLayout) -> DataFrame:
     ).drop("names")
 
 
+def _describe_splits(lines: DataFrame) -> DataFrame:
+    """Each split's ``first`` and ``last`` place, the ``shift`` from those to line numbers, and its file's header."""
+    splits = aggregate(
+        lines,
+        [*_BY_SPLIT.bar_key, "size"],
+        first="min(place)",
+        last="max(place)",
+        bytes="sum(octet_length(line) + 1)",
+        filled="min(IF(line IN ('', '\\r'), NULL, struct(place, line)))",
+    )
+    # The bytes count a line feed after each line but no byte order mark, which has three.
+    lacks_last_feed = f"sum(bytes) {_BY_SPLIT.over_all} - size IN (1, 1 - 3)"
+    described = derive(
+        derive(splits, shift=f"sum(last - first + 1) {_BY_SPLIT.over_past} - last"),
+        header=f"first(filled.line, true) {_BY_SPLIT.over_all}",
+        header_no=f"coalesce(min(filled.place + shift) {_BY_SPLIT.over_all}, 1)",
+        unended_no=f"IF({lacks_last_feed}, max(last + shift) {_BY_SPLIT.over_all}, 0)",
+    )
+    return derive(described, header=_line_text("header", "header_no")).drop("size", "bytes", "filled")
+
+
+def _line_text(line: str, number: str) -> str:
+    """The SQL for a line without the carriage return that stood before its line feed, if it had one."""
+    has_return = f"endswith({line}, '\\r') AND {number} != unended_no"
+    return f"IF({has_return}, regexp_replace({line}, r'\\r\\z', ''), make_valid_utf8({line}))"
+
+
 def _lines_of_texts(files: DataFrame, layout: CsvLayout) -> DataFrame:
     matched = derive(_match_header(_with_header(files), layout), header_no="array_position(lines, header)")
     exploded = matched.selectExpr("*", "posexplode(IF(problem IS NULL, lines, array(''))) AS (place, line)")

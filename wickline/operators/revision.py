@@ -10,49 +10,47 @@ from pyspark.sql import DataFrame
 from wickline.operators.context import Span
 from wickline.operators.rows import aggregate, derive
 from wickline.operators.timeline import BY_SYMBOL, Timeline
-from wickline.sources.outputs import FULL, Table
+from wickline.sources.outputs import Version
+from wickline.sources.partitions import MONTH, Partitioned
 from wickline.workspace import checkpoint
 
-MONTH = "string(trunc(trade_date, 'month'))"
 _BY_MONTH = Timeline(("symbol",), "month")
+_DAYS = "trading_days"
 
 
-def months_of(rows: DataFrame, day: str = "trade_date") -> list[str]:
-    """The first day of each month that the rows have a date in. The calendar bounds their number."""
-    return [row[0] for row in rows.selectExpr(f"string(trunc({day}, 'month'))").distinct().collect()]
+def keep_trading_days(history: Partitioned, version: Version) -> None:
+    """Finish a write to a history by putting the table of days beside it, so that the two are never out of step."""
+    days = _bar_days(history.changes(version))
+    if history.exists():
+        days = days.unionByName(_stored_days(history))
+    aggregate(days, _BY_MONTH.bar_key, days="bit_or(days)").write.parquet(f"{version.folder}/{_DAYS}")
 
 
-def rows_near_changes(history: Table, changes: DataFrame, span: Span) -> DataFrame:
-    """The stored rows, with their versions, needed to recompute every result whose ``span`` holds a changed bar.
+def rows_near_changes(history: Partitioned, changes: DataFrame, span: Span) -> DataFrame:
+    """The stored rows needed to recompute every result whose ``span`` holds a changed bar.
 
-    ``changes`` has the keys of those bars, which may or may not be stored yet.
+    ``changes`` has the keys of those bars, which may or may not be stored yet. The history must ``keep_trading_days``.
     """
     days = derive(_stored_days(history), changed="false").unionByName(derive(_bar_days(changes), changed="true"))
     reached = checkpoint(_months_within_reach(days, span.before + span.after))
-    rows = history.read(with_version=True, months=months_of(reached, "month"))
-    dated = derive(rows, month="trunc(trade_date, 'month')")
-    return dated.join(reached, list(_BY_MONTH.bar_key), "left_semi").drop("month")
+    rows = history.read().where(MONTH.among(MONTH.of(reached.withColumnRenamed("month", "trade_date"))))
+    return rows.join(reached, list(_BY_MONTH.bar_key), "left_semi").drop("month")
 
 
-def affected_bars(bars: DataFrame, span: Span) -> DataFrame:
+def affected_bars(bars: DataFrame, span: Span, timeline: Timeline = BY_SYMBOL) -> DataFrame:
     """Of one row per bar, those with a ``changed`` bar within their ``span``."""
-    reached = derive(bars, _affected=f"bool_or(changed) {BY_SYMBOL.over_rows(-span.before, span.after)}")
+    reached = derive(bars, _affected=f"bool_or(changed) {timeline.over_rows(-span.before, span.after)}")
     return reached.where("_affected").drop("_affected")
 
 
 def _bar_days(bars: DataFrame) -> DataFrame:
     """Each bar's symbol and month, with its day as one bit of ``days``."""
-    return bars.selectExpr("symbol", "trunc(trade_date, 'month') AS month", "shiftleft(1L, day(trade_date)) AS days")
+    return bars.selectExpr("symbol", f"{MONTH.start} AS month", "shiftleft(1L, day(trade_date)) AS days")
 
 
-def _stored_days(history: Table) -> DataFrame:
-    """The table of days, after adding the history's versions that it lacks. No stop can put the two out of step."""
-    table = Table(history.spark, f"{history.path}_days")
-    for version in history.live_versions():
-        if not table.find(token := f"of-{version.number}"):
-            days = aggregate(_bar_days(history.read_version(version)), _BY_MONTH.bar_key, days="bit_or(days)")
-            (table.replace if version.kind == FULL else table.append)(days, token)
-    return table.read()
+def _stored_days(history: Partitioned) -> DataFrame:
+    reader = history.spark.read.schema("symbol string, month date, days long")
+    return reader.parquet(f"{history.current_folder()}/{_DAYS}")
 
 
 def _months_within_reach(days: DataFrame, reach: int) -> DataFrame:

@@ -13,7 +13,7 @@ from wickline.operators.patterns import with_labels
 from wickline.operators.rows import content_digest, first_per_key
 from wickline.plans.reporting import quarantine
 from wickline.schemas import BAR_COLUMNS, BAR_KEY, require_schema
-from wickline.sources.outputs import Table
+from wickline.sources.outputs import Output, replace_table
 from wickline.workspace import cached, run_together
 
 
@@ -32,10 +32,9 @@ def run_all_stages(
     token = f"run-{run_id or _name_run(quotes, history, registry)}"
 
     def stage(name: str, rows: DataFrame) -> DataFrame:
-        table = Table(spark, f"{output}/{name}")
-        return table.read_version(table.replace(rows, token))
+        return replace_table(rows, f"{output}/{name}", token)
 
-    with cached(judged, eager=not Table(spark, f"{output}/bars").find(token)):
+    with cached(judged, eager=not Output(spark, f"{output}/bars").find(token)):
         bars, *_ = run_together(
             spark,
             lambda: stage("bars", _combine(history, filter_series(accepted_quotes(judged)))),

@@ -1,8 +1,8 @@
 """Jobs that bring a stored bar table up to date with new exchange rows.
 
 Each job keeps its table in ``output/history`` and creates it from the ``stored`` rows if it is absent.
-A load compares its rows only with the stored bars of the same months, writes only what it changes, as one
-atomic version, and adds its invalid rows to ``output/rejected``. ``load_id`` names the load: running it
+A load compares its rows only with the stored bars of the same months, writes anew only the months that it changes,
+all or none of them, and adds its invalid rows to ``output/rejected``. ``load_id`` names the load: running it
 again under the same id changes nothing and gives the same report. Without one, a load is named after its rows,
 so a rerun is safe by default; to apply the same rows a second time, give a new id.
 """
@@ -19,11 +19,11 @@ from wickline.operators.cleaning import accepted_quotes, filter_series, judge_qu
 from wickline.operators.context import Span
 from wickline.operators.detectors import BUILT_IN, Registry, longest_lookback
 from wickline.operators.patterns import with_labels
-from wickline.operators.revision import MONTH, affected_bars, months_of, rows_near_changes
+from wickline.operators.revision import affected_bars, keep_trading_days, rows_near_changes
 from wickline.operators.rows import aggregate, content_digest, derive, last_per_key
 from wickline.plans.reporting import add_to_quarantine
 from wickline.schemas import BAR_COLUMNS, BAR_KEY, BAR_VALUES
-from wickline.sources.outputs import Table
+from wickline.sources.partitions import MONTH, Partitioned, replaced_by
 from wickline.workspace import cached, checkpoint, run_together
 
 _VALUES = f"struct({', '.join(BAR_VALUES)})"
@@ -33,15 +33,15 @@ _VALUES = f"struct({', '.join(BAR_VALUES)})"
 class _Load:
     """The target table, the token of a load's writes, and its valid equity rows."""
 
-    table: Table
+    table: Partitioned
     token: str
     rows: DataFrame
 
 
 @contextmanager
-def _loading(initial: DataFrame, quotes: DataFrame, output: str, load_id: str | None) -> Iterator[_Load]:
+def _loading(initial: DataFrame, quotes: DataFrame, output: str, load_id: str | None, **options) -> Iterator[_Load]:
     """What all loads start with: create the table if it is absent, parse the quotes once, quarantine bad ones."""
-    table = Table(quotes.sparkSession, f"{output}/history", BAR_KEY, by_month=True)
+    table = Partitioned(quotes.sparkSession, f"{output}/history", **options)
     with cached(judge_quotes(quotes), eager=False) as judged:
 
         def name_and_quarantine() -> str:
@@ -49,7 +49,7 @@ def _loading(initial: DataFrame, quotes: DataFrame, output: str, load_id: str |
             add_to_quarantine(rejected_quotes(judged), f"{output}/rejected", token)
             return token
 
-        token, _ = run_together(table.spark, name_and_quarantine, lambda: table.exists() or table.replace(initial))
+        token, _ = run_together(table.spark, name_and_quarantine, lambda: table.exists() or table.create(initial))
         yield _Load(table, token, filter_series(accepted_quotes(judged)).select(*BAR_COLUMNS, "quote_id"))
 
 
@@ -57,8 +57,9 @@ def append_quotes(stored: DataFrame, quotes: DataFrame, output: str, load_id: st
     """Append the valid equity rows as they are, duplicates included, and return the table as read back."""
     initial = stored.selectExpr("'history' AS origin", "row_id AS source_id", *BAR_COLUMNS)
     with _loading(initial, quotes, output, load_id) as load:
-        load.table.append(load.rows.selectExpr("'feed' AS origin", "quote_id AS source_id", *BAR_COLUMNS), load.token)
-    return load.table.read()
+        added = load.rows.selectExpr("'feed' AS origin", "quote_id AS source_id", *BAR_COLUMNS)
+        load.table.update(added, token=load.token)
+    return load.table.read().drop(MONTH.column)
 
 
 def merge_quotes(stored: DataFrame, quotes: DataFrame, output: str, load_id: str | None = None) -> DataFrame:
@@ -69,16 +70,15 @@ def merge_quotes(stored: DataFrame, quotes: DataFrame, output: str, load_id: str
     firsts = {name: f"min_by({name}, quote_id)" for name in BAR_VALUES}
     with _loading(stored_bars(stored).select(*BAR_COLUMNS), quotes, output, load_id) as load:
         incoming = checkpoint(aggregate(load.rows, [*BAR_KEY, "series"], **firsts, offered="count(*)"))
-    months = months_of(incoming)
-    absent = incoming.join(load.table.read(months=months), list(BAR_KEY), "left_anti")
-    version = load.table.append(absent.selectExpr(*BAR_COLUMNS, "offered - 1 AS skipped_rows"), load.token)
-
-    in_months = F.expr(MONTH).isin(months)
-    contested = load.table.read(before=version, months=months).where(in_months)
-    offers = contested.join(incoming.select(*BAR_KEY, "offered"), list(BAR_KEY), "left")
-    offers = offers.unionByName(load.table.read(before=version).where(~in_months), allowMissingColumns=True)
-    kept = derive(offers, action="'kept'", skipped_rows="coalesce(offered, 0)").drop("offered")
-    inserted = derive(load.table.read_version(version), action="'inserted'")
+    months = MONTH.of(incoming)
+    absent = incoming.join(load.table.read_periods(months), list(BAR_KEY), "left_anti")
+    version = load.table.update(absent.selectExpr(*BAR_COLUMNS, "offered - 1 AS skipped_rows"), token=load.token)
+
+    earlier = load.table.read(load.table.current(before=version))
+    offers = earlier.where(MONTH.among(months)).join(incoming.select(*BAR_KEY, "offered"), list(BAR_KEY), "left")
+    offers = offers.unionByName(earlier.where(~MONTH.among(months)), allowMissingColumns=True)
+    kept = derive(offers, action="'kept'", skipped_rows="coalesce(offered, 0)").drop("offered", MONTH.column)
+    inserted = derive(load.table.changes(version), action="'inserted'")
     return kept.unionByName(inserted).select(*BAR_KEY, *BAR_VALUES, "action", "skipped_rows")
 
 
@@ -88,16 +88,16 @@ def upsert_quotes(stored: DataFrame, quotes: DataFrame, output: str, load_id: st
     Returns the table with each bar's ``action``, inserted, updated or unchanged, and its ``old_close``.
     """
     with _loading(stored_bars(stored).select(*BAR_COLUMNS), quotes, output, load_id) as load:
-        current = load.table.read(months=months_of(load.rows)).selectExpr(*BAR_KEY, f"{_VALUES} AS old")
+        current = load.table.read_periods(MONTH.of(load.rows)).selectExpr(*BAR_KEY, f"{_VALUES} AS old")
         compared = _latest_bars(load.rows).join(current, list(BAR_KEY), "left")
         differing = compared.where(f"NOT old <=> {_VALUES}").selectExpr(
             *BAR_COLUMNS, "IF(old IS NULL, 'inserted', 'updated') AS action", "old.close_price AS old_close"
         )
-        version = load.table.upsert(differing, load.token)
+        version = load.table.update(differing, replaced_by(BAR_KEY), load.token)
 
-    changes = load.table.read_version(version)
-    updates = changes.where("action = 'updated'")
-    untouched = load.table.read(before=version).join(updates, list(BAR_KEY), "left_anti")
+    changes = load.table.changes(version)
+    earlier = load.table.read(load.table.current(before=version)).drop(MONTH.column)
+    untouched = earlier.join(changes.where("action = 'updated'"), list(BAR_KEY), "left_anti")
     report = changes.unionByName(derive(untouched, action="'unchanged'", old_close="close_price"))
     return report.select(*BAR_KEY, *BAR_VALUES, "action", "old_close")
 
@@ -111,7 +111,7 @@ def relabel_quotes(
     everything anew. Returns the bars that were ``added`` or ``relabelled``, with both labels.
     """
     labelled = with_labels(stored_bars(stored), registry=registry).select(*BAR_COLUMNS, "patterns")
-    with _loading(labelled, quotes, output, load_id) as load:
+    with _loading(labelled, quotes, output, load_id, finish=keep_trading_days) as load:
         incoming = derive(checkpoint(_latest_bars(load.rows)), changed="true")
 
     span = Span(before=longest_lookback(registry), after=0)
@@ -127,9 +127,10 @@ def relabel_quotes(
     change = "CASE WHEN old IS NULL THEN 'added' WHEN old_patterns != patterns THEN 'relabelled' END"
     revised = derive(affected_bars(with_labels(bars, registry=registry), span), change=change)
     differing = revised.where(f"change IS NOT NULL OR old != {_VALUES}")
-    version = load.table.upsert(differing.select(*BAR_COLUMNS, "patterns", "change", "old_patterns"), load.token)
+    changes = differing.select(*BAR_COLUMNS, "patterns", "change", "old_patterns")
+    version = load.table.update(changes, replaced_by(BAR_KEY), load.token)
 
-    report = load.table.read_version(version).where("change IS NOT NULL")
+    report = load.table.changes(version).where("change IS NOT NULL")
     return report.selectExpr(*BAR_KEY, "change", "old_patterns", "patterns AS new_patterns")
 
 

@@ -3,26 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickline.functions.cells import lower_case
 from wickline.functions.dates import daily_file_date
-from wickline.functions.paths import base_name, history_part_path
+from wickline.functions.paths import base_name
 from wickline.operators.audits import DOWNLOAD_KEY, day_statuses, download_statuses, scan_downloads
 from wickline.operators.calendar import DateRange
 from wickline.operators.cleaning import EQUITY_SERIES, accepted_quotes, filter_series, judge_quotes, rejected_quotes
-from wickline.operators.csv_scan import BAR_FILE, EXCHANGE_FILE, file_report, rejected_lines, valid_lines
-from wickline.operators.joins import look_up
-from wickline.operators.revision import months_of
-from wickline.operators.rows import aggregate, derive, first_per_key
+from wickline.operators.csv_scan import EXCHANGE_FILE, file_report, rejected_lines, valid_lines
+from wickline.operators.rows import aggregate, first_per_key
 from wickline.operators.trades import clean_trades, daily_bars
+from wickline.plans.csv_histories import append_to_histories
 from wickline.plans.reporting import quarantine, run_on_scan, write_report
 from wickline.schemas import BAR_COLUMNS, BAR_KEY
-from wickline.sources.csv_files import bar_line, scan_folder, write_lines
-from wickline.sources.outputs import Output, Table, replace_table
-from wickline.sources.storage import Storage
-from wickline.workspace import cached, checkpoint, run_together
-
-# Marks a load whose bars have all reached the CSV histories.
-_EXPORTED_MARKER = "_EXPORTED"
+from wickline.sources.csv_files import scan_folder
+from wickline.sources.histories import read_histories
+from wickline.sources.outputs import replace_table
+from wickline.workspace import cached, run_together
 
 
 def ingest_daily_files(spark: SparkSession, start: str, end: str, landing: str, output: str) -> DataFrame:
@@ -34,35 +29,27 @@ def load_daily_files(spark: SparkSession, start: str, end: str, landing: str, ou
     """Append the equity bars of a range's daily files to one CSV history per symbol in ``output/histories``.
 
     ``start`` and ``end`` are DDMMYYYY; the end and weekends are left out. Of several rows for a bar the
-    first to arrive counts. A history is a folder, to which each load adds one part. Bars that were loaded
-    before are recognised in the same months of the table ``output/bars`` and skipped, so a load never reads
-    old lines, and a rerun or a restart adds no row twice. ``output/days`` shows the days whose file was
-    missing or unreadable. Returns the folder of the histories.
+    first to arrive counts. A history is a folder with one part per month. Bars that were loaded before are
+    skipped, a load touches only its own months, and a rerun or a restart adds no row twice. ``output/days`` shows
+    the days whose file was missing or unreadable. Returns the histories' current folder.
     """
     days = DateRange.parse(start, end)
-    histories = f"{output}/histories"
     not_loaded = "status IN ('missing', 'unreadable')"
 
-    def load(scan: DataFrame) -> None:
-        run_together(
+    def load(scan: DataFrame) -> str:
+        folder, _ = run_together(
             spark,
-            lambda: _append_to_histories(_first_arrivals(scan), f"{output}/bars", histories),
+            lambda: append_to_histories(_first_arrivals(scan), f"{output}/histories"),
             lambda: write_report(_day_report(scan, days), f"{output}/days", "days not loaded", not_loaded),
         )
+        return folder
 
-    run_on_scan(scan_daily_files(spark, landing, days), output, load)
-    return histories
+    return run_on_scan(scan_daily_files(spark, landing, days), output, load)
 
 
 def scan_daily_files(spark: SparkSession, landing: str, days: DateRange) -> DataFrame:
-    """Scan the files of a range's trading days, at any depth. Other files are not opened."""
-    return scan_folder(spark, landing, EXCHANGE_FILE, lambda path: days.has_trading_file(base_name(path)))
-
-
-def read_histories(spark: SparkSession, folder: str) -> DataFrame:
-    """The bars in a folder of per-symbol histories, with the ``symbol_key`` that names their history."""
-    lines = valid_lines(scan_folder(spark, folder, BAR_FILE))
-    return lines.select(lower_case("symbol").alias("symbol_key"), *BAR_COLUMNS)
+    """Scan the files of a range's trading days, at any depth. Spark prunes the others by name, unopened."""
+    return scan_folder(spark, landing, EXCHANGE_FILE, chosen=days.has_trading_file(F.col("file_name")))
 
 
 def ingest_downloads(downloads: DataFrame, start: str, end: str, output: str) -> DataFrame:
@@ -103,33 +90,6 @@ def separate_quotes(quotes: DataFrame, output: str) -> tuple[DataFrame, DataFram
     return accepted, rejected
 
 
-def export_histories(rows: DataFrame, output: str, row_id: str = "quote_id", rows_per_file: int = 250_000) -> str:
-    """Export bars, repeats included, as one date-ordered CSV history per lower-cased symbol.
-
-    Whatever its size, a history is a folder of parts that follow each other, from ``name/part-000000.csv`` on.
-    Each has about ``rows_per_file`` rows at most. A rerun replaces the export. Returns its folder.
-    """
-    keyed = checkpoint(rows.select(lower_case("symbol").alias("symbol_key"), *BAR_COLUMNS, row_id))
-    parts = _assign_parts(keyed, row_id, rows_per_file)
-    with Output(rows.sparkSession, output).writing() as version:
-        _write_parts(parts, version.folder, row_id)
-    return version.folder
-
-
-def _assign_parts(keyed: DataFrame, row_id: str, rows_per_file: int) -> DataFrame:
-    """Add each row's ``part`` of its history. A date with many rows is spread over the parts it covers."""
-    long_histories = keyed.groupBy("symbol_key").count().where(f"count > {rows_per_file}")
-    if long_histories.isEmpty():
-        return derive(keyed, part="0")
-    days = aggregate(keyed, ["symbol_key", "trade_date"], day_rows="count(*)")
-    placed = derive(
-        days.join(long_histories, "symbol_key", "left_semi"),
-        rows_before="sum(day_rows) OVER (PARTITION BY symbol_key ORDER BY trade_date) - day_rows",
-    )
-    dated = look_up(keyed, checkpoint(placed), ["symbol_key", "trade_date"], spread_by=row_id)
-    return derive(dated, part=f"coalesce(rows_before + pmod(xxhash64({row_id}), day_rows), 0) DIV {rows_per_file}")
-
-
 def _first_arrivals(scan: DataFrame) -> DataFrame:
     """One equity bar per symbol and date. Files without ``QUOTE_ID`` count as arriving in date order."""
     lines = filter_series(valid_lines(scan))
@@ -146,23 +106,3 @@ def _day_report(scan: DataFrame, days: DateRange) -> DataFrame:
     files = file_report(scan).withColumn("file_date", daily_file_date(base_name("file_path")))
     counts = aggregate(files, ["file_date"], row_count="sum(data_lines)", valid_rows="sum(valid_lines)")
     return day_statuses(counts, days)
-
-
-def _append_to_histories(bars: DataFrame, table_path: str, folder: str) -> None:
-    """The new bars become one atomic version of the table, whose number names their parts.
-
-    A restart therefore writes the parts of a stopped load again under the same names.
-    """
-    table, storage = Table(bars.sparkSession, table_path, by_month=True), Storage(bars.sparkSession)
-    if table.exists():
-        bars = bars.join(table.read(months=months_of(bars)), list(BAR_KEY), "left_anti")
-    table.append(bars.select(*BAR_COLUMNS))
-    for version in table.live_versions():
-        if not storage.exists(marker := f"{version.folder}/{_EXPORTED_MARKER}"):
-            _write_parts(derive(table.read_version(version), part=str(version.number)), folder, "symbol")
-            storage.touch(marker)
-
-
-def _write_parts(bars: DataFrame, folder: str, tie_breaker: str) -> None:
-    lines = bars.withColumns({"file_path": history_part_path("part"), "content": bar_line(BAR_FILE)})
-    write_lines(lines, folder, BAR_FILE, ["trade_date", tie_breaker])

@@ -3,17 +3,20 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickline.functions.paths import has_csv_extension
+from wickline.functions.paths import CSV_ENDING
 from wickline.operators.bars import as_history, decode_patterns, stored_bars_in_order, unusable_rows
+from wickline.operators.cleaning import accepted_quotes, filter_series, judge_quotes, rejected_quotes
 from wickline.operators.csv_scan import BAR_FILE, LABELLED_FILE, scanned_files, valid_lines
 from wickline.operators.detectors import BUILT_IN, Registry
 from wickline.operators.patterns import with_labels
+from wickline.operators.point_in_time import label_versions
 from wickline.operators.timeline import BY_FILE
 from wickline.plans.reporting import file_bars, quarantine, run_on_scan
-from wickline.schemas import BAR_COLUMNS
+from wickline.schemas import BAR_COLUMNS, require_schema
 from wickline.sources.csv_files import bar_line, scan_folder, write_lines
+from wickline.sources.histories import HISTORY
 from wickline.sources.outputs import Output, replace_table
-from wickline.workspace import run_together
+from wickline.workspace import cached, run_together
 
 
 def label_table(rows: DataFrame, output: str, registry: Registry = BUILT_IN) -> DataFrame:
@@ -31,6 +34,22 @@ def label_table(rows: DataFrame, output: str, registry: Registry = BUILT_IN) ->
     return result
 
 
+def label_as_known(quotes: DataFrame, output: str, registry: Registry = BUILT_IN) -> DataFrame:
+    """Write every version of each equity bar's signals, with the period in which it held, to ``output/versions``.
+
+    A study that reads these as of each day cannot use a correction before it arrived. Invalid rows go to
+    ``output/rejected``. A rerun replaces both. Returns the versions as read back.
+    """
+    with cached(judge_quotes(require_schema(quotes, "daily_quotes"))) as judged:
+        rows = filter_series(accepted_quotes(judged))
+        versions, _ = run_together(
+            quotes.sparkSession,
+            lambda: replace_table(label_versions(rows, registry), f"{output}/versions"),
+            lambda: quarantine(rejected_quotes(judged), f"{output}/rejected"),
+        )
+    return versions
+
+
 def label_folder(spark: SparkSession, folder: str, output: str, registry: Registry = BUILT_IN) -> str:
     """Write a labelled CSV file for every readable bar file of a folder, under the same relative path.
 
@@ -42,9 +61,10 @@ def label_folder(spark: SparkSession, folder: str, output: str, registry: Regist
 def label_histories(spark: SparkSession, folder: str, output: str, registry: Registry = BUILT_IN) -> str:
     """Write a labelled CSV file for every history that an ingest or an export wrote.
 
-    All parts of ``name/`` are one series, and become ``name.csv``. See ``label_folder``.
+    All parts of ``symbol_key=name/`` are one series, and become ``name.csv``. See ``label_folder``.
     """
-    return _label_series(spark, folder, output, registry, F.regexp_replace("file_path", r"/[^/]*\z", ".csv"))
+    series_path = F.regexp_replace("file_path", rf"\A(?:{HISTORY}=)?(.*)/[^/]*\z", "$1.csv")
+    return _label_series(spark, folder, output, registry, series_path)
 
 
 def _label_series(spark: SparkSession, folder: str, output: str, registry: Registry, series_path: Column) -> str:
@@ -77,4 +97,4 @@ def import_labelled_folder(spark: SparkSession, folder: str, output: str) -> Dat
         bars = decode_patterns(valid_lines(scan)).select("file_path", *BAR_COLUMNS, "patterns")
         return replace_table(bars, f"{output}/bars")
 
-    return run_on_scan(scan_folder(spark, folder, LABELLED_FILE, has_csv_extension), output, load)
+    return run_on_scan(scan_folder(spark, folder, LABELLED_FILE, CSV_ENDING), output, load)

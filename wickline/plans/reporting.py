@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from wickline.operators.csv_scan import file_report, rejected_lines, valid_lines
 from wickline.operators.rows import derive, first_per_key
 from wickline.operators.timeline import BY_FILE
-from wickline.sources.outputs import Table, Version
+from wickline.sources.outputs import append_to_table, replace_table
 from wickline.workspace import cached, run_together
 
 _log = logging.getLogger(__name__)
@@ -19,25 +19,24 @@ Result = TypeVar("Result")
 
 def quarantine(rejected: DataFrame, path: str, token: str | None = None) -> None:
     """Replace a table of rejected rows. They are rebalanced, or each input split would leave a tiny file."""
-    table = Table(rejected.sparkSession, path)
-    _log_count("rejected rows", table, table.replace(rejected.hint("rebalance"), token))
+    _log_count("rejected rows", replace_table(rejected.hint("rebalance"), path, token), path)
 
 
 def add_to_quarantine(rejected: DataFrame, path: str, token: str) -> None:
     """Append the rejected rows of one load or batch to those of the earlier ones."""
-    table = Table(rejected.sparkSession, path)
-    _log_count("rejected rows", table, table.append(rejected.hint("rebalance"), token))
+    _log_count("rejected rows", append_to_table(rejected.hint("rebalance"), path, token), path)
 
 
-def write_report(report: DataFrame, path: str, finding: str, condition: str = "true") -> None:
-    """Replace a report, and log how many of its rows meet the condition of a ``finding``."""
-    table = Table(report.sparkSession, path)
-    _log_count(finding, table, table.replace(report), condition)
+def write_report(report: DataFrame, path: str, finding: str, condition: str = "true") -> DataFrame:
+    """Replace a report, log how many of its rows meet the condition of a ``finding``, and return it as read back."""
+    written = replace_table(report, path)
+    _log_count(finding, written.where(condition), path)
+    return written
 
 
-def _log_count(finding: str, table: Table, version: Version, condition: str = "true") -> None:
-    if _log.isEnabledFor(logging.INFO) and (count := table.read_version(version).where(condition).count()):
-        _log.info("%s: %d, listed in %s", finding, count, version.folder)
+def _log_count(finding: str, rows: DataFrame, path: str) -> None:
+    if _log.isEnabledFor(logging.INFO) and (count := rows.count()):
+        _log.info("%s: %d, listed in %s", finding, count, path)
 
 
 def file_bars(scan: DataFrame) -> DataFrame:

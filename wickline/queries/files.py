@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wickline.functions.paths import has_csv_extension, history_file_name
+from wickline.functions.paths import CSV_ENDING, history_file_name
 from wickline.operators.audits import file_inventory
 from wickline.operators.csv_scan import BAR_FILE, LABELLED_FILE, file_report, header_columns, scan_texts, valid_lines
 from wickline.plans.labelling import import_labelled_folder, label_folder, write_labelled_files
@@ -21,7 +21,7 @@ def scan_recursive(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_csv_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line counts of just the bar files whose names end in ``.csv``."""
     folder = unpacked_folder(spark, data_dir, "symbol_files")
-    report = file_report(scan_folder(spark, folder, BAR_FILE, has_csv_extension))
+    report = file_report(scan_folder(spark, folder, BAR_FILE, CSV_ENDING))
     return report.selectExpr("file_path", "problem IS NULL AS readable", "data_lines", "malformed_lines", "valid_lines")
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickline.functions.paths import base_name
+from wickline.functions.paths import base_name, safe_file_name
 from wickline.operators import audits
 from wickline.operators.bars import gather_histories
 from wickline.operators.calendar import DateRange
@@ -11,13 +11,19 @@ from wickline.operators.cleaning import clean_quotes
 from wickline.operators.csv_scan import valid_lines
 from wickline.operators.rows import aggregate
 from wickline.plans import history, ingest
+from wickline.plans.csv_histories import export_histories, roll_up_histories
 from wickline.plans.end_to_end import run_all_stages
-from wickline.queries.inputs import INGEST_END, INGEST_START, raw_quotes
+from wickline.queries.inputs import INGEST_END, INGEST_START, history_bars, raw_quotes
 from wickline.schemas import BAR_COLUMNS
 from wickline.sources.csv_files import unpack_daily_files
+from wickline.sources.histories import read_histories, write_named_parts
+from wickline.sources.outputs import Output
 from wickline.sources.tables import read_as_stored, read_table, read_text_table
 from wickline.workspace import scratch_folder
 
+# The stored history up to this day came in one load, and each later day in a load of its own.
+BULK_LOAD_END = "2024-01-07"
+
 
 def ingest_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the feed as daily files, load the ingest range into per-symbol histories and read those back."""
@@ -78,7 +84,7 @@ def quotes_to_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def sink_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the feed as one CSV history per symbol, and summarise each history as read back."""
     rows = clean_quotes(raw_quotes(spark, data_dir), series=None)
-    exported = ingest.read_histories(spark, ingest.export_histories(rows, scratch_folder(spark, "export")))
+    exported = read_histories(spark, export_histories(rows, scratch_folder(spark, "export")))
     listings = aggregate(
         exported,
         ["symbol_key", "symbol", "series"],
@@ -99,6 +105,19 @@ def sink_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def compact_histories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lay the stored bars out as one CSV part per history and load, roll each history up and read it back."""
+    folder = scratch_folder(spark, "roll-up")
+    histories = Output(spark, f"{folder}/histories")
+    part = F.expr(f"'load-' || greatest(trade_date, DATE '{BULK_LOAD_END}') || '.csv'")
+    with histories.writing() as version:
+        write_named_parts(history_bars(spark, data_dir), version.folder, part)
+
+    report = roll_up_histories(spark, histories.path, folder).selectExpr("symbol_key AS name", "parts AS parts_before")
+    bars = read_histories(spark, histories.current_folder(), numbered=True)
+    return bars.withColumn("name", safe_file_name(F.col("symbol_key"))).join(report, "name").drop("name")
+
+
 def group_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing of the feed as one record that holds its bars in date order."""
     return gather_histories(clean_quotes(raw_quotes(spark, data_dir), series=None), arrival="quote_id")

@@ -12,7 +12,7 @@ from wickline.operators.rows import first_per_key
 from wickline.operators.splits import label_across_splits, valid_splits
 from wickline.operators.timeline import BY_LISTING
 from wickline.operators.trades import clean_trades, label_long_histories, tick_candles
-from wickline.plans.labelling import label_table
+from wickline.plans.labelling import label_as_known, label_table
 from wickline.queries.inputs import history_bars, raw_quotes
 from wickline.schemas import BAR_KEY, BAR_VALUES
 from wickline.sources.tables import read_as_stored, read_table
@@ -31,6 +31,11 @@ def label_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_table(read_as_stored(spark, data_dir, "bar_history"), scratch_folder(spark, "labels"))
 
 
+def point_in_time_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of the signals of the feed's equity bars, with the period in which it was the known one."""
+    return label_as_known(raw_quotes(spark, data_dir), scratch_folder(spark, "versions"))
+
+
 def pattern_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bar with its 14 signed signals, one column each."""
     signals = with_signals(history_bars(spark, data_dir))

@@ -19,7 +19,10 @@ _SQL_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # The JVM does not compile longer methods, which a large registry of detectors could produce.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Per-symbol files are small. Spark would start a task for every 32 of them, and one to list each folder.
+    "spark.sql.files.openCostInBytes": "512k",
 }
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -27,7 +30,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     chosen = {**_STARTUP_SETTINGS, **(settings or {})}
     builder = SparkSession.builder.appName("wickline").config(map=chosen)
     spark = (builder.master(master) if master else builder).getOrCreate()
-    for name, value in _SQL_DEFAULTS.items():
+    listing_tasks = {_LISTING_TASKS: str(max(2 * spark.sparkContext.defaultParallelism, 16))}
+    for name, value in (_SQL_DEFAULTS | listing_tasks).items():
         if name not in chosen and not spark.sparkContext.getConf().contains(name):
             spark.conf.set(name, value)
     return spark

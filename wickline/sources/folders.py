@@ -1,41 +1,42 @@
-"""Folders of text files, listed and read at any depth by the tasks.
+"""Folders of text files at any depth, read by Spark's own sources so that no file goes missing.
 
-Spark's own file sources list in one process, skip empty files and some names without a word, and pick a codec by
-extension. Here every file can be accounted for, and is read as the bytes it holds whatever its name and size.
+``binaryFile`` reads ordinary files whole, and ``text`` shares large ones among tasks. Both pass over empty and hidden
+files without a word, and ``text`` takes some names for those of compressed files. A plain listing shows which files
+those are, and only their lines come through Python.
 """
 
-import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import islice
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickline.operators.numbering import number_runs
+from wickline.functions.paths import base_name
 from wickline.sources.named_files import PARTIAL_PREFIX, Folder, write_files
 from wickline.sources.outputs import SUCCESS_MARKER
-from wickline.sources.storage import Storage
-from wickline.workspace import checkpoint, ship_with_tasks
+from wickline.sources.storage import WITHOUT_CHECKSUMS, Storage, literally
+from wickline.workspace import checkpoint, session_with, ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_BYTES_PER_TASK = 32 << 20
-_BYTES_PER_OPENING = 32 << 10
+_ROWS_PER_BATCH = 10_000
 _BYTES_PER_BATCH = 4 << 20
-_ENTRIES_PER_BATCH = 10_000
 _ENTRIES = pa.schema({"file_path": pa.string(), "size": pa.int64()})
+# The endings by which Spark's text source picks a codec.
+_CODEC_ENDING = r"(?i)\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
 
 
 @dataclass(frozen=True)
 class TextFolder:
     """The text in a folder, keyed by ``file_path`` relative to it.
 
-    ``files`` holds the ``file_text`` of each ordinary file. Files too large for one task are in ``lines``
-    instead, as ``line_no`` and ``line``; that is None if there are none.
+    ``files`` holds the ``file_text`` of each ordinary or empty file. All others are in ``lines``, which is None if
+    there are none: each ``line`` without its line feed, at a ``place`` of a ``split`` of a file of some ``size``.
     """
 
     files: DataFrame
@@ -47,6 +48,37 @@ def is_unfinished(path: Column) -> Column:
     return path.rlike(rf"(^|/){re.escape(PARTIAL_PREFIX)}[0-9a-f]{{32}}\z")
 
 
+def read_folder(spark: SparkSession, folder: str, ending: str, chosen: Column, whole_file_limit: int) -> TextFolder:
+    """Read the files that have a name with this ``ending``, and are ``chosen`` by ``file_name`` or ``file_path``.
+
+    Spark applies both while it lists the folder, so other files are never opened. An unfinished file has no text.
+    """
+    path, size = F.col("file_path"), F.col("size")
+    is_splittable = (size > whole_file_limit) & ~path.rlike(_CODEC_ENDING)
+    visible = _open(spark, "binaryFile", folder, ending).where(chosen)
+
+    listed = list_files(spark, folder).withColumn("file_name", base_name(path)).where(path.endswith(ending) & chosen)
+    route = (
+        F.when((size == 0) | is_unfinished(path), "no text")
+        .when(F.col("is_visible") & (size <= whole_file_limit), "whole")
+        .when(F.col("is_visible") & is_splittable, "splits")
+        .otherwise("fallback")
+    )
+    compared = listed.join(visible.select(path, F.lit(True).alias("is_visible")).hint("merge"), "file_path", "left")
+    unusual = checkpoint(compared.select(path, size, route.alias("route")).where("route != 'whole'"))
+    routes = unusual.agg(F.collect_set("route")).first()[0]
+
+    whole = visible.where(size <= whole_file_limit).select(path, F.col("content").cast("string").alias("file_text"))
+    without_text = unusual.where("route = 'no text'").select(path)
+    lines = []
+    if "splits" in routes:
+        lines.append(_read_splits(spark, folder, ending, chosen & is_splittable))
+    if "fallback" in routes:
+        lines.append(_read_in_python(unusual.where("route = 'fallback'").select(path, size), folder))
+    files = whole.unionByName(without_text, allowMissingColumns=True) if "no text" in routes else whole
+    return TextFolder(files, reduce(DataFrame.unionByName, lines) if lines else None)
+
+
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``file_path`` and ``size`` of every file, but for the empty marker at the top of a job's output.
 
@@ -60,37 +92,55 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     return files.where(f"file_path != '{SUCCESS_MARKER}' OR size > 0")
 
 
-def read_files(files: DataFrame, folder: str, whole_file_limit: int) -> TextFolder:
-    """Read the files of a folder that are given by ``file_path`` and ``size``. An unfinished one has no text.
-
-    The paths are dealt out before anything is opened, so a subfolder that holds most files is shared by all tasks.
-    """
-    spark, path, size = files.sparkSession, F.col("file_path"), F.col("size")
-    location = Storage(spark).qualify(folder)
-    listed = checkpoint(files.select(path, F.when(is_unfinished(path), 0).otherwise(size).alias("size")))
-    weight, largest = listed.agg(F.sum(size + _BYTES_PER_OPENING), F.max(size)).first()
-    tasks = max(math.ceil((weight or 0) / _BYTES_PER_TASK), spark.sparkContext.defaultParallelism)
-
-    def read(chosen: DataFrame) -> DataFrame:
-        starts = F.sequence(F.lit(0), F.greatest(size - 1, F.lit(0)), F.lit(whole_file_limit))
-        ranges = chosen.withColumn("start", F.explode(starts))
-        ranges = ranges.select(path, "start", F.least(F.col("start") + whole_file_limit, size).alias("end"))
-        ranges = ranges.repartition(tasks, path, "start")
-        contents = ranges.mapInArrow(partial(_read, location=location), "file_path string, start long, content binary")
-        return contents.selectExpr("file_path", "start", "CAST(content AS string) AS file_text")
-
-    whole = read(listed.where(size <= whole_file_limit))
-    has_large_files = (largest or 0) > whole_file_limit
-    lines = _number_lines(read(listed.where(size > whole_file_limit))) if has_large_files else None
-    return TextFolder(whole.drop("start"), lines)
-
-
 def unpack_files(files: DataFrame, folder: str) -> str:
     """Write a table of ``file_path`` and ``file_text`` out as the folder it stands for, and return that."""
     write_files(files.selectExpr("file_path", "file_text AS content"), folder)
     return folder
 
 
+def _open(spark: SparkSession, source: str, folder: str, ending: str) -> DataFrame:
+    """What one of Spark's sources reads from a folder, with each file's path, name and size from its metadata."""
+    root = Storage(spark).qualify(folder)
+    options = {"recursiveFileLookup": True, "lineSep": "\n", "pathGlobFilter": f"*{literally(ending)}"}
+    rows = spark.read.options(**WITHOUT_CHECKSUMS).load(literally(root), source, **options)
+    depth = len(re.findall("/[^/]", urlsplit(re.sub("[?#]", "_", root)).path))
+    below_root = F.regexp_replace("_metadata.file_path", rf"\A[^/]*(//[^/]*)?+(/[^/]+){{{depth}}}/", "")
+    return rows.select(
+        "*",
+        _unescaped(below_root).alias("file_path"),
+        _unescaped(F.col("_metadata.file_name")).alias("file_name"),
+        F.col("_metadata.file_size").alias("size"),
+        F.col("_metadata.file_block_start").alias("split"),
+    )
+
+
+def _unescaped(path: Column) -> Column:
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
+def _read_splits(spark: SparkSession, folder: str, ending: str, chosen: Column) -> DataFrame:
+    # Spark sizes splits by the cores that it has at the time. Pinned, they are the same in every pass over the lines.
+    pinned = session_with(spark, "spark.sql.files.minPartitionNum", spark.sparkContext.defaultParallelism)
+    lines = _open(pinned, "text", folder, ending).where(chosen)
+    return lines.selectExpr("file_path", "size", "split", "monotonically_increasing_id() AS place", "value AS line")
+
+
+def _read_in_python(files: DataFrame, folder: str) -> DataFrame:
+    spark = files.sparkSession
+    read = partial(_stream_lines, location=Storage(spark).qualify(folder))
+    spread = files.repartition(spark.sparkContext.defaultParallelism, "file_path")
+    splits = spread.mapInArrow(read, "file_path string, size long, split long, lines array<binary>")
+    lines = splits.selectExpr("file_path", "size", "split", "posexplode(lines) AS (place, line)")
+    return lines.withColumn("line", F.col("line").cast("string"))
+
+
+def _stream_lines(batches: Iterator[pa.RecordBatch], location: str) -> Iterator[pa.RecordBatch]:
+    source = Folder(location)
+    for file in (file for batch in batches for file in batch.to_pylist()):
+        for split, lines in enumerate(source.read_lines(file["file_path"], _BYTES_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist([{**file, "split": split, "lines": lines}])
+
+
 def _list(batches: Iterator[pa.RecordBatch], location: str, recursive: bool) -> Iterator[pa.RecordBatch]:
     """Pass files on, and replace each folder by what is in it."""
     source = Folder(location)
@@ -103,25 +153,5 @@ def _list(batches: Iterator[pa.RecordBatch], location: str, recursive: bool) ->
         yield batch.drop_null().cast(_ENTRIES)
         subfolders = batch["file_path"].filter(batch["size"].is_null()).to_pylist()
         entries = (entry for subfolder in subfolders for entry in inside(subfolder))
-        while some := list(islice(entries, _ENTRIES_PER_BATCH)):
+        while some := list(islice(entries, _ROWS_PER_BATCH)):
             yield pa.record_batch(list(map(list, zip(*some))), schema=_ENTRIES)
-
-
-def _read(batches: Iterator[pa.RecordBatch], location: str) -> Iterator[pa.RecordBatch]:
-    source = Folder(location)
-    for batch in batches:
-        contents, held = [], 0
-        for count, byte_range in enumerate(zip(*batch.to_pydict().values()), 1):
-            contents.append(source.read_lines(*byte_range))
-            held += len(contents[-1])
-            if held >= _BYTES_PER_BATCH or count == len(batch):
-                yield batch[count - len(contents) : count].set_column(2, "content", pa.array(contents))
-                contents, held = [], 0
-
-
-def _number_lines(pieces: DataFrame) -> DataFrame:
-    text = F.when(F.col("start") == 0, F.regexp_replace("file_text", r"\A\x{FEFF}", "")).otherwise(F.col("file_text"))
-    line = F.explode(F.split(F.regexp_replace(text, r"\r?\n\z", ""), r"\r?\n"))
-    lines = pieces.where("file_text != ''").select("file_path", "start", line.alias("line"))
-    numbered = number_runs(lines, ["file_path"], F.col("start"), "line_index")
-    return numbered.selectExpr("file_path", "line_index + 1 AS line_no", "line")

@@ -8,6 +8,7 @@ import io
 import posixpath
 import re
 import uuid
+from codecs import BOM_UTF8
 from collections.abc import Iterable, Iterator
 from itertools import chain, groupby, pairwise
 from operator import itemgetter
@@ -51,19 +52,13 @@ class Folder:
             if entry.type in (fs.FileType.File, fs.FileType.Directory):
                 yield entry.path[len(self._root) + 1 :], entry.size
 
-    def read_lines(self, path: str, start: int, end: int) -> bytes:
-        """The whole lines of a file that begin in a range of its bytes. No name makes a file count as compressed."""
-        if start >= end:
-            return b""
-        with self._system.open_input_file(self._resolve(path)) as file:
-            if start == 0 and end >= file.size():
-                return file.read()
-            stream = io.BufferedReader(file)
-            if start:
-                stream.seek(start - 1)
-                start += len(stream.readline(end - start + 1)) - 1
-            content = stream.read(end - start)
-            return content if content[-1:] in b"\n" else content + stream.readline()
+    def read_lines(self, path: str, bytes_at_once: int) -> Iterator[list[bytes]]:
+        """A file's lines, some at a time, without line feeds or byte order mark. No name makes it compressed."""
+        with io.BufferedReader(self._system.open_input_file(self._resolve(path))) as file:
+            lines = [file.readline().removeprefix(BOM_UTF8)]
+            while lines:
+                yield [line.removesuffix(b"\n") for line in lines]
+                lines = file.readlines(bytes_at_once)
 
     def write(self, path: str, pieces: Iterable[bytes]) -> None:
         """Write one file from consecutive pieces."""

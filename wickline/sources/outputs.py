@@ -1,35 +1,31 @@
 """Job outputs that are safe to read while a job runs, and safe to write again after it stopped.
 
 Every write goes to a new subfolder such as ``v000003-append-batch-2`` and counts only once its
-``_SUCCESS`` marker exists. Nothing is overwritten or deleted, so a failed run leaves the earlier output
-as it was. A write may carry a token; repeating a token is a no-op, which makes restarts exactly-once.
+``_SUCCESS`` marker exists. Nothing is deleted, so a failed run leaves the earlier output as it was. A write
+may carry a token; repeating a token is a no-op, which makes restarts exactly-once.
 One job at a time may write to an output.
 """
 
 import logging
 import re
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
-from wickline.operators.rows import last_per_key
 from wickline.sources.storage import Storage
 
 _log = logging.getLogger(__name__)
 
-FULL, APPEND, UPSERT = "full", "append", "upsert"
-VERSION_COLUMN = "_version"
-_DELETED_COLUMN = "_deleted"
-_BOOKKEEPING = (StructField(VERSION_COLUMN, IntegerType()), StructField(_DELETED_COLUMN, BooleanType()))
-_TOKEN = r"[A-Za-z0-9_.-]+"
-_FOLDER_NAME = re.compile(rf"v([0-9]+)-({FULL}|{APPEND}|{UPSERT})(?:-({_TOKEN}))?")
+FULL, APPEND, PARTITIONS = "full", "append", "partitions"
+# Spark takes the folder of a write of partitions for a partition level of its own, if it is named like one.
+VERSION_LEVEL = "version"
 SUCCESS_MARKER = "_SUCCESS"
-_MARK_WHEN_DONE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+# The option for a writer that fills only a part of a version, and so must not mark it as complete.
+UNMARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+_TOKEN = r"[A-Za-z0-9_.-]+"
+_FOLDER_NAME = re.compile(rf"(?:v|{VERSION_LEVEL}=)([0-9]+)-({FULL}|{APPEND}|{PARTITIONS})(?:-({_TOKEN}))?")
 
 
 @dataclass(frozen=True)
@@ -41,41 +37,34 @@ class Version:
     token: str | None
     folder: str
 
+    @property
+    def name(self) -> str:
+        """The name of its folder."""
+        return self.folder.rpartition("/")[2]
+
 
 class Output:
-    """A versioned folder of any content, such as CSV files, images or a model."""
+    """A versioned folder of any content, such as a table, CSV files, images or a model."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
         self._storage = Storage(spark)
-        self._known_complete: set[Version] = set()
 
     def _attempts(self) -> list[Version]:
+        """All writes that were begun, newest first."""
         names = filter(None, map(_FOLDER_NAME.fullmatch, self._storage.children(self.path)))
         attempts = [Version(int(name[1]), name[2], name[3], f"{self.path}/{name[0]}") for name in names]
-        return sorted(attempts, key=lambda attempt: attempt.number)
+        return sorted(attempts, key=lambda attempt: -attempt.number)
 
     def _is_complete(self, attempt: Version) -> bool:
-        if attempt not in self._known_complete and self._storage.exists(f"{attempt.folder}/{SUCCESS_MARKER}"):
-            self._known_complete.add(attempt)
-        return attempt in self._known_complete
+        return self._storage.exists(f"{attempt.folder}/{SUCCESS_MARKER}")
 
-    def find(self, token: str) -> Version | None:
+    def find(self, token: str | None) -> Version | None:
         """The complete write with this token, if there is one."""
-        attempts = (attempt for attempt in self._attempts() if attempt.token == token)
+        attempts = (attempt for attempt in self._attempts() if token and attempt.token == token)
         return next(filter(self._is_complete, attempts), None)
 
-    def live_versions(self, before: Version | None = None) -> list[Version]:
-        """The latest full version and the changes since, oldest first; optionally as of an earlier time."""
-        attempts = [each for each in self._attempts() if before is None or each.number < before.number]
-        live = []
-        for version in filter(self._is_complete, reversed(attempts)):
-            live.append(version)
-            if version.kind == FULL:
-                break
-        return live[::-1]
-
     def is_versioned(self) -> bool:
         """Whether the path is an output at all, even if no write to it has completed."""
         return bool(self._attempts())
@@ -84,21 +73,33 @@ class Output:
         """Whether any write has completed."""
         return any(map(self._is_complete, self._attempts()))
 
+    def current(self, before: Version | None = None) -> Version:
+        """The latest complete write, or the latest before another."""
+        attempts = (each for each in self._attempts() if before is None or each.number < before.number)
+        for version in filter(self._is_complete, attempts):
+            return version
+        raise FileNotFoundError(f"no complete output at {self.path}")
+
     def current_folder(self) -> str:
         """The folder of the latest complete write."""
-        live = self.live_versions()
-        if not live:
-            raise FileNotFoundError(f"no complete output at {self.path}")
-        return live[-1].folder
+        return self.current().folder
+
+    def live_folders(self) -> list[str]:
+        """The folders that readers use: those of the latest full write and of all later ones, oldest first."""
+        live = []
+        for version in filter(self._is_complete, self._attempts()):
+            live.append(version.folder)
+            if version.kind == FULL:
+                break
+        return live[::-1]
 
     def superseded_folders(self) -> list[str]:
         """The folders that new readers no longer use, for a retention policy to remove.
 
         A folder's token goes with it, so keep the folders of runs that may still be repeated.
         """
-        live = self.live_versions()
-        newest = live[-1].number if live else 0
-        return [each.folder for each in self._attempts() if each.number < newest and each not in live]
+        live, newest = set(self.live_folders()), self.current().number if self.exists() else 0
+        return [each.folder for each in reversed(self._attempts()) if each.number < newest and each.folder not in live]
 
     @contextmanager
     def writing(self, kind: str = FULL, token: str | None = None) -> Iterator[Version]:
@@ -106,113 +107,27 @@ class Output:
         if token is not None and not re.fullmatch(_TOKEN, token):
             raise ValueError(f"a token holds only letters, digits, '_', '.' and '-': {token!r}")
         number = max((attempt.number for attempt in self._attempts()), default=0) + 1
-        name = "-".join(filter(None, (f"v{number:06d}", kind, token)))
+        prefix = f"{VERSION_LEVEL}=" if kind == PARTITIONS else "v"
+        name = "-".join(filter(None, (f"{prefix}{number:06d}", kind, token)))
         version = Version(number, kind, token, f"{self.path}/{name}")
         yield version
         self._storage.touch(f"{version.folder}/{SUCCESS_MARKER}")
         _log.info("wrote %s", version.folder)
 
 
-class Table(Output):
-    """A versioned Parquet table. With a ``key``, whose columns are never null, it accepts upserts.
-
-    A table ``by_month`` has a subfolder for each month of ``trade_date``, so a job can open just those it needs.
-    """
+def replace_table(rows: DataFrame, path: str, token: str | None = None) -> DataFrame:
+    """Make ``rows`` the table at ``path``, as one folder of plain Parquet, and return them as read back."""
+    return _write_table(rows, path, FULL, token)
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), by_month: bool = False):
-        super().__init__(spark, path)
-        self.key = list(key)
-        self.by_month = by_month
-        self._schemas: dict[Version, StructType] = {}
-        self._size = cache(lambda version: self._storage.size(version.folder))
 
-    def replace(self, rows: DataFrame, token: str | None = None) -> Version:
-        """Make ``rows`` the whole table."""
-        return self._write(rows, FULL, token)
+def append_to_table(rows: DataFrame, path: str, token: str | None = None) -> DataFrame:
+    """Add ``rows`` to the table at ``path``, as one more folder of plain Parquet, and return them as read back."""
+    return _write_table(rows, path, APPEND, token)
 
-    def append(self, rows: DataFrame, token: str | None = None) -> Version:
-        """Add ``rows`` without touching the stored ones."""
-        return self._write(rows, APPEND, token)
 
-    def upsert(self, rows: DataFrame, token: str | None = None, deleted: str | None = None) -> Version:
-        """Insert or replace one row per key. ``deleted`` names a boolean column that marks keys to delete."""
-        if not self.key:
-            raise ValueError(f"the table at {self.path} needs a key for upserts")
-        return self._write(rows.withColumnRenamed(deleted, _DELETED_COLUMN) if deleted else rows, UPSERT, token)
-
-    def compact(self, beyond: int = 1, reduce: Callable[[DataFrame], DataFrame] | None = None) -> None:
-        """Fold the table into one full version, plain Parquet, passing its rows through ``reduce`` if given.
-
-        This waits until there are more than ``beyond`` versions and the later ones weigh a tenth of the
-        first, so that the cost of rewriting stays in proportion to what was added.
-        """
-        live = self.live_versions()
-        if len(live) > beyond:
-            first, *later = map(self._size, live)
-            if 10 * sum(later) >= first:
-                self.replace(reduce(self.read()) if reduce else self.read())
-
-    def read(
-        self, before: Version | None = None, with_version: bool = False, months: Collection[str] | None = None
-    ) -> DataFrame:
-        """The current rows, or those just before a version was written; optionally only those of some ``months``.
-
-        ``with_version`` adds the number of the change that wrote each row, null for a full version.
-        """
-        live = self.live_versions(before)
-        if not live:
-            raise FileNotFoundError(f"no complete table at {self.path}")
-        schema = StructType([*self._schema(live[0]), *_BOOKKEEPING])
-        if any(version.kind == UPSERT for version in live[1:]):
-            rows = self._apply_changes(self._scan(live[:1], schema, months), self._scan(live[1:], schema, months))
-        else:
-            rows = self._scan(live, schema, months)
-        if any(version.kind == UPSERT for version in live):
-            rows = rows.where(f"{_DELETED_COLUMN} IS NOT TRUE")
-        return rows.drop(_DELETED_COLUMN) if with_version else rows.drop(_DELETED_COLUMN, VERSION_COLUMN)
-
-    def read_version(self, version: Version) -> DataFrame:
-        """The rows of one write, with any columns that it carried beyond the table's own."""
-        return self._scan([version], self._schema(version))
-
-    def _scan(self, versions: list[Version], schema: StructType, months: Collection[str] | None = None) -> DataFrame:
-        paths = [version.folder for version in versions]
-        if months is not None:
-            wanted = ("part-", *(f"month={month}" for month in months))
-            listed = ((folder, name) for folder in paths for name in self._storage.children(folder))
-            paths = [f"{folder}/{name}" for folder, name in listed if name.startswith(wanted)]
-        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
-
-    def _apply_changes(self, base: DataFrame, changes: DataFrame) -> DataFrame:
-        if not self.key:
-            raise ValueError(f"the table at {self.path} holds upserts and must be opened with its key")
-        latest = last_per_key(changes, self.key, VERSION_COLUMN)
-        return base.join(changes, self.key, "left_anti").unionByName(latest).select(*base.columns)
-
-    def _write(self, rows: DataFrame, kind: str, token: str | None) -> Version:
-        if token is not None and (done := self.find(token)):
-            _log.info("skipped %s, which an earlier attempt wrote", done.folder)
-            return done
-        with self.writing(kind, token) as version:
-            stamped = rows if kind == FULL else rows.withColumn(VERSION_COLUMN, F.lit(version.number))
-            if self.by_month:
-                dated = stamped.withColumn("month", F.trunc("trade_date", "month")).hint("rebalance", "month")
-                dated.write.option(_MARK_WHEN_DONE, False).partitionBy("month").parquet(version.folder)
-            # Without rows there is no month, and only a plain write leaves a file that tells the columns.
-            if not any(name.startswith("month=") for name in self._storage.children(version.folder)):
-                stamped.write.parquet(version.folder, mode="append")
-        self._schemas[version] = rows.schema
-        return version
-
-    def _schema(self, version: Version) -> StructType:
-        if version not in self._schemas:
-            months = (name for name in self._storage.children(version.folder) if name.startswith("month="))
-            self._schemas[version] = self.spark.read.parquet(f"{version.folder}/{max(months, default='')}").schema
-        hidden = (VERSION_COLUMN, _DELETED_COLUMN)
-        return StructType([field for field in self._schemas[version] if field.name not in hidden])
-
-
-def replace_table(rows: DataFrame, path: str) -> DataFrame:
-    """Make ``rows`` the table at ``path``, and return it as read back."""
-    table = Table(rows.sparkSession, path)
-    return table.read_version(table.replace(rows))
+def _write_table(rows: DataFrame, path: str, kind: str, token: str | None) -> DataFrame:
+    output = Output(rows.sparkSession, path)
+    if not (version := output.find(token)):
+        with output.writing(kind, token) as version:
+            rows.write.parquet(version.folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(version.folder)

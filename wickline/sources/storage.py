@@ -1,13 +1,25 @@
 """The few file system calls that jobs make outside Spark tasks, through Spark's own Hadoop client."""
 
+import re
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
+# The options for files that people also edit. On a local disk, Hadoop would keep a hidden checksum beside each.
+WITHOUT_CHECKSUMS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
+
+
+def literally(path: str) -> str:
+    """A path or name as a pattern that matches only itself, for Spark's readers."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
 
 class Storage:
     """Paths on any file system that the session is configured for."""
 
     def __init__(self, spark: SparkSession):
-        self._path_class = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark.sparkContext._jvm
+        self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._configuration = spark.sparkContext._jsc.hadoopConfiguration()
 
     def _locate(self, path: str):
@@ -29,7 +41,10 @@ class Storage:
         system, location = self._locate(folder)
         if not system.exists(location):
             return []
-        return sorted(status.getPath().getName() for status in system.listStatus(location))
+        # The names cross from the JVM as one string, as three calls per name would soon take longer than a load.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
+        in_braces = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return sorted(f",{in_braces[1:-1]}".split(f",{self.qualify(folder).rstrip('/')}/")[1:])
 
     def is_file(self, path: str) -> bool:
         """Whether the path is a single file rather than a folder."""
@@ -46,6 +61,18 @@ class Storage:
         system, location = self._locate(path)
         (system.getRawFileSystem() if system.getUri().getScheme() == "file" else system).createNewFile(location)
 
+    def write_text(self, path: str, text: str) -> None:
+        """Create a small file that does not exist yet."""
+        system, location = self._locate(path)
+        with closing(system.create(location, False)) as stream:
+            stream.write(text.encode())
+
+    def read_text(self, path: str) -> str:
+        """The text of a small file."""
+        system, location = self._locate(path)
+        with closing(system.open(location)) as stream:
+            return stream.readAllBytes().decode()
+
     def set_modified(self, path: str, epoch_millis: int) -> None:
         """Set a file's modification time."""
         system, location = self._locate(path)

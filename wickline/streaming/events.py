@@ -1,23 +1,23 @@
 """Streaming jobs that keep event tables right while bars arrive in any order.
 
-A batch is appended to ``output/bars``. The events near its bars are then worked out again from the months
-around them, by the batch operators, and upserted into ``output/events``. Events that no longer hold are deleted.
+No bar is too late to count, so the state is the whole history, in ``output/bars``, rather than something behind a
+watermark. A batch is merged into its months. The events near its bars are then worked out again by the batch
+operators, and their months of ``output/events`` are written anew, without the events that no longer hold.
 """
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wickline.operators.bars import USABLE, decode_patterns
 from wickline.operators.context import SURROUNDING, Span, keep_patterns, with_window_extent
 from wickline.operators.detectors import BUILT_IN, Registry, longest_lookback
 from wickline.operators.patterns import with_directions
-from wickline.operators.revision import affected_bars, rows_near_changes
-from wickline.operators.rows import aggregate, derive, first_per_key
+from wickline.operators.revision import affected_bars, keep_trading_days, rows_near_changes
+from wickline.operators.rows import derive, first_per_key
 from wickline.schemas import BAR_KEY, PRICES
-from wickline.sources.outputs import VERSION_COLUMN, Table
+from wickline.sources.partitions import MONTH, Partitioned, appended, open_table
 from wickline.streaming.landing import Landing
 
 
@@ -50,16 +50,12 @@ def start_chart_queue(spark: SparkSession, landing: Landing, output: str) -> Str
 
 def read_events(spark: SparkSession, output: str) -> DataFrame:
     """The current events of ``start_labelling``."""
-    return _event_table(spark, output).read()
+    return open_table(spark, f"{output}/events").drop(MONTH.column)
 
 
 def read_chart_queue(spark: SparkSession, output: str) -> DataFrame:
     """The current queue of ``start_chart_queue``."""
-    return _event_table(spark, output).read().withColumnRenamed("trade_date", "event_date")
-
-
-def _event_table(spark: SparkSession, output: str) -> Table:
-    return Table(spark, f"{output}/events", BAR_KEY)
+    return read_events(spark, output).withColumnRenamed("trade_date", "event_date")
 
 
 def _keep_current(
@@ -67,22 +63,24 @@ def _keep_current(
 ) -> StreamingQuery:
     """Start a job whose ``find_events`` gives each bar a struct ``event``, or null, from the bars within ``span``."""
     spark = arriving.sparkSession
-    stored, events = Table(spark, f"{output}/bars", by_month=True), _event_table(spark, output)
-
-    def revise(rows: DataFrame, token: str) -> None:
-        values = {name: f"min_by({name}, row_id)" for name in rows.drop(*BAR_KEY, "changed").columns}
-        bars = aggregate(rows, BAR_KEY, **values, changed="bool_or(changed)", known="NOT bool_and(changed)")
-        revised = affected_bars(find_events(bars), span).where("event IS NOT NULL OR known")
-        events.upsert(revised.selectExpr(*BAR_KEY, "event.*", "event IS NULL AS withdrawn"), token, deleted="withdrawn")
+    history = Partitioned(spark, f"{output}/bars", finish=keep_trading_days)
+    events = Partitioned(spark, f"{output}/events")
 
     def apply(batch: DataFrame, token: str) -> None:
         if events.find(token):
             return
-        version = stored.append(first_per_key(batch, BAR_KEY, "row_id"), token)
-        changed = F.col(VERSION_COLUMN).eqNullSafe(version.number)
-        nearby = rows_near_changes(stored, batch, span)
-        revise(nearby.withColumn("changed", changed).drop(VERSION_COLUMN), token)
-        stored.compact(landing.compact_beyond)
-        events.compact(landing.compact_beyond)
+        arrived = history.changes(history.update(first_per_key(batch, BAR_KEY, "row_id"), _first_rows, token))
+        changes = arrived.selectExpr(*BAR_KEY, "true AS changed")
+        bars = rows_near_changes(history, arrived, span).join(changes, list(BAR_KEY), "left")
+        revised = affected_bars(find_events(bars), span).selectExpr(*BAR_KEY, "event.*", "event IS NOT NULL AS holds")
+        events.update(revised, _events_that_hold, token)
 
     return landing.start(arriving, output, apply)
+
+
+def _first_rows(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    return first_per_key(appended(stored, arrived), BAR_KEY, "row_id")
+
+
+def _events_that_hold(stored: DataFrame, revised: DataFrame) -> DataFrame:
+    return appended(stored.drop("holds").join(revised, list(BAR_KEY), "left_anti"), revised.where("holds"))

@@ -1,8 +1,8 @@
 """Folders in which files land, and how the streaming jobs consume them.
 
-The jobs keep their state in their own tables rather than behind a watermark, so no row is ever too late
-to count. Every write carries the id of its batch. Spark repeats an interrupted batch under the same id,
-and the writes that had completed are then skipped.
+A job that only adds rows leaves them to Spark's Parquet sink, which writes each batch exactly once. A job that revises
+a table gives every write the id of its batch. Spark repeats an interrupted batch under the same id, and the writes
+that had completed are then skipped.
 """
 
 import math
@@ -11,7 +11,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from wickline.schemas import TABLES, to_ddl
 from wickline.sources.folders import list_files
@@ -25,25 +25,23 @@ _SMALLEST_REPLAY_FILE, _LARGEST_REPLAY_FILE = 256 << 10, 128 << 20
 class Landing:
     """A folder of arriving files, and the pace at which to take them.
 
-    Without an ``interval`` such as ``"1 minute"``, a job consumes what has landed and then stops. Each
-    batch adds a version to the job's tables, which may be compacted once they have more than ``compact_beyond``.
+    Without an ``interval`` such as ``"1 minute"``, a job consumes what has landed and then stops.
     """
 
     folder: str
     files_per_batch: int | None = None
     interval: str | None = None
-    compact_beyond: int = 30
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """The rows of the arriving Parquet files as a stream, under the declared schema of a table."""
         return self._reader(spark, to_ddl(TABLES[table])).parquet(self.folder)
 
     def read_names(self, spark: SparkSession) -> DataFrame:
-        """The arriving files at any depth, unopened, as a stream of ``file_path``, ``size`` and ``modified_at``."""
+        """The arriving files at any depth, unopened, as a stream of ``file_path`` and ``modified_at``."""
         reader = self._reader(spark, "path string, modificationTime timestamp, length bigint, content binary")
         files = reader.load(self.folder, format="binaryFile", recursiveFileLookup=True)
         relative = f"substr(path, {len(Storage(spark).qualify(self.folder)) + 2}) AS file_path"
-        return files.selectExpr(relative, "length AS size", "modificationTime AS modified_at")
+        return files.selectExpr(relative, "modificationTime AS modified_at")
 
     def passed_over(self, spark: SparkSession) -> DataFrame:
         """The files that Spark's streams skip without a word: those that are empty, hidden or being copied."""
@@ -58,14 +56,16 @@ class Landing:
         self, rows: DataFrame, output: str, apply: Callable[[DataFrame, str], None], mode: str = "append"
     ) -> StreamingQuery:
         """Pass each batch and its token to ``apply``. Progress is kept in ``output/checkpoint``."""
+        writer = self._writer(rows, output).outputMode(mode)
+        return writer.foreachBatch(lambda batch, batch_id: apply(batch, f"batch-{batch_id}")).start()
+
+    def append(self, rows: DataFrame, output: str, table: str, *partitions: str) -> StreamingQuery:
+        """Add each batch to the Parquet folder ``output/table``. Progress is kept in ``output/checkpoint``."""
+        return self._writer(rows, output).partitionBy(*partitions).start(f"{output}/{table}", "parquet")
+
+    def _writer(self, rows: DataFrame, output: str) -> DataStreamWriter:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return (
-            rows.writeStream.outputMode(mode)
-            .foreachBatch(lambda batch, batch_id: apply(batch, f"batch-{batch_id}"))
-            .option("checkpointLocation", f"{output}/checkpoint")
-            .trigger(**trigger)
-            .start()
-        )
+        return rows.writeStream.option("checkpointLocation", f"{output}/checkpoint").trigger(**trigger)
 
 
 def replay_table(

@@ -1,137 +1,118 @@
 """Streaming jobs over raw exchange rows."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wickline.functions.paths import base_name
-from wickline.operators.cleaning import accepted_quotes, clean_quotes, filter_series, judge_quotes, rejected_quotes
-from wickline.operators.csv_scan import EXCHANGE_FILE, rejected_lines, scanned_files, valid_lines
+from wickline.operators.cleaning import EQUITY_SERIES, clean_quotes, judge_quotes, rejected_quotes
+from wickline.operators.csv_scan import EXCHANGE_FILE
 from wickline.operators.joins import look_up
 from wickline.operators.rows import aggregate, derive, first_per_key, last_per_key
 from wickline.operators.timeline import BY_LISTING
-from wickline.plans.reporting import add_to_quarantine, write_report
-from wickline.schemas import BAR_KEY, BAR_VALUES
-from wickline.sources.csv_files import scan_files
-from wickline.sources.outputs import FULL, VERSION_COLUMN, Table
+from wickline.plans.reporting import write_report
+from wickline.schemas import BAR_KEY, BAR_VALUES, TABLES, to_ddl
+from wickline.sources.csv_files import scan_folder
+from wickline.sources.outputs import Output, append_to_table, replace_table
+from wickline.sources.partitions import open_table
 from wickline.streaming.landing import Landing
-from wickline.workspace import cached, run_together, session_with
+from wickline.workspace import session_with
+
+_ROWS = "rows"
 
 
 def start_ingest(spark: SparkSession, landing: Landing, output: str) -> StreamingQuery:
-    """Clean arriving rows into ``output/history``, and add invalid ones to ``output/rejected``.
+    """Clean arriving rows into the history, and quarantine invalid ones with a reason.
 
-    A batch only appends, so its cost does not grow with the history. ``read_history`` settles the bars
-    that arrived more than once.
+    The two are partitions of one Parquet sink, ``output/rows``, so each row is parsed once and Spark commits both
+    together. A batch only appends, so its cost does not grow with the history. ``read_history`` settles the bars
+    that arrived more than once, and ``read_rejected`` gives the quarantine.
     """
-
-    def separate(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
-        return accepted_quotes(judged), rejected_quotes(judged)
-
-    return _ingest(landing.read(spark, "daily_quotes"), judge_quotes, separate, landing, output)
+    return landing.append(_sorted_out(judge_quotes(landing.read(spark, "daily_quotes"))), output, _ROWS, "kept_in")
 
 
 def start_file_ingest(spark: SparkSession, landing: Landing, output: str) -> StreamingQuery:
-    """Clean the exchange's own CSV files into ``output/history`` as they land; see ``start_ingest``.
+    """Clean the exchange's own CSV files into the history as they land; see ``start_ingest``.
 
     A line's ``quote_id`` is made from the time of its file and its place in it. Bad lines, and the headers
-    of unreadable files, go to ``output/rejected``. A file that is sent again needs a path of its own. Spark's
+    of unreadable files, are quarantined. A file that is sent again needs a path of its own. Spark's
     file stream passes over empty and hidden files; each start lists those in ``output/passed_over``.
     """
 
-    def parse(files: DataFrame) -> DataFrame:
-        times = files.select("file_path", "modified_at")
-        return look_up(scan_files(files, landing.folder, EXCHANGE_FILE), times, ["file_path"], spread_by="line_no")
-
-    def separate(scan: DataFrame) -> tuple[DataFrame, DataFrame]:
-        lines = derive(valid_lines(scan), quote_id="shiftleft(unix_seconds(modified_at), 30) + line_no")
-        unreadable = scanned_files(scan).selectExpr("file_path", "problem AS reason", "header AS line")
-        rejected = rejected_lines(scan).unionByName(unreadable.dropna(subset="reason"), allowMissingColumns=True)
-        return lines.withColumn("source_file", base_name("file_path")), rejected
+    def apply(files: DataFrame, token: str) -> None:
+        # A stream cannot bring a header to the later splits of its file, so a batch is read as a folder is.
+        # These are the names that Spark's driver chose for the batch, at most ``files_per_batch`` of them.
+        in_batch = F.col("file_path").isin([file.file_path for file in files.collect()])
+        scan = scan_folder(spark, landing.folder, EXCHANGE_FILE, chosen=in_batch)
+        lines = derive(
+            look_up(scan.where("verdict != 'file' OR problem IS NOT NULL"), files, ["file_path"], spread_by="line_no"),
+            quote_id="shiftleft(unix_seconds(modified_at), 30) + line_no",
+            reason="coalesce(problem, nullif(verdict, 'valid'))",
+            line="IF(verdict = 'valid', NULL, line)",
+        )
+        named = lines.withColumn("source_file", base_name("file_path")).drop("verdict", "problem")
+        append_to_table(_sorted_out(named), f"{output}/{_ROWS}", token)
 
     write_report(landing.passed_over(spark), f"{output}/passed_over", "files passed over")
-    return _ingest(landing.read_names(spark), parse, separate, landing, output)
+    return landing.start(landing.read_names(spark), output, apply)
 
 
 def read_history(spark: SparkSession, output: str) -> DataFrame:
-    """The history of either ingest: one bar per symbol and date, from the row that was sent first.
-
-    A compaction has settled its bars, so only those that arrived again since are compared once more.
-    """
-    history = Table(spark, f"{output}/history")
-    rows = history.read(with_version=True)
-    if history.live_versions()[0].kind != FULL:
-        return _first_sent(rows.drop(VERSION_COLUMN))
-    settled, recent = (rows.where(f"{VERSION_COLUMN} IS {test}").drop(VERSION_COLUMN) for test in ("NULL", "NOT NULL"))
-    contested = settled.join(recent, list(BAR_KEY), "left_semi").unionByName(recent)
-    return settled.join(recent, list(BAR_KEY), "left_anti").unionByName(_first_sent(contested))
+    """The history of either ingest: one bar per symbol and date, from the row that was sent first."""
+    bars = _ingested(spark, output, "history").select(*BAR_KEY, *BAR_VALUES, "quote_id", "source_file")
+    return first_per_key(bars, BAR_KEY, "quote_id")
 
 
-def _first_sent(bars: DataFrame) -> DataFrame:
-    return first_per_key(bars, BAR_KEY, "quote_id")
+def read_rejected(spark: SparkSession, output: str) -> DataFrame:
+    """The quarantine of either ingest: each row's ``reason``, with its raw cells or the ``line`` of its file."""
+    rows = _ingested(spark, output, "quarantine")
+    return rejected_quotes(rows) if "raw" in rows.columns else rows.select("file_path", "line_no", "reason", "line")
 
 
-def _ingest(
-    rows: DataFrame,
-    parse: Callable[[DataFrame], DataFrame],
-    separate: Callable[[DataFrame], tuple[DataFrame, DataFrame]],
-    landing: Landing,
-    output: str,
-) -> StreamingQuery:
-    history = Table(rows.sparkSession, f"{output}/history")
+def _sorted_out(judged: DataFrame) -> DataFrame:
+    """The invalid rows and the valid equity rows, each with what it is ``kept_in``."""
+    kept = judged.where(f"reason IS NOT NULL OR series = '{EQUITY_SERIES}'")
+    return derive(kept, kept_in="IF(reason IS NULL, 'history', 'quarantine')")
 
-    def apply(batch: DataFrame, token: str) -> None:
-        with cached(parse(batch)) as parsed:
-            accepted, rejected = separate(parsed)
-            bars = filter_series(accepted).select(*BAR_KEY, *BAR_VALUES, "quote_id", "source_file")
-            run_together(
-                rows.sparkSession,
-                lambda: history.append(bars, token),
-                lambda: add_to_quarantine(rejected, f"{output}/rejected", token),
-            )
-        history.compact(landing.compact_beyond, _first_sent)
 
-    return landing.start(rows, output, apply)
+def _ingested(spark: SparkSession, output: str, kept_in: str) -> DataFrame:
+    path = f"{output}/{_ROWS}"
+    if Output(spark, path).is_versioned():
+        rows = open_table(spark, path)
+    else:
+        # A sink that has had no row yet holds no file to tell its columns.
+        no_quotes = spark.createDataFrame([], to_ddl(TABLES["daily_quotes"]))
+        rows = spark.read.schema(_sorted_out(judge_quotes(no_quotes)).schema).parquet(path)
+    return rows.where(F.col("kept_in") == kept_in).drop("kept_in")
 
 
 def start_snapshot(spark: SparkSession, landing: Landing, output: str) -> StreamingQuery:
-    """Keep each listing's latest bar and the close before it in ``output/snapshot``.
+    """Keep each listing's latest two bars in ``output/snapshot``.
 
-    A bar that is not among its listing's latest two can never matter again, so those two are all the state.
+    An earlier bar can never matter again, so those two are all the state. As most listings trade every day,
+    a batch writes the whole snapshot anew.
     """
-    snapshot = _snapshot_table(spark, output)
-    fields = ("trade_date", "quote_id", *BAR_VALUES)
+    snapshot = Output(spark, f"{output}/snapshot")
 
     def apply(rows: DataFrame, token: str) -> None:
+        if snapshot.exists():
+            rows = rows.unionByName(spark.read.schema(rows.schema).parquet(snapshot.current_folder()))
         bars = last_per_key(rows, BY_LISTING.bar_key, "quote_id")
         latest = derive(bars, recency=f"row_number() {BY_LISTING.over_future}").where("recency <= 2")
-        listings = aggregate(latest, BY_LISTING.keys, recent=f"collect_list(struct({', '.join(fields)}))")
-        if snapshot.exists():
-            known = listings.join(snapshot.read().withColumnRenamed("recent", "known"), list(BY_LISTING.keys), "left")
-            listings = derive(known, recent="concat(recent, coalesce(known, array()))").drop("known")
-        winners = "filter(recent, (bar, place) -> place = 0 OR bar.trade_date != recent[place - 1].trade_date)"
-        latest_first = derive(listings, recent="sort_array(recent, false)")
-        snapshot.upsert(derive(latest_first, recent=f"slice({winners}, 1, 2)"), token)
-        snapshot.compact(landing.compact_beyond)
+        replace_table(latest, snapshot.path, token)
 
     valid = clean_quotes(landing.read(spark, "daily_quotes"), series=None)
-    return landing.start(valid.select(*BY_LISTING.keys, *fields), output, apply)
+    return landing.start(valid.select(*BY_LISTING.bar_key, "quote_id", *BAR_VALUES), output, apply)
 
 
 def read_snapshot(spark: SparkSession, output: str) -> DataFrame:
-    """The snapshot of ``start_snapshot``, one row per symbol and series."""
-    listings = _snapshot_table(spark, output).read()
-    return listings.selectExpr(
-        *BY_LISTING.keys,
-        *(f"recent[0].{name} AS {name}" for name in ("trade_date", *BAR_VALUES)),
-        "get(recent, 1).trade_date AS prior_date",
-        "get(recent, 1).close_price AS prior_close",
+    """The snapshot of ``start_snapshot``: per symbol and series the latest bar, and the date and close before it."""
+    bars = derive(
+        open_table(spark, f"{output}/snapshot"),
+        prior_date=f"lag(trade_date) {BY_LISTING.over}",
+        prior_close=f"lag(close_price) {BY_LISTING.over}",
     )
-
-
-def _snapshot_table(spark: SparkSession, output: str) -> Table:
-    return Table(spark, f"{output}/snapshot", BY_LISTING.keys)
+    return bars.where("recency = 1").select(*BY_LISTING.bar_key, *BAR_VALUES, "prior_date", "prior_close")
 
 
 def start_monitor(spark: SparkSession, landing: Landing, output: str, state_partitions: int = 4) -> StreamingQuery:
@@ -142,7 +123,6 @@ def start_monitor(spark: SparkSession, landing: Landing, output: str, state_part
     """
     # Every partition of the state writes files in every batch, and this state is small.
     spark = session_with(spark, "spark.sql.shuffle.partitions", state_partitions)
-    monitor = Table(spark, f"{output}/monitor")
     delayed = derive(
         judge_quotes(landing.read(spark, "daily_quotes")),
         landed_date="date(landed_at)",
@@ -168,11 +148,11 @@ def start_monitor(spark: SparkSession, landing: Landing, output: str, state_part
             max_delay_days="max(max_delay_days)",
         )
         # A repeated batch must run again to save its state. Writing the same totals twice does no harm.
-        monitor.replace(days)
+        replace_table(days, f"{output}/monitor")
 
     return landing.start(per_file, output, apply, mode="complete")
 
 
 def read_monitor(spark: SparkSession, output: str) -> DataFrame:
     """The counts of ``start_monitor``, one row per arrival day."""
-    return Table(spark, f"{output}/monitor").read()
+    return open_table(spark, f"{output}/monitor")

@@ -3,60 +3,76 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from wickline.operators.trades import IS_TRADE, trade_candles, with_interval
-from wickline.sources.outputs import Table
+from wickline.operators.rows import aggregate, derive
+from wickline.operators.trades import IS_TRADE, TRADE_ORDER, trade_candles, with_interval
+from wickline.sources.outputs import append_to_table
+from wickline.sources.partitions import Partitioned, Period, open_table
 from wickline.streaming.landing import Landing
-from wickline.workspace import run_together
+from wickline.workspace import cached, run_together, session_with
 
 CANDLE_KEY = ("symbol", "window_start")
+_DAY = Period("day", "date(window_start)")
+# Watermarks need an instant, whatever the session's time zone, and they start at the epoch.
+_RECEIPT = "timestamp_seconds(greatest(timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01', received_at), 1))"
 
 
 def start_candles(
-    spark: SparkSession, landing: Landing, output: str, minutes: int = 15, grace_minutes: int = 10
+    spark: SparkSession,
+    landing: Landing,
+    output: str,
+    minutes: int = 15,
+    grace_minutes: int = 10,
+    disorder: str | None = "7 days",
 ) -> StreamingQuery:
     """Keep one candle per symbol and interval in ``output/candles``, and late trades in ``output/late_trades``.
 
-    A trade is late by its own two timestamps, never by the batch it came in. Timely trades are kept in
-    ``output/trades``, and a batch rebuilds the candles that it touches from there, so a trade that is
-    repeated in another batch still counts once. Candles appear at once and grow until their grace is over.
+    A trade is late by its own two timestamps, never by the batch it came in. Spark's state drops repeated trades,
+    and each batch folds the others into the candles of their day. Candles appear at once and grow until their grace
+    is over. Files must land in order of receipt, give or take the ``disorder``: Spark forgets trades that were
+    received longer before the newest, and takes any such row for a repeat. With None it remembers all for ever.
     """
-    timely, late = Table(spark, f"{output}/trades"), Table(spark, f"{output}/late_trades")
-    candles = _candle_table(spark, output)
-
-    def in_time_order(trades: DataFrame) -> DataFrame:
-        return trades.sortWithinPartitions("window_start")
-
-    def update_candles(arrived: DataFrame, token: str) -> None:
-        added = timely.read_version(timely.append(in_time_order(arrived), token))
-        first, last = added.selectExpr("string(min(window_start))", "string(max(window_start))").first()
-        # The time range lets Parquet skip all older trades.
-        period = f"window_start BETWEEN TIMESTAMP_NTZ '{first}' AND TIMESTAMP_NTZ '{last}'" if first else "false"
-        rebuilt = trade_candles(timely.read().where(period).distinct(), CANDLE_KEY)
-        candles.upsert(rebuilt, token)
-
-    def apply(trades: DataFrame, token: str) -> None:
-        run_together(
-            spark,
-            lambda: update_candles(trades.where("NOT is_late").drop("is_late"), token),
-            lambda: late.append(trades.where("is_late").drop("is_late").distinct(), token),
-        )
-        timely.compact(landing.compact_beyond, in_time_order)
-        for table in (late, candles):
-            table.compact(landing.compact_beyond)
-
-    prints = landing.read(spark, "trade_prints").where(IS_TRADE)
-    return landing.start(with_interval(prints, minutes, grace_minutes), output, apply)
+    # Every partition of the state writes files in every batch, so there is just one per core.
+    spark = session_with(spark, "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    candles, order = Partitioned(spark, f"{output}/candles", _DAY), f"struct({', '.join(TRADE_ORDER)})"
+
+    def apply(batch: DataFrame, token: str) -> None:
+        with cached(batch.drop("receipt")) as trades:
+            if candles.exists() and trades.isEmpty():
+                return
+            added = trade_candles(trades.where("NOT is_late"), CANDLE_KEY, first=f"min({order})", last=f"max({order})")
+            run_together(
+                spark,
+                lambda: candles.update(added, _merged, token),
+                lambda: append_to_table(trades.where("is_late").drop("is_late"), f"{output}/late_trades", token),
+            )
+
+    prints = derive(landing.read(spark, "trade_prints").where(IS_TRADE), receipt=_RECEIPT)
+    remembered = prints.withWatermark("receipt", disorder) if disorder else prints
+    trades = remembered.dropDuplicates(["trade_id", "receipt"])
+    return landing.start(with_interval(trades, minutes, grace_minutes), output, apply)
 
 
 def read_candles(spark: SparkSession, output: str) -> DataFrame:
     """The current candles of ``start_candles``."""
-    return _candle_table(spark, output).read()
+    return open_table(spark, f"{output}/candles").drop(_DAY.column, "first", "last")
 
 
 def read_late_trades(spark: SparkSession, output: str) -> DataFrame:
     """The trades that came too late for their candle, each once."""
-    return Table(spark, f"{output}/late_trades").read().distinct()
-
-
-def _candle_table(spark: SparkSession, output: str) -> Table:
-    return Table(spark, f"{output}/candles", CANDLE_KEY)
+    return open_table(spark, f"{output}/late_trades")
+
+
+def _merged(stored: DataFrame, added: DataFrame) -> DataFrame:
+    """The candles of the trades of both, which each know their ``first`` and ``last`` trade."""
+    return aggregate(
+        stored.unionByName(added),
+        CANDLE_KEY,
+        open_price="min_by(open_price, first)",
+        high_price="max(high_price)",
+        low_price="min(low_price)",
+        close_price="max_by(close_price, last)",
+        volume="sum(volume)",
+        trade_count="sum(trade_count)",
+        first="min(first)",
+        last="max(last)",
+    )
