@@ -90,5 +90,18 @@ def test_odd_rows_and_a_very_long_conversation_are_read_back_whole(spark):
     assert sum(row.formatted_chars for row in found) == sum(len(part.text) for part in parts)
 
 
+def test_the_parts_of_a_conversation_add_up_to_the_same_text_and_mask_at_every_size(spark):
+    said = [Turn(("assistant", "user")[turn % 2], f"t{turn}" + "</s>" * (turn % 50 == 6)) for turn in range(257)]
+    whole, spans, _ = INSTRUCTION_TEMPLATE.render(said)
+    turns = conversations(spark, [(1, turn, *spoken) for turn, spoken in enumerate(said)])
+    for turns_per_part in (3, 256, 257):
+        formatted, text, mask = format_chats(turns, turns_per_part=turns_per_part), "", []
+        for part in sorted(formatted.collect()):
+            mask += [(len(text) + start, len(text) + end) for start, end in part.loss_spans]
+            text += part.text
+        assert (text, mask) == (whole, spans[::2])
+        assert_same_rows(read_back(formatted).collect(), [(*digests(1, said), len(whole))])
+
+
 def test_no_conversations_give_no_rows(spark):
     assert read_back(format_chats(conversations(spark, []))).collect() == []

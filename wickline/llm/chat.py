@@ -44,7 +44,8 @@ def format_chats(
     end excluded), and the number of ``escaped_turns``. A turn is escaped only if it would not parse back as it is.
 
     A conversation of more than ``turns_per_part`` turns ``is_split``: it continues in further rows, numbered by
-    ``part`` from 0, so that no task has to hold all of it. No turn is left out.
+    ``part`` from 0, so that no task has to hold all of it. End to end, the parts are the text that one row would
+    hold, and each has the stretch of the mask that lies in it.
 
     A null role or text is empty, and rows without a ``conv_id`` form one conversation. Rows without a ``turn``
     come last, ties go by role and then text, and a repeated row is a turn each time. Other columns are ignored.
@@ -60,12 +61,14 @@ def format_chats(
     numbered = number_rows(checkpoint(long_rows), ["chat"], ["said", "arrival"], "place")
 
     @F.arrow_udf(_FORMATTED_TYPE)
-    def render(chats: pa.Array) -> pa.Array:
-        return pa.array((_render(chat.as_py(), template, loss_roles) for chat in chats), _FORMATTED)
+    def render(chats: pa.Array, parts: pa.Array) -> pa.Array:
+        rendered = (_render(chat.as_py(), part.as_py(), template, loss_roles) for chat, part in zip(chats, parts))
+        return pa.array(rendered, _FORMATTED)
 
     def formatted(parts: DataFrame, is_split: bool) -> DataFrame:
-        gathered = parts.groupBy("chat", "part").agg(render(F.sort_array(F.collect_list("said"))).alias("formatted"))
-        return gathered.select("chat.conv_id", "part", F.lit(is_split).alias("is_split"), "formatted.*")
+        gathered = aggregate(parts, ["chat", "part"], said="sort_array(collect_list(said))")
+        rendered = gathered.withColumn("formatted", render("said", "part"))
+        return rendered.select("chat.conv_id", "part", F.lit(is_split).alias("is_split"), "formatted.*")
 
     whole = formatted(derive(rows.where("n_turns IS NULL"), part="0L"), is_split=False)
     return whole.unionByName(formatted(derive(numbered, part=f"place DIV {turns_per_part}"), is_split=True))
@@ -85,10 +88,13 @@ def read_back(formatted: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLAT
     return parts.where("NOT is_split").mapInArrow(digest, schema).unionByName(split.mapInArrow(digest, schema))
 
 
-def _render(rows: list[dict], template: ChatTemplate, loss_roles: Collection[str]) -> tuple:
+def _render(rows: list[dict], part: int, template: ChatTemplate, loss_roles: Collection[str]) -> tuple:
+    """A later part is proven as a chat of its own, and then loses the mark that begins one."""
     turns = [Turn(row["role"], row["text"]) for row in rows]
     text, spans, escaped_turns = template.render(turns)
-    return text, [span for span, turn in zip(spans, turns) if turn.role in loss_roles], escaped_turns
+    cut = len(template.begin) if part else 0
+    masked = [(start - cut, end - cut) for (start, end), turn in zip(spans, turns) if turn.role in loss_roles]
+    return text[cut:], masked, escaped_turns
 
 
 def _digest_chats(batches: Iterator[pa.RecordBatch], template: ChatTemplate) -> Iterator[pa.RecordBatch]:
@@ -104,7 +110,7 @@ def _digest(parts: Iterable[dict], template: ChatTemplate) -> tuple:
     n_turns = loss_chars = formatted_chars = 0
     for part in parts:
         text = part["text"]
-        turns = template.parse(text)
+        turns = template.parse(template.begin + text if part["part"] else text)
         if None in turns:
             raise ValueError(f"conversation {part['conv_id']} does not follow the template")
         learned = "".join(template.unescape(text[span["start"] : span["end"]]) for span in part["loss_spans"])
