@@ -48,6 +48,14 @@ def test_ties_repeats_and_uneven_lengths_over_many_shards_and_blocks(spark, larg
     assert_same_rows(found.collect(), plain_top(queries, vectors, 7))
 
 
+def test_scores_beyond_a_long_are_still_ranked_exactly(spark):
+    vectors = list(enumerate([size << 31] for size in (2, 1, 3, -3, -1, -2, 0, 3, 1 << 31)))
+    queries = [(-1, [1 << 32]), (-2, [-(1 << 63)])]
+    found = top_inner_products(table(spark, queries), table(spark, vectors), k=8, shard_size=3)
+    shown = [(*row[:3], min(max(row[3], -(1 << 63)), (1 << 63) - 1)) for row in plain_top(queries, vectors, 8)]
+    assert_same_rows(found.collect(), shown)
+
+
 @pytest.mark.parametrize("vectors", [[], [(0, [1])], [(0, [1]), (1, [-3]), (2, [2])]])
 def test_with_fewer_candidates_than_asked_for_all_are_returned(spark, vectors):
     found = top_inner_products(table(spark, [(0, [1])]), table(spark, vectors))

@@ -42,8 +42,8 @@ def top_inner_products(
 
     Both tables have a ``vec_id`` and an integer ``vector``; rows in which either is null take no part, and other
     columns are ignored. Ties go to the smaller id. A query never finds rows of its own id. A repeated vector can
-    take several ranks, and a repeated query is answered each time. Missing components count as 0, and a score
-    beyond the range of a long counts as the end of that range.
+    take several ranks, and a repeated query is answered each time. Missing components count as 0. A score beyond
+    the range of a long is ranked by its exact value, and shown as the end of that range.
     """
     queries, vectors = _numbered(queries), _numbered(vectors)
     blocks, shards = _count_tiles(queries, vectors, block_size, shard_size)
@@ -51,9 +51,10 @@ def top_inner_products(
     stored = derive(vectors, shard=f"pmod(xxhash64(row), {shards})", block=f"explode(sequence(0L, {blocks - 1}))")
     tiles = asked.groupBy("shard", "block").cogroup(stored.groupBy("shard", "block"))
     winners = tiles.applyInArrow(
-        lambda block, shard: _search_tile(block, shard, k), "row long, query_id long, vec_id long, score long"
+        lambda block, shard: _search_tile(block, shard, k),
+        "row long, query_id long, vec_id long, score long, exact binary",
     )
-    rank = F.row_number().over(Window.partitionBy("row").orderBy(F.desc("score"), "vec_id"))
+    rank = F.row_number().over(Window.partitionBy("row").orderBy(F.desc("score"), F.desc("exact"), "vec_id"))
     return winners.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
@@ -67,7 +68,7 @@ class Reading(NamedTuple):
         """The lowest and the highest score that each query can still give each of the rows."""
         gaps = self.gaps[rows].T
         lower = queries @ self.least[rows].T + np.minimum(queries, 0) @ gaps
-        return _capped(lower), _capped(lower + np.abs(queries) @ gaps)
+        return lower, lower + np.abs(queries) @ gaps
 
 
 def read_sorted_lists(vectors: np.ndarray) -> Iterator[Reading]:
@@ -134,15 +135,18 @@ def _numbered(rows: DataFrame) -> DataFrame:
 
 
 def _search_tile(block: pa.Table, shard: pa.Table, k: int) -> pa.Table:
-    found = [np.empty((4, 0), np.int64)]
+    found, exact = [np.empty((4, 0), np.int64)], []
     if len(block) and len(shard):
         shard = shard.sort_by("vec_id")
         rows, query_ids, vec_ids = block["row"].to_numpy(), block["vec_id"].to_numpy(), shard["vec_id"].to_numpy()
         queries, vectors = _exact_matrices(block["vector"].combine_chunks(), shard["vector"].combine_chunks())
         for query, vector in best_rows(read_sorted_lists(vectors), queries, query_ids, vec_ids, k):
-            scores = _capped((queries[query] * vectors[vector]).sum(axis=1)).astype(np.int64)
-            found.append(np.stack([rows[query], query_ids[query], vec_ids[vector], scores]))
-    return pa.table(list(np.hstack(found)), names=["row", "query_id", "vec_id", "score"])
+            scores = (queries[query] * vectors[vector]).sum(axis=1)
+            shown = np.clip(scores, _LONG.min, _LONG.max).astype(np.int64)
+            found.append(np.stack([rows[query], query_ids[query], vec_ids[vector], shown]))
+            exact += map(_beyond_long, scores) if scores.dtype == object else [None] * len(scores)
+    columns = [*np.hstack(found), pa.array(exact, pa.binary())]
+    return pa.table(columns, names=["row", "query_id", "vec_id", "score", "exact"])
 
 
 def _exact_matrices(*sides: pa.ListArray) -> list[np.ndarray]:
@@ -155,5 +159,6 @@ def _exact_matrices(*sides: pa.ListArray) -> list[np.ndarray]:
     return [matrix.astype(np.float64 if 3 * largest_sum <= 1 << 53 else object) for matrix in matrices]
 
 
-def _capped(scores: np.ndarray) -> np.ndarray:
-    return np.clip(scores, _LONG.min, _LONG.max) if scores.dtype == object else scores
+def _beyond_long(score: int) -> bytes | None:
+    """For a score at or past either end of a long, bytes that sort as such scores do."""
+    return None if _LONG.min < score < _LONG.max else (score + (1 << 191)).to_bytes(24, "big")
