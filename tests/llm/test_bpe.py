@@ -31,13 +31,26 @@ def codec(ranks) -> bpe.Codec:
 
 
 @settings(max_examples=40, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.text(st.characters(exclude_categories=["Cs", "Cn"])) | st.text("ab '\n\x1c\x85sll1é"), min_size=1))
+@given(st.lists(st.text(st.characters(exclude_categories=["Cs"])) | st.text("ab '\n\x1c\x85sll1é"), min_size=1))
 def test_any_text_encodes_as_tiktoken_does_and_decodes_to_itself(codec, expected_ids, texts):
     token_ids = codec.encode(pa.array(texts))
     assert token_ids.to_pylist() == list(map(expected_ids, texts))
     assert codec.decode(token_ids).to_pylist() == [text.encode() for text in texts]
 
 
+@pytest.mark.parametrize("category", [r"\p{L}", r"\p{N}", r"\s", r"[^\s\p{L}\p{N}]"])
+def test_every_code_point_is_in_the_class_that_tiktoken_puts_it_in(category):
+    everything = "".join(chr(point) for point in range(0x110000) if not 0xD800 <= point < 0xE000)
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    only_matches = tiktoken.Encoding("class", pat_str=category, mergeable_ranks=single_bytes, special_tokens={})
+    assert set(bpe.word_splitter(category)(everything)) == set(bytes(only_matches.encode_ordinary(everything)).decode())
+
+
+def test_letters_newer_than_tiktokens_tables_get_its_ids(codec, expected_ids):
+    texts = [f"a{chr(point)}'s 1{chr(point)}\n\n it's" for point in (0x558, 0x88F, 0xA7CE, 0x11DE0, 0x323B0)]
+    assert codec.encode(pa.array(texts)).to_pylist() == list(map(expected_ids, texts))
+
+
 def test_very_long_words_get_the_same_ids(codec, expected_ids):
     draw = random.Random(0)
     alphabets = ["ab", "aeht", "-=", "01", "0", "漢字é", "abcdefghijklmnopqrstuvwxyz"]

@@ -7,6 +7,7 @@ Nothing is shuffled, and only the vocabulary is broadcast.
 
 import base64
 import os
+import re
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
@@ -31,6 +32,16 @@ ship_with_tasks(__name__)
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 
+# Code points that are unassigned in Unicode 16.0, which tiktoken follows, but are letters or digits to newer tables.
+_NEWER_CHARACTERS = (
+    "[՘֋-֌࢏౜೜₏₝-₟꟎-꟏꟒꟔꟝-꟱꭬-꭭"
+    "\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010eee\U00011b0a\U00011db0-\U00011df1\U0001246f"
+    "\U00012475-\U0001247f\U00012550-\U00012686\U00016ea0-\U00016ed3\U00016ff2-\U00016ff6\U000187f8-\U000187ff"
+    "\U00018cd6-\U00018cda\U00018d09-\U000191d2\U0001b123-\U0001b128\U0001b168\U0001d6a6\U0001df1f-\U0001df24"
+    "\U0001df2b-\U0001dfff\U0001e6c0-\U0001e6ff\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead"
+    "\U000323b0-\U00033479\U0003d000-\U0003fc3f]"
+)
+
 _MERGE_WORDS, _MERGE_LONG_WORDS, _DECODE_TOKENS = (
     (Path(__file__).parent / "sql" / f"{name}.sql").read_text(encoding="utf-8")
     for name in ("merge_words", "merge_long_words", "decode_tokens")
@@ -49,8 +60,8 @@ def encode(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PAT
     """The documents with the ``token_ids`` of their text. Null and empty texts have none.
 
     Each match of ``pattern`` is encoded on its own, and there are no special tokens. ``ranks`` must come from
-    BPE training, so that a token ranks after the two that it is merged from. Letters and digits are those that
-    the installed ``regex`` knows, so a tokenizer with older Unicode tables may split around newer ones differently.
+    BPE training, so that a token ranks after the two that it is merged from. Letters and digits are those of
+    Unicode 16.0. A word of any length gets the right ids, but is merged by one task: one of 100 KB takes seconds.
     """
     return docs.withColumn("token_ids", _codec_udf(docs, ranks, pattern, Codec.encode, "array<int>")(or_empty("text")))
 
@@ -82,6 +93,15 @@ def codec_tables(ranks: Mapping[bytes, int]) -> tuple[pa.Table, pa.Table]:
     return vocabulary, pa.table(list(np.array(merges, np.int32).reshape(-1, 3).T), ["token", "following", "rank"])
 
 
+def word_splitter(pattern: str) -> Callable[[str], list[str]]:
+    """The matches of a pattern whose letters and digits are those of Unicode 16.0."""
+    pinned = re.sub(r"\\p\{[LN]\}", lambda category: f"[{category[0]}--{_NEWER_CHARACTERS}]", pattern)
+    # Leaving those characters out of a class is slow, and matters only for a text that holds one.
+    as_given, without_newer = regex.compile(pattern), regex.compile(pinned, regex.V1)
+    newer = re.compile(_NEWER_CHARACTERS)
+    return lambda text: (as_given if text.isascii() or not newer.search(text) else without_newer).findall(text)
+
+
 class Codec:
     """One task's in-memory database, and a bounded memory of the words that it has encoded."""
 
@@ -92,7 +112,7 @@ class Codec:
         self._ranks = dict(zip(vocabulary["bytes"].to_numpy(), vocabulary["token"].to_numpy().tolist()))
         self._byte_tokens = np.array([self._ranks[bytes([byte])] for byte in range(256)], np.int32)
         self._longest_token = max(map(len, self._ranks))
-        self._split = regex.compile(pattern).findall
+        self._split = word_splitter(pattern)
         self._forget_words()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
