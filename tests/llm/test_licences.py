@@ -4,10 +4,11 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, ascii_lower, documents, prose, with_clashes
-from wickline.llm.licence_templates import Template
+from wickline.llm.licence_templates import NOTICES, Template
 from wickline.llm.licences import rare_word_index, scan_licences
 from wickline.llm.queries import licence_report
 
@@ -46,9 +47,14 @@ def test_a_notice_may_vary_but_not_in_its_key_phrases(spark):
         GRANT.replace("without restriction", "with some restriction"): [],
         GRANT.replace("free of charge", "of charge free"): [],
         "Permission is hereby granted, free of charge, " + "blah " * 21 + "without restriction": [],
-        "Licensed under CC BY-NC 4.0.": ["cc-by", "cc-by-nc"],
-        "under the GNU General Public License, version 3.": ["gpl", "gpl-3.0"],
+        "Licensed under CC BY-NC 4.0.": ["cc-by-nc"],
+        "under the GNU General Public License, version 3.": ["gpl-3.0"],
         "Apache License 1.1": ["apache"],
+        "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International": ["cc-by-nc-nd"],
+        "Text: Creative Commons Attribution 4.0. Maps: Creative Commons Attribution Share Alike": ["cc-by", "cc-by-sa"],
+        "SPDX-License-Identifier: GPL-3.0-or-later": ["gpl-3.0"],
+        "// SPDX-License-Identifier: MIT OR Apache-2.0": ["apache-2.0", "mit"],
+        "SPDX-License-Identifier: CC-BY-NC-SA-4.0": ["cc-by-nc-sa"],
     }
     docs = with_clashes(documents(spark, enumerate(cases)), "words", "score")
     found = sorted(scan_licences(docs).collect())
@@ -56,6 +62,27 @@ def test_a_notice_may_vary_but_not_in_its_key_phrases(spark):
     assert found[0].score == 1 and 0.7 < found[1].score < 1
 
 
+def test_the_index_misses_no_edited_notice_that_a_search_of_every_start_finds(spark, monkeypatch):
+    draw = random.Random(1)
+
+    def edited(template: Template) -> str:
+        words = re.findall(r"\w+", template.text)
+        return " ".join(draw.choices([word, "", f"{word} more", "other"], [20, 1, 1, 1])[0] for word in words)
+
+    def every_start(words, _postings, templates):
+        def of_template(number):
+            starts = F.sequence(F.lit(-30), F.size(words))
+            return F.transform(starts, lambda start: F.struct(number.alias("template"), start.alias("start")))
+
+        return F.flatten(F.transform(F.sequence(F.lit(0), F.lit(len(templates) - 1)), of_template))
+
+    docs = documents(spark, enumerate(" ".join(map(edited, draw.choices(NOTICES[:16], k=3))) for _ in range(80)))
+    found = scan_licences(docs).collect()
+    assert sum(match.score < 1 for row in found for match in row.matches) > 10
+    monkeypatch.setattr("wickline.llm.licences._candidates", every_start)
+    assert_same_rows(found, scan_licences(docs).collect())
+
+
 def test_edits_may_add_up_along_a_notice(spark):
     shorter = GRANT.replace("and associated documentation files ", "")
     longer = GRANT.replace("any person", "any natural or legal person").replace("a copy", "a full or partial copy")

@@ -1,5 +1,6 @@
 """What licence scans look for: the names of public licences, and the notices that their stewards recommend."""
 
+from itertools import product
 from typing import NamedTuple
 
 
@@ -18,6 +19,31 @@ NAMES = (
     Template("mit", "{MIT License}"),
 )
 
+# The conditions that a Creative Commons licence can add to attribution, with the ways in which they are spelled out.
+_CONDITIONS = {
+    "nc": ("NonCommercial", "Non-Commercial"),
+    "nd": ("NoDerivatives", "No Derivatives", "NoDerivs", "No Derivative Works"),
+    "sa": ("ShareAlike", "Share Alike"),
+}
+_COMBINATIONS = (("sa",), ("nd",), ("nc",), ("nc", "sa"), ("nc", "nd"))
+
+# Common SPDX identifiers and their labels. An ending such as -only or -or-later does not change the label.
+_SPDX_LABELS = {
+    "MIT": "mit",
+    "Apache-2.0": "apache-2.0",
+    "GPL-2.0": "gpl-2.0",
+    "GPL-3.0": "gpl-3.0",
+    "LGPL": "lgpl",
+    "AGPL": "agpl",
+    "GFDL": "gfdl",
+    "MPL-2.0": "mpl-2.0",
+    "EPL": "epl",
+    "BSD": "bsd",
+    "ISC": "isc",
+    "Unlicense": "unlicense",
+    "CC0-1.0": "cc0-1.0",
+}
+
 # Versions, variants and the opening words of standard notices.
 NOTICES = (
     Template("gpl-2.0", "{GNU General Public License}, {version 2}"),
@@ -48,10 +74,12 @@ NOTICES = (
     Template("unlicense", "This is {free and unencumbered software} released into the {public domain}"),
     Template("cc0-1.0", "{CC0 1.0} Universal"),
     Template("cc-by", "{Creative Commons Attribution}"),
-    Template("cc-by-sa", "{CC BY-SA}"),
-    Template("cc-by-nd", "{CC BY-ND}"),
-    Template("cc-by-nc", "{CC BY-NC}"),
-    Template("cc-by-nc-sa", "{CC BY-NC-SA}"),
-    Template("cc-by-nc-nd", "{CC BY-NC-ND}"),
+    *(Template("-".join(["cc-by", *added]), f"{{CC BY {' '.join(added)}}}") for added in _COMBINATIONS),
+    *(
+        Template("-".join(["cc-by", *added]), f"{{Creative Commons Attribution {' '.join(spelled)}}}")
+        for added in _COMBINATIONS
+        for spelled in product(*map(_CONDITIONS.get, added))
+    ),
+    *(Template(label, f"{{SPDX-License-Identifier}}: {{{name}}}") for name, label in _SPDX_LABELS.items()),
     Template("all-rights-reserved", "{All rights reserved}"),
 )

@@ -35,6 +35,7 @@ def scan_licences(
     ``score`` and its ``label``. The score is the IDF-weighted share of the template's words that are found in
     their order. As edits add up, a word may be off its place by ``slack`` words, and by one more for each word
     between it and the first key phrase. No match from ``min_score`` on is missed, and matches may overlap.
+    But a match earns no label where a longer wording that starts with it matches too, so CC BY-NC is not CC BY.
     A document without any, such as a null or empty one, has no labels and scores 0.
     """
     text = find_all(ascii_lower(or_empty("text")), _WORD)
@@ -49,9 +50,9 @@ def scan_licences(
     verified = F.transform(candidates, lambda candidate: _verified(candidate, known, words))
     matches = _last_of_each(F.filter(verified, lambda match: match.score >= min_score), "template", "word")
     scanned = docs.select("doc_id", text.alias("words"))
-    return scanned.select("doc_id", F.size(words).cast("long").alias("n_words"), matches.alias("matches")).selectExpr(
-        "*", "array_sort(array_distinct(matches.label)) AS labels", "coalesce(array_max(matches.score), 0D) AS score"
-    )
+    matched = scanned.select("doc_id", F.size(words).cast("long").alias("n_words"), matches.alias("matches"))
+    labels = F.array_sort(F.array_distinct(_most_specific(F.col("matches"), weighed).label))
+    return matched.withColumns({"labels": labels, "score": F.expr("coalesce(array_max(matches.score), 0D)")})
 
 
 def rare_word_index(templates: Sequence[Sequence[dict]], min_score: float) -> dict[str, list[dict]]:
@@ -162,6 +163,27 @@ def _verified(candidate: Column, templates: Column, words: Column) -> Column:
     return F.when(stands(anchor, candidate.start + anchor.place), match)
 
 
+def _most_specific(matches: Column, templates: Sequence[dict]) -> Column:
+    """The matches at whose word no template matches that begins with all of their own words and goes on."""
+    wordings = [[entry["word"] for entry in template["entries"]] for template in templates]
+    longer = [[n for n, other in enumerate(wordings) if other != own == other[: len(own)]] for own in wordings]
+    continuations = _constant(longer, "array<array<int>>")
+
+    def unrivalled(by_word: Column) -> Column:
+        def stands(match: Column, index: Column) -> Column:
+            # A template matches at most once at a word, so the matches at this word cannot be further away.
+            near = F.slice(by_word, F.greatest(index + 1 - len(templates), F.lit(1)), 2 * len(templates))
+            rivals = F.filter(near, lambda other: other.word == match.word).template
+            return ~F.arrays_overlap(rivals, continuations[match.template])
+
+        return F.filter(by_word, stands)
+
+    def word_first(match: Column) -> Column:
+        return F.struct(*(match[name].alias(name) for name in ("word", "template", "label")))
+
+    return let(F.sort_array(F.transform(matches, word_first)), unrivalled)
+
+
 def _last_of_each(structs: Column, *key: str) -> Column:
     """The structs sorted, and of those with equal leading fields the last. ``array_distinct`` compares all pairs."""
 

@@ -47,7 +47,7 @@ def licence_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "array_min(base.word) AS first_word",
         "array_max(base.word) AS last_word",
         "array_join(array_sort(array_distinct(base.label)), ',') AS base_labels",
-        "array_join(labels, ',') AS labels",
+        "array_join(array_sort(array_union(labels, base.label)), ',') AS labels",
         "score",
     )
 
