@@ -4,12 +4,13 @@ import hashlib
 import math
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, documents, with_clashes
+from wickline.llm import personal_data
 from wickline.llm.personal_data import KINDS, Policy, disclosures, listed, sanitise
 from wickline.llm.queries import personal_data_report
 
@@ -98,22 +99,31 @@ def test_a_rare_word_is_masked_anywhere_in_a_document_with_an_entity_and_in_no_o
     assert_same_rows(cleaned, enumerate([f"ba* [EMAIL] {filler}ba* [REMOVED] ba*", *others]))
 
 
+def test_a_word_that_points_to_an_entity_by_itself_is_masked_everywhere(spark):
+    beside = [f"{'the ' * times}Zyxford ann@mail.example" for times in range(9)]
+    one_text = ["the Quimby bob@mail.example"] * 9
+    texts = ["Zyxford has diabetes", "Quimby has asthma", *beside, *one_text, *["the bank has"] * 200]
+    cleaned = dict(sanitise(documents(spark, enumerate(texts))).collect())
+    expected = ["[REMOVED] has diabetes", "Quimby has asthma", "[REMOVED] [EMAIL]", "the [REMOVED] [EMAIL]"]
+    assert [cleaned[doc_id] for doc_id in (0, 1, 2, 11)] == expected
+
+
 def plain_sanitised(texts: list[str], policy: Policy) -> list[str]:
     """Every pair of an address and a term is judged, in lower-case texts whose tokens are one or the other."""
     terms = {text: {form for term in re.findall(r"\w+", text) for form in (term, f"{term[:2]}*")} for text in texts}
     with_term = Counter(term for text in texts for term in terms[text])
-    risky = {}
+    risky, certain = defaultdict(set), set()
     for entity in {token for text in texts for token in text.split() if "@" in token}:
         own = [text for text in texts if entity in text.split()]
-        risky[entity] = {
-            term
-            for term, together in Counter(term for text in own for term in terms[text]).items()
-            if 1 + math.log(together / with_term[term]) / math.log(len(texts) / len(own)) >= policy.max_disclosure
-            and sum(term in terms[text] for text in set(own)) >= policy.min_support
-        }
+        for term, together in Counter(term for text in own for term in terms[text]).items():
+            share, support = together / with_term[term], sum(term in terms[text] for text in set(own))
+            disclosure = 1 + math.log(share) / math.log(len(texts) / len(own))
+            if disclosure >= policy.max_disclosure and support >= policy.min_support:
+                risky[entity].add(term)
+                certain |= {term} if support > 1 and share >= policy.certainty else set()
 
     def masked(token: str, text: str) -> str:
-        revealing = set().union(*(risky[entity] for entity in risky.keys() & text.split()))
+        revealing = certain.union(*(risky[entity] for entity in risky.keys() & text.split()))
         if token in revealing:
             return "[REMOVED]" if f"{token[:2]}*" in revealing else f"{token[:2]}*"
         return "[EMAIL]" if "@" in token else token
@@ -121,8 +131,9 @@ def plain_sanitised(texts: list[str], policy: Policy) -> list[str]:
     return [" ".join(masked(token, text) for token in text.split()) for text in texts]
 
 
-@pytest.mark.parametrize("policy", [Policy(), Policy(max_disclosure=0.7, min_support=2)])
-def test_the_verdicts_are_those_of_counting_every_pair_over_whole_documents(spark, policy):
+@pytest.mark.parametrize("policy", [Policy(), Policy(max_disclosure=0.7, min_support=2, certainty=0.5)])
+def test_the_verdicts_are_those_of_counting_every_pair_over_whole_documents(spark, policy, monkeypatch):
+    monkeypatch.setattr(personal_data, "_CIRCLES_PER_TASK", 1)
     draw, texts = random.Random(0), []
     for _ in range(300):
         people = [int(90 ** draw.random()) for _ in range(draw.randint(0, 3))]
@@ -145,6 +156,17 @@ def test_two_editions_of_a_long_list_support_each_other(spark):
     assert sanitise(docs, Policy(min_support=2)).where("doc_id = 0").first().text == "na* [EMAIL]\n" * 10_000
 
 
+def test_lists_that_overlap_in_part_are_masked_without_pairing_their_members(spark, monkeypatch):
+    count_pairs, pair_rows = personal_data._count_pairs, []
+    monkeypatch.setattr(personal_data, "_count_pairs", lambda rows: pair_rows.append(rows.count()) or count_pairs(rows))
+    draw = random.Random(2)
+    lists = ["".join(f"Name{n} u{n}@d.example\n" for n in draw.sample(range(2000), 1000)) for _ in range(16)]
+    cleaned = sanitise(documents(spark, enumerate([*lists, *["a name"] * 500]))).collect()
+    assert Counter(row.text for row in cleaned) == {"na* [EMAIL]\n" * 1000: 16, "a name": 500}
+    # Only the few terms that all lists share still meet each member. Pairing members gives 1,000 rows for each.
+    assert sum(pair_rows) / (16 * 1000) < 3
+
+
 @pytest.mark.parametrize("texts", [[], ["one a@b.example here", "two a@b.example here"]])
 def test_no_documents_or_an_entity_in_all_of_them_disclose_nothing(spark, texts):
     cleaned = sanitise(documents(spark, enumerate(texts))).collect()

@@ -7,10 +7,12 @@ words around can give them away. How much a term t discloses of an entity e is e
 
 It is 0 for a term that says nothing about the entity and 1 for a term that occurs only in its documents. In a document
 that holds the entity, a term over the threshold is replaced by its generalisation, or removed if even that is over.
+A term that points to the entity all by itself is treated so in every document.
 """
 
 import re
 from collections.abc import Callable, Iterable, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -24,9 +26,13 @@ from wickline.workspace import checkpoint
 
 MAX_DISCLOSURE = 0.9
 MIN_SUPPORT = 1
+CERTAINTY = 0.8
 GENERALISED, REMOVED = "generalised", "removed"
 
 _SALTS = 1024
+_CIRCLES_PER_TASK = 256
+# What names a set of texts.
+_CIRCLE = "struct(bit_xor(xxhash64(digest)), bit_xor(xxhash64(1, digest)))"
 _TERM_CHARACTER = r"[\p{L}\p{M}\p{N}]"
 _TERM = f"{_TERM_CHARACTER}+"
 
@@ -87,12 +93,17 @@ class Policy(NamedTuple):
     A term co-occurs with an entity if it stands anywhere in the same document. By default even one text
     counts, since a word that occurs nowhere else, such as a surname beside an address, identifies as well as the
     address does. A higher ``min_support`` asks for that many different texts, and so masks less.
+
+    A revealing term is also masked where the entity is absent, if several different texts show the two together and
+    at least a share ``certainty`` of the term's documents do. Weaker evidence, such as a rare word in a few near
+    copies of one page, does not change documents that have nothing to do with the entity.
     """
 
     kinds: Sequence[Kind] = KINDS
     max_disclosure: float = MAX_DISCLOSURE
     min_support: int = MIN_SUPPORT
     generalise: Callable[[Column], Column] = first_two_characters
+    certainty: float = CERTAINTY
 
 
 def find_personal_data(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
@@ -100,7 +111,10 @@ def find_personal_data(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
     Places are code points, the end excluded. Spans are ordered by start and then as the kinds are listed, and
     those of different kinds may overlap. The kind of a revealing term is ``generalised`` or ``removed``.
-    A document without a protected entity, such as a null or empty one, has no spans at all.
+    A document without an entity or a term that points to one, such as a null or empty one, has no spans at all.
+
+    Long lists that overlap in part cost no more than their length, as long as a name occurs in the same lists as its
+    address. Each rare term that shares its texts with no entity is compared with all entities of those texts.
     """
     return _with_spans(docs.select("doc_id", *_inputs()), policy).select("doc_id", "spans")
 
@@ -157,12 +171,14 @@ def _digest(text: Column) -> Column:
 
 
 def _holders(texts: DataFrame, policy: Policy) -> DataFrame:
-    """Each distinct text that has ``entities``, with their hashes, its number of ``copies`` and their ``salts``."""
+    """Each distinct text that has ``entities``, with its number of ``copies`` and their ``salts``."""
     rows = with_computed_once(texts, "entities", _entities(F.col("text"), policy)).where("size(entities) > 0")
-    hashes = F.array_distinct(F.transform("entities", lambda span: F.xxhash64(span.kind, F.lower(span.value))))
-    rows = rows.withColumns({"digest": _digest(F.col("text")), "entities": hashes})
+    return checkpoint(_distinct_texts(rows.withColumn("digest", _digest(F.col("text")))))
+
+
+def _distinct_texts(rows: DataFrame) -> DataFrame:
     shared = {"text": "first(text)", "entities": "first(entities)"}
-    return checkpoint(aggregate(rows, ["digest"], **shared, copies="count(*)", salts="collect_set(salt)"))
+    return aggregate(rows, ["digest"], **shared, copies="count(*)", salts="collect_set(salt)")
 
 
 def _mentions(holders: DataFrame) -> DataFrame:
@@ -170,15 +186,11 @@ def _mentions(holders: DataFrame) -> DataFrame:
 
     Entities that occur in just the same texts have the same ``circle``.
     """
-    rows = holders.selectExpr("digest", "copies", "octet_length(text) AS size", "entities")
-    rows = checkpoint(rows.selectExpr("digest", "copies", "size", "explode(entities) AS entity"))
-    entities = aggregate(
-        rows,
-        ["entity"],
-        with_entity="sum(copies)",
-        longest="max(struct(size, digest)).digest",
-        circle="struct(bit_xor(xxhash64(digest)), bit_xor(xxhash64(1, digest)))",
-    )
+    hashes = F.array_distinct(F.transform("entities", lambda span: F.xxhash64(span.kind, F.lower(span.value))))
+    rows = holders.select("digest", "copies", F.octet_length("text").alias("size"), hashes.alias("hashes"))
+    rows = checkpoint(rows.selectExpr("digest", "copies", "size", "explode(hashes) AS entity"))
+    longest = "max(struct(size, digest)).digest"
+    entities = aggregate(rows, ["entity"], with_entity="sum(copies)", longest=longest, circle=_CIRCLE)
     return look_up(rows.select("digest", "entity"), checkpoint(entities), ["entity"], spread_by="digest")
 
 
@@ -201,48 +213,80 @@ def _disclosure(n_docs: int) -> Column:
     return F.expr(f"coalesce(try_divide(ln(together / with_term) + {information}, {information}), 0D)")
 
 
-def _revealing_terms(texts: DataFrame, holders: DataFrame, policy: Policy) -> DataFrame:
-    """Each text's ``digest`` with every ``term`` that gives one of its entities away.
+def _revealing_terms(texts: DataFrame, holders: DataFrame, policy: Policy) -> tuple[DataFrame, DataFrame]:
+    """Each text's ``digest`` with every ``term`` that gives one of its entities away, and the terms that do anywhere.
 
-    Four exact shortcuts keep the pairs few. No term in more documents than an entity's ``reach`` can pass the
-    threshold. One entity stands for its circle. On the evidence of one text alone, a term tells most about that text's
-    rarest entity. And a pair of several texts turns up outside the entity's longest, where it is then only looked up.
+    Exact shortcuts keep the pairs few. No term in more documents than an entity's ``reach`` can pass the threshold,
+    and one entity stands for its circle. On the evidence of one text alone, a term tells most about that text's rarest
+    entity. On that of several, it could tell most about an entity of just those texts. So it is harmless if even that
+    would be too little, and settled if there is such an entity. Only the terms that remain are paired.
     """
     n_docs = texts.count()
     is_risky = (_disclosure(n_docs) >= policy.max_disclosure) & (F.col("support") >= policy.min_support)
+    is_certain = (F.col("support") > 1) & (F.col("together") / F.col("with_term") >= policy.certainty)
     reach = F.col("with_entity") * F.pow(n_docs / F.col("with_entity"), 1 - policy.max_disclosure) * (1 + 1e-9)
     circles = aggregate(_mentions(holders), ["digest", "circle", "with_entity", "longest"], entity="min(entity)")
-    mentions = checkpoint(circles.drop("circle").withColumn("reach", reach))
-    limits = aggregate(mentions, ["digest"], with_entity="min(with_entity)", reach="max(reach)")
+    mentions = checkpoint(circles.withColumn("reach", reach))
+    slices = f"ceil(count(*) / {_CIRCLES_PER_TASK})"
+    limits = aggregate(mentions, ["digest"], with_entity="min(with_entity)", reach="max(reach)", slices=slices)
     terms = _counted_terms(texts, holders.join(limits, "digest"), policy)
     terms = checkpoint(terms.where("with_term <= reach").drop("reach"))
     alone = derive(terms, together="copies", support="1").where(is_risky)
 
-    pairs = mentions.where("digest != longest").join(terms.drop("with_entity"), "digest").where("with_term <= reach")
+    at_best = aggregate(terms, ["term", "with_term"], together="sum(copies)", support="count(*)", circle=_CIRCLE)
+    suspects = derive(at_best, with_entity="together").where(is_risky & (F.col("support") > 1))
+    matched = suspects.join(mentions.selectExpr("circle", "true AS is_settled").distinct(), "circle", "left")
+    verdicts = checkpoint(matched.select("term", "is_settled", is_certain.alias("is_certain")).fillna(False))
+    suspected = look_up(terms.drop("with_entity"), verdicts, ["term"], spread_by="digest")
+
+    sliced = mentions.join(limits.select("digest", "slices"), "digest")
+    paired, risky = _judge_pairs(sliced, checkpoint(suspected.where("NOT is_settled")), is_risky)
+    found = (rows.select("digest", "term") for rows in (alone, suspected.where("is_settled"), paired))
+    certain = verdicts.where("is_settled AND is_certain").select("term").union(risky.where(is_certain).select("term"))
+    return reduce(DataFrame.union, found), checkpoint(certain.distinct())
+
+
+def _judge_pairs(mentions: DataFrame, terms: DataFrame, is_risky: Column) -> tuple[DataFrame, DataFrame]:
+    """The ``digest`` and ``term`` of each text that holds a risky pair of an entity and a term, and those pairs.
+
+    A pair of several texts turns up outside the entity's longest, where it is then only looked up. A text with many
+    circles is cut into ``slices`` of them, each for a task of its own.
+    """
+    entities = derive(mentions.where("digest != longest"), slice="pmod(entity, slices)").drop("slices")
+    pairs = entities.join(derive(terms, slice="explode(sequence(0, slices - 1))"), ["digest", "slice"])
+    pairs = pairs.where("with_term <= reach")
     in_longest = terms.selectExpr("digest AS longest", "term", "copies")
     counted = _count_pairs(pairs).join(in_longest, ["longest", "term"], "left")
     counted = derive(counted, together="together + coalesce(copies, 0)", support="support + int(copies IS NOT NULL)")
-    risky = checkpoint(counted.where(is_risky).select("entity", "term", "longest", "copies"))
+    risky = checkpoint(counted.where(is_risky))
     shared = look_up(pairs.select("digest", "entity", "term"), risky, ["entity", "term"], spread_by="digest")
-    return (
-        alone.select("digest", "term")
-        .union(shared.where("longest IS NOT NULL").select("digest", "term"))
-        .union(risky.where("copies IS NOT NULL").select("longest", "term"))
-    )
+    elsewhere = shared.where("longest IS NOT NULL").select("digest", "term")
+    return elsewhere.union(risky.where("copies IS NOT NULL").select("longest", "term")), risky
 
 
 def _with_spans(rows: DataFrame, policy: Policy) -> DataFrame:
-    """Add the ``spans`` to rows with ``_inputs``. Only documents that hold an entity are shuffled."""
-    distinct = _holders(rows.select("text", "salt"), policy)
-    revealed = _revealing_terms(rows.select("text"), distinct, policy)
-    salts = distinct.selectExpr("digest", "explode(salts) AS salt")
-    revealing = aggregate(revealed, ["digest"], revealing="sort_array(collect_set(term))").join(salts, "digest")
-
-    rows = with_computed_once(rows, "entities", _entities(F.col("text"), policy))
-    holders = rows.where("size(entities) > 0").withColumn("digest", _digest(F.col("text")))
-    holders = holders.join(checkpoint(revealing), ["digest", "salt"], "left").withColumn("entities", _all_spans(policy))
-    spans = F.transform("entities", lambda span: span.dropFields("order", "value"))
-    return holders.select(*rows.columns).union(rows.where("size(entities) = 0")).withColumn("spans", spans)
+    """Add the ``spans`` to rows with ``_inputs``. The patterns run once, and spans are cut once per distinct text."""
+    keyed = rows.withColumn("digest", _digest(F.col("text")))
+    texts = keyed.select("digest", "text", "salt")
+    changed = _holders(texts.drop("digest"), policy)
+    revealed, certain = _revealing_terms(texts, changed, policy)
+    if not certain.isEmpty():
+        all_terms = texts.select("digest", F.explode_outer(_terms(F.col("text"), policy)).alias("term"))
+        anywhere = checkpoint(_among(all_terms, certain, spread_by="digest").select("digest", "term").distinct())
+        others = checkpoint(anywhere.select("digest").distinct().join(changed, "digest", "left_anti"))
+        no_entities = F.array().cast(changed.schema["entities"].dataType)
+        reached = _distinct_texts(_among(texts, others, spread_by="salt").withColumn("entities", no_entities))
+        changed, revealed = changed.union(reached), revealed.union(anywhere)
+
+    revealing = aggregate(revealed, ["digest"], revealing="sort_array(collect_set(term))")
+    spans = F.transform(_all_spans(policy), lambda span: span.dropFields("order", "value")).alias("spans")
+    found = checkpoint(changed.join(revealing, "digest", "left").select("digest", "salts", spans))
+    joined = keyed.join(found.selectExpr("digest", "explode(salts) AS salt", "spans"), ["digest", "salt"], "left")
+    return derive(joined, spans="coalesce(spans, array())")
+
+
+def _among(rows: DataFrame, keys: DataFrame, spread_by: str) -> DataFrame:
+    return look_up(rows, derive(keys, is_listed="true"), keys.columns, spread_by).where("is_listed")
 
 
 def _all_spans(policy: Policy) -> Column:
