@@ -1,9 +1,11 @@
 """The quality classifier on held-out labels. The junk texts are made up for the tests."""
 
+import math
 import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashes
@@ -43,6 +45,40 @@ def test_held_out_labels_of_the_sample_are_predicted(spark, data_dir):
         assert np.mean([row.predicted == label for row in labelled if row.held_out and row.quality == label]) >= least
 
 
+def test_training_and_scoring_equal_ftrl_written_out_coordinate_by_coordinate(spark):
+    rows, settings = examples(range(60)), quality.Settings(bucket_bits=10, epochs=2)
+    docs = documents(spark, rows, "label int")
+    draws = dict(docs.selectExpr("doc_id", "xxhash64(doc_id)").collect())
+
+    def features(text: str) -> dict[int, float]:
+        return dict(zip(*(column.tolist() for column in quality._features(pa.array([text]), settings)[1:])))
+
+    def weight(z: float, n: float) -> float:
+        rate = (settings.beta + math.sqrt(n)) / settings.alpha + settings.l2
+        return 0 if abs(z) <= settings.l1 else -(z - math.copysign(settings.l1, z)) / rate
+
+    def chance(text: str, sums: list) -> float:
+        return 1 / (1 + math.exp(-sum(weight(*sums[bucket]) * value for bucket, value in features(text).items())))
+
+    def epoch(sums: list, task: int) -> list:
+        sums = list(sums)
+        for _, text, label in sorted((draws[row[0]], *row[1:]) for row in rows if draws[row[0]] % 2 == task):
+            error = chance(text, sums) - label
+            for bucket, value in features(text).items():
+                (z, n), gradient = sums[bucket], error * value
+                step = (math.sqrt(n + gradient**2) - math.sqrt(n)) / settings.alpha
+                sums[bucket] = z + gradient - step * weight(z, n), n + gradient**2
+        return sums
+
+    state = [(0.0, 0.0)] * (settings.buckets + 1)
+    for _ in range(settings.epochs):
+        state = np.mean([epoch(state, task) for task in range(2)], axis=0).tolist()
+    fitted = quality.train_classifier(docs, docs, settings, examples_per_task=30)
+    np.testing.assert_allclose(fitted.weights, [weight(*sums) for sums in state], atol=1e-5)
+    for row in quality.with_quality(docs, fitted).collect():
+        assert row.score == pytest.approx(chance(row.text, state), abs=1e-5)
+
+
 def test_unseen_junk_goes_and_the_rest_keeps_its_columns(spark, model):
     unseen = examples(range(1000, 1090))
     docs = with_clashes(documents(spark, unseen, "label int"), "score", "predicted", "document")
