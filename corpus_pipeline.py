@@ -1,7 +1,8 @@
 """From raw documents to a tokenised training mix.
 
-Each stage takes ``(spark, docs, sf_dir)``. All but the last return the columns that they were given. Null texts
-count as empty, null ids and sources are values like any other, and an empty table stays empty.
+Each stage takes ``(spark, docs, sf_dir)``. All but the last return the columns that they were given, whatever their
+names, and no column beyond those of a document affects a decision. Texts of any length are processed whole. Null
+texts count as empty, null ids and sources are values like any other, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,12 +10,17 @@ from pyspark.sql import functions as F
 
 from wickline.llm import bpe, mixing, personal_data, quality, recipe, simhash
 from wickline.llm.columns import put_back, set_aside
+from wickline.sources.outputs import Output, replace_table
+from wickline.sources.partitions import open_table
 from wickline.sources.tables import read_as_stored
 from wickline.workspace import scratch_folder
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, fitted to the folder's labels, rejects. Without labels all stay."""
+    """Drop the documents that a classifier, fitted to the folder's labels, rejects.
+
+    Equal texts share their fate, a score exactly on the threshold stays, and without labels all stay.
+    """
     return quality.keep_good(docs, recipe.quality_model(spark, docs, sf_dir))
 
 
@@ -24,19 +30,28 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask personal data and the terms that give it away. No row goes, and ``n_chars`` follows a changed text."""
+    """Mask personal data and the terms that give it away.
+
+    No row goes, and ``n_chars`` follows a changed text. Repeated rows each count as evidence, and are masked alike.
+    """
     cleaned = personal_data.sanitise(set_aside(docs, "doc_id", "text", "n_chars", F.length("text").alias("old_length")))
     n_chars = F.when(F.length("text") != F.col("old_length"), F.length("text")).otherwise(F.col("n_chars"))
     return put_back(cleaned, docs, text=F.col("text"), n_chars=n_chars)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents so that each source has its weight, and shuffle them into shards."""
+    """Leave out or repeat documents so that each source has its weight, and shuffle them into shards.
+
+    A repeated row counts towards its source's size each time. Draws go by hashes, so no tie is left to chance.
+    """
     return mixing.mixed_documents(docs, recipe.source_mix(docs))
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's BPE ids, with a checksum of them and one of the text that they decode to."""
+    """Each row's BPE ids, with a checksum of them and one of the text that they decode to.
+
+    Repeated rows are encoded each time. Of the other columns only ``doc_id``, ``lang`` and ``source`` stay.
+    """
     coded = bpe.round_trip(docs.select("doc_id", "lang", "source", "text"), bpe.load_ranks())
     return coded.select("doc_id", *recipe.token_digests(), "lang", "source", "token_ids")
 
@@ -50,12 +65,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written to the shared folder and read again."""
-    folder = scratch_folder(spark, "corpus")
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents. Each result is written as Parquet and read again.
+
+    Started again with the same ``output``, a run resumes at the first stage that did not finish. Without one, it
+    writes to a new folder in the shared one.
+    """
+    output = output or scratch_folder(spark, "corpus")
     docs = read_as_stored(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
+        kept = Output(spark, f"{output}/{name}")
+        docs = open_table(spark, kept.path) if kept.exists() else replace_table(stage(spark, docs, sf_dir), kept.path)
     return docs

@@ -3,24 +3,25 @@
 import hashlib
 import re
 from collections import Counter
+from unittest import mock
 
 import pytest
 
 import corpus_pipeline
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashes, words
 from wickline.llm import queries
+from wickline.sources.partitions import open_table
 
 COLUMNS = "lang string, source string, n_chars long"
 
 
 @pytest.fixture
-def run(spark, tmp_path, monkeypatch):
+def run(spark, tmp_path):
     """Run the pipeline on a folder, and give the rows that each stage wrote."""
 
     def stages(folder: str) -> list[list]:
-        monkeypatch.setattr(corpus_pipeline, "scratch_folder", lambda *_: f"{tmp_path}/stages")
-        result = corpus_pipeline.run(spark, folder)
-        written = [spark.read.parquet(f"{tmp_path}/stages/{name}") for name, _ in corpus_pipeline.STAGES[:-1]]
+        result = corpus_pipeline.run(spark, folder, f"{tmp_path}/stages")
+        written = [open_table(spark, f"{tmp_path}/stages/{name}") for name, _ in corpus_pipeline.STAGES[:-1]]
         assert all(rows.dtypes == spark.read.parquet(f"{folder}/documents.parquet").dtypes for rows in written)
         return [rows.collect() for rows in (*written, result)]
 
@@ -55,7 +56,7 @@ def test_odd_and_empty_tables_pass_through(spark, run, tmp_path, rows):
     docs = documents(spark, [(*row, None, None, None) for row in rows], COLUMNS)
     clashing = with_clashes(docs, "score", "key", "document", "original", "spans", "shard", "token_ids")
     clashing.write.parquet(f"{tmp_path}/documents.parquet")
-    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    docs.selectExpr("doc_id", "1 AS quality").write.parquet(f"{tmp_path}/labels.parquet")
     good, distinct, cleaned, mixed, tokenised = run(str(tmp_path))
     assert len(good) == len(rows)
     assert len(cleaned) == len(distinct) == len({tuple(words(text)) for _, text in rows})
@@ -63,6 +64,16 @@ def test_odd_and_empty_tables_pass_through(spark, run, tmp_path, rows):
     assert_tokenised(tokenised, mixed)
 
 
+def test_a_stopped_run_resumes_at_the_first_unfinished_stage(spark, data_dir, output, monkeypatch):
+    first = mock.Mock(side_effect=lambda _spark, docs, _folder: docs.where("doc_id < 3"))
+    second = mock.Mock(side_effect=[InterruptedError, spark.range(1)])
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run(spark, data_dir, output)
+    assert corpus_pipeline.run(spark, data_dir, output).count() == 1
+    assert first.call_count == 1 and second.call_args.args[1].count() == 3
+
+
 @pytest.mark.parametrize("query", [queries.mix_report, queries.licence_report, queries.personal_data_report])
 def test_mixing_licences_and_sanitisation_run_no_python(spark, data_dir, query, capsys, monkeypatch):
     frame = type(spark.range(0))
