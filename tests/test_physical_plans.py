@@ -42,7 +42,7 @@ def test_the_backtest_brings_each_history_together_once_and_needs_no_join(plan_o
     plan = plan_of("backtest_patterns")
     assert len(re.findall(r"hashpartitioning\(symbol#\d+, \d+\)", plan)) == 1
     assert operators(plan).count("Scan") == 2
-    assert not re.search("Join|SinglePartition", plan)
+    assert not re.search("Join|SinglePartition|Python", plan)
 
 
 def test_repeats_are_dropped_before_the_first_shuffle(plan_of):

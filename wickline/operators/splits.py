@@ -20,6 +20,7 @@ ship_with_tasks(__name__)
 
 _BY_SCOPE = Timeline(("symbol", "scope_date"))
 _OF_BAR = ("factor", "step", "traded")
+_PRICE_LIMIT = 1e14
 # Euclid's algorithm, which takes at most 46 steps on 32-bit numbers.
 _COMMON_DIVISOR = """
     aggregate(sequence(1, 46), array(old_shares, new_shares),
@@ -64,7 +65,8 @@ def signals_across_splits(
     last few can differ. Each of those is labelled again in a small history of its own, called its scope.
     Prices there are multiplied by whole numbers instead of divided, which keeps ties exact. The rare scope
     whose products outgrow a price is labelled on Python's fractions; only built-in detectors can be, and
-    others then raise an error. Nothing is rounded, and all of it happens in one partitioning by symbol.
+    others then raise an error. A first look at the symbols with splits keeps Python out of the plan where no scope
+    can. Nothing is rounded, and all the rest happens in one partitioning by symbol.
     """
     copies = _copy_into_scopes(_merge_splits(bars.select(*BAR_KEY, *PRICES), splits), longest_lookback(registry))
     detected = with_signals(_on_common_terms(copies), _BY_SCOPE, registry)
@@ -77,11 +79,20 @@ def signals_across_splits(
         rescaled="first(signals) FILTER (WHERE scope_date IS NOT NULL)",
         oversized="first(struct(oversized_bars AS bars, scope_splits AS splits)) FILTER (WHERE is_oversized)",
     )
-    adjusted = F.coalesce(_fraction_signals(registry)("oversized"), "rescaled", "raw_signals")
+    on_fractions = [_fraction_signals(registry)("oversized")] if _can_outgrow_a_price(bars, splits) else []
+    adjusted = F.coalesce(*on_fractions, "rescaled", "raw_signals")
     kept = (*BAR_KEY, *_OF_BAR, *along_history, "raw_signals")
     return derive(of_bar, **along_history).select(*kept, adjusted.alias("adjusted_signals"))
 
 
+def _can_outgrow_a_price(bars: DataFrame, splits: DataFrame) -> bool:
+    """Whether any price comes near the limit when multiplied by the larger share count of each of its splits."""
+    weights = splits.groupBy("symbol").agg(F.product(F.greatest("old_shares", "new_shares")).alias("weight"))
+    affected = bars.join(splits, "symbol", "left_semi")
+    highest = aggregate(affected, ["symbol"], price=f"max(greatest({', '.join(PRICES)}))")
+    return not highest.join(weights, "symbol").where(F.col("price") * F.col("weight") > _PRICE_LIMIT / 2).isEmpty()
+
+
 def _merge_splits(bars: DataFrame, splits: DataFrame) -> DataFrame:
     """Bars and splits as rows of one history, with the ``factor`` of all later splits and their ``age`` in bars.
 
