@@ -66,10 +66,9 @@ class RowBlocks:
         spark, stacks, columns = self.blocks.sparkSession, math.isqrt(self.count), factor.shape[1]
         on_diagonal = spark.sparkContext.range(stacks, numSlices=self.tasks).map(partial(_diagonal_block, factor))
         diagonal = BlockMatrix(on_diagonal, self.width, columns, stacks * self.width, stacks * columns)
-        products = self._laid_out(stacks).multiply(diagonal).blocks.map(partial(_numbered_entries, stacks))
-        both = self.blocks.select("block", "rests").join(products.toDF("block long, entries array<double>"), "block")
-        rows = both.selectExpr("posexplode(rests) AS (row, rest)", "entries")
-        return rows.selectExpr("rest", f"slice(entries, row * {columns} + 1, {columns}) AS product")
+        products = self._laid_out(stacks).multiply(diagonal).blocks.map(partial(_numbered_rows, stacks))
+        both = self.blocks.drop("entries").join(products.toDF("block long, products array<array<double>>"), "block")
+        return both.selectExpr("inline(arrays_zip(rests, slice(products, 1, size(rests)))) AS (rest, product)")
 
     def _laid_out(self, stacks: int) -> BlockMatrix:
         """The blocks, dealt onto some stacks that stand side by side."""
@@ -101,6 +100,6 @@ def _diagonal_block(factor: np.ndarray, stack: int) -> tuple[tuple[int, int], De
     return (stack, stack), _dense(factor)
 
 
-def _numbered_entries(stacks: int, block: tuple[tuple[int, int], DenseMatrix]) -> tuple[int, list[float]]:
+def _numbered_rows(stacks: int, block: tuple[tuple[int, int], DenseMatrix]) -> tuple[int, list[list[float]]]:
     (level, stack), entries = block
-    return level * stacks + stack, entries.toArray().ravel().tolist()
+    return level * stacks + stack, entries.toArray().tolist()

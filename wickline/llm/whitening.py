@@ -8,6 +8,7 @@ Tables have a numeric ``vector``. Rows in which it is null, or holds a null or n
 Missing entries of a short vector count as 0.
 """
 
+import json
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from wickline.llm.columns import is_finite, let, put_back, set_aside
+from wickline.llm.columns import is_finite, put_back, set_aside
 from wickline.llm.row_blocks import ROWS_PER_BLOCK, RowBlocks
 from wickline.workspace import checkpoint
 
@@ -38,12 +39,14 @@ class Moments(NamedTuple):
     def deviation(self, vector: Column | str) -> Column:
         """An integer vector's squared distance from the mean, times the count squared. Exact, or null beyond a long."""
 
-        def squared(entry: Column, total: Column) -> Column:
-            gap = F.coalesce(entry, F.lit(0)).cast("decimal(19,0)") * self.count - F.coalesce(total, F.lit(0))
-            return let(gap.try_cast("long"), lambda whole: F.try_multiply(whole, whole))
+        def squared(entry: Column, mean: Column) -> Column:
+            from_whole_part = F.try_subtract(F.coalesce(entry, F.lit(0)), F.coalesce(mean[0], F.lit(0)))
+            gap = F.try_subtract(F.try_multiply(from_whole_part, F.lit(self.count)), F.coalesce(mean[1], F.lit(0)))
+            return F.try_multiply(gap, gap)
 
-        sums = F.lit(list(map(str, self.sums))).cast("array<decimal(38,0)>")
-        return F.aggregate(F.zip_with(vector, sums, squared), F.lit(0).cast("long"), F.try_add)
+        # A sum can outgrow a long, but its quotient and remainder by the count cannot.
+        means = F.from_json(F.lit(json.dumps([divmod(total, self.count) for total in self.sums])), "array<array<long>>")
+        return F.aggregate(F.zip_with(vector, means, squared), F.lit(0).cast("long"), F.try_add)
 
 
 class Whitening(NamedTuple):
