@@ -98,7 +98,7 @@ def word_splitter(pattern: str) -> Callable[[str], list[str]]:
     pinned = re.sub(r"\\p\{[LN]\}", lambda category: f"[{category[0]}--{_NEWER_CHARACTERS}]", pattern)
     # Leaving those characters out of a class is slow, and matters only for a text that holds one.
     as_given, without_newer = regex.compile(pattern), regex.compile(pinned, regex.V1)
-    newer = re.compile(_NEWER_CHARACTERS)
+    newer = re.compile(rf"[^\0-\xff](?<={_NEWER_CHARACTERS})")
     return lambda text: (as_given if text.isascii() or not newer.search(text) else without_newer).findall(text)
 
 
