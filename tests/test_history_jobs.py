@@ -93,7 +93,7 @@ def test_a_daily_load_does_not_open_distant_months(spark, output, load):
 def test_one_new_day_reads_as_much_of_ten_years_as_of_one(spark, tmp_path):
     def read_for_a_new_day(years: int) -> set:
         rows = [row for name in "AB" for row in bar_rows(name, random_candles(0, 365 * years), -365 * years)]
-        table = Partitioned(spark, f"{tmp_path}/{years}", finish=keep_trading_days)
+        table = Partitioned(spark, f"{tmp_path}/{years}", also=keep_trading_days)
         version = table.create(frame(spark, "bar_history", rows))
         for file in Path(version.folder).glob("month=*/*.parquet"):
             if file.parent.name != "month=2023-12-01":

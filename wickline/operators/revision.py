@@ -18,9 +18,9 @@ _BY_MONTH = Timeline(("symbol",), "month")
 _DAYS = "trading_days"
 
 
-def keep_trading_days(history: Partitioned, version: Version) -> None:
-    """Finish a write to a history by putting the table of days beside it, so that the two are never out of step."""
-    days = _bar_days(history.changes(version))
+def keep_trading_days(history: Partitioned, changes: DataFrame, version: Version) -> None:
+    """Make the table of days a part of each write to a history, so that the two are never out of step."""
+    days = _bar_days(changes)
     if history.exists():
         days = days.unionByName(_stored_days(history))
     aggregate(days, _BY_MONTH.bar_key, days="bit_or(days)").write.parquet(f"{version.folder}/{_DAYS}")

@@ -54,23 +54,20 @@ def append_to_histories(bars: DataFrame, histories: str) -> str:
     # The number keeps a load away from any file that an export or a roll-up put there.
     month_part = F.concat(F.date_format("trade_date", "yyyy-MM"), F.lit(f".v{files.number}.csv"))
 
-    def write_parts(index: Partitioned, load: Version) -> None:
-        added = index.changes(load)
-        gaining = with_history(derive(added, month=MONTH.start)).select(HISTORY, "month").distinct()
-        in_months = index.read(load).where(MONTH.among(MONTH.of(added)) & F.col("in_month_part"))
-        write_named_parts(with_history(in_months).join(gaining, gaining.columns, "left_semi"), files.folder, month_part)
-
-    index = Partitioned(spark, f"{output.path}_index/{files.name}", finish=write_parts)
+    index = Partitioned(spark, f"{output.path}_index/{files.name}")
     if not index.exists() and Storage(spark).children(files.folder) != [SUCCESS_MARKER]:
         found = scan_histories(spark, files.folder).where("kind = 'bar'")
-        in_month_part = (F.col("part") == month_part).alias("in_month_part")
-        Partitioned(spark, index.path).create(found.select(*BAR_COLUMNS, in_month_part))
-
+        index.create(found.select(*BAR_COLUMNS, (F.col("part") == month_part).alias("in_month_part")))
     offered = derive(bars.select(*BAR_COLUMNS), in_month_part="true")
-    if index.exists():
-        index.update(offered.join(index.read_periods(MONTH.of(offered)), list(BAR_KEY), "left_anti"))
-    else:
-        index.create(offered)
+    known = index.read_periods(MONTH.of(offered)) if index.exists() else offered.limit(0)
+
+    def write_parts(_index: Partitioned, added: DataFrame, _load: Version) -> None:
+        earlier, new = (with_history(rows).withColumn("part", month_part) for rows in (known, added))
+        staying = earlier.where("in_month_part").join(new, [HISTORY, "part"], "left_semi")
+        write_named_parts(staying.unionByName(new), files.folder, F.col("part"))
+
+    absent = offered.join(known, list(BAR_KEY), "left_anti")
+    Partitioned(spark, index.path, also=write_parts).update(absent)
     return files.folder
 
 

@@ -111,7 +111,7 @@ def relabel_quotes(
     everything anew. Returns the bars that were ``added`` or ``relabelled``, with both labels.
     """
     labelled = with_labels(stored_bars(stored), registry=registry).select(*BAR_COLUMNS, "patterns")
-    with _loading(labelled, quotes, output, load_id, finish=keep_trading_days) as load:
+    with _loading(labelled, quotes, output, load_id, also=keep_trading_days) as load:
         incoming = derive(checkpoint(_latest_bars(load.rows)), changed="true")
 
     span = Span(before=longest_lookback(registry), after=0)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from wickline.operators.rows import derive
 from wickline.sources.outputs import PARTITIONS, UNMARKED, VERSION_LEVEL, Output, Version
+from wickline.workspace import run_together
 
 _CONTENTS = "_contents.json"
 _CHANGES = "changes"
@@ -53,18 +54,21 @@ def replaced_by(key: Sequence[str]) -> Combine:
 
 
 class Partitioned(Output):
-    """A table with one partition per period. ``finish`` does whatever else must be done before a write counts."""
+    """A table with one partition per period.
+
+    ``also`` gets the table, the rows that a write adds or changes, and its version, which counts only afterwards.
+    """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
         by: Period = MONTH,
-        finish: Callable[["Partitioned", Version], None] = lambda _table, _version: None,
+        also: Callable[["Partitioned", DataFrame, Version], None] = lambda _table, _changes, _version: None,
     ):
         super().__init__(spark, path)
-        self.by, self._finish = by, finish
-        # Spark lists the partitions whenever they are opened, and a write needs them before and after.
+        self.by, self._also = by, also
+        # Spark lists the partitions whenever they are opened, and a load needs them before and after its write.
         self._opened = lru_cache(maxsize=2)(self._open)
 
     def read(self, version: Version | None = None) -> DataFrame:
@@ -76,16 +80,14 @@ class Partitioned(Output):
         return self.read().where(self.by.among(periods)).drop(self.by.column)
 
     def changes(self, version: Version) -> DataFrame:
-        """What a write was given, with all its columns."""
-        folder = f"{version.folder}/{_CHANGES}"
-        if self._storage.exists(folder):
-            return self.spark.read.schema(self._contents(version)["changes"]).parquet(folder)
-        return self.read(version).drop(self.by.column)
+        """What an update was given, with all its columns."""
+        return self.spark.read.schema(self._contents(version)["changes"]).parquet(f"{version.folder}/{_CHANGES}")
 
     def create(self, rows: DataFrame) -> Version:
         """Make ``rows`` the whole table."""
         with self.writing(PARTITIONS) as version:
-            self._fill(version, rows, rows, {})
+            self._fill(version, rows, {})
+            self._also(self, self.read(version), version)
         return version
 
     def update(self, changes: DataFrame, combine: Combine = appended, token: str | None = None) -> Version:
@@ -104,7 +106,11 @@ class Partitioned(Output):
                 stored = self.read_periods(periods)
                 for period in periods:
                     homes.pop(f"{self.by.column}={period or _NULL_PARTITION}", None)
-            self._fill(version, combine(stored, changes), changes, homes)
+            run_together(
+                self.spark,
+                lambda: self._fill(version, combine(stored, changes), homes, changes=changes.schema.toDDL()),
+                lambda: self._also(self, changes, version),
+            )
         return version
 
     def live_folders(self) -> list[str]:
@@ -112,14 +118,13 @@ class Partitioned(Output):
         latest = self.current()
         return [f"{self.path}/{name}" for name in sorted({latest.name, *self._contents(latest)["homes"].values()})]
 
-    def _fill(self, version: Version, rows: DataFrame, changes: DataFrame, other_homes: dict[str, str]) -> None:
+    def _fill(self, version: Version, rows: DataFrame, other_homes: dict[str, str], **notes: str) -> None:
         column = self.by.column
         dated = derive(rows, **{column: self.by.start})
         dated.hint("rebalance", column).write.options(**UNMARKED).partitionBy(column).parquet(version.folder, "append")
         homes = {name: version.name for name in self._storage.children(version.folder) if name.startswith(f"{column}=")}
-        contents = {"columns": dated.schema.toDDL(), "changes": changes.schema.toDDL(), "homes": other_homes | homes}
+        contents = {"columns": dated.schema.toDDL(), "homes": other_homes | homes, **notes}
         self._storage.write_text(f"{version.folder}/{_CONTENTS}", json.dumps(contents, indent=1))
-        self._finish(self, version)
 
     def _contents(self, version: Version) -> dict:
         return json.loads(self._storage.read_text(f"{version.folder}/{_CONTENTS}"))

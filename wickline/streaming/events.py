@@ -63,7 +63,7 @@ def _keep_current(
 ) -> StreamingQuery:
     """Start a job whose ``find_events`` gives each bar a struct ``event``, or null, from the bars within ``span``."""
     spark = arriving.sparkSession
-    history = Partitioned(spark, f"{output}/bars", finish=keep_trading_days)
+    history = Partitioned(spark, f"{output}/bars", also=keep_trading_days)
     events = Partitioned(spark, f"{output}/events")
 
     def apply(batch: DataFrame, token: str) -> None:
