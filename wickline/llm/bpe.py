@@ -34,7 +34,7 @@ DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 
 # Code points that are unassigned in Unicode 16.0, which tiktoken follows, but are letters or digits to newer tables.
 _NEWER_CHARACTERS = (
-    "[՘֋-֌࢏౜೜₏₝-₟꟎-꟏꟒꟔꟝-꟱꭬-꭭"
+    "[\u0558\u058b-\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce-\ua7cf\ua7d2\ua7d4\ua7dd-\ua7f1\uab6c-\uab6d"
     "\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010eee\U00011b0a\U00011db0-\U00011df1\U0001246f"
     "\U00012475-\U0001247f\U00012550-\U00012686\U00016ea0-\U00016ed3\U00016ff2-\U00016ff6\U000187f8-\U000187ff"
     "\U00018cd6-\U00018cda\U00018d09-\U000191d2\U0001b123-\U0001b128\U0001b168\U0001d6a6\U0001df1f-\U0001df24"
