@@ -131,7 +131,7 @@ def test_a_history_with_a_damaged_part_is_reported_and_keeps_its_parts(spark, hi
 
 
 def test_unusual_values_survive_a_load_a_roll_up_and_labelling(spark, histories, output):
-    symbols = ["", " pad ", "a=b", "#c", 'd"e,f', "g\nh", "i\rj", " k%0A", "l\\", "m\x00n", "Symbol", "../é"]
+    symbols = ["", " pad ", "a=b", "#c", 'd"e,f', "g\nh", "i\rj", "\u2028k%0A", "l\\", "m\x00n", "Symbol", "../é"]
     rows = [
         bar_rows(symbol, [("0.0001", "99999999999999.9999", 1, 1)], first_day=-60_000 * (n % 2))[0]
         | {"series": [None, "", symbol][n % 3], "volume": [None, -7, 2**63 - 1][n % 3]}

@@ -12,7 +12,6 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wickline.operators.bars import stored_bars
 from wickline.operators.cleaning import accepted_quotes, filter_series, judge_quotes, rejected_quotes
