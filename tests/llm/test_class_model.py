@@ -8,12 +8,14 @@ from itertools import pairwise
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, ascii_lower, documents, with_clashes, words
 from wickline.llm.class_model import Settings, score_texts
-from wickline.llm.word_classes import BOUNDARY, FIRST_LEARNED, RARE, cluster_words, exchange
+from wickline.llm.vocabulary import BOUNDARY, FIRST_LEARNED, RARE
+from wickline.llm.word_classes import cluster_words, exchange
 
 SETTINGS = Settings(n_classes=5, core_words=45, broadcast_words=10)
 PARTS_OF_SPEECH = ("Article", "noun", "verb")
@@ -102,15 +104,27 @@ def test_the_sweeps_leave_next_to_nothing_to_gain_for_any_word(spark):
     assert sum(max(moved - likelihood(found), 0) for moved in best) < 1e-3 * len(tokens)
 
 
-@pytest.mark.parametrize("broadcast_words", [10, 1000])
-def test_scores_follow_the_formulas_however_words_are_looked_up(spark, classes, broadcast_words):
+@pytest.mark.parametrize("bounds", [{"broadcast_words": 10}, {"broadcast_words": 1000}, {"broadcast_hashes": 0}])
+def test_scores_follow_the_formulas_however_words_are_looked_up(spark, classes, bounds):
     docs = with_clashes(documents(spark, ROWS), "learned", "score", "word", "row")
-    scored = score_texts(docs, F.col("doc_id") % 10 != 0, replace(SETTINGS, broadcast_words=broadcast_words)).collect()
+    scored = score_texts(docs, F.col("doc_id") % 10 != 0, replace(SETTINGS, **bounds)).collect()
     assert_same_rows([row[:-1] for row in scored], plain_scores(classes))
     held_out = [row for row in scored if not row.learned and row.n_tokens > 50]
     assert held_out and all(row.perplexity < 0.5 * 10 ** (-row.unigram_score / row.n_tokens) for row in held_out)
 
 
+def test_words_beyond_the_broadcast_get_the_same_classes_and_are_never_broadcast(spark, monkeypatch):
+    tokens = (np.random.default_rng(1).zipf(1.3, (20, 100)) % 50).astype(str)
+    texts = documents(spark, enumerate(map(" ".join, tokens)))
+    expected = cluster_words(texts, 5, 8, 5).collect()
+    assert sum(row.word_class != RARE for row in expected) > 40
+
+    broadcast, sizes = SparkContext.broadcast, []
+    monkeypatch.setattr(SparkContext, "broadcast", lambda *given: sizes.append(len(given[1])) or broadcast(*given))
+    assert_same_rows(cluster_words(texts, 5, 8, 5, broadcast_hashes=4).collect(), expected)
+    assert max(sizes) <= FIRST_LEARNED + 8 + 4
+
+
 def test_after_the_exchange_no_single_move_raises_the_likelihood():
     tokens = np.random.default_rng(0).zipf(1.3, 3000) % 25
     bigrams = np.zeros((25, 25))

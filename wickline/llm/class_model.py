@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from wickline.llm.batches import as_binary, as_lists, joined_bytes, lengths, offsets, slices
 from wickline.llm.columns import or_empty
-from wickline.llm.word_classes import BOUNDARY, RARE, cluster_words, filled_cells, read_words, sum_matrices
+from wickline.llm.vocabulary import BOUNDARY, RARE, count_at_rank, read_words
+from wickline.llm.word_classes import BROADCAST_HASHES, cluster_words, filled_cells, sum_matrices
 from wickline.operators.rows import aggregate, derive
 from wickline.workspace import checkpoint, ship_with_tasks
 
@@ -31,13 +32,17 @@ _SCORES = "doc_id long, learned boolean, n_tokens long, n_known long, unigram_sc
 
 @dataclass(frozen=True)
 class Settings:
-    """The model's shape. ``broadcast_words`` only decides how a word is looked up, never what it scores."""
+    """The model's shape, and how many words may be broadcast: spelled out for scoring, as hashes for clustering.
+
+    Further words are joined, so the two bounds only decide how a word is looked up, never what it scores.
+    """
 
     n_classes: int = 64
     core_words: int = 1024
     min_count: int = 5
     smoothing: float = 0.1
     broadcast_words: int = 1 << 18
+    broadcast_hashes: int = BROADCAST_HASHES
 
 
 def score_texts(docs: DataFrame, learn_from: Column, settings: Settings = Settings()) -> DataFrame:
@@ -51,7 +56,9 @@ def score_texts(docs: DataFrame, learn_from: Column, settings: Settings = Settin
     learned = F.coalesce(learn_from, F.lit(False))
     rows = docs.select(F.col("doc_id").cast("long"), learned.alias("learned"), or_empty("text").alias("text"))
     training = rows.where("learned").select("text")
-    lexicon = cluster_words(training, settings.n_classes, settings.core_words, settings.min_count)
+    lexicon = cluster_words(
+        training, settings.n_classes, settings.core_words, settings.min_count, settings.broadcast_hashes
+    )
     classified = checkpoint(_classified(rows, lexicon, settings))
 
     count = partial(_count_transitions, n_classes=settings.n_classes)
@@ -72,7 +79,7 @@ def _classified(rows: DataFrame, lexicon: DataFrame, settings: Settings) -> Data
     A bounded number of frequent words are looked up where the text lies. All others are joined with the lexicon,
     which is exact, and is spared the hot keys that the frequent words would be.
     """
-    frequent = lexicon.where(F.col("n") > _count_at_rank(lexicon, settings.broadcast_words)).toArrow()
+    frequent = lexicon.where(F.col("n") > count_at_rank(lexicon, settings.broadcast_words)).toArrow()
     shared = rows.sparkSession.sparkContext.broadcast(frequent)
     look = partial(_look_up_frequent, frequent=shared, smoothing=settings.smoothing)
     partly = rows.mapInArrow(look, f"{_SUMS}, others string, places array<int>")
@@ -84,13 +91,6 @@ def _classified(rows: DataFrame, lexicon: DataFrame, settings: Settings) -> Data
     return partly.drop("others").join(found, "row", "left").mapInArrow(complete, _SUMS)
 
 
-def _count_at_rank(lexicon: DataFrame, rank: int) -> int:
-    """The lowest count that at most ``rank`` words exceed."""
-    sizes = aggregate(lexicon, ["n"], words="count(*)").orderBy(F.desc("n")).limit(rank + 1)
-    counts, words = (column.to_numpy() for column in sizes.toArrow().columns)
-    return int(counts[np.cumsum(words) > rank].max(initial=0))
-
-
 def _look_up_frequent(
     batches: Iterator[pa.RecordBatch], frequent: Broadcast, smoothing: float
 ) -> Iterator[pa.RecordBatch]:

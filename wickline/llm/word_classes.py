@@ -2,63 +2,65 @@
 
 The objective is the likelihood of a class bigram model. To start with, the most frequent words are exchanged one by
 one, on a count matrix of bounded size. Then all words are exchanged on the executors, sweep after sweep, with their
-neighbours' classes and the class transitions counted anew each time. The bigrams stay on the executors; what is
-broadcast is a hash and a class for each word that may move.
+neighbours' classes and the class transitions counted anew each time. The bigrams stay on the executors. A hash and a
+class are broadcast for a bounded number of frequent words; all other words keep their classes in a table.
 """
 
 from collections.abc import Iterator
 from functools import partial
-from hashlib import sha256
-from itertools import groupby, pairwise
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickline.llm.batches import Words, hash_strings, lengths, slices, split_words
-from wickline.operators.rows import aggregate
+from wickline.llm.bigram_blocks import count_bigrams, in_reading_order, read_blocks, split_keys, with_tail_classes
+from wickline.llm.vocabulary import FIRST_LEARNED, RARE, Numbering, Vocabulary, count_words, head_numbers, number_words
+from wickline.operators.rows import aggregate, derive
 from wickline.workspace import checkpoint, ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# Two classes are fixed: the one that starts and ends every text, and that of rare and unknown words.
-BOUNDARY, RARE, FIRST_LEARNED = 0, 1, 2
+# At nine bytes each, these words take 19 MB.
+BROADCAST_HASHES = 1 << 21
 _MOST_SWEEPS = 20
-_LONGEST_WORD = 64
-_SLICE_BYTES = 8 << 20
 # The moves have died down when all of them together promise less log likelihood per token: 0.1% of perplexity.
 _SETTLED_GAIN = 1e-3
-_BLOCK_TOKENS = 1 << 21
 _WORDS_AT_ONCE = 256
-# A bigram is filed under each of its words. Its key holds that word, a bit that is set if the other word comes
-# before it, and the other word.
-_WORD_SHIFT, _BEFORE = 32, 1 << 31
-_BLOCKS = "block long, size long, bigrams binary"
+_MOVES = "number int, wanted short, gain double"
 
 
-def read_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Words]]:
-    """Slices of rows with the words of their ``text``, A to Z lower-cased.
+class _Assignment(NamedTuple):
+    """The classes of the ``head`` by word number, the ``tail`` with its ``word_class``, and what they lead to."""
 
-    A very long word is spelled as a tab and its digest, so that a bounded number of words has a bounded size.
+    head: np.ndarray
+    tail: DataFrame | None
+    blocks: DataFrame
+    pairs: np.ndarray
+
+
+class _Moves(NamedTuple):
+    """The classes that words have ``wanted``, and what they would gain if each moved alone.
+
+    Movers from the head are listed by their ``numbers`` and ``hashes``; the ``tail`` has ``wanted`` as a column.
     """
-    for batch in batches:
-        for part in slices(lengths(batch["text"]), _SLICE_BYTES):
-            vocabulary, codes, rows = split_words(pc.ascii_lower(batch["text"][part]))
-            is_long = pa.array(lengths(vocabulary) > _LONGEST_WORD)
-            digests = [f"\t{sha256(word.encode()).hexdigest()}" for word in vocabulary.filter(is_long).to_pylist()]
-            spelled = pc.replace_with_mask(vocabulary, is_long, pa.array(digests, vocabulary.type))
-            yield batch[part], Words(spelled, codes, rows)
 
+    numbers: np.ndarray
+    hashes: np.ndarray
+    wanted: np.ndarray
+    tail: DataFrame | None
+    promised: float
 
-def neighbours(values: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The value before and the value after each one in its own text, or the boundary."""
-    starts_text = np.diff(rows, prepend=-1) != 0
-    before, after = np.roll(values, 1), np.roll(values, -1)
-    before[starts_text] = after[np.roll(starts_text, -1)] = BOUNDARY
-    return before, after
+    def hash_range(self, limit: int) -> tuple[int, int]:
+        """The lowest hash of all movers, and the highest that does not exceed ``limit``."""
+        hashes = self.hashes[self.hashes <= limit].tolist()
+        if self.tail is not None:
+            movers = self.tail.where(F.isnotnull("wanted") & (F.col("hash") <= limit))
+            hashes += [value for value in movers.agg(F.min("hash"), F.max("hash")).first() if value is not None]
+        return min(hashes), max(hashes)
 
 
 def sum_matrices(cells: DataFrame, width: int) -> np.ndarray:
@@ -75,34 +77,29 @@ def filled_cells(counts: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"cell": cells, "n": counts[cells]})
 
 
-def cluster_words(texts: DataFrame, n_classes: int, core_words: int, min_count: int) -> DataFrame:
+def cluster_words(
+    texts: DataFrame, n_classes: int, core_words: int, min_count: int, broadcast_hashes: int = BROADCAST_HASHES
+) -> DataFrame:
     """Every ``word`` of the texts with its count ``n`` and its ``word_class``, read from checkpoints.
 
     Words seen fewer than ``min_count`` times stay rare, since a class would only memorise their neighbours.
+    At most ``broadcast_hashes`` words are ever collected or broadcast. That decides the cost, never a class.
     """
     if not FIRST_LEARNED < n_classes <= 256:
         raise ValueError("n_classes must be from 3 to 256")
-    context = texts.sparkSession.sparkContext
-    counts = checkpoint(aggregate(texts.mapInArrow(_count_words, "word string, n long"), ["word"], n="sum(n)"))
-    movable = counts.where(F.col("n") >= min_count)
-    hashed = movable.mapInArrow(_hash_words, "hash long").toArrow()["hash"]
-    hashes = context.broadcast(np.unique(hashed.to_numpy().view(np.uint64)))
-    n_words = FIRST_LEARNED + len(hashes.value)
-    n_blocks = max((counts.agg(F.sum("n")).first()[0] or 0) // _BLOCK_TOKENS, context.defaultParallelism)
-    pieces = texts.mapInArrow(partial(_count_bigrams, hashes=hashes, block_words=n_words // n_blocks + 1), _BLOCKS)
-    by_block = pieces.repartitionById(n_blocks, F.col("block").cast("int")).sortWithinPartitions("block")
-    blocks = checkpoint(by_block.mapInArrow(_merge_bigrams, _BLOCKS)).coalesce(n_blocks)
-
-    core = pa.array([row.word for row in movable.orderBy(F.desc("n"), "word").limit(core_words).collect()], pa.string())
-    width = FIRST_LEARNED + len(core)
-    places = np.full(n_words, RARE, np.min_scalar_type(width))
-    places[BOUNDARY], places[_numbers(core, hashes.value)] = BOUNDARY, np.arange(FIRST_LEARNED, width)
-    start, _ = exchange(_transitions(blocks, places, width), n_classes)
-
-    classes = context.broadcast(_exchange_all(blocks, start[places], n_classes))
-    label = partial(_label_words, hashes=hashes, classes=classes)
-    rare = counts.where(F.col("n") < min_count).withColumn("word_class", F.lit(RARE))
-    return checkpoint(movable.mapInArrow(label, "word string, n long, word_class int")).union(rare)
+    counts = count_words(texts)
+    vocabulary = number_words(counts, min_count, max(n_classes, FIRST_LEARNED + core_words), broadcast_hashes)
+    bigrams = count_bigrams(texts, vocabulary)
+    core = counts.where(F.col("n") >= min_count).orderBy(F.desc("n"), "word").limit(core_words).collect()
+    start = _exchange_core(bigrams, vocabulary, [row.word for row in core], n_classes)
+    settled = _exchange_all(bigrams, vocabulary, start)
+
+    classes = texts.sparkSession.sparkContext.broadcast(settled.head)
+    label = partial(_label_words, hashes=vocabulary.hashes, numbering=vocabulary.numbering, classes=classes)
+    lexicon = checkpoint(vocabulary.head.mapInArrow(label, "word string, n long, word_class int"))
+    if settled.tail is not None:
+        lexicon = lexicon.union(settled.tail.select(*lexicon.columns))
+    return lexicon.union(counts.where(F.col("n") < min_count).withColumn("word_class", F.lit(RARE)))
 
 
 def exchange(bigrams: np.ndarray, n_classes: int) -> tuple[np.ndarray, np.ndarray]:
@@ -157,151 +154,120 @@ def _likelihood(pairs: np.ndarray) -> float:
     return _x_log_x(pairs).sum() - 2 * _x_log_x(pairs.sum(axis=1)).sum()
 
 
-def _exchange_all(blocks: DataFrame, classes: np.ndarray, n_classes: int) -> np.ndarray:
-    """Let every word make its best move at once, again and again until the moves die down.
+def _exchange_core(bigrams: DataFrame, vocabulary: Vocabulary, core: list[str], n_classes: int) -> _Assignment:
+    """Classes for the ``core`` words, from bigrams counted with each of them as a class and all others as rare."""
+    width, tail = FIRST_LEARNED + len(core), vocabulary.tail
+    numbers = head_numbers(pa.array(core, pa.string()), vocabulary.hashes.value, vocabulary.numbering, RARE)
+    places = np.full(vocabulary.numbering.tail, RARE, np.min_scalar_type(width))
+    places[numbers] = np.arange(FIRST_LEARNED, width)
+    if tail is not None:
+        listed = bigrams.sparkSession.createDataFrame(enumerate(core, FIRST_LEARNED), "word_class int, word string")
+        tail = tail.join(F.broadcast(listed), "word", "left").fillna(RARE, "word_class")
+    start, _ = exchange(_assign(bigrams, vocabulary.numbering, places, tail, width).pairs, n_classes)
+    if tail is not None:
+        tail = derive(tail, word_class=f"array({', '.join(map(str, start))})[word_class]")
+    return _assign(bigrams, vocabulary.numbering, start[places], tail, n_classes)
+
+
+def _exchange_all(bigrams: DataFrame, vocabulary: Vocabulary, current: _Assignment) -> _Assignment:
+    """Let every word make its best move at once, again and again until the moves die down."""
+    while True:
+        moves = _best_moves(current, vocabulary)
+        if moves.promised <= _SETTLED_GAIN * current.pairs.sum():
+            return current
+        current = _make_moves(bigrams, vocabulary.numbering, current, moves)
+
 
-    Moves that are each good can be bad together. Then only every second one is tried, so the likelihood always rises.
+def _make_moves(bigrams: DataFrame, numbering: Numbering, current: _Assignment, moves: _Moves) -> _Assignment:
+    """Make so many of the moves that the likelihood rises.
+
+    Moves that are each good can be bad together. Then only the words with the lower half of the hashes try again,
+    which are the same words wherever the head ends.
     """
-    pairs = _transitions(blocks, classes, n_classes)
+    limit = np.iinfo(np.int64).max
     while True:
-        wanted, promised = _best_moves(blocks, classes, pairs)
-        moving = np.flatnonzero(wanted != classes)
-        while len(moving):
-            tried = classes.copy()
-            tried[moving] = wanted[moving]
-            recounted = _transitions(blocks, tried, n_classes)
-            if len(moving) == 1 or _likelihood(recounted) > _likelihood(pairs):
-                classes, pairs = tried, recounted
-                break
-            moving = moving[::2]
-        if promised <= _SETTLED_GAIN * pairs.sum():
-            return classes
-
-
-def _transitions(blocks: DataFrame, classes: np.ndarray, n_classes: int) -> np.ndarray:
-    """How often each class follows each other one, given the class of every word number."""
-    shared = blocks.sparkSession.sparkContext.broadcast(classes)
-    count = partial(_count_class_bigrams, classes=shared, n_classes=n_classes)
+        head, tail, is_allowed = current.head.copy(), moves.tail, moves.hashes <= limit
+        head[moves.numbers[is_allowed]] = moves.wanted[is_allowed]
+        if tail is not None:
+            allowed = F.when(F.col("hash") <= limit, F.col("wanted"))
+            tail = tail.withColumn("word_class", F.coalesce(allowed, "word_class")).drop("wanted", "gain")
+        tried = _assign(bigrams, numbering, head, tail, len(current.pairs))
+        if _likelihood(tried.pairs) > _likelihood(current.pairs):
+            return tried
+        lowest, highest = moves.hash_range(limit)
+        if lowest == highest:
+            return tried
+        limit = (lowest + highest) // 2
+
+
+def _assign(
+    bigrams: DataFrame, numbering: Numbering, head: np.ndarray, tail: DataFrame | None, n_classes: int
+) -> _Assignment:
+    """Count how often each class follows each other one, given the class of every word."""
+    head = np.concatenate([np.arange(n_classes).astype(head.dtype), head[n_classes:]])
+    blocks = bigrams if tail is None else with_tail_classes(bigrams, tail, numbering)
+    shared = blocks.sparkSession.sparkContext.broadcast(head)
+    count = partial(_count_class_bigrams, head=shared, n_classes=n_classes)
     pairs = sum_matrices(blocks.mapInArrow(count, "cell long, n long"), n_classes)
     shared.destroy()
-    return pairs
-
-
-def _best_moves(blocks: DataFrame, classes: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, float]:
-    """The class that each word would take if no other moved, and the sum of what they would gain."""
-    shared = blocks.sparkSession.sparkContext.broadcast(classes)
-    choose = partial(_choose_classes, classes=shared, pairs=pairs)
-    wanted, promised = classes.copy(), 0.0
-    for first, chosen, gain in sorted(blocks.mapInArrow(choose, "first long, chosen binary, gain double").collect()):
-        wanted[first : first + len(chosen)] = np.frombuffer(chosen, np.uint8)
-        promised += gain
+    return _Assignment(head, tail, blocks, pairs)
+
+
+def _best_moves(current: _Assignment, vocabulary: Vocabulary) -> _Moves:
+    """The class that each word would take if no other moved. Only the moves within the head are collected."""
+    numbering, tail = vocabulary.numbering, current.tail
+    shared = current.blocks.sparkSession.sparkContext.broadcast(current.head)
+    choose = partial(_choose_classes, head=shared, pairs=current.pairs, first_word=numbering.head)
+    is_head = F.col("block") < numbering.n_blocks
+    collected = current.blocks.where(is_head).mapInArrow(choose, _MOVES).toArrow()
+    numbers, wanted, gains = (column.to_numpy() for column in collected.columns)
+    hashes = vocabulary.hashes.value[numbers - numbering.head].view(np.int64)
+    promised = gains.sum()
+    if tail is not None:
+        tail = checkpoint(tail.join(current.blocks.where(~is_head).mapInArrow(choose, _MOVES), "number", "left"))
+        promised += tail.agg(F.sum("gain")).first()[0] or 0
     shared.destroy()
-    return wanted, promised
-
+    return _Moves(numbers, hashes, wanted, tail, promised)
 
-def _numbers(words: pa.Array, hashes: np.ndarray) -> np.ndarray:
-    """Each word's number, by the sorted hashes of those that may move. The others share that of the rare class."""
-    own = hash_strings(words)
-    places = np.searchsorted(hashes, own)
-    return np.where(np.searchsorted(hashes, own, "right") > places, FIRST_LEARNED + places, RARE)
 
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, words in read_words(batches):
-        yield pa.record_batch({"word": words.vocabulary, "n": np.bincount(words.codes)})
-
-
-def _hash_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield pa.record_batch({"hash": hash_strings(batch["word"]).view(np.int64)})
-
-
-def _label_words(batches: Iterator[pa.RecordBatch], hashes: Broadcast, classes: Broadcast) -> Iterator[pa.RecordBatch]:
+def _label_words(
+    batches: Iterator[pa.RecordBatch], hashes: Broadcast, numbering: Numbering, classes: Broadcast
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = classes.value[_numbers(batch["word"], hashes.value)]
+        found = classes.value[head_numbers(batch["word"], hashes.value, numbering, RARE)]
         yield batch.append_column("word_class", pa.array(found.astype(np.int32)))
 
 
-def _packed(block: int, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    """Sorted keys and their counts as one row. Differences, laid out byte by byte, compress well."""
-    planes = np.concatenate([np.diff(keys, prepend=0), counts]).view(np.uint8).reshape(-1, 8).T
-    bigrams = pa.compress(np.ascontiguousarray(planes).ravel(), "zstd", asbytes=True)
-    return pa.record_batch({"block": [block], "size": [planes.size], "bigrams": [bigrams]})
-
-
-def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    for batch in batches:
-        for block, size, bigrams in zip(*batch.columns):
-            planes = np.frombuffer(pa.decompress(bigrams.as_buffer(), size.as_py(), "zstd"), np.uint8).reshape(8, -1)
-            steps, counts = np.stack(planes, axis=1).view(np.int64).reshape(2, -1)
-            yield block.as_py(), steps.cumsum(), counts
-
-
-def _run_starts(ordered: np.ndarray) -> np.ndarray:
-    return np.flatnonzero(np.diff(ordered, prepend=-1))
-
-
-def _count_bigrams(batches: Iterator[pa.RecordBatch], hashes: Broadcast, block_words: int) -> Iterator[pa.RecordBatch]:
-    """One row per slice of texts and block of consecutive word numbers."""
-    for _, words in read_words(batches):
-        numbers = _numbers(words.vocabulary, hashes.value)[words.codes]
-        before, after = neighbours(numbers, words.rows)
-        own, openings = numbers << _WORD_SHIFT, BOUNDARY << _WORD_SHIFT | numbers[before == BOUNDARY]
-        keys, counts = np.unique(np.concatenate([openings, own | after, own | _BEFORE | before]), return_counts=True)
-        blocks = (keys >> _WORD_SHIFT) // block_words
-        for start, end in pairwise([*_run_starts(blocks), len(keys)]):
-            yield _packed(blocks[start], keys[start:end], counts[start:end])
-
-
-def _merge_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows sorted by block, one row per block. They are summed on the way, as a common word has many."""
-
-    def summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-        keys, counts = map(np.concatenate, zip(*parts))
-        order = np.argsort(keys, kind="stable")
-        starts = _run_starts(keys[order])
-        return keys[order[starts]], np.add.reduceat(counts[order], starts)
-
-    for block, pieces in groupby(_unpacked(batches), key=lambda piece: piece[0]):
-        held, waiting = [], 0
-        for _, keys, counts in pieces:
-            held.append((keys, counts))
-            waiting += len(keys)
-            if waiting > max(_BLOCK_TOKENS, len(held[0][0])):
-                held, waiting = [summed(held)], 0
-        yield _packed(block, *summed(held))
-
-
 def _count_class_bigrams(
-    batches: Iterator[pa.RecordBatch], classes: Broadcast, n_classes: int
+    batches: Iterator[pa.RecordBatch], head: Broadcast, n_classes: int
 ) -> Iterator[pa.RecordBatch]:
     totals = np.zeros(n_classes * n_classes)
-    for _, keys, counts in _unpacked(batches):
-        forward = keys & _BEFORE == 0
-        first, second = (classes.value[word] for word in (keys[forward] >> _WORD_SHIFT, keys[forward] & _BEFORE - 1))
-        totals += np.bincount(first.astype(np.int64) * n_classes + second, counts[forward], len(totals))
+    for keys, counts, class_of in read_blocks(batches, head.value):
+        first, second, counts = in_reading_order(keys, counts)
+        totals += np.bincount(class_of(first).astype(np.int64) * n_classes + class_of(second), counts, len(totals))
     yield filled_cells(totals.astype(np.int64))
 
 
 def _choose_classes(
-    batches: Iterator[pa.RecordBatch], classes: Broadcast, pairs: np.ndarray
+    batches: Iterator[pa.RecordBatch], head: Broadcast, pairs: np.ndarray, first_word: int
 ) -> Iterator[pa.RecordBatch]:
-    """For runs of words from a ``first`` number on, the best class of each and their summed ``gain``."""
+    """The ``number`` of each word that has ``wanted`` another class, and its ``gain``. Ties go to the lower class."""
     n_classes, rounding = len(pairs), 1e-9 + 1e-13 * _x_log_x(pairs.sum())
-    for _, keys, counts in _unpacked(batches):
-        words = keys >> _WORD_SHIFT
-        firsts = range(max(words[0], FIRST_LEARNED), words[-1] + 1, _WORDS_AT_ONCE)
+    for keys, counts, class_of in read_blocks(batches, head.value):
+        words, is_before, others = split_keys(keys)
+        # A word that follows itself takes both ends of that bigram along, so these are counted apart.
+        near = np.where(others == words, n_classes, class_of(others).astype(np.int16))
+        firsts = range(max(words[0], first_word), words[-1] + 1, _WORDS_AT_ONCE)
         for first, end in pairwise([*firsts, firsts.stop]):
-            part, own = slice(*np.searchsorted(words, [first, end])), classes.value[first:end]
-            word, is_before, other = words[part] - first, keys[part] & _BEFORE > 0, keys[part] & _BEFORE - 1
-            # A word that follows itself takes both ends of that bigram along, so these are counted apart.
-            near = np.where(other == words[part], n_classes, classes.value[other].astype(np.int64))
-            cells = (2 * word + is_before) * (n_classes + 1) + near
+            part, own = slice(*np.searchsorted(words, [first, end])), class_of(np.arange(first, end))
+            cells = (2 * (words[part] - first) + is_before[part]) * (n_classes + 1) + near[part]
             sums = np.bincount(cells, counts[part], len(own) * 2 * (n_classes + 1)).reshape(len(own), 2, -1)
             gains = _move_gains(pairs, own, sums[:, 0, :-1], sums[:, 1, :-1], sums[:, 0, -1])[:, FIRST_LEARNED:]
             best = gains.max(axis=1)
-            chosen = np.where(best > rounding, FIRST_LEARNED + gains.argmax(axis=1), own).astype(np.uint8)
-            yield pa.record_batch({"first": [first], "chosen": [chosen.tobytes()], "gain": [best[chosen != own].sum()]})
+            moving = np.flatnonzero(best > rounding)
+            wanted = FIRST_LEARNED + (gains[moving] >= best[moving, None] - rounding / 2).argmax(axis=1)
+            numbers = (first + moving).astype(np.int32)
+            yield pa.record_batch({"number": numbers, "wanted": wanted.astype(np.int16), "gain": best[moving]})
 
 
 def _move_gains(pairs: np.ndarray, own: np.ndarray, out: np.ndarray, into: np.ndarray, loops: np.ndarray) -> np.ndarray:
