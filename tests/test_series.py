@@ -9,7 +9,6 @@ from math import prod
 
 import pyarrow as pa
 import pytest
-from pyspark.errors import PySparkException
 
 from tests.builders import WARM_UP, bar_rows, bars, day, frame, numbered, random_candles
 from tests.comparing import assert_same_rows
@@ -182,6 +181,26 @@ def test_share_counts_too_large_to_multiply_out_are_still_exact(spark):
     assert [row.adjusted_patterns for row in labelled] == [row.raw_patterns for row in labelled]
     assert len({name for row in labelled for name in row.adjusted_patterns}) == len(BUILT_IN)
 
-    own = Detector("Own", "own", lookback=5, rule="close > close_5")
-    with pytest.raises(PySparkException, match="Own to be evaluated exactly"):
-        label_across_splits(frame(spark, "bar_history", rows[:9]), undone, [own]).collect()
+
+@pytest.mark.parametrize("shares", [3, 2**31 - 1])
+def test_own_detectors_see_money_on_the_terms_of_their_bar_at_every_share_ratio(spark, shares):
+    candles, halved_from = random_candles(10, 60), 30
+    traded = [[price * (2 if number < halved_from else 1) for price in candle] for number, candle in enumerate(candles)]
+    there, back = (range(first, 3 * len(candles), 3) for first in (1, 2))
+    ratios = dict.fromkeys(there, (shares, shares - 1)) | dict.fromkeys(back, (shares - 1, shares))
+    closes = [close for *_, close in candles]
+    floor = statistics.median(closes[halved_from:])
+    own = Detector("Own", "own", lookback=5, rule=f"close >= close_5 AND close_price > {floor}")
+
+    history = frame(spark, "bar_history", bar_rows("A", traded, step=3))
+    labelled = label_across_splits(history, splits(spark, ratios | {3 * halved_from: (1, 2)}), [own, DOJI])
+    found = [row.adjusted_patterns for row in sorted(labelled.collect())]
+
+    def names(number: int) -> list[str]:
+        (first, _, _, last), before = candles[number], candles[number - 10 : number]
+        is_own = number >= 5 and last >= closes[number - 5] and traded[number][-1] > floor
+        is_doji = number >= 10 and 100 * abs(last - first) <= sum(high - low for _, high, low, _ in before)
+        return ["Own"] * is_own + ["Doji"] * is_doji
+
+    assert found == [names(number) for number in range(len(candles))]
+    assert {name for label in found for name in label} == {"Own", "Doji"}

@@ -114,6 +114,12 @@ def with_measures(
     return bars
 
 
+def check_registry(registry: Registry) -> None:
+    """Raise a ``ValueError`` for a registry that cannot give each detector a column."""
+    if not registry or len({detector.column for detector in registry}) < len(registry):
+        raise ValueError("a registry needs at least one detector, each with a signal column of its own")
+
+
 def with_signals(
     bars: DataFrame,
     timeline: Timeline = BY_SYMBOL,
@@ -122,8 +128,7 @@ def with_signals(
     keep_measures: bool = False,
 ) -> DataFrame:
     """Add ``bar_ordinal`` and one signal column per detector: positive, negative, or 0 without a match."""
-    if not registry or len({detector.column for detector in registry}) < len(registry):
-        raise ValueError("a registry needs at least one detector, each with a signal column of its own")
+    check_registry(registry)
     measured = with_measures(bars, timeline, thresholds)
     earlier = {
         f"{name}_{back}": f"lag({name}, {back}, {'false' if name in _FLAGS else 'NULL'}) {timeline.over}"

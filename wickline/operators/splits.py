@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wickline.operators.detectors import BUILT_IN, BY_COLOUR, Registry, longest_lookback
 from wickline.operators.fraction_rules import matching_names
-from wickline.operators.patterns import with_signals
+from wickline.operators.patterns import check_registry, with_signals
 from wickline.operators.rows import aggregate, derive, last_per_key
 from wickline.operators.timeline import Timeline
 from wickline.schemas import BAR_KEY, PRICE_TYPE, PRICES
@@ -63,13 +63,15 @@ def signals_across_splits(
 
     Scaling all the prices that a label depends on changes nothing, so only bars with a split among their
     last few can differ. Each of those is labelled again in a small history of its own, called its scope.
-    Prices there are multiplied by whole numbers instead of divided, which keeps ties exact. The rare scope
-    whose products outgrow a price is labelled on Python's fractions; only built-in detectors can be, and
-    others then raise an error. A first look at the symbols with splits keeps Python out of the plan where no scope
-    can. Nothing is rounded, and all the rest happens in one partitioning by symbol.
+    For the built-in detectors, prices there are multiplied by whole numbers instead of divided, which keeps ties
+    exact. The rare scope whose products outgrow a price is labelled on Python's fractions; a first look at the symbols
+    with splits keeps Python out of the plan where no scope can. All the rest happens in one partitioning by symbol.
+
+    Your own detectors may speak of amounts of money, so they see prices on the terms of the labelled bar, at every
+    share ratio. Those from before a split are rounded to a tick, and are null if no price can hold them.
     """
     copies = _copy_into_scopes(_merge_splits(bars.select(*BAR_KEY, *PRICES), splits), longest_lookback(registry))
-    detected = with_signals(_on_common_terms(copies), _BY_SCOPE, registry)
+    detected = _with_scope_signals(copies, registry)
     signalled = detected.withColumn("signals", F.array(*(detector.column for detector in registry)))
     of_bar = aggregate(
         signalled.where("scope_date IS NULL OR scope_date = trade_date"),
@@ -79,8 +81,10 @@ def signals_across_splits(
         rescaled="first(signals) FILTER (WHERE scope_date IS NOT NULL)",
         oversized="first(struct(oversized_bars AS bars, scope_splits AS splits)) FILTER (WHERE is_oversized)",
     )
-    on_fractions = [_fraction_signals(registry)("oversized")] if _can_outgrow_a_price(bars, splits) else []
-    adjusted = F.coalesce(*on_fractions, "rescaled", "raw_signals")
+    adjusted = F.coalesce("rescaled", "raw_signals")
+    if _can_outgrow_a_price(bars, splits):
+        of_bar = of_bar.withColumn("exact", _fraction_signals(registry)("oversized"))
+        adjusted = F.coalesce(F.expr("zip_with(exact, rescaled, (known, own) -> coalesce(known, own))"), adjusted)
     kept = (*BAR_KEY, *_OF_BAR, *along_history, "raw_signals")
     return derive(of_bar, **along_history).select(*kept, adjusted.alias("adjusted_signals"))
 
@@ -126,6 +130,28 @@ def _copy_into_scopes(merged: DataFrame, lookback: int) -> DataFrame:
     return placed.selectExpr(*BAR_KEY, "factor", "step", traded, "inline(array_append(scopes, NULL))")
 
 
+def _with_scope_signals(copies: DataFrame, registry: Registry) -> DataFrame:
+    """Add each detector's signal column, from the prices that it is meant to see."""
+    check_registry(registry)
+    detected = _on_common_terms(copies)
+    if built_in := [detector for detector in registry if detector in BUILT_IN]:
+        detected = with_signals(detected, _BY_SCOPE, built_in)
+    if own := [detector for detector in registry if detector not in BUILT_IN]:
+        detected = with_signals(_on_latest_terms(detected), _BY_SCOPE, own)
+    return detected
+
+
+def _on_latest_terms(copies: DataFrame) -> DataFrame:
+    """Put each bar's prices on the terms of the last bar of its scope."""
+    later = "filter(scope_splits, split -> split.effective_date > trade_date)"
+    ratio = f"aggregate({later}, 1D, (total, split) -> total * split.old_shares / split.new_shares)"
+
+    def converted(price: str) -> str:
+        return f"IF(ratio != 1, try_cast(traded.{price} * ratio AS {PRICE_TYPE}), traded.{price})"
+
+    return derive(derive(copies, ratio=ratio), **{price: converted(price) for price in PRICES})
+
+
 def _on_common_terms(copies: DataFrame) -> DataFrame:
     """Weight each bar's prices to match the others of its scope. Where they do not fit, gather the scope's bars."""
     shares = "IF(split.effective_date > trade_date, split.old_shares, split.new_shares)"
@@ -140,13 +166,10 @@ def _on_common_terms(copies: DataFrame) -> DataFrame:
 
 
 def _fraction_signals(registry: Registry) -> Callable[[Column | str], Column]:
-    signals = [(detector.name, detector.signal) for detector in registry]
-    unknown = [detector.name for detector in registry if detector not in BUILT_IN]
-
-    def label(bars: list[dict], splits: list[dict]) -> list[int]:
-        if unknown:
-            raise ValueError(f"share counts multiply too far for {', '.join(unknown)} to be evaluated exactly")
+    """A function from a scope to the exact signals of its last bar, which are null for detectors not built in."""
+    signals = [(detector.name, detector.signal) if detector in BUILT_IN else None for detector in registry]
 
+    def label(bars: list[dict], splits: list[dict]) -> list[int | None]:
         def adjusted(bar: dict) -> list[Fraction]:
             later = (split for split in splits if split["effective_date"] > bar["trade_date"])
             factor = prod(Fraction(split["old_shares"], split["new_shares"]) for split in later)
@@ -154,7 +177,11 @@ def _fraction_signals(registry: Registry) -> Callable[[Column | str], Column]:
 
         matching = matching_names(list(map(adjusted, bars)))
         colour = 100 if bars[-1]["close_price"] >= bars[-1]["open_price"] else -100
-        return [(colour if signal == BY_COLOUR else int(signal)) if name in matching else 0 for name, signal in signals]
+
+        def value(name: str, signal: str) -> int:
+            return (colour if signal == BY_COLOUR else int(signal)) if name in matching else 0
+
+        return [known and value(*known) for known in signals]
 
     @F.arrow_udf("array<int>")
     def label_scopes(scopes: pa.Array) -> pa.Array:
