@@ -120,7 +120,7 @@ def test_words_beyond_the_broadcast_get_the_same_classes_and_are_never_broadcast
     assert sum(row.word_class != RARE for row in expected) > 40
 
     broadcast, sizes = SparkContext.broadcast, []
-    monkeypatch.setattr(SparkContext, "broadcast", lambda *given: sizes.append(len(given[1])) or broadcast(*given))
+    monkeypatch.setattr(SparkContext, "broadcast", lambda *given: sizes.append(given[1].size) or broadcast(*given))
     assert_same_rows(cluster_words(texts, 5, 8, 5, broadcast_hashes=4).collect(), expected)
     assert max(sizes) <= FIRST_LEARNED + 8 + 4
 

@@ -6,9 +6,10 @@ instead: they send their counts, summed by class, to the neighbours' blocks. A v
 than the head and the classes as neighbours, however large the vocabulary is.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
 from itertools import groupby, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +40,22 @@ _BLOCKS = "block long, size long, bigrams binary"
 Counts = tuple[np.ndarray, np.ndarray]
 
 
+class Block(NamedTuple):
+    """Sorted ``keys`` and their ``counts``. In the tail, also the classes of its ``own`` words from the ``first``."""
+
+    keys: np.ndarray
+    counts: np.ndarray
+    first: int = 0
+    own: np.ndarray | None = None
+
+    def classes(self, numbers: np.ndarray, head: np.ndarray) -> np.ndarray:
+        """The classes of word numbers that occur in this block, given those of the ``head``."""
+        if self.own is None:
+            return head[numbers]
+        in_tail = self.own.take(numbers - self.first, mode="clip")
+        return np.where(numbers < self.first, head.take(numbers, mode="clip"), in_tail)
+
+
 def count_bigrams(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """One row per ``block``, read from a checkpoint. Words without a number count as the rare class."""
     lookup = {"hashes": vocabulary.hashes, "numbering": vocabulary.numbering}
@@ -58,17 +75,14 @@ def with_tail_classes(blocks: DataFrame, tail: DataFrame, numbering: Numbering)
     return checkpoint(merged.join(members, "block", "left"))
 
 
-def read_blocks(
-    batches: Iterator[pa.RecordBatch], head: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray, Callable[[np.ndarray], np.ndarray]]]:
-    """Each block's sorted keys, their counts, and a function from any of its word numbers to their classes."""
+def read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
+    """The rows of ``count_bigrams`` or ``with_tail_classes``, unpacked one at a time."""
     for batch in batches:
         for row, (_, keys, counts) in enumerate(_unpacked([batch])):
             if "first" in batch.column_names and batch["first"][row].is_valid:
-                own = batch["classes"][row].values.to_numpy()
-                yield keys, counts, partial(_classes_beside_tail, head, batch["first"][row].as_py(), own)
+                yield Block(keys, counts, batch["first"][row].as_py(), batch["classes"][row].values.to_numpy())
             else:
-                yield keys, counts, head.take
+                yield Block(keys, counts)
 
 
 def split_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -82,10 +96,6 @@ def in_reading_order(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray,
     return keys[forward] >> _WORD_SHIFT, keys[forward] & _BEFORE - 1, counts[forward]
 
 
-def _classes_beside_tail(head: np.ndarray, first: int, own: np.ndarray, numbers: np.ndarray) -> np.ndarray:
-    return np.where(numbers < first, head.take(numbers, mode="clip"), own.take(numbers - first, mode="clip"))
-
-
 def _filed(numbers: np.ndarray, words: Words) -> Counts:
     """The sorted keys of some texts and their counts, given the number of each word of their vocabulary."""
     tokens, starts_text = numbers[words.codes], np.diff(words.rows, prepend=-1) != 0
@@ -147,10 +157,10 @@ def _pack_sorted(batches: Iterator[pa.RecordBatch], numbering: Numbering) -> Ite
 
 def _tell_neighbours(batches: Iterator[pa.RecordBatch], numbering: Numbering) -> Iterator[pa.RecordBatch]:
     """What blocks of the tail keep of their bigrams, and what they send to the block of each other word."""
-    for keys, counts, class_of in read_blocks(batches, np.array([BOUNDARY])):
+    for keys, counts, first, own in read_blocks(batches):
         word, _, other = split_keys(keys)
         is_sent, is_kept = other != word, (other == word) | (other < numbering.tail)
-        sent = other << _WORD_SHIFT | ~keys & _BEFORE | class_of(word)
+        sent = other << _WORD_SHIFT | ~keys & _BEFORE | own[word - first]
         yield from _pieces(*_summed([(keys[is_kept], counts[is_kept]), (sent[is_sent], counts[is_sent])]), numbering)
 
 

@@ -63,7 +63,7 @@ def score_texts(docs: DataFrame, learn_from: Column, settings: Settings = Settin
 
     count = partial(_count_transitions, n_classes=settings.n_classes)
     steps = classified.where("learned").select("classes").mapInArrow(count, "cell long, n long")
-    transitions = sum_matrices(steps, settings.n_classes)
+    transitions = sum_matrices(steps, settings.n_classes, settings.n_classes)
     words = np.zeros(settings.n_classes)
     for word_class, size in lexicon.groupBy("word_class").count().collect():
         words[word_class] = size

@@ -8,7 +8,8 @@ class are broadcast for a bounded number of frequent words; all other words keep
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import count, islice, pairwise
+from math import prod
 from typing import NamedTuple
 
 import numpy as np
@@ -30,6 +31,7 @@ _MOST_SWEEPS = 20
 # The moves have died down when all of them together promise less log likelihood per token: 0.1% of perplexity.
 _SETTLED_GAIN = 1e-3
 _WORDS_AT_ONCE = 256
+_TRIALS_AT_ONCE = 4
 _MOVES = "number int, wanted short, gain double"
 
 
@@ -43,32 +45,50 @@ class _Assignment(NamedTuple):
 
 
 class _Moves(NamedTuple):
-    """The classes that words have ``wanted``, and what they would gain if each moved alone.
+    """The classes that words have ``wanted``, and what they would gain in all if each moved alone.
 
-    Movers from the head are listed by their ``numbers`` and ``hashes``; the ``tail`` has ``wanted`` as a column.
+    Each mover has drawn a lot. Those of the head are listed by their ``numbers``; the ``tail`` has columns instead.
     """
 
     numbers: np.ndarray
-    hashes: np.ndarray
+    lots: np.ndarray
     wanted: np.ndarray
     tail: DataFrame | None
     promised: float
 
-    def hash_range(self, limit: int) -> tuple[int, int]:
-        """The lowest hash of all movers, and the highest that does not exceed ``limit``."""
-        hashes = self.hashes[self.hashes <= limit].tolist()
-        if self.tail is not None:
-            movers = self.tail.where(F.isnotnull("wanted") & (F.col("hash") <= limit))
-            hashes += [value for value in movers.agg(F.min("hash"), F.max("hash")).first() if value is not None]
-        return min(hashes), max(hashes)
-
-
-def sum_matrices(cells: DataFrame, width: int) -> np.ndarray:
-    """The square matrix whose entries are the sums of ``n`` for each ``cell``."""
+    def limits(self) -> Iterator[int]:
+        """Limits on the lots that admit all movers, then about half of them, and so on down to one."""
+        limit = np.iinfo(np.int64).max
+        while True:
+            yield limit
+            lots = self.lots[self.lots <= limit].tolist()
+            if self.tail is not None:
+                movers = self.tail.where(F.isnotnull("wanted") & (F.col("lot") <= limit))
+                lots += [lot for lot in movers.agg(F.min("lot"), F.max("lot")).first() if lot is not None]
+            if min(lots) == max(lots):
+                return
+            limit = (min(lots) + max(lots)) // 2
+
+    def head_after(self, head: np.ndarray, limit: int) -> np.ndarray:
+        """The classes of the ``head`` once the words with lots up to ``limit`` have moved."""
+        moved, is_admitted = head.copy(), self.lots <= limit
+        moved[self.numbers[is_admitted]] = self.wanted[is_admitted]
+        return moved
+
+    def tail_after(self, limit: int) -> DataFrame | None:
+        """The same for the tail."""
+        if self.tail is None:
+            return None
+        admitted = F.when(F.col("lot") <= limit, F.col("wanted"))
+        return self.tail.withColumn("word_class", F.coalesce(admitted, "word_class")).drop("lot", "wanted", "gain")
+
+
+def sum_matrices(cells: DataFrame, *shape: int) -> np.ndarray:
+    """The array whose entries are the sums of ``n`` for each ``cell``."""
     summed = aggregate(cells, ["cell"], n="sum(n)").toArrow()
-    matrix = np.zeros(width * width)
-    matrix[summed["cell"].to_numpy()] = summed["n"].to_numpy()
-    return matrix.reshape(width, width)
+    totals = np.zeros(prod(shape))
+    totals[summed["cell"].to_numpy()] = summed["n"].to_numpy()
+    return totals.reshape(shape)
 
 
 def filled_cells(counts: np.ndarray) -> pa.RecordBatch:
@@ -163,16 +183,17 @@ def _exchange_core(bigrams: DataFrame, vocabulary: Vocabulary, core: list[str],
     if tail is not None:
         listed = bigrams.sparkSession.createDataFrame(enumerate(core, FIRST_LEARNED), "word_class int, word string")
         tail = tail.join(F.broadcast(listed), "word", "left").fillna(RARE, "word_class")
-    start, _ = exchange(_assign(bigrams, vocabulary.numbering, places, tail, width).pairs, n_classes)
+    start, _ = exchange(_assign(bigrams, vocabulary.numbering, [places], tail, width)[0].pairs, n_classes)
     if tail is not None:
         tail = derive(tail, word_class=f"array({', '.join(map(str, start))})[word_class]")
-    return _assign(bigrams, vocabulary.numbering, start[places], tail, n_classes)
+    return _assign(bigrams, vocabulary.numbering, [start[places]], tail, n_classes)[0]
 
 
 def _exchange_all(bigrams: DataFrame, vocabulary: Vocabulary, current: _Assignment) -> _Assignment:
     """Let every word make its best move at once, again and again until the moves die down."""
+    sweeps = count()
     while True:
-        moves = _best_moves(current, vocabulary)
+        moves = _best_moves(current, vocabulary, next(sweeps))
         if moves.promised <= _SETTLED_GAIN * current.pairs.sum():
             return current
         current = _make_moves(bigrams, vocabulary.numbering, current, moves)
@@ -181,53 +202,51 @@ def _exchange_all(bigrams: DataFrame, vocabulary: Vocabulary, current: _Assignme
 def _make_moves(bigrams: DataFrame, numbering: Numbering, current: _Assignment, moves: _Moves) -> _Assignment:
     """Make so many of the moves that the likelihood rises.
 
-    Moves that are each good can be bad together. Then only the words with the lower half of the hashes try again,
-    which are the same words wherever the head ends.
+    Moves that are each good can be bad together, so ever fewer are tried. Trials that differ only in the head share
+    one pass over the bigrams.
     """
-    limit = np.iinfo(np.int64).max
-    while True:
-        head, tail, is_allowed = current.head.copy(), moves.tail, moves.hashes <= limit
-        head[moves.numbers[is_allowed]] = moves.wanted[is_allowed]
-        if tail is not None:
-            allowed = F.when(F.col("hash") <= limit, F.col("wanted"))
-            tail = tail.withColumn("word_class", F.coalesce(allowed, "word_class")).drop("wanted", "gain")
-        tried = _assign(bigrams, numbering, head, tail, len(current.pairs))
-        if _likelihood(tried.pairs) > _likelihood(current.pairs):
-            return tried
-        lowest, highest = moves.hash_range(limit)
-        if lowest == highest:
-            return tried
-        limit = (lowest + highest) // 2
+    limits, tried = moves.limits(), current
+    while trials := list(islice(limits, _TRIALS_AT_ONCE if moves.tail is None else 1)):
+        heads = [moves.head_after(current.head, limit) for limit in trials]
+        for tried in _assign(bigrams, numbering, heads, moves.tail_after(trials[0]), len(current.pairs)):
+            if _likelihood(tried.pairs) > _likelihood(current.pairs):
+                return tried
+    return tried
 
 
 def _assign(
-    bigrams: DataFrame, numbering: Numbering, head: np.ndarray, tail: DataFrame | None, n_classes: int
-) -> _Assignment:
-    """Count how often each class follows each other one, given the class of every word."""
-    head = np.concatenate([np.arange(n_classes).astype(head.dtype), head[n_classes:]])
+    bigrams: DataFrame, numbering: Numbering, heads: list[np.ndarray], tail: DataFrame | None, n_classes: int
+) -> list[_Assignment]:
+    """Count how often each class follows each other one, for each of several ``heads`` beside the same ``tail``."""
+    stacked = np.stack(heads)
+    stacked[:, :n_classes] = np.arange(n_classes)
     blocks = bigrams if tail is None else with_tail_classes(bigrams, tail, numbering)
-    shared = blocks.sparkSession.sparkContext.broadcast(head)
-    count = partial(_count_class_bigrams, head=shared, n_classes=n_classes)
-    pairs = sum_matrices(blocks.mapInArrow(count, "cell long, n long"), n_classes)
+    shared = blocks.sparkSession.sparkContext.broadcast(stacked)
+    cells = blocks.mapInArrow(partial(_count_class_bigrams, heads=shared, n_classes=n_classes), "cell long, n long")
+    transitions = sum_matrices(cells, len(heads), n_classes, n_classes)
     shared.destroy()
-    return _Assignment(head, tail, blocks, pairs)
+    return [_Assignment(head, tail, blocks, pairs) for head, pairs in zip(stacked, transitions)]
 
 
-def _best_moves(current: _Assignment, vocabulary: Vocabulary) -> _Moves:
-    """The class that each word would take if no other moved. Only the moves within the head are collected."""
-    numbering, tail = vocabulary.numbering, current.tail
+def _best_moves(current: _Assignment, vocabulary: Vocabulary, sweep: int) -> _Moves:
+    """The class that each word would take if no other moved. Only the moves within the head are collected.
+
+    A word's lot is its hash, rotated anew for each ``sweep`` so that all get their turn. It is the same wherever
+    the head ends.
+    """
+    numbering, tail, turn = vocabulary.numbering, current.tail, 1 + 5 * sweep % 63
     shared = current.blocks.sparkSession.sparkContext.broadcast(current.head)
     choose = partial(_choose_classes, head=shared, pairs=current.pairs, first_word=numbering.head)
     is_head = F.col("block") < numbering.n_blocks
     collected = current.blocks.where(is_head).mapInArrow(choose, _MOVES).toArrow()
     numbers, wanted, gains = (column.to_numpy() for column in collected.columns)
-    hashes = vocabulary.hashes.value[numbers - numbering.head].view(np.int64)
-    promised = gains.sum()
+    hashes, promised = vocabulary.hashes.value[numbers - numbering.head], gains.sum()
     if tail is not None:
         tail = checkpoint(tail.join(current.blocks.where(~is_head).mapInArrow(choose, _MOVES), "number", "left"))
         promised += tail.agg(F.sum("gain")).first()[0] or 0
+        tail = derive(tail, lot=f"shiftleft(hash, {turn}) | shiftrightunsigned(hash, {64 - turn})")
     shared.destroy()
-    return _Moves(numbers, hashes, wanted, tail, promised)
+    return _Moves(numbers, (hashes << turn | hashes >> 64 - turn).view(np.int64), wanted, tail, promised)
 
 
 def _label_words(
@@ -239,13 +258,15 @@ def _label_words(
 
 
 def _count_class_bigrams(
-    batches: Iterator[pa.RecordBatch], head: Broadcast, n_classes: int
+    batches: Iterator[pa.RecordBatch], heads: Broadcast, n_classes: int
 ) -> Iterator[pa.RecordBatch]:
-    totals = np.zeros(n_classes * n_classes)
-    for keys, counts, class_of in read_blocks(batches, head.value):
-        first, second, counts = in_reading_order(keys, counts)
-        totals += np.bincount(class_of(first).astype(np.int64) * n_classes + class_of(second), counts, len(totals))
-    yield filled_cells(totals.astype(np.int64))
+    totals = np.zeros((len(heads.value), n_classes * n_classes))
+    for block in read_blocks(batches):
+        first, second, counts = in_reading_order(block.keys, block.counts)
+        for total, head in zip(totals, heads.value):
+            cells = block.classes(first, head).astype(np.int64) * n_classes + block.classes(second, head)
+            total += np.bincount(cells, counts, len(total))
+    yield filled_cells(totals.astype(np.int64).ravel())
 
 
 def _choose_classes(
@@ -253,15 +274,15 @@ def _choose_classes(
 ) -> Iterator[pa.RecordBatch]:
     """The ``number`` of each word that has ``wanted`` another class, and its ``gain``. Ties go to the lower class."""
     n_classes, rounding = len(pairs), 1e-9 + 1e-13 * _x_log_x(pairs.sum())
-    for keys, counts, class_of in read_blocks(batches, head.value):
-        words, is_before, others = split_keys(keys)
+    for block in read_blocks(batches):
+        words, is_before, others = split_keys(block.keys)
         # A word that follows itself takes both ends of that bigram along, so these are counted apart.
-        near = np.where(others == words, n_classes, class_of(others).astype(np.int16))
+        near = np.where(others == words, n_classes, block.classes(others, head.value).astype(np.int16))
         firsts = range(max(words[0], first_word), words[-1] + 1, _WORDS_AT_ONCE)
         for first, end in pairwise([*firsts, firsts.stop]):
-            part, own = slice(*np.searchsorted(words, [first, end])), class_of(np.arange(first, end))
+            part, own = slice(*np.searchsorted(words, [first, end])), block.classes(np.arange(first, end), head.value)
             cells = (2 * (words[part] - first) + is_before[part]) * (n_classes + 1) + near[part]
-            sums = np.bincount(cells, counts[part], len(own) * 2 * (n_classes + 1)).reshape(len(own), 2, -1)
+            sums = np.bincount(cells, block.counts[part], len(own) * 2 * (n_classes + 1)).reshape(len(own), 2, -1)
             gains = _move_gains(pairs, own, sums[:, 0, :-1], sums[:, 1, :-1], sums[:, 0, -1])[:, FIRST_LEARNED:]
             best = gains.max(axis=1)
             moving = np.flatnonzero(best > rounding)
