@@ -49,11 +49,20 @@ class Block(NamedTuple):
     own: np.ndarray | None = None
 
     def classes(self, numbers: np.ndarray, head: np.ndarray) -> np.ndarray:
-        """The classes of word numbers that occur in this block, given those of the ``head``."""
-        if self.own is None:
-            return head[numbers]
-        in_tail = self.own.take(numbers - self.first, mode="clip")
-        return np.where(numbers < self.first, head.take(numbers, mode="clip"), in_tail)
+        """The classes of word numbers that occur in this block, given those of the ``head`` and all lower numbers."""
+        if self.own is not None:
+            numbers = np.where(numbers < self.first, numbers, self.own.take(numbers - self.first, mode="clip"))
+        return head.take(numbers)
+
+    def contexts(self, first: int, end: int, head: np.ndarray, n_classes: int) -> np.ndarray:
+        """For a run of words, how often each class stands after and before them. The word itself is one more class."""
+        part = slice(*np.searchsorted(self.keys, [first << _WORD_SHIFT, end << _WORD_SHIFT]))
+        keys = self.keys[part]
+        others = keys & _BEFORE - 1
+        near = self.classes(others, head).astype(np.int16)
+        near[others == keys >> _WORD_SHIFT] = n_classes
+        cells = ((keys >> NUMBER_BITS) - 2 * first) * (n_classes + 1) + near
+        return np.bincount(cells, self.counts[part], (end - first) * 2 * (n_classes + 1)).reshape(end - first, 2, -1)
 
 
 def count_bigrams(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:

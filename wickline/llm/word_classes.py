@@ -1,14 +1,17 @@
 """Word classes by exchange clustering (Kneser and Ney, 1993), from the bigrams of a whole corpus.
 
 The objective is the likelihood of a class bigram model. To start with, the most frequent words are exchanged one by
-one, on a count matrix of bounded size. Then all words are exchanged on the executors, sweep after sweep, with their
-neighbours' classes and the class transitions counted anew each time. The bigrams stay on the executors. A hash and a
-class are broadcast for a bounded number of frequent words; all other words keep their classes in a table.
+one, on a count matrix of bounded size. Then, sweep after sweep, the executors find every word's best move. Moves that
+are each good can be bad together, above all the strongest. So the words with most to gain take the places in that
+matrix and move one by one, after the others have moved at once.
+
+The bigrams stay on the executors. A hash and a class are broadcast for a bounded number of frequent words; all other
+words keep their classes in a table.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import count, islice, pairwise
+from itertools import count, pairwise
 from math import prod
 from typing import NamedTuple
 
@@ -19,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline.llm.bigram_blocks import count_bigrams, in_reading_order, read_blocks, split_keys, with_tail_classes
+from wickline.llm.class_moves import MoveFinder, class_contexts, growth, x_log_x
 from wickline.llm.vocabulary import FIRST_LEARNED, RARE, Numbering, Vocabulary, count_words, head_numbers, number_words
 from wickline.operators.rows import aggregate, derive
 from wickline.workspace import checkpoint, ship_with_tasks
@@ -31,7 +35,10 @@ _MOST_SWEEPS = 20
 # The moves have died down when all of them together promise less log likelihood per token: 0.1% of perplexity.
 _SETTLED_GAIN = 1e-3
 _WORDS_AT_ONCE = 256
-_TRIALS_AT_ONCE = 4
+# Of four lots, how many move at once; fewer are tried if the likelihood does not rise. After the first sweeps some
+# words always wait, as two neighbours that move together can undo each other's gain for ever.
+_ADMITTED_LOTS = (4, 3, 1, 0)
+_OPEN_SWEEPS = 2
 _MOVES = "number int, wanted short, gain double"
 
 
@@ -47,40 +54,34 @@ class _Assignment(NamedTuple):
 class _Moves(NamedTuple):
     """The classes that words have ``wanted``, and what they would gain in all if each moved alone.
 
-    Each mover has drawn a lot. Those of the head are listed by their ``numbers``; the ``tail`` has columns instead.
+    Each mover has a ``number``, ``hash``, ``word_class``, ``gain`` and ``lot``. The ``head`` lists only its movers,
+    and the ``tail`` has all its words.
     """
 
-    numbers: np.ndarray
-    lots: np.ndarray
-    wanted: np.ndarray
+    head: pa.Table
     tail: DataFrame | None
     promised: float
 
-    def limits(self) -> Iterator[int]:
-        """Limits on the lots that admit all movers, then about half of them, and so on down to one."""
-        limit = np.iinfo(np.int64).max
-        while True:
-            yield limit
-            lots = self.lots[self.lots <= limit].tolist()
-            if self.tail is not None:
-                movers = self.tail.where(F.isnotnull("wanted") & (F.col("lot") <= limit))
-                lots += [lot for lot in movers.agg(F.min("lot"), F.max("lot")).first() if lot is not None]
-            if min(lots) == max(lots):
-                return
-            limit = (min(lots) + max(lots)) // 2
-
-    def head_after(self, head: np.ndarray, limit: int) -> np.ndarray:
-        """The classes of the ``head`` once the words with lots up to ``limit`` have moved."""
-        moved, is_admitted = head.copy(), self.lots <= limit
-        moved[self.numbers[is_admitted]] = self.wanted[is_admitted]
+    def strongest(self, most: int) -> pa.Table:
+        """The movers with most to gain."""
+        movers = self.head
+        if self.tail is not None:
+            leading = self.tail.where(F.isnotnull("wanted")).orderBy(F.desc("gain"), "hash").limit(most)
+            movers = pa.concat_tables([movers, leading.select(movers.column_names).toArrow().cast(movers.schema)])
+        return movers.sort_by([("gain", "descending"), ("hash", "ascending")])[:most]
+
+    def head_after(self, head: np.ndarray, admitted: int) -> np.ndarray:
+        """The classes of the ``head`` once the words with a lot below ``admitted`` have moved."""
+        moved, movers = head.astype(np.int32), self.head.filter(self.head["lot"].to_numpy() < admitted)
+        moved[movers["number"].to_numpy()] = movers["wanted"].to_numpy()
         return moved
 
-    def tail_after(self, limit: int) -> DataFrame | None:
+    def tail_after(self, admitted: int) -> DataFrame | None:
         """The same for the tail."""
         if self.tail is None:
             return None
-        admitted = F.when(F.col("lot") <= limit, F.col("wanted"))
-        return self.tail.withColumn("word_class", F.coalesce(admitted, "word_class")).drop("lot", "wanted", "gain")
+        taken = F.when(F.col("lot") < admitted, F.col("wanted"))
+        return self.tail.withColumn("word_class", F.coalesce(taken, "word_class")).drop("lot", "wanted", "gain")
 
 
 def sum_matrices(cells: DataFrame, *shape: int) -> np.ndarray:
@@ -108,7 +109,7 @@ def cluster_words(
     if not FIRST_LEARNED < n_classes <= 256:
         raise ValueError("n_classes must be from 3 to 256")
     counts = count_words(texts)
-    vocabulary = number_words(counts, min_count, max(n_classes, FIRST_LEARNED + core_words), broadcast_hashes)
+    vocabulary = number_words(counts, min_count, max(n_classes + 1, FIRST_LEARNED + core_words), broadcast_hashes)
     bigrams = count_bigrams(texts, vocabulary)
     core = counts.where(F.col("n") >= min_count).orderBy(F.desc("n"), "word").limit(core_words).collect()
     start = _exchange_core(bigrams, vocabulary, [row.word for row in core], n_classes)
@@ -122,18 +123,21 @@ def cluster_words(
     return lexicon.union(counts.where(F.col("n") < min_count).withColumn("word_class", F.lit(RARE)))
 
 
-def exchange(bigrams: np.ndarray, n_classes: int) -> tuple[np.ndarray, np.ndarray]:
+def exchange(bigrams: np.ndarray, n_classes: int, start: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Move word after word to the class where the likelihood is highest; return the classes and their bigrams.
 
-    The first rows and columns of ``bigrams`` are the fixed classes, and the others are words.
+    The last rows and columns of ``bigrams`` are words that ``start`` in the given classes, and those before them stand
+    for all the rest of a class each. Without a start, all but the fixed classes are words and are dealt out in turn.
     """
-    classes = np.arange(len(bigrams))
-    classes[FIRST_LEARNED:] = FIRST_LEARNED + np.arange(len(bigrams) - FIRST_LEARNED) % (n_classes - FIRST_LEARNED)
+    if start is None:
+        start = FIRST_LEARNED + np.arange(len(bigrams) - FIRST_LEARNED) % (n_classes - FIRST_LEARNED)
+    first_word = len(bigrams) - len(start)
+    classes = np.concatenate([np.arange(first_word), start])
     members = np.eye(n_classes)[classes]
     pairs = members.T @ bigrams @ members
-    for _ in range(_MOST_SWEEPS):
-        before = classes.copy()
-        for word in range(FIRST_LEARNED, len(bigrams)):
+    for _ in range(_MOST_SWEEPS if len(start) else 0):
+        before, contexts = classes.copy(), class_contexts(bigrams, classes, n_classes)
+        for word in first_word + MoveFinder(pairs).best(classes[first_word:], contexts[first_word:])[0]:
             own, loops = classes[word], bigrams[word, word]
             out, into = (np.bincount(classes, counts, n_classes) for counts in (bigrams[word], bigrams[:, word]))
             out[own] -= loops
@@ -154,24 +158,16 @@ def _add_word(pairs: np.ndarray, word_class: int, out: np.ndarray, into: np.ndar
     pairs[word_class, word_class] += loops
 
 
-def _x_log_x(counts: np.ndarray) -> np.ndarray:
-    return counts * np.log(np.maximum(counts, 1))
-
-
-def _growth(counts: np.ndarray, added: np.ndarray | float) -> np.ndarray:
-    return _x_log_x(counts + added) - _x_log_x(counts)
-
-
 def _gains(pairs: np.ndarray, out: np.ndarray, into: np.ndarray, loops: float) -> np.ndarray:
     """For each class, by how much the log likelihood grows if it takes a word with these bigrams."""
     within, sizes = pairs.diagonal(), pairs.sum(axis=1) + into
-    rows = _growth(pairs, out).sum(axis=1) - _growth(within, out)
-    columns = _growth(pairs.T, into).sum(axis=1) - _growth(within, into)
-    return rows + columns + _growth(within, out + into + loops) - 2 * _growth(sizes, out.sum() + loops)
+    rows = growth(pairs, out).sum(axis=1) - growth(within, out)
+    columns = growth(pairs.T, into).sum(axis=1) - growth(within, into)
+    return rows + columns + growth(within, out + into + loops) - 2 * growth(sizes, out.sum() + loops)
 
 
 def _likelihood(pairs: np.ndarray) -> float:
-    return _x_log_x(pairs).sum() - 2 * _x_log_x(pairs.sum(axis=1)).sum()
+    return x_log_x(pairs).sum() - 2 * x_log_x(pairs.sum(axis=1)).sum()
 
 
 def _exchange_core(bigrams: DataFrame, vocabulary: Vocabulary, core: list[str], n_classes: int) -> _Assignment:
@@ -183,70 +179,87 @@ def _exchange_core(bigrams: DataFrame, vocabulary: Vocabulary, core: list[str],
     if tail is not None:
         listed = bigrams.sparkSession.createDataFrame(enumerate(core, FIRST_LEARNED), "word_class int, word string")
         tail = tail.join(F.broadcast(listed), "word", "left").fillna(RARE, "word_class")
-    start, _ = exchange(_assign(bigrams, vocabulary.numbering, [places], tail, width)[0].pairs, n_classes)
-    if tail is not None:
-        tail = derive(tail, word_class=f"array({', '.join(map(str, start))})[word_class]")
-    return _assign(bigrams, vocabulary.numbering, [start[places]], tail, n_classes)[0]
+    return _exchange_places(bigrams, vocabulary.numbering, places, tail, width, partial(exchange, n_classes=n_classes))
 
 
 def _exchange_all(bigrams: DataFrame, vocabulary: Vocabulary, current: _Assignment) -> _Assignment:
-    """Let every word make its best move at once, again and again until the moves die down."""
-    sweeps = count()
-    while True:
-        moves = _best_moves(current, vocabulary, next(sweeps))
+    """Find and make every word's best move, again and again until the moves die down."""
+    for sweep in count():
+        moves = _best_moves(current, vocabulary, sweep)
         if moves.promised <= _SETTLED_GAIN * current.pairs.sum():
-            return current
-        current = _make_moves(bigrams, vocabulary.numbering, current, moves)
-
-
-def _make_moves(bigrams: DataFrame, numbering: Numbering, current: _Assignment, moves: _Moves) -> _Assignment:
-    """Make so many of the moves that the likelihood rises.
-
-    Moves that are each good can be bad together, so ever fewer are tried. Trials that differ only in the head share
-    one pass over the bigrams.
+            break
+        lots = _ADMITTED_LOTS if sweep < _OPEN_SWEEPS else _ADMITTED_LOTS[1:]
+        trials = (_make_moves(bigrams, vocabulary.numbering, current, moves, admitted) for admitted in lots)
+        better = next((tried for tried in trials if _likelihood(tried.pairs) > _likelihood(current.pairs)), None)
+        if better is None:
+            break
+        current = better
+    return current
+
+
+def _make_moves(
+    bigrams: DataFrame, numbering: Numbering, current: _Assignment, moves: _Moves, admitted: int
+) -> _Assignment:
+    """Move the words with a lot below ``admitted`` at once, and then the strongest one by one, whatever their lot."""
+    n_classes = len(current.pairs)
+    strongest = moves.strongest(numbering.head - n_classes)
+    width = n_classes + len(strongest)
+    places, tail = moves.head_after(current.head, admitted), moves.tail_after(admitted)
+    numbers, own_places = strongest["number"].to_numpy(), np.arange(n_classes, width, dtype=np.int32)
+    places[numbers[numbers < numbering.tail]] = own_places[numbers < numbering.tail]
+    if tail is not None:
+        listed = bigrams.sparkSession.createDataFrame(pa.table({"number": numbers, "place": own_places}))
+        tail = derive(tail.join(F.broadcast(listed), "number", "left"), word_class="coalesce(place, word_class)")
+        tail = tail.drop("place")
+    # Words leave the rare class together, or the last would keep it as a class of its own.
+    own, wanted, lots = (strongest[column].to_numpy() for column in ("word_class", "wanted", "lot"))
+    settle = partial(exchange, n_classes=n_classes, start=np.where((own == RARE) & (lots < admitted), wanted, own))
+    return _exchange_places(bigrams, numbering, places, tail, width, settle)
+
+
+def _exchange_places(
+    bigrams: DataFrame,
+    numbering: Numbering,
+    places: np.ndarray,
+    tail: DataFrame | None,
+    width: int,
+    settle: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]],
+) -> _Assignment:
+    """Count the bigrams between the places of a matrix, and give every word the class that its place settles in.
+
+    The head has its ``places`` by word number, and the ``tail`` has them as its ``word_class``.
     """
-    limits, tried = moves.limits(), current
-    while trials := list(islice(limits, _TRIALS_AT_ONCE if moves.tail is None else 1)):
-        heads = [moves.head_after(current.head, limit) for limit in trials]
-        for tried in _assign(bigrams, numbering, heads, moves.tail_after(trials[0]), len(current.pairs)):
-            if _likelihood(tried.pairs) > _likelihood(current.pairs):
-                return tried
-    return tried
-
-
-def _assign(
-    bigrams: DataFrame, numbering: Numbering, heads: list[np.ndarray], tail: DataFrame | None, n_classes: int
-) -> list[_Assignment]:
-    """Count how often each class follows each other one, for each of several ``heads`` beside the same ``tail``."""
-    stacked = np.stack(heads)
-    stacked[:, :n_classes] = np.arange(n_classes)
+    places[:width] = np.arange(width)
     blocks = bigrams if tail is None else with_tail_classes(bigrams, tail, numbering)
-    shared = blocks.sparkSession.sparkContext.broadcast(stacked)
-    cells = blocks.mapInArrow(partial(_count_class_bigrams, heads=shared, n_classes=n_classes), "cell long, n long")
-    transitions = sum_matrices(cells, len(heads), n_classes, n_classes)
+    shared = blocks.sparkSession.sparkContext.broadcast(places)
+    cells = blocks.mapInArrow(partial(_count_between_places, places=shared, width=width), "cell long, n long")
+    classes, pairs = settle(sum_matrices(cells, width, width))
     shared.destroy()
-    return [_Assignment(head, tail, blocks, pairs) for head, pairs in zip(stacked, transitions)]
+    if tail is not None:
+        tail = derive(tail, word_class=f"array({', '.join(map(str, classes))})[word_class]")
+    return _Assignment(classes[places], tail, blocks, pairs)
 
 
 def _best_moves(current: _Assignment, vocabulary: Vocabulary, sweep: int) -> _Moves:
     """The class that each word would take if no other moved. Only the moves within the head are collected.
 
-    A word's lot is its hash, rotated anew for each ``sweep`` so that all get their turn. It is the same wherever
-    the head ends.
+    A word's lot is two bits of its hash, and two others in each ``sweep`` so that all get their turn. It is the same
+    wherever the head ends.
     """
-    numbering, tail, turn = vocabulary.numbering, current.tail, 1 + 5 * sweep % 63
+    numbering, tail, shift = vocabulary.numbering, current.tail, 2 * sweep % 64
     shared = current.blocks.sparkSession.sparkContext.broadcast(current.head)
     choose = partial(_choose_classes, head=shared, pairs=current.pairs, first_word=numbering.head)
     is_head = F.col("block") < numbering.n_blocks
     collected = current.blocks.where(is_head).mapInArrow(choose, _MOVES).toArrow()
     numbers, wanted, gains = (column.to_numpy() for column in collected.columns)
-    hashes, promised = vocabulary.hashes.value[numbers - numbering.head], gains.sum()
+    hashes, promised = vocabulary.hashes.value[numbers - numbering.head].view(np.int64), gains.sum()
     if tail is not None:
         tail = checkpoint(tail.join(current.blocks.where(~is_head).mapInArrow(choose, _MOVES), "number", "left"))
         promised += tail.agg(F.sum("gain")).first()[0] or 0
-        tail = derive(tail, lot=f"shiftleft(hash, {turn}) | shiftrightunsigned(hash, {64 - turn})")
+        tail = derive(tail, lot=f"shiftright(hash, {shift}) & 3")
     shared.destroy()
-    return _Moves(numbers, (hashes << turn | hashes >> 64 - turn).view(np.int64), wanted, tail, promised)
+    words = {"number": numbers, "hash": hashes, "word_class": current.head[numbers], "lot": hashes >> shift & 3}
+    return _Moves(pa.table(words | {"wanted": wanted, "gain": gains}), tail, promised)
 
 
 def _label_words(
@@ -257,57 +270,26 @@ def _label_words(
         yield batch.append_column("word_class", pa.array(found.astype(np.int32)))
 
 
-def _count_class_bigrams(
-    batches: Iterator[pa.RecordBatch], heads: Broadcast, n_classes: int
-) -> Iterator[pa.RecordBatch]:
-    totals = np.zeros((len(heads.value), n_classes * n_classes))
+def _count_between_places(batches: Iterator[pa.RecordBatch], places: Broadcast, width: int) -> Iterator[pa.RecordBatch]:
+    totals = np.zeros(width * width, np.int64)
     for block in read_blocks(batches):
         first, second, counts = in_reading_order(block.keys, block.counts)
-        for total, head in zip(totals, heads.value):
-            cells = block.classes(first, head).astype(np.int64) * n_classes + block.classes(second, head)
-            total += np.bincount(cells, counts, len(total))
-    yield filled_cells(totals.astype(np.int64).ravel())
+        cells = block.classes(first, places.value).astype(np.int64) * width + block.classes(second, places.value)
+        np.add.at(totals, cells, counts)
+    yield filled_cells(totals)
 
 
 def _choose_classes(
     batches: Iterator[pa.RecordBatch], head: Broadcast, pairs: np.ndarray, first_word: int
 ) -> Iterator[pa.RecordBatch]:
     """The ``number`` of each word that has ``wanted`` another class, and its ``gain``. Ties go to the lower class."""
-    n_classes, rounding = len(pairs), 1e-9 + 1e-13 * _x_log_x(pairs.sum())
+    finder, n_classes = MoveFinder(pairs), len(pairs)
     for block in read_blocks(batches):
-        words, is_before, others = split_keys(block.keys)
-        # A word that follows itself takes both ends of that bigram along, so these are counted apart.
-        near = np.where(others == words, n_classes, block.classes(others, head.value).astype(np.int16))
-        firsts = range(max(words[0], first_word), words[-1] + 1, _WORDS_AT_ONCE)
+        lowest, highest = split_keys(block.keys[[0, -1]])[0]
+        firsts, found = range(max(lowest, first_word), highest + 1, _WORDS_AT_ONCE), []
         for first, end in pairwise([*firsts, firsts.stop]):
-            part, own = slice(*np.searchsorted(words, [first, end])), block.classes(np.arange(first, end), head.value)
-            cells = (2 * (words[part] - first) + is_before[part]) * (n_classes + 1) + near[part]
-            sums = np.bincount(cells, block.counts[part], len(own) * 2 * (n_classes + 1)).reshape(len(own), 2, -1)
-            gains = _move_gains(pairs, own, sums[:, 0, :-1], sums[:, 1, :-1], sums[:, 0, -1])[:, FIRST_LEARNED:]
-            best = gains.max(axis=1)
-            moving = np.flatnonzero(best > rounding)
-            wanted = FIRST_LEARNED + (gains[moving] >= best[moving, None] - rounding / 2).argmax(axis=1)
-            numbers = (first + moving).astype(np.int32)
-            yield pa.record_batch({"number": numbers, "wanted": wanted.astype(np.int16), "gain": best[moving]})
-
-
-def _move_gains(pairs: np.ndarray, own: np.ndarray, out: np.ndarray, into: np.ndarray, loops: np.ndarray) -> np.ndarray:
-    """For each word and class, how the log likelihood changes if that word alone moves there from its ``own``."""
-    is_own = np.eye(len(pairs))[own]
-    within, sizes = out + into + loops[:, None], (out.sum(axis=1) + loops)[:, None]
-    gains = _growth(pairs.diagonal() - is_own * within, within) - 2 * _growth(pairs.sum(axis=1) - is_own * sizes, sizes)
-    everyone = np.arange(len(own))
-    for totals, side, opposite in ((pairs.T, out, into), (pairs, into, out)):
-        grown = _growth(totals[own] - opposite, side[everyone, own, None])
-        # Many words have the same count beside the same other class, and share what that adds to each cell.
-        word, near = (side * (1 - is_own)).nonzero()
-        added = side[word, near]
-        cases, case = np.unique(added.astype(np.int64) * len(pairs) + near, return_inverse=True)
-        shared = _growth(totals[cases % len(pairs)], cases[:, None] // len(pairs))
-        shared[np.arange(len(cases)), cases % len(pairs)] = 0
-        has_case = np.zeros((len(own), len(cases)))
-        has_case[word, case] = 1
-        grown += has_case @ shared
-        grown[everyone, own] = np.bincount(word, _growth(totals[near, own[word]] - added, added), len(own))
-        gains += grown
-    return gains - (gains * is_own).sum(axis=1, keepdims=True)
+            own = block.classes(np.arange(first, end), head.value)
+            movers, wanted, gains = finder.best(own, block.contexts(first, end, head.value, n_classes))
+            found.append(((first + movers).astype(np.int32), wanted.astype(np.int16), gains))
+        if found:
+            yield pa.record_batch(list(map(np.concatenate, zip(*found))), ["number", "wanted", "gain"])
