@@ -1,6 +1,7 @@
 """Windows around events, the tables behind charts, and the images."""
 
 import struct
+import tracemalloc
 import zlib
 from pathlib import Path
 
@@ -142,3 +143,15 @@ def test_marks_beyond_the_edge_are_cut_off(kind):
     assert set(decode_png(canvas.to_png()).flat) == {NAMED_COLORS["white"]}
     canvas.paint(kind, np.array([[-2], [-1], [12], [9]]), ["red"], ["\u00c9 \u2603"])
     assert NAMED_COLORS["red"] in decode_png(canvas.to_png())
+
+
+@pytest.mark.parametrize("kind", ["box", "note"])
+def test_filled_marks_are_painted_without_listing_their_pixels(kind):
+    canvas, text = Canvas(600, 400, "white"), "\n".join(["W" * 100] * 40)
+    corners = np.array([[600], [200], [0], [0]] if kind == "note" else [[599], [399], [0], [0]])
+    tracemalloc.start()
+    canvas.paint(kind, corners, ["red"], [text])
+    _, most_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert most_bytes < 4 * 600 * 400
+    assert NAMED_COLORS["white"] not in decode_png(canvas.to_png())
