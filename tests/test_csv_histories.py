@@ -1,5 +1,6 @@
 """Exporting, extending and rolling up CSV histories. The damage to files is made up for the tests."""
 
+import gzip
 import re
 from datetime import datetime
 from itertools import groupby
@@ -14,7 +15,7 @@ from wickline.plans import csv_histories
 from wickline.plans.csv_histories import append_to_histories, export_histories, roll_up_histories
 from wickline.plans.labelling import label_histories
 from wickline.schemas import BAR_COLUMNS
-from wickline.sources.histories import read_histories
+from wickline.sources.histories import read_histories, scan_histories
 from wickline.sources.outputs import Output
 from wickline.sources.storage import Storage
 from wickline.workspace import session_with
@@ -160,3 +161,38 @@ def test_a_busy_history_is_exported_by_many_tasks_in_parts_that_follow_each_othe
     assert re.search("PartitionFilters: .*symbol_key", capsys.readouterr().out)
     export_histories(bars_on(spark, ("CALM", 0)), histories, "row_id")
     assert current_parts(spark, histories) == {"calm": [text_of(("CALM", 0))]}
+
+
+def test_many_small_parts_are_listed_and_read_by_few_tasks_under_default_settings(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    keys = [(f"s{number}", 31 * month) for number in range(40 * cores) for month in range(3)]
+    for symbol, number in keys:
+        (tmp_path / f"symbol_key={symbol}").mkdir(exist_ok=True)
+        (tmp_path / f"symbol_key={symbol}/{number}.csv").write_text(text_of((symbol, number)))
+    plain = session_with(spark, "spark.sql.files.openCostInBytes", "4m")
+    plain.conf.unset("spark.sql.sources.parallelPartitionDiscovery.parallelism")
+    tracker = spark.sparkContext.statusTracker()
+    earlier = set(tracker.getJobIdsForGroup())
+
+    bars = read_histories(plain, str(tmp_path))
+    assert bars.sparkSession is plain
+    assert_same_rows(bars.select("symbol", "trade_date").collect(), [(symbol, day(n)) for symbol, n in keys])
+    jobs = map(tracker.getJobInfo, set(tracker.getJobIdsForGroup()) - earlier)
+    assert max(tracker.getStageInfo(stage).numTasks for job in jobs for stage in job.stageIds) <= 2 * cores
+
+
+def test_parts_give_the_same_lines_whether_read_whole_or_by_the_csv_source(spark, tmp_path):
+    symbols = ["A", "", '""', '"b,""c"', '"open', " d ", "#e", "f\rg", "h\uffffi", '"j,\uffff"', "\ufeffk", "\x00l"]
+    sound = text_of(*((symbol, 0) for symbol in symbols))
+    texts = [sound, f"\ufeff{sound}", sound.replace("\n", "\r\n"), f"\n \t\n{sound}\r\n,\n", sound[:-12], "", "\n"]
+    history = tmp_path / "symbol_key=a"
+    history.mkdir()
+    for number, text in enumerate(texts):
+        (history / f"{number}.csv").write_bytes(text.encode())
+    (history / "bytes.csv").write_bytes(text_of(("\xe9", 0)).encode("latin-1"))
+    (history / "packed.csv.gz").write_bytes(gzip.compress(sound.encode()))
+
+    whole, mixed, split = (scan_histories(spark, str(tmp_path), limit).collect() for limit in (1 << 20, 200, 0))
+    assert_same_rows(whole, split)
+    assert_same_rows(mixed, split)
+    assert {"0.csv", "1.csv", "packed.csv.gz"} <= {line.part for line in whole if line.symbol == "h\uffffi"}

@@ -4,6 +4,9 @@ Spark's CSV reader binds one schema to all files by position. Market files each
 order, so lines are split here and matched with the header of their own file.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -49,7 +52,7 @@ def join_cells(*texts: Column | str) -> Column:
 
 
 def _needs_quotes(text: Column) -> Column:
-    return ~text.rlike(rf'\A[^",\r\n{_ESCAPED}]*+\z')
+    return reduce(or_, map(text.contains, f'",\r\n{_ESCAPED}'))
 
 
 def _quote(text: Column) -> Column:

@@ -1,5 +1,7 @@
 """File names as column expressions."""
 
+from string import ascii_letters, digits
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ CSV_ENDING = ".csv"
 # Leaves room for a digest and an extension within the 255 bytes that file systems allow.
 _LONGEST_PLAIN_NAME = 200
 _UNSAFE = r"\A[._]|[^A-Za-z0-9 &+,.=@_()-]"
+# Java tests a class of listed characters several times faster than one of ranges.
+_ORDINARY = rf"\A(?![._])[{ascii_letters}{digits} &+,.=@_()-]{{1,{_LONGEST_PLAIN_NAME}}}+\z"
 
 
 def base_name(path: Column | str) -> Column:
@@ -34,7 +38,7 @@ def safe_file_name(name: Column) -> Column:
     hidden or be too long is cleaned and followed by ``~`` and a digest of the original.
     """
     cleaned = F.substring(F.regexp_replace(name, _UNSAFE, "-"), 1, _LONGEST_PLAIN_NAME)
-    return F.when((cleaned == name) & (name != ""), name).otherwise(F.concat(cleaned, F.lit("~"), F.md5(name)))
+    return F.when(name.rlike(_ORDINARY), name).otherwise(F.concat(cleaned, F.lit("~"), F.md5(name)))
 
 
 def safe_image_name(name: Column | str) -> Column:

@@ -6,7 +6,7 @@ Values are written exactly as they are, and no cell spans lines.
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.functions.cells import lower_case
@@ -15,10 +15,11 @@ from wickline.functions.paths import safe_file_name
 from wickline.operators.csv_scan import BAR_FILE
 from wickline.operators.rows import derive, with_computed_once
 from wickline.schemas import BAR_COLUMNS, BAR_VALUES, BARS, PRICES
-from wickline.sources.csv_files import bar_cells, write_lines
+from wickline.sources.csv_files import LARGE_TEXT_BYTES, bar_cells, write_lines
 from wickline.sources.named_files import write_files
 from wickline.sources.outputs import UNMARKED
 from wickline.sources.storage import WITHOUT_CHECKSUMS, literally
+from wickline.workspace import session_with
 
 HISTORY = "symbol_key"
 
@@ -29,6 +30,14 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
     **WITHOUT_CHECKSUMS,
 }
+_CELLS = (*BAR_COLUMNS, "misshapen")
+# Text that a CSV writer leaves as it is.
+_PLAIN_CELL = r"\A[A-Za-z0-9&._-]++\z"
+# What opening a part is taken to cost, in bytes read. By default Spark would start a task for every 32 parts.
+_OPEN_COST = 2 << 10
+_BYTES_PER_TASK = 16 << 20
+# ``from_csv`` takes this character for the end of a line.
+_LINE_END = "\uffff"
 
 
 def with_history(bars: DataFrame) -> DataFrame:
@@ -46,32 +55,26 @@ def write_named_parts(bars: DataFrame, folder: str, part: Column) -> None:
     """Write each history's bars in date order to the files that ``part`` names, each in place of any earlier one."""
     history = F.replace(F.col(HISTORY), F.lit("="), F.lit("%3D"))
     path = F.concat(F.lit(f"{HISTORY}="), history, F.lit("/"), part)
-    line = F.concat(F.to_csv(F.struct(*_cells()), _DIALECT), F.lit("\n"))
-    lines = with_history(bars).withColumns({"file_path": path, "content": line})
+    lines = with_history(bars).withColumns({"file_path": path, "content": _line()})
     write_lines(lines, folder, BAR_FILE, ["trade_date", "symbol"])
 
 
 def copy_histories(histories: DataFrame, source: str, target: str) -> None:
     """Copy all parts of the histories that are given by ``symbol_key``, byte for byte."""
-    columns = f"path string, modificationTime timestamp, length long, content binary, {HISTORY} string"
-    reader = histories.sparkSession.read.schema(columns).options(**WITHOUT_CHECKSUMS)
-    parts = reader.load(literally(source), "binaryFile").join(histories, HISTORY, "left_semi")
+    parts = _open_parts(histories.sparkSession, source).join(histories, HISTORY, "left_semi")
     write_files(parts.selectExpr("substring_index(path, '/', -2) AS file_path", "content"), target)
 
 
-def scan_histories(spark: SparkSession, folder: str) -> DataFrame:
+def scan_histories(spark: SparkSession, folder: str, whole_file_limit: int = LARGE_TEXT_BYTES) -> DataFrame:
     """Every line of every ``part``, typed, with the ``split`` of the part that it was read in.
 
-    Its ``kind`` is ``bar``, ``header`` or, if the library cannot have written it, ``damaged``.
+    Its ``kind`` is ``bar``, ``header`` or, if the library cannot have written it, ``damaged``. Parts above the
+    limit are shared among tasks.
     """
-    columns = ", ".join(f"{name} string" for name in (*BAR_COLUMNS, "misshapen", HISTORY))
-    # Spark tells an empty cell from a quoted empty text only if the text that stands for null is another one.
-    options = {**_DIALECT, "nullValue": uuid.uuid4().hex, "columnNameOfCorruptRecord": "misshapen"}
-    cells = spark.read.schema(columns).options(**options).csv(literally(folder))
-    typed = cells.select(
+    typed = _read_cells(spark, folder, whole_file_limit).select(
         HISTORY,
-        F.col("_metadata.file_name").alias("part"),
-        F.col("_metadata.file_block_start").alias("split"),
+        "part",
+        "split",
         *(restore_line_feeds(F.col(name)).alias(name) for name in ("symbol", "series")),
         F.try_to_date("trade_date", BAR_FILE.date_form.read_pattern).alias("trade_date"),
         *(F.col(name).try_cast(BARS[name]).alias(name) for name in BAR_VALUES),
@@ -99,6 +102,53 @@ def read_histories(spark: SparkSession, folder: str, numbered: bool = False) ->
     return bars.select(lower_case("symbol").alias("symbol_key"), *BAR_COLUMNS, *more)
 
 
+def _open_parts(spark: SparkSession, folder: str) -> DataFrame:
+    columns = f"path string, modificationTime timestamp, length long, content binary, {HISTORY} string"
+    return _reader(spark).schema(columns).load(literally(folder), "binaryFile")
+
+
+def _reader(spark: SparkSession) -> DataFrameReader:
+    """A reader whose tasks each list many histories and open many parts, whatever the session's settings are."""
+    packing = session_with(spark, "spark.sql.files.openCostInBytes", _OPEN_COST)
+    packing.conf.set("spark.sql.files.maxPartitionBytes", _BYTES_PER_TASK)
+    listing_tasks = 2 * spark.sparkContext.defaultParallelism
+    packing.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", listing_tasks)
+    return packing.read.options(**WITHOUT_CHECKSUMS)
+
+
+def _read_cells(spark: SparkSession, folder: str, whole_file_limit: int) -> DataFrame:
+    """The text cells of every line that is not blank.
+
+    Spark's CSV source takes far longer to open a file than to parse a month of bars. Ordinary parts are therefore
+    read whole and go through one parser per task, and only large or compressed ones are left to that source.
+    """
+    columns = ", ".join(f"{name} string" for name in _CELLS)
+    # Spark tells an empty cell from a quoted empty text only if the text that stands for null is another one.
+    options = {**_DIALECT, "nullValue": uuid.uuid4().hex, "columnNameOfCorruptRecord": "misshapen"}
+    origin = (HISTORY, "_metadata.file_name AS part", "_metadata.file_block_start AS split")
+    is_ordinary = F.expr(f"_metadata.file_size <= {whole_file_limit} AND endswith(_metadata.file_name, '.csv')")
+
+    parts = _open_parts(spark, folder)
+    text = "string(IF(substr(content, 1, 3) = X'EFBBBF', substr(content, 4), content))"
+    lines = parts.where(is_ordinary).selectExpr(*origin, f"explode(split({text}, '\\n')) AS line")
+    stand_in = F.lit(uuid.uuid4().hex)
+    parsed = F.from_csv(F.replace("line", F.lit(_LINE_END), stand_in), columns, options)
+    cells = lines.where(F.col("line").rlike(r"[^\x00-\x20]")).select("*", F.inline(F.array(parsed))).drop("line")
+    cells = cells.withColumns({name: F.replace(name, stand_in, F.lit(_LINE_END)) for name in ("symbol", "series")})
+    if not parts.where(~is_ordinary).isEmpty():
+        others = _reader(spark).schema(f"{columns}, {HISTORY} string").options(**options).csv(literally(folder))
+        cells = cells.unionByName(others.where(~is_ordinary).selectExpr(*origin, *_CELLS))
+    # A union belongs to the session of its first table, so all that follows the scan runs in the caller's.
+    return spark.range(0).drop("id").limit(0).unionByName(cells, allowMissingColumns=True)
+
+
+def _line() -> Column:
+    """A bar's line. Most need no quotes, and are spared the slower CSV writer."""
+    is_plain = F.col("symbol").rlike(_PLAIN_CELL) & F.col("series").rlike(_PLAIN_CELL)
+    plain = F.array_join(F.array(*map(bar_cells(BAR_FILE).get, BAR_FILE.headers)), ",", "")
+    return F.concat(F.when(is_plain, plain).otherwise(F.to_csv(F.struct(*_cells()), _DIALECT)), F.lit("\n"))
+
+
 def _cells() -> list[Column]:
     cells = bar_cells(BAR_FILE) | {name: escape_line_feeds(F.col(name)) for name in ("symbol", "series")}
     return [cells[name].alias(header) for name, header in BAR_FILE.headers.items()]
