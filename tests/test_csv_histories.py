@@ -196,3 +196,24 @@ def test_parts_give_the_same_lines_whether_read_whole_or_by_the_csv_source(spark
     assert_same_rows(whole, split)
     assert_same_rows(mixed, split)
     assert {"0.csv", "1.csv", "packed.csv.gz"} <= {line.part for line in whole if line.symbol == "h\uffffi"}
+
+
+def test_a_roll_up_opens_each_sound_part_only_once(spark, histories, output):
+    folder = append_to_histories(bars_on(spark, ("A", 0), ("A", 31), ("B=C", 0)), histories)
+    write = csv_histories.write_histories
+
+    def spoil_parts_and_write(bars, target):
+        for part in Path(folder).glob("*/*.csv"):
+            part.write_text("spoiled for the test")
+        write(bars, target)
+
+    with mock.patch.object(csv_histories, "write_histories", spoil_parts_and_write):
+        roll_up_histories(spark, histories, output)
+    assert current_parts(spark, histories) == {"a": [text_of(("A", 0), ("A", 31))], "b%3Dc": [text_of(("B=C", 0))]}
+
+
+def test_writing_the_same_histories_again_replaces_their_parts(spark, histories):
+    ordered = csv_histories.with_history(bars_on(spark, ("A", 0), ("A", 1), ("B", 0)))
+    for _ in range(2):
+        csv_histories.write_histories(ordered, histories)
+    assert sorted(read_folder_texts(histories).values()) == [text_of(("A", 0), ("A", 1)), text_of(("B", 0))]

@@ -22,7 +22,7 @@ from wickline.sources.histories import (
 from wickline.sources.outputs import SUCCESS_MARKER, Output, Version
 from wickline.sources.partitions import MONTH, Partitioned
 from wickline.sources.storage import Storage
-from wickline.workspace import checkpoint
+from wickline.workspace import cached, checkpoint
 
 
 def export_histories(rows: DataFrame, output: str, row_id: str = "quote_id", rows_per_file: int = 250_000) -> str:
@@ -81,13 +81,11 @@ def roll_up_histories(spark: SparkSession, histories: str, output: str) -> DataF
     """
     files = Output(spark, histories)
     source = files.current_folder()
-    lines = scan_histories(spark, source)
-    report = checkpoint(_check_histories(lines))
-    failed = report.where("status = 'failed'").select(HISTORY, "status")
-    sound = look_up(lines.where("kind = 'bar'"), failed, [HISTORY], spread_by="trade_date").where("status IS NULL")
-    ordered = sound.repartition(HISTORY).sortWithinPartitions(HISTORY, "trade_date", *BAR_COLUMNS)
-
-    with files.writing() as version:
+    with cached(scan_histories(spark, source), eager=False) as lines, files.writing() as version:
+        report = checkpoint(_check_histories(lines))
+        failed = report.where("status = 'failed'").select(HISTORY, "status")
+        sound = look_up(lines.where("kind = 'bar'"), failed, [HISTORY], spread_by="trade_date").where("status IS NULL")
+        ordered = sound.repartition(HISTORY).sortWithinPartitions(HISTORY, "trade_date", *BAR_COLUMNS)
         write_histories(ordered, version.folder)
         expected, failures = report.selectExpr("coalesce(sum(bars), 0)", "count(problem)").first()
         if failures:

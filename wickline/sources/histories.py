@@ -17,7 +17,6 @@ from wickline.operators.rows import derive, with_computed_once
 from wickline.schemas import BAR_COLUMNS, BAR_VALUES, BARS, PRICES
 from wickline.sources.csv_files import LARGE_TEXT_BYTES, bar_cells, write_lines
 from wickline.sources.named_files import write_files
-from wickline.sources.outputs import UNMARKED
 from wickline.sources.storage import WITHOUT_CHECKSUMS, literally
 from wickline.workspace import session_with
 
@@ -46,16 +45,21 @@ def with_history(bars: DataFrame) -> DataFrame:
 
 
 def write_histories(ordered: DataFrame, folder: str, rows_per_file: int = 0) -> None:
-    """Write bars that each task holds sorted by ``symbol_key``: a part per task and history, or more if limited."""
-    writer = ordered.select(HISTORY, *_cells()).write.options(**_DIALECT, **UNMARKED, maxRecordsPerFile=rows_per_file)
-    writer.partitionBy(HISTORY).csv(folder, mode="append", header=True)
+    """Write bars that each task holds sorted by ``symbol_key``: a part per task and history, or more if limited.
+
+    Tasks put their parts in place themselves. Spark's partitioned writer would leave it to the driver to move each
+    history's folder, and on a local disk it starts a process for every file and folder that it makes.
+    """
+    # The lower 33 bits of this id count the rows of a task.
+    number = f"monotonically_increasing_id() % {1 << 33} DIV {rows_per_file}" if rows_per_file > 0 else "0"
+    part = F.expr(f"'part-' || lpad(spark_partition_id(), 8, '0') || '-' || lpad({number}, 10, '0') || '.csv'")
+    lines = ordered.select(_part_path(part).alias("file_path"), _line().alias("content"))
+    write_files(lines, folder, header=BAR_FILE.header_line + "\n")
 
 
 def write_named_parts(bars: DataFrame, folder: str, part: Column) -> None:
     """Write each history's bars in date order to the files that ``part`` names, each in place of any earlier one."""
-    history = F.replace(F.col(HISTORY), F.lit("="), F.lit("%3D"))
-    path = F.concat(F.lit(f"{HISTORY}="), history, F.lit("/"), part)
-    lines = with_history(bars).withColumns({"file_path": path, "content": _line()})
+    lines = with_history(bars).withColumns({"file_path": _part_path(part), "content": _line()})
     write_lines(lines, folder, BAR_FILE, ["trade_date", "symbol"])
 
 
@@ -142,6 +146,14 @@ def _read_cells(spark: SparkSession, folder: str, whole_file_limit: int) -> Data
     return spark.range(0).drop("id").limit(0).unionByName(cells, allowMissingColumns=True)
 
 
+def _part_path(part: Column) -> Column:
+    """A part's path, in a folder from whose name Spark reads the ``symbol_key`` back."""
+    name = F.coalesce(HISTORY, F.lit("__HIVE_DEFAULT_PARTITION__"))
+    for reserved in "%=/:":
+        name = F.replace(name, F.lit(reserved), F.lit(f"%{ord(reserved):X}"))
+    return F.concat(F.lit(f"{HISTORY}="), name, F.lit("/"), part)
+
+
 def _line() -> Column:
     """A bar's line. Most need no quotes, and are spared the slower CSV writer."""
     is_plain = F.col("symbol").rlike(_PLAIN_CELL) & F.col("series").rlike(_PLAIN_CELL)
