@@ -107,14 +107,16 @@ def read_histories(spark: SparkSession, folder: str, numbered: bool = False) ->
 
 
 def _open_parts(spark: SparkSession, folder: str) -> DataFrame:
-    columns = f"path string, modificationTime timestamp, length long, content binary, {HISTORY} string"
-    return _reader(spark).schema(columns).load(literally(folder), "binaryFile")
+    parts = _reader(spark).load(literally(folder), "binaryFile")
+    # A folder without any history has no partition column.
+    return parts if HISTORY in parts.columns else parts.withColumn(HISTORY, F.lit(None).cast("string"))
 
 
 def _reader(spark: SparkSession) -> DataFrameReader:
     """A reader whose tasks each list many histories and open many parts, whatever the session's settings are."""
     packing = session_with(spark, "spark.sql.files.openCostInBytes", _OPEN_COST)
     packing.conf.set("spark.sql.files.maxPartitionBytes", _BYTES_PER_TASK)
+    packing.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", "false")
     listing_tasks = 2 * spark.sparkContext.defaultParallelism
     packing.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", listing_tasks)
     return packing.read.options(**WITHOUT_CHECKSUMS)
